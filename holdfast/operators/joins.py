@@ -1,0 +1,40 @@
+"""A lookup join that spreads hot keys over many tasks."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+HOT_KEY_ROWS = 20_000
+_MOST_HOT_KEYS = 1_000
+_SAMPLED_ROWS_OF_HOT_KEY = 50
+
+
+def salted_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    hot_key_rows: int = HOT_KEY_ROWS,
+) -> DataFrame:
+    """An inner, left, semi or anti join for ``facts`` whose keys may be badly skewed.
+
+    A sample finds the heaviest keys. Their facts are scattered by a hash of the whole row, and
+    their lookup rows are repeated to meet them. Every other key joins as usual, so the sample
+    decides only where rows go, never the result. ``facts`` is read twice, and the keys must
+    have the same types on both sides.
+    """
+    key = F.xxhash64(*on)
+    share = min(1.0, _SAMPLED_ROWS_OF_HOT_KEY / hot_key_rows)
+    sizes = facts.select(*on).sample(share, seed=0).groupBy(key.alias("key")).count()
+    heaviest = sizes.where(F.col("count") >= hot_key_rows * share).orderBy(F.desc("count")).take(_MOST_HOT_KEYS)
+    if not heaviest:
+        return facts.join(lookup, list(on), how)
+
+    ways = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.when(key.isin([row.key for row in heaviest]), ways).otherwise(1)
+    scattered = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), salts))
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return scattered.join(repeated, [*on, "_salt"], how).drop("_salt")
