@@ -40,6 +40,11 @@ def names_where(conditions: Mapping[str, Column]) -> Column:
     return F.array_compact(flagged).cast("array<string>")
 
 
+def fields_of(names: Iterable[str], data_type: str) -> str:
+    """A piece of a schema string in which all the names have one type."""
+    return ", ".join(f"{name} {data_type}" for name in names)
+
+
 def columns_of_type(rows: DataFrame, *kinds: type[DataType], exclude: Collection[str] = ()) -> list[str]:
     return [field.name for field in rows.schema if isinstance(field.dataType, kinds) and field.name not in exclude]
 

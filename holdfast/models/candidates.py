@@ -7,7 +7,7 @@ A candidate is fitted on examples: a unique ``example_id``, a ``features`` vecto
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
@@ -137,4 +137,6 @@ class NeuralNetwork(Candidate):
         return model
 
 
+Candidates = Sequence[Candidate]
+
 STANDARD_CANDIDATES = (Logistic(), Forest(), Boosting(), NeuralNetwork())

@@ -78,30 +78,29 @@ class ModelRegistry:
     def register(
         self, run_id: str, stage: str | None = None, description: str = "", tags: Mapping[str, Any] | None = None
     ) -> Registration:
-        """Give a run the next version, unless it has been given one in this way already.
+        """Give a run the next version, unless it has one already.
 
-        A given ``stage`` is joined without touching other versions, which is also how a staged
-        run is promoted. Otherwise the run goes to Production if that is vacant, or else to
-        Staging, archiving the versions there.
+        A given ``stage`` is joined without touching other versions. Otherwise the run goes to
+        Production if that is vacant, or else to Staging, archiving the versions there.
         """
         if stage not in (None, PRODUCTION, STAGING, ARCHIVED):
             raise ValueError(f"unknown stage {stage!r}")
-        earlier = self.registrations()
-        for registration in earlier:
-            if registration.run_id == run_id and stage in (None, registration.stage):
-                return registration
-        takes_over_staging = stage is None and any(each.stage == PRODUCTION for each in earlier)
-        registration = Registration(
-            version=len(earlier) + 1,
-            run_id=run_id,
-            stage=stage or (STAGING if takes_over_staging else PRODUCTION),
-            archives_staging=takes_over_staging,
-            description=description,
-            tags=dict(tags or {}),
-            registered_at=datetime.now(timezone.utc).isoformat(),
-        )
-        files.publish_json(self.spark, f"{self.root}/versions/{registration.version:08}.json", asdict(registration))
-        return registration
+        for earlier in self.registrations():
+            if earlier.run_id == run_id:
+                return earlier
+        takes_over_staging = stage is None and self.newest(PRODUCTION) is not None
+        stage = stage or (STAGING if takes_over_staging else PRODUCTION)
+        return self._add_version(run_id, stage, takes_over_staging, description, tags or {})
+
+    def promote(self, version: int) -> Registration:
+        """Put a version's model into Production under a new number, which also serves to roll back."""
+        chosen = next((each for each in self.registrations() if each.version == version), None)
+        if chosen is None:
+            raise LookupError(f"the registry at {self.root} has no version {version}")
+        serving = self.newest(PRODUCTION)
+        if serving and serving.run_id == chosen.run_id:
+            return serving
+        return self._add_version(chosen.run_id, PRODUCTION, False, f"Promoted from version {version}", chosen.tags)
 
     def registrations(self) -> list[Registration]:
         """All versions, oldest first: one small document per finished training job."""
@@ -132,5 +131,13 @@ class ModelRegistry:
             self._serving[stage] = current.version, TrainedModel.load(self.spark, self.model_folder(current.run_id))
         return self._serving[stage]
 
+    def _add_version(
+        self, run_id: str, stage: str, archives_staging: bool, description: str, tags: Mapping[str, Any]
+    ) -> Registration:
+        version, now = len(self.registrations()) + 1, datetime.now(timezone.utc).isoformat()
+        registration = Registration(version, run_id, stage, archives_staging, description, dict(tags), now)
+        files.publish_json(self.spark, f"{self.root}/versions/{version:08}.json", asdict(registration))
+        return registration
+
     def _run_path(self, run_id: str) -> str:
         return f"{self.root}/runs/{run_id}.json"

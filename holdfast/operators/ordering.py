@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from enum import Enum, auto
-from itertools import accumulate
+from itertools import accumulate, starmap
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -60,6 +60,7 @@ class OrderedRows:
     """Rows cut into chunks by their group and their ascending order within it."""
 
     chunked: DataFrame
+    chunks: int
     by: tuple[str, ...]
     order: tuple[str, ...]
 
@@ -67,8 +68,8 @@ class OrderedRows:
     def of(cls, rows: DataFrame, order: Sequence[str], by: Sequence[str] = ()) -> OrderedRows:
         """Chunk ``rows``. The borders come from a sample, so a checkpoint pins them."""
         marks = {_CHUNK: F.spark_partition_id()} | ({} if by else {_EVERYTHING: F.lit(True)})
-        chunked = rows.repartitionByRange(*by, *order).withColumns(marks)
-        return cls(checkpointed(chunked), tuple(by) or (_EVERYTHING,), tuple(order))
+        chunked = checkpointed(rows.repartitionByRange(*by, *order).withColumns(marks))
+        return cls(chunked, chunked.rdd.getNumPartitions(), tuple(by) or (_EVERYTHING,), tuple(order))
 
     @property
     def rows(self) -> DataFrame:
@@ -87,14 +88,19 @@ class OrderedRows:
     def scan(self, **measures: Running) -> OrderedRows:
         """Add one column per running aggregate."""
         piece = [*self.by, _CHUNK]
-        same_piece = all_of(F.col(key).eqNullSafe(F.col(f"_of_{key}")) for key in piece)
-        # Only a chunk's first and last group can cross a border: two carries per chunk at most.
-        joined = self.chunked.join(F.broadcast(self._carries(measures)), same_piece, "left")
-        results = [
-            m.combine(m.aggregate(m.value).over(_frame(piece, self.order, m.span)), F.col(f"_carry_{name}")).alias(name)
-            for name, m in measures.items()
-        ]
-        return replace(self, chunked=joined.select(*self.chunked.columns, *results))
+        if self.chunks > 1:
+            same_piece = all_of(F.col(key).eqNullSafe(F.col(f"_of_{key}")) for key in piece)
+            # Only a chunk's first and last group can cross a border: two carries per chunk at most.
+            carries = F.broadcast(self._carries(measures))
+            carried = self.chunked.repartitionById(self.chunks, _CHUNK).join(carries, same_piece, "left")
+        else:
+            carried = self.chunked.withColumns({f"_carry_{name}": F.lit(None) for name in measures})
+
+        def result(name: str, measure: Running) -> Column:
+            in_piece = measure.aggregate(measure.value).over(_frame(piece, self.order, measure.span))
+            return measure.combine(in_piece, F.col(f"_carry_{name}")).alias(name)
+
+        return replace(self, chunked=carried.select(*self.chunked.columns, *starmap(result, measures.items())))
 
     def _carries(self, measures: dict[str, Running]) -> DataFrame:
         """For each piece of a group that spans chunks, what its other pieces add to each measure."""
@@ -129,15 +135,14 @@ def with_position(rows: DataFrame, order: Sequence[str | Column], name: str = "p
     """Number all rows from 1 in the given order, with one range shuffle and no window."""
     marks = {_CHUNK: F.spark_partition_id(), name: F.monotonically_increasing_id()}
     chunked = checkpointed(rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumns(marks))
-    # One row per shuffle partition. The generated ids are consecutive inside each of them.
+    if chunked.rdd.getNumPartitions() <= 1:
+        return chunked.withColumn(name, F.col(name) + 1).drop(_CHUNK)
+    # One row per chunk is collected. The generated ids are consecutive inside each chunk.
     chunks = sorted(chunked.groupBy(_CHUNK).agg(F.count("*").alias("size"), F.min(name).alias("first_id")).collect())
-    first_positions = accumulate((chunk.size for chunk in chunks), initial=1)
-    shifts = [{_CHUNK: chunk[_CHUNK], "_shift": first - chunk.first_id} for chunk, first in zip(chunks, first_positions)]
-    return (
-        chunked.join(F.broadcast(small_frame(rows.sparkSession, shifts, f"{_CHUNK} int, _shift bigint")), _CHUNK)
-        .withColumn(name, F.col(name) + F.col("_shift"))
-        .drop(_CHUNK, "_shift")
-    )
+    starts = accumulate((chunk.size for chunk in chunks), initial=1)
+    shifts = [{_CHUNK: chunk[_CHUNK], "_shift": start - chunk.first_id} for chunk, start in zip(chunks, starts)]
+    placed = chunked.join(F.broadcast(small_frame(rows.sparkSession, shifts, f"{_CHUNK} int, _shift bigint")), _CHUNK)
+    return placed.withColumn(name, F.col(name) + F.col("_shift")).drop(_CHUNK, "_shift")
 
 
 def with_descending_rank(rows: DataFrame, score: Column, name: str) -> DataFrame:

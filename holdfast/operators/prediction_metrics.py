@@ -6,10 +6,10 @@ much of the log weighs no more than any other afterwards.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.functions.numbers import sum_if
+from holdfast.functions.numbers import finite, sum_if
 from holdfast.operators.ordering import OrderedRows, total
 from holdfast.operators.request_metrics import is_success, outcome_tallies, timed_latency
 
@@ -43,6 +43,21 @@ def online_accuracy(scored: DataFrame) -> DataFrame:
     return running.withColumnsRenamed({"records": "request_rows", "correct": "request_correct"})
 
 
+def prediction_counts(scored: DataFrame) -> DataFrame:
+    outcome = F.when(F.col("prediction") == 1, "churn").otherwise("no_churn")
+    return scored.groupBy("model_version", outcome.alias("outcome")).agg(F.count("*").alias("total"))
+
+
+def outcomes_by_model(records: DataFrame, period: str, predicted: str) -> DataFrame:
+    """Per period and ``model_used``: its records and their share, its latency, and its share of leavers."""
+    per_model = records.groupBy(period, "model_used").agg(
+        F.count("*").alias("records"),
+        F.avg(finite(F.col("latency_s"))).alias("mean_latency_s"),
+        F.avg((F.col(predicted) == 1).cast("int")).alias("leaving_share"),
+    )
+    return per_model.withColumn("traffic_share", F.col("records") / F.sum("records").over(Window.partitionBy(period)))
+
+
 def version_scorecard(requests: DataFrame, scored: DataFrame) -> DataFrame:
     """Traffic, latency and prediction quality per model version. Records follow their successful request."""
     leaving = F.count_if(F.col("prediction") == 1).alias("leaving")

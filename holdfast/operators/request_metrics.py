@@ -97,10 +97,26 @@ def dashboard_series(steps: DataFrame, window: timedelta = 5 * MINUTE, rate_wind
     )
 
 
-def histogram_rows(tallies: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Bucket tallies and ``latency_sum`` as one row per group and upper bound."""
+def request_counters(requests: DataFrame) -> DataFrame:
+    """Successes by version under the metric ``requests``, and failures by version and type under ``errors``."""
+    return requests.groupBy(
+        "model_version",
+        F.when(is_success(), "requests").otherwise("errors").alias("metric"),
+        F.coalesce("error_type", F.lit("")).alias("error_type"),
+    ).agg(F.count("*").alias("total"))
+
+
+def latency_tallies(requests: DataFrame) -> DataFrame:
+    """Bucket tallies and ``latency_sum`` for each version that has timed requests."""
+    timed = requests.where(timed_latency().isNotNull())
+    return timed.groupBy("model_version").agg(*bucket_tallies(), F.sum("latency_s").alias("latency_sum"))
+
+
+def histogram_rows(tallies: DataFrame) -> DataFrame:
+    """``latency_tallies`` as one row per version and upper bound."""
     buckets = [
         F.struct(F.lit(bound).alias("upper_bound"), F.col(name).alias("bucket_count"))
         for name, bound in zip(BUCKETS, LATENCY_BOUNDS)
     ]
-    return tallies.select(*by, F.inline(F.array(*buckets)), F.col(BUCKETS[-1]).alias("request_count"), "latency_sum")
+    request_count = F.col(BUCKETS[-1]).alias("request_count")
+    return tallies.select("model_version", F.inline(F.array(*buckets)), request_count, "latency_sum")

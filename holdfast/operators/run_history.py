@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.numbers import finite, is_finite
 from holdfast.functions.text import fixed_point, french_date_time, percentage, shortened, yes_no
-from holdfast.operators.ordering import OrderedRows, Span, lowest, total
+from holdfast.operators.ordering import OrderedRows, Span, highest, lowest, total
 
 PRODUCTION, STAGING, ARCHIVED = "Production", "Staging", "Archived"
 TRAINING, RETRAINING = "training", "retraining"
@@ -91,6 +91,17 @@ def registry_versions(runs: DataFrame, *columns: str) -> DataFrame:
     )
 
 
+def candidate_versions(runs: DataFrame) -> DataFrame:
+    """Number the finished runs of each registry and candidate, winners or not, and compare each with the last."""
+    accuracy = F.col("test_accuracy")
+    finished = runs.where(is_finite(accuracy)).select("registry_name", "candidate", "run_id", "started_at", accuracy)
+    lineage = OrderedRows.of(finished, ["started_at", "run_id"], by=["registry_name", "candidate"]).scan(
+        version=total(F.lit(1)), previous=highest(F.struct("started_at", "run_id", accuracy), Span.BEFORE)
+    )
+    change = accuracy - F.col("previous.test_accuracy")
+    return lineage.rows.select(*finished.columns, F.col("version").cast("int"), change.alias("accuracy_change"))
+
+
 def serving_versions(runs: DataFrame) -> DataFrame:
     """For every registry, its highest Production and Staging version and the routing they allow."""
 

@@ -27,11 +27,14 @@ TEST_SHARE = 0.2
 _EXAMPLE_ROWS = 5
 
 
-def ingest_export(lines: DataFrame, folder: str) -> DataFrame:
-    """Replace the typed subscriber table with an export's records, and quarantine its malformed lines."""
+def ingest_export(lines: DataFrame, folder: str, key: str = "line_id") -> DataFrame:
+    """Replace the typed subscriber table with an export's records, and quarantine its malformed lines.
+
+    Each record keeps its line's id under the name ``key``.
+    """
     records, malformed = parse_lines(lines, billing_schema())
     write_dataset(malformed, f"{folder}/quarantine")
-    return write_dataset(records, f"{folder}/subscribers")
+    return write_dataset(records.withColumnRenamed("line_id", key), f"{folder}/subscribers")
 
 
 def write_encoded(raw: DataFrame, encoder: Encoder, folder: str, file_format: str = "parquet") -> DataFrame:

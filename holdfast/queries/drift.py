@@ -8,8 +8,14 @@ from pyspark.sql import functions as F
 from holdfast.functions.times import utc_week
 from holdfast.operators.baseline_history import drift_as_of
 from holdfast.operators.correlation import correlation_changes
-from holdfast.operators.distributions import compare_columns, drift_distances, drift_tests, label_mix_drift
-from holdfast.operators.quantiles import approximate_quantiles, finite_values
+from holdfast.operators.distributions import (
+    compare_columns,
+    drift_distances,
+    drift_tests,
+    ks_per_sample,
+    label_mix_drift,
+)
+from holdfast.operators.quantiles import approximate_quantiles, finite_values, value_counts
 from holdfast.operators.stability import PSI_THRESHOLD, BaselineBins, per_feature, shared_numeric_columns
 from holdfast.plans.reports import Reporter
 from holdfast.plans.requests import maintain_baseline
@@ -90,6 +96,13 @@ def correlation_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlation_changes(*_both_sides(spark, data_dir), [*FEATURES, LABEL])
 
 
+def request_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill each logged request's feature means and Kolmogorov-Smirnov distances to the baseline."""
+    baseline = value_counts(read_table(spark, data_dir, "feature_baseline"), CONTINUOUS_FEATURES)
+    scored = read_log(spark, data_dir, "scored_log", "request_id", *CONTINUOUS_FEATURES)
+    return ks_per_sample(baseline, value_counts(scored, CONTINUOUS_FEATURES, ["request_id"]), "request_id", ["feature"])
+
+
 def replace_drift_baseline(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the last valid posted baseline, and list when each posted feature was in force."""
     return maintain_baseline(read_log(spark, data_dir, "api_payloads"), output_folder(spark, output_dir))

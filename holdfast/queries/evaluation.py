@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.functions.times import utc_date
+from holdfast.functions.times import utc_date, utc_week
 from holdfast.operators import classification, prediction_metrics
-from holdfast.sources.tables import read_log
+from holdfast.sources.tables import read_log, read_table
+from holdfast.telecom import LABEL
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +36,12 @@ def version_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return prediction_metrics.version_scorecard(requests, _scored(spark, data_dir, "request_id"))
 
 
+def routing_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show each week how submissions were split between the models, how fast each was and what it predicted."""
+    weekly = read_table(spark, data_dir, "production_records").withColumn("week_start", utc_week(F.col("ts")))
+    return prediction_metrics.outcomes_by_model(weekly, "week_start", LABEL)
+
+
 def online_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the cumulative accuracy gauge after every labelled request."""
     return prediction_metrics.online_accuracy(_scored(spark, data_dir, "request_id", "ts"))

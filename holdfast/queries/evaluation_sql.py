@@ -1,6 +1,6 @@
 """The results of ``evaluation`` in DuckDB SQL."""
 
-from holdfast.queries.shared_sql import UTC_TIME
+from holdfast.queries.shared_sql import UTC_TIME, WEEK_START
 
 
 def _class_scores(group: str) -> str:
@@ -64,6 +64,13 @@ SELECT t.*, count(prediction) AS scored_rows, coalesce(max(request_rows), 0) AS
 FROM traffic t LEFT JOIN served USING (model_version) GROUP BY ALL
 """
 
+ROUTING_OUTCOMES = f"""
+SELECT *, records / sum(records) OVER (PARTITION BY week_start) AS traffic_share
+FROM (SELECT {WEEK_START} AS week_start, model_used, count(*) AS records,
+             avg(latency_s) FILTER (isfinite(latency_s)) AS mean_latency_s, avg((churn = 1)::INT) AS leaving_share
+      FROM production_records GROUP BY 1, 2)
+"""
+
 ONLINE_ACCURACY = """
 WITH requests AS (
     SELECT request_id, max(ts) AS ts, count(*) AS request_rows,

@@ -21,6 +21,11 @@ def registry_stages(spark: SparkSession, data_dir: str, output_dir: str | None =
     return write_dataset(versions, f"{output_folder(spark, output_dir)}/registry_versions")
 
 
+def candidate_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Version every finished run within its registry and kind of classifier, to follow each kind over time."""
+    return run_history.candidate_versions(_runs(spark, data_dir))
+
+
 def resolve_serving_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the Production and Staging model that serving should load from each registry."""
     return run_history.serving_versions(_runs(spark, data_dir))

@@ -41,6 +41,13 @@ WITH {_VERSIONS}
 SELECT registry_name, version, run_id, registered_at, first_stage, current_stage, updated_at FROM versions
 """
 
+CANDIDATE_VERSIONS = """
+SELECT registry_name, candidate, run_id, started_at, test_accuracy, (row_number() OVER w)::INT AS version,
+       test_accuracy - lag(test_accuracy) OVER w AS accuracy_change
+FROM training_runs WHERE isfinite(test_accuracy)
+WINDOW w AS (PARTITION BY registry_name, candidate ORDER BY started_at, run_id)
+"""
+
 RESOLVE_SERVING_VERSIONS = f"""
 WITH {_VERSIONS}
 SELECT registry_name,

@@ -1,7 +1,7 @@
 """Scoring requests and forms with registered models.
 
 The jobs use the registry in their output folder. Where it lacks a model for a stage that they
-need, they first train one on the baseline.
+need, they first train one.
 """
 
 from __future__ import annotations
@@ -19,8 +19,9 @@ from holdfast.plans.training import fill_vacant_stages
 from holdfast.session import output_folder
 from holdfast.sources.tables import read_log, read_table, stream_table
 from holdfast.streaming.scoring import FormScoring, ServingMonitor
+from holdfast.telecom import KEY, LABEL
 
-_STARTERS = {PRODUCTION: Logistic(), STAGING: Forest(trees=30)}
+_STARTERS = {PRODUCTION: Logistic(tolerance=1e-4), STAGING: Forest(trees=30)}
 
 
 def batch_predict(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -30,6 +31,17 @@ def batch_predict(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return predict_batches(read_log(spark, data_dir, "api_payloads"), registry, folder).drop("probabilities")
 
 
+def score_subscribers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Give every raw subscriber a chance of leaving, through the encoders saved with the Production model."""
+    folder, raw = output_folder(spark, output_dir), read_table(spark, data_dir, "subscribers")
+    registry = ModelRegistry(spark, f"{folder}/registry")
+    if registry.newest(PRODUCTION) is None:
+        fill_vacant_stages(registry, FeatureTable.build(raw, folder), {PRODUCTION: _STARTERS[PRODUCTION]})
+    version, model = registry.load()
+    scored = model.score_raw(raw.drop(LABEL))
+    return scored.select(KEY, "customer_id", F.lit(version).alias("version"), "probability", "predicted")
+
+
 def ab_route(spark: SparkSession, data_dir: str, registry_name: str = "retention_national") -> DataFrame:
     """Route the submissions 80/20 between a registry's Production and Staging versions, repeatably."""
     resolved = serving_versions(read_table(spark, data_dir, "training_runs"))

@@ -1,15 +1,7 @@
 """The final results of ``streams`` in DuckDB SQL, computed in one go."""
 
-from holdfast.queries.shared_sql import (
-    BOUNDS,
-    GAUGE_EPISODES,
-    PAGE_SAMPLES,
-    REQUEST_WINDOWS,
-    TICK_US,
-    UTC_TIME,
-    finite_values,
-)
-from holdfast.telecom import CONTINUOUS_FEATURES
+from holdfast.queries.drift_sql import REQUEST_DRIFT
+from holdfast.queries.shared_sql import BOUNDS, GAUGE_EPISODES, PAGE_SAMPLES, REQUEST_WINDOWS, TICK_US, UTC_TIME
 
 REQUEST_COUNTERS_STREAM = """
 SELECT model_version, if(error_type IS NULL, 'requests', 'errors') AS metric, coalesce(error_type, '') AS error_type,
@@ -70,27 +62,7 @@ SELECT *, (sum(hour_rows) OVER w)::BIGINT AS total_rows, (sum(hour_correct) OVER
 FROM hours WINDOW w AS (ORDER BY hour_start)
 """
 
-# Two as-of joins keep this affordable: within the gap below a sample value, the distance is
-# largest at the gap's last baseline value, so that and the sample value itself are both tried.
-REQUEST_DRIFT_STREAM = f"""
-WITH records AS (SELECT DISTINCT * FROM scored_log),
-baseline AS (
-    SELECT DISTINCT feature, value, cume_dist() OVER (PARTITION BY feature ORDER BY value) AS share
-    FROM ({finite_values("feature_baseline", CONTINUOUS_FEATURES)})),
-samples AS (
-    SELECT *, cume_dist() OVER w AS through, (rank() OVER w - 1) / count(*) OVER (PARTITION BY request_id, feature) AS below
-    FROM ({finite_values("records", CONTINUOUS_FEATURES, "request_id,")})
-    WINDOW w AS (PARTITION BY request_id, feature ORDER BY value)),
-gaps AS (
-    SELECT s.*, greatest(abs(coalesce(b.share, 0) - through), abs(coalesce(b.share, 0) - below),
-                         abs(coalesce(a.share, 0) - below)) AS gap
-    FROM samples s
-    ASOF LEFT JOIN baseline b ON s.feature = b.feature AND s.value >= b.value
-    ASOF LEFT JOIN baseline a ON s.feature = a.feature AND s.value > a.value)
-SELECT request_id, feature, count(*) AS sample_count, avg(value) AS sample_mean,
-       if(feature IN (SELECT feature FROM baseline), max(gap), NULL) AS ks
-FROM gaps GROUP BY 1, 2
-"""
+REQUEST_DRIFT_STREAM = REQUEST_DRIFT
 
 LATEST_GAUGES_STREAM = f"""
 WITH {PAGE_SAMPLES}

@@ -11,7 +11,7 @@ from holdfast.sources import files
 from holdfast.sources.datasets import GuardedRead, read_guarded, read_if_any
 from holdfast.telecom import FEATURE_TYPES
 
-_FEATURES = ", ".join(f"{name} {kind}" for name, kind in FEATURE_TYPES.items())
+FEATURE_FIELDS = ", ".join(f"{name} {kind}" for name, kind in FEATURE_TYPES.items())
 _BASELINE_FEATURES = ", ".join(f"{name} {kind}" for name, kind in {**FEATURE_TYPES, "tenure": "int"}.items())
 
 SCHEMAS = {
@@ -23,7 +23,7 @@ SCHEMAS = {
         monthly_charges double, total_charges string, churn string""",
     "export_lines": "line_id bigint, file_name string, line_no bigint, line_text string",
     "feature_baseline": f"row_id bigint, {_BASELINE_FEATURES}, churn int",
-    "production_records": f"row_id bigint, ts timestamp, model_used string, latency_s double, {_FEATURES}, churn int",
+    "production_records": f"row_id bigint, ts timestamp, model_used string, latency_s double, {FEATURE_FIELDS}, churn int",
     "survey_forms": """
         submission_id bigint, ts timestamp, full_name string, email string, tenure double, internet_service string,
         contract string, payment_method string, monthly_charges string, total_charges string, message string,
@@ -33,7 +33,7 @@ SCHEMAS = {
         request_id bigint, ts timestamp, logged_at timestamp, endpoint string, model_version string,
         latency_s double, error_type string""",
     "scored_log": f"""
-        row_id bigint, request_id bigint, ts timestamp, model_version string, {_FEATURES},
+        row_id bigint, request_id bigint, ts timestamp, model_version string, {FEATURE_FIELDS},
         prediction int, true_label int""",
     "metric_scrapes": "scrape_id bigint, instance_name string, ts timestamp, body string",
     "training_runs": """

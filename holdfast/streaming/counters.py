@@ -8,7 +8,9 @@ from typing import ClassVar
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.operators.request_metrics import BUCKETS, bucket_tallies, histogram_rows, is_success, timed_latency
+from holdfast.functions.columns import fields_of
+from holdfast.operators.prediction_metrics import prediction_counts
+from holdfast.operators.request_metrics import BUCKETS, histogram_rows, latency_tallies, request_counters
 from holdfast.sources.result_tables import KeyedTable
 from holdfast.streaming.base import ExactlyOnceJob, MicroBatch
 
@@ -42,11 +44,7 @@ class RequestCounters(RunningTotals):
     groups = ("model_version", "metric", "error_type")
 
     def tally(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(
-            "model_version",
-            F.when(is_success(), "requests").otherwise("errors").alias("metric"),
-            F.coalesce("error_type", F.lit("")).alias("error_type"),
-        ).agg(F.count("*").alias("total"))
+        return request_counters(rows)
 
 
 class LatencyHistogram(RunningTotals):
@@ -54,15 +52,14 @@ class LatencyHistogram(RunningTotals):
 
     key = "request_id"
     columns = ("model_version", "error_type", "latency_s")
-    schema = f"model_version string, {', '.join(f'{name} bigint' for name in BUCKETS)}, latency_sum double"
+    schema = f"model_version string, {fields_of(BUCKETS, 'bigint')}, latency_sum double"
     groups = ("model_version",)
 
     def tally(self, rows: DataFrame) -> DataFrame:
-        timed = rows.where(timed_latency().isNotNull())
-        return timed.groupBy("model_version").agg(*bucket_tallies(), F.sum("latency_s").alias("latency_sum"))
+        return latency_tallies(rows)
 
     def result(self) -> DataFrame:
-        return histogram_rows(super().result(), self.groups)
+        return histogram_rows(super().result())
 
 
 class PredictionCounts(RunningTotals):
@@ -74,5 +71,4 @@ class PredictionCounts(RunningTotals):
     groups = ("model_version", "outcome")
 
     def tally(self, rows: DataFrame) -> DataFrame:
-        outcome = F.when(F.col("prediction") == 1, "churn").otherwise("no_churn")
-        return rows.groupBy("model_version", outcome.alias("outcome")).agg(F.count("*").alias("total"))
+        return prediction_counts(rows)

@@ -8,6 +8,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from holdfast.functions.columns import fields_of
 from holdfast.functions.times import DAY, HOUR, floor_to
 from holdfast.operators.distributions import ks_per_sample
 from holdfast.operators.prediction_metrics import label_tallies, with_running_accuracy
@@ -61,8 +62,7 @@ class RequestDrift(ExactlyOnceJob):
         super().__init__(baseline.sparkSession, folder, period)
         self.features, self.columns = features, ("request_id", *features)
         self.baseline = checkpointed(value_counts(baseline, features))
-        numbers = ", ".join(f"{name} double" for name in features)
-        self.records = self.batch_log("records", f"request_id bigint, ts timestamp, {numbers}")
+        self.records = self.batch_log("records", f"request_id bigint, ts timestamp, {fields_of(features, 'double')}")
         schema = "request_id bigint, feature string, sample_count bigint, sample_mean double, ks double"
         self.drift = KeyedTable(self.spark, f"{folder}/drift", schema, ["request_id", "feature"])
 

@@ -8,6 +8,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.functions.columns import fields_of
 from holdfast.functions.times import DAY, TICK, ceil_to
 from holdfast.models.registry import ModelRegistry
 from holdfast.models.routing import score_routed
@@ -23,6 +24,7 @@ from holdfast.sources.metric_pages import ACCURACY_METRIC, DRIFT_METRIC
 from holdfast.sources.payloads import batch_records, batch_requests, single_records
 from holdfast.sources.production_table import ProductionTable
 from holdfast.sources.result_tables import KeyedTable
+from holdfast.sources.tables import FEATURE_FIELDS
 from holdfast.streaming.base import ExactlyOnceJob, MicroBatch
 from holdfast.telecom import CONTINUOUS_FEATURES, FEATURE_TYPES, FEATURES
 
@@ -43,8 +45,8 @@ class FormScoring(ExactlyOnceJob):
     def __init__(self, registry: ModelRegistry, folder: str, period: timedelta = DAY) -> None:
         super().__init__(registry.spark, folder, period)
         self.registry = registry
-        features = ", ".join(f"{name} {kind}" for name, kind in FEATURE_TYPES.items())
-        schema = f"submission_id bigint, ts timestamp, {features}, model_used string, prediction int, latency_s double"
+        served = "model_used string, prediction int, latency_s double"
+        schema = f"submission_id bigint, ts timestamp, {FEATURE_FIELDS}, {served}"
         self.production = ProductionTable(self.spark, f"{folder}/production", schema)
         self.quarantine = self.batch_log("quarantine", "submission_id bigint, ts timestamp, reason string, form string")
 
@@ -79,10 +81,10 @@ class ServingMonitor(ExactlyOnceJob):
         self.registry = registry
         self.baseline = checkpointed(value_counts(baseline, CONTINUOUS_FEATURES))
         served = "request_id bigint, ts timestamp, model_version string"
-        numbers = ", ".join(f"{name} double" for name in (*FEATURES, "true_label"))
+        numbers = fields_of([*FEATURES, "true_label"], "double")
         self.request_log = self.batch_log("request_log", f"{served}, latency_s double, error_type string")
         self.scored_log = self.batch_log("scored_log", f"{served}, position int, {numbers}, prediction int")
-        self.traffic = self.batch_log("traffic", "ts timestamp, " + ", ".join(f"{n} bigint" for n in OUTCOMES + BUCKETS))
+        self.traffic = self.batch_log("traffic", f"ts timestamp, {fields_of(OUTCOMES + BUCKETS, 'bigint')}")
         self.drift = self.batch_log("drift", "ts timestamp, feature string, ks double, sample_mean double")
         self.accuracy = self.batch_log("accuracy", "ts timestamp, records bigint, correct bigint")
         schema = """series string, pending_since timestamp, rule_name string, severity string,

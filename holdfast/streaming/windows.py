@@ -10,6 +10,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.functions.columns import fields_of
 from holdfast.functions.times import DAY, MINUTE, TICK
 from holdfast.operators.alerts import HIGH_ERROR_RATE, RequestRule, with_alert_state
 from holdfast.operators.request_metrics import (
@@ -37,7 +38,7 @@ class SlidingWindowJob(ExactlyOnceJob):
             raise ValueError("the window must not be longer than the period")
         super().__init__(spark, folder, period)
         self.window, self.period_seconds = window, int(period.total_seconds())
-        self.steps = self.batch_log("steps", ", ".join(["ts timestamp", *[f"{name} bigint" for name in self.tallies]]))
+        self.steps = self.batch_log("steps", f"ts timestamp, {fields_of(self.tallies, 'bigint')}")
         self.series = self.period_table("series", self.schema, "tick")
 
     def update(self, batch: MicroBatch) -> None:
