@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from holdfast.functions.columns import named
+from holdfast.functions.times import utc_date
 
 # The inside of a character class for all Unicode white space, line breaks included.
 WHITE_SPACE = r"\p{IsWhite_Space}﻿"
@@ -48,9 +49,11 @@ def percentage(share: Column, places: int = 2) -> Column:
 
 def french_date_time(moment: Column) -> Column:
     """An instant in UTC like ``5 févr. 2024, 09:05``, whatever the session's time zone."""
-    clock = F.timestamp_add("MICROSECOND", F.unix_micros(moment), F.lit("1970-01-01").cast("timestamp_ntz"))
-    month = F.element_at(F.lit(FRENCH_MONTHS), F.month(clock))
-    return F.concat(F.date_format(clock, "d "), month, F.date_format(clock, " y, HH:mm"))
+    date = utc_date(moment)
+    month = F.element_at(F.lit(FRENCH_MONTHS), F.month(date))
+    hour, minute = (F.floor(F.unix_seconds(moment) / length) for length in (3_600, 60))
+    clock = F.pmod(hour, F.lit(24)), F.pmod(minute, F.lit(60))
+    return F.format_string("%d %s %d, %02d:%02d", F.day(date), month, F.year(date), *clock)
 
 
 def yes_no(condition: Column) -> Column:

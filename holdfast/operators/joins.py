@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 HOT_KEY_ROWS = 20_000
 _MOST_HOT_KEYS = 1_000
 _SAMPLED_ROWS_OF_HOT_KEY = 50
+_PIECES_PER_PARTITION = 16
 
 
 def salted_join(
@@ -21,10 +23,10 @@ def salted_join(
 ) -> DataFrame:
     """An inner, left, semi or anti join for ``facts`` whose keys may be badly skewed.
 
-    A sample finds the heaviest keys. Their facts are scattered by a hash of the whole row, and
-    their lookup rows are repeated to meet them. Every other key joins as usual, so the sample
-    decides only where rows go, never the result. ``facts`` is read twice, and the keys must
-    have the same types on both sides.
+    A sample finds the heaviest keys. Their facts are cut into pieces by a hash of the whole row,
+    more for a heavier key, and their lookup rows are repeated to meet each piece. Every other key
+    joins as usual, so the sample decides only where rows go, never the result. ``facts`` is read
+    twice, and the keys must have the same types on both sides.
     """
     key = F.xxhash64(*on)
     share = min(1.0, _SAMPLED_ROWS_OF_HOT_KEY / hot_key_rows)
@@ -33,8 +35,11 @@ def salted_join(
     if not heaviest:
         return facts.join(lookup, list(on), how)
 
-    ways = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(key.isin([row.key for row in heaviest]), ways).otherwise(1)
+    # Many small pieces per partition even out the pieces that hash to the same one.
+    most = _PIECES_PER_PARTITION * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pieces = [min(most, math.ceil(sampled / (hot_key_rows * share) * _PIECES_PER_PARTITION)) for _, sampled in heaviest]
+    hot_keys = [hot_key for hot_key, _ in heaviest]
+    salts = F.when(key.isin(hot_keys), F.map_from_arrays(F.lit(hot_keys), F.lit(pieces))[key]).otherwise(1)
     scattered = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), salts))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return scattered.join(repeated, [*on, "_salt"], how).drop("_salt")

@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import datetime, timedelta, timezone
+from importlib import import_module
+from importlib.util import find_spec
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from holdfast.session import build_session, small_frame
@@ -20,6 +21,9 @@ from holdfast.sources.tables import SCHEMAS, table_path
 
 START = datetime(2025, 3, 9, tzinfo=timezone.utc)
 
+# Tests run many short jobs, for which the optimising compiler costs more than it gains.
+_QUICK_START = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 def start_spark() -> SparkSession:
     """A session in a time zone with an odd offset and summer time, which no result may depend on."""
@@ -28,7 +32,7 @@ def start_spark() -> SparkSession:
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": _QUICK_START,
     }
     spark = build_session("local[*]", settings)
     spark.sparkContext.setLogLevel("ERROR")
@@ -48,13 +52,18 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFra
     return small_frame(spark, [dict(zip(names, row, strict=True)) for row in rows], schema)
 
 
-def add_file(data_dir: Path, table: str, rows: Sequence[Mapping] | pa.Table) -> None:
+def add_file(data_dir: Path, table: str, rows: Sequence[Mapping]) -> None:
     """Add one Parquet file to a table's folder. Absent keys are null."""
     folder = Path(table_path(str(data_dir), table))
     folder.mkdir(parents=True, exist_ok=True)
-    if not isinstance(rows, pa.Table):
-        rows = pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(SCHEMAS[table])))
-    pq.write_table(rows, folder / f"part-{len(list(folder.iterdir())):04}.parquet")
+    schema = pq.read_schema(table_path(data_folder("sf0.001"), table))
+    pq.write_table(pa.Table.from_pylist(list(rows), schema), folder / f"part-{len(list(folder.iterdir())):04}.parquet")
+
+
+def sql_of(job: Callable) -> str | None:
+    """The statement that restates a ready-made job, if there is one."""
+    module = f"{job.__module__}_sql"
+    return getattr(import_module(module), job.__name__.upper(), None) if find_spec(module) else None
 
 
 def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
