@@ -82,7 +82,8 @@ def ingest(spark: SparkSession, args: Namespace) -> dict:
 
 def features(spark: SparkSession, args: Namespace) -> dict:
     """Write the encoded table and the feature table."""
-    return {"features": FeatureTable.build(read_dataset(spark, args.raw), args.output, file_format=args.format).features}
+    table = FeatureTable.build(read_dataset(spark, args.raw), args.output, file_format=args.format)
+    return {"features": table.features}
 
 
 def snapshot(spark: SparkSession, args: Namespace) -> dict:
@@ -119,7 +120,8 @@ def weekly(spark: SparkSession, args: Namespace) -> dict:
 
 def evaluate(spark: SparkSession, args: Namespace) -> dict:
     """Measure the Production model on a test set."""
-    scores = evaluate_production(ModelRegistry(spark, args.registry), read_dataset(spark, args.test), args.target, args.output)
+    registry, test = ModelRegistry(spark, args.registry), read_dataset(spark, args.test)
+    scores = evaluate_production(registry, test, args.target, args.output)
     return {"classes": [row.asDict() for row in scores.collect()]}
 
 
@@ -171,7 +173,8 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="holdfast", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for action, options in _COMMANDS.items():
-        command = commands.add_parser(action.__name__.replace("_", "-"), help=action.__doc__, description=action.__doc__)
+        name = action.__name__.replace("_", "-")
+        command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         command.set_defaults(action=action)
         if action is run:
             command.add_argument("job", choices=list(ready_made_jobs()), metavar="JOB", help="one of %(choices)s")

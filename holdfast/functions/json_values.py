@@ -31,7 +31,8 @@ def with_json_object(rows: DataFrame, text: str, name: str) -> DataFrame:
 
 
 def json_string(value: Column) -> Column:
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    """A JSON string; null for anything else, since strings alone can be cast to bytes."""
+    return value.try_cast("binary").cast("string")
 
 
 def json_number(value: Column) -> Column:
@@ -41,7 +42,22 @@ def json_number(value: Column) -> Column:
 
 def json_number_or_flag(value: Column) -> Column:
     """A finite JSON number, or true and false as 1 and 0. Numeric strings do not count."""
-    return F.when(F.schema_of_variant(value) != "STRING", finite(value.try_cast("double")))
+    return F.when(json_string(value).isNull(), finite(value.try_cast("double")))
+
+
+def json_records(value: Column) -> Column:
+    """A JSON list prepared for ``record_number``: casting it whole is far faster than value by value."""
+    numbers, texts = (value.try_cast(f"array<map<string,{kind}>>") for kind in ("double", "binary"))
+    return F.arrays_zip(numbers.alias("numbers"), texts.alias("texts"))
+
+
+def is_object(record: Column) -> Column:
+    return record["numbers"].isNotNull()
+
+
+def record_number(record: Column, key: str | Column) -> Column:
+    """``json_number_or_flag`` for the value under a key of one of ``json_records``."""
+    return F.when(record["texts"][key].isNull(), finite(record["numbers"][key]))
 
 
 def coerce(value: Column, data_type: str) -> Column:

@@ -11,7 +11,7 @@ from holdfast.functions.columns import named
 from holdfast.functions.times import utc_date
 
 # The inside of a character class for all Unicode white space, line breaks included.
-WHITE_SPACE = r"\p{IsWhite_Space}﻿"
+WHITE_SPACE = r"\p{IsWhite_Space}\x{FEFF}"
 
 # French month abbreviations, January first.
 FRENCH_MONTHS = ["janv.", "févr.", "mars", "avr.", "mai", "juin", "juil.", "août", "sept.", "oct.", "nov.", "déc."]

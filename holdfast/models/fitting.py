@@ -28,9 +28,9 @@ def as_vector(point: Column, width: int) -> Column:
 
 def with_predictions(classifier: Classifier, rows: DataFrame) -> DataFrame:
     """Swap ``features`` for the ``probability`` of class 1 and the ``predicted`` class."""
-    only_chances = {classifier.rawPredictionCol: "", classifier.predictionCol: "", classifier.probabilityCol: "_chances"}
+    outputs = {classifier.rawPredictionCol: "", classifier.predictionCol: "", classifier.probabilityCol: "_chances"}
     return (
-        classifier.transform(rows, only_chances)
+        classifier.transform(rows, outputs)
         .withColumn("probability", vector_to_array(F.col("_chances"))[1])
         .withColumn("predicted", (F.col("probability") > 0.5).cast("int"))
         .drop("features", "_chances")

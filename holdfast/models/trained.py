@@ -57,9 +57,9 @@ class TrainedModel:
         width = len(self.scaler.features)
         is_usable = F.array_size(F.array_compact("_point")) == width
         stand_in = F.when(is_usable, F.col("_point")).otherwise(F.lit([0.0] * width))
-        scored = with_predictions(self.classifier, rows.withColumn("_point", point).select("*", as_vector(stand_in, width)))
+        vectors = rows.withColumn("_point", point).select("*", as_vector(stand_in, width))
         results = {name: F.when(is_usable, F.col(name)) for name in ("probability", "predicted")}
-        return scored.withColumns(results).drop("_point")
+        return with_predictions(self.classifier, vectors).withColumns(results).drop("_point")
 
 
 def fit_models(

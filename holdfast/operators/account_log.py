@@ -15,9 +15,9 @@ from holdfast.functions.columns import melt
 from holdfast.kernels.account_replay import APPLIED, EXISTING, UNIQUE_FIELDS, replay_groups
 from holdfast.operators.accounts import as_changes, clears_required_field, supplies
 from holdfast.operators.components import connected_components
-from holdfast.operators.joins import salted_join
+from holdfast.operators.skew import salted_join
 from holdfast.operators.ordering import OrderedRows, Running, Span, highest, total
-from holdfast.session import checkpointed, small_frame
+from holdfast.session import checkpointed, small_frame, written_out
 
 EVENTS_PER_GROUP = 50_000
 _BEFORE_ALL_TIME = -(2**63)
@@ -94,7 +94,7 @@ def _settle(events: DataFrame) -> DataFrame:
     clashes = small_frame(events.sparkSession, [], "at bigint, change_id bigint, clash string")
     while True:
         history = _history(by_account, clashes)
-        guessed, clashes = clashes, checkpointed(_clashes(history))
+        guessed, clashes = clashes, written_out(_clashes(history))
         if guessed.unionByName(clashes).groupBy(*clashes.columns).count().where(F.col("count") == 1).isEmpty():
             return history.where(F.col("change_type") != EXISTING).select("change_id", "outcome")
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.columns import any_of, melt, names_where, stack_tables
 from holdfast.functions.text import is_email, is_phone
 from holdfast.kernels.account_replay import APPLIED, EXISTING, UNIQUE_FIELDS
-from holdfast.operators.joins import salted_join
+from holdfast.operators.skew import salted_join
 from holdfast.session import checkpointed
 
 FIELDS = ("username", "email", "phone", "user_role")

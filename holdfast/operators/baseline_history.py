@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.functions.json_values import record_number
 from holdfast.operators.distributions import ks_per_sample
 from holdfast.operators.ordering import OrderedRows, Span, highest, lowest
 from holdfast.operators.quantiles import value_counts
+from holdfast.session import checkpointed
 
 
 def baseline_history(posts: DataFrame) -> DataFrame:
@@ -26,22 +28,26 @@ def baseline_history(posts: DataFrame) -> DataFrame:
     )
 
 
-def drift_as_of(posts: DataFrame, records: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Compare each request's records with the last valid post before it, feature by feature.
+def drift_as_of(posts: DataFrame, requests: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Compare each batch request with the last valid post before it, feature by feature.
 
     Posts and requests share one timeline, on which a running maximum hands each request its
     post. That replaces a range join, and a post that serves most requests skews nothing.
     """
+
+    def numbers_of(record: Column) -> Column:
+        return F.struct(*[record_number(record, name).alias(name) for name in features])
+
     valid = posts.where(F.col("samples").isNotNull())
-    timeline = value_counts(records, features, by=["ts", "payload_id"]).unionByName(
+    timeline = checkpointed(requests.select("ts", "payload_id", F.transform("instances", numbers_of).alias("records")))
+    timeline = timeline.unionByName(
         valid.select("ts", "payload_id", F.struct("ts", "payload_id").alias("post")), allowMissingColumns=True
     )
-    matched = OrderedRows.of(timeline, ["ts", "payload_id", "feature", "value"]).scan(
-        in_force=highest(F.col("post"), Span.BEFORE)
-    )
-    samples = matched.rows.where(F.col("post").isNull() & F.col("in_force").isNotNull()).select(
-        "payload_id", F.col("in_force.payload_id").alias("baseline_id"), "feature", "value", "n"
+    matched = OrderedRows.of(timeline, ["ts", "payload_id"]).scan(in_force=highest(F.col("post"), Span.BEFORE))
+    records = matched.rows.where(F.col("in_force").isNotNull()).select(
+        "payload_id", F.col("in_force.payload_id").alias("baseline_id"), F.inline("records")
     )
+    samples = value_counts(records, features, by=["payload_id", "baseline_id"])
     baselines = (
         valid.select(F.col("payload_id").alias("baseline_id"), F.explode("samples").alias("feature", "values"))
         .where(F.col("feature").isin(*features))

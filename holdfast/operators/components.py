@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.draws import random_bits
 from holdfast.kernels.union_find import label_components
-from holdfast.operators.joins import salted_join
-from holdfast.session import checkpointed
+from holdfast.operators.skew import salted_join
+from holdfast.session import checkpointed, written_out
 
 EDGES_PER_TASK = 200_000
 
@@ -24,7 +24,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     node, other = F.col("node"), F.col("other")
     ends = F.array(node, other)
     merges = []
-    while (edges := checkpointed(edges.where(node != other).distinct())).count() > edges_per_task:
+    while (edges := written_out(edges.where(node != other).distinct())).count() > edges_per_task:
         choices = edges.withColumn("choice", F.explode(ends)).select(F.explode(ends).alias("node"), "choice")
         into = F.min_by("choice", random_bits("contraction", "choice", seed=len(merges)))
         merges.append(checkpointed(choices.groupBy("node").agg(into.alias("into"))))
@@ -34,7 +34,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     labels = edges.coalesce(1).mapInArrow(label_components, "node bigint, component bigint")
     for merge in reversed(merges):
         merged = salted_join(merge, labels.withColumnRenamed("node", "into"), ["into"], "left")
-        labels = checkpointed(merged.select("node", F.coalesce("component", "into").alias("component")))
+        labels = written_out(merged.select("node", F.coalesce("component", "into").alias("component")))
     return labels
 
 

@@ -51,7 +51,8 @@ def correlation_changes(baseline: DataFrame, production: DataFrame, columns: Seq
     return (
         small_frame(baseline.sparkSession, listed, "pair string, column_a string, column_b string")
         .join(F.broadcast(scores), "pair", "left")
-        .select("column_a", "column_b", *sides, (F.col("production_corr") - F.col("baseline_corr")).alias("corr_change"))
+        .select("column_a", "column_b", *sides)
+        .withColumn("corr_change", F.col("production_corr") - F.col("baseline_corr"))
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.columns import melt, named, names_where
 from holdfast.functions.numbers import sum_if
-from holdfast.operators.joins import salted_join
+from holdfast.operators.skew import salted_join
 from holdfast.operators.ordering import OrderedRows, Span, total
 from holdfast.session import checkpointed
 from holdfast.sources import files
@@ -54,8 +54,8 @@ def _distinct_levels(rows: DataFrame, columns: Mapping[str, Column]) -> DataFram
 
 def level_code(value: Column, levels: Sequence[str]) -> Column:
     """The value's index among ``levels``; null if it is not one of them."""
-    position = F.array_position(F.lit(list(levels)).cast("array<string>"), value)
-    return (F.nullif(position, F.lit(0)) - 1).cast("int")
+    codes = F.map_from_arrays(F.lit(list(levels)).cast("array<string>"), F.lit(list(range(len(levels)))))
+    return codes[value].cast("int")
 
 
 def null_as_level(columns: Sequence[str]) -> dict[str, Column]:

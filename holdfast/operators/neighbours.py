@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.draws import random_fraction
 from holdfast.kernels.space import Tree, home_leaves, leaves_in_reach, nearest, neighbour_lists, split_space, to_matrix
-from holdfast.operators.joins import salted_join
+from holdfast.operators.skew import salted_join
 from holdfast.session import checkpointed
 
 CELL_ROWS = 25_000

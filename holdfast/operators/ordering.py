@@ -10,12 +10,13 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from enum import Enum, auto
-from itertools import accumulate, starmap
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from holdfast.functions.columns import all_of
+from holdfast.operators.skew import HOT_KEY_ROWS, HotKeys
 from holdfast.session import checkpointed, small_frame
 
 _CHUNK = "_chunk"
@@ -40,6 +41,10 @@ class Running:
     aggregate: Callable[[Column], Column]
     combine: Callable[[Column, Column], Column]
 
+    def over(self, partition: Sequence[str], order: Sequence[str], carry: Column) -> Column:
+        """The aggregate within a window partition, combined with what lies outside of it."""
+        return self.combine(self.aggregate(self.value).over(_frame(partition, order, self.span)), carry)
+
 
 def total(value: Column, span: Span = Span.THROUGH) -> Running:
     """The sum over the span, 0 if it is empty."""
@@ -88,19 +93,14 @@ class OrderedRows:
     def scan(self, **measures: Running) -> OrderedRows:
         """Add one column per running aggregate."""
         piece = [*self.by, _CHUNK]
-        if self.chunks > 1:
-            same_piece = all_of(F.col(key).eqNullSafe(F.col(f"_of_{key}")) for key in piece)
-            # Only a chunk's first and last group can cross a border: two carries per chunk at most.
-            carries = F.broadcast(self._carries(measures))
-            carried = self.chunked.repartitionById(self.chunks, _CHUNK).join(carries, same_piece, "left")
-        else:
-            carried = self.chunked.withColumns({f"_carry_{name}": F.lit(None) for name in measures})
-
-        def result(name: str, measure: Running) -> Column:
-            in_piece = measure.aggregate(measure.value).over(_frame(piece, self.order, measure.span))
-            return measure.combine(in_piece, F.col(f"_carry_{name}")).alias(name)
-
-        return replace(self, chunked=carried.select(*self.chunked.columns, *starmap(result, measures.items())))
+        if self.chunks <= 1:
+            return replace(self, chunked=_scan_whole_groups(self.chunked, piece, self.order, measures))
+        same_piece = all_of(F.col(key).eqNullSafe(F.col(f"_of_{key}")) for key in piece)
+        # Only a chunk's first and last group can cross a border: two carries per chunk at most.
+        carries = F.broadcast(self._carries(measures))
+        carried = self.chunked.repartitionById(self.chunks, _CHUNK).join(carries, same_piece, "left")
+        results = [m.over(piece, self.order, F.col(f"_carry_{name}")).alias(name) for name, m in measures.items()]
+        return replace(self, chunked=carried.select(*self.chunked.columns, *results))
 
     def _carries(self, measures: dict[str, Running]) -> DataFrame:
         """For each piece of a group that spans chunks, what its other pieces add to each measure."""
@@ -123,6 +123,26 @@ class OrderedRows:
         ).where(F.col("_pieces") > 1)
 
 
+def scan_small_groups(
+    rows: DataFrame, order: Sequence[str], by: Sequence[str], hot_key_rows: int = HOT_KEY_ROWS, **measures: Running
+) -> DataFrame:
+    """``OrderedRows.scan`` where most groups are small: only the hot ones pay for being chunked.
+
+    ``rows`` is read several times.
+    """
+    hot = HotKeys.of(rows, by, hot_key_rows)
+    scanned = _scan_whole_groups(rows.where(~hot.is_hot), by, order, measures)
+    if not hot.sizes:
+        return scanned
+    return scanned.unionByName(OrderedRows.of(rows.where(hot.is_hot), order, by).scan(**measures).rows)
+
+
+def _scan_whole_groups(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], measures: dict[str, Running]
+) -> DataFrame:
+    return rows.withColumns({name: measure.over(by, order, F.lit(None)) for name, measure in measures.items()})
+
+
 def _frame(partition: Sequence[str], order: Sequence[str], span: Span) -> WindowSpec:
     # Spark evaluates a frame that is open at its end in quadratic time, so AFTER sorts backwards.
     direction = F.desc if span is Span.AFTER else F.asc

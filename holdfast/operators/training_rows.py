@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.columns import all_of, named, require_columns, stack_tables, tidy_names
 from holdfast.functions.draws import SEED, random_fraction, random_position
 from holdfast.functions.numbers import is_finite
-from holdfast.operators.joins import salted_join
+from holdfast.operators.skew import salted_join
 from holdfast.operators.neighbours import nearest_neighbours
 from holdfast.operators.ordering import with_position
 from holdfast.session import checkpointed

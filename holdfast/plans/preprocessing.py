@@ -58,7 +58,9 @@ class FeatureTable:
             raise ValueError("the table has no feature columns")
 
     @classmethod
-    def build(cls, raw: DataFrame, folder: str, recipe: Recipe = Recipe(), file_format: str = "parquet") -> FeatureTable:
+    def build(
+        cls, raw: DataFrame, folder: str, recipe: Recipe = Recipe(), file_format: str = "parquet"
+    ) -> FeatureTable:
         """Encode a raw table and select its features, replacing both tables and the fitted state."""
         spark, builder = raw.sparkSession, FeatureBuilder.fit(raw, recipe)
         rows, _ = run_concurrently(

@@ -13,15 +13,15 @@ from holdfast.session import checkpointed
 from holdfast.sources.datasets import write_dataset
 from holdfast.sources.payloads import baseline_posts, batch_records, batch_requests, single_records
 
-BAD_INPUT, INFERENCE = "bad_input", "inference"
+OK, BAD_INPUT, INFERENCE = "ok", "bad_input", "inference"
+_RAW_REQUEST = ("payload_id", "ts", "body")
 
 
 def unpack_batches(payloads: DataFrame, features: Sequence[str], folder: str) -> DataFrame:
     """The records of all well-formed batch requests. The other bodies go to a quarantine."""
     records = checkpointed(batch_records(batch_requests(payloads), features))
-    malformed = records.where(F.col("instance_count").isNull())
-    quarantined = malformed.select("payload_id", "ts", F.col("bad_body").alias("body"), F.lit(BAD_INPUT).alias("reason"))
-    write_dataset(quarantined, f"{folder}/quarantine")
+    malformed = records.where(F.col("instance_count").isNull()).withColumnRenamed("bad_body", "body")
+    write_dataset(malformed.select(*_RAW_REQUEST, F.lit(BAD_INPUT).alias("reason")), f"{folder}/quarantine")
     return records.where(F.col("position").isNotNull()).drop("instance_count", "bad_body")
 
 
@@ -35,24 +35,26 @@ def predict_batches(payloads: DataFrame, registry: ModelRegistry, folder: str) -
     """Answer every batch request with the Production model; write the answers and the failures apart."""
     version, model = registry.load()
     scored = model.score(batch_records(batch_requests(payloads), model.request_fields))
-    # What is gathered here came out of a single body, so it is smaller than one input row.
-    in_order = F.sort_array(F.collect_list(F.struct("position", "predicted", "probability")))
+    requests = scored.groupBy("payload_id").agg(
+        batch_error_type().alias("error_type"),
+        F.max("instance_count").alias("instance_count"),
+        # What is gathered here came out of a single body, so it is smaller than one input row.
+        F.sort_array(F.collect_list(F.struct("position", "predicted", "probability"))).alias("records"),
+    )
     is_ok = F.col("error_type").isNull()
     answers = checkpointed(
-        scored.groupBy("payload_id")
-        .agg(batch_error_type().alias("error_type"), F.max("instance_count").alias("instance_count"), in_order.alias("all"))
-        .select(
+        requests.select(
             "payload_id",
-            F.coalesce("error_type", F.lit("ok")).alias("status"),
+            F.coalesce("error_type", F.lit(OK)).alias("status"),
             "instance_count",
             F.lit(str(version)).alias("model_version"),
-            F.when(is_ok, F.col("all.predicted")).alias("predictions"),
-            F.when(is_ok, F.col("all.probability")).alias("probabilities"),
+            F.when(is_ok, F.col("records.predicted")).alias("predictions"),
+            F.when(is_ok, F.col("records.probability")).alias("probabilities"),
         )
     )
-    failed = answers.where(F.col("status") != "ok")
-    write_dataset(failed.select("payload_id", "model_version", F.col("status").alias("error_type")), f"{folder}/rejects")
-    write_dataset(answers.where(F.col("status") == "ok").drop("status"), f"{folder}/predictions")
+    failed = answers.where(F.col("status") != OK).withColumnRenamed("status", "error_type")
+    write_dataset(failed.select("payload_id", "model_version", "error_type"), f"{folder}/rejects")
+    write_dataset(answers.where(F.col("status") == OK).drop("status"), f"{folder}/predictions")
     return answers
 
 
@@ -60,14 +62,14 @@ def validate_singles(payloads: DataFrame, field_types: Mapping[str, str], folder
     """Check single submissions; write the valid ones typed and the others to a quarantine."""
     checked = checkpointed(single_records(payloads, field_types))
     write_dataset(checked.where("is_valid").select("payload_id", "ts", *field_types), f"{folder}/records")
-    write_dataset(checked.where("NOT is_valid").select("payload_id", "ts", "body", "bad_fields"), f"{folder}/quarantine")
+    write_dataset(checked.where("NOT is_valid").select(*_RAW_REQUEST, "bad_fields"), f"{folder}/quarantine")
     return checked.select("payload_id", "is_valid", "bad_fields", *field_types)
 
 
 def maintain_baseline(payloads: DataFrame, folder: str) -> DataFrame:
     """Replace the stored baseline with the last valid post, set invalid ones aside, and return the history."""
     posts = checkpointed(baseline_posts(payloads))
-    write_dataset(posts.where(F.col("samples").isNull()).select("payload_id", "ts", "body"), f"{folder}/rejects")
+    write_dataset(posts.where(F.col("samples").isNull()).select(*_RAW_REQUEST), f"{folder}/rejects")
     history = write_dataset(baseline_history(posts), f"{folder}/history")
     write_dataset(history.where(F.col("valid_to").isNull()).drop("valid_to"), f"{folder}/baseline")
     return history

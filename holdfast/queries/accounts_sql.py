@@ -7,7 +7,8 @@ _NAMED = "coalesce(list_contains(supplied, '$'), false)"
 
 _OWNED_BY_ANOTHER = f"""({_NAMED} AND $ IS NOT NULL AND account_id <> coalesce(
     (SELECT min(account_id) FROM accounts a WHERE a.$ = p.$),
-    (SELECT first(account_id ORDER BY ts, change_id) FROM remaining r WHERE r.$ = p.$ AND list_contains(r.supplied, '$'))))"""
+    (SELECT first(account_id ORDER BY ts, change_id) FROM remaining r
+     WHERE r.$ = p.$ AND list_contains(r.supplied, '$'))))"""
 _LATEST = f"coalesce(last([p.$] ORDER BY ts, change_id) FILTER (is_accepted AND {_NAMED}), [any_value(a.$)])[1] AS $"
 
 PATCH_ACCOUNTS = f"""
@@ -27,7 +28,8 @@ SELECT account_id,
        CASE WHEN a.account_id IS NULL THEN 'not_found' WHEN n IS NULL THEN 'kept' ELSE 'deleted' END AS outcome,
        coalesce(n, 0) AS requests, requests - (outcome = 'deleted')::INT AS failed_requests
 FROM accounts a
-FULL JOIN (SELECT account_id, count(DISTINCT change_id) AS n FROM account_changes WHERE change_type = 'delete' GROUP BY 1)
+FULL JOIN (SELECT account_id, count(DISTINCT change_id) AS n
+           FROM account_changes WHERE change_type = 'delete' GROUP BY 1)
 USING (account_id)
 """
 
@@ -41,7 +43,8 @@ _BROKEN = f"if((change_type = 'insert' OR {_NAMED}) AND $_fits IS NOT TRUE, '$',
 VALIDATE_ACCOUNT_CONTACTS = f"""
 WITH checked AS (
     SELECT DISTINCT *, length(username) BETWEEN 1 AND 50 AS username_fits,
-           if(email IS NULL, change_type = 'patch', length(email) <= 30 AND regexp_full_match(email, '{EMAIL}')) AS email_fits,
+           if(email IS NULL, change_type = 'patch',
+              length(email) <= 30 AND regexp_full_match(email, '{EMAIL}')) AS email_fits,
            regexp_full_match(phone, '[+]?[1-9][0-9]{{7,14}}') AS phone_fits,
            user_role IN ('admin', 'manager', 'supervisor', 'guest') AS user_role_fits
     FROM account_changes WHERE change_type IN ('insert', 'patch'))

@@ -2,7 +2,8 @@
 
 BROWSE_PRODUCTION = """
 SELECT row_id,
-       row_number() OVER (ORDER BY if(isnan(monthly_charges), NULL, monthly_charges) DESC NULLS LAST, recency) AS position,
+       row_number() OVER (ORDER BY if(isnan(monthly_charges), NULL, monthly_charges) DESC NULLS LAST,
+                                   recency) AS position,
        recency, ts, tenure, monthly_charges, total_rows
 FROM (SELECT *, row_number() OVER (ORDER BY ts DESC, row_id DESC) AS recency, count(*) OVER () AS total_rows
       FROM production_records)

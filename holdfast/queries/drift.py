@@ -20,7 +20,7 @@ from holdfast.operators.stability import PSI_THRESHOLD, BaselineBins, per_featur
 from holdfast.plans.reports import Reporter
 from holdfast.plans.requests import maintain_baseline
 from holdfast.session import checkpointed, output_folder, small_frame
-from holdfast.sources.payloads import baseline_posts, batch_records, batch_requests
+from holdfast.sources.payloads import baseline_posts, batch_requests
 from holdfast.sources.tables import guard_table, read_log, read_table
 from holdfast.telecom import CONTINUOUS_FEATURES, FEATURES, KEY, LABEL
 
@@ -111,8 +111,8 @@ def replace_drift_baseline(spark: SparkSession, data_dir: str, output_dir: str |
 def payload_drift_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay each batch request's drift against the baseline that was in force when it came."""
     payloads = read_log(spark, data_dir, "api_payloads")
-    records = batch_records(batch_requests(payloads), CONTINUOUS_FEATURES)
-    return drift_as_of(checkpointed(baseline_posts(payloads).drop("body")), records, CONTINUOUS_FEATURES)
+    posts = checkpointed(baseline_posts(payloads).drop("body"))
+    return drift_as_of(posts, batch_requests(payloads), CONTINUOUS_FEATURES)
 
 
 def _both_sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

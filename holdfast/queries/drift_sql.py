@@ -44,7 +44,8 @@ def _psi(keys: str, source: str, condition: str) -> str:
 
 PSI_DRIFT_CHECK = f"""
 WITH {_sides((*_NUMERIC, LABEL))}, {_BINS},
-scores AS (SELECT feature, coalesce(psi, 0) AS psi FROM features LEFT JOIN ({_psi("feature", "bins", "true")}) USING (feature))
+scores AS (SELECT feature, coalesce(psi, 0) AS psi
+           FROM features LEFT JOIN ({_psi("feature", "bins", "true")}) USING (feature))
 SELECT *, avg(psi) OVER () AS mean_psi, max(psi) OVER () AS max_psi, max_psi >= 0.2 AS is_drift FROM scores
 """
 
@@ -62,7 +63,8 @@ FROM weeks LEFT JOIN alone USING (week_start, feature) LEFT JOIN so_far USING (w
 BASELINE_HISTOGRAMS = f"""
 WITH {_sides(CONTINUOUS_FEATURES)}, {_BINS}
 SELECT * EXCLUDE (size), (size - sum(production_rows) OVER (PARTITION BY feature))::BIGINT AS production_outside
-FROM (SELECT feature, bin_no, low, high, baseline_rows, count(*) FILTER ({_IN_BIN}) AS production_rows, count(value) AS size
+FROM (SELECT feature, bin_no, low, high, baseline_rows,
+             count(*) FILTER ({_IN_BIN}) AS production_rows, count(value) AS size
       FROM bins LEFT JOIN production USING (feature) GROUP BY ALL)
 """
 
@@ -104,7 +106,8 @@ scaled AS (
     FROM measures),
 tails AS (
     SELECT *, CASE WHEN pearson IS NULL THEN NULL
-                   WHEN k > 5 THEN if(x < 0.1, 1, 2 * list_sum([(-1) ** (j - 1) * exp(-2 * (j * x) ** 2) FOR j IN range(1, 200)]))
+                   WHEN k > 5
+                   THEN if(x < 0.1, 1, 2 * list_sum([(-1) ** (j - 1) * exp(-2 * (j * x) ** 2) FOR j IN range(1, 200)]))
                    WHEN h < 1e-30 THEN 1 WHEN h > 100 THEN 0
                    ELSE 1 - list_sum([exp((a + j) * ln(h) - h - lgamma(a + j + 1)) FOR j IN range(500)]) END AS tail
     FROM scaled)
@@ -155,7 +158,8 @@ baseline AS (
     SELECT DISTINCT feature, value, cume_dist() OVER (PARTITION BY feature ORDER BY value) AS share
     FROM ({finite_values("feature_baseline", CONTINUOUS_FEATURES)})),
 samples AS (
-    SELECT *, cume_dist() OVER w AS through, (rank() OVER w - 1) / count(*) OVER (PARTITION BY request_id, feature) AS below
+    SELECT *, cume_dist() OVER w AS through,
+           (rank() OVER w - 1) / count(*) OVER (PARTITION BY request_id, feature) AS below
     FROM ({finite_values("records", CONTINUOUS_FEATURES, "request_id,")})
     WINDOW w AS (PARTITION BY request_id, feature ORDER BY value)),
 gaps AS (
@@ -175,7 +179,8 @@ offered AS (
     FROM requests WHERE endpoint = '/monitoring/baseline' AND request IS NOT NULL),
 entries AS (
     SELECT payload_id, entry.key AS feature, entry.type AS kind,
-           [if(json_type(x) IN {JSON_NUMBERS}, try_cast(x::VARCHAR AS DOUBLE), 'nan') FOR x IN json_extract(entry.value, '$[*]')] AS numbers
+           [if(json_type(x) IN {JSON_NUMBERS}, try_cast(x::VARCHAR AS DOUBLE), 'nan')
+            FOR x IN json_extract(entry.value, '$[*]')] AS numbers
     FROM offered, json_each(lists) entry),
 posts AS (
     SELECT payload_id, ts, lead(ts) OVER (ORDER BY ts, payload_id) AS valid_to FROM offered
@@ -193,7 +198,8 @@ PAYLOAD_DRIFT_AS_OF = f"""
 WITH {_POSTS},
 unpacked AS ({EXPLODE_PREDICT_PAYLOADS}),
 matched AS (
-    SELECT *, (SELECT max((p.ts, p.payload_id)) FROM posts p WHERE (p.ts, p.payload_id) < (r.ts, r.payload_id))[2] AS baseline_id
+    SELECT *, (SELECT max((p.ts, p.payload_id)) FROM posts p
+               WHERE (p.ts, p.payload_id) < (r.ts, r.payload_id))[2] AS baseline_id
     FROM unpacked r),
 samples AS ({finite_values("matched", CONTINUOUS_FEATURES, "payload_id, baseline_id,")}),
 baselines AS (SELECT payload_id AS baseline_id, feature, unnest(numbers) AS value FROM entries)

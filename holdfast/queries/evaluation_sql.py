@@ -8,7 +8,8 @@ def _class_scores(group: str) -> str:
 labelled AS (SELECT DISTINCT *, {UTC_TIME}::DATE AS score_date FROM scored_log WHERE true_label IS NOT NULL),
 classes AS (SELECT {group}, true_label AS class FROM labelled UNION SELECT {group}, prediction FROM labelled),
 tallies AS (
-    SELECT {group}, class, count(*) FILTER (true_label = class) AS support, count(*) FILTER (prediction = class) AS called,
+    SELECT {group}, class, count(*) FILTER (true_label = class) AS support,
+           count(*) FILTER (prediction = class) AS called,
            count(*) FILTER (true_label = class AND prediction = class) AS hits,
            avg((true_label = prediction)::INT) AS accuracy
     FROM classes JOIN labelled USING ({group}) GROUP BY ALL),

@@ -30,8 +30,10 @@ indicators AS (
 
 BUILD_ENCODED_TABLE = f"""
 WITH {_ENCODED},
-lists AS (SELECT row_id, list(name ORDER BY name) AS names FROM cells JOIN indicators USING (column_name, level) GROUP BY 1)
-SELECT row_id, {", ".join(_SCALARS)}, churn, coalesce(names, []) AS indicators FROM scalars LEFT JOIN lists USING (row_id)
+lists AS (SELECT row_id, list(name ORDER BY name) AS names
+          FROM cells JOIN indicators USING (column_name, level) GROUP BY 1)
+SELECT row_id, {", ".join(_SCALARS)}, churn, coalesce(names, []) AS indicators
+FROM scalars LEFT JOIN lists USING (row_id)
 """
 
 BUILD_FEATURE_TABLE = f"""
@@ -40,7 +42,8 @@ candidates AS (
     {each("SELECT row_id, '$' AS name, $::DOUBLE AS value FROM scalars", _SCALARS, " UNION ALL ")}
     UNION ALL
     SELECT row_id,
-           CASE WHEN contains(name, 'No internet service') OR contains(name, 'internet_service_No') THEN 'no_internet_service'
+           CASE WHEN contains(name, 'No internet service') OR contains(name, 'internet_service_No')
+                THEN 'no_internet_service'
                 WHEN name = 'multiple_lines_No phone service' THEN 'no_phone_service' ELSE name END,
            max((c.level IS NOT DISTINCT FROM i.level)::INT)
     FROM cells c JOIN indicators i USING (column_name) GROUP BY 1, 2),
@@ -74,11 +77,13 @@ SELECT submission_id,
 FROM cells LEFT JOIN fitted USING (column_name, level) GROUP BY submission_id
 """
 
+_NUMERIC_POINTS = f"SELECT '$' AS feature, {finite('$')} AS x, y FROM labelled"
+
 TARGET_CORRELATION = f"""
 WITH labelled AS (SELECT *, (churn = 'Yes')::INT AS y FROM subscribers WHERE churn IN ('Yes', 'No')),
 cells AS ({_cells("labelled", CATEGORY_COLUMNS, "y,")}),
 points AS (
-    {each(f"SELECT '$' AS feature, {finite('$')} AS x, y FROM labelled", ["senior_citizen", "tenure", "monthly_charges"], " UNION ALL ")}
+    {each(_NUMERIC_POINTS, ["senior_citizen", "tenure", "monthly_charges"], " UNION ALL ")}
     UNION ALL
     SELECT column_name || '=' || l.level, (c.level IS NOT DISTINCT FROM l.level)::INT, y
     FROM cells c JOIN (SELECT DISTINCT column_name, level FROM cells WHERE level IS NOT NULL) l USING (column_name)),

@@ -29,13 +29,15 @@ def _export_field(name: str, text: str) -> str:
     return f"if({text} IN ('', 'NA', 'N/A', 'n/a', '#N/A', 'NULL', 'null', 'NaN', 'nan', 'None'), NULL, {text})"
 
 
+_TYPED_FIELDS = [f"{_export_field(name, f'fields[{i}]')} AS {name}" for i, name in enumerate(_EXPORT_FIELDS, 1)]
+
 INGEST_BILLING_EXPORT = f"""
 WITH split AS (
     SELECT line_id, [if(f LIKE '"%', replace(f[2:-2], '""', '"'), f)
                      FOR f IN regexp_extract_all(',' || line_text, ',{_CSV_FIELD}', 1)] AS fields
     FROM export_lines
     WHERE line_no <> 1 AND trim(line_text, ' ') <> '' AND regexp_full_match(',' || line_text, '(?:,{_CSV_FIELD})+'))
-SELECT line_id, {", ".join(f"{_export_field(name, f'fields[{i}]')} AS {name}" for i, name in enumerate(_EXPORT_FIELDS, 1))}
+SELECT line_id, {", ".join(_TYPED_FIELDS)}
 FROM split WHERE len(fields) <= 21
 """
 

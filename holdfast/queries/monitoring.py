@@ -15,7 +15,7 @@ from holdfast.operators.series import on_tick_grid, with_trailing_max
 from holdfast.session import output_folder
 from holdfast.sources import metric_pages
 from holdfast.sources.datasets import write_dataset
-from holdfast.sources.metric_pages import ALERTED_GAUGES, DRIFT_GAUGES, MODEL_GAUGES, SERIES_KEY
+from holdfast.sources.metric_pages import DRIFT_METRIC, MODEL_GAUGES, SERIES_KEY, series_of
 from holdfast.sources.result_tables import PeriodTable
 from holdfast.sources.tables import read_log, read_table
 
@@ -48,13 +48,14 @@ def gauge_alerts(
     rules: Sequence[alerts.GaugeRule] = alerts.GAUGE_RULES,
 ) -> DataFrame:
     """Replay the drift and accuracy rules for every instance, and write their episodes."""
-    history = alerts.GaugeEvaluation.of(_samples(spark, data_dir, ALERTED_GAUGES), SERIES_KEY, rules).episodes()
+    samples = _samples(spark, data_dir, series_of(rule.metric for rule in rules))
+    history = alerts.GaugeEvaluation.of(samples, SERIES_KEY, rules).episodes()
     return write_dataset(history, f"{output_folder(spark, output_dir)}/gauge_alerts")
 
 
 def rolling_max_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each instance's worst drift statistic per feature over the trailing 30 minutes."""
-    samples = _samples(spark, data_dir, DRIFT_GAUGES).withColumn("feature", F.split("series", '"')[1])
+    samples = _samples(spark, data_dir, series_of([DRIFT_METRIC])).withColumn("feature", F.split("series", '"')[1])
     peaks = with_trailing_max(samples, ["instance_name", "feature"], alerts.DATA_DRIFT.window, "max_drift")
     return peaks.withColumnRenamed("value", "drift")
 

@@ -4,14 +4,16 @@ from holdfast.queries.shared_sql import GAUGE_EPISODES, PAGE_SAMPLES, REQUEST_WI
 
 SERVING_DASHBOARD = f"""
 WITH {REQUEST_WINDOWS}
-SELECT make_timestamp(tick) AS tick, successes, errors, 100 * error_ratio AS error_percent, recent / 60 AS throughput, p95_s
+SELECT make_timestamp(tick) AS tick, successes, errors, 100 * error_ratio AS error_percent,
+       recent / 60 AS throughput, p95_s
 FROM windows
 """
 
 REQUEST_ALERTS = f"""
 WITH {REQUEST_WINDOWS},
 breaches AS (
-    SELECT 'high_latency' AS rule_name, 'warning' AS severity, 300000000 AS hold, tick FROM windows WHERE 20 * slow > timed
+    SELECT 'high_latency' AS rule_name, 'warning' AS severity, 300000000 AS hold, tick
+    FROM windows WHERE 20 * slow > timed
     UNION ALL SELECT 'high_error_rate', 'critical', 600000000, tick FROM windows WHERE 20 * errors > successes)
 SELECT rule_name, make_timestamp(min(tick)) AS pending_since, severity,
        if(min(tick) + hold <= max(tick), make_timestamp(min(tick) + hold), NULL) AS firing_since,
@@ -47,7 +49,8 @@ answers AS (
     FROM counters GROUP BY 1)
 SELECT scrape_id, instance_name, ts, coalesce(good, 0) AS successful, coalesce(bad, 0) AS client_errors,
        successful + client_errors AS total, if(total > 0, round(100 * successful / total, 1), 0) AS success_percent,
-       round(coalesce(used, 0) / 1048576, 1) AS memory_mib, round(100 * coalesce(used, 0) / 2622000000, 1) AS memory_percent
+       round(coalesce(used, 0) / 1048576, 1) AS memory_mib,
+       round(100 * coalesce(used, 0) / 2622000000, 1) AS memory_percent
 FROM (SELECT DISTINCT * FROM metric_scrapes) LEFT JOIN memory USING (scrape_id) LEFT JOIN answers USING (scrape_id)
 """
 
@@ -58,7 +61,8 @@ latest AS (
     QUALIFY rank() OVER (PARTITION BY instance_name ORDER BY ts DESC, scrape_id DESC) = 1
         AND line_no = max(line_no) OVER (PARTITION BY scrape_id, series))
 SELECT *, row_number() OVER (ORDER BY total DESC, handler, method)::INT AS position
-FROM (SELECT handler, method, sum(if(status = '2xx', value, 0)) AS successes, sum(if(status = '4xx', value, 0)) AS errors,
+FROM (SELECT handler, method, sum(if(status = '2xx', value, 0)) AS successes,
+             sum(if(status = '4xx', value, 0)) AS errors,
              successes + errors AS total
       FROM latest GROUP BY 1, 2)
 """

@@ -12,7 +12,8 @@ def _cells(*tables: str) -> str:
     """Every cell but the key, as its ``text`` and the ``kind`` of its column."""
     one_table = """
     SELECT '$' AS table_name, column_name, cell.text, cell.kind
-    FROM (UNPIVOT (SELECT {'text': COLUMNS(* EXCLUDE row_id)::VARCHAR, 'kind': typeof(COLUMNS(* EXCLUDE row_id))} FROM $)
+    FROM (UNPIVOT (SELECT {'text': COLUMNS(* EXCLUDE row_id)::VARCHAR,
+                           'kind': typeof(COLUMNS(* EXCLUDE row_id))} FROM $)
           ON COLUMNS(*) INTO NAME column_name VALUE cell)"""
     return each(one_table, tables, " UNION ALL ")
 
@@ -68,7 +69,8 @@ WITH weeks AS (
            count(*) - count(DISTINCT ({_COMPARED})) AS duplicates,
            count(*) FILTER ({each(_OUTSIDE, CONTINUOUS_FEATURES, " OR ")}) AS out_of_range
     FROM production_records p GROUP BY 1)
-SELECT week_start, check_name, affected, size * if(check_name = 'missing', 9, 1) AS checked, affected / checked AS share,
+SELECT week_start, check_name, affected, size * if(check_name = 'missing', 9, 1) AS checked,
+       affected / checked AS share,
        if(share > 0.01, 'warning', NULL) AS severity, if(share > 0.01, 'data_quality', NULL) AS alert_type
 FROM (UNPIVOT weeks ON missing, duplicates, out_of_range INTO NAME check_name VALUE affected)
 """
@@ -81,14 +83,16 @@ WITH measured AS (
               (SELECT count(*) FROM ({COLUMN_DRIFT_TESTS}) WHERE drifted))::INT AS drifted_columns,
            sum({_MISSING_IN_ROW})::BIGINT AS missing_cells, count(*) AS size
     FROM production_records HAVING count(*) > 0)
-SELECT if(size IS NULL, 'skipped', 'completed') AS status, if(size IS NULL, 'production dataframe is empty', NULL) AS reason,
+SELECT if(size IS NULL, 'skipped', 'completed') AS status,
+       if(size IS NULL, 'production dataframe is empty', NULL) AS reason,
        num_columns, drifted_columns, drifted_columns / 9 AS drift_share, drift_share >= 0.5 AS drift_detected,
        missing_cells, missing_cells / (9 * size) AS missing_share
 FROM (SELECT 1) LEFT JOIN measured ON true
 """
 
 MONITORING_SUMMARY = f"""
-SELECT 'current' AS run_name, d.status AS drift_status, drift_share, q.status AS quality_status, num_rows, q.missing_cells,
+SELECT 'current' AS run_name, d.status AS drift_status, drift_share, q.status AS quality_status,
+       num_rows, q.missing_cells,
        CASE WHEN drift_detected THEN 'warning' WHEN d.status = 'skipped' THEN 'info' END AS severity,
        CASE WHEN drift_detected THEN 'drift' WHEN d.status = 'skipped' THEN 'data_availability' END AS alert_type,
        if(drift_detected, printf('Data drift detected in %.1f%% of features', 100 * drift_share),

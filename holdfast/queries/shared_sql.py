@@ -73,7 +73,8 @@ gauge_ticks AS (
     FROM gauges GROUP BY instance_name, series),
 grid AS (
     SELECT t.*, g.value, g.ts AS sampled_at
-    FROM gauge_ticks t ASOF JOIN gauges g ON t.instance_name = g.instance_name AND t.series = g.series AND t.tick >= g.us)
+    FROM gauge_ticks t ASOF JOIN gauges g
+      ON t.instance_name = g.instance_name AND t.series = g.series AND t.tick >= g.us)
 """
 
 GAUGE_EPISODES = f"""{PAGE_SAMPLES},

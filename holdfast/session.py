@@ -59,6 +59,18 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written_out(rows: DataFrame) -> DataFrame:
+    """Like ``checkpointed``, but as a Parquet table, for state that a loop carries on.
+
+    A checkpoint inherits its plan's size estimate, which every join multiplies. After a few
+    passes that number has millions of digits and planning stalls; a table has its real size.
+    """
+    spark = rows.sparkSession
+    path = output_folder(spark)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def small_frame(spark: SparkSession, records: Sequence[Mapping[str, Any]], schema: str | StructType) -> DataFrame:
     """A DataFrame of a few settings or summary records. Absent keys are null, extra ones ignored."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

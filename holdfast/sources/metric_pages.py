@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,14 +16,18 @@ ACCURACY_METRIC = "model_accuracy"
 # Patterns for the series that the service exposes.
 REQUEST_COUNTERS = r'http_requests_total\{handler="[^"]+",method="[^"]+",status="[^"]+"\}'
 RESIDENT_MEMORY = "process_resident_memory_bytes"
-DRIFT_GAUGES = DRIFT_METRIC + r'\{feature="[^"]+"\}'
-ALERTED_GAUGES = f"{DRIFT_GAUGES}|{ACCURACY_METRIC}"
+_FEATURE_LABEL = r'\{feature="[^"]+"\}'
 MODEL_GAUGES = rf'(?:{DRIFT_METRIC}|feature_mean)\{{feature=".*"\}}|{ACCURACY_METRIC}'
 
 SERIES_KEY = ("instance_name", "series")
 COUNTER_LABELS = ("handler", "method", "status")
 
 
+def series_of(metrics: Iterable[str]) -> str:
+    """A pattern for the series of some gauges. Those named ``feature_*`` have one series per feature."""
+    return "|".join(re.escape(name) + (_FEATURE_LABEL if name.startswith("feature_") else "") for name in metrics)
+
+
 def page_lines(body: Column) -> Column:
     return F.split(body, "\n")
 

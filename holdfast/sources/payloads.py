@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.columns import names_where
 from holdfast.functions.json_values import (
-    OBJECT,
     coerce,
+    is_object,
     json_number,
-    json_number_or_flag,
+    json_records,
     json_string,
+    record_number,
     with_json_object,
 )
 
@@ -30,10 +31,10 @@ def batch_requests(payloads: DataFrame) -> DataFrame:
     request = F.col("request")
     listed = _parsed(payloads, BATCH_ENDPOINT).select(
         *payloads.columns,
-        request["instances"].try_cast(f"array<{OBJECT}>").alias("instances"),
+        json_records(request["instances"]).alias("instances"),
         F.nullif(json_string(request["label_key"]), F.lit("")).alias("label_key"),
     )
-    return listed.withColumn("instances", F.when(_has_no_nulls(F.col("instances")), F.col("instances")))
+    return listed.withColumn("instances", F.when(F.forall("instances", is_object), F.col("instances")))
 
 
 def batch_records(requests: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -55,8 +56,8 @@ def batch_records(requests: DataFrame, features: Sequence[str]) -> DataFrame:
         "payload_id",
         "position",
         "ts",
-        *[json_number_or_flag(record[name]).alias(name) for name in features],
-        json_number_or_flag(record[F.col("label_key")]).alias("true_label"),
+        *[record_number(record, name).alias(name) for name in features],
+        record_number(record, F.col("label_key")).alias("true_label"),
         "instance_count",
         "bad_body",
     )

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.times import DAY, floor_to
-from holdfast.operators.joins import salted_join
+from holdfast.operators.skew import salted_join
 from holdfast.session import checkpointed, small_frame
 from holdfast.sources import files
 

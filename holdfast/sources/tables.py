@@ -23,7 +23,8 @@ SCHEMAS = {
         monthly_charges double, total_charges string, churn string""",
     "export_lines": "line_id bigint, file_name string, line_no bigint, line_text string",
     "feature_baseline": f"row_id bigint, {_BASELINE_FEATURES}, churn int",
-    "production_records": f"row_id bigint, ts timestamp, model_used string, latency_s double, {FEATURE_FIELDS}, churn int",
+    "production_records": f"""
+        row_id bigint, ts timestamp, model_used string, latency_s double, {FEATURE_FIELDS}, churn int""",
     "survey_forms": """
         submission_id bigint, ts timestamp, full_name string, email string, tenure double, internet_service string,
         contract string, payment_method string, monthly_charges string, total_charges string, message string,

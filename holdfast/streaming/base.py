@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from typing import ClassVar
@@ -13,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from holdfast.functions.times import DAY
 from holdfast.session import checkpointed, run_concurrently
-from holdfast.sources.result_tables import BatchLog, PeriodTable, periods_in
+from holdfast.sources.result_tables import BatchLog, KeyedTable, PeriodTable, periods_in
 
 
 class StreamJob(ABC):
@@ -56,6 +57,9 @@ class StreamJob(ABC):
     def period_table(self, name: str, schema: str, time: str) -> PeriodTable:
         return PeriodTable(self.spark, f"{self.folder}/{name}", schema, time, self.period)
 
+    def keyed_table(self, name: str, schema: str, keys: Sequence[str]) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys)
+
 
 @dataclass(frozen=True)
 class MicroBatch:

@@ -6,7 +6,6 @@ from abc import abstractmethod
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from holdfast.functions.columns import fields_of
 from holdfast.operators.prediction_metrics import prediction_counts
@@ -32,7 +31,7 @@ class RunningTotals(ExactlyOnceJob):
 
     @property
     def _totals(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/totals", self.schema, self.groups)
+        return self.keyed_table("totals", self.schema, self.groups)
 
 
 class RequestCounters(RunningTotals):

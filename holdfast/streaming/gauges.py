@@ -11,11 +11,12 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.functions.times import DAY
+from holdfast.functions.times import DAY, floor_to
 from holdfast.operators.alerts import GAUGE_RULES, GaugeEvaluation, GaugeRule
+from holdfast.operators.skew import salted_join
 from holdfast.session import checkpointed
-from holdfast.sources.metric_pages import ALERTED_GAUGES, MODEL_GAUGES, SERIES_KEY, one_per_instant, read_samples
-from holdfast.sources.result_tables import KeyedTable
+from holdfast.sources.metric_pages import MODEL_GAUGES, SERIES_KEY, one_per_instant, read_samples, series_of
+from holdfast.sources.result_tables import periods_in
 from holdfast.streaming.base import StreamJob
 
 _SERIES = "instance_name string, series string"
@@ -28,7 +29,7 @@ class LatestGauges(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.values = KeyedTable(spark, f"{folder}/values", f"{_SERIES}, value double, sampled_at timestamp", SERIES_KEY)
+        self.values = self.keyed_table("values", f"{_SERIES}, value double, sampled_at timestamp", SERIES_KEY)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         newest = F.max(F.struct("ts", "scrape_id", "line_no", "value")).alias("newest")
@@ -44,26 +45,35 @@ class LatestGauges(StreamJob):
 
 
 class GaugeAlerts(StreamJob):
-    """The alert state of every series, evaluated anew for the instances that a batch has pages of."""
+    """The alert state of every series, evaluated anew for the instances that a batch has pages of.
+
+    A late page can split or join episodes anywhere in an instance's life. A small index of the
+    periods in which each instance lived keeps that replay away from the rest of the history.
+    """
 
     def __init__(
         self, spark: SparkSession, folder: str, rules: Sequence[GaugeRule] = GAUGE_RULES, period: timedelta = DAY
     ) -> None:
         super().__init__(spark, folder, period)
         self.rules = rules
-        self.samples = self.batch_log("samples", f"{_SERIES}, ts timestamp, scrape_id bigint, line_no int, value double")
-        schema = f"""{_SERIES}, rule_name string, last_tick timestamp, value double, state string,
-            active_since timestamp, times_fired bigint"""
-        self.states = KeyedTable(spark, f"{folder}/states", schema, [*SERIES_KEY, "rule_name"])
+        sample = "ts timestamp, scrape_id bigint, line_no int, value double"
+        self.samples = self.batch_log("samples", f"{_SERIES}, {sample}")
+        self.lifetimes = self.period_table("lifetimes", "instance_name string, ts timestamp", "ts")
+        state = "last_tick timestamp, value double, state string, active_since timestamp, times_fired bigint"
+        self.states = self.keyed_table("states", f"{_SERIES}, rule_name string, {state}", [*SERIES_KEY, "rule_name"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return read_samples(stream, ALERTED_GAUGES)
+        return read_samples(stream, series_of(rule.metric for rule in self.rules))
 
     def handle(self, rows: DataFrame, batch_id: int) -> None:
-        self.samples.append(rows, batch_id)
-        samples = self.samples.read()
+        samples = checkpointed(rows)
+        self.samples.append(samples, batch_id)
+        alive = samples.select("instance_name", floor_to(F.col("ts"), self.period).alias("ts")).distinct()
+        self.lifetimes.upsert(alive, alive.columns)
         if batch_id:
-            samples = self.samples.matching(samples.where(F.col("batch_id") == batch_id), "instance_name")
+            instances = alive.select("instance_name").distinct()
+            periods = periods_in(self.lifetimes.read().join(instances, "instance_name"), "ts", self.period)
+            samples = salted_join(self.samples.read(periods), instances, ["instance_name"], "left_semi")
         evaluation = GaugeEvaluation.of(one_per_instant(samples), SERIES_KEY, self.rules)
         self.states.upsert(evaluation.final_states(), batch_id)
 

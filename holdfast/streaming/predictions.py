@@ -15,7 +15,6 @@ from holdfast.operators.prediction_metrics import label_tallies, with_running_ac
 from holdfast.operators.quantiles import value_counts
 from holdfast.operators.request_metrics import sums
 from holdfast.session import checkpointed
-from holdfast.sources.result_tables import KeyedTable
 from holdfast.streaming.base import ExactlyOnceJob, MicroBatch
 from holdfast.telecom import CONTINUOUS_FEATURES
 
@@ -31,7 +30,7 @@ class OnlineAccuracy(ExactlyOnceJob):
         tallies = "ts timestamp, records bigint, correct bigint"
         self.requests = self.batch_log("requests", f"request_id bigint, labelled bigint, {tallies}")
         totals = "total_rows bigint, total_correct bigint, accuracy double"
-        self.hours = KeyedTable(spark, f"{folder}/hours", f"{tallies}, {totals}", ["ts"])
+        self.hours = self.keyed_table("hours", f"{tallies}, {totals}", ["ts"])
 
     def update(self, batch: MicroBatch) -> None:
         hour = floor_to(F.col("ts"), HOUR).alias("ts")
@@ -64,7 +63,7 @@ class RequestDrift(ExactlyOnceJob):
         self.baseline = checkpointed(value_counts(baseline, features))
         self.records = self.batch_log("records", f"request_id bigint, ts timestamp, {fields_of(features, 'double')}")
         schema = "request_id bigint, feature string, sample_count bigint, sample_mean double, ks double"
-        self.drift = KeyedTable(self.spark, f"{folder}/drift", schema, ["request_id", "feature"])
+        self.drift = self.keyed_table("drift", schema, ["request_id", "feature"])
 
     def update(self, batch: MicroBatch) -> None:
         records = batch.rows.select("request_id", "ts", *[F.col(name).cast("double") for name in self.features])

@@ -23,7 +23,6 @@ from holdfast.session import checkpointed, run_concurrently
 from holdfast.sources.metric_pages import ACCURACY_METRIC, DRIFT_METRIC
 from holdfast.sources.payloads import batch_records, batch_requests, single_records
 from holdfast.sources.production_table import ProductionTable
-from holdfast.sources.result_tables import KeyedTable
 from holdfast.sources.tables import FEATURE_FIELDS
 from holdfast.streaming.base import ExactlyOnceJob, MicroBatch
 from holdfast.telecom import CONTINUOUS_FEATURES, FEATURE_TYPES, FEATURES
@@ -89,7 +88,7 @@ class ServingMonitor(ExactlyOnceJob):
         self.accuracy = self.batch_log("accuracy", "ts timestamp, records bigint, correct bigint")
         schema = """series string, pending_since timestamp, rule_name string, severity string,
             firing_since timestamp, last_true timestamp"""
-        self.alerts = KeyedTable(self.spark, f"{folder}/alerts", schema, ["rule_name", "series", "pending_since"])
+        self.alerts = self.keyed_table("alerts", schema, ["rule_name", "series", "pending_since"])
 
     def update(self, batch: MicroBatch) -> None:
         records = _timed(self._score(batch.rows))

@@ -35,7 +35,8 @@ def _subscribers() -> list[dict]:
 
 
 def _export_lines() -> list[dict]:
-    lines = ["header", "", "   ", "\t", '"a""b",",", +7 ,"NA","",2147483648', 'a"b', '"open', '"a"b', "," * 20, "," * 21]
+    lines = ["header", "", "   ", "\t", '"a""b",",", +7 ,"NA","",2147483648']
+    lines += ['a"b', '"open', '"a"b', "," * 20, "," * 21]
     lines += ["x," * 18 + "1e3, -.5 ,None", '"' + 'q""' * 5_000 + '"', '"",' * 5_000, "x,y,1.0,n/a, NA,-2147483648"]
     rows = [{"line_no": number, "line_text": line} for number, line in enumerate(lines, 1)]
     return numbered("line_id", rows, file_name="odd.csv")
@@ -52,7 +53,7 @@ def _survey_forms() -> list[dict]:
     rows += [{"email": text} for text in ("a@b.c\n", "a@.c", "a@b.", "a@..c", "a@b@c.d", "a @b.c", "a@" + "." * 9_000)]
     rows += [{"monthly_charges": text} for text in ("\n 1e2x", "1e", "-.5.5", "1e999", "e5")]
     rows += [{"message": 'le RÉSEAU "message":null\n50%'}, {"message": "reseau 50 %", "tenure": inf, "contract": ""}]
-    valid = {"full_name": "Odd", "email": "odd@example.org", "tenure": 3.0, "monthly_charges": "1", "total_charges": "2"}
+    valid = {"full_name": "Odd", "email": "o@example.org", "tenure": 3.0, "monthly_charges": "1", "total_charges": "2"}
     return 2 * numbered("submission_id", rows, ts=at(0), **valid)
 
 
@@ -108,7 +109,8 @@ def _training_runs() -> list[dict]:
     kinds = [("retraining", None), ("training", None), ("other", "Odd"), ("training", None), ("training", "Production")]
     rows = [{"job_kind": kind, "deploy_stage": stage, "test_accuracy": 0.78405} for kind, stage in kinds]
     rows += [{"registry_name": "empty", "test_accuracy": value} for value in (nan, inf, None)]
-    rows += [{"job_id": -1, "test_accuracy": 0.5, "fold_accuracy": folds} for folds in ([0.1] * 3, [], [None, inf, 1.0])]
+    odd_folds = ([0.1] * 3, [], [None, inf, 1.0])
+    rows += [{"job_id": -1, "test_accuracy": 0.5, "fold_accuracy": folds} for folds in odd_folds]
     rows += [{"tags": [{"k": "note", "v": note}, {"k": "note", "v": "second"}]} for note in ("😀" * 50, "😀" * 51, None)]
     shared = {"registry_name": "odd", "job_kind": "training", "candidate": "forest", "started_at": at(2.5 * 3_600)}
     return [{"run_id": f"odd-{index}", **row} for index, row in enumerate(numbered("job_id", rows, **shared))]
@@ -116,7 +118,8 @@ def _training_runs() -> list[dict]:
 
 def _accounts() -> list[dict]:
     rows = [{"email": "twin@example.org"}, {"email": "twin@example.org"}, {"email": "", "username": " é" * 20_000}]
-    return numbered("account_id", [*rows, {"account_id": 2**63 - 1}], username="odd", phone="+15550000", user_role="guest")
+    rows += [{"account_id": 2**63 - 1}]
+    return numbered("account_id", rows, username="odd", phone="+15550000", user_role="guest")
 
 
 def _account_changes() -> list[dict]:

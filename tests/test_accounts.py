@@ -82,13 +82,15 @@ def test_oversized_groups_settled_by_scans(spark, split_up):
     assert_same(judged(spark, accounts, changes, events_per_group=7), replay(accounts, changes)[1].items())
 
 
-def test_a_rejected_insert_frees_its_other_contact_along_a_chain(spark):
+@pytest.mark.parametrize(("length", "events_per_group"), [(500, 1_000), (12, 1)])
+def test_a_rejected_insert_frees_its_other_contact_along_a_chain(spark, split_up, length, events_per_group):
     shared = {"change_type": "insert", "username": "u", "user_role": "guest"}
     chain = [
         {"change_id": n, "account_id": n, "ts": at(n), "email": f"e{n // 2}", "phone": f"p{(n + 1) // 2}", **shared}
-        for n in range(500)
+        for n in range(length)
     ]
-    assert_same(judged(spark, [], chain), [(n, "email_taken" if n % 2 else "applied") for n in range(500)])
+    expected = [(n, "email_taken" if n % 2 else "applied") for n in range(length)]
+    assert_same(judged(spark, [], chain, events_per_group=events_per_group), expected)
 
 
 def test_merge_job_writes_the_replayed_table_and_its_rejects(spark, odd_data, tmp_path):

@@ -36,7 +36,10 @@ def test_billing_files_become_features(command, tmp_path):
 def test_a_model_is_trained_replaced_and_served(command, odd_data, tmp_path):
     paths = {"registry": tmp_path / "registry", "output": tmp_path}
     inputs = {"raw": table_path(odd_data, "subscribers"), "candidates": "logistic"}
-    sides = {"baseline": table_path(odd_data, "feature_baseline"), "production": table_path(odd_data, "production_records")}
+    sides = {
+        "baseline": table_path(odd_data, "feature_baseline"),
+        "production": table_path(odd_data, "production_records"),
+    }
     assert command("train", **paths, **inputs)["stage"] == "Production"
     assert command("retrain", mode="combined", **paths, **inputs, **sides)["stage"] == "Staging"
     assert command("promote", registry=paths["registry"], version=2)["version"] == 3

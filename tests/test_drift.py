@@ -57,7 +57,12 @@ def test_psi_of_two_bins(spark, baseline, current, open_ends, psi):
 
 @pytest.mark.parametrize(
     ("baseline", "sample", "expected"),
-    [([1, 2, 3, 4], [1, 2, 3, 4], (0.25, 0.0)), ([5, 5], [5, 5], (1.0, 0.0)), ([1, 3], [2, 4], (0.5, 0.5)), ([1], [], (None, None))],
+    [
+        ([1, 2, 3, 4], [1, 2, 3, 4], (0.25, 0.0)),
+        ([5, 5], [5, 5], (1.0, 0.0)),
+        ([1, 3], [2, 4], (0.5, 0.5)),
+        ([1], [], (None, None)),
+    ],
 )
 def test_ks_by_both_tie_rules(spark, baseline, sample, expected):
     compared = compare_columns(column(spark, baseline), column(spark, sample), ["x"])
@@ -86,7 +91,8 @@ def test_psi_is_exact_for_its_sketched_cuts(spark, odd_data):
     for version, feature, value_count, cuts, psi in scores:
         for decile, cut in enumerate(cuts):
             assert_is_decile(cut, decile, baseline[None, feature])
-        counts = [np.histogram(side, np.unique(cuts))[0] for side in (baseline[None, feature], served[version, feature])]
+        sides = baseline[None, feature], served[version, feature]
+        counts = [np.histogram(side, np.unique(cuts))[0] for side in sides]
         b, p = (np.maximum(side / side.sum(), 1e-6) for side in counts)
         assert (value_count, psi) == (len(served[version, feature]), pytest.approx(((p - b) * np.log(p / b)).sum()))
 

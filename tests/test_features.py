@@ -70,7 +70,8 @@ def test_joined_dictionaries_code_like_inline_ones(spark, split_up, tmp_path):
 def test_scaler_uses_the_population_deviation(spark):
     rows = frame(spark, "x int, nothing double", [(1, None), (2, None), (3, None)])
     scaler = Scaler.fit(rows, ["x", "nothing"])
-    assert_same(rows.select(scaler.scaled("x"), scaler.scaled("nothing")), [(-(1.5**0.5), None), (0.0, None), (1.5**0.5, None)])
+    scaled = rows.select(scaler.scaled("x"), scaler.scaled("nothing"))
+    assert_same(scaled, [(-(1.5**0.5), None), (0.0, None), (1.5**0.5, None)])
 
 
 def test_a_constant_stays_constant_across_partitions(spark):

@@ -13,7 +13,8 @@ from tests.support import assert_same, at, frame
 
 
 def steps_of(spark, latencies):
-    return step_tallies(frame(spark, "ts timestamp, latency_s double, error_type string", [(at(0), s, None) for s in latencies]))
+    requests = [(at(0), latency, None) for latency in latencies]
+    return step_tallies(frame(spark, "ts timestamp, latency_s double, error_type string", requests))
 
 
 @pytest.mark.parametrize(("latencies", "p95"), [([0.2] * 90 + [0.4] * 10, 0.375), ([60.0], 10.0), ([None], None)])
@@ -29,7 +30,8 @@ def test_request_rules_take_their_own_threshold_window_and_hold(spark):
 
 def test_an_alert_fires_only_if_it_is_still_true_after_its_hold(spark):
     values = [(0, 0.7), (315, 0.9), (600, 0.7), (900, 0.9)]
-    samples = frame(spark, "series string, ts timestamp, value double", [("model_accuracy", at(s), v) for s, v in values])
+    rows = [("model_accuracy", at(second), value) for second, value in values]
+    samples = frame(spark, "series string, ts timestamp, value double", rows)
     episodes = GaugeEvaluation.of(samples, ["series"], [replace(LOW_ACCURACY, hold=5 * MINUTE)]).episodes()
     found = episodes.select("pending_since", "firing_since", "last_true")
     assert_same(found, [(at(0), at(300), at(300)), (at(600), None, at(885))])

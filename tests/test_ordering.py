@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from holdfast.operators.components import connected_components
-from holdfast.operators.joins import salted_join
+from holdfast.operators.skew import salted_join
 from holdfast.operators.ordering import OrderedRows, Span, highest, lowest, total, with_descending_rank, with_position
 from tests.support import assert_same, frame, tuples
 
@@ -56,7 +56,8 @@ def test_a_hot_group_is_scanned_by_all_tasks(skewed, split_up):
 
 def test_positions_and_ranks_equal_plain_windows(skewed, split_up):
     order = [F.desc_nulls_last("value"), "place"]
-    assert_same(with_position(skewed, order), skewed.withColumn("position", F.row_number().over(Window.orderBy(*order))))
+    position = F.row_number().over(Window.orderBy(*order))
+    assert_same(with_position(skewed, order), skewed.withColumn("position", position))
     rank = F.when(F.col("value").isNotNull(), F.rank().over(Window.orderBy(order[0])))
     assert_same(with_descending_rank(skewed, F.col("value"), "rank"), skewed.withColumn("rank", rank))
 

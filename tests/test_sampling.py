@@ -41,7 +41,7 @@ def share_within_true_radius(found, points: dict[int, np.ndarray]) -> float:
     matrix, k = np.array(list(points.values())), min(5, len(points) - 1)
     truth = dict(zip(points, np.sort(distances_between(matrix, matrix))[:, 1 : k + 1]))
     links = tuples(found)
-    assert sorted((key, rank) for key, rank, _, _ in links) == [(key, r + 1) for key in sorted(points) for r in range(k)]
+    assert sorted(link[:2] for link in links) == [(key, r + 1) for key in sorted(points) for r in range(k)]
     assert len({(key, other) for key, _, other, _ in links if key != other}) == len(links)
     for key, rank, other, distance in links:
         assert distance == pytest.approx(np.linalg.norm(points[key] - points[other]), abs=1e-9)
@@ -53,7 +53,8 @@ def share_within_true_radius(found, points: dict[int, np.ndarray]) -> float:
 def awkward_points() -> dict[int, np.ndarray]:
     """A cloud, a tied grid, outliers, and one point that makes up a third of the rows."""
     dice = np.random.default_rng(0)
-    parts = [dice.normal(size=(600, 4)), dice.integers(0, 3, (400, 4)), np.zeros((500, 4)), dice.normal(size=(3, 4)) * 99]
+    cloud, outliers = dice.normal(size=(600, 4)), dice.normal(size=(3, 4)) * 99
+    parts = [cloud, dice.integers(0, 3, (400, 4)), outliers, np.zeros((500, 4))]
     return dict(enumerate(dice.permutation(np.vstack(parts))))
 
 
@@ -89,7 +90,8 @@ def test_neighbours_of_very_few_rows(spark, size):
 
 
 def test_neighbour_jobs_search_the_standardised_minority(spark, odd_data):
-    assert share_within_true_radius(sampling.minority_neighbours(spark, odd_data), scaled_leavers("feature_baseline")) == 1
+    exact = sampling.minority_neighbours(spark, odd_data)
+    assert share_within_true_radius(exact, scaled_leavers("feature_baseline")) == 1
     near = sampling.minority_neighbours_approx(spark, odd_data)
     assert share_within_true_radius(near, scaled_leavers("production_records")) > 0.9
 
@@ -97,7 +99,8 @@ def test_neighbour_jobs_search_the_standardised_minority(spark, odd_data):
 def test_synthetic_rows_lie_between_near_minority_rows(spark, odd_data, request):
     leavers, added = scaled_leavers("feature_baseline"), sampling.smote_oversample(spark, odd_data).toArrow()
     rows, matrix = records(added), np.array(list(leavers.values()))
-    assert sorted(row["synthetic_no"] for row in rows) == list(range(1, len(usable("feature_baseline")) - 2 * len(leavers) + 1))
+    needed = len(usable("feature_baseline")) - 2 * len(leavers)
+    assert sorted(row["synthetic_no"] for row in rows) == list(range(1, needed + 1))
     for row in rows:
         base, neighbour = leavers[row["base_id"]], leavers[row["neighbour_id"]]
         assert row["churn"] == 1 and row["base_id"] != row["neighbour_id"] and 0 <= row["gap"] < 1
@@ -138,7 +141,8 @@ def test_quotas_go_by_largest_remainder(sizes, quotas):
 
 
 def test_split_is_exact_uniform_and_independent_of_layout(spark):
-    rows = spark.range(200_003).withColumn("y", F.when(F.col("id") < 2, 9).otherwise((F.col("id") < 50_000).cast("int")))
+    label = F.when(F.col("id") < 2, 9).when(F.col("id") < 50_000, 1).otherwise(0)
+    rows = spark.range(200_003).withColumn("y", label)
     test = stratified_split(rows, "y", ["id"]).where("subset = 'test'")
     assert class_sizes(test, "y") == {y: n for y, n in class_quotas(class_sizes(rows, "y"), 0.2).items() if n}
     assert test.agg(F.avg("id")).first()[0] == pytest.approx(100_000, rel=0.01)

@@ -49,7 +49,7 @@ def test_routes_follow_the_versions_that_exist(spark):
     def shares(production, staging) -> dict[str, int]:
         return dict(spark.range(40_000).groupBy(routed_model("id", production, staging)).count().collect())
 
-    assert shares(8, 9) == {"Production(v8)": pytest.approx(32_000, abs=400), "Staging(v9)": pytest.approx(8_000, abs=400)}
+    assert shares(8, 9) == pytest.approx({"Production(v8)": 32_000, "Staging(v9)": 8_000}, abs=400)
     assert shares(8, None) == {"Production(v8)": 40_000}
     assert shares(None, 9) == {"Registry(Production)": 40_000}
 
@@ -109,7 +109,8 @@ def test_monitor_logs_requests_and_fires_on_errors_drift_and_wrong_answers(spark
         add_file(tmp_path, "api_payloads", part)
         episodes = serving.serving_monitor_stream(spark, str(tmp_path), f"{tmp_path}/output")
 
-    expected = 3 * [("data_drift", at(0), at(900))] + [("low_accuracy", at(0), at(600)), ("high_error_rate", at(15), at(615))]
+    expected = 3 * [("data_drift", at(0), at(900))]
+    expected += [("low_accuracy", at(0), at(600)), ("high_error_rate", at(15), at(615))]
     # Latency is measured on this machine, so its alert is not fixed.
     found = episodes.where("rule_name != 'high_latency'").select("rule_name", "pending_since", "firing_since")
     assert_same(found, expected)

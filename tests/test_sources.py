@@ -47,7 +47,8 @@ def test_export_files_are_numbered_across_splits_and_quarantined(spark, split_up
     export = tmp_path / "export"
     export.mkdir()
     for name in "ab":
-        (export / f"{name}.csv").write_text("\n".join(["header", *[f"{name}{n}" for n in range(300)], 'x"y', "", "," * 21]))
+        records = [f"{name}{n}" for n in range(300)]
+        (export / f"{name}.csv").write_text("\n".join(["header", *records, 'x"y', "", "," * 21]))
     with session_setting(spark, "spark.sql.files.maxPartitionBytes", "500"):
         lines = read_lines(spark, [str(tmp_path / "elsewhere"), str(export)])
     typed = ingest_export(lines, str(tmp_path)).select("line_id", "customer_id")
@@ -59,8 +60,10 @@ def test_export_files_are_numbered_across_splits_and_quarantined(spark, split_up
 
 
 def test_only_strict_json_objects_parse_and_the_last_key_counts(spark):
-    good = {'{"a":1,"a":2}': 2.0, ' {"a" : true}\n': 1.0, '{"a":1e999}': None, '{"A":1}': None, '{"\\u0061":-0.5}': -0.5}
-    bad = ['{"a":1}x', '{"a":1}]', '{"a":1},{}', '{"a":NaN}', "{'a':1}", '{"a":1,}', '{"a":01}', "[{}]", '"{}"', "", None]
+    good = {'{"a":1,"a":2}': 2.0, ' {"a" : true}\n': 1.0}
+    good |= {'{"a":1e999}': None, '{"A":1}': None, '{"\\u0061":-0.5}': -0.5}
+    bad = ['{"a":1}x', '{"a":1}]', '{"a":1},{}', '{"a":NaN}', "{'a':1}"]
+    bad += ['{"a":1,}', '{"a":01}', "[{}]", '"{}"', "", None]
     parsed = with_json_object(frame(spark, "body string", [(body,) for body in [*good, *bad]]), "body", "found")
     found = parsed.select("body", F.col("found").isNotNull(), json_number_or_flag(F.col("found")["a"]))
     assert_same(found, [(body, True, value) for body, value in good.items()] + [(body, False, None) for body in bad])
@@ -68,7 +71,8 @@ def test_only_strict_json_objects_parse_and_the_last_key_counts(spark):
 
 def test_unusable_bodies_are_set_aside(spark, tmp_path):
     posts = [{"numeric": {"a": [2, 1], "b": [3]}}, {"numeric": {"b": [5, 4]}}, {"numeric": {"b": ["6"]}}]
-    bodies = [("/monitoring/baseline", json.dumps(post)) for post in posts] + [("/predict", "{"), ("/survey/submit", "[]")]
+    bodies = [("/monitoring/baseline", json.dumps(post)) for post in posts]
+    bodies += [("/predict", "{"), ("/survey/submit", "[]")]
     rows = [{"payload_id": n, "ts": at(n), "endpoint": to, "body": body} for n, (to, body) in enumerate(bodies)]
     add_file(tmp_path, "api_payloads", rows)
 
@@ -100,7 +104,8 @@ def test_versions_are_equal_exactly_when_their_rows_are(spark, tmp_path):
     again = store.store("again", frame(spark, schema, rows[::-1]).repartition(3))
     assert (again.digest, again.same_as, first.same_as) == (first.digest, "first", None)
 
-    variants = [rows * 2, rows * 3, [], *[[row, rows[1]] for row in [(None, "x", [1, None]), ("x", "", [1, None]), ("x", None, [None, 1])]]]
+    near_misses = [(None, "x", [1, None]), ("x", "", [1, None]), ("x", None, [None, 1])]
+    variants = [rows * 2, rows * 3, [], *[[row, rows[1]] for row in near_misses]]
     for number, variant in enumerate(variants):
         stored = store.store(str(number), frame(spark, schema, variant))
         assert stored.same_as is None

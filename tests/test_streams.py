@@ -48,7 +48,8 @@ def crash_before_commit(monkeypatch) -> None:
 
 
 def request(number: int, second: float, error: str | None = None, delay: float = 0) -> dict:
-    return {"request_id": number, "ts": at(second), "logged_at": at(second + delay), "model_version": "1", "error_type": error}
+    times = {"ts": at(second), "logged_at": at(second + delay)}
+    return {"request_id": number, **times, "model_version": "1", "error_type": error}
 
 
 @pytest.mark.parametrize("job", SOURCES, ids=lambda job: job.__name__)
