@@ -6,9 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.numbers import finite, parse_decimal, whole_number
-from holdfast.session import session_setting
-
-OBJECT = "map<string,variant>"
 
 # The spellings of true and false that lenient validation accepts, in any case.
 TRUE_WORDS = ("1", "on", "t", "true", "y", "yes")
@@ -20,14 +17,17 @@ def with_json_object(rows: DataFrame, text: str, name: str) -> DataFrame:
 
     Spark's parser stops after the first value and would accept ``{} junk``. The text is
     therefore parsed as the head of a list that ends in its own checksum: only text that is
-    exactly one value leaves the checksum in second place. Of repeated keys the last counts.
+    exactly one value leaves the checksum in second place.
+
+    Of repeated keys the last counts. That takes a session setting, which is left switched on
+    because Spark reads it again whenever it rewrites the plan.
     """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     checksum = F.xxhash64(text)
     enclosed = F.concat(F.lit("["), F.col(text), F.lit(","), checksum.cast("string"), F.lit("]"))
-    with session_setting(rows.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true"):
-        parsed = rows.withColumn(name, F.try_parse_json(enclosed))
+    parsed = rows.withColumn(name, F.try_parse_json(enclosed))
     is_whole = F.try_variant_get(name, "$[1]", "bigint") == checksum
-    return parsed.withColumn(name, F.when(is_whole, F.try_variant_get(name, "$[0]", OBJECT)))
+    return parsed.withColumn(name, F.when(is_whole, F.try_variant_get(name, "$[0]", "map<string,variant>")))
 
 
 def json_string(value: Column) -> Column:

@@ -20,7 +20,7 @@ from pyspark.ml.classification import (
 )
 from pyspark.sql import DataFrame
 
-from holdfast.functions.draws import SEED
+from holdfast.functions.draws import SEED, random_fraction
 from holdfast.operators.sampling import class_quotas, class_weight, is_drawn
 
 Classifier = ProbabilisticClassificationModel
@@ -115,20 +115,27 @@ class NeuralNetwork(Candidate):
 
     Left alone, L-BFGS spends all its iterations memorising the rows. It therefore runs in short
     stretches and stops after one that cuts the loss by less than ``tolerance`` per iteration.
+    Every iteration is a full pass, so a large set takes its starting weights from a small part.
     """
 
     name: ClassVar[str] = "neural_network"
     fewest_rows_per_task: ClassVar[int] = 5_000
     hidden_layers: tuple[int, ...] = (64, 32)
     max_iterations: int = 1_000
-    stretch: int = 20
+    stretch: int = 10
     tolerance: float = 1e-4
+    warm_up_rows: int = 5_000
     seed: int = SEED
 
     def fit(self, examples: DataFrame, sizes: Mapping[int, int]) -> Classifier:
         width = examples.schema["features"].metadata["ml_attr"]["num_attrs"]
         network = MultilayerPerceptronClassifier(layers=[width, *self.hidden_layers, 2], seed=self.seed)
-        for done in range(0, self.max_iterations, self.stretch):
+        share = self.warm_up_rows / sum(sizes.values())
+        warm_up = min(2 * self.stretch, self.max_iterations // 2) if share < 0.5 else 0
+        if warm_up:
+            part = examples.where(random_fraction("warm-up", "example_id", seed=self.seed) < share)
+            network.setInitialWeights(network.setMaxIter(warm_up).fit(part.hint("rebalance", "example_id")).weights)
+        for done in range(warm_up, self.max_iterations, self.stretch):
             model = network.setMaxIter(min(self.stretch, self.max_iterations - done)).fit(examples)
             losses = model.summary().objectiveHistory
             if losses[0] - losses[-1] < self.tolerance * self.stretch:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HOT_KEY_ROWS = 20_000
-MOST_BROADCAST_ROWS = 1_000_000
+MOST_BROADCAST_ROWS = 500_000
 _MOST_HOT_KEYS = 1_000
 _SAMPLED_ROWS_OF_HOT_KEY = 50
 _PIECES_PER_PARTITION = 16

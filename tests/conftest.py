@@ -2,9 +2,8 @@ from __future__ import annotations
 
 import pytest
 
-from holdfast.session import session_setting
 from tests.odd_tables import write_odd_tables
-from tests.support import start_spark
+from tests.support import session_setting, start_spark
 
 
 @pytest.fixture(scope="session")

@@ -132,6 +132,6 @@ def test_sql_table_is_replaced_not_added_to(spark, odd_data):
 
 
 def test_sql_table_enforces_its_primary_key(spark):
-    database = SqlDatabase(spark, "jdbc:derby:memory:keys;create=true", connections=1)
+    database = SqlDatabase.embedded(spark)
     with pytest.raises(SPARK_FAILURES, match="duplicate key"):
         database.replace_table(frame(spark, "id bigint, name string", [(1, "a"), (1, "b")]), "twins", "id")

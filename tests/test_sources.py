@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 from holdfast.functions.json_values import json_number_or_flag, with_json_object
 from holdfast.plans.preprocessing import ingest_export
 from holdfast.queries import browsing, drift, ingestion
-from holdfast.session import session_setting
 from holdfast.sources import files
 from holdfast.sources.billing_export import read_lines
 from holdfast.sources.datasets import Problem, read_guarded, read_if_any
 from holdfast.sources.production_table import ProductionTable
 from holdfast.sources.version_store import VersionStore
-from tests.support import add_file, assert_same, at, frame
+from tests.support import add_file, assert_same, at, frame, session_setting
 
 
 @pytest.mark.parametrize(
@@ -66,7 +65,8 @@ def test_only_strict_json_objects_parse_and_the_last_key_counts(spark):
     bad += ['{"a":1,}', '{"a":01}', "[{}]", '"{}"', "", None]
     parsed = with_json_object(frame(spark, "body string", [(body,) for body in [*good, *bad]]), "body", "found")
     found = parsed.select("body", F.col("found").isNotNull(), json_number_or_flag(F.col("found")["a"]))
-    assert_same(found, [(body, True, value) for body, value in good.items()] + [(body, False, None) for body in bad])
+    expected = [(body, True, value) for body, value in good.items()] + [(body, False, None) for body in bad]
+    assert_same(found.union(found), 2 * expected)
 
 
 def test_unusable_bodies_are_set_aside(spark, tmp_path):
