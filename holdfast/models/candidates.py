@@ -16,6 +16,7 @@ from pyspark.ml.classification import (
     LogisticRegression,
     MultilayerPerceptronClassifier,
     ProbabilisticClassificationModel,
+    RandomForestClassificationModel,
     RandomForestClassifier,
 )
 from pyspark.sql import DataFrame
@@ -60,6 +61,21 @@ class Logistic(Candidate):
         ).fit(examples.withColumn("weight", class_weight("label", sizes)))
 
 
+class _ForestModel(RandomForestClassificationModel):
+    """PySpark evaluates cached properties when it lists a model's parameters, which wraps every tree."""
+
+    @property
+    def trees(self) -> list:
+        return super().trees
+
+
+class _ForestClassifier(RandomForestClassifier):
+    """Spares each fit the tens of thousands of JVM calls that wrapping its trees would take."""
+
+    def _create_model(self, java_model) -> _ForestModel:
+        return _ForestModel(java_model)
+
+
 @dataclass(frozen=True)
 class Forest(Candidate):
     """A class-balanced random forest. Each level of depth costs a pass and doubles the model."""
@@ -71,7 +87,7 @@ class Forest(Candidate):
     seed: int = SEED
 
     def fit(self, examples: DataFrame, sizes: Mapping[int, int]) -> Classifier:
-        return RandomForestClassifier(
+        return _ForestClassifier(
             numTrees=self.trees,
             maxDepth=self.max_depth,
             featureSubsetStrategy="sqrt",

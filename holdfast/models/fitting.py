@@ -57,8 +57,6 @@ class Examples:
         for (fold, label), count in self.counts.items():
             if fold != without_fold:
                 sizes[label] += count
-        if not sizes:
-            raise ValueError("there are no usable rows to train on")
         rows = self.rows if without_fold is None else self.rows.where(F.col("fold") != without_fold)
         return candidate.fit(rows.coalesce(_task_count(sizes.total(), [candidate], self.cores)), sizes)
 
@@ -96,6 +94,8 @@ def cached_examples(
         as_vector(F.col("scaled"), width),
     )
     counts = {(fold, value): count for fold, value, count in examples.groupBy("fold", "label").count().collect()}
+    if sum(counts.values()) < 2:
+        raise ValueError("there are too few usable rows to train on")
     cores = spark.sparkContext.defaultParallelism
     tasks = _task_count(sum(counts.values()), candidates, cores)
     cached = examples.repartition(tasks, "example_id").sortWithinPartitions("example_id").persist()

@@ -55,6 +55,12 @@ class ModelRegistry:
         if self.find_run(run["run_id"]) is None:
             files.publish_json(self.spark, self._run_path(run["run_id"]), {"registry_name": self.name, **run})
 
+    def log_evaluation(self, version: int, scores: Mapping[str, float]) -> None:
+        """Record an evaluation run apart from the training runs, among which it would count as a winner."""
+        now = datetime.now(timezone.utc)
+        run = {"registry_name": self.name, "version": version, "evaluated_at": now.isoformat(), **scores}
+        files.publish_json(self.spark, f"{self.root}/evaluations/{now:%Y%m%d_%H%M%S_%f}.json", run)
+
     def find_run(self, run_id: str) -> dict[str, Any] | None:
         path = self._run_path(run_id)
         return files.read_json(self.spark, path) if files.exists(self.spark, path) else None

@@ -69,29 +69,35 @@ REQUEST_RULES = (HIGH_LATENCY, HIGH_ERROR_RATE)
 GAUGE_RULES = (DATA_DRIFT, LOW_ACCURACY)
 
 
-def _of_rule(rules: Sequence[Rule], setting: Callable[[Rule], object]) -> Column:
+def of_rule(rules: Sequence[Rule], setting: Callable[[Rule], object]) -> Column:
+    """A setting of the rule that the row's ``rule_name`` names."""
     return translate(F.col("rule_name"), {rule.name: setting(rule) for rule in rules})
 
 
+def breached_rules(rules: Sequence[RequestRule]) -> Column:
+    """The names of the rules that a row of window tallies is in breach of."""
+    return names_where({rule.name: rule.is_breached(rule.measure()) for rule in rules})
+
+
 def _state(tick: Column, pending_since: Column, firing_since: Column) -> Column:
     return F.when(pending_since.isNull(), "inactive").when(firing_since <= tick, "firing").otherwise("pending")
 
 
 def _episodes(runs: DataFrame, keys: Sequence[str], rules: Sequence[Rule]) -> DataFrame:
     """Runs of true ticks as episodes, which fire if they last for their rule's hold."""
-    fires_at = F.timestamp_micros(F.unix_micros("first_tick") + _of_rule(rules, lambda rule: micros(rule.hold)))
+    fires_at = F.timestamp_micros(F.unix_micros("first_tick") + of_rule(rules, lambda rule: micros(rule.hold)))
     return runs.select(
         *keys,
         F.col("first_tick").alias("pending_since"),
         "rule_name",
-        _of_rule(rules, lambda rule: rule.severity).alias("severity"),
+        of_rule(rules, lambda rule: rule.severity).alias("severity"),
         F.when(fires_at <= F.col("last_tick"), fires_at).alias("firing_since"),
         F.col("last_tick").alias("last_true"),
     )
 
 
 def _true_ticks(windows: DataFrame, rules: Sequence[RequestRule]) -> DataFrame:
-    tick, breached = F.col("tick"), names_where({rule.name: rule.is_breached(rule.measure()) for rule in rules})
+    tick, breached = F.col("tick"), breached_rules(rules)
     return windows.select(F.explode(breached).alias("rule_name"), tick.alias("first_tick"), tick.alias("last_tick"))
 
 
@@ -144,8 +150,8 @@ class GaugeEvaluation:
         )
         applicable = names_where({rule.name: F.substring_index("series", "{", 1) == rule.metric for rule in rules})
         until_replaced = F.coalesce(shifted(F.col("next_tick"), -TICK), tick)
-        last_tick = _of_rule(rules, lambda rule: shifted(tick, rule.window - TICK) if rule.window else until_replaced)
-        tested = _of_rule(rules, lambda rule: F.col("peak" if rule.window else "latest"))
+        last_tick = of_rule(rules, lambda rule: shifted(tick, rule.window - TICK) if rule.window else until_replaced)
+        tested = of_rule(rules, lambda rule: F.col("peak" if rule.window else "latest"))
         readings = (
             with_adjacent(per_tick, keys, "first_tick", "first_tick", "next_tick", following=True)
             .withColumn("rule_name", F.explode(applicable))
@@ -155,7 +161,7 @@ class GaugeEvaluation:
 
     def episodes(self) -> DataFrame:
         """One row per series, rule and unbroken run of true ticks."""
-        breaches = self.readings.where(_of_rule(self.rules, lambda rule: rule.is_breached(F.col("tested"))))
+        breaches = self.readings.where(of_rule(self.rules, lambda rule: rule.is_breached(F.col("tested"))))
         runs = self._until_final_tick(unbroken_runs(breaches, self._alert_key))
         return _episodes(runs.withColumn("last_tick", F.least("last_tick", "final_tick")), self.keys, self.rules)
 

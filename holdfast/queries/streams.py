@@ -13,6 +13,7 @@ from holdfast.sources.tables import read_table, stream_table
 from holdfast.streaming.counters import LatencyHistogram, PredictionCounts, RequestCounters
 from holdfast.streaming.gauges import GaugeAlerts, LatestGauges
 from holdfast.streaming.late_requests import MinuteCounts
+from holdfast.streaming.notices import AlertNotices
 from holdfast.streaming.predictions import OnlineAccuracy, RequestDrift
 from holdfast.streaming.windows import ErrorAlert, TailLatency, Throughput
 
@@ -47,6 +48,12 @@ def error_alert_stream(spark: SparkSession, data_dir: str, output_dir: str | Non
     return job.catch_up(stream_table(spark, data_dir, "request_log"))
 
 
+def alert_notices_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Give notice, once and for good, whenever the latency or the error-rate alert fires or resolves."""
+    job = AlertNotices(spark, output_folder(spark, output_dir))
+    return job.catch_up(stream_table(spark, data_dir, "request_log"))
+
+
 def late_request_backfill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep live per-minute counts without late log entries, then merge those in."""
     job = MinuteCounts(spark, output_folder(spark, output_dir))

@@ -1,6 +1,7 @@
 """The final results of ``streams`` in DuckDB SQL, computed in one go."""
 
 from holdfast.queries.drift_sql import REQUEST_DRIFT
+from holdfast.queries.monitoring_sql import REQUEST_ALERTS
 from holdfast.queries.shared_sql import BOUNDS, GAUGE_EPISODES, PAGE_SAMPLES, REQUEST_WINDOWS, TICK_US, UTC_TIME
 
 REQUEST_COUNTERS_STREAM = """
@@ -38,6 +39,14 @@ SELECT make_timestamp(tick) AS tick, successes, errors, error_ratio,
 FROM windows LEFT JOIN active USING (tick)
 """
 
+ALERT_NOTICES_STREAM = f"""
+WITH fired AS (SELECT * FROM ({REQUEST_ALERTS}) WHERE firing_since IS NOT NULL)
+SELECT * FROM (
+    SELECT firing_since AS ts, rule_name, severity, 'firing' AS notice FROM fired
+    UNION ALL SELECT resolved_at, rule_name, severity, 'resolved' FROM fired)
+WHERE epoch_us(ts) <= (SELECT epoch_us(max(ts)) - 600000000 FROM request_log)
+"""
+
 LATE_REQUEST_BACKFILL = f"""
 SELECT date_trunc('minute', {UTC_TIME}) AS minute_start, model_version,
        count(*) FILTER (NOT late AND error_type IS NULL) AS live_successes,

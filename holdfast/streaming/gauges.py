@@ -58,7 +58,7 @@ class GaugeAlerts(StreamJob):
         self.rules = rules
         sample = "ts timestamp, scrape_id bigint, line_no int, value double"
         self.samples = self.batch_log("samples", f"{_SERIES}, {sample}")
-        self.lifetimes = self.period_table("lifetimes", "instance_name string, ts timestamp", "ts")
+        self.lifetimes = self.keyed_table("lifetimes", "instance_name string, ts timestamp", ["instance_name", "ts"])
         state = "last_tick timestamp, value double, state string, active_since timestamp, times_fired bigint"
         self.states = self.keyed_table("states", f"{_SERIES}, rule_name string, {state}", [*SERIES_KEY, "rule_name"])
 
@@ -69,7 +69,7 @@ class GaugeAlerts(StreamJob):
         samples = checkpointed(rows)
         self.samples.append(samples, batch_id)
         alive = samples.select("instance_name", floor_to(F.col("ts"), self.period).alias("ts")).distinct()
-        self.lifetimes.upsert(alive, alive.columns)
+        self.lifetimes.upsert(alive, batch_id)
         if batch_id:
             instances = alive.select("instance_name").distinct()
             periods = periods_in(self.lifetimes.read().join(instances, "instance_name"), "ts", self.period)

@@ -5,10 +5,11 @@ from __future__ import annotations
 import math
 import os
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta, timezone
 from importlib import import_module
 from importlib.util import find_spec
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -90,6 +91,12 @@ def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def records(rows: DataFrame | pa.Table) -> list[dict]:
     return (rows if isinstance(rows, pa.Table) else rows.toArrow()).to_pylist()
 

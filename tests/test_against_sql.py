@@ -1,10 +1,12 @@
 """Every job with an exact result, compared with its SQL on ordinary and awkward rows together."""
 
+import re
+
 import pytest
 
 from holdfast.cli import ready_made_jobs
 from holdfast.sources.tables import SCHEMAS
-from tests.support import add_file, assert_same, run_sql, sql_of
+from tests.support import add_file, assert_same, plan_of, run_sql, sql_of
 
 BATCH_JOBS = {
     name: job for name, job in ready_made_jobs().items() if sql_of(job) and not job.__module__.endswith(".streams")
@@ -14,7 +16,9 @@ BATCH_JOBS = {
 @pytest.mark.parametrize("name", BATCH_JOBS)
 def test_job_matches_its_sql(spark, split_up, odd_data, name):
     job = BATCH_JOBS[name]
-    assert_same(job(spark, odd_data), run_sql(sql_of(job), odd_data))
+    result = job(spark, odd_data)
+    assert_same(result, run_sql(sql_of(job), odd_data))
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan_of(result))
 
 
 @pytest.mark.parametrize(

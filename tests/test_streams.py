@@ -13,7 +13,7 @@ from holdfast.streaming.base import StreamJob
 from holdfast.streaming.late_requests import MinuteCounts
 from holdfast.streaming.windows import ErrorAlert
 from tests.odd_tables import odd_table
-from tests.support import add_file, assert_same, at, frame, run_sql, sql_of
+from tests.support import add_file, assert_same, at, data_folder, frame, run_sql, sql_of
 
 SOURCES = {
     streams.request_counters_stream: "request_log",
@@ -82,6 +82,19 @@ def test_an_alert_carries_over_periods_and_is_broken_by_late_successes(spark, tm
         assert_same(result, run_sql(sql_of(streams.error_alert_stream), tmp_path))
 
 
+def test_each_notice_is_given_once_across_restarts(spark, tmp_path):
+    failures = [request(second, second, "inference") for second in range(0, 1_500, 60)]
+    for rows in (failures[:15], failures[10:] + [request(9_000, 9_000)]):
+        add_file(tmp_path, "request_log", rows)
+        notices = streams.alert_notices_stream(spark, str(tmp_path), str(tmp_path / "output"))
+    assert_same(notices.select("ts", "notice"), [(at(615), "firing"), (at(1_755), "resolved")])
+
+
+def test_notices_agree_with_the_replayed_alert_history(spark):
+    job, data = streams.alert_notices_stream, data_folder("sf0.01")
+    assert_same(job(spark, data), run_sql(sql_of(job), data))
+
+
 def test_late_requests_wait_for_the_backfill(spark, tmp_path):
     job = MinuteCounts(spark, str(tmp_path / "output"))
     add_file(tmp_path, "request_log", [request(1, 5, delay=600), request(2, 6, "inference", delay=601)])
