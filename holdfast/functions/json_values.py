@@ -60,14 +60,21 @@ def record_number(record: Column, key: str | Column) -> Column:
     return F.when(record["texts"][key].isNull(), finite(record["numbers"][key]))
 
 
-def coerce(value: Column, data_type: str) -> Column:
-    """A JSON value read leniently as a double, int or boolean; null if it cannot be one."""
-    number, text = json_number_or_flag(value), json_string(value)
+def lenient_number(value: Column, data_type: str) -> Column:
+    """The number that a JSON value stands for, where strings may spell one or, for a boolean, a truth word."""
+    text = json_string(value)
+    word = F.lower(text)
+    truth = F.when(word.isin(*TRUE_WORDS), 1.0).when(word.isin(*FALSE_WORDS), 0.0)
+    spelled = truth if data_type == "boolean" else parse_decimal(text)
+    return F.when(text.isNull(), value.try_cast("double")).otherwise(spelled)
+
+
+def coerce(number: Column, data_type: str) -> Column:
+    """A ``lenient_number`` as a double, int or boolean; null if it cannot be one."""
     if data_type == "double":
-        return F.coalesce(number, parse_decimal(text))
+        return finite(number)
     if data_type == "int":
-        return whole_number(F.coalesce(number, parse_decimal(text)))
+        return whole_number(number)
     if data_type == "boolean":
-        word = F.lower(text)
-        return F.when((number == 1) | word.isin(*TRUE_WORDS), True).when((number == 0) | word.isin(*FALSE_WORDS), False)
+        return F.when(number == 1, True).when(number == 0, False)
     raise ValueError(f"JSON values cannot be coerced to {data_type}")

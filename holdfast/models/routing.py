@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.draws import random_fraction
 from holdfast.models.registry import ModelRegistry
 from holdfast.operators.run_history import PRODUCTION, STAGING
+from holdfast.session import checkpointed
 
 PRODUCTION_SHARE = 0.8
 
@@ -43,3 +46,11 @@ def score_routed(rows: DataFrame, key: str, registry: ModelRegistry, share: floa
         return scored_by(PRODUCTION, rows)
     is_production = goes_to_production(key, share)
     return scored_by(PRODUCTION, rows.where(is_production)).union(scored_by(STAGING, rows.where(~is_production)))
+
+
+def with_latency(scored: DataFrame) -> DataFrame:
+    """Run the scoring now, and add each record's even share of the time it took as ``latency_s``."""
+    started = time.perf_counter()
+    scored = checkpointed(scored)
+    elapsed = time.perf_counter() - started
+    return scored.withColumn("latency_s", F.lit(elapsed / max(scored.count(), 1)))

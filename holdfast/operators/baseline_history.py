@@ -16,7 +16,7 @@ from holdfast.session import checkpointed
 
 def baseline_history(posts: DataFrame) -> DataFrame:
     """One row per valid post and feature, valid until the next valid post replaces all features."""
-    valid = posts.where(F.col("samples").isNotNull()).select("payload_id", "ts", "samples")
+    valid = _valid(posts).select("payload_id", "ts", "samples")
     timed = OrderedRows.of(valid, ["ts", "payload_id"]).scan(valid_to=lowest(F.col("ts"), Span.AFTER))
     return timed.rows.select("*", F.explode("samples").alias("feature", "sorted_values")).select(
         "payload_id",
@@ -28,31 +28,42 @@ def baseline_history(posts: DataFrame) -> DataFrame:
     )
 
 
-def drift_as_of(posts: DataFrame, requests: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Compare each batch request with the last valid post before it, feature by feature.
+def with_baseline_in_force(rows: DataFrame, posts: DataFrame) -> DataFrame:
+    """Add the ``baseline_id`` of the last valid post before each row's ``ts`` and ``payload_id``, if any.
 
-    Posts and requests share one timeline, on which a running maximum hands each request its
-    post. That replaces a range join, and a post that serves most requests skews nothing.
+    Posts and rows share one timeline, on which a running maximum hands each row its post. That
+    replaces a range join, and a post that serves most rows skews nothing.
     """
+    marks = _valid(posts).select("ts", "payload_id", F.struct("ts", "payload_id").alias("post"))
+    timeline = OrderedRows.of(rows.unionByName(marks, allowMissingColumns=True), ["ts", "payload_id"])
+    matched = timeline.scan(in_force=highest(F.col("post"), Span.BEFORE)).rows.where(F.col("post").isNull())
+    return matched.select(*rows.columns, F.col("in_force.payload_id").alias("baseline_id"))
 
-    def numbers_of(record: Column) -> Column:
-        return F.struct(*[record_number(record, name).alias(name) for name in features])
 
-    valid = posts.where(F.col("samples").isNotNull())
-    timeline = checkpointed(requests.select("ts", "payload_id", F.transform("instances", numbers_of).alias("records")))
-    timeline = timeline.unionByName(
-        valid.select("ts", "payload_id", F.struct("ts", "payload_id").alias("post")), allowMissingColumns=True
-    )
-    matched = OrderedRows.of(timeline, ["ts", "payload_id"]).scan(in_force=highest(F.col("post"), Span.BEFORE))
-    records = matched.rows.where(F.col("in_force").isNotNull()).select(
-        "payload_id", F.col("in_force.payload_id").alias("baseline_id"), F.inline("records")
-    )
-    samples = value_counts(records, features, by=["payload_id", "baseline_id"])
-    baselines = (
-        valid.select(F.col("payload_id").alias("baseline_id"), F.explode("samples").alias("feature", "values"))
+def posted_value_counts(posts: DataFrame, features: Sequence[str]) -> DataFrame:
+    """The ``value_counts`` of some features in each post, under its ``baseline_id``."""
+    return (
+        posts.select(F.col("payload_id").alias("baseline_id"), F.explode("samples").alias("feature", "values"))
         .where(F.col("feature").isin(*features))
         .select("baseline_id", "feature", F.explode("values").alias("value"))
         .groupBy("baseline_id", "feature", "value")
         .agg(F.count("*").alias("n"))
     )
-    return ks_per_sample(baselines, samples, "payload_id", ["feature", "baseline_id"]).where(F.col("ks").isNotNull())
+
+
+def drift_as_of(posts: DataFrame, requests: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Compare each batch request with the post in force, for the features that both have numbers for."""
+
+    def numbers_of(record: Column) -> Column:
+        return F.struct(*[record_number(record, name).alias(name) for name in features])
+
+    parsed = checkpointed(requests.select("ts", "payload_id", F.transform("instances", numbers_of).alias("records")))
+    matched = with_baseline_in_force(parsed, posts).where(F.col("baseline_id").isNotNull())
+    records = matched.select("payload_id", "baseline_id", F.inline("records"))
+    samples = checkpointed(value_counts(records, features, by=["payload_id", "baseline_id"]))
+    distances = ks_per_sample(posted_value_counts(posts, features), samples, "payload_id", ["feature", "baseline_id"])
+    return distances.where(F.col("ks").isNotNull())
+
+
+def _valid(posts: DataFrame) -> DataFrame:
+    return posts.where(F.col("samples").isNotNull())

@@ -11,8 +11,8 @@ from holdfast.operators.correlation import correlation_changes
 from holdfast.operators.distributions import (
     compare_columns,
     drift_distances,
+    drift_per_request,
     drift_tests,
-    ks_per_sample,
     label_mix_drift,
 )
 from holdfast.operators.quantiles import approximate_quantiles, finite_values, value_counts
@@ -100,7 +100,7 @@ def request_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill each logged request's feature means and Kolmogorov-Smirnov distances to the baseline."""
     baseline = value_counts(read_table(spark, data_dir, "feature_baseline"), CONTINUOUS_FEATURES)
     scored = read_log(spark, data_dir, "scored_log", "request_id", *CONTINUOUS_FEATURES)
-    return ks_per_sample(baseline, value_counts(scored, CONTINUOUS_FEATURES, ["request_id"]), "request_id", ["feature"])
+    return drift_per_request(baseline, scored, CONTINUOUS_FEATURES)
 
 
 def replace_drift_baseline(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

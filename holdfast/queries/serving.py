@@ -18,7 +18,8 @@ from holdfast.plans.requests import predict_batches
 from holdfast.plans.training import fill_vacant_stages
 from holdfast.session import output_folder
 from holdfast.sources.tables import read_log, read_table, stream_table
-from holdfast.streaming.scoring import FormScoring, ServingMonitor
+from holdfast.streaming.monitor import ServingMonitor
+from holdfast.streaming.scoring import FormScoring
 from holdfast.telecom import KEY, LABEL
 
 _STARTERS = {PRODUCTION: Logistic(tolerance=1e-4), STAGING: Forest(trees=30)}

@@ -59,7 +59,7 @@ def parse_lines(lines: DataFrame, schema: StructType) -> tuple[DataFrame, DataFr
     content = lines.where((F.col("line_no") != 1) & (F.trim(text) != ""))
     records = (
         content.where(reason.isNull())
-        .select("line_id", fields.alias("fields"))
+        .select("line_id", F.transform(fields, _null_if_token).alias("fields"))
         .select("line_id", *[_typed(F.get("fields", index), field) for index, field in enumerate(schema)])
     )
     return records, content.withColumn("reason", reason).where(F.col("reason").isNotNull())
@@ -73,7 +73,11 @@ def _quoted_fields(text: Column) -> Column:
     return F.transform(F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(f",({_FIELD})")), unquoted)
 
 
+def _null_if_token(field: Column) -> Column:
+    return F.when(~field.isin(*NULL_TOKENS), field)
+
+
 def _typed(text: Column, field: StructField) -> Column:
     if field.dataType in _PARSERS:
         return _PARSERS[field.dataType](text).alias(field.name)
-    return F.when(~text.isin(*NULL_TOKENS), text.try_cast(field.dataType)).alias(field.name)
+    return text.try_cast(field.dataType).alias(field.name)

@@ -14,6 +14,7 @@ from holdfast.functions.json_values import (
     json_number,
     json_records,
     json_string,
+    lenient_number,
     record_number,
     with_json_object,
 )
@@ -66,14 +67,15 @@ def batch_records(requests: DataFrame, features: Sequence[str]) -> DataFrame:
 def single_records(payloads: DataFrame, field_types: Mapping[str, str]) -> DataFrame:
     """Single submissions coerced to a fixed schema, with every field that does not fit named."""
     request = F.col("request")
-    coerced = _parsed(payloads, SINGLE_ENDPOINT).select(
+    numbers = _parsed(payloads, SINGLE_ENDPOINT).select(
         *payloads.columns,
         request.isNotNull().alias("is_object"),
-        *[coerce(request[name], data_type).alias(name) for name, data_type in field_types.items()],
+        *[lenient_number(request[name], data_type).alias(name) for name, data_type in field_types.items()],
     )
     unusable = names_where({name: F.col(name).isNull() for name in field_types})
     return (
-        coerced.withColumn("bad_fields", F.when(F.col("is_object"), unusable).otherwise(F.lit(["body"])))
+        numbers.withColumns({name: coerce(F.col(name), data_type) for name, data_type in field_types.items()})
+        .withColumn("bad_fields", F.when(F.col("is_object"), unusable).otherwise(F.lit(["body"])))
         .withColumn("is_valid", F.size("bad_fields") == 0)
         .drop("is_object")
     )

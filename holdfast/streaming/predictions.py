@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.columns import fields_of
 from holdfast.functions.times import DAY, HOUR, floor_to
-from holdfast.operators.distributions import ks_per_sample
+from holdfast.operators.distributions import drift_per_request
 from holdfast.operators.prediction_metrics import label_tallies, with_running_accuracy
 from holdfast.operators.quantiles import value_counts
 from holdfast.operators.request_metrics import sums
@@ -70,8 +70,7 @@ class RequestDrift(ExactlyOnceJob):
         self.records.append(records, batch.id)
         if batch.id:
             records = self.records.matching(records, "request_id")
-        samples = value_counts(records, self.features, by=["request_id"])
-        self.drift.upsert(ks_per_sample(self.baseline, samples, "request_id", ["feature"]), batch.id)
+        self.drift.upsert(drift_per_request(self.baseline, records, self.features), batch.id)
 
     def result(self) -> DataFrame:
         return self.drift.read()

@@ -1,39 +1,20 @@
-"""Scoring arriving forms and raw requests with whatever models the registry holds at the time."""
+"""Scoring arriving web forms with whatever models the registry holds at the time."""
 
 from __future__ import annotations
 
-import time
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.columns import fields_of
-from holdfast.functions.times import DAY, TICK, ceil_to
+from holdfast.functions.times import DAY
 from holdfast.models.registry import ModelRegistry
-from holdfast.models.routing import score_routed
-from holdfast.operators.alerts import GaugeEvaluation, request_episodes
-from holdfast.operators.distributions import ks_per_sample
+from holdfast.models.routing import score_routed, with_latency
 from holdfast.operators.forms import ACCEPTED, form_features
-from holdfast.operators.prediction_metrics import labelled_requests, with_running_accuracy
-from holdfast.operators.quantiles import value_counts
-from holdfast.operators.request_metrics import BUCKETS, OUTCOMES, dashboard_series, step_tallies, sums
-from holdfast.plans.requests import batch_error_type
-from holdfast.session import checkpointed, run_concurrently
-from holdfast.sources.metric_pages import ACCURACY_METRIC, DRIFT_METRIC
-from holdfast.sources.payloads import batch_records, batch_requests, single_records
 from holdfast.sources.production_table import ProductionTable
 from holdfast.sources.tables import FEATURE_FIELDS
 from holdfast.streaming.base import ExactlyOnceJob, MicroBatch
-from holdfast.telecom import CONTINUOUS_FEATURES, FEATURE_TYPES, FEATURES
-
-
-def _timed(scored: DataFrame) -> DataFrame:
-    """Run the scoring now, and add each record's even share of the time it took as ``latency_s``."""
-    started = time.perf_counter()
-    scored = checkpointed(scored)
-    elapsed = time.perf_counter() - started
-    return scored.withColumn("latency_s", F.lit(elapsed / max(scored.count(), 1)))
+from holdfast.telecom import FEATURES
 
 
 class FormScoring(ExactlyOnceJob):
@@ -59,92 +40,7 @@ class FormScoring(ExactlyOnceJob):
         self.quarantine.append(rejected.select(self.key, "ts", status.alias("reason"), "form"), batch.id)
         scored = score_routed(batch.rows.where(status == ACCEPTED), self.key, self.registry)
         records = scored.select(self.key, "ts", *FEATURES, "model_used", F.col("predicted").alias("prediction"))
-        self.production.append(_timed(records), batch.id)
+        self.production.append(with_latency(records), batch.id)
 
     def result(self) -> DataFrame:
         return self.production.read()
-
-
-class ServingMonitor(ExactlyOnceJob):
-    """Serving end to end: scores raw requests, logs them, keeps their metrics and raises the alerts.
-
-    Every metric is logged per tick, so evaluating the alerts anew after a batch reads a few
-    rows per tick, however heavy the traffic is, and late requests correct past episodes.
-    """
-
-    key = "payload_id"
-    columns = ("endpoint", "body")
-
-    def __init__(self, registry: ModelRegistry, baseline: DataFrame, folder: str, period: timedelta = DAY) -> None:
-        super().__init__(registry.spark, folder, period)
-        self.registry = registry
-        self.baseline = checkpointed(value_counts(baseline, CONTINUOUS_FEATURES))
-        served = "request_id bigint, ts timestamp, model_version string"
-        numbers = fields_of([*FEATURES, "true_label"], "double")
-        self.request_log = self.batch_log("request_log", f"{served}, latency_s double, error_type string")
-        self.scored_log = self.batch_log("scored_log", f"{served}, position int, {numbers}, prediction int")
-        self.traffic = self.batch_log("traffic", f"ts timestamp, {fields_of(OUTCOMES + BUCKETS, 'bigint')}")
-        self.drift = self.batch_log("drift", "ts timestamp, feature string, ks double, sample_mean double")
-        self.accuracy = self.batch_log("accuracy", "ts timestamp, records bigint, correct bigint")
-        schema = """series string, pending_since timestamp, rule_name string, severity string,
-            firing_since timestamp, last_true timestamp"""
-        self.alerts = self.keyed_table("alerts", schema, ["rule_name", "series", "pending_since"])
-
-    def update(self, batch: MicroBatch) -> None:
-        records = _timed(self._score(batch.rows))
-        requests = checkpointed(
-            records.groupBy("request_id", "ts", "model_version")
-            .agg(F.sum("latency_s").alias("latency_s"), batch_error_type().alias("error_type"))
-            .withColumn("latency_s", F.when(F.isnull("error_type"), F.col("latency_s")))
-        )
-        served = records.join(requests.where(F.isnull("error_type")), "request_id", "left_semi")
-        served = served.withColumnRenamed("predicted", "prediction").drop("instance_count", "latency_s")
-        in_batches = served.where(F.col("position").isNotNull()).withColumn("ts", ceil_to(F.col("ts"), TICK))
-        hits = labelled_requests(in_batches).groupBy("ts").agg(*sums(["records", "correct"]))
-        run_concurrently(
-            self.spark,
-            [
-                lambda: self.drift.append(self._worst_drift(in_batches), batch.id),
-                lambda: self.request_log.append(requests, batch.id),
-                lambda: self.scored_log.append(served, batch.id),
-                lambda: self.traffic.append(step_tallies(requests), batch.id),
-                lambda: self.accuracy.append(hits, batch.id),
-            ],
-        )
-        self.alerts.replace(self._episodes(), batch.id)
-
-    def result(self) -> DataFrame:
-        """Every alert episode so far; ``series`` is null for the rules on all requests."""
-        return self.alerts.read()
-
-    def dashboard(self) -> DataFrame:
-        return dashboard_series(self.traffic.read())
-
-    def _score(self, payloads: DataFrame) -> DataFrame:
-        """Batch requests go to Production and single submissions are routed. Failures keep a row too."""
-        version, model = self.registry.load()
-        batches = model.score(batch_records(batch_requests(payloads), FEATURES))
-        singles = score_routed(single_records(payloads, FEATURE_TYPES), self.key, self.registry).withColumns(
-            {name: F.col(name).cast("double") for name in FEATURES} | {"instance_count": F.when(F.col("is_valid"), 1)}
-        )
-        both = batches.withColumn("model_version", F.lit(str(version))).unionByName(singles, allowMissingColumns=True)
-        kept = ("ts", "model_version", "position", *FEATURES, "true_label", "predicted", "instance_count")
-        return both.select(F.col(self.key).alias("request_id"), *kept)
-
-    def _worst_drift(self, records: DataFrame) -> DataFrame:
-        """Per tick and feature: the largest distance of any request, and the mean of the last one."""
-        tagged = records.withColumn("request", F.struct("ts", "request_id"))
-        samples = value_counts(tagged, CONTINUOUS_FEATURES, by=["request"])
-        return (
-            ks_per_sample(self.baseline, samples, "request", ["feature"])
-            .groupBy("request.ts", "feature")
-            .agg(F.max("ks").alias("ks"), F.max_by("sample_mean", "request.request_id").alias("sample_mean"))
-        )
-
-    def _episodes(self) -> DataFrame:
-        drift_series = F.format_string(DRIFT_METRIC + '{feature="%s"}', "feature").alias("series")
-        drift = self.drift.read().groupBy(drift_series, "ts").agg(F.max("ks").alias("value"))
-        hits = self.accuracy.read().groupBy("ts").agg(*sums(["records", "correct"]))
-        accuracy = with_running_accuracy(hits, "ts").select(F.lit(ACCURACY_METRIC), "ts", "accuracy")
-        of_gauges = GaugeEvaluation.of(drift.union(accuracy), ["series"]).episodes()
-        return of_gauges.unionByName(request_episodes(self.traffic.read()), allowMissingColumns=True)

@@ -7,9 +7,18 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from holdfast.operators.components import connected_components
-from holdfast.operators.skew import salted_join
-from holdfast.operators.ordering import OrderedRows, Span, highest, lowest, total, with_descending_rank, with_position
-from tests.support import assert_same, frame, tuples
+from holdfast.operators.ordering import (
+    OrderedRows,
+    Span,
+    highest,
+    lowest,
+    scan_small_groups,
+    total,
+    with_descending_rank,
+    with_position,
+)
+from holdfast.operators.skew import HotKeys, lookup_join, salted_join
+from tests.support import assert_same, frame, plan_of, tuples
 
 FRAMES = {
     Span.BEFORE: (Window.unboundedPreceding, -1),
@@ -54,6 +63,20 @@ def test_a_hot_group_is_scanned_by_all_tasks(skewed, split_up):
     assert largest_task_share(scanned.where(F.col("number") > 0)) < 0.35
 
 
+def test_only_hot_groups_are_chunked_among_small_ones(skewed, split_up):
+    assert len(HotKeys.of(skewed, ["name"], hot_key_rows=100).sizes) == 1
+    scanned = scan_small_groups(skewed, ["place"], ["name"], hot_key_rows=100, number=total(F.lit(1)))
+    assert_same(scanned, skewed.withColumn("number", F.row_number().over(Window.partitionBy("name").orderBy("place"))))
+    assert largest_task_share(scanned.where(F.col("number") > 0)) < 0.35
+
+
+def test_a_lookup_is_broadcast_only_while_it_is_small(spark, skewed, split_up):
+    lookup = frame(spark, "name string, code int", [("hot", 1), ("a", 2)])
+    small, large = (lookup_join(skewed, lookup, ["name"], lookup_rows) for lookup_rows in (2, 10**9))
+    assert "Broadcast" in plan_of(small) and "Broadcast" not in plan_of(large)
+    assert_same(small, large)
+
+
 def test_positions_and_ranks_equal_plain_windows(skewed, split_up):
     order = [F.desc_nulls_last("value"), "place"]
     position = F.row_number().over(Window.orderBy(*order))

@@ -13,7 +13,8 @@ from holdfast.plans.preprocessing import FeatureTable
 from holdfast.plans.training import fill_vacant_stages
 from holdfast.queries import ingestion, registry, serving
 from holdfast.sources.tables import read_table, stream_table
-from holdfast.streaming.scoring import FormScoring, ServingMonitor
+from holdfast.streaming.monitor import ServingMonitor
+from holdfast.streaming.scoring import FormScoring
 from holdfast.telecom import FEATURES
 from tests.odd_tables import odd_table
 from tests.support import add_file, assert_same, at, run_sql, sql_of, tuples
@@ -104,8 +105,10 @@ def test_monitor_logs_requests_and_fires_on_errors_drift_and_wrong_answers(spark
     mislabelled = {"instances": [LEAVER | {"left": 0}], "label_key": "left"}
     served = [payload(second, mislabelled, second) for second in range(0, 1_201, 60)]
     failed = [payload(-second, "junk", second, "/survey/submit") for second in range(1, 1_201, 60)]
+    single = payload(7, STAYER, 7, "/survey/submit")
+    post = payload(8, {"numeric": {"tenure": [1, 9]}}, 1_190, "/monitoring/baseline")
     add_file(tmp_path, "feature_baseline", odd_table("feature_baseline"))
-    for part in (served[8:] + failed[:10], served[:12] + failed + [payload(7, STAYER, 7, "/survey/submit")]):
+    for part in ([*served[8:], *failed[:10], post], [*served[:12], *failed, single]):
         add_file(tmp_path, "api_payloads", part)
         episodes = serving.serving_monitor_stream(spark, str(tmp_path), f"{tmp_path}/output")
 
@@ -120,3 +123,5 @@ def test_monitor_logs_requests_and_fires_on_errors_drift_and_wrong_answers(spark
     assert_same(job.request_log.read().groupBy("error_type").count(), [(None, 22), ("bad_input", 20)])
     assert_same(job.scored_log.read().groupBy("prediction").count(), [(1, 21), (0, 1)])
     assert_same(job.dashboard().where(F.col("tick") == at(60)).select("successes", "errors"), [(2, 1)])
+    after_post = job.drift.read().where(F.col("ts") == at(1_200)).select("feature", "ks", "sample_mean")
+    assert_same(after_post, [("tenure", 0.5, 1.0), ("monthly_charges", None, 95.0), ("total_charges", None, 95.0)])
