@@ -7,7 +7,7 @@ import inspect
 import json
 import logging
 import pkgutil
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
 
@@ -169,6 +169,13 @@ def _chosen(args: Namespace) -> Candidates:
     return [_CANDIDATES[name] for name in dict.fromkeys(args.candidates)]
 
 
+def _add_job_argument(command: ArgumentParser) -> None:
+    jobs = ready_made_jobs()
+    command.add_argument("job", choices=list(jobs), metavar="JOB", help="one of the jobs below")
+    command.formatter_class = RawDescriptionHelpFormatter
+    command.epilog = "jobs:\n" + "\n".join(f"  {name}\n      {job.__doc__}" for name, job in jobs.items())
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="holdfast", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -177,7 +184,7 @@ def _parser() -> ArgumentParser:
         command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         command.set_defaults(action=action)
         if action is run:
-            command.add_argument("job", choices=list(ready_made_jobs()), metavar="JOB", help="one of %(choices)s")
+            _add_job_argument(command)
         for option in options.split():
             settings = _OPTIONS[option.rstrip("?")]
             is_required = "default" not in settings and not option.endswith("?")

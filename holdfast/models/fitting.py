@@ -8,6 +8,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import partial, reduce
+from threading import Semaphore
 
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -39,11 +40,16 @@ def with_predictions(classifier: Classifier, rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Examples:
-    """Cached examples with their counts by (fold, label), and the cores that one fit may take."""
+    """Cached examples with their counts by (fold, label), and the cores that one fit may take.
+
+    MLlib caches a copy of the rows for every fit, so ``turns`` lets fewer fits run side by side
+    the larger the set is, down to one when it fills the cluster by itself.
+    """
 
     rows: DataFrame
     counts: dict[tuple[int, int], int]
     cores: int
+    turns: Semaphore
 
     @property
     def folds(self) -> list[int]:
@@ -58,7 +64,8 @@ class Examples:
             if fold != without_fold:
                 sizes[label] += count
         rows = self.rows if without_fold is None else self.rows.where(F.col("fold") != without_fold)
-        return candidate.fit(rows.coalesce(_task_count(sizes.total(), [candidate], self.cores)), sizes)
+        with self.turns:
+            return candidate.fit(rows.coalesce(_task_count(sizes.total(), [candidate], self.cores)), sizes)
 
     def predict_fold(self, candidate: Candidate, fold: int) -> DataFrame:
         """A fold's examples as predicted by a model trained on the other folds."""
@@ -94,14 +101,14 @@ def cached_examples(
         as_vector(F.col("scaled"), width),
     )
     counts = {(fold, value): count for fold, value, count in examples.groupBy("fold", "label").count().collect()}
-    if sum(counts.values()) < 2:
+    size, cores = sum(counts.values()), spark.sparkContext.defaultParallelism
+    if size < 2:
         raise ValueError("there are too few usable rows to train on")
-    cores = spark.sparkContext.defaultParallelism
-    tasks = _task_count(sum(counts.values()), candidates, cores)
+    tasks = _task_count(size, candidates, cores)
     cached = examples.repartition(tasks, "example_id").sortWithinPartitions("example_id").persist()
     try:
         cached.count()
-        yield Examples(cached, counts, cores)
+        yield Examples(cached, counts, cores, Semaphore(max(1, cores * _MOST_ROWS_PER_TASK // size)))
     finally:
         cached.unpersist()
 

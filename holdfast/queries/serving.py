@@ -20,7 +20,7 @@ from holdfast.session import output_folder
 from holdfast.sources.tables import read_log, read_table, stream_table
 from holdfast.streaming.monitor import ServingMonitor
 from holdfast.streaming.scoring import FormScoring
-from holdfast.telecom import KEY, LABEL
+from holdfast.telecom import FEATURES, KEY, LABEL
 
 _STARTERS = {PRODUCTION: Logistic(tolerance=1e-4), STAGING: Forest(trees=30)}
 
@@ -66,7 +66,9 @@ def survey_scoring_stream(spark: SparkSession, data_dir: str, output_dir: str |
     """Stream web forms through validation, routing and scoring into the production table."""
     folder = output_folder(spark, output_dir)
     job = FormScoring(_registry_with(spark, data_dir, folder, PRODUCTION, STAGING), folder)
-    return job.catch_up(stream_table(spark, data_dir, "survey_forms")).drop("latency_s", "record_date")
+    production = job.catch_up(stream_table(spark, data_dir, "survey_forms"))
+    served = production.select(KEY, "ts", *FEATURES, "model_used", LABEL)
+    return served.withColumnsRenamed({KEY: "submission_id", LABEL: "prediction"})
 
 
 def serving_monitor_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

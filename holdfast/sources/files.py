@@ -43,12 +43,12 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 def first_data_file(spark: SparkSession, path: str) -> str | None:
     """The name of some visible file with content at or under ``path``, without listing them all."""
     system, location = _resolve(spark, path)
-    entries = system.listFiles(location, True)
+    root, entries = system.makeQualified(location).toString(), system.listFiles(location, True)
     while entries.hasNext():
         entry = entries.next()
-        name = entry.getPath().getName()
-        if entry.getLen() > 0 and not name.startswith(_HIDDEN):
-            return name
+        steps = entry.getPath().toString().removeprefix(root).split("/")
+        if entry.getLen() > 0 and not any(step.startswith(_HIDDEN) for step in steps):
+            return entry.getPath().getName()
     return None
 
 

@@ -12,22 +12,24 @@ from holdfast.models.registry import ModelRegistry
 from holdfast.models.routing import score_routed, with_latency
 from holdfast.operators.forms import ACCEPTED, form_features
 from holdfast.sources.production_table import ProductionTable
-from holdfast.sources.tables import FEATURE_FIELDS
+from holdfast.sources.tables import SCHEMAS
 from holdfast.streaming.base import ExactlyOnceJob, MicroBatch
-from holdfast.telecom import FEATURES
+from holdfast.telecom import FEATURES, KEY, LABEL
 
 
 class FormScoring(ExactlyOnceJob):
-    """Validates web forms, scores each with the model of its route, and appends it to production."""
+    """Validates web forms, scores each with the model of its route, and appends it to production.
+
+    The table has the shape that drift checks and retraining read: the submission's id is the
+    key, and the prediction stands in the label's column.
+    """
 
     key = "submission_id"
 
     def __init__(self, registry: ModelRegistry, folder: str, period: timedelta = DAY) -> None:
         super().__init__(registry.spark, folder, period)
         self.registry = registry
-        served = "model_used string, prediction int, latency_s double"
-        schema = f"submission_id bigint, ts timestamp, {FEATURE_FIELDS}, {served}"
-        self.production = ProductionTable(self.spark, f"{folder}/production", schema)
+        self.production = ProductionTable(self.spark, f"{folder}/production", SCHEMAS["production_records"])
         self.quarantine = self.batch_log("quarantine", "submission_id bigint, ts timestamp, reason string, form string")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -39,7 +41,9 @@ class FormScoring(ExactlyOnceJob):
         rejected = batch.rows.where(status != ACCEPTED)
         self.quarantine.append(rejected.select(self.key, "ts", status.alias("reason"), "form"), batch.id)
         scored = score_routed(batch.rows.where(status == ACCEPTED), self.key, self.registry)
-        records = scored.select(self.key, "ts", *FEATURES, "model_used", F.col("predicted").alias("prediction"))
+        records = scored.select(
+            F.col(self.key).alias(KEY), "ts", "model_used", *FEATURES, F.col("predicted").alias(LABEL)
+        )
         self.production.append(with_latency(records), batch.id)
 
     def result(self) -> DataFrame:

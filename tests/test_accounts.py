@@ -67,6 +67,13 @@ def tangle(seed: int, clusters: list[int]) -> tuple[list[dict], list[dict]]:
     return accounts, changes
 
 
+def chain(length: int) -> list[dict]:
+    """Inserts of which each shares one contact with the one before and the other with the one after."""
+    shared = {"change_type": "insert", "username": "u", "user_role": "guest"}
+    contacts = [{"email": f"e{n // 2}", "phone": f"p{(n + 1) // 2}"} for n in range(length)]
+    return [{"change_id": -1 - n, "account_id": -1 - n, "ts": at(n), **own, **shared} for n, own in enumerate(contacts)]
+
+
 def judged(spark, accounts: list[dict], changes: list[dict], **settings):
     tables = small_frame(spark, accounts, SCHEMAS["accounts"]), small_frame(spark, changes, SCHEMAS["account_changes"])
     return judge_in_order(*tables, **settings).select("change_id", "outcome")
@@ -79,18 +86,13 @@ def test_groups_replayed_in_tasks(spark, split_up):
 
 def test_oversized_groups_settled_by_scans(spark, split_up):
     accounts, changes = tangle(2, [16] * 30 + [4] * 5)
+    changes += chain(12)
     assert_same(judged(spark, accounts, changes, events_per_group=7), replay(accounts, changes)[1].items())
 
 
-@pytest.mark.parametrize(("length", "events_per_group"), [(500, 1_000), (12, 1)])
-def test_a_rejected_insert_frees_its_other_contact_along_a_chain(spark, split_up, length, events_per_group):
-    shared = {"change_type": "insert", "username": "u", "user_role": "guest"}
-    chain = [
-        {"change_id": n, "account_id": n, "ts": at(n), "email": f"e{n // 2}", "phone": f"p{(n + 1) // 2}", **shared}
-        for n in range(length)
-    ]
-    expected = [(n, "email_taken" if n % 2 else "applied") for n in range(length)]
-    assert_same(judged(spark, [], chain, events_per_group=events_per_group), expected)
+def test_a_rejected_insert_frees_its_other_contact(spark):
+    expected = [(-1 - n, "email_taken" if n % 2 else "applied") for n in range(500)]
+    assert_same(judged(spark, [], chain(500)), expected)
 
 
 def test_merge_job_writes_the_replayed_table_and_its_rejects(spark, odd_data, tmp_path):

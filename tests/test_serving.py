@@ -12,6 +12,7 @@ from holdfast.models.routing import routed_model
 from holdfast.plans.preprocessing import FeatureTable
 from holdfast.plans.training import fill_vacant_stages
 from holdfast.queries import ingestion, registry, serving
+from holdfast.sources.datasets import read_dataset
 from holdfast.sources.tables import read_table, stream_table
 from holdfast.streaming.monitor import ServingMonitor
 from holdfast.streaming.scoring import FormScoring
@@ -75,6 +76,9 @@ def test_streamed_forms_are_scored_once_as_in_a_batch(spark, tmp_path):
     quarantine = spark.read.parquet(f"{output}/quarantine").select("submission_id", F.col("reason").alias("status"))
     assert_same(quarantine, checked.where("status != 'accepted'").select("submission_id", "status"))
     size = production.count()
+    baseline = FeatureTable(read_table(spark, data, "feature_baseline"))
+    for_retraining = baseline.extended_by(read_dataset(spark, f"{output}/production"))
+    assert for_retraining.usable().count() == baseline.usable().count() + size
     for stage, version, share in (("Production", 1, 0.8), ("Staging", 2, 0.2)):
         served = production.where(F.col("model_used") == f"{stage}(v{version})")
         rescored = ModelRegistry(spark, f"{output}/registry").load(stage)[1].score(served)

@@ -129,6 +129,7 @@ def test_publishing_is_all_or_nothing_and_final(spark, tmp_path):
         files.write_json(spark, f"{draft}/part.json", 1)
         raise InterruptedError
     assert files.child_names(spark, str(tmp_path)) == []
+    assert read_guarded(spark, str(tmp_path)).problem is Problem.NO_BYTES
     files.publish_json(spark, path, "first")
     with pytest.raises(FileExistsError):
         files.publish_json(spark, path, "second")
