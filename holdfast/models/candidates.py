@@ -48,7 +48,7 @@ class Logistic(Candidate):
     fewest_rows_per_task: ClassVar[int] = 200_000
     max_iterations: int = 1_000
     penalty: float = 1.0
-    tolerance: float = 1e-8
+    tolerance: float = 1e-7
 
     def fit(self, examples: DataFrame, sizes: Mapping[int, int]) -> Classifier:
         # MLlib penalises the mean loss, so the penalty is divided by the total weight.

@@ -2,7 +2,8 @@
 
 Each row gets a draw from its unique key. Taking the k lowest draws of a class then needs only
 the draw at which to cut, and a few histogram scans find it. The assignment itself is a plain
-comparison with that cutoff.
+comparison with that cutoff. A size is off by one only if two keys share the very draw at a
+cutoff, which for a trillion rows happens once in a million splits.
 """
 
 from __future__ import annotations

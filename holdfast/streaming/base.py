@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from holdfast.functions.times import DAY
-from holdfast.session import checkpointed, run_concurrently
+from holdfast.session import checkpointed, run_concurrently, session_setting
 from holdfast.sources.result_tables import BatchLog, KeyedTable, PeriodTable, periods_in
 
 
@@ -61,6 +61,22 @@ class StreamJob(ABC):
         return KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys)
 
 
+class StatefulJob(StreamJob):
+    """A job whose ``prepare`` keeps state in Spark's own store.
+
+    Every state partition commits files with every batch, and adaptive execution cannot merge
+    them. Their number therefore follows the cores rather than the session's shuffle setting.
+    It is fixed at the first start, so set ``state_partitions`` if the cluster is going to grow.
+    """
+
+    state_partitions: int | None = None
+
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        partitions = self.state_partitions or self.spark.sparkContext.defaultParallelism
+        with session_setting(stream.sparkSession, "spark.sql.shuffle.partitions", str(partitions)):
+            return super().start(stream, every)
+
+
 @dataclass(frozen=True)
 class MicroBatch:
     """Rows that no earlier batch brought, and the periods of their ``ts``."""

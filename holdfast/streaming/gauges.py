@@ -17,12 +17,12 @@ from holdfast.operators.skew import salted_join
 from holdfast.session import checkpointed
 from holdfast.sources.metric_pages import MODEL_GAUGES, SERIES_KEY, one_per_instant, read_samples, series_of
 from holdfast.sources.result_tables import periods_in
-from holdfast.streaming.base import StreamJob
+from holdfast.streaming.base import StatefulJob, StreamJob
 
 _SERIES = "instance_name string, series string"
 
 
-class LatestGauges(StreamJob):
+class LatestGauges(StatefulJob):
     """The newest sample of every model gauge. Spark's state holds one row per series."""
 
     output_mode = "update"

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from holdfast.functions.times import MINUTE, TICK, micros
 from holdfast.operators.alerts import REQUEST_RULES, RequestRule, breached_rules, of_rule
 from holdfast.operators.request_metrics import BUCKETS, OUTCOMES, bucket_tallies, outcome_tallies, sums
-from holdfast.streaming.base import StreamJob
+from holdfast.streaming.base import StatefulJob
 
 
-class AlertNotices(StreamJob):
+class AlertNotices(StatefulJob):
     """Appends a notice for each tick at which a request rule starts or stops firing.
 
     A notice cannot be taken back, so unlike the other streams this one has a watermark: a tick
