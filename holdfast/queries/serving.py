@@ -65,7 +65,7 @@ def ab_route(spark: SparkSession, data_dir: str, registry_name: str = "retention
 def survey_scoring_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream web forms through validation, routing and scoring into the production table."""
     folder = output_folder(spark, output_dir)
-    job = FormScoring(_registry_with(spark, data_dir, folder, PRODUCTION, STAGING), folder)
+    job = FormScoring(_registry_with(spark, data_dir, folder, PRODUCTION, STAGING), f"{folder}/forms")
     production = job.catch_up(stream_table(spark, data_dir, "survey_forms"))
     served = production.select(KEY, "ts", *FEATURES, "model_used", LABEL)
     return served.withColumnsRenamed({KEY: "submission_id", LABEL: "prediction"})
@@ -75,7 +75,7 @@ def serving_monitor_stream(spark: SparkSession, data_dir: str, output_dir: str |
     """Stream raw requests through scoring, logging and metrics, and list the four alerts' episodes."""
     folder = output_folder(spark, output_dir)
     registry = _registry_with(spark, data_dir, folder, PRODUCTION)
-    job = ServingMonitor(registry, read_table(spark, data_dir, "feature_baseline"), folder)
+    job = ServingMonitor(registry, read_table(spark, data_dir, "feature_baseline"), f"{folder}/monitor")
     return job.catch_up(stream_table(spark, data_dir, "api_payloads"))
 
 

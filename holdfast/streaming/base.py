@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from holdfast.functions.times import DAY
+from holdfast.operators.skew import lookup_join
 from holdfast.session import checkpointed, run_concurrently, session_setting
+from holdfast.sources import files
 from holdfast.sources.result_tables import BatchLog, KeyedTable, PeriodTable, periods_in
 
 
@@ -32,6 +34,7 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run at the given interval, such as ``"15 seconds"``, or else until the input is used up."""
+        self._claim_folder()
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self.handle)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return writer.option("checkpointLocation", f"{self.folder}/progress").trigger(**trigger).start()
@@ -60,6 +63,14 @@ class StreamJob(ABC):
     def keyed_table(self, name: str, schema: str, keys: Sequence[str]) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys)
 
+    def _claim_folder(self) -> None:
+        """Another job's progress, or tables cut into other periods, would silently skip or double rows."""
+        path, claim = f"{self.folder}/job.json", {"job": type(self).__name__, "period": str(self.period)}
+        if not files.exists(self.spark, path):
+            files.publish_json(self.spark, path, claim)
+        elif (owner := files.read_json(self.spark, path)) != claim:
+            raise ValueError(f"{self.folder} belongs to {owner}, not to {claim}")
+
 
 class StatefulJob(StreamJob):
     """A job whose ``prepare`` keeps state in Spark's own store.
@@ -105,8 +116,10 @@ class ExactlyOnceJob(StreamJob):
         fresh = checkpointed(rows.distinct())
         periods = periods_in(fresh, "ts", self.period)
         if batch_id:
-            earlier = seen.read(periods).where(F.col("batch_id") < batch_id)
-            fresh = checkpointed(fresh.join(earlier, self.key, "left_anti"))
+            earlier = seen.read(periods).where(F.col("batch_id") < batch_id).select(self.key)
+            # Looking the batch up in the far larger table spares that table a shuffle.
+            repeats = lookup_join(earlier, fresh.select(self.key), [self.key], lookup_rows=fresh.count())
+            fresh = checkpointed(fresh.join(repeats, self.key, "left_anti"))
         run_concurrently(
             self.spark,
             [

@@ -59,7 +59,9 @@ def add_file(data_dir: Path, table: str, rows: Sequence[Mapping]) -> None:
     folder = Path(table_path(str(data_dir), table))
     folder.mkdir(parents=True, exist_ok=True)
     schema = pq.read_schema(table_path(data_folder("sf0.001"), table))
-    pq.write_table(pa.Table.from_pylist(list(rows), schema), folder / f"part-{len(list(folder.iterdir())):04}.parquet")
+    # It is written under a hidden name first, so that a running stream never sees half of it.
+    pq.write_table(pa.Table.from_pylist(list(rows), schema), folder / "_incoming")
+    (folder / "_incoming").rename(folder / f"part-{len(list(folder.iterdir())):04}.parquet")
 
 
 def sql_of(job: Callable) -> str | None:

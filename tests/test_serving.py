@@ -73,11 +73,11 @@ def test_streamed_forms_are_scored_once_as_in_a_batch(spark, tmp_path):
 
     checked = ingestion.form_to_features(spark, data)
     assert_same(production.select("submission_id", *FEATURES), checked.where("status = 'accepted'").drop("status"))
-    quarantine = spark.read.parquet(f"{output}/quarantine").select("submission_id", F.col("reason").alias("status"))
-    assert_same(quarantine, checked.where("status != 'accepted'").select("submission_id", "status"))
+    quarantine = spark.read.parquet(f"{output}/forms/quarantine").select("submission_id", "reason")
+    assert_same(quarantine, tuples(checked.where("status != 'accepted'").select("submission_id", "status")))
     size = production.count()
     baseline = FeatureTable(read_table(spark, data, "feature_baseline"))
-    for_retraining = baseline.extended_by(read_dataset(spark, f"{output}/production"))
+    for_retraining = baseline.extended_by(read_dataset(spark, f"{output}/forms/production"))
     assert for_retraining.usable().count() == baseline.usable().count() + size
     for stage, version, share in (("Production", 1, 0.8), ("Staging", 2, 0.2)):
         served = production.where(F.col("model_used") == f"{stage}(v{version})")
@@ -123,7 +123,7 @@ def test_monitor_logs_requests_and_fires_on_errors_drift_and_wrong_answers(spark
     assert_same(found, expected)
 
     baseline = read_table(spark, str(tmp_path), "feature_baseline")
-    job = ServingMonitor(ModelRegistry(spark, f"{tmp_path}/output/registry"), baseline, f"{tmp_path}/output")
+    job = ServingMonitor(ModelRegistry(spark, f"{tmp_path}/output/registry"), baseline, f"{tmp_path}/output/monitor")
     assert_same(job.request_log.read().groupBy("error_type").count(), [(None, 22), ("bad_input", 20)])
     assert_same(job.scored_log.read().groupBy("prediction").count(), [(1, 21), (0, 1)])
     assert_same(job.dashboard().where(F.col("tick") == at(60)).select("successes", "errors"), [(2, 1)])

@@ -107,6 +107,15 @@ def test_late_requests_wait_for_the_backfill(spark, tmp_path):
     assert_same(job.catch_up(stream_table(spark, str(tmp_path), "request_log")), [(at(0), "1", 2, 0, 2, 1, True)])
 
 
+def test_a_folder_resumes_only_the_job_and_period_that_began_it(spark, tmp_path):
+    add_file(tmp_path, "request_log", [])
+    stream, folder = stream_table(spark, str(tmp_path), "request_log"), str(tmp_path / "output")
+    assert ErrorAlert(spark, folder).catch_up(stream).count() == 0
+    for intruder in (ErrorAlert(spark, folder, period=HOUR), MinuteCounts(spark, folder)):
+        with pytest.raises(ValueError, match="belongs to"):
+            intruder.start(stream)
+
+
 def test_keyed_table_adds_each_batch_once_across_full_copies(spark, tmp_path):
     schema = "name string, total bigint"
     table = KeyedTable(spark, str(tmp_path), schema, ["name"], most_parts=2)
