@@ -63,7 +63,9 @@ def label_strengths(rows: DataFrame, label: str, numeric: Sequence[str], categor
     may be any number of them.
     """
     labelled = rows.where(F.col(label).isNotNull())
-    of_numbers = correlations(rows, {name: (name, label) for name in numeric}).select(
+    # A row of nulls changes no figure, but keeps the numeric columns of an empty table listed.
+    padded = labelled.union(small_frame(rows.sparkSession, [{}], rows.schema.toNullable()))
+    of_numbers = correlations(padded, {name: (name, label) for name in numeric}).select(
         F.col("pair").alias("feature"), "pairs", F.abs("correlation").alias("strength")
     )
 

@@ -77,7 +77,7 @@ SELECT submission_id,
 FROM cells LEFT JOIN fitted USING (column_name, level) GROUP BY submission_id
 """
 
-_NUMERIC_POINTS = f"SELECT '$' AS feature, {finite('$')} AS x, y FROM labelled"
+_NUMERIC_POINTS = f"SELECT '$' AS feature, {finite('$')} AS x, y FROM labelled UNION ALL SELECT '$', NULL, NULL"
 
 TARGET_CORRELATION = f"""
 WITH labelled AS (SELECT *, (churn = 'Yes')::INT AS y FROM subscribers WHERE churn IN ('Yes', 'No')),

@@ -9,21 +9,24 @@ _MISSING_IN_ROW = each("(NOT coalesce(isfinite($::DOUBLE), false))::INT", (*FEAT
 
 
 def _cells(*tables: str) -> str:
-    """Every cell but the key, as its ``text`` and the ``kind`` of its column."""
+    """Every cell but the key, as its ``text`` and its column's ``kind``. A column without cells has a null kind."""
     one_table = """
     SELECT '$' AS table_name, column_name, cell.text, cell.kind
     FROM (UNPIVOT (SELECT {'text': COLUMNS(* EXCLUDE row_id)::VARCHAR,
                            'kind': typeof(COLUMNS(* EXCLUDE row_id))} FROM $)
           ON COLUMNS(*) INTO NAME column_name VALUE cell)"""
-    return each(one_table, tables, " UNION ALL ")
+    return f"""
+    SELECT * FROM (SELECT table_name, column_name FROM information_schema.columns
+                   WHERE table_name IN {tables} AND column_name <> 'row_id')
+    LEFT JOIN ({each(one_table, tables, " UNION ALL ")}) USING (table_name, column_name)"""
 
 
 def _missing_by_column(*tables: str) -> str:
     return f"""
-    SELECT table_name, column_name, count(*) FILTER (text IS NULL) AS null_cells,
+    SELECT table_name, column_name, count(kind) FILTER (text IS NULL) AS null_cells,
            count(*) FILTER (kind = 'DOUBLE' AND NOT isfinite(try_cast(text AS DOUBLE))) AS nonfinite_cells,
            count(*) FILTER (text = '') AS empty_cells, null_cells + nonfinite_cells + empty_cells AS missing_cells,
-           missing_cells / count(*) AS missing_share, count(*) AS size
+           missing_cells / nullif(count(kind), 0) AS missing_share, nullif(count(kind), 0) AS size
     FROM ({_cells(*tables)}) GROUP BY 1, 2"""
 
 
@@ -34,7 +37,7 @@ _REPORTED = ("production_records", "feature_baseline", "subscribers")
 QUALITY_REPORT = f"""
 SELECT table_name, if(count(size) > 0, 'completed', 'skipped') AS status,
        if(count(size) > 0, NULL, 'dataframe is empty') AS reason, max(size) AS num_rows,
-       nullif(count(size), 0)::INT AS num_columns, sum(missing_cells)::BIGINT AS missing_cells,
+       nullif(count(size), 0)::INT AS num_columns, (sum(missing_cells) FILTER (size > 0))::BIGINT AS missing_cells,
        avg(missing_share) AS missing_share
 FROM (SELECT unnest({list(_REPORTED)}) AS table_name) LEFT JOIN ({_missing_by_column(*_REPORTED)}) USING (table_name)
 GROUP BY 1
@@ -42,11 +45,11 @@ GROUP BY 1
 
 COLUMN_PROFILE = f"""
 WITH readings AS (
-    SELECT table_name, column_name, {decimal("text")} AS value,
+    SELECT table_name, column_name, kind, {decimal("text")} AS value,
            text IS NULL OR if(kind = 'VARCHAR', trim(text, ' ') = '', isnan(try_cast(text AS DOUBLE))) AS is_missing
     FROM ({_cells("subscribers", "production_records")}) WHERE column_name IN {CONTINUOUS_FEATURES}),
 profiles AS (
-    SELECT table_name, column_name, count(*) FILTER (is_missing) AS missing,
+    SELECT table_name, column_name, count(kind) FILTER (is_missing) AS missing,
            count(*) FILTER (NOT is_missing AND value IS NULL) AS invalid, count(value) AS valid,
            min(value) AS min_value, max(value) AS max_value,
            quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.75) AS q3

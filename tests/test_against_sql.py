@@ -26,13 +26,17 @@ def test_job_matches_its_sql(spark, split_up, odd_data, name):
     [
         "browse_production",
         "column_drift_tests",
+        "column_profile",
         "correlation_change",
         "delete_accounts",
         "gauge_alerts",
+        "missing_values",
         "monitoring_summary",
         "psi_drift_check",
+        "quality_report",
         "registry_stages",
         "serving_dashboard",
+        "target_correlation",
     ],
 )
 def test_job_matches_its_sql_on_empty_tables(spark, tmp_path, name):
