@@ -7,7 +7,7 @@ that separates its words. Nothing but the text enters a score.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -53,11 +53,7 @@ class Lexicon:
     @classmethod
     def of(cls, terms: Mapping[str, float], innocent: frozenset[str] = frozenset()) -> Lexicon:
         """A hand-written lexicon of lower-case words and their chances."""
-        chances = {
-            term: tuple(chance * TRUST_PER_EDIT**edits for edits in range(allowed_edits(term) + 1))
-            for term, chance in terms.items()
-        }
-        return cls(chances, innocent)
+        return cls({term: _by_edits(term, chance, {}) for term, chance in terms.items()}, innocent)
 
     def score(self, docs: DataFrame, context: ContextWindow = STANDARD_CONTEXT) -> DataFrame:
         """Add each text's ``score`` from 0 to 1 and its ``hits``, placed by word from 0.
@@ -89,7 +85,7 @@ class LexiconLearner:
     candidates: int = 50_000
     candidates_per_text: int = 64
     innocent_words: int = 200_000
-    doubt: float = 1.0
+    doubt: float = 2.0
     least_chance: float = 0.02
     iterations: int = 200
 
@@ -107,12 +103,7 @@ class LexiconLearner:
         vocabulary = written_out(uses.groupBy("word").agg(F.count("*").alias("texts"), F.sum("toxic").alias("toxic")))
         candidates = self._candidates(vocabulary, toxic_texts / (texts + 1))
         words = candidates["word"].to_pylist()
-
-        explain = partial(best_ranks, ranks={word: rank for rank, word in enumerate(words)}, how_many=self.candidates_per_text)
-        suspects = examples.where(F.col("toxic") == 1).select(per_row(explain, "array<int>", F.col("words")).alias("ranks"))
-        # Sorting fixes the order of the sums, and so their last digits.
-        suspects = pa.array(sorted(suspects.toArrow()["ranks"].to_pylist()), pa.list_(pa.int32()))
-        chances = self._explain(suspects, candidates["texts"].to_numpy(), texts)
+        chances = self._explain(self._suspects(examples, words), candidates["texts"].to_numpy(), texts)
         terms = {word: chance for word, chance in zip(words, chances.tolist()) if chance >= self.least_chance}
         return self._with_misspellings(terms, vocabulary)
 
@@ -130,10 +121,19 @@ class LexiconLearner:
         likely = vocabulary.where((toxic >= 2) & (bound > base_rate))
         return likely.orderBy(bound.desc(), "word").limit(self.candidates).toArrow()
 
+    def _suspects(self, examples: DataFrame, candidates: Sequence[str]) -> pa.ListArray:
+        """For each toxic text, the ranks of the candidates that may explain it."""
+        ranks = {word: rank for rank, word in enumerate(candidates)}
+        best = partial(best_ranks, ranks=ranks, how_many=self.candidates_per_text)
+        lists = examples.where(F.col("toxic") == 1).select(per_row(best, "array<int>", F.col("words"))).toArrow()
+        # Sorting fixes the order of the sums, and so their last digits.
+        return pa.array(sorted(lists[0].to_pylist()), pa.list_(pa.int32()))
+
     def _explain(self, suspects: pa.ListArray, uses: np.ndarray, texts: int) -> np.ndarray:
         """Each candidate's chance. Toxic texts that no word explains are put down to a background rate."""
         owners, ranks = suspects.value_parent_indices().to_numpy(), suspects.values.to_numpy()
-        chances, background = np.bincount(ranks, minlength=len(uses)) / (uses + self.doubt) / 2, len(suspects) / texts / 2
+        chances = np.bincount(ranks, minlength=len(uses)) / (uses + self.doubt) / 2
+        background = len(suspects) / texts / 2
         for _ in range(self.iterations):
             log_clean = np.bincount(owners, np.log1p(-chances)[ranks], len(suspects)) + np.log1p(-background)
             blame = -1 / np.expm1(log_clean)
@@ -146,15 +146,27 @@ class LexiconLearner:
         automaton = PerWorker(vocabulary.sparkSession, TermAutomaton, {term: allowed_edits(term) for term in terms})
         matches = per_row(automaton.method("matches"), "array<struct<term: string, edits: int>>", F.col("word"))
         matched = with_fields(vocabulary, F.struct(matches.alias("matches")))
-        look_alikes = written_out(matched.where(F.array_min("matches.edits") > 0))
+        look_alikes = written_out(matched.where(F.size("matches") > 0))
+        strangers, is_innocent = look_alikes.where(F.array_min("matches.edits") > 0), F.col("toxic") < F.col("texts")
 
-        is_innocent = F.col("toxic") < F.col("texts")
-        commonest = look_alikes.where(is_innocent).orderBy(F.desc("texts"), "word").limit(self.innocent_words)
-        by_term = look_alikes.select("toxic", "texts", F.inline("matches")).groupBy("term", "edits")
+        by_term = strangers.select("toxic", "texts", F.inline("matches")).groupBy("term", "edits")
         share = (F.count_if(~is_innocent) + F.pow(F.lit(TRUST_PER_EDIT), "edits")) / (F.count("*") + 1)
         trust = {(term, edits): value for term, edits, value in by_term.agg(share).collect()}
-        chances = {
-            term: tuple(chance * trust.get((term, edits), TRUST_PER_EDIT**edits) for edits in range(allowed_edits(term) + 1))
-            for term, chance in terms.items()
-        }
-        return Lexicon(chances, frozenset(commonest.select("word").toArrow()["word"].to_pylist()))
+        chances = {term: _by_edits(term, chance, trust) for term, chance in terms.items()}
+
+        # A look-alike that recurs in toxic texts alone is a spelling of its term, and inherits its chance.
+        recurring = look_alikes.where(~is_innocent & (F.col("texts") >= 2))
+        for variant in _commonest(recurring, self.candidates).collect():
+            inherited = max(terms[term] for term, _ in variant.matches) * variant.texts / (variant.texts + self.doubt)
+            own, *misspelled = chances.get(variant.word, [0.0])
+            chances[variant.word] = max(own, inherited), *misspelled
+        innocent = _commonest(strangers.where(is_innocent), self.innocent_words).select("word").toArrow()
+        return Lexicon(chances, frozenset(innocent["word"].to_pylist()))
+
+
+def _by_edits(term: str, chance: float, trust: Mapping[tuple[str, int], float]) -> tuple[float, ...]:
+    return tuple(chance * trust.get((term, edits), TRUST_PER_EDIT**edits) for edits in range(allowed_edits(term) + 1))
+
+
+def _commonest(words: DataFrame, how_many: int) -> DataFrame:
+    return words.orderBy(F.desc("texts"), "word").limit(how_many)
