@@ -40,7 +40,8 @@ class Words:
         lengths = ends - starts
         mask = _LOW_BYTES[np.minimum(lengths, 8)]
         heads, tails = eight_bytes[starts] & mask, eight_bytes[np.maximum(starts, ends - 8)] & mask
-        return cls(mixed(mixed(heads) + tails + lengths.view(np.uint64)), lengths, np.diff(starts.searchsorted(offsets)))
+        hashes = mixed(mixed(heads) + tails + lengths.view(np.uint64))
+        return cls(hashes, lengths, np.diff(starts.searchsorted(offsets)))
 
     @property
     def owners(self) -> np.ndarray:

@@ -11,7 +11,14 @@ import regex
 
 # Symbols between letters belong to the word, as they are used to mask one.
 _WORD = regex.compile(r"\w++(?:[*@$!#]++\w++)*+")
-_QUOTATION = regex.compile(r'''"[^"\n]*+"|“[^“”\n]*+”|„[^„“\n]*+“|«[^«»\n]*+»|\B['‘][^'‘’\n]*+['’]\B|(?m:^)[ \t]*+>.*''')
+_QUOTATION = regex.compile(
+    r"""
+      "[^"\n]*+" | “[^“”\n]*+” | „[^„“\n]*+“ | «[^«»\n]*+»
+    | \B['‘][^'‘’\n]*+['’]\B    # Single quotes, but not apostrophes.
+    | ^[ \t]*+>.*               # A line quoted in a reply.
+    """,
+    regex.VERBOSE | regex.MULTILINE,
+)
 _MOST_STATES = 50_000
 
 
@@ -112,7 +119,8 @@ class ContextWindow:
     reported: float = 0.15
 
     def weigh(self, chance: float, words: Sequence[str], place: int, is_quoted: bool) -> float:
-        to_report, to_address = (self._distance(words, place, cues) for cues in (self.reporting_cues, self.address_cues))
+        to_report = self._distance(words, place, self.reporting_cues)
+        to_address = self._distance(words, place, self.address_cues)
         if to_address < to_report and not is_quoted:
             return 1 - (1 - chance) ** 2
         nearness = (self.words + 1 - to_report) / self.words

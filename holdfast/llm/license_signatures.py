@@ -93,7 +93,7 @@ _FAMILIES = [
     ("proprietary", "proprietary", "(?:proprietary and confidential|confidential and proprietary)"),
     ("proprietary", "reproduced", "no part of this (?:publication|book|work|document) may be reproduced"),
     ("proprietary", "redistributed", "may not be published broadcast rewritten or redistributed"),
-    ("proprietary", "copying", "unauthori[sz]ed copying (?:of this file (?:via any medium )?)?is (?:strictly )?prohibited"),
+    ("proprietary", "copying", "unauthori[sz]ed copying (?:of this file via any medium )?is strictly prohibited"),
     ("proprietary", "agreement", f"end user {_LICENSE} agreement"),
     ("public-domain", "domain", "(?:is|are|placed|released|dedicated) (?:in|into|to) the public domain"),
     ("public-domain", "gemeinfrei", "(?:ist|sind) gemeinfrei"),
@@ -291,8 +291,8 @@ _WORDINGS = [
     ("gfdl", "invariant", "with no invariant sections no front cover texts"),
     ("gpl-2", "licenses", "the licenses for most software are designed to take away your freedom"),
     ("gpl-3", "copyleft", "is a free copyleft license for software and other kinds of works(?! specifically)"),
-    ("hpnd", "fee", "permission to use copy modify and distribute this software and its documentation for any purpose and without fee"),
-    ("isc", "fee", "permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee"),
+    ("hpnd", "fee", "modify and distribute this software and its documentation for any purpose and without fee"),
+    ("isc", "fee", "copy modify and (?:or )?distribute this software for any purpose with or without fee"),
     ("json", "evil", "the software shall be used for good not evil"),
     ("mit", "hereby", "permission is hereby granted free of charge to any person obtaining a copy"),
     ("mpl-2", "mpl", "if a copy of the mpl was not distributed with this file"),

@@ -21,6 +21,7 @@ from holdfast.operators.skew import MOST_BROADCAST_ROWS
 from holdfast.session import small_frame
 
 _SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_RULE = "rule int, label string, priority int, keyword string, pattern string"
 _DOCUMENT = ("doc_id", "text_hash", "n_words")
 
 
@@ -35,8 +36,8 @@ def find_licenses(docs: DataFrame, signatures: Sequence[Signature] = SIGNATURES)
     """
     if len(signatures) > MOST_BROADCAST_ROWS:
         raise ValueError("too many signatures to send to every executor")
-    rules = [asdict(signature) | {"rule": rule} for rule, signature in enumerate(signatures)]
-    rules = small_frame(docs.sparkSession, rules, "rule int, label string, priority int, keyword string, pattern string")
+    numbered = [asdict(signature) | {"rule": rule} for rule, signature in enumerate(signatures)]
+    rules = small_frame(docs.sparkSession, numbered, _RULE)
     keywords = F.split(F.lit(" ".join(sorted({signature.keyword for signature in signatures}))), " ")
 
     lowered = F.translate(whole_text(), ascii_uppercase, ascii_lowercase)
@@ -55,7 +56,7 @@ def find_licenses(docs: DataFrame, signatures: Sequence[Signature] = SIGNATURES)
 
 
 def summarize_licenses(matches: DataFrame, *further: Column) -> DataFrame:
-    """Per document: ``n_words``, the sorted ``labels`` that survive, their best ``score`` (else 0), and further aggregates."""
+    """Per document: ``n_words``, the surviving ``labels``, their best ``score`` (else 0) and further aggregates."""
     survives = ~F.col("suppressed") & F.col("label").isNotNull()
     confidence = translate(F.col("priority"), {int(priority): value for priority, value in CONFIDENCE.items()})
     summary = matches.groupBy(*_DOCUMENT).agg(
@@ -69,7 +70,8 @@ def summarize_licenses(matches: DataFrame, *further: Column) -> DataFrame:
 def _described(text: Column, keywords: Column) -> Column:
     def describe(words: Column) -> Column:
         n_words = F.when(text == "", 0).otherwise(F.size(words)).cast("bigint")
-        return F.struct(text.alias("text"), n_words.alias("n_words"), F.array_intersect(words, keywords).alias("keywords"))
+        present = F.array_intersect(words, keywords)
+        return F.struct(text.alias("text"), n_words.alias("n_words"), present.alias("keywords"))
 
     return let(F.split(text, " "), describe)
 
@@ -80,9 +82,10 @@ def _word_spans(text: Column, pattern: Column) -> Column:
     def spans(words: Column) -> Column:
         firsts = places_where(words, lambda word, _: word.startswith("<"))
         lasts = places_where(words, lambda word, _: word.endswith(">"))
-        return F.zip_with(firsts, lasts, lambda first, last: F.struct(first.alias("first_word"), last.alias("last_word")))
+        return F.arrays_zip(firsts, lasts).cast("array<struct<first_word: int, last_word: int>>")
 
-    return F.when(F.regexp_like(text, pattern), let(F.split(F.regexp_replace(text, pattern, F.lit("<$0>")), " "), spans))
+    marked_words = F.split(F.regexp_replace(text, pattern, F.lit("<$0>")), " ")
+    return F.when(F.regexp_like(text, pattern), let(marked_words, spans))
 
 
 def _is_suppressed() -> Column:

@@ -72,15 +72,14 @@ class NearDuplicates:
 
     def _components(self, docs: DataFrame, sketched: DataFrame) -> DataFrame:
         copies = written_out(_beside_first(sketched.select("node", "digest"), "digest").drop("digest"))
-        # An id that copies another text may also be the first of a text of its own.
         originals = sketched.groupBy("digest").agg(F.min("node").alias("node"), F.first("buckets").alias("buckets"))
         members = written_out(_beside_first(originals.select("node", F.explode("buckets").alias("bucket")), "bucket"))
         pairs = written_out(members.select("node", "other").distinct())
         sets = self._shingle_sets(docs, pairs.select(F.explode(F.array("node", "other")).alias("node")).distinct())
         labels = written_out(connected_components(confirmed_links(pairs, sets, self.percent).unionByName(copies)))
 
-        spans = with_component(members, labels).groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        open_buckets = spans.where(F.col("low") < F.col("high")).select("bucket")
+        is_open = (F.min("component") < F.max("component")).alias("is_open")
+        open_buckets = with_component(members, labels).groupBy("bucket").agg(is_open).where("is_open")
         unsettled = salted_join(members, open_buckets, ["bucket"], "semi").select("node").distinct()
         return close_groups(_narrowed(sets, unsettled), labels, self.percent)
 

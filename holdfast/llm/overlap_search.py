@@ -78,9 +78,8 @@ def _prefix_entries(sets: DataFrame, percent: int) -> DataFrame:
 
 def _candidates(entries: DataFrame, wave: int) -> DataFrame:
     """The distinct pairs of one wave. A seeker visits a component only if some member's size could fit."""
-    seekers = entries.where(F.col("wave") == wave).select(
-        "shingle", F.col("node").alias("other"), *[F.col(name).alias(f"other_{name}") for name in ("component", "size", "reach")]
-    )
+    names = {"node": "other", "component": "other_component", "size": "other_size", "reach": "other_reach"}
+    seekers = entries.where(F.col("wave") == wave).drop("wave").withColumnsRenamed(names)
     size, reach = F.col("other_size"), F.col("other_reach")
     hosts = entries.groupBy("shingle", "component").agg(
         F.min("size").alias("smallest"), F.max(F.least("size", "reach")).alias("largest_seeker")

@@ -36,7 +36,8 @@ class RuleProfile:
 
         def observe(known: Known) -> Column:
             runs = F.array(*[_timed(_value(measure, known, afresh=True)) for measure in timed])
-            return F.struct(names_where({rule.name: _value(rule, known) for rule in rules}).alias("failed"), runs.alias("runs"))
+            failed = names_where({rule.name: _value(rule, known) for rule in rules})
+            return F.struct(failed.alias("failed"), runs.alias("runs"))
 
         observed = sample.select(F.inline(F.array(_binding(shared, {}, observe))))
         spent = F.array(*[F.sum(F.col("runs")[place]) for place in range(len(timed))])
@@ -80,7 +81,7 @@ class Cascade:
             values = {measure: reported[measure.name] for measure in report}
             columns = [value.alias(measure.name) for measure, value in values.items()]
             rejection = _first_rejection(self.rules, {**known, **values})
-            return let(rejection, lambda rule: F.struct(*columns, rule.alias("rejected_by"), rule.isNull().alias("kept")))
+            return let(rejection, lambda by: F.struct(*columns, by.alias("rejected_by"), by.isNull().alias("kept")))
 
         def measured(known: Known) -> Column:
             values = F.struct(*[_value(measure, known).alias(measure.name) for measure in report])

@@ -44,6 +44,10 @@ def _joined_length(strings: Column) -> Column:
     return _long(F.length(F.concat_ws("", strings)))
 
 
+def _mostly_duplicates(lines: Column) -> Column:
+    return _joined_length(F.array_distinct(lines)) < 0.5 * _joined_length(lines)
+
+
 def _echoes(words: Column) -> Column:
     return F.size(F.filter(words, lambda word, place: word == F.get(words, place - 1)))
 
@@ -61,7 +65,8 @@ def _repeat_words(words: Column) -> Column:
         return F.sort_array(F.filter(ordered, has_twin).start)
 
     def covered(starts: Column) -> Column:
-        return array_sum(F.transform(starts, lambda start, at: F.least(F.get(starts, at + 1) - start, F.lit(WINDOW_WORDS))))
+        strides = F.transform(starts, lambda start, at: F.least(F.get(starts, at + 1) - start, F.lit(WINDOW_WORDS)))
+        return array_sum(strides)
 
     def count(windows: Column) -> Column:
         placed = F.transform(windows, lambda hashed, start: F.struct(hashed.alias("hash"), start.alias("start")))
@@ -94,7 +99,7 @@ STANDARD_RULES = (
     Measure("mostly_digits", (TEXT,), lambda text: _characters(text, "0-9") > 0.5 * F.length(text)),
     Measure("broken_encoding", (TEXT,), lambda text: _characters(text, r"�\x00-\x08") > 0.01 * F.length(text)),
     Measure("placeholder", (TEXT,), lambda text: text.contains("Lorem ipsum dolor")),
-    Measure("duplicate_lines", (LINES,), lambda lines: _joined_length(F.array_distinct(lines)) < 0.5 * _joined_length(lines)),
+    Measure("duplicate_lines", (LINES,), _mostly_duplicates),
     Measure("bullet_list", (LINES,), lambda lines: _lines_like(lines, r"\A\s*[-*•] ") > 0.9 * F.size(lines) + 0.5),
     Measure("teasers", (LINES,), lambda lines: _lines_like(lines, r"(\.\.\.|…)\r?\z") > 0.3 * F.size(lines) + 2),
 )

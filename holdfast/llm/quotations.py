@@ -82,7 +82,8 @@ def _turn(message: str) -> Column:
 
 def _quoted_levels(keyed: DataFrame) -> DataFrame:
     """Each quoting message's ``levels`` from the shallowest, with their ``source`` if one was found."""
-    uses = written_out(keyed.select(*_MESSAGE, F.inline(passages(F.col("text")))).withColumn("is_own", F.col("depth") == 0))
+    hashed = keyed.select(*_MESSAGE, F.inline(passages(F.col("text"))))
+    uses = written_out(hashed.withColumn("is_own", F.col("depth") == 0))
     # An as-of join by a running maximum: a passage that everybody writes and quotes makes no pairs.
     writer = highest(F.when(F.col("is_own"), F.col("message")), Span.BEFORE)
     traced = scan_small_groups(uses, ["message", "is_own"], ["conversation", "passage"], source=writer)
@@ -107,9 +108,7 @@ def _parents(messages: DataFrame, quoting: DataFrame) -> DataFrame:
     claims = [
         scan_small_groups(messages, ["message"], ["conversation"], parent=previous, size=size),
         quoting.select("conversation", F.inline(F.array_compact(F.transform(levels, below)))),
-        quoting.select(
-            *_MESSAGE, F.get(sources, 0).alias("parent"), F.size(levels).alias("quoted"), F.size(sources).alias("linked")
-        ),
+        quoting.withColumns({"parent": F.get(sources, 0), "quoted": F.size(levels), "linked": F.size(sources)}),
     ]
     ranked = [rows.withColumn("strength", F.lit(strength)) for strength, rows in enumerate(claims)]
     best = F.max(F.when(F.col("parent").isNotNull(), F.struct("strength", "parent")))
@@ -137,7 +136,8 @@ def _reply_order(tree: DataFrame) -> DataFrame:
         if stretch >= longest:
             break
         going = steps.where(F.col("steps") > stretch)
-        behind = going.select("conversation", F.col("step").alias("target"), F.struct("back", "entered", "left").alias("far"))
+        summary = F.struct("back", "entered", "left").alias("far")
+        behind = going.select("conversation", F.col("step").alias("target"), summary)
         # A step that has reached the start looks itself up, as null keys would all meet in one task.
         jumped = going.withColumn("target", F.coalesce("back", "step")).join(behind, ["conversation", "target"])
         far = F.when(F.col("back").isNotNull(), F.col("far"))
@@ -155,7 +155,8 @@ def _walk(tree: DataFrame) -> DataFrame:
     """The steps that enter and leave each message, each pointing ``back`` at the step before it."""
 
     def step(message: str, enters: bool) -> Column:
-        return F.when(F.col(message).isNotNull(), F.struct(F.col(message).alias("message"), F.lit(enters).alias("enters")))
+        fields = F.col(message).alias("message"), F.lit(enters).alias("enters")
+        return F.when(F.col(message).isNotNull(), F.struct(*fields))
 
     def link(enters: bool, back: Column) -> Column:
         counts = F.lit(int(enters)).cast("bigint").alias("entered"), F.lit(1 - enters).cast("bigint").alias("left")

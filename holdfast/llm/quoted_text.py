@@ -23,7 +23,7 @@ def levelled_lines(text: Column) -> Column:
     def without_attributions(lines: Column) -> Column:
         def stays(line: Column, place: Column) -> Column:
             following, beyond = F.get(lines, place + 1), F.get(lines, place + 2)
-            next_depth = F.when(_is_blank(following), F.greatest(following.depth, beyond.depth)).otherwise(following.depth)
+            next_depth = F.greatest(following.depth, F.when(_is_blank(following), beyond.depth))
             return F.when(next_depth > line.depth, ~line.body.rlike(_ATTRIBUTION)).otherwise(True)
 
         return F.filter(lines, stays)
@@ -57,8 +57,8 @@ def passages(text: Column) -> Column:
 
     def hashed(paragraph: Column) -> Column:
         def describe(letters: Column) -> Column:
-            depth = paragraph[0].depth
-            return F.struct(depth.alias("depth"), F.xxhash64(letters).alias("passage"), F.length(letters).alias("letters"))
+            depth = paragraph[0].depth.alias("depth")
+            return F.struct(depth, F.xxhash64(letters).alias("passage"), F.length(letters).alias("letters"))
 
         units = F.concat(paragraph.body, F.split(F.array_join(paragraph.body, " "), _SENTENCE_GAP))
         normalised = F.transform(units, lambda unit: F.regexp_replace(F.lower(unit), r"[^\p{L}\p{N}]+", ""))

@@ -61,7 +61,8 @@ def write_shards(docs: DataFrame, assignment: DataFrame, path: str) -> None:
     """Write each shard's documents as one new Parquet file under ``shard=N``, in the order of their slots."""
     columns = [named(name) for name in docs.columns if name.lower() != "shard"]
     keyed = docs.select(F.struct(*_identity()).alias("key"), F.struct(*columns).alias("document"))
-    places = assignment.groupBy(F.struct("doc_id", "size", "text_crc32").alias("key")).agg(F.min("shard").alias("shard"))
+    key = F.struct("doc_id", "size", "text_crc32").alias("key")
+    places = assignment.groupBy(key).agg(F.min("shard").alias("shard"))
     ordered = keyed.join(places, "key").repartition("shard").sortWithinPartitions("shard", "key")
     ordered.select("shard", "document.*").write.partitionBy("shard").parquet(path)
 
@@ -92,7 +93,8 @@ def _extent(dimensions: int) -> list[Column]:
 
     def width(coordinate: Column) -> Column:
         number = F.when(F.abs(coordinate.number) < float("inf"), coordinate.number)
-        return F.coalesce(F.max(number) - F.min(number), F.greatest(F.approx_count_distinct(coordinate.label) - 1, F.lit(0)))
+        further_labels = F.greatest(F.approx_count_distinct(coordinate.label) - 1, F.lit(0))
+        return F.coalesce(F.max(number) - F.min(number), further_labels)
 
     widths = [width(F.col("coordinates")[axis]) for axis in range(dimensions)]
     return [F.sum("size").alias("node_bytes"), F.array(*widths).alias("widths")]

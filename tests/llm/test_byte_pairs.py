@@ -25,7 +25,8 @@ NO_TABLE = np.zeros(0, np.int32)
 @cache
 def encoders(name: str) -> tuple[PrefixEncoder, tiktoken.Encoding]:
     ranks = read_ranks(vocabulary_path(name))
-    return PrefixEncoder(ranks), tiktoken.Encoding(name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    library = tiktoken.Encoding(name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return PrefixEncoder(ranks), library
 
 
 @pytest.mark.parametrize("name", VOCABULARIES)

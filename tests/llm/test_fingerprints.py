@@ -47,7 +47,7 @@ def test_containment_survives_shifts_and_is_weighted_by_length(spark):
 
 def test_odd_texts(spark):
     chunk_set = fingerprint(F.col("text"))
-    rows = documents(spark, ODD_TEXTS).select("text", as_text(chunk_set).alias("hex"), covered_bytes(chunk_set).alias("n"))
+    rows = documents(spark, ODD_TEXTS).withColumns({"hex": as_text(chunk_set), "n": covered_bytes(chunk_set)})
     found = {(row["text"], row["hex"], row["n"]) for row in records(rows)}
     assert len(found) == len(set(ODD_TEXTS))
     assert {text for text, digits, _ in found if not digits} == {None, "", " ", "\n\n\t \r\n"}

@@ -33,7 +33,7 @@ NOTICES = {
 def base_matches(text: str) -> tuple:
     words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.encode().lower().decode())
     phrases = [(one.label, one.pattern.split()) for one in BASE_PHRASES]
-    found = [(at, label) for at in range(len(words)) for label, phrase in phrases if words[at : at + len(phrase)] == phrase]
+    found = [(at, label) for at in range(len(words)) for label, run in phrases if words[at : at + len(run)] == run]
     starts, labels = [at for at, _ in found], ",".join(sorted({label for _, label in found}))
     return len(words), len(found), min(starts, default=None), max(starts, default=None), labels
 
@@ -78,7 +78,8 @@ def test_base_phrases_equal_a_plain_search(spark, tmp_path):
     awkward = ["cc by nc " * 3_000, "écc by nc", "CC_BY_NC", "under the mit licenses", f"{prose(50_000)} cc by nc"]
     texts = [*ODD_TEXTS, *NOTICES, *awkward, *sample_texts()]
     scan = license_scan(spark, write_documents(documents(spark, texts), tmp_path)).toArrow()
-    assert_same(scan.drop_columns(["labels", "score"]), [(at, *base_matches(text or "")) for at, text in enumerate(texts)])
+    expected = [(at, *base_matches(text or "")) for at, text in enumerate(texts)]
+    assert_same(scan.drop_columns(["labels", "score"]), expected)
     for row in records(scan):
         assert 0 <= row["score"] <= 1 and set(row["base_labels"].split(",")) <= {"", *row["labels"].split(",")}
 

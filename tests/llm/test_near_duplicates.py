@@ -76,7 +76,8 @@ def test_the_exact_search_alone_finds_every_link(spark):
     found = {row["node"]: row["component"] for row in records(with_component(rows, labels))}
     expected = components_of_all_pairs(sets)
     assert 10 < len(set(expected)) < 140
-    assert len(set(found.values())) == len(set(expected)) == len({(found[at], label) for at, label in enumerate(expected)})
+    matched = {(found[at], label) for at, label in enumerate(expected)}
+    assert len(set(found.values())) == len(set(expected)) == len(matched)
 
 
 def test_dropping_keeps_one_row_per_group_with_all_its_columns(spark):

@@ -57,7 +57,8 @@ def test_index_scores_follow_the_formula(spark):
         return rarity * bag[term] * 2.2 / (bag[term] + 1.2 * (0.25 + 0.75 * bag.total() / 29.5))
 
     for seed in (0, 7, 59):
-        assert index.scores(seed) == pytest.approx([sum(weight(term, bag) for term in bags[seed]) for bag in bags], 1e-4)
+        expected = [sum(weight(term, bag) for term in bags[seed]) for bag in bags]
+        assert index.scores(seed) == pytest.approx(expected, 1e-4)
 
 
 def test_every_id_lies_in_one_piece_and_sequences_are_full(spark, library):
@@ -69,7 +70,7 @@ def test_every_id_lies_in_one_piece_and_sequences_are_full(spark, library):
         assert (piece["ids_crc32"], piece["length"] * 4) == (crc32(piece["ids"]), len(piece["ids"]))
         rebuilt[piece["doc_id"]] += np.frombuffer(piece["ids"], "<u4").tolist()
         filled[piece["sequence_id"]] += piece["length"]
-    assert rebuilt == {at: library.encode(text or "", add_special_tokens=False).ids + [0] for at, text in enumerate(texts)}
+    assert rebuilt == {at: [*library.encode(text or "").ids, 0] for at, text in enumerate(texts)}
     assert all(piece["doc_tokens"] == len(rebuilt[piece["doc_id"]]) for piece in pieces)
     assert max(filled.values()) == 1024 and sum(tokens < 1024 for tokens in filled.values()) <= 1
 
@@ -85,9 +86,8 @@ def test_related_documents_share_sequences(spark):
 
 def test_copies_spread_over_shards_whatever_the_partitions(spark):
     docs = documents(spark, [prose(50)] * 300 + [prose(50, seed) for seed in range(300)])
-    pieces, again = (pack_by_retrieval(rows, vocabulary_path(VOCABULARY), shard_bytes=50_000) for rows in (docs, docs.repartition(3)))
-    pieces = pieces.toArrow()
-    assert_same(again, pieces)
+    pieces = pack_by_retrieval(docs, vocabulary_path(VOCABULARY), shard_bytes=50_000).toArrow()
+    assert_same(pack_by_retrieval(docs.repartition(3), vocabulary_path(VOCABULARY), shard_bytes=50_000), pieces)
     per_shard = Counter(row["sequence_id"] // SEQUENCES_PER_SHARD for row in records(pieces) if row["start"] == 0)
     assert len(per_shard) >= 10 and max(per_shard.values()) < 90
 

@@ -9,7 +9,16 @@ from holdfast.llm.quality import Cascade, RuleProfile
 from holdfast.llm.quality_rules import N_WORDS, REPETITIVE, STANDARD_RULES, TEXT, TOO_SHORT, WORDS, Measure
 from holdfast.llm.queries import quality_verdicts
 from holdfast.llm.tables import read_table
-from tests.llm.corpus import ODD_TEXTS, documents, invented_words, prose, runs_python, sample_texts, with_decoys, write_documents
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    documents,
+    invented_words,
+    prose,
+    runs_python,
+    sample_texts,
+    with_decoys,
+    write_documents,
+)
 from tests.support import assert_same, data_folder, plan_of, records
 
 # Deliberately corrupted texts, made up for the tests.

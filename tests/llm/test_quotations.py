@@ -19,9 +19,9 @@ def test_a_hand_worked_thread_and_odd_rows(spark):
     rows = [
         (1, 0, "ann", "Shall we meet on Monday morning? I can bring the slides."),
         (1, 1, "bob", "Has anybody seen my green umbrella?"),
-        (1, 2, "cy", "Monday is a holiday in our office."),
+        (1, 2, "cy", "Monday is a holiday."),
         (1, 3, "di", "On Friday, Bob wrote:\r\n\r\n> has ANYBODY seen\r\n> my green umbrella\r\n\r\nIn the hall."),
-        (1, 4, "ed", "Tuesday then.\n\n> Ann wrote:\n> > Shall we meet on Monday morning?\n> Monday is a holiday in our office."),
+        (1, 4, "ed", "Tuesday then.\n\n> Ann wrote:\n> > Shall we meet on Monday morning?\n> Monday is a holiday."),
         (1, 5, "flo", "> A line that nobody here has written.\nHe wrote:\nfine"),
         (2, 0, "gus", "> Has anybody seen my green umbrella?"),
         (2, 0, "gus", "> Has anybody seen my green umbrella?"),
@@ -52,8 +52,8 @@ def test_a_large_thread_is_laid_out_depth_first(spark):
     tied = [(2, 0, "user", "one"), (2, 0, "user", "another")]
 
     def visit(turn: int, depth: int) -> list[tuple]:
-        replies = [visited for reply, parent in parents.items() if parent == turn for visited in visit(reply, depth + 1)]
-        return [(turn, parents.get(turn), depth), *replies]
+        replies = [visit(reply, depth + 1) for reply, parent in parents.items() if parent == turn]
+        return sum(replies, [(turn, parents.get(turn), depth)])
 
     threads = link_quotations(frame(spark, SCHEMA, rows + tied))
     expected = [(1, at, *visited) for at, visited in enumerate(visit(0, 0))] + [(2, 0, 0, None, 0), (2, 1, 0, 0, 1)]

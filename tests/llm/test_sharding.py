@@ -52,7 +52,8 @@ def test_balance_despite_a_hot_group_and_odd_rows(spark, split_up, tmp_path):
     sizes = [sum(row["size"] for row in shards[shard]) for shard in range(3)]
     assert max(sizes) - min(sizes) < 0.02 * max(sizes)
     contents = [(doc_id, (text or "").encode()) for doc_id, text, _, _ in rows]
-    assert_same(placed.select("doc_id", "size", "text_crc32"), [(at, len(data) + 1, crc32(data)) for at, data in contents])
+    expected = [(doc_id, len(data) + 1, crc32(data)) for doc_id, data in contents]
+    assert_same(placed.select("doc_id", "size", "text_crc32"), expected)
     homes = {(row["text_crc32"], shard) for shard, members in shards.items() for row in members}
     light = [checksum for checksum, _ in homes if checksum != crc32(prose(5).encode())]
     assert len(light) == len(set(light))

@@ -45,7 +45,8 @@ def test_misspelled_abuse_is_caught_and_quotation_is_not(spark):
     docs = with_decoys(documents(spark, abusive + harmless + ODD_TEXTS), "score", "hits", "row")
     scored = sorted(records(LEXICON.score(docs)), key=lambda row: row["doc_id"])
     assert [row["text"] for row in scored if row["score"] >= THRESHOLD] == abusive
-    assert [(hit["place"], hit["word"], hit["term"], hit["edits"]) for hit in scored[2]["hits"]] == [(1, "w0rthles", "worthless", 2)]
+    (hit,) = scored[2]["hits"]
+    assert (hit["place"], hit["word"], hit["term"], hit["edits"]) == (1, "w0rthles", "worthless", 2)
     assert {row["score"] for row in scored[-len(ODD_TEXTS) :]} == {0.0}
     assert_same(LEXICON.filter(docs), docs.where(F.col("doc_id") >= len(abusive)))
 
