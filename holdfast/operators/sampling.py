@@ -1,9 +1,13 @@
-"""Random splits, folds and samples of exact sizes that neither sort nor shuffle the rows.
+"""Random splits, folds and samples of exact sizes.
 
 Each row gets a draw from its unique key. Taking the k lowest draws of a class then needs only
 the draw at which to cut, and a few histogram scans find it. The assignment itself is a plain
-comparison with that cutoff. A size is off by one only if two keys share the very draw at a
-cutoff, which for a trillion rows happens once in a million splits.
+comparison with that cutoff, so the rows are neither sorted nor shuffled. A size is off by one
+only if two keys share the very draw at a cutoff, which for a trillion rows happens once in a
+million splits.
+
+Where there are too many classes to spell out in an expression, their sizes and quotas stay in
+a table and the draws are ranked. Both ways choose the same rows.
 """
 
 from __future__ import annotations
@@ -17,19 +21,25 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.columns import translate
+from holdfast.functions.columns import named, translate
 from holdfast.functions.draws import DRAW_BITS, SEED, random_bits
+from holdfast.operators.ordering import OrderedRows, Span, total, with_position
+from holdfast.operators.skew import lookup_join
+from holdfast.session import checkpointed
 
-MOST_CLASSES = 1_000
+MOST_INLINE_CLASSES = 50
 _BITS_PER_SCAN = 10
 
 
-def class_sizes(rows: DataFrame, label: str) -> dict[Hashable, int]:
-    """The number of rows of each non-null label, in label order."""
-    sizes = rows.where(F.col(label).isNotNull()).groupBy(label).count().take(MOST_CLASSES + 1)
-    if len(sizes) > MOST_CLASSES:
-        raise ValueError(f"{label} has over {MOST_CLASSES} values, so it is not a class label")
-    return dict(sorted(map(tuple, sizes)))
+def class_table(rows: DataFrame, label: str) -> DataFrame:
+    """Each non-null label with its number of ``class_rows``."""
+    return rows.where(F.col(label).isNotNull()).groupBy(label).agg(F.count("*").alias("class_rows"))
+
+
+def class_sizes(rows: DataFrame, label: str) -> dict[Hashable, int] | None:
+    """``class_table`` as a mapping in label order, or None if it is large enough to stay a table."""
+    sizes = class_table(rows, label).take(MOST_INLINE_CLASSES + 1)
+    return dict(sorted(map(tuple, sizes))) if len(sizes) <= MOST_INLINE_CLASSES else None
 
 
 def class_weight(label: str, sizes: Mapping[Hashable, int]) -> Column:
@@ -38,6 +48,17 @@ def class_weight(label: str, sizes: Mapping[Hashable, int]) -> Column:
     return translate(F.col(label), {value: per_class / size for value, size in sizes.items()}).cast("double")
 
 
+def with_class_weights(rows: DataFrame, label: str) -> DataFrame:
+    """The labelled rows with their ``class_weight`` as ``weight``."""
+    labelled, sizes = rows.where(F.col(label).isNotNull()), class_sizes(rows, label)
+    if sizes is not None:
+        return labelled.withColumn("weight", class_weight(label, sizes))
+    classes = checkpointed(class_table(rows, label))
+    count, everyone = classes.agg(F.count("*"), F.sum("class_rows")).first()
+    weight = (everyone / count / F.col("class_rows")).alias("weight")
+    return lookup_join(labelled, classes, [label], count).select(*map(named, rows.columns), weight)
+
+
 def class_quotas(sizes: Mapping[Hashable, int], share: float) -> dict[Hashable, int]:
     """Divide a share of all rows, rounded up, among the classes by largest remainder."""
     everyone = sum(sizes.values())
@@ -62,15 +83,16 @@ def stratified_split(
     rows: DataFrame, label: str, keys: Sequence[str], test_share: float = 0.2, seed: int = SEED
 ) -> DataFrame:
     """The labelled rows with their ``subset``, train or test, and their class's test quota."""
-    quotas = class_quotas(class_sizes(rows, label), test_share)
-    labelled = rows.where(F.col(label).isNotNull())
-    is_test = is_drawn(labelled, label, keys, quotas, "split", seed)
-    return labelled.withColumns(
-        {
-            "class_test_rows": translate(F.col(label), quotas).cast("bigint"),
-            "subset": F.when(is_test, "test").otherwise("train"),
-        }
-    )
+    labelled, sizes = rows.where(F.col(label).isNotNull()), class_sizes(rows, label)
+    if sizes is None:
+        classes = _with_quotas(checkpointed(class_table(rows, label)), label, test_share)
+        labelled = _ranked_in_class(labelled, classes, label, random_bits("split", *keys, seed=seed))
+        quota, is_test = F.col("_quota"), F.col("_rank") < F.col("_quota")
+    else:
+        quotas = class_quotas(sizes, test_share)
+        quota, is_test = translate(F.col(label), quotas), is_drawn(labelled, label, keys, quotas, "split", seed)
+    subset = F.when(is_test, "test").otherwise("train").alias("subset")
+    return labelled.select(*map(named, rows.columns), quota.cast("bigint").alias("class_test_rows"), subset)
 
 
 def stratified_folds(rows: DataFrame, label: str, keys: Sequence[str], folds: int = 5, seed: int = SEED) -> DataFrame:
@@ -80,15 +102,16 @@ def stratified_folds(rows: DataFrame, label: str, keys: Sequence[str], folds: in
     """
     if folds < 2:
         raise ValueError("at least two folds are needed")
-    sizes = class_sizes(rows, label)
+    labelled, sizes = rows.where(F.col(label).isNotNull()), class_sizes(rows, label)
+    draw = random_bits("fold", *keys, seed=seed)
+    if sizes is None:
+        return _folds_by_rank(labelled, label, draw, folds)
     borders = {}
     # Leftover rows are dealt to the folds in turn, each class going on where the last stopped.
     for (value, size), dealt in zip(sizes.items(), accumulate(sizes.values(), initial=0)):
         fold_sizes = [size // folds + ((fold - dealt) % folds < size % folds) for fold in range(folds)]
         borders[value] = list(accumulate(fold_sizes[:-1]))
 
-    labelled = rows.where(F.col(label).isNotNull())
-    draw = random_bits("fold", *keys, seed=seed)
     drawn = labelled.select(F.col(label).alias("stratum"), draw.alias("draw"))
     cutoffs = _cutoffs(drawn, [(value, rank) for value, ranks in borders.items() for rank in ranks])
     fold_of = {value: sum((draw >= cutoffs[value, r]).cast("int") for r in ranks) for value, ranks in borders.items()}
@@ -103,8 +126,40 @@ def stratified_folds(rows: DataFrame, label: str, keys: Sequence[str], folds: in
 def fixed_size_sample(rows: DataFrame, key: str, size: int, seed: int = SEED) -> DataFrame:
     """A uniform sample of exactly ``size`` keys, or of all if there are fewer, each with one row."""
     draw = random_bits("sample", key, seed=seed)
-    drawn = rows.select(F.lit(0).alias("stratum"), draw.alias("draw")).distinct()
-    return rows.where(draw < _cutoffs(drawn, [(0, size)])[0, size]).dropDuplicates([key])
+    # Only the lowest draws are shuffled. The share is widened if repeated keys leave too few of them.
+    share = 2 * max(size, 1) / max(rows.count(), 1)
+    while True:
+        lowest = rows.where(draw < int(min(share, 1) * 2**DRAW_BITS))
+        drawn = checkpointed(lowest.select(F.lit(0).alias("stratum"), draw.alias("draw")).distinct())
+        if share >= 1 or drawn.count() >= size:
+            return lowest.where(draw < _cutoffs(drawn, [(0, size)])[0, size]).dropDuplicates([key])
+        share *= 4
+
+
+def _with_quotas(classes: DataFrame, label: str, share: float) -> DataFrame:
+    """``class_quotas`` for a ``class_table``. The products may exceed 64 bits, so they are decimals."""
+    (everyone,) = classes.agg(F.sum("class_rows")).first()
+    wanted = math.ceil(Fraction(str(share)) * everyone)
+    product = f"CAST(class_rows AS DECIMAL(19)) * {wanted}"
+    shares = classes.select(label, F.expr(f"{product} div {everyone} whole"), F.expr(f"{product} % {everyone} rest"))
+    leftover = wanted - shares.agg(F.sum("whole")).first()[0]
+    quota = F.col("whole") + (F.col("position") <= leftover).cast("int")
+    return with_position(shares, [F.desc("rest"), label]).select(label, quota.alias("_quota"))
+
+
+def _ranked_in_class(labelled: DataFrame, classes: DataFrame, label: str, draw: Column) -> DataFrame:
+    """Rows with the ``_rank`` of their draw in their class, from 0, and that class's columns."""
+    ordered = OrderedRows.of(labelled.withColumn("_draw", draw), ["_draw"], by=[label])
+    return lookup_join(ordered.scan(_rank=total(F.lit(1), Span.BEFORE)).rows, classes, [label], classes.count())
+
+
+def _folds_by_rank(labelled: DataFrame, label: str, draw: Column, folds: int) -> DataFrame:
+    size = F.col("class_rows")
+    classes = OrderedRows.of(class_table(labelled, label), [label]).scan(_dealt=total(size, Span.BEFORE)).rows
+    extras = [(F.pmod(fold - F.col("_dealt"), F.lit(folds)) < size % folds).cast("int") for fold in range(folds - 1)]
+    borders = accumulate(F.expr(f"class_rows div {folds}") + extra for extra in extras)
+    fold = sum((F.col("_rank") >= border).cast("int") for border in borders).alias("fold")
+    return _ranked_in_class(labelled, classes, label, draw).select(*map(named, labelled.columns), size, fold)
 
 
 def _cutoffs(drawn: DataFrame, wanted: Iterable[tuple[Hashable, int]]) -> dict[tuple[Hashable, int], int]:

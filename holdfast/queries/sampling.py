@@ -26,8 +26,7 @@ def stratified_folds(spark: SparkSession, data_dir: str, folds: int = 5) -> Data
 
 def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weight the labelled baseline rows so that every class carries the same total."""
-    labels = _baseline_labels(spark, data_dir)
-    return labels.withColumn("weight", sampling.class_weight(LABEL, sampling.class_sizes(labels, LABEL)))
+    return sampling.with_class_weights(_baseline_labels(spark, data_dir), LABEL)
 
 
 def minority_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 
 from holdfast.kernels.space import nearest
 from holdfast.operators.neighbours import APPROXIMATE_REACH, nearest_neighbours
-from holdfast.operators.sampling import class_quotas, class_sizes, stratified_folds, stratified_split
+from holdfast.operators.sampling import (
+    class_quotas,
+    class_sizes,
+    stratified_folds,
+    stratified_split,
+    with_class_weights,
+)
 from holdfast.operators.training_rows import synthetic_minority
 from holdfast.queries import sampling
 from holdfast.telecom import FEATURES
@@ -168,9 +174,29 @@ def test_split_and_fold_jobs_cover_the_labelled_rows(spark, odd_data):
     assert_same(folds, [(y, size, size) for y, size in sizes.items()])
 
 
-def test_an_id_column_is_refused_as_a_label(spark):
-    with pytest.raises(ValueError, match="not a class label"):
-        class_sizes(spark.range(5_000), "id")
+def test_two_thousand_classes_are_split_folded_and_weighted(spark):
+    labels = [0] * 3_000 + [y for y in range(1, 2_000) for _ in range(1 + y % 7)]
+    rows, sizes = frame(spark, "id int, y int", enumerate([*labels, None])), Counter(labels)
+
+    split, quotas = tuples(stratified_split(rows, "y", ["id"])), class_quotas(sizes, 0.2)
+    assert len(split) == len(labels) and {y: quota for _, y, quota, _ in split} == quotas
+    assert Counter(y for _, y, _, subset in split if subset == "test") == +Counter(quotas)
+
+    folded = tuples(stratified_folds(rows, "y", ["id"]))
+    assert {y: size for _, y, size, _ in folded} == sizes
+    cells, totals = Counter((y, fold) for _, y, _, fold in folded), Counter(fold for *_, fold in folded)
+    for counts in [list(totals.values()), *([cells[y, fold] for fold in range(5)] for y in sizes)]:
+        assert max(counts) - min(counts) <= 1
+
+    assert_same(with_class_weights(rows, "y"), [(at, y, len(labels) / 2_000 / sizes[y]) for at, y in enumerate(labels)])
+
+
+def test_cutoffs_and_ranks_choose_the_same_rows(spark, monkeypatch):
+    rows = frame(spark, "id int, y int", [(at, min(at % 9, 3)) for at in range(503)])
+    by_cutoffs = [divide(rows, "y", ["id"]) for divide in (stratified_split, stratified_folds)]
+    monkeypatch.setattr("holdfast.operators.sampling.MOST_INLINE_CLASSES", 1)
+    for divide, expected in zip((stratified_split, stratified_folds), by_cutoffs):
+        assert_same(divide(rows, "y", ["id"]), expected)
 
 
 def test_report_sample_has_exactly_its_size_of_distinct_rows(spark, odd_data):
