@@ -14,6 +14,7 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 _HIDDEN = ("_", ".")
+_BETWEEN_PATHS = " // "
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -36,7 +37,10 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     system, location = _resolve(spark, folder)
     if not system.exists(location):
         return []
-    names = (entry.getPath().getName() for entry in system.listStatus(location))
+    # The paths are joined in the JVM, as fetching them one by one takes several calls each.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
+    joined = spark._jvm.scala.Predef.genericWrapArray(paths).mkString(_BETWEEN_PATHS)
+    names = (path.rpartition("/")[2] for path in joined.split(_BETWEEN_PATHS) if path)
     return sorted(name for name in names if not name.startswith(_HIDDEN))
 
 
@@ -62,8 +66,13 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
 
 
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
-    """Write a document on one line, so that a folder of them also reads as a JSON table."""
-    write_bytes(spark, path, (json.dumps(document) + "\n").encode())
+    """Write or replace a document by a rename, so that a stop never leaves half of one."""
+    hadoop, (system, target) = spark._jvm.org.apache.hadoop.fs, _resolve(spark, path)
+    draft = _draft_beside(target)
+    write_bytes(spark, draft, _json_line(document))
+    replacing = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    replacing[0] = hadoop.Options.Rename.OVERWRITE
+    hadoop.FileUtil.rename(system, hadoop.Path(draft), target, replacing)
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
@@ -84,7 +93,7 @@ def publishing(spark: SparkSession, path: str) -> Iterator[str]:
     Readers see all of the file or folder or none of it. What is published is never replaced.
     """
     system, target = _resolve(spark, path)
-    draft = f"{target.getParent().toString()}/_draft-{uuid.uuid4().hex}"
+    draft = _draft_beside(target)
     yield draft
     if system.exists(target):
         raise FileExistsError(path)
@@ -94,4 +103,13 @@ def publishing(spark: SparkSession, path: str) -> Iterator[str]:
 
 def publish_json(spark: SparkSession, path: str, document: Any) -> None:
     with publishing(spark, path) as draft:
-        write_json(spark, draft, document)
+        write_bytes(spark, draft, _json_line(document))
+
+
+def _draft_beside(target) -> str:
+    return f"{target.getParent().toString()}/_draft-{uuid.uuid4().hex}"
+
+
+def _json_line(document: Any) -> bytes:
+    """A document on one line, so that a folder of them also reads as a JSON table."""
+    return (json.dumps(document) + "\n").encode()

@@ -37,8 +37,9 @@ class ProductionTable:
         aligned = rows.select(
             *[(F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in schema]
         )
+        dated = aligned.withColumn("record_date", utc_date(F.col("ts"))).hint("rebalance", "record_date")
         with files.publishing(self.spark, folder) as draft:
-            aligned.withColumn("record_date", utc_date(F.col("ts"))).write.partitionBy("record_date").parquet(draft)
+            dated.write.partitionBy("record_date").parquet(draft)
         return True
 
     def read(self) -> DataFrame:
