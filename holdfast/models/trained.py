@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.ml.util import DefaultParamsReader
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.functions.columns import named
 from holdfast.models.candidates import Candidate, Classifier
 from holdfast.models.fitting import as_vector, cached_examples, with_predictions
-from holdfast.operators.encoding import FeatureBuilder
+from holdfast.operators.encoding import FEATURE_LIST, FeatureBuilder
 from holdfast.operators.scaling import Scaler
 from holdfast.operators.training_rows import is_trainable
 from holdfast.session import run_concurrently
@@ -40,18 +41,21 @@ class TrainedModel:
         """Score rows of the raw table, through the encoders that were fitted in training."""
         if self.builder is None:
             raise ValueError("this model was trained on ready-made features and has no encoders")
-        return self._score(raw, self.scaler.point(list(self.builder.feature_columns(raw).values())))
+        point = self.scaler.point(list(self.builder.feature_columns(raw).values()))
+        scored = self._score(self.builder.encoder.with_codes(raw), point)
+        return scored.select(*map(named, raw.columns), "probability", "predicted")
 
     def save(self, spark: SparkSession, folder: str) -> None:
         self.classifier.write().overwrite().save(f"{folder}/classifier")
         self.scaler.save(spark, folder)
-        files.write_json(spark, f"{folder}/encoders.json", self.builder and asdict(self.builder))
+        if self.builder:
+            self.builder.save(spark, folder)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> TrainedModel:
-        encoders = files.read_json(spark, f"{folder}/encoders.json")
+        builder = FeatureBuilder.load(spark, folder) if files.exists(spark, f"{folder}/{FEATURE_LIST}") else None
         classifier = DefaultParamsReader.loadParamsInstance(f"{folder}/classifier", spark)
-        return cls(classifier, Scaler.load(spark, folder), encoders and FeatureBuilder.from_state(encoders))
+        return cls(classifier, Scaler.load(spark, folder), builder)
 
     def _score(self, rows: DataFrame, point: Column) -> DataFrame:
         width = len(self.scaler.features)

@@ -57,26 +57,29 @@ def correlation_changes(baseline: DataFrame, production: DataFrame, columns: Seq
 
 
 def label_strengths(rows: DataFrame, label: str, numeric: Sequence[str], categories: Sequence[str]) -> DataFrame:
-    """The absolute correlation with a 0/1 label of each numeric column and each ``COLUMN=LEVEL``.
-
-    Levels are not widened into columns. Their correlation follows from four counts, so there
-    may be any number of them.
-    """
+    """The absolute correlation with a 0/1 label of each numeric column and each ``COLUMN=LEVEL``."""
     labelled = rows.where(F.col(label).isNotNull())
     # A row of nulls changes no figure, but keeps the numeric columns of an empty table listed.
     padded = labelled.union(small_frame(rows.sparkSession, [{}], rows.schema.toNullable()))
     of_numbers = correlations(padded, {name: (name, label) for name in numeric}).select(
         F.col("pair").alias("feature"), "pairs", F.abs("correlation").alias("strength")
     )
+    of_levels = level_strengths(rows, label, {name: named(name) for name in categories})
+    feature = F.concat_ws("=", "column_name", "level").alias("feature")
+    return of_numbers.unionByName(of_levels.select(feature, "pairs", "strength"))
 
-    size, positives = labelled.agg(F.count("*"), F.count_if(F.col(label) == 1)).first()
-    cells = melt(labelled, {name: named(name) for name in categories}, [label], "column_name", "level")
-    holders, hits = F.count("*").cast("double"), F.sum(label).cast("double")
-    spread = F.sqrt(holders * (size - holders) * float(positives * (size - positives)))
-    of_levels = (
-        cells.where(F.col("level").isNotNull())
-        .groupBy("column_name", "level")
-        .agg(F.try_divide(F.abs(hits * size - holders * positives), spread).alias("strength"))
-        .select(F.concat_ws("=", "column_name", "level").alias("feature"), F.lit(size).alias("pairs"), "strength")
-    )
-    return of_numbers.unionByName(of_levels)
+
+def level_strengths(rows: DataFrame, label: str, categories: Mapping[str, Column]) -> DataFrame:
+    """The absolute correlation of each ``column_name`` and ``level`` with a numeric label, over ``pairs`` rows.
+
+    Levels are not widened into columns. Their correlation follows from a few sums, so there may be
+    any number of them.
+    """
+    y = F.col("_label")
+    labelled = rows.withColumn("_label", finite(named(label))).where(y.isNotNull())
+    size, y_sum, y_squares = (value or 0 for value in labelled.agg(F.count("*"), F.sum(y), F.sum(y * y)).first())
+    holders = F.count("*").cast("double")
+    spread = F.sqrt(holders * (size - holders) * max(0.0, size * y_squares - y_sum**2))
+    strength = F.try_divide(F.abs(F.sum(y) * size - holders * y_sum), spread).alias("strength")
+    cells = melt(labelled, categories, [y], "column_name", "level").where(F.col("level").isNotNull())
+    return cells.groupBy("column_name", "level").agg(F.lit(size).cast("bigint").alias("pairs"), strength)

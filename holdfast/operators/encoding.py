@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import asdict, dataclass, field, replace
+from functools import cached_property, partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType
 
@@ -20,11 +22,17 @@ from holdfast.functions.columns import (
     translate,
 )
 from holdfast.functions.numbers import nan_to_null, parse_decimal
-from holdfast.operators.correlation import correlations
-from holdfast.operators.levels import MOST_INLINE_LEVELS, NULL_LEVEL, first_levels, level_code
+from holdfast.operators.correlation import correlations, level_strengths
+from holdfast.operators.levels import MOST_INLINE_LEVELS, NULL_LEVEL, LevelCodes, all_levels, first_levels
+from holdfast.session import run_concurrently
+from holdfast.sources import files
 
 # The words of two-valued columns and the numbers that they stand for.
 FLAG_VALUES = {"No": 0, "Yes": 1, "Female": 0, "Male": 1}
+FEATURE_LIST = "features.json"
+
+# A column and one of its values.
+Level = tuple[str, str]
 
 
 @dataclass(frozen=True)
@@ -51,75 +59,104 @@ class Recipe:
 
 @dataclass(frozen=True)
 class Encoder:
-    """Fitted levels that turn every column into a number or a boolean, in one projection."""
+    """Fitted levels that turn every column into a number or a boolean.
+
+    Columns may have any number of levels. Large dictionaries of coded columns stay in tables.
+    The levels of one-hot columns are held here, as each names a column of the encoded table.
+    """
 
     recipe: Recipe
     scalars: list[str]
-    codes: dict[str, list[str]]
+    coded: list[str]
     levels: dict[str, list[str]]
+    codes: LevelCodes
 
     @classmethod
     def fit(cls, raw: DataFrame, recipe: Recipe) -> Encoder:
-        """Learn all levels in one scan. A flag column with any other word is coded instead."""
-        one_hot = [name for name in recipe.one_hot if name in raw.columns]
+        """Learn the levels, in one scan unless there are hundreds. A flag column with any other word is coded."""
+        one_hot = {name: named(name).cast("string") for name in recipe.one_hot if name in raw.columns}
         set_aside = {recipe.key, *recipe.ignored, *one_hot}
         texts = columns_of_type(raw, StringType, exclude={*set_aside, recipe.label, *recipe.repairs})
         probes = {f"plain:{name}": named(name).cast("string") for name in (*one_hot, *texts)}
         probes |= {f"coded:{name}": _code_text(name, recipe) for name in texts}
         found = first_levels(raw, probes, MOST_INLINE_LEVELS + 1) if probes else {}
 
-        crowded = sorted({probe.partition(":")[2] for probe, seen in found.items() if len(seen) > MOST_INLINE_LEVELS})
-        if crowded:
-            raise ValueError(
-                f"{', '.join(crowded)}: over {MOST_INLINE_LEVELS} levels are too many to become model inputs; "
-                "ignore such columns in the recipe or code them with LevelCodes first"
-            )
-        plain_flags = {n for n in texts if n in recipe.flags and set(found[f"plain:{n}"]) <= set(FLAG_VALUES)}
-        return cls(
-            recipe,
-            scalars=[name for name in dict.fromkeys([*raw.columns, *recipe.repairs]) if name not in set_aside],
-            codes={name: found[f"coded:{name}"] for name in texts if name not in plain_flags},
-            levels={name: found[f"plain:{name}"] for name in one_hot},
-        )
+        levels = {name: found[f"plain:{name}"] for name in one_hot}
+        levels |= all_levels(raw, {name: one_hot[name] for name in levels if len(levels[name]) > MOST_INLINE_LEVELS})
+        coded = [n for n in texts if n not in recipe.flags or not set(found[f"plain:{n}"]) <= set(FLAG_VALUES)]
+        leading = {_code_slot(place): found[f"coded:{name}"] for place, name in enumerate(coded)}
+        repaired = [name for name, stand_in in recipe.repairs.items() if stand_in in raw.columns]
+        scalars = [name for name in dict.fromkeys([*raw.columns, *repaired]) if name not in set_aside]
+        return cls(recipe, scalars, coded, levels, LevelCodes.completing(leading, _with_code_texts(raw, coded, recipe)))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        self.codes.save(spark, folder)
+        state = {"recipe": asdict(self.recipe), "scalars": self.scalars, "coded": self.coded, "levels": self.levels}
+        files.write_json(spark, f"{folder}/encoder.json", state)
 
     @classmethod
-    def from_state(cls, state: Mapping) -> Encoder:
-        return cls(**{**state, "recipe": Recipe(**state["recipe"])})
+    def load(cls, spark: SparkSession, folder: str) -> Encoder:
+        state = files.read_json(spark, f"{folder}/encoder.json")
+        return cls(**state | {"recipe": Recipe(**state["recipe"])}, codes=LevelCodes.load(spark, folder))
+
+    @cached_property
+    def indicators(self) -> dict[str, Level]:
+        """One indicator per level of a one-hot column, bar the first, which the others imply."""
+        return {f"{name}_{level}": (name, level) for name, levels in self.levels.items() for level in levels[1:]}
+
+    def with_codes(self, raw: DataFrame) -> DataFrame:
+        """The raw rows with the helper columns that ``scalar_columns`` refer to."""
+        return self.codes.encode(_with_code_texts(raw, self.coded, self.recipe))
 
     def scalar_columns(self, raw: DataFrame) -> dict[str, Column]:
         """The columns that keep their name. The label may be absent, as it is when scoring."""
         wanted = [name for name in self.scalars if name != self.recipe.label or name in raw.columns]
         return {name: self._scalar(raw, name) for name in wanted}
 
-    def indicator_columns(self) -> dict[str, Column]:
-        """One boolean per level of a one-hot column, bar the first, which the others imply."""
-        return {
-            f"{name}_{level}": named(name).cast("string").eqNullSafe(level)
-            for name, levels in self.levels.items()
-            for level in levels[1:]
-        }
-
     def transform(self, raw: DataFrame) -> DataFrame:
-        return raw.select(self.recipe.key, *aliased(self.scalar_columns(raw) | self.indicator_columns()))
+        indicators = {name: _is_any_of([level]) for name, level in self.indicators.items()}
+        return self.with_codes(raw).select(self.recipe.key, *aliased(self.scalar_columns(raw) | indicators))
+
+    def transform_to_lists(self, raw: DataFrame) -> DataFrame:
+        """The fitted rows with the sorted names of their true ``indicators`` in place of a column for each."""
+        texts = {name: named(name).cast("string") for name, levels in self.levels.items() if levels}
+        names = [F.when(text != self.levels[n][0], F.concat(F.lit(f"{n}_"), text)) for n, text in texts.items()]
+        indicators = F.sort_array(F.array_compact(F.array(*names).cast("array<string>"))).alias("indicators")
+        return self.with_codes(raw).select(self.recipe.key, *aliased(self.scalar_columns(raw)), indicators)
 
     def _scalar(self, raw: DataFrame, name: str) -> Column:
         if name in self.recipe.repairs:
-            stand_in = nan_to_null(named(self.recipe.repairs[name]).cast("double"))
-            return F.coalesce(parse_decimal(named(name).cast("string")), stand_in) if name in raw.columns else stand_in
-        if name in self.codes:
-            return level_code(_code_text(name, self.recipe), self.codes[name])
+            own, stand_in = (named(n) if n in raw.columns else F.lit(None) for n in (name, self.recipe.repairs[name]))
+            return F.coalesce(parse_decimal(own.cast("string")), nan_to_null(stand_in.try_cast("double")))
+        if name in self.coded:
+            return F.col(_code_slot(self.coded.index(name)))
         data_type = raw.schema[name].dataType
         if isinstance(data_type, StringType):
             return translate(named(name), FLAG_VALUES)
         return nan_to_null(named(name)) if isinstance(data_type, (DoubleType, FloatType)) else named(name)
 
 
+def _code_slot(place: int) -> str:
+    return f"_coded_{place}"
+
+
 def _code_text(name: str, recipe: Recipe) -> Column:
     """The text by which a coded column is sorted: flag words count as their digits."""
     digits = [translate(named(name), FLAG_VALUES).cast("string")] if name in recipe.flags else []
     return F.coalesce(*digits, named(name), F.lit(NULL_LEVEL))
 
 
+def _with_code_texts(raw: DataFrame, coded: Sequence[str], recipe: Recipe) -> DataFrame:
+    return raw.withColumns({_code_slot(place): _code_text(name, recipe) for place, name in enumerate(coded)})
+
+
+def _is_any_of(levels: Sequence[Level]) -> Column:
+    by_column = defaultdict(list)
+    for name, level in levels:
+        by_column[name].append(level)
+    return any_of(named(name).cast("string").isin(wanted) for name, wanted in by_column.items()).eqNullSafe(True)
+
+
 @dataclass(frozen=True)
 class FeatureBuilder:
     """An encoder and the encoded columns worth training on, strongest first if ``is_ranked``."""
@@ -133,22 +170,28 @@ class FeatureBuilder:
 
     @classmethod
     def fit(cls, raw: DataFrame, recipe: Recipe) -> FeatureBuilder:
-        """Keep the columns that correlate with the label, or all of them if none does."""
+        """Keep the columns that correlate with the label, or all of them if none does.
+
+        Indicators are judged by grouped counts, so only those that are kept ever become columns.
+        """
         require_columns(raw, recipe.key, recipe.label)
         encoder = Encoder.fit(raw, recipe)
-        candidates = _candidates(encoder, raw)
-        label = candidates.pop(recipe.label)
-        slots = {name: f"candidate_{index}" for index, name in enumerate(candidates)}
-        encoded = raw.select(label.alias("label"), *[candidates[name].alias(slot) for name, slot in slots.items()])
-        scores = correlations(encoded, {name: (slot, "label") for name, slot in slots.items()}).collect()
-        strengths = {row.pair: abs(row.correlation) for row in scores if row.correlation is not None}
-        strong = [name for name, strength in strengths.items() if strength > recipe.min_correlation]
-        strong.sort(key=lambda name: (-round(strengths[name], 12), name))
-        return cls(encoder, strong or list(candidates), is_ranked=bool(strong))
+        (indicators, flags), scalars = _regrouped(encoder), encoder.scalar_columns(raw)
+        rows = encoder.with_codes(raw).withColumn("_target", scalars.pop(recipe.label))
+        numbers = scalars | {name: _is_any_of(levels) for name, levels in flags.items()}
+        searches = [partial(_strong_numbers, rows, numbers, recipe), partial(_strong_levels, rows, indicators, recipe)]
+        of_numbers, of_levels = run_concurrently(raw.sparkSession, searches)
+        strengths = of_numbers | of_levels
+        strong = sorted(strengths, key=lambda name: (-round(strengths[name], 12), name))
+        return cls(encoder, strong or list(scalars | indicators | flags), is_ranked=bool(strong))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        self.encoder.save(spark, folder)
+        files.write_json(spark, f"{folder}/{FEATURE_LIST}", {"kept": self.kept, "is_ranked": self.is_ranked})
 
     @classmethod
-    def from_state(cls, state: Mapping) -> FeatureBuilder:
-        return cls(**{**state, "encoder": Encoder.from_state(state["encoder"])})
+    def load(cls, spark: SparkSession, folder: str) -> FeatureBuilder:
+        return cls(Encoder.load(spark, folder), **files.read_json(spark, f"{folder}/{FEATURE_LIST}"))
 
     @property
     def feature_names(self) -> list[str]:
@@ -158,24 +201,51 @@ class FeatureBuilder:
         return replace(self, kept=[name for final, name in zip(self.feature_names, self.kept) if final not in features])
 
     def feature_columns(self, raw: DataFrame) -> dict[str, Column]:
-        candidates = _candidates(self.encoder, raw)
-        return {final: candidates[name] for final, name in zip(self.feature_names, self.kept)}
+        """The features by their final names, as columns of ``encoder.with_codes(raw)``."""
+        (indicators, flags), scalars = _regrouped(self.encoder), self.encoder.scalar_columns(raw)
+
+        def column(name: str) -> Column:
+            if name in flags:
+                return _is_any_of(flags[name]).cast("int")
+            return _is_any_of([indicators[name]]) if name in indicators else scalars[name]
+
+        return dict(zip(self.feature_names, map(column, self.kept)))
 
     def transform(self, raw: DataFrame) -> DataFrame:
         """The feature table: the key, the features by rank, and the label last."""
         recipe = self.encoder.recipe
         label = {recipe.label: self.encoder.scalar_columns(raw)[recipe.label]}
-        return raw.select(recipe.key, *aliased(self.feature_columns(raw) | label))
+        return self.encoder.with_codes(raw).select(recipe.key, *aliased(self.feature_columns(raw) | label))
 
 
-def _candidates(encoder: Encoder, raw: DataFrame) -> dict[str, Column]:
-    """The encoded columns, with indicators that all say the same thing merged into one flag."""
-    indicators, flags = encoder.indicator_columns(), {}
+def _regrouped(encoder: Encoder) -> tuple[dict[str, Level], dict[str, list[Level]]]:
+    """The indicators that stay as they are, and the flags that replace those which all say the same thing."""
+    indicators, flags = dict(encoder.indicators), {}
     for merged, fragments in encoder.recipe.merges.items():
         parts = [indicators.pop(name) for name in list(indicators) if any(part in name for part in fragments)]
         if parts:
-            flags[merged] = any_of(parts).cast("int")
+            flags[merged] = parts
     for old, new in encoder.recipe.renames.items():
         if old in indicators:
-            flags[new] = indicators.pop(old).cast("int")
-    return encoder.scalar_columns(raw) | indicators | flags
+            flags[new] = [indicators.pop(old)]
+    return indicators, flags
+
+
+def _strong_numbers(rows: DataFrame, numbers: Mapping[str, Column], recipe: Recipe) -> dict[str, float]:
+    if not numbers:
+        return {}
+    slots = {name: f"candidate_{index}" for index, name in enumerate(numbers)}
+    encoded = rows.select("_target", *[numbers[name].alias(slot) for name, slot in slots.items()])
+    scores = correlations(encoded, {name: (slot, "_target") for name, slot in slots.items()})
+    strength = F.abs("correlation")
+    return dict(scores.where(strength > recipe.min_correlation).select("pair", strength).collect())
+
+
+def _strong_levels(rows: DataFrame, indicators: Mapping[str, Level], recipe: Recipe) -> dict[str, float]:
+    if not indicators:
+        return {}
+    names = {level: name for name, level in indicators.items()}
+    categories = {column: named(column).cast("string") for column in dict(indicators.values())}
+    strong = level_strengths(rows, "_target", categories).where(F.col("strength") > recipe.min_correlation)
+    found = {(row.column_name, row.level): row.strength for row in strong.collect()}
+    return {names[level]: strength for level, strength in found.items() if level in names}

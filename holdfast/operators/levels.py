@@ -48,6 +48,14 @@ def first_levels(rows: DataFrame, columns: Mapping[str, Column], how_many: int)
     return levels
 
 
+def all_levels(rows: DataFrame, columns: Mapping[str, Column]) -> dict[str, list[str]]:
+    """Each column's non-null levels in code point order, for when every one of them is to name a column."""
+    levels: dict[str, list[str]] = {name: [] for name in columns}
+    for name, level in sorted(_distinct_levels(rows, columns).collect()) if columns else ():
+        levels[name].append(level)
+    return levels
+
+
 def _distinct_levels(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     return melt(rows, columns, name="column_name", value="level").where(F.col("level").isNotNull()).distinct()
 
@@ -77,8 +85,15 @@ class LevelCodes:
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str], most_inline: int = MOST_INLINE_LEVELS) -> LevelCodes:
         found = first_levels(rows, {name: named(name) for name in columns}, most_inline + 1)
+        return cls.completing(found, rows, most_inline)
+
+    @classmethod
+    def completing(
+        cls, found: Mapping[str, list[str]], rows: DataFrame, most_inline: int = MOST_INLINE_LEVELS
+    ) -> LevelCodes:
+        """Go on from ``first_levels``: only columns with over ``most_inline`` of them are read again."""
         inline = {name: levels for name, levels in found.items() if len(levels) <= most_inline}
-        joined = [name for name in columns if name not in inline]
+        joined = [name for name in found if name not in inline]
         if not joined:
             return cls(inline, [], None)
         levels = _distinct_levels(rows, {name: named(name) for name in joined})

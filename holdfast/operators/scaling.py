@@ -14,6 +14,8 @@ from holdfast.functions.numbers import finite
 from holdfast.sources import files
 
 _KEPT_BITS = 40
+# Values so large that their squares overflow are measured after multiplying them by this.
+_SHRINK = 2.0**-600
 
 
 @dataclass(frozen=True)
@@ -32,6 +34,8 @@ class Scaler:
             .agg(
                 F.avg("value").alias("mean"),
                 F.stddev_pop("value").alias("deviation"),
+                F.avg(F.col("value") * _SHRINK).alias("shrunk_mean"),
+                F.stddev_pop(F.col("value") * _SHRINK).alias("shrunk_deviation"),
                 F.min("value").alias("low"),
                 F.max("value").alias("high"),
             )
@@ -62,7 +66,11 @@ class Scaler:
 
 def _moments(summary: Row) -> tuple[float | None, float]:
     """Drop the last bits, which vary with the order of summation, so that refits agree exactly."""
-    if summary.low == summary.high or not 0 < summary.deviation < math.inf:
+    if summary.low == summary.high:
         return summary.low, 1.0
+    if not math.isfinite(summary.mean + summary.deviation):
+        return summary.shrunk_mean / _SHRINK, summary.shrunk_deviation / _SHRINK
+    if summary.deviation == 0:
+        return summary.mean, 1.0
     grain = math.ldexp(1.0, math.frexp(summary.deviation)[1] - _KEPT_BITS)
     return round(summary.mean / grain) * grain, round(summary.deviation / grain) * grain

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import logging
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from holdfast.operators.encoding import Encoder, FeatureBuilder, Recipe
 from holdfast.operators.sampling import class_quotas, class_sizes, is_drawn
 from holdfast.operators.scaling import Scaler
 from holdfast.operators.training_rows import is_trainable, stack_for_training, synthetic_minority
-from holdfast.session import run_concurrently
+from holdfast.session import run_concurrently, written_out
 from holdfast.sources import files
 from holdfast.sources.billing_export import billing_schema, parse_lines
 from holdfast.sources.datasets import write_dataset
@@ -39,7 +39,7 @@ def ingest_export(lines: DataFrame, folder: str, key: str = "line_id") -> DataFr
 
 def write_encoded(raw: DataFrame, encoder: Encoder, folder: str, file_format: str = "parquet") -> DataFrame:
     """Replace the encoded table and save the levels and codes that made it."""
-    files.write_json(raw.sparkSession, f"{folder}/encoder.json", asdict(encoder))
+    encoder.save(raw.sparkSession, folder)
     return write_dataset(encoder.transform(raw), f"{folder}/encoded", file_format)
 
 
@@ -61,22 +61,28 @@ class FeatureTable:
     def build(
         cls, raw: DataFrame, folder: str, recipe: Recipe = Recipe(), file_format: str = "parquet"
     ) -> FeatureTable:
-        """Encode a raw table and select its features, replacing both tables and the fitted state."""
+        """Encode a raw table and select its features, replacing both tables and the fitted state.
+
+        A table without the recipe's key gets one. It is stored first, so that every scan sees the same keys.
+        """
+        require_columns(raw, recipe.label)
+        if recipe.key not in raw.columns:
+            raw = written_out(raw.select(F.monotonically_increasing_id().alias(recipe.key), "*"))
         spark, builder = raw.sparkSession, FeatureBuilder.fit(raw, recipe)
         rows, _ = run_concurrently(
             spark,
             [
                 lambda: write_dataset(builder.transform(raw), f"{folder}/features", file_format),
-                lambda: write_encoded(raw, builder.encoder, folder, file_format),
+                lambda: write_dataset(builder.encoder.transform(raw), f"{folder}/encoded", file_format),
             ],
         )
-        files.write_json(spark, f"{folder}/features.json", asdict(builder))
+        builder.save(spark, folder)
         return cls(rows, recipe.label, [recipe.key], builder)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> FeatureTable:
         """What ``build`` wrote to a folder as Parquet."""
-        builder = FeatureBuilder.from_state(files.read_json(spark, f"{folder}/features.json"))
+        builder = FeatureBuilder.load(spark, folder)
         recipe = builder.encoder.recipe
         return cls(spark.read.parquet(f"{folder}/features"), recipe.label, [recipe.key], builder)
 
@@ -103,7 +109,8 @@ class FeatureTable:
         return FeatureTable(stacked, self.label, ["origin", *self.keys], self.builder and self.builder.without(lost))
 
     def split(self, test_share: float = TEST_SHARE) -> Split:
-        usable = self.usable()
+        """The usable rows are stored once, as the steps that follow read them several times."""
+        usable = written_out(self.usable())
         sizes = class_sizes(usable, self.label)
         quotas = class_quotas(sizes, test_share)
         is_test = is_drawn(usable, self.label, self.keys, quotas, "split")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.functions.columns import melt, named, names_where, stack_tables, translate
+from holdfast.functions.columns import melt, named, stack_tables, translate
 from holdfast.operators.correlation import label_strengths
 from holdfast.operators.encoding import Encoder, Recipe
 from holdfast.operators.levels import LevelCodes, level_counts, null_as_level
@@ -26,10 +26,8 @@ def build_encoded_table(
     """Write the subscribers with every column as a number; the result lists each row's true indicators."""
     raw = read_table(spark, data_dir, "subscribers")
     encoder = Encoder.fit(raw, Recipe())
-    encoded = write_encoded(raw, encoder, output_folder(spark, output_dir), file_format)
-    stored_as = zip(encoder.indicator_columns(), encoded.columns[1 + len(encoder.scalars) :])
-    indicators = names_where({name: named(column) for name, column in sorted(stored_as)})
-    return encoded.select(KEY, *encoder.scalars, indicators.alias("indicators"))
+    write_encoded(raw, encoder, output_folder(spark, output_dir), file_format)
+    return encoder.transform_to_lists(raw)
 
 
 def build_feature_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -34,14 +34,32 @@ def test_all_features_are_kept_if_none_correlates(spark):
     assert (builder.kept, builder.is_ranked) == (["b", "a"], False)
 
 
-def test_absent_label_colliding_names_and_endless_levels_are_refused(spark):
+def test_an_absent_label_and_colliding_names_are_refused(spark):
     raw = frame(spark, "id int, c string, y string", [(1, "a", "No"), (2, "x y", "Yes"), (3, "x_y", "Yes")])
     with pytest.raises(ValueError, match="absent: y"):
         FeatureBuilder.fit(raw.drop("y"), RECIPE)
     with pytest.raises(ValueError, match="collide"):
         FeatureBuilder.fit(raw, RECIPE)
-    with pytest.raises(ValueError, match="too many"):
-        Encoder.fit(spark.range(2_000).withColumn("c", F.col("id").cast("string")), RECIPE)
+
+
+def test_two_thousand_levels_in_a_one_hot_and_a_flag_column(spark, tmp_path):
+    junk = [(at, f"j{at:04}", f"g{at:04}", "No") for at in range(2_000)]
+    rows = junk + [(at, "x y", "Male", "Yes") for at in range(2_000, 2_500)] + [(2_500, None, None, None)]
+    raw = frame(spark, "id int, c string, gender string, y string", rows).coalesce(1)
+    codes = {"Male": 0, None: 2_001} | {gender: at + 1 for at, _, gender, _ in junk}
+
+    table = FeatureTable.build(raw, str(tmp_path), RECIPE)
+    expected = [(at, c == "x y", codes[gender], {"No": 0, "Yes": 1}.get(y)) for at, c, gender, y in rows]
+    assert table.rows.columns == ["id", "c_x_y", "gender", "y"]
+    assert_same(table.rows, expected)
+    builder = FeatureTable.load(spark, str(tmp_path)).builder
+    assert_same(builder.transform(raw), expected)
+
+    wide = spark.read.parquet(f"{tmp_path}/encoded")
+    assert len(wide.columns) == 3 + 2_000
+    assert_same(wide.where("c_j1999").select("id", "gender"), [(1_999, 2_000)])
+    listed = builder.encoder.transform_to_lists(raw).select("id", "indicators")
+    assert_same(listed, [(at, [f"c_{c}"] if at and c else []) for at, c, _, _ in rows])
 
 
 def test_saved_encoders_rebuild_the_stored_feature_table(spark, odd_data, tmp_path):
@@ -74,6 +92,11 @@ def test_scaler_uses_the_population_deviation(spark):
     assert_same(scaled, [(-(1.5**0.5), None), (0.0, None), (1.5**0.5, None)])
 
 
+def test_values_whose_squares_overflow_are_still_standardised(spark):
+    rows = frame(spark, "x double", [(1e300,), (3e300,)])
+    assert_same(rows.select(Scaler.fit(rows, ["x"]).scaled("x")), [(-1.0,), (1.0,)])
+
+
 def test_a_constant_stays_constant_across_partitions(spark):
     rows = spark.range(0, 1_001, 1, 7).withColumn("x", F.lit(0.1))
     assert Scaler.fit(rows, ["x"]) == Scaler({"x": 0.1}, {"x": 1.0})
