@@ -12,9 +12,9 @@ from holdfast.functions.times import utc_week
 from holdfast.operators.quality import duplicate_groups, missing_cells, numeric_profile, quality_checks
 from holdfast.plans.reports import Reporter
 from holdfast.session import output_folder, run_concurrently, small_frame
-from holdfast.sources.datasets import read_guarded
+from holdfast.sources.datasets import GuardedRead, read_guarded
 from holdfast.sources.tables import guard_table, read_table
-from holdfast.telecom import CONTINUOUS_FEATURES, FEATURES, KEY, LABEL
+from holdfast.telecom import CATEGORY_COLUMNS, CONTINUOUS_FEATURES, FEATURES, KEY, LABEL
 
 _PROFILED_TABLES = ("subscribers", "production_records")
 
@@ -67,6 +67,21 @@ def drift_report(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return small_frame(spark, [report], schema)
 
 
+def cohort_drift_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write a report on which raw columns, text included, set subscribers of up to a year apart from the others."""
+    raw, is_recent = read_table(spark, data_dir, "subscribers"), (F.col("tenure") <= 12).eqNullSafe(True)
+    columns = [*CATEGORY_COLUMNS, LABEL, "senior_citizen", "monthly_charges"]
+    cohorts = [raw.where(belongs).select(*columns) for belongs in (~is_recent, is_recent)]
+    reporter = Reporter(spark, output_folder(spark, output_dir))
+    report = reporter.drift(*[GuardedRead(rows, rows.count()) for rows in cohorts])
+    if report["status"] != "completed":
+        raise RuntimeError(report["reason"])
+    records = [report | verdict | {"distance": verdict["score"]} for verdict in report["columns"]]
+    schema = """column_name string, missing_cells bigint, distance double, statistic double, p_value double,
+        drifted boolean, drift_share double, drift_detected boolean"""
+    return small_frame(spark, records, schema)
+
+
 def monitoring_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the combined summary with its alert, for production as it is and for a service without data yet."""
     folder, baseline = output_folder(spark, output_dir), guard_table(spark, data_dir, "feature_baseline")
