@@ -16,13 +16,21 @@ from pyspark.sql import DataFrame, SparkSession
 from holdfast import queries
 from holdfast.models.candidates import STANDARD_CANDIDATES, Candidates
 from holdfast.models.registry import ModelRegistry
+from holdfast.operators.encoding import Recipe
 from holdfast.operators.run_history import ARCHIVED, PRODUCTION, STAGING
 from holdfast.operators.stability import PSI_THRESHOLD
 from holdfast.plans import lifecycle
 from holdfast.plans.preprocessing import FeatureTable, ingest_export
 from holdfast.plans.reports import Reporter
 from holdfast.plans.requests import predict_batches
-from holdfast.plans.training import COMBINED, FEATURES_ONLY, TrainingJob, evaluate_production, retraining_table
+from holdfast.plans.training import (
+    COMBINED,
+    FEATURES_ONLY,
+    TrainingJob,
+    evaluate_production,
+    retraining_table,
+    train_from_csv,
+)
 from holdfast.session import build_session
 from holdfast.sources.billing_export import read_lines
 from holdfast.sources.datasets import read_dataset, read_guarded, write_dataset
@@ -97,6 +105,12 @@ def train(spark: SparkSession, args: Namespace) -> dict:
     return asdict(job.run(FeatureTable.build(read_dataset(spark, args.raw), args.output)).registration)
 
 
+def train_csv(spark: SparkSession, args: Namespace) -> dict:
+    """Train one classifier from a plain CSV, whose types are inferred and which needs no key."""
+    summary = train_from_csv(spark, args.raw, args.output, Recipe(label=args.target))
+    return {"features": [row.asDict() for row in summary.collect()]}
+
+
 def retrain(spark: SparkSession, args: Namespace) -> dict:
     """Compare the classifiers again, with or without production records, and add the best to a stage."""
     job = TrainingJob(ModelRegistry(spark, args.registry), args.output, args.stage, _chosen(args))
@@ -154,6 +168,7 @@ _COMMANDS = {
     features: "raw output format",
     snapshot: "dataset store name",
     train: "raw registry output candidates",
+    train_csv: "raw output target",
     retrain: "mode raw baseline? production? registry output stage candidates",
     first_model: "store digest registry output candidates",
     weekly: "raw production registry output threshold stage candidates",

@@ -51,6 +51,10 @@ class Examples:
     cores: int
     turns: Semaphore
 
+    @property
+    def size(self) -> int:
+        return sum(self.counts.values())
+
     @property
     def folds(self) -> list[int]:
         return sorted({fold for fold, _ in self.counts})

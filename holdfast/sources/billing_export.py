@@ -11,11 +11,9 @@ from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 from holdfast.functions.numbers import parse_decimal, parse_integer
 from holdfast.operators.ordering import OrderedRows, total
 from holdfast.sources import files
+from holdfast.sources.datasets import NULL_TOKENS
 from holdfast.sources.tables import SCHEMAS
 
-# Field values that stand for a missing value.
-NULL_TOKENS = ("", "NA", "N/A", "n/a", "#N/A", "NULL", "null", "NaN", "nan", "None")
-
 # Possessive quantifiers keep matching linear and off the stack, however long a line is.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 _LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"

@@ -3,20 +3,31 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
 from enum import Enum
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from holdfast.functions.columns import named
+from holdfast.functions.numbers import DECIMAL, finite
 from holdfast.sources import files
 
 logger = logging.getLogger(__name__)
 
 SPARK_FAILURES = (PySparkException, Py4JJavaError)
 
+# Field values that stand for a missing value.
+NULL_TOKENS = ("", "NA", "N/A", "n/a", "#N/A", "NULL", "null", "NaN", "nan", "None")
+
+# The types that text may be found to hold, in order of preference, and how their values look.
+_NUMBERS = {"int": "[+-]?[0-9]+", "bigint": "[+-]?[0-9]+", "double": DECIMAL}
+_FURTHER_TYPES = {"boolean": "(?i)true|false", "date": r"\d{4}-\d\d-\d\d", "timestamp": r"\d{4}-\d\d-\d\d[T ].+"}
+
 _CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
@@ -59,21 +70,39 @@ def write_dataset(rows: DataFrame, path: str, file_format: str = "parquet") -> D
     return rows.sparkSession.read.load(path, file_format, rows.schema, **options)
 
 
-def read_dataset(
-    spark: SparkSession, path: str, schema: str | StructType | None = None, multi_line: bool = False
-) -> DataFrame:
+def read_dataset(spark: SparkSession, path: str, schema: str | StructType | None = None) -> DataFrame:
     """A file or folder of Parquet, or else of CSV with headers. Without a schema, types are inferred."""
     if not files.exists(spark, path):
         raise FileNotFoundError(f"no dataset at {path}")
-    reader = spark.read.option("ignoreCorruptFiles", False)
     if _holds_parquet(spark, path):
-        return reader.load(path, "parquet", schema)
-    return reader.csv(path, schema, inferSchema=schema is None, multiLine=multi_line, **_CSV_DIALECT)
+        return spark.read.option("ignoreCorruptFiles", False).load(path, "parquet", schema)
+    rows = _read_csv(spark, path, schema)
+    return rows if schema else with_inferred_types(rows, _NUMBERS | _FURTHER_TYPES)
+
+
+def read_plain_csv(spark: SparkSession, path: str) -> DataFrame:
+    """CSV with headers, in which a column is numeric if all its values are numbers, and otherwise text."""
+    if not files.exists(spark, path):
+        raise FileNotFoundError(f"no dataset at {path}")
+    return with_inferred_types(_read_csv(spark, path), _NUMBERS)
+
 
+def with_inferred_types(texts: DataFrame, patterns: Mapping[str, str]) -> DataFrame:
+    """Turn ``NULL_TOKENS`` into nulls, then give each column the first type that fits all its other values."""
+    cells = {name: F.when(~named(name).isin(*NULL_TOKENS), named(name)) for name in texts.columns}
 
-def read_guarded(
-    spark: SparkSession, path: str, schema: str | StructType | None = None, multi_line: bool = False
-) -> GuardedRead:
+    def first_fit(cell: Column) -> Column:
+        def misfits(kind: str) -> Column:
+            value = finite(cell.try_cast(kind)) if kind == "double" else cell.try_cast(kind)
+            return F.count_if(cell.isNotNull() & ~(cell.rlike(rf"\A *(?:{patterns[kind]}) *\z") & value.isNotNull()))
+
+        return F.coalesce(*[F.when(misfits(kind) == 0, kind) for kind in patterns], F.lit("string"))
+
+    kinds = texts.agg(*map(first_fit, cells.values())).first() if cells else ()
+    return texts.select(*[cell.try_cast(kind).alias(name) for (name, cell), kind in zip(cells.items(), kinds)])
+
+
+def read_guarded(spark: SparkSession, path: str, schema: str | StructType | None = None) -> GuardedRead:
     """Read as ``read_dataset`` does, telling the ways in which an input can be unusable apart."""
     try:
         if not files.exists(spark, path):
@@ -82,7 +111,7 @@ def read_guarded(
             return GuardedRead(problem=Problem.NO_BYTES)
         if not _holds_parquet(spark, path) and not spark.read.option("ignoreCorruptFiles", False).csv(path).columns:
             return GuardedRead(problem=Problem.NO_COLUMNS)
-        rows = read_dataset(spark, path, schema, multi_line)
+        rows = read_dataset(spark, path, schema)
         num_rows = rows.count()
     except SPARK_FAILURES as failure:
         logger.warning("cannot read %s: %s", path, failure)
@@ -98,5 +127,12 @@ def read_if_any(spark: SparkSession, path: str, schema: str | StructType | None
     return None if found.problem else found.rows
 
 
+def _read_csv(spark: SparkSession, path: str, schema: str | StructType | None = None) -> DataFrame:
+    """Files whose records span lines cannot be split among tasks, so they are read that way only if they must be."""
+    lines = spark.read.option("ignoreCorruptFiles", False).text(path).select("value")
+    spans_lines = not lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
+    return spark.read.option("ignoreCorruptFiles", False).csv(path, schema, multiLine=spans_lines, **_CSV_DIALECT)
+
+
 def _holds_parquet(spark: SparkSession, path: str) -> bool:
     return (files.first_data_file(spark, path) or "").endswith(".parquet")
