@@ -98,7 +98,7 @@ class Forest(Candidate):
 
 @dataclass(frozen=True)
 class Boosting(Candidate):
-    """Boosted trees on log loss, added until one cuts the held-out loss by less than ``tolerance`` of it."""
+    """Boosted trees on log loss, added until the held-out loss stops falling by more than rounding error."""
 
     name: ClassVar[str] = "boosting"
     max_trees: int = 500
@@ -107,7 +107,7 @@ class Boosting(Candidate):
     bins: int = 255
     fewest_leaf_rows: int = 20
     held_out_share: float = 0.1
-    tolerance: float = 1e-3
+    tolerance: float = 1e-12
     seed: int = SEED
 
     def fit(self, examples: DataFrame, sizes: Mapping[int, int]) -> Classifier:
@@ -129,8 +129,8 @@ class Boosting(Candidate):
 class NeuralNetwork(Candidate):
     """A feed-forward network with MLlib's sigmoid units and L-BFGS.
 
-    Left alone, L-BFGS spends all its iterations memorising the rows. It therefore runs in short
-    stretches and stops after one that cuts the loss by less than ``tolerance`` per iteration.
+    Left alone, L-BFGS spends all its iterations memorising the rows. It therefore stops once twenty
+    of them together cut the loss by less than the share ``tolerance`` of what it was at the start.
     Every iteration is a full pass, so a large set takes its starting weights from a small part.
     """
 
@@ -138,26 +138,20 @@ class NeuralNetwork(Candidate):
     fewest_rows_per_task: ClassVar[int] = 5_000
     hidden_layers: tuple[int, ...] = (64, 32)
     max_iterations: int = 1_000
-    stretch: int = 10
-    tolerance: float = 1e-4
+    tolerance: float = 4e-3
     warm_up_rows: int = 5_000
+    warm_up_iterations: int = 20
     seed: int = SEED
 
     def fit(self, examples: DataFrame, sizes: Mapping[int, int]) -> Classifier:
         width = examples.schema["features"].metadata["ml_attr"]["num_attrs"]
         network = MultilayerPerceptronClassifier(layers=[width, *self.hidden_layers, 2], seed=self.seed)
         share = self.warm_up_rows / sum(sizes.values())
-        warm_up = min(2 * self.stretch, self.max_iterations // 2) if share < 0.5 else 0
+        warm_up = min(self.warm_up_iterations, self.max_iterations // 2) if share < 0.5 else 0
         if warm_up:
             part = examples.where(random_fraction("warm-up", "example_id", seed=self.seed) < share)
             network.setInitialWeights(network.setMaxIter(warm_up).fit(part.hint("rebalance", "example_id")).weights)
-        for done in range(warm_up, self.max_iterations, self.stretch):
-            model = network.setMaxIter(min(self.stretch, self.max_iterations - done)).fit(examples)
-            losses = model.summary().objectiveHistory
-            if losses[0] - losses[-1] < self.tolerance * self.stretch:
-                break
-            network.setInitialWeights(model.weights)
-        return model
+        return network.setMaxIter(self.max_iterations - warm_up).setTol(self.tolerance).fit(examples)
 
 
 Candidates = Sequence[Candidate]
