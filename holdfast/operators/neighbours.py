@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.functions.draws import random_fraction
+from holdfast.functions.draws import random_bits, random_fraction
 from holdfast.kernels.space import Tree, home_leaves, leaves_in_reach, nearest, neighbour_lists, split_space, to_matrix
 from holdfast.operators.skew import salted_join
 from holdfast.session import checkpointed
@@ -23,6 +23,8 @@ from holdfast.session import checkpointed
 CELL_ROWS = 25_000
 APPROXIMATE_REACH = 0.5
 
+# Even a small table is cut up, so that the search behaves alike at every size.
+_FEWEST_CELLS = 4
 # The borders come from a sample of about _MOST_CELLS * _SAMPLED_PER_CELL points at the most.
 _MOST_CELLS = 65_536
 _SAMPLED_PER_CELL = 32
@@ -46,7 +48,7 @@ def nearest_neighbours(points: DataFrame, k: int = 5, reach: float = 1.0, cell_r
     tree = _cut_into_cells(searched, size, cell_rows, k)
     lists = _search_own_cell(searched, tree, k, reach)
     if not isinstance(tree, int):
-        lists = _improve_from_other_cells(checkpointed(lists), k)
+        lists = _improve_from_other_cells(checkpointed(lists), k, cell_rows)
     lists = lists.select("id", "neighbours")
     if most_copies == k + 1:
         lists = lists.unionByName(_link_surplus_copies(points, leading, k))
@@ -58,9 +60,9 @@ def nearest_neighbours(points: DataFrame, k: int = 5, reach: float = 1.0, cell_r
 
 
 def _cut_into_cells(points: DataFrame, size: int, cell_rows: int, k: int) -> Tree:
-    if size <= cell_rows:
+    if size <= k + 1:
         return 0
-    cell_rows = max(cell_rows, size // _MOST_CELLS)
+    cell_rows = max(min(cell_rows, size // _FEWEST_CELLS), size // _MOST_CELLS, k + 1)
     share = min(1.0, _SAMPLED_PER_CELL / cell_rows)
     sample = points.where(random_fraction("cells", "id") < share).toArrow().sort_by("id")
     return split_space(to_matrix(sample["point"]), round(cell_rows * share), min(k + 1, _SAMPLED_PER_CELL // 4))
@@ -95,16 +97,23 @@ def _search_own_cell(points: DataFrame, tree: Tree, k: int, reach: float) -> Dat
     return cells.applyInArrow(search, f"{located}, {_NEIGHBOURS}, visits array<int>")
 
 
-def _improve_from_other_cells(searched: DataFrame, k: int) -> DataFrame:
+def _improve_from_other_cells(searched: DataFrame, k: int, party_rows: int) -> DataFrame:
+    """Visitors come in parties of about ``party_rows`` at most, and each party meets a copy of the cell."""
+
     def search(cell: pa.Table) -> pa.Table:
         cell = cell.sort_by("id")
         ids, matrix, is_visitor = cell["id"].to_numpy(), to_matrix(cell["point"]), cell["is_visitor"].to_numpy()
         found, distances = nearest(matrix[is_visitor], matrix[~is_visitor], k)
         return pa.table({"id": ids[is_visitor], "neighbours": neighbour_lists(ids[~is_visitor][found], distances)})
 
-    residents = searched.select("id", "point", "cell", F.lit(False).alias("is_visitor"))
     visitors = searched.select("id", "point", F.explode("visits").alias("cell"), F.lit(True).alias("is_visitor"))
-    abroad = residents.unionByName(visitors).groupBy("cell").applyInArrow(search, f"id bigint, {_NEIGHBOURS}")
+    residents = searched.select("id", "point", "cell", F.lit(False).alias("is_visitor"))
+    # One row per visited cell is broadcast.
+    parties = F.broadcast(visitors.groupBy("cell").agg(F.ceil(F.count("*") / party_rows).alias("parties")))
+    visitors = visitors.join(parties, "cell").withColumn("party", random_bits("party", "id") % F.col("parties"))
+    every_party = F.explode(F.sequence(F.lit(0), F.col("parties") - 1))
+    residents = residents.join(parties, "cell").withColumn("party", every_party)
+    abroad = residents.unionByName(visitors).groupBy("cell", "party").applyInArrow(search, f"id bigint, {_NEIGHBOURS}")
     # A row has one list of k per cell that it visited.
     closest = F.slice(F.sort_array(F.flatten(F.collect_list("neighbours"))), 1, k)
     return searched.select("id", "neighbours").unionByName(abroad).groupBy("id").agg(closest.alias("neighbours"))
