@@ -25,7 +25,7 @@ def replay_groups(events: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if outcome == APPLIED:
                 _apply(event, accounts, holders)
             outcomes.append(outcome)
-        judged = pa.record_batch({"change_id": batch["change_id"], "outcome": pa.array(outcomes, pa.string())})
+        judged = batch.select(["at", "change_id"]).append_column("outcome", pa.array(outcomes, pa.string()))
         yield judged.filter(pc.not_equal(batch["change_type"], EXISTING))
 
 
@@ -36,10 +36,10 @@ def _objection(event: dict, accounts: dict, holders: Counter) -> str | None:
     if kind != "insert" and contacts is None:
         return "not_found"
     for field in UNIQUE_FIELDS:
-        value = event[field]
+        value, clash = event[field], f"{field}_taken"
         own = 1 if kind == "patch" and contacts[field] == value else 0
-        if value is not None and holders[field, value] > own:
-            return f"{field}_taken"
+        if event["clash"] == clash or (value is not None and holders[field, value] > own):
+            return clash
     return "id_taken" if kind == "insert" and contacts is not None else None
 
 

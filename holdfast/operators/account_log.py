@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.columns import melt
+from holdfast.functions.columns import melt, names_where, translate
 from holdfast.kernels.account_replay import APPLIED, EXISTING, UNIQUE_FIELDS, replay_groups
 from holdfast.operators.accounts import as_changes, clears_required_field, supplies
 from holdfast.operators.components import connected_components
@@ -20,6 +20,8 @@ from holdfast.operators.skew import salted_join
 from holdfast.session import checkpointed, small_frame, written_out
 
 EVENTS_PER_GROUP = 50_000
+_CROWDED_CLAIMS = 100
+_CLASHES = {field: f"{field}_taken" for field in UNIQUE_FIELDS}
 _BEFORE_ALL_TIME = -(2**63)
 _ORDER = ("at", "change_id")
 
@@ -35,7 +37,7 @@ def judge_in_order(accounts: DataFrame, changes: DataFrame, events_per_group: in
     flaw = F.when(~is_known, "unknown_type").when(clears_required_field(), "missing_field")
     grouped = _with_groups(_events(as_changes(accounts)), _events(changes.where(flaw.isNull())))
 
-    oversized = grouped.groupBy("group").count().where(F.col("count") > events_per_group).select("group")
+    oversized = _oversized(grouped, events_per_group)
     if oversized.isEmpty():
         outcomes = _replay(grouped)
     else:
@@ -78,25 +80,51 @@ def _with_groups(existing: DataFrame, requested: DataFrame) -> DataFrame:
     return checkpointed(salted_join(events, groups, ["account_id"]))
 
 
+def _oversized(grouped: DataFrame, most_events: int) -> DataFrame:
+    return grouped.groupBy("group").count().where(F.col("count") > most_events).select("group")
+
+
 def _replay(events: DataFrame) -> DataFrame:
-    in_order = events.repartition("group").sortWithinPartitions("group", *_ORDER)
-    return in_order.mapInArrow(replay_groups, "change_id bigint, outcome string")
+    """Apply each group's events in turn. One that has a ``clash`` already is refused for that at the least."""
+    given = events if "clash" in events.columns else events.withColumn("clash", F.lit(None).cast("string"))
+    in_order = given.repartition("group").sortWithinPartitions("group", *_ORDER)
+    return in_order.mapInArrow(replay_groups, "at bigint, change_id bigint, outcome string")
 
 
 def _settle(events: DataFrame) -> DataFrame:
     """Guess which changes clash, work out which would clash under that guess, and repeat.
 
     A verdict depends only on earlier ones, so each pass corrects at least the earliest wrong
-    guess, and a guess that reproduces itself is the one-at-a-time result. The passes needed
-    follow the longest chain of clashes, not the number of rows.
+    guess, and a guess that reproduces itself is the one-at-a-time result. Between passes, the
+    parts that only crowded contacts hold together are replayed in tasks, which settles a whole
+    chain of clashes at once. The passes needed follow how often a chain crosses such a contact.
     """
     by_account = OrderedRows.of(events, _ORDER, by=["account_id"])
-    clashes = small_frame(events.sparkSession, [], "at bigint, change_id bigint, clash string")
+    parts = _parts(by_account.rows)
+    guessed = small_frame(events.sparkSession, [], "at bigint, change_id bigint, clash string")
     while True:
-        history = _history(by_account, clashes)
-        guessed, clashes = clashes, written_out(_clashes(history))
+        history = _history(by_account, guessed)
+        refusals = written_out(_refusals(history))
+        clashes = refusals.select(*_ORDER, F.array_min("clashes").alias("clash"))
         if guessed.unionByName(clashes).groupBy(*clashes.columns).count().where(F.col("count") == 1).isEmpty():
-            return history.where(F.col("change_type") != EXISTING).select("change_id", "outcome")
+            return history.where(F.col("change_type") != EXISTING).select(*_ORDER, "outcome")
+        crowded_clash = F.array_min(F.array_intersect("clashes", "crowded"))
+        replayed = _replay(parts.join(refusals, list(_ORDER), "left").withColumn("clash", crowded_clash))
+        local = replayed.where(F.col("outcome").isin(list(_CLASHES.values()))).withColumnRenamed("outcome", "clash")
+        guessed = written_out(clashes.join(parts, list(_ORDER), "left_anti").unionByName(local))
+
+
+def _parts(events: DataFrame) -> DataFrame:
+    """Regroup events without their ``crowded`` contacts, and keep the groups that fit into a task."""
+    for field in UNIQUE_FIELDS:
+        claims = events.where(F.col(field).isNotNull()).groupBy(field).agg(F.count("*").alias(f"{field}_claims"))
+        events = salted_join(events, claims.where(F.col(f"{field}_claims") > _CROWDED_CLAIMS), [field], "left")
+    is_crowded = {field: F.col(f"{field}_claims").isNotNull() for field in UNIQUE_FIELDS}
+    hidden = {field: F.when(~is_crowded[field], F.col(field)) for field in UNIQUE_FIELDS}
+    crowded = names_where({_CLASHES[field]: is_crowded[field] for field in UNIQUE_FIELDS})
+    cut, is_existing = written_out(events.withColumns(hidden | {"crowded": crowded})), F.col("change_type") == EXISTING
+    grouped = _with_groups(cut.where(is_existing), cut.where(~is_existing))
+    return written_out(salted_join(grouped, _oversized(grouped, EVENTS_PER_GROUP), ["group"], "left_anti"))
 
 
 def _history(by_account: OrderedRows, clashes: DataFrame) -> DataFrame:
@@ -120,8 +148,8 @@ def _history(by_account: OrderedRows, clashes: DataFrame) -> DataFrame:
     )
 
 
-def _clashes(history: DataFrame) -> DataFrame:
-    """The changes that claim a contact while, by ``history``, somebody else holds it."""
+def _refusals(history: DataFrame) -> DataFrame:
+    """The ``clashes`` of each change that claims contacts while, by ``history``, somebody else holds them."""
 
     def move(value: Column, gain: Column, tolerated: Column) -> Column:
         """A change in a contact's number of holders, and the most holders that the event can live with."""
@@ -131,8 +159,9 @@ def _clashes(history: DataFrame) -> DataFrame:
         kind, new, old = F.col("change_type"), F.col(field), F.col(f"held_{field}.state")
         is_moved = (F.col("outcome") == APPLIED) & F.col(f"sets_{field}")
         is_own = (kind == "patch") & new.eqNullSafe(old)
+        is_claim = (kind != EXISTING) & (F.col("outcome") != "not_found")
         return F.array(
-            move(new, is_moved.cast("int"), F.when(kind != EXISTING, is_own.cast("int"))),
+            move(new, is_moved.cast("int"), F.when(is_claim, is_own.cast("int"))),
             move(F.when(is_moved, old), F.lit(-1), F.lit(None)),
         )
 
@@ -145,4 +174,4 @@ def _clashes(history: DataFrame) -> DataFrame:
     by_contact = OrderedRows.of(ledger, [*_ORDER, "step"], by=["field", "value"])
     counted = by_contact.scan(holders=total(F.col("gain"), Span.BEFORE)).rows
     refused = counted.where(F.col("holders") > F.col("tolerated"))
-    return refused.groupBy(*_ORDER).agg(F.concat(F.min("field"), F.lit("_taken")).alias("clash"))
+    return refused.groupBy(*_ORDER).agg(F.collect_list(translate(F.col("field"), _CLASHES)).alias("clashes"))

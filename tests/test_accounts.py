@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from holdfast.operators import account_log
 from holdfast.operators.account_log import judge_in_order
 from holdfast.plans import account_table
 from holdfast.plans.account_table import AccountTable
@@ -90,6 +91,22 @@ def test_oversized_groups_settled_by_scans(spark, split_up):
     assert_same(judged(spark, accounts, changes, events_per_group=7), replay(accounts, changes)[1].items())
 
 
+def test_a_long_chain_on_a_hot_phone_settles_in_a_few_passes(spark, monkeypatch):
+    changes = chain(1_000)
+    others = [{"change_id": n, "account_id": n, "ts": at(n % 50), "email": f"x{n}"} for n in range(3_000)]
+    changes += [changes[0] | other for other in others]
+    passes, history = [], account_log._history
+    monkeypatch.setattr(account_log, "_history", lambda *given: passes.append(given) or history(*given))
+    assert_same(judged(spark, [], changes, events_per_group=100), replay([], changes)[1].items())
+    assert len(passes) <= 3
+
+
+def test_crowded_contacts_get_the_one_at_a_time_verdicts(spark, monkeypatch):
+    monkeypatch.setattr(account_log, "_CROWDED_CLAIMS", 2)
+    accounts, changes = tangle(4, [16] * 30)
+    assert_same(judged(spark, accounts, changes, events_per_group=7), replay(accounts, changes)[1].items())
+
+
 def test_a_rejected_insert_frees_its_other_contact(spark):
     expected = [(-1 - n, "email_taken" if n % 2 else "applied") for n in range(500)]
     assert_same(judged(spark, [], chain(500)), expected)
