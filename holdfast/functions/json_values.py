@@ -60,6 +60,11 @@ def record_number(record: Column, key: str | Column) -> Column:
     return F.when(record["texts"][key].isNull(), finite(record["numbers"][key]))
 
 
+def record_numbers(record: Column) -> Column:
+    """The map of all keys of a record that ``record_number`` has a value for."""
+    return F.map_filter(record["numbers"], lambda key, _: record_number(record, key).isNotNull())
+
+
 def lenient_number(value: Column, data_type: str) -> Column:
     """The number that a JSON value stands for, where strings may spell one or, for a boolean, a truth word."""
     text = json_string(value)

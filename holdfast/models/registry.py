@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, field
 from datetime import datetime, timezone
 from typing import Any
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.models.trained import TrainedModel
 from holdfast.operators.run_history import ARCHIVED, PRODUCTION, STAGING
+from holdfast.operators.scaling import Scaler
 from holdfast.session import small_frame
 from holdfast.sources import files
 from holdfast.sources.tables import SCHEMAS
@@ -21,6 +22,7 @@ RUN_SCHEMA = f"""{SCHEMAS["training_runs"]}, source_rows bigint, test_rows bigin
 
 _VERSION_SCHEMA = """version int, stage string, run_id string, description string, registered_at string,
     model_name string, cv_mean double, test_accuracy double"""
+_CACHED_MODELS = 8
 
 
 def as_pairs(values: Mapping[str, Any]) -> list[dict[str, str]]:
@@ -49,7 +51,7 @@ class ModelRegistry:
     root: str
     name: str = "retention"
     _seen: list[Registration] = field(default_factory=list, init=False, repr=False)
-    _serving: dict[str, tuple[int, TrainedModel]] = field(default_factory=dict, init=False, repr=False)
+    _models: dict[str, TrainedModel] = field(default_factory=dict, init=False, repr=False)
 
     def log_run(self, run: Mapping[str, Any]) -> None:
         if self.find_run(run["run_id"]) is None:
@@ -129,13 +131,31 @@ class ModelRegistry:
         return next((each for each in reversed(self.registrations()) if each.stage == stage), None)
 
     def load(self, stage: str = PRODUCTION) -> tuple[int, TrainedModel]:
-        """A stage's highest version and its model, which is read again only when that changes."""
+        """A stage's highest version and its model."""
         current = self.newest(stage)
         if current is None:
             raise LookupError(f"the registry at {self.root} has no {stage} version")
-        if stage not in self._serving or self._serving[stage][0] != current.version:
-            self._serving[stage] = current.version, TrainedModel.load(self.spark, self.model_folder(current.run_id))
-        return self._serving[stage]
+        return current.version, self._model_of(current)
+
+    def load_for(self, fields: Collection[str], stage: str) -> tuple[int, TrainedModel] | None:
+        """Like ``load`` for records that have only these fields, or None if that leaves no version.
+
+        Earlier Production versions stand in for one that needs more. Staging tries only its newest.
+        """
+        versions = [each for each in reversed(self.registrations()) if each.stage == stage]
+        for each in versions if stage == PRODUCTION else versions[:1]:
+            needed = Scaler.load(self.spark, self.model_folder(each.run_id)).features
+            if {name.lower() for name in needed} <= {name.lower() for name in fields}:
+                return each.version, self._model_of(each)
+        return None
+
+    def _model_of(self, registration: Registration) -> TrainedModel:
+        """The few models that serve at one time are read only once."""
+        if registration.run_id not in self._models:
+            if len(self._models) >= _CACHED_MODELS:
+                self._models.clear()
+            self._models[registration.run_id] = TrainedModel.load(self.spark, self.model_folder(registration.run_id))
+        return self._models[registration.run_id]
 
     def _add_version(
         self, run_id: str, stage: str, archives_staging: bool, description: str, tags: Mapping[str, Any]

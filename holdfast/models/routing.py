@@ -35,14 +35,23 @@ def routed_model(key: str, production: int | None, staging: int | None, share: f
 
 
 def score_routed(rows: DataFrame, key: str, registry: ModelRegistry, share: float = PRODUCTION_SHARE) -> DataFrame:
-    """Score each row with the current model of its route, adding ``model_used`` and ``model_version``."""
+    """Score each row with the current model of its route, adding ``model_used`` and ``model_version``.
+
+    A version that needs columns which the rows lack is passed over. If that leaves none in
+    Production, no row gets a prediction.
+    """
+    serving = {stage: registry.load_for(rows.columns, stage) for stage in (PRODUCTION, STAGING)}
 
     def scored_by(stage: str, part: DataFrame) -> DataFrame:
-        version, model = registry.load(stage)
+        version, model = serving[stage]
         used = {"model_used": model_label(stage, version), "model_version": F.lit(str(version))}
         return model.score(part).withColumns(used)
 
-    if registry.newest(STAGING) is None:
+    if serving[PRODUCTION] is None:
+        unscored = {"probability": F.lit(None).cast("double"), "predicted": F.lit(None).cast("int")}
+        unknown = {"model_used": routed_model(key, None, None), "model_version": F.lit(PRODUCTION)}
+        return rows.withColumns(unscored | unknown)
+    if serving[STAGING] is None:
         return scored_by(PRODUCTION, rows)
     is_production = goes_to_production(key, share)
     return scored_by(PRODUCTION, rows.where(is_production)).union(scored_by(STAGING, rows.where(~is_production)))

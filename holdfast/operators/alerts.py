@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from datetime import timedelta
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.columns import names_where, translate
@@ -68,6 +68,9 @@ LOW_ACCURACY = GaugeRule(name="low_accuracy", metric=ACCURACY_METRIC, threshold=
 REQUEST_RULES = (HIGH_LATENCY, HIGH_ERROR_RATE)
 GAUGE_RULES = (DATA_DRIFT, LOW_ACCURACY)
 
+# A series' state at a tick, by rule: the start of the episode under way, and how many earlier ones fired.
+MARKS = "map<string, struct<open_since: timestamp, fired_before: bigint>>"
+
 
 def of_rule(rules: Sequence[Rule], setting: Callable[[Rule], object]) -> Column:
     """A setting of the rule that the row's ``rule_name`` names."""
@@ -83,6 +86,10 @@ def _state(tick: Column, pending_since: Column, firing_since: Column) -> Column:
     return F.when(pending_since.isNull(), "inactive").when(firing_since <= tick, "firing").otherwise("pending")
 
 
+def _fired_before() -> Column:
+    return F.coalesce("mark.fired_before", F.lit(0))
+
+
 def _episodes(runs: DataFrame, keys: Sequence[str], rules: Sequence[Rule]) -> DataFrame:
     """Runs of true ticks as episodes, which fire if they last for their rule's hold."""
     fires_at = F.timestamp_micros(F.unix_micros("first_tick") + of_rule(rules, lambda rule: micros(rule.hold)))
@@ -135,14 +142,24 @@ class GaugeEvaluation:
 
     Ticks are never enumerated. ``readings`` has one row per series, rule and tick with a sample:
     the ``tested`` value, and the span of ticks over which that value stays in the rule's view.
+
+    ``resumed`` gives each series a tick that it is ``resumed_at``, and its ``marks`` there from
+    ``bookmarks``. Samples from one window before that tick on then stand for its whole life.
     """
 
     readings: DataFrame
     keys: tuple[str, ...]
     rules: tuple[GaugeRule, ...]
+    resumed: DataFrame | None = None
 
     @classmethod
-    def of(cls, samples: DataFrame, keys: Sequence[str], rules: Sequence[GaugeRule] = GAUGE_RULES) -> GaugeEvaluation:
+    def of(
+        cls,
+        samples: DataFrame,
+        keys: Sequence[str],
+        rules: Sequence[GaugeRule] = GAUGE_RULES,
+        resumed: DataFrame | None = None,
+    ) -> GaugeEvaluation:
         """``samples`` hold one ``value`` per ``ts`` and ``keys``, which include ``series``."""
         tick = F.col("first_tick")
         per_tick = samples.groupBy(*keys, ceil_to(F.col("ts"), TICK).alias("first_tick")).agg(
@@ -157,13 +174,35 @@ class GaugeEvaluation:
             .withColumn("rule_name", F.explode(applicable))
             .select(*keys, "rule_name", "ts", tick, last_tick.alias("last_tick"), tested.alias("tested"))
         )
-        return cls(checkpointed(readings), tuple(keys), tuple(rules))
+        return cls(checkpointed(readings), tuple(keys), tuple(rules), resumed)
 
     def episodes(self) -> DataFrame:
         """One row per series, rule and unbroken run of true ticks."""
         breaches = self.readings.where(of_rule(self.rules, lambda rule: rule.is_breached(F.col("tested"))))
         runs = self._until_final_tick(unbroken_runs(breaches, self._alert_key))
-        return _episodes(runs.withColumn("last_tick", F.least("last_tick", "final_tick")), self.keys, self.rules)
+        runs = runs.withColumn("last_tick", F.least("last_tick", "final_tick"))
+        if self.resumed is not None:
+            first, resumed_at = F.col("first_tick"), F.col("resumed_at")
+            runs = self._with_mark(runs).where(F.col("last_tick") >= resumed_at)
+            runs = runs.withColumn("first_tick", F.when(first <= resumed_at, F.col("mark.open_since")).otherwise(first))
+        return _episodes(runs, self.keys, self.rules)
+
+    def bookmarks(self, every: timedelta) -> DataFrame:
+        """Each series' ``marks`` at the ``ts`` of its first reading in every slice of time."""
+        tick, ts = F.col("first_tick"), F.col("ts")
+        readings = self._with_mark(self._until_final_tick(self.readings)).where(tick >= F.coalesce("resumed_at", tick))
+        sliced = readings.withColumn("slice", floor_to(tick, every))
+        stops = sliced.groupBy(*self._alert_key, "mark", "slice").agg(F.min(tick).alias("ts"))
+        timeline = stops.unionByName(self.episodes().withColumn("ts", F.col("pending_since")), allowMissingColumns=True)
+
+        so_far = Window.partitionBy(*self._alert_key).orderBy(ts)
+        episode = F.max(F.struct("pending_since", "firing_since", "last_true")).over(so_far)
+        under_way = F.when(episode.last_true >= ts, episode)
+        fired = _fired_before() + F.count("firing_since").over(so_far) - under_way.firing_since.isNotNull().cast("int")
+        state = F.struct(under_way.pending_since.alias("open_since"), fired.alias("fired_before"))
+        states = timeline.withColumn("state", state).where(F.col("slice").isNotNull())
+        marks = F.map_from_entries(F.collect_list(F.struct("rule_name", "state")))
+        return states.groupBy(*self.keys, ts).agg(marks.alias("marks"))
 
     def final_states(self) -> DataFrame:
         """Each series and rule at its last tick: the tested value, the state and how often it has fired."""
@@ -178,19 +217,27 @@ class GaugeEvaluation:
             F.count("firing_since").alias("times_fired"),
         )
         active_since = F.when(F.col("last_true") == F.col("last_tick"), F.col("pending_since"))
-        return summaries.select(
+        return self._with_mark(summaries).select(
             *self._alert_key,
             "last_tick",
             "value",
             _state(F.col("last_tick"), active_since, F.col("firing_since")).alias("state"),
             active_since.alias("active_since"),
-            "times_fired",
+            (_fired_before() + F.col("times_fired")).alias("times_fired"),
         )
 
     @property
     def _alert_key(self) -> list[str]:
         return [*self.keys, "rule_name"]
 
+    def _with_mark(self, rows: DataFrame) -> DataFrame:
+        """Add where each row's series was ``resumed_at`` and its rule's ``mark`` there; null if it was not."""
+        if self.resumed is None:
+            rows = rows.withColumns({"resumed_at": F.lit(None).cast("timestamp"), "marks": F.lit(None).cast(MARKS)})
+        else:
+            rows = rows.join(self.resumed, list(self.keys))
+        return rows.withColumn("mark", F.col("marks")[F.col("rule_name")]).drop("marks")
+
     def _until_final_tick(self, spans: DataFrame) -> DataFrame:
         """Spans that start by their series' ``final_tick``. A series has one span per tick at most."""
         ends = self.readings.groupBy(*self._alert_key).agg(floor_to(F.max("ts"), TICK).alias("final_tick"))

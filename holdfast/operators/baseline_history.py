@@ -40,11 +40,10 @@ def with_baseline_in_force(rows: DataFrame, posts: DataFrame) -> DataFrame:
     return matched.select(*rows.columns, F.col("in_force.payload_id").alias("baseline_id"))
 
 
-def posted_value_counts(posts: DataFrame, features: Sequence[str]) -> DataFrame:
-    """The ``value_counts`` of some features in each post, under its ``baseline_id``."""
+def posted_value_counts(posts: DataFrame) -> DataFrame:
+    """The ``value_counts`` of each post, under its ``baseline_id``."""
     return (
         posts.select(F.col("payload_id").alias("baseline_id"), F.explode("samples").alias("feature", "values"))
-        .where(F.col("feature").isin(*features))
         .select("baseline_id", "feature", F.explode("values").alias("value"))
         .groupBy("baseline_id", "feature", "value")
         .agg(F.count("*").alias("n"))
@@ -61,7 +60,8 @@ def drift_as_of(posts: DataFrame, requests: DataFrame, features: Sequence[str])
     matched = with_baseline_in_force(parsed, posts).where(F.col("baseline_id").isNotNull())
     records = matched.select("payload_id", "baseline_id", F.inline("records"))
     samples = checkpointed(value_counts(records, features, by=["payload_id", "baseline_id"]))
-    distances = ks_per_sample(posted_value_counts(posts, features), samples, "payload_id", ["feature", "baseline_id"])
+    posted = posted_value_counts(posts).where(F.col("feature").isin(*features))
+    distances = ks_per_sample(posted, samples, "payload_id", ["feature", "baseline_id"])
     return distances.where(F.col("ks").isNotNull())
 
 

@@ -17,7 +17,7 @@ from holdfast.plans.preprocessing import FeatureTable
 from holdfast.plans.requests import predict_batches
 from holdfast.plans.training import fill_vacant_stages
 from holdfast.session import output_folder
-from holdfast.sources.tables import read_log, read_table, stream_table
+from holdfast.sources.tables import read_log, read_table, stream_table, table_path
 from holdfast.streaming.monitor import ServingMonitor
 from holdfast.streaming.scoring import FormScoring
 from holdfast.telecom import FEATURES, KEY, LABEL
@@ -45,8 +45,10 @@ def score_subscribers(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def ab_route(spark: SparkSession, data_dir: str, registry_name: str = "retention_national") -> DataFrame:
     """Route the submissions 80/20 between a registry's Production and Staging versions, repeatably."""
-    resolved = serving_versions(read_table(spark, data_dir, "training_runs"))
-    held = resolved.where(F.col("registry_name") == registry_name).select("production_version", "staging_version")
+    runs, is_ours = read_table(spark, data_dir, "training_runs"), F.col("registry_name") == registry_name
+    # Whole jobs are kept, since any of a job's runs may be its winner.
+    resolved = serving_versions(runs.join(runs.where(is_ours).select("job_id"), "job_id", "left_semi"))
+    held = resolved.where(is_ours).select("production_version", "staging_version")
     production, staging = held.first() or (None, None)
     return (
         read_table(spark, data_dir, "survey_forms")
@@ -75,7 +77,8 @@ def serving_monitor_stream(spark: SparkSession, data_dir: str, output_dir: str |
     """Stream raw requests through scoring, logging and metrics, and list the four alerts' episodes."""
     folder = output_folder(spark, output_dir)
     registry = _registry_with(spark, data_dir, folder, PRODUCTION)
-    job = ServingMonitor(registry, read_table(spark, data_dir, "feature_baseline"), f"{folder}/monitor")
+    baseline, timings = read_table(spark, data_dir, "feature_baseline"), table_path(data_dir, "payload_timings")
+    job = ServingMonitor(registry, baseline, f"{folder}/monitor", timings)
     return job.catch_up(stream_table(spark, data_dir, "api_payloads"))
 
 

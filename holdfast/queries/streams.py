@@ -49,7 +49,7 @@ def error_alert_stream(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def alert_notices_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Give notice, once and for good, whenever the latency or the error-rate alert fires or resolves."""
+    """Give notice, once, whenever the latency or the error-rate alert fires or resolves."""
     job = AlertNotices(spark, output_folder(spark, output_dir))
     return job.catch_up(stream_table(spark, data_dir, "request_log"))
 

@@ -41,10 +41,8 @@ FROM windows LEFT JOIN active USING (tick)
 
 ALERT_NOTICES_STREAM = f"""
 WITH fired AS (SELECT * FROM ({REQUEST_ALERTS}) WHERE firing_since IS NOT NULL)
-SELECT * FROM (
-    SELECT firing_since AS ts, rule_name, severity, 'firing' AS notice FROM fired
-    UNION ALL SELECT resolved_at, rule_name, severity, 'resolved' FROM fired)
-WHERE epoch_us(ts) <= (SELECT epoch_us(max(ts)) - 600000000 FROM request_log)
+SELECT firing_since AS ts, rule_name, severity, 'firing' AS notice FROM fired
+UNION ALL SELECT resolved_at, rule_name, severity, 'resolved' FROM fired
 """
 
 LATE_REQUEST_BACKFILL = f"""

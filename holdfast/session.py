@@ -75,6 +75,16 @@ def written_out(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def moved_to(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """Rows of another session of the same application, so that work on them follows this one's settings."""
+    name = f"holdfast_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(name)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        spark.catalog.dropGlobalTempView(name)
+
+
 def small_frame(spark: SparkSession, records: Sequence[Mapping[str, Any]], schema: str | StructType) -> DataFrame:
     """A DataFrame of a few settings or summary records. Absent keys are null, extra ones ignored."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -1,0 +1,162 @@
+"""What the micro-batches of a stream have logged, readable at a cost that follows the part asked for."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from holdfast.functions.times import DAY
+from holdfast.operators.skew import salted_join
+from holdfast.session import small_frame
+from holdfast.sources import files
+from holdfast.sources.result_tables import period_of
+
+_MOST_RANGES = 4_096
+_FOREVER = 2**62
+# Eight parts of one size are merged into one of the next. Sizes are numbers of batches.
+_PART_SIZES = (1, 8, 64, 512, 4_096)
+_KEY_BOUNDS = "_key_bounds.json"
+
+
+@dataclass(frozen=True)
+class Ranges:
+    """Stretches of ids or of epoch seconds, each from its first to its last, in order."""
+
+    spans: tuple[tuple[int, int], ...]
+
+    @classmethod
+    def of(cls, spans: Iterable[tuple[int, int]], least_gap: int = 1) -> Ranges:
+        merged: list[tuple[int, int]] = []
+        for first, last in sorted(spans):
+            if merged and first - merged[-1][1] <= least_gap:
+                first, last = merged[-1][0], max(last, merged.pop()[1])
+            merged.append((first, last))
+        return cls(tuple(merged))
+
+    @classmethod
+    def covering(cls, rows: DataFrame, value: Column, grain_bits: int = 8) -> Ranges:
+        """A bounded number of stretches that hold every value. They get coarser if the values are scattered."""
+        ends = rows.groupBy(F.shiftright(value, grain_bits)).agg(F.min(value), F.max(value)).take(_MOST_RANGES + 1)
+        if len(ends) > _MOST_RANGES:
+            return cls.covering(rows, value, grain_bits + 8)
+        return cls.of([(first, last) for _, first, last in ends], 2**grain_bits)
+
+    @classmethod
+    def since(cls, first: int) -> Ranges:
+        return cls(((first, _FOREVER),))
+
+    @property
+    def first(self) -> int:
+        return self.spans[0][0]
+
+    @property
+    def last(self) -> int:
+        return self.spans[-1][1]
+
+    def widened(self, before: timedelta = timedelta(0), after: timedelta = timedelta(0)) -> Ranges:
+        earlier, later = int(before.total_seconds()), int(after.total_seconds())
+        return Ranges.of((first - earlier, last + later) for first, last in self.spans)
+
+    def overlaps(self, low: int, high: int) -> bool:
+        return any(first <= high and low <= last for first, last in self.spans)
+
+    def hold(self, expression: str) -> Column:
+        # Spark's parser balances a long chain of ORs, where chaining columns would nest them deeply.
+        return F.expr(" OR ".join(f"{expression} BETWEEN {first} AND {last}" for first, last in self.spans) or "false")
+
+
+@dataclass(frozen=True)
+class BatchLog:
+    """Rows with a ``ts``, each under the ``batch_id`` that logged it. A batch that is logged already stays as it is.
+
+    Unless the log is ``output_only``, runs of batches are also written as merged parts, sorted by
+    ``key`` or else by time. A read then opens a few parts, and in those only the periods and row
+    groups that it needs, however many batches there have been.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: str
+    period: timedelta = DAY
+    key: str | None = None
+    output_only: bool = False
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        declared = [F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.schema)]
+        # Parquet keeps no statistics of Spark's timestamps, so the time is stored as a number too.
+        marks = F.lit(batch_id).cast("bigint").alias("batch_id"), F.unix_seconds("ts").alias("second")
+        self._publish(rows.select(*declared, *marks), batch_id, 1)
+        for size in () if self.output_only else _PART_SIZES[1:]:
+            if (batch_id + 1) % size == 0:
+                parts = self._parts(batch_id, batch_id + 1 - size, size)
+                self._publish(self._scan(self._periods(parts)), batch_id + 1 - size, size)
+
+    def read(self, through: int | None = None, times: Ranges | None = None) -> DataFrame:
+        """The rows of the batches up to ``through`` whose ``ts`` lies in ``times``; by default, all."""
+        rows = self._scan(self._periods(self._parts(self._last_batch() if through is None else through), times))
+        return (rows if times is None else rows.where(times.hold("second"))).drop("second")
+
+    def newest(
+        self, keys: Sequence[str | Column], through: int | None = None, times: Ranges | None = None
+    ) -> DataFrame:
+        """``read`` for a log in which a later row replaces those with the same keys."""
+        rows = self.read(through, times)
+        latest = F.max_by(F.struct(*rows.drop("batch_id").columns), "batch_id")
+        return rows.groupBy(*keys).agg(latest.alias("row")).select("row.*")
+
+    def matching(self, rows: DataFrame, through: int) -> DataFrame:
+        """The logged rows, of any time, whose ``key`` occurs in ``rows``."""
+        keys = Ranges.covering(rows, F.col(self.key))
+        folders = [
+            f"{part}/period={start}"
+            for part in self._parts(through)
+            for start, low, high in files.read_json(self.spark, f"{part}/{_KEY_BOUNDS}")
+            if keys.overlaps(low, high)
+        ]
+        nearby = self._scan(folders).where(keys.hold(self.key)).drop("second")
+        return salted_join(nearby, rows.select(self.key).distinct(), [self.key], "left_semi")
+
+    def _last_batch(self) -> int:
+        return max((int(name.removeprefix("batch=")) for name in files.child_names(self.spark, self.path)), default=-1)
+
+    def _folder(self, first: int, size: int) -> str:
+        return f"{self.path}/batch={first}" if size == 1 else f"{self.path}/_merged/{first}-{first + size - 1}"
+
+    def _parts(self, through: int, start: int = 0, size: int = _PART_SIZES[-1]) -> list[str]:
+        """The fewest folders that hold the batches from ``start``. Their names follow from the batch ids."""
+        parts = []
+        for first in range(start, through + 1, size):
+            last = first + size - 1
+            if last <= through and files.exists(self.spark, self._folder(first, size)):
+                parts.append(self._folder(first, size))
+            elif size > 1:
+                parts += self._parts(min(last, through), first, _PART_SIZES[_PART_SIZES.index(size) - 1])
+        return parts
+
+    def _periods(self, parts: Iterable[str], times: Ranges | None = None) -> list[str]:
+        def is_wanted(name: str) -> bool:
+            start = int(name.removeprefix("period="))
+            return times is None or times.overlaps(start, start + int(self.period.total_seconds()) - 1)
+
+        return [f"{part}/{name}" for part in parts for name in files.child_names(self.spark, part) if is_wanted(name)]
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        schema = f"{self.schema}, batch_id bigint, second bigint"
+        return self.spark.read.schema(schema).parquet(*folders) if folders else small_frame(self.spark, [], schema)
+
+    def _publish(self, rows: DataFrame, first: int, size: int) -> None:
+        if files.exists(self.spark, self._folder(first, size)):
+            return
+        rows, order = rows.withColumn("period", period_of("ts", self.period)), ["period", self.key or "second"]
+        spread = rows.hint("rebalance", "period") if size == 1 else rows.repartitionByRange(*order)
+        with files.publishing(self.spark, self._folder(first, size)) as draft:
+            spread.sortWithinPartitions(*order).write.partitionBy("period").parquet(draft)
+            if self.key:
+                written = self._scan(self._periods([draft]))
+                bounds = written.groupBy(period_of("ts", self.period)).agg(F.min(self.key), F.max(self.key))
+                files.write_json(self.spark, f"{draft}/{_KEY_BOUNDS}", bounds.collect())

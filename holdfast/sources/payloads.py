@@ -16,6 +16,7 @@ from holdfast.functions.json_values import (
     json_string,
     lenient_number,
     record_number,
+    record_numbers,
     with_json_object,
 )
 
@@ -38,13 +39,15 @@ def batch_requests(payloads: DataFrame) -> DataFrame:
     return listed.withColumn("instances", F.when(F.forall("instances", is_object), F.col("instances")))
 
 
-def batch_records(requests: DataFrame, features: Sequence[str]) -> DataFrame:
+def batch_records(requests: DataFrame, features: Sequence[str], all_numbers: bool = False) -> DataFrame:
     """One row per record of each batch request, with its features and label as numbers.
 
     A request without records keeps one row with a null ``position``. If it is malformed, that
     row has a null ``instance_count`` and the ``bad_body``, so one pass accounts for all bodies.
+    With ``all_numbers``, the map ``numbers`` has every numeric field but the label, whatever its name.
     """
     record = F.col("record")
+    numbers = F.map_filter(record_numbers(record), lambda key, _: ~key.eqNullSafe(F.col("label_key")))
     described = requests.select(
         "payload_id",
         "ts",
@@ -61,6 +64,7 @@ def batch_records(requests: DataFrame, features: Sequence[str]) -> DataFrame:
         record_number(record, F.col("label_key")).alias("true_label"),
         "instance_count",
         "bad_body",
+        *([numbers.alias("numbers")] if all_numbers else []),
     )
 
 

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.times import DAY, floor_to
-from holdfast.operators.skew import salted_join
 from holdfast.session import checkpointed, small_frame
 from holdfast.sources import files
 
@@ -28,8 +27,8 @@ def periods_in(rows: DataFrame, time: str, length: timedelta) -> list[int]:
 
 
 @dataclass(frozen=True)
-class _Partitioned:
-    """A table partitioned by the period of its ``time`` column, so that a write touches only those."""
+class PeriodTable:
+    """A time series that is partitioned by the period of its ``time``, and rewritten one period at a time."""
 
     spark: SparkSession
     path: str
@@ -40,27 +39,16 @@ class _Partitioned:
     def periods(self) -> list[int]:
         return sorted(int(name.removeprefix("period=")) for name in files.child_names(self.spark, self.path))
 
-    def _read(self, schema: str, periods: Collection[int] | None) -> DataFrame:
+    def read(self, periods: Collection[int] | None = None) -> DataFrame:
         paths = [f"{self.path}/period={start}" for start in self.periods() if periods is None or start in periods]
         if not paths:
-            return small_frame(self.spark, [], schema)
-        reader = self.spark.read.schema(f"{schema}, period bigint").option("basePath", self.path)
-        return reader.parquet(*paths).drop("period")
-
-    def _overwrite(self, rows: DataFrame, *inner_partitions: str) -> None:
-        writer = rows.withColumn("period", period_of(self.time, self.period)).write.mode("overwrite")
-        writer.option("partitionOverwriteMode", "dynamic").partitionBy("period", *inner_partitions).parquet(self.path)
-
-
-class PeriodTable(_Partitioned):
-    """A time series that is rewritten one period at a time."""
-
-    def read(self, periods: Collection[int] | None = None) -> DataFrame:
-        return self._read(self.schema, periods)
+            return small_frame(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the periods that they fall into."""
-        self._overwrite(rows)
+        writer = rows.withColumn("period", period_of(self.time, self.period)).hint("rebalance", "period").write
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("period").parquet(self.path)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Replace the stored rows that have the same ``keys``, which include the time, and keep the rest."""
@@ -71,26 +59,6 @@ class PeriodTable(_Partitioned):
         self.replace(rows)
 
 
-class BatchLog(_Partitioned):
-    """What each micro-batch of a stream contributed. Writing a batch again replaces its part."""
-
-    def read(self, periods: Collection[int] | None = None) -> DataFrame:
-        return self._read(f"{self.schema}, batch_id bigint", periods)
-
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        self._overwrite(rows.withColumn("batch_id", F.lit(batch_id)), "batch_id")
-
-    def matching(self, rows: DataFrame, key: str) -> DataFrame:
-        """The logged rows, of any period, whose ``key`` occurs in ``rows``.
-
-        The keys' range is pushed into the scan. Where ids grow with time, Parquet's statistics
-        then skip nearly all older files.
-        """
-        low, high = rows.agg(F.min(key), F.max(key)).first()
-        nearby = self.read().where(F.col(key).between(F.lit(low), F.lit(high)))
-        return salted_join(nearby, rows.select(key).distinct(), [key], "left_semi")
-
-
 @dataclass(frozen=True)
 class KeyedTable:
     """The current row of every key, kept by consecutive micro-batches.
@@ -104,7 +72,7 @@ class KeyedTable:
     path: str
     schema: str
     keys: Sequence[str]
-    most_parts: int = 50
+    most_parts: int = 8
 
     def read(self, before_batch: int | None = None) -> DataFrame:
         parts = self._parts(before_batch)

@@ -30,6 +30,7 @@ SCHEMAS = {
         contract string, payment_method string, monthly_charges string, total_charges string, message string,
         paperless_billing boolean, no_internet_service boolean""",
     "api_payloads": "payload_id bigint, ts timestamp, endpoint string, body string",
+    "payload_timings": "payload_id bigint, latency_s double",
     "request_log": """
         request_id bigint, ts timestamp, logged_at timestamp, endpoint string, model_version string,
         latency_s double, error_type string""",
@@ -69,10 +70,12 @@ def guard_table(spark: SparkSession, data_dir: str, name: str) -> GuardedRead:
 def read_log(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
     """A log's id and the chosen columns (all by default), with each redelivered row kept once.
 
-    A redelivery equals its original in every column, so only the chosen ones are shuffled.
+    A redelivery equals its original in every column, so only the chosen ones are shuffled. A long
+    ``body`` is neither hashed nor compared. The short columns are, which lets filters on them pass.
     """
     log = read_table(spark, data_dir, name)
-    return (log.select(log.columns[0], *columns) if columns else log).distinct()
+    chosen = log.select(log.columns[0], *columns) if columns else log
+    return chosen.dropDuplicates([name for name in chosen.columns if name != "body"])
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = 64 * 2**30) -> DataFrame:

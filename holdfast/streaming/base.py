@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import timedelta
 from typing import ClassVar
@@ -13,18 +14,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from holdfast.functions.times import DAY
-from holdfast.operators.skew import lookup_join
-from holdfast.session import checkpointed, run_concurrently, session_setting
+from holdfast.session import checkpointed, moved_to, session_setting
 from holdfast.sources import files
-from holdfast.sources.result_tables import BatchLog, KeyedTable, PeriodTable, periods_in
+from holdfast.sources.batch_log import BatchLog, Ranges
+from holdfast.sources.result_tables import KeyedTable, PeriodTable
+
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_ON_DISK_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": _ROCKS_DB,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 class StreamJob(ABC):
     """A stream that keeps tables in ``folder`` up to date and resumes from its progress there.
 
     Spark hands a failed micro-batch over again under the same id, and every write is keyed by
-    that id or replaces whole periods, so a restart neither loses nor doubles a row. A batch
-    rereads the periods that it touches: choose a shorter ``period`` for heavier traffic.
+    that id, so a restart neither loses nor doubles a row. Tables are partitioned by ``period``.
     """
 
     output_mode: ClassVar[str] = "append"
@@ -54,8 +61,8 @@ class StreamJob(ABC):
     @abstractmethod
     def result(self) -> DataFrame: ...
 
-    def batch_log(self, name: str, schema: str) -> BatchLog:
-        return BatchLog(self.spark, f"{self.folder}/{name}", schema, period=self.period)
+    def batch_log(self, name: str, schema: str, key: str | None = None, output_only: bool = False) -> BatchLog:
+        return BatchLog(self.spark, f"{self.folder}/{name}", schema, self.period, key, output_only)
 
     def period_table(self, name: str, schema: str, time: str) -> PeriodTable:
         return PeriodTable(self.spark, f"{self.folder}/{name}", schema, time, self.period)
@@ -84,49 +91,40 @@ class StatefulJob(StreamJob):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         partitions = self.state_partitions or self.spark.sparkContext.defaultParallelism
-        with session_setting(stream.sparkSession, "spark.sql.shuffle.partitions", str(partitions)):
+        with ExitStack() as held:
+            for key, value in {**_ON_DISK_STATE, "spark.sql.shuffle.partitions": str(partitions)}.items():
+                held.enter_context(session_setting(stream.sparkSession, key, value))
             return super().start(stream, every)
 
 
 @dataclass(frozen=True)
 class MicroBatch:
-    """Rows that no earlier batch brought, and the periods of their ``ts``."""
+    """Rows that no earlier batch brought, at least one, and the stretches of time that hold their ``ts``."""
 
     rows: DataFrame
     id: int
-    periods: list[int]
+    times: Ranges
 
 
-class ExactlyOnceJob(StreamJob):
+class ExactlyOnceJob(StatefulJob):
     """A job over a log whose rows may come again, and arbitrarily late.
 
-    A watermark would drop late rows, and without one Spark would hold every id in its state
-    for good. The ids go to a table by period instead. A redelivery has the time of its
-    original, so a batch is checked only against the periods that it touches.
+    A watermark would drop late rows, so every id is kept. The ids lie in Spark's RocksDB store,
+    on disk rather than on the heap, and a batch looks up only its own.
     """
 
     key: ClassVar[str]
     columns: tuple[str, ...]
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select(self.key, "ts", *self.columns)
+        return stream.select(self.key, "ts", *self.columns).dropDuplicates([self.key])
 
     def handle(self, rows: DataFrame, batch_id: int) -> None:
-        seen = self.batch_log("seen", f"{self.key} bigint, ts timestamp")
-        fresh = checkpointed(rows.distinct())
-        periods = periods_in(fresh, "ts", self.period)
-        if batch_id:
-            earlier = seen.read(periods).where(F.col("batch_id") < batch_id).select(self.key)
-            # Looking the batch up in the far larger table spares that table a shuffle.
-            repeats = lookup_join(earlier, fresh.select(self.key), [self.key], lookup_rows=fresh.count())
-            fresh = checkpointed(fresh.join(repeats, self.key, "left_anti"))
-        run_concurrently(
-            self.spark,
-            [
-                lambda: self.update(MicroBatch(fresh, batch_id, periods)),
-                lambda: seen.append(fresh.select(self.key, "ts"), batch_id),
-            ],
-        )
+        # The stream's own session is tied to the state's partitions and has no adaptive execution.
+        fresh = moved_to(self.spark, checkpointed(rows))
+        times = Ranges.covering(fresh, F.unix_seconds("ts"))
+        if times.spans:
+            self.update(MicroBatch(fresh, batch_id, times))
 
     @abstractmethod
     def update(self, batch: MicroBatch) -> None: ...

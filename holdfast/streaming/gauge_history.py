@@ -1,0 +1,76 @@
+"""Gauge rules evaluated batch by batch, without going over a series' whole life again."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from holdfast.functions.columns import fields_of
+from holdfast.functions.times import MINUTE, TICK, floor_to, shifted
+from holdfast.operators.alerts import MARKS, GaugeEvaluation, GaugeRule
+from holdfast.operators.skew import lookup_join
+from holdfast.session import checkpointed, run_concurrently
+from holdfast.sources.batch_log import Ranges
+from holdfast.streaming.base import StreamJob
+
+_BOOKMARK_EVERY = 30 * MINUTE
+_LOOK_BACK = 4 * _BOOKMARK_EVERY
+
+
+class GaugeHistory:
+    """The samples of many series, with a bookmark of each one's alert state every half hour.
+
+    New samples are evaluated from the last bookmark before them, so an in-order batch reads about
+    an hour of each series, and a late sample reads from its own time on. Only one that is late and
+    also follows hours of silence has its series replayed from the start.
+    """
+
+    def __init__(self, job: StreamJob, keys: Sequence[str], rules: Sequence[GaugeRule]) -> None:
+        self.spark, self.keys, self.rules = job.spark, list(keys), rules
+        self.window = max(rule.window or TICK for rule in rules)
+        series = f"{fields_of(keys, 'string')}, ts timestamp"
+        self.samples = job.batch_log("samples", f"{series}, precedence array<bigint>, value double")
+        self.bookmarks = job.batch_log("bookmarks", f"{series}, marks {MARKS}")
+        self.lives = job.keyed_table("lives", f"{series}, marks {MARKS}, born timestamp", keys)
+
+    def advance(self, samples: DataFrame, batch_id: int) -> GaugeEvaluation:
+        """Log some samples and evaluate their series from where these may change them to the end.
+
+        Of a series' samples at one ``ts``, the highest ``precedence`` counts, and then the highest value.
+        """
+        self.samples.append(samples, batch_id)
+        starts = checkpointed(self._starts(samples, batch_id))
+        needed_after = shifted(F.col("resumed_at"), -self.window)
+        size, earliest = starts.agg(F.count("*"), F.min(F.unix_seconds(needed_after))).first()
+        logged = self.samples.read(batch_id, Ranges.since(earliest) if size else Ranges(()))
+        needed = lookup_join(logged, starts.select(*self.keys, "resumed_at"), self.keys, size)
+        best = F.max(F.struct("precedence", "value")).value.alias("value")
+        settled = needed.where(F.col("ts") > needed_after).groupBy(*self.keys, "ts").agg(best)
+
+        evaluation = GaugeEvaluation.of(settled, self.keys, self.rules, resumed=starts.drop("born"))
+        bookmarks = checkpointed(evaluation.bookmarks(_BOOKMARK_EVERY))
+        lives = starts.select(*self.keys, "born").join(self._latest(bookmarks), self.keys, "left")
+        run_concurrently(
+            self.spark, [lambda: self.bookmarks.append(bookmarks, batch_id), lambda: self.lives.upsert(lives, batch_id)]
+        )
+        return evaluation
+
+    def _starts(self, samples: DataFrame, batch_id: int) -> DataFrame:
+        """When each series with samples was ``born``, the tick that it is ``resumed_at``, and its ``marks`` there."""
+        changed_at, lives = F.col("changed_at"), self.lives.read(batch_id)
+        changed = samples.groupBy(*self.keys).agg(F.min("ts").alias("changed_at"))
+        (since,) = samples.agg(F.unix_seconds(floor_to(shifted(F.min("ts"), -_LOOK_BACK), _BOOKMARK_EVERY))).first()
+        slot = [*self.keys, floor_to(F.col("ts"), _BOOKMARK_EVERY)]
+        recent = self.bookmarks.newest(slot, batch_id - 1, Ranges(()) if since is None else Ranges.since(since))
+        usable = lives.drop("born").unionByName(recent).join(changed, self.keys).where(F.col("ts") < changed_at)
+        born = F.least("born", changed_at)
+        return (
+            changed.join(lives.select(*self.keys, "born"), self.keys, "left")
+            .join(self._latest(usable), self.keys, "left")
+            .select(*self.keys, born.alias("born"), F.coalesce("ts", shifted(born, -TICK)).alias("resumed_at"), "marks")
+        )
+
+    def _latest(self, bookmarks: DataFrame) -> DataFrame:
+        return bookmarks.groupBy(*self.keys).agg(F.max("ts").alias("ts"), F.max_by("marks", "ts").alias("marks"))

@@ -11,13 +11,12 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.functions.times import DAY, floor_to
-from holdfast.operators.alerts import GAUGE_RULES, GaugeEvaluation, GaugeRule
-from holdfast.operators.skew import salted_join
-from holdfast.session import checkpointed
-from holdfast.sources.metric_pages import MODEL_GAUGES, SERIES_KEY, one_per_instant, read_samples, series_of
-from holdfast.sources.result_tables import periods_in
+from holdfast.functions.times import DAY
+from holdfast.operators.alerts import GAUGE_RULES, GaugeRule
+from holdfast.session import checkpointed, moved_to
+from holdfast.sources.metric_pages import MODEL_GAUGES, SERIES_KEY, read_samples, series_of
 from holdfast.streaming.base import StatefulJob, StreamJob
+from holdfast.streaming.gauge_history import GaugeHistory
 
 _SERIES = "instance_name string, series string"
 
@@ -45,20 +44,14 @@ class LatestGauges(StatefulJob):
 
 
 class GaugeAlerts(StreamJob):
-    """The alert state of every series, evaluated anew for the instances that a batch has pages of.
-
-    A late page can split or join episodes anywhere in an instance's life. A small index of the
-    periods in which each instance lived keeps that replay away from the rest of the history.
-    """
+    """The alert state of every series. A late page can split or join episodes anywhere in its past."""
 
     def __init__(
         self, spark: SparkSession, folder: str, rules: Sequence[GaugeRule] = GAUGE_RULES, period: timedelta = DAY
     ) -> None:
         super().__init__(spark, folder, period)
         self.rules = rules
-        sample = "ts timestamp, scrape_id bigint, line_no int, value double"
-        self.samples = self.batch_log("samples", f"{_SERIES}, {sample}")
-        self.lifetimes = self.keyed_table("lifetimes", "instance_name string, ts timestamp", ["instance_name", "ts"])
+        self.history = GaugeHistory(self, SERIES_KEY, rules)
         state = "last_tick timestamp, value double, state string, active_since timestamp, times_fired bigint"
         self.states = self.keyed_table("states", f"{_SERIES}, rule_name string, {state}", [*SERIES_KEY, "rule_name"])
 
@@ -66,16 +59,8 @@ class GaugeAlerts(StreamJob):
         return read_samples(stream, series_of(rule.metric for rule in self.rules))
 
     def handle(self, rows: DataFrame, batch_id: int) -> None:
-        samples = checkpointed(rows)
-        self.samples.append(samples, batch_id)
-        alive = samples.select("instance_name", floor_to(F.col("ts"), self.period).alias("ts")).distinct()
-        self.lifetimes.upsert(alive, batch_id)
-        if batch_id:
-            instances = alive.select("instance_name").distinct()
-            periods = periods_in(self.lifetimes.read().join(instances, "instance_name"), "ts", self.period)
-            samples = salted_join(self.samples.read(periods), instances, ["instance_name"], "left_semi")
-        evaluation = GaugeEvaluation.of(one_per_instant(samples), SERIES_KEY, self.rules)
-        self.states.upsert(evaluation.final_states(), batch_id)
+        samples = checkpointed(rows.withColumn("precedence", F.array("scrape_id", "line_no")))
+        self.states.upsert(self.history.advance(moved_to(self.spark, samples), batch_id).final_states(), batch_id)
 
     def result(self) -> DataFrame:
         return self.states.read()

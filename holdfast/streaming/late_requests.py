@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.numbers import sum_if
 from holdfast.functions.times import DAY, MINUTE, floor_to, shifted
 from holdfast.operators.request_metrics import OUTCOMES, outcome_tallies, sums
+from holdfast.sources.batch_log import Ranges
 from holdfast.streaming.base import ExactlyOnceJob, MicroBatch
 
 _TALLIES = "ts timestamp, model_version string, successes bigint, errors bigint"
@@ -33,35 +34,36 @@ class MinuteCounts(ExactlyOnceJob):
         self.live = self.batch_log("live", _TALLIES)
         self.late = self.batch_log("late", _LATE)
         self.corrections = self.period_table("corrections", _TALLIES, "ts")
-        self.counts = self.period_table("counts", _COUNTS, "minute_start")
+        self.corrected = self.period_table("corrected", _COUNTS, "minute_start")
 
     def update(self, batch: MicroBatch) -> None:
         is_late = F.col("logged_at") > shifted(F.col("ts"), self.allowed_delay)
         self.late.append(batch.rows.where(is_late), batch.id)
         self.live.append(_per_minute(batch.rows.where(~is_late)), batch.id)
-        self._publish(batch.periods)
 
     def backfill(self, periods: Collection[int] | None = None) -> None:
-        """Merge in the late entries of some periods, by default all, while the stream is at rest.
+        """Merge in the late entries of some periods, by default all, and rewrite their ``corrected`` counts.
 
         Corrections are recounted rather than added, so a second backfill changes nothing.
         """
-        periods = self.late.periods() if periods is None else periods
-        self.corrections.replace(_per_minute(self.late.read(periods)))
-        self._publish(periods)
+        self.corrections.replace(_per_minute(self.late.read(times=self._times_of(periods))))
+        self.corrected.replace(self._counts(periods))
 
     def result(self) -> DataFrame:
-        return self.counts.read()
+        return self._counts(None)
 
-    def _publish(self, periods: Collection[int]) -> None:
-        tallies = self.live.read(periods).unionByName(self.corrections.read(periods), allowMissingColumns=True)
+    def _times_of(self, periods: Collection[int] | None) -> Ranges | None:
+        length = int(self.period.total_seconds())
+        return None if periods is None else Ranges.of((start, start + length - 1) for start in periods)
+
+    def _counts(self, periods: Collection[int] | None) -> DataFrame:
+        live = self.live.read(times=self._times_of(periods))
+        tallies = live.unionByName(self.corrections.read(periods), allowMissingColumns=True)
         is_live = F.col("batch_id").isNotNull()
-        self.counts.replace(
-            tallies.groupBy(F.col("ts").alias("minute_start"), "model_version").agg(
-                *[sum_if(is_live, F.col(name)).alias(f"live_{name}") for name in OUTCOMES],
-                *sums(OUTCOMES),
-                F.bool_or(~is_live).alias("corrected"),
-            )
+        return tallies.groupBy(F.col("ts").alias("minute_start"), "model_version").agg(
+            *[sum_if(is_live, F.col(name)).alias(f"live_{name}") for name in OUTCOMES],
+            *sums(OUTCOMES),
+            F.bool_or(~is_live).alias("corrected"),
         )
 
 

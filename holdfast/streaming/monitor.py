@@ -3,85 +3,114 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.columns import fields_of
 from holdfast.functions.times import DAY, TICK, ceil_to
 from holdfast.models.registry import ModelRegistry
-from holdfast.models.routing import score_routed, with_latency
-from holdfast.operators.alerts import GaugeEvaluation, request_episodes
+from holdfast.models.routing import score_routed
+from holdfast.operators.alerts import GAUGE_RULES, REQUEST_RULES, GaugeRule
 from holdfast.operators.baseline_history import posted_value_counts, with_baseline_in_force
 from holdfast.operators.distributions import ks_per_sample
-from holdfast.operators.prediction_metrics import labelled_requests, with_running_accuracy
+from holdfast.operators.ordering import OrderedRows, Span, total
+from holdfast.operators.prediction_metrics import labelled_requests
 from holdfast.operators.quantiles import value_counts
 from holdfast.operators.request_metrics import BUCKETS, OUTCOMES, dashboard_series, is_success, step_tallies, sums
 from holdfast.plans.requests import batch_error_type
 from holdfast.session import checkpointed, run_concurrently
+from holdfast.sources import files
+from holdfast.sources.batch_log import Ranges
 from holdfast.sources.metric_pages import ACCURACY_METRIC, DRIFT_METRIC
 from holdfast.sources.payloads import baseline_posts, batch_records, batch_requests, single_records
+from holdfast.sources.tables import SCHEMAS
 from holdfast.streaming.base import ExactlyOnceJob, MicroBatch
+from holdfast.streaming.gauge_history import GaugeHistory
+from holdfast.streaming.windows import windows_at
 from holdfast.telecom import CONTINUOUS_FEATURES, FEATURE_TYPES, FEATURES
 
 _TRAINING_BASELINE = -(2**63)
+_HITS = ("records", "correct")
 _REQUEST = "request_id bigint, ts timestamp, model_version string"
 _RECORD = f"position int, {fields_of([*FEATURES, 'true_label'], 'double')}, prediction int"
 _EPISODE = """series string, pending_since timestamp, rule_name string, severity string,
     firing_since timestamp, last_true timestamp"""
 
+# Each request rule feeds a gauge of its own name, which is 1 at the ticks where the rule is true.
+_BREACH_RULES = [
+    GaugeRule(name=rule.name, metric=rule.name, threshold=0.5, window=TICK, hold=rule.hold, severity=rule.severity)
+    for rule in REQUEST_RULES
+]
+
 
 class ServingMonitor(ExactlyOnceJob):
     """Scores requests with the registry's current models and keeps all four alerts.
 
-    Drift is measured against the training baseline until a posted one replaces it. As in a live
-    service, a post counts from its arrival: requests that were served before are not measured again.
+    Every numeric field of a batch request gets a mean, and a distance if the baseline has it. That is
+    the training baseline until a posted one replaces it. As in a live service, a post counts from its
+    arrival: requests that were served before are not measured again. Latencies come from the Parquet
+    table at ``timings``, and a request that is not in it on arrival stays untimed.
 
-    Every metric is logged per tick, so evaluating the alerts anew after a batch reads a few
-    rows per tick, however heavy the traffic is, and late requests correct past episodes.
+    Metrics are logged per tick, and alerts are evaluated only from the first tick that a batch
+    changes. So late requests correct past episodes, and punctual ones never read them.
     """
 
     key = "payload_id"
     columns = ("endpoint", "body")
 
-    def __init__(self, registry: ModelRegistry, baseline: DataFrame, folder: str, period: timedelta = DAY) -> None:
+    def __init__(
+        self,
+        registry: ModelRegistry,
+        baseline: DataFrame,
+        folder: str,
+        timings: str | None = None,
+        period: timedelta = DAY,
+    ) -> None:
         super().__init__(registry.spark, folder, period)
-        self.registry = registry
+        self.registry, self.timings = registry, timings
         counts = value_counts(baseline, CONTINUOUS_FEATURES)
         self.training_baseline = checkpointed(counts.withColumn("baseline_id", F.lit(_TRAINING_BASELINE)))
         self.posts = self.batch_log("posts", "payload_id bigint, ts timestamp, samples map<string, array<double>>")
-        self.request_log = self.batch_log("request_log", f"{_REQUEST}, latency_s double, error_type string")
-        self.scored_log = self.batch_log("scored_log", f"{_REQUEST}, {_RECORD}")
+        outcome = "latency_s double, error_type string"
+        self.request_log = self.batch_log("request_log", f"{_REQUEST}, {outcome}", output_only=True)
+        self.scored_log = self.batch_log("scored_log", f"{_REQUEST}, {_RECORD}", output_only=True)
         self.traffic = self.batch_log("traffic", f"ts timestamp, {fields_of(OUTCOMES + BUCKETS, 'bigint')}")
         self.drift = self.batch_log("drift", "ts timestamp, feature string, ks double, sample_mean double")
-        self.accuracy = self.batch_log("accuracy", "ts timestamp, records bigint, correct bigint")
-        self.alerts = self.keyed_table("alerts", _EPISODE, ["rule_name", "series", "pending_since"])
+        self.hits = self.batch_log("hits", f"ts timestamp, {fields_of(_HITS, 'bigint')}")
+        self.all_hits = self.keyed_table("all_hits", fields_of(_HITS, "bigint"), [])
+        self.gauges = GaugeHistory(self, ["series"], [*GAUGE_RULES, *_BREACH_RULES])
+        self.alerts = self.batch_log("alerts", f"ts timestamp, {_EPISODE}")
 
     def update(self, batch: MicroBatch) -> None:
-        records = with_latency(self._score(batch.rows))
-        requests = checkpointed(
-            records.groupBy("request_id", "ts", "model_version")
-            .agg(F.sum("latency_s").alias("latency_s"), batch_error_type().alias("error_type"))
-            .withColumn("latency_s", F.when(is_success(), F.col("latency_s")))
-        )
+        records = checkpointed(self._score(batch.rows))
+        outcomes = records.groupBy("request_id", "ts", "model_version").agg(batch_error_type().alias("error_type"))
+        requests = checkpointed(self._with_latency(outcomes, batch))
         served = records.join(requests.where(is_success()), "request_id", "left_semi")
-        served = served.withColumnRenamed("predicted", "prediction").drop("instance_count", "latency_s")
-        hits = labelled_requests(served).groupBy(_next_tick("ts")).agg(*sums(["records", "correct"]))
-        run_concurrently(
+        served = served.withColumnRenamed("predicted", "prediction")
+        *samples, _, _ = run_concurrently(
             self.spark,
             [
-                lambda: self._log_drift(batch, served.where(F.col("position").isNotNull())),
+                lambda: self._drift_samples(served, batch),
+                lambda: self._accuracy_samples(served, batch),
+                lambda: self._breach_samples(requests, batch),
                 lambda: self.request_log.append(requests, batch.id),
                 lambda: self.scored_log.append(served, batch.id),
-                lambda: self.traffic.append(step_tallies(requests), batch.id),
-                lambda: self.accuracy.append(hits, batch.id),
             ],
         )
-        self.alerts.replace(self._episodes(), batch.id)
+        evaluation = self.gauges.advance(checkpointed(reduce(DataFrame.union, samples)), batch.id)
+        # A row without a rule says that its series' episodes were worked out anew from its time on.
+        redone = evaluation.resumed.select("series", F.col("resumed_at").alias("ts"))
+        episodes = evaluation.episodes().withColumn("ts", F.col("last_true"))
+        self.alerts.append(episodes.unionByName(redone, allowMissingColumns=True), batch.id)
 
     def result(self) -> DataFrame:
         """Every alert episode so far; ``series`` is null for the rules on all requests."""
-        return self.alerts.read()
+        later = Window.partitionBy("series").orderBy(F.desc("batch_id")).rangeBetween(Window.unboundedPreceding, -1)
+        logged = self.alerts.read().withColumn("redone", F.min(F.when(F.isnull("rule_name"), F.col("ts"))).over(later))
+        standing = logged.where("rule_name IS NOT NULL AND (redone IS NULL OR last_true < redone)")
+        return standing.withColumn("series", F.nullif("series", "rule_name")).drop("ts", "batch_id", "redone")
 
     def dashboard(self) -> DataFrame:
         return dashboard_series(self.traffic.read())
@@ -89,43 +118,73 @@ class ServingMonitor(ExactlyOnceJob):
     def _score(self, payloads: DataFrame) -> DataFrame:
         """Batch requests go to Production and single submissions are routed. Failures keep a row too."""
         version, model = self.registry.load()
-        batches = model.score(batch_records(batch_requests(payloads), FEATURES))
+        fields = list(dict.fromkeys([*FEATURES, *model.request_fields]))
+        batches = model.score(batch_records(batch_requests(payloads), fields, all_numbers=True))
         singles = score_routed(single_records(payloads, FEATURE_TYPES), self.key, self.registry).withColumns(
             {name: F.col(name).cast("double") for name in FEATURES} | {"instance_count": F.when(F.col("is_valid"), 1)}
         )
         both = batches.withColumn("model_version", F.lit(str(version))).unionByName(singles, allowMissingColumns=True)
-        kept = ("ts", "model_version", "position", *FEATURES, "true_label", "predicted", "instance_count")
+        kept = ("ts", "model_version", "position", *FEATURES, "numbers", "true_label", "predicted", "instance_count")
         return both.select(F.col(self.key).alias("request_id"), *kept)
 
-    def _log_drift(self, batch: MicroBatch, records: DataFrame) -> None:
-        """Per tick and feature: the largest distance of any batch request, and the mean of the last one."""
-        posts = baseline_posts(batch.rows).where(F.col("samples").isNotNull())
-        self.posts.append(posts.select("payload_id", "ts", "samples"), batch.id)
-
-        values = records.select("ts", F.col("request_id").alias("payload_id"), *CONTINUOUS_FEATURES)
-        matched = with_baseline_in_force(values, self.posts.read()).withColumns(
-            {
-                "baseline_id": F.coalesce("baseline_id", F.lit(_TRAINING_BASELINE)),
-                "request": F.struct("ts", "payload_id"),
-            }
-        )
-        samples = checkpointed(value_counts(matched, CONTINUOUS_FEATURES, by=["request", "baseline_id"]))
-        in_force = samples.select(F.col("baseline_id").alias("payload_id")).distinct()
-        posted = posted_value_counts(self.posts.read().join(in_force, "payload_id", "left_semi"), CONTINUOUS_FEATURES)
-        baselines = posted.unionByName(self.training_baseline)
+    def _with_latency(self, requests: DataFrame, batch: MicroBatch) -> DataFrame:
+        if self.timings is None or not files.exists(self.spark, self.timings):
+            return requests.withColumn("latency_s", F.lit(None).cast("double"))
+        timings = self.spark.read.schema(SCHEMAS["payload_timings"]).parquet(self.timings)
+        nearby = timings.where(Ranges.covering(batch.rows, F.col(self.key)).hold(self.key))
+        timed = requests.join(nearby.withColumnRenamed(self.key, "request_id"), "request_id", "left")
+        return timed.withColumn("latency_s", F.when(is_success(), F.col("latency_s")))
+
+    def _drift_samples(self, served: DataFrame, batch: MicroBatch) -> DataFrame:
+        """Per tick and feature, log the largest distance of any batch request and the mean of the last one."""
+        values = served.select("ts", "request_id", F.explode("numbers")).toDF("ts", "payload_id", "feature", "value")
+        counts, posts = values.groupBy(*values.columns).agg(F.count("*").alias("n")), self._posts_during(batch)
+        baseline_id = F.coalesce("baseline_id", F.lit(_TRAINING_BASELINE))
+        matched = with_baseline_in_force(counts, posts).withColumn("baseline_id", baseline_id)
+        samples = checkpointed(matched.withColumn("request", F.struct("ts", "payload_id")))
+        baselines = posted_value_counts(posts).unionByName(self.training_baseline)
         distances = ks_per_sample(baselines, samples, "request", ["feature", "baseline_id"])
         per_tick = distances.groupBy(_next_tick("request.ts"), "feature").agg(
             F.max("ks").alias("ks"), F.max_by("sample_mean", "request").alias("sample_mean")
         )
+        per_tick = checkpointed(per_tick)
         self.drift.append(per_tick, batch.id)
-
-    def _episodes(self) -> DataFrame:
-        drift_series = F.format_string(DRIFT_METRIC + '{feature="%s"}', "feature").alias("series")
-        drift = self.drift.read().groupBy(drift_series, "ts").agg(F.max("ks").alias("value"))
-        hits = self.accuracy.read().groupBy("ts").agg(*sums(["records", "correct"]))
-        accuracy = with_running_accuracy(hits, "ts").select(F.lit(ACCURACY_METRIC), "ts", "accuracy")
-        of_gauges = GaugeEvaluation.of(drift.union(accuracy), ["series"]).episodes()
-        return of_gauges.unionByName(request_episodes(self.traffic.read()), allowMissingColumns=True)
+        series = F.format_string(DRIFT_METRIC + '{feature="%s"}', "feature")
+        return per_tick.dropna(subset="ks").select(*_sample(series, "ts", F.col("ks"), precedence=0))
+
+    def _posts_during(self, batch: MicroBatch) -> DataFrame:
+        """Log the batch's valid posts, and return all from the one that was in force when the batch begins."""
+        self.posts.append(baseline_posts(batch.rows).where(F.col("samples").isNotNull()), batch.id)
+        second = F.unix_seconds("ts")
+        (since,) = self.posts.read(batch.id).where(second < batch.times.first).agg(F.max(second)).first()
+        return self.posts.read(batch.id, Ranges.of([(batch.times.first if since is None else since, batch.times.last)]))
+
+    def _accuracy_samples(self, served: DataFrame, batch: MicroBatch) -> DataFrame:
+        """The cumulative accuracy from the batch's first tick on: the totals less what came after each tick."""
+        hits = checkpointed(labelled_requests(served).groupBy(_next_tick("ts")).agg(*sums(_HITS)))
+        self.hits.append(hits, batch.id)
+        self.all_hits.replace(hits.select(*_HITS).union(self.all_hits.read(batch.id)).agg(*sums(_HITS)), batch.id)
+        totals = self.all_hits.read(batch.id + 1).first()
+        recent = self.hits.read(batch.id, Ranges.since(batch.times.first)).groupBy("ts").agg(*sums(_HITS))
+        after = {f"later_{name}": total(F.col(name), Span.AFTER) for name in _HITS}
+        later = OrderedRows.of(recent, ["ts"]).scan(**after)
+        records, correct = (F.lit(totals[name]) - F.col(f"later_{name}") for name in _HITS)
+        return later.rows.select(*_sample(F.lit(ACCURACY_METRIC), "ts", correct / records, batch.id))
+
+    def _breach_samples(self, requests: DataFrame, batch: MicroBatch) -> DataFrame:
+        self.traffic.append(step_tallies(requests), batch.id)
+        samples = [
+            windows_at(batch.times.widened(after=rule.window), self.traffic, rule.window, batch.id).select(
+                *_sample(F.lit(rule.name), "tick", rule.is_breached(rule.measure()).eqNullSafe(True), batch.id)
+            )
+            for rule in REQUEST_RULES
+        ]
+        return reduce(DataFrame.union, samples)
+
+
+def _sample(series: Column, time: str, value: Column, precedence: int) -> list[Column]:
+    rank = F.lit([precedence]).alias("precedence")
+    return [series.alias("series"), F.col(time).alias("ts"), rank, value.cast("double").alias("value")]
 
 
 def _next_tick(time: str) -> Column:

@@ -3,77 +3,64 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.functions.times import MINUTE, TICK, micros
-from holdfast.operators.alerts import REQUEST_RULES, RequestRule, breached_rules, of_rule
-from holdfast.operators.request_metrics import BUCKETS, OUTCOMES, bucket_tallies, outcome_tallies, sums
-from holdfast.streaming.base import StatefulJob
+from holdfast.functions.columns import fields_of, melt
+from holdfast.functions.times import TICK, shifted
+from holdfast.operators.alerts import REQUEST_RULES, RequestRule, request_episodes
+from holdfast.operators.request_metrics import BUCKETS, OUTCOMES, step_tallies
+from holdfast.session import small_frame
+from holdfast.sources.batch_log import Ranges
+from holdfast.streaming.base import ExactlyOnceJob, MicroBatch
 
+_NOTICE = ("ts", "rule_name", "severity", "notice")
 
-class AlertNotices(StatefulJob):
-    """Appends a notice for each tick at which a request rule starts or stops firing.
 
-    A notice cannot be taken back, so unlike the other streams this one has a watermark: a tick
-    is judged once the log is ``allowed_delay`` past it, and requests that come later still are
-    left to the batch replay of the rules. In return Spark's state covers only those minutes.
-    """
+class AlertNotices(ExactlyOnceJob):
+    """Gives a notice for each tick at which a request rule starts or stops firing.
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        rules: Sequence[RequestRule] = REQUEST_RULES,
-        allowed_delay: timedelta = 10 * MINUTE,
-    ) -> None:
-        if len({rule.window for rule in rules}) != 1:
-            raise ValueError("the rules of one stream must share their window")
-        super().__init__(spark, folder)
-        self.rules, self.allowed_delay = rules, allowed_delay
-        self.notices = self.batch_log("notices", "ts timestamp, rule_name string, severity string, notice string")
+    A pager follows the log ``sent``. A notice enters it once, with a ``change`` of 1, as soon as
+    the request log has reached its tick. Requests count however late they are: if they undo a
+    notice, it is withdrawn with a ``change`` of -1.
+    """
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        requests = stream.withWatermark("ts", _interval(self.allowed_delay)).dropDuplicates(["request_id", "ts"])
-        steps = requests.groupBy(_ending_at_ticks("ts", TICK)).agg(*outcome_tallies(), *bucket_tallies())
-        windows = steps.groupBy(_ending_at_ticks("window", self.rules[0].window)).agg(*sums(OUTCOMES + BUCKETS))
-        breaches = windows.select(
-            "window", F.col("window.end").alias("tick"), F.explode(breached_rules(self.rules)).alias("rule_name")
-        )
-        look_back = max(rule.hold for rule in self.rules) + 2 * TICK
-        recent = breaches.groupBy(_ending_at_ticks("window", look_back), "rule_name").agg(
-            F.collect_set("tick").alias("true_ticks")
-        )
-        is_firing, was_firing = self._was_firing(ticks_ago=0), self._was_firing(ticks_ago=1)
-        return recent.where(is_firing != was_firing).select(
-            F.col("window.end").alias("ts"),
-            "rule_name",
-            of_rule(self.rules, lambda rule: rule.severity).alias("severity"),
-            F.when(is_firing, "firing").otherwise("resolved").alias("notice"),
-        )
+    key = "request_id"
+    columns = ("error_type", "latency_s")
 
-    def handle(self, rows: DataFrame, batch_id: int) -> None:
-        self.notices.append(rows, batch_id)
+    def __init__(self, spark: SparkSession, folder: str, rules: Sequence[RequestRule] = REQUEST_RULES) -> None:
+        super().__init__(spark, folder)
+        # A notice depends on the requests of this long before it, and on no others.
+        self.rules, self.reach = rules, max(rule.window + rule.hold for rule in rules) + TICK
+        self.steps = self.batch_log("steps", f"ts timestamp, {fields_of(OUTCOMES + BUCKETS, 'bigint')}")
+        self.sent = self.batch_log("sent", f"ts timestamp, {fields_of(_NOTICE[1:], 'string')}, change int")
+        self.clock = self.keyed_table("clock", "second bigint", [])
+
+    def update(self, batch: MicroBatch) -> None:
+        self.steps.append(step_tallies(batch.rows), batch.id)
+        # Notices that were still ahead at the last batch may be due now.
+        last_seen = [(second, second) for (second,) in self.clock.read(batch.id).collect()]
+        times = Ranges.of([*batch.times.spans, *last_seen])
+        ticks = times.widened(after=self.reach)
+        due = self._notices_at(ticks, batch.id).where(F.unix_seconds("ts") <= times.last).withColumn("change", F.lit(1))
+        undone = self.sent.read(batch.id - 1, ticks).select(*_NOTICE, -F.col("change"))
+        self.sent.append(_net_changes(due.union(undone)), batch.id)
+        self.clock.replace(small_frame(self.spark, [{"second": times.last}], self.clock.schema), batch.id)
 
     def result(self) -> DataFrame:
-        return self.notices.read().drop("batch_id")
-
-    def _was_firing(self, ticks_ago: int) -> Column:
-        """Whether the rule was true at that tick and at all those of its hold before it."""
-        needed = of_rule(self.rules, lambda rule: rule.hold // TICK + 1)
-
-        def is_in_hold(tick: Column) -> Column:
-            age = (F.unix_micros("window.end") - F.unix_micros(tick)) / micros(TICK) - ticks_ago
-            return (age >= 0) & (age < needed)
-
-        return F.size(F.filter("true_ticks", is_in_hold)) == needed
-
+        """The notices that stand, and those that fall due at the remaining ticks if the service stays silent."""
+        notices = _net_changes(self.sent.read()).drop("change")
+        for (second,) in self.clock.read().collect():
+            notices = notices.union(self._notices_at(Ranges.since(second + 1)))
+        return notices
 
-def _interval(duration: timedelta) -> str:
-    return f"{micros(duration)} microseconds"
+    def _notices_at(self, ticks: Ranges, through: int | None = None) -> DataFrame:
+        episodes = request_episodes(self.steps.read(through, ticks.widened(before=self.reach)), self.rules)
+        moments = {"firing": F.col("firing_since"), "resolved": shifted(F.col("last_true"), TICK)}
+        notices = melt(episodes.dropna(subset="firing_since"), moments, ["rule_name", "severity"], "notice", "ts")
+        return notices.where(ticks.hold("unix_seconds(ts)")).select(*_NOTICE)
 
 
-def _ending_at_ticks(time: str, length: timedelta) -> Column:
-    return F.window(time, _interval(length), _interval(TICK))
+def _net_changes(changes: DataFrame) -> DataFrame:
+    return changes.groupBy(*_NOTICE).agg(F.sum("change").alias("change")).where(F.col("change") != 0)

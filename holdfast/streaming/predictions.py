@@ -8,9 +8,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from holdfast.functions.columns import fields_of
 from holdfast.functions.times import DAY, HOUR, floor_to
-from holdfast.operators.distributions import drift_per_request
+from holdfast.operators.distributions import ks_per_sample
 from holdfast.operators.prediction_metrics import label_tallies, with_running_accuracy
 from holdfast.operators.quantiles import value_counts
 from holdfast.operators.request_metrics import sums
@@ -28,7 +27,7 @@ class OnlineAccuracy(ExactlyOnceJob):
     def __init__(self, spark: SparkSession, folder: str, period: timedelta = DAY) -> None:
         super().__init__(spark, folder, period)
         tallies = "ts timestamp, records bigint, correct bigint"
-        self.requests = self.batch_log("requests", f"request_id bigint, labelled bigint, {tallies}")
+        self.requests = self.batch_log("requests", f"request_id bigint, labelled bigint, {tallies}", key="request_id")
         totals = "total_rows bigint, total_correct bigint, accuracy double"
         self.hours = self.keyed_table("hours", f"{tallies}, {totals}", ["ts"])
 
@@ -39,11 +38,12 @@ class OnlineAccuracy(ExactlyOnceJob):
         # A request has one tally per batch and hour. Each counts from its own batch on, or from
         # the one that brings the request's first label, whichever is later.
         first_label = F.min(F.when(F.col("labelled") > 0, F.col("batch_id"))).over(Window.partitionBy("request_id"))
-        tallies = self.requests.matching(batch.rows, "request_id").withColumn("first_label", first_label)
+        tallies = self.requests.matching(batch.rows, batch.id).withColumn("first_label", first_label)
         gained = tallies.where(F.col("first_label").isNotNull() & (F.greatest("first_label", "batch_id") == batch.id))
 
         both = gained.unionByName(self.hours.read(batch.id), allowMissingColumns=True)
-        self.hours.upsert(with_running_accuracy(both.groupBy("ts").agg(*sums(["records", "correct"])), "ts"), batch.id)
+        hours = both.groupBy("ts").agg(*sums(["records", "correct"]))
+        self.hours.replace(with_running_accuracy(hours, "ts"), batch.id)
 
     def result(self) -> DataFrame:
         names = {"ts": "hour_start", "records": "hour_rows", "correct": "hour_correct"}
@@ -61,16 +61,16 @@ class RequestDrift(ExactlyOnceJob):
         super().__init__(baseline.sparkSession, folder, period)
         self.features, self.columns = features, ("request_id", *features)
         self.baseline = checkpointed(value_counts(baseline, features))
-        self.records = self.batch_log("records", f"request_id bigint, ts timestamp, {fields_of(features, 'double')}")
-        schema = "request_id bigint, feature string, sample_count bigint, sample_mean double, ks double"
-        self.drift = self.keyed_table("drift", schema, ["request_id", "feature"])
+        sample = "request_id bigint, feature string, ts timestamp"
+        self.values = self.batch_log("values", f"{sample}, value double, n bigint", key="request_id")
+        self.drift = self.batch_log("drift", f"{sample}, sample_count bigint, sample_mean double, ks double")
 
     def update(self, batch: MicroBatch) -> None:
-        records = batch.rows.select("request_id", "ts", *[F.col(name).cast("double") for name in self.features])
-        self.records.append(records, batch.id)
-        if batch.id:
-            records = self.records.matching(records, "request_id")
-        self.drift.upsert(drift_per_request(self.baseline, records, self.features), batch.id)
+        arrival = F.timestamp_seconds(F.lit(batch.times.last))
+        self.values.append(value_counts(batch.rows, self.features, ["request_id"]).withColumn("ts", arrival), batch.id)
+        logged = self.values.matching(batch.rows, batch.id).groupBy("request_id", "feature", "value").agg(*sums(["n"]))
+        drift = ks_per_sample(self.baseline, checkpointed(logged), "request_id", ["feature"])
+        self.drift.append(drift.withColumn("ts", arrival), batch.id)
 
     def result(self) -> DataFrame:
-        return self.drift.read()
+        return self.drift.newest(["request_id", "feature"]).drop("ts")

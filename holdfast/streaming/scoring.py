@@ -11,36 +11,42 @@ from holdfast.functions.times import DAY
 from holdfast.models.registry import ModelRegistry
 from holdfast.models.routing import score_routed, with_latency
 from holdfast.operators.forms import ACCEPTED, form_features
+from holdfast.operators.run_history import PRODUCTION
 from holdfast.sources.production_table import ProductionTable
 from holdfast.sources.tables import SCHEMAS
 from holdfast.streaming.base import ExactlyOnceJob, MicroBatch
 from holdfast.telecom import FEATURES, KEY, LABEL
 
+NO_MODEL = "no_model"
+
 
 class FormScoring(ExactlyOnceJob):
     """Validates web forms, scores each with the model of its route, and appends it to production.
 
     The table has the shape that drift checks and retraining read: the submission's id is the
-    key, and the prediction stands in the label's column.
+    key, and the prediction stands in the label's column. If no Production version can do with
+    a form's fields, the form goes to the quarantine rather than stopping the stream.
     """
 
     key = "submission_id"
+    columns = ("status", "form", *FEATURES)
 
     def __init__(self, registry: ModelRegistry, folder: str, period: timedelta = DAY) -> None:
         super().__init__(registry.spark, folder, period)
         self.registry = registry
         self.production = ProductionTable(self.spark, f"{folder}/production", SCHEMAS["production_records"])
-        self.quarantine = self.batch_log("quarantine", "submission_id bigint, ts timestamp, reason string, form string")
+        rejected = "submission_id bigint, ts timestamp, reason string, form string"
+        self.quarantine = self.batch_log("quarantine", rejected, output_only=True)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        checked = form_features(stream.withColumn("form", F.to_json(F.struct("*"))), "form")
-        return checked.withColumn("form", F.when(F.col("status") != ACCEPTED, F.col("form")))
+        return super().prepare(form_features(stream.withColumn("form", F.to_json(F.struct("*"))), "form"))
 
     def update(self, batch: MicroBatch) -> None:
-        status = F.col("status")
-        rejected = batch.rows.where(status != ACCEPTED)
-        self.quarantine.append(rejected.select(self.key, "ts", status.alias("reason"), "form"), batch.id)
-        scored = score_routed(batch.rows.where(status == ACCEPTED), self.key, self.registry)
+        forms, status = batch.rows, F.col("status")
+        if self.registry.load_for(FEATURES, PRODUCTION) is None:
+            forms = forms.replace(ACCEPTED, NO_MODEL, "status")
+        self.quarantine.append(forms.where(status != ACCEPTED).withColumnRenamed("status", "reason"), batch.id)
+        scored = score_routed(forms.where(status == ACCEPTED), self.key, self.registry)
         records = scored.select(
             F.col(self.key).alias(KEY), "ts", "model_used", *FEATURES, F.col("predicted").alias(LABEL)
         )

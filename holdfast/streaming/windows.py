@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from abc import abstractmethod
-from collections.abc import Collection
 from datetime import timedelta
 from typing import ClassVar
 
@@ -21,56 +20,56 @@ from holdfast.operators.request_metrics import (
     step_tallies,
     window_tallies,
 )
-from holdfast.sources.result_tables import period_of
+from holdfast.sources.batch_log import BatchLog, Ranges
 from holdfast.streaming.base import ExactlyOnceJob, MicroBatch
 
 
+def windows_at(ticks: Ranges, steps: BatchLog, window: timedelta, batch_id: int) -> DataFrame:
+    """The window tallies at some ticks, from just the logged steps that they cover."""
+    covered = steps.read(batch_id, ticks.widened(before=window))
+    return window_tallies(covered, window).where(ticks.hold("unix_seconds(tick)"))
+
+
 class SlidingWindowJob(ExactlyOnceJob):
-    """Logs the ``tallies`` of each batch by step, and rebuilds the periods of the series they reach."""
+    """Logs the ``tallies`` of each batch by step, and new values of the series at the ticks that they reach."""
 
     key = "request_id"
     columns = ("error_type", "latency_s")
     tallies: ClassVar[tuple[str, ...]]
-    schema: ClassVar[str]
+    measures: ClassVar[str]
 
     def __init__(self, spark: SparkSession, folder: str, window: timedelta, period: timedelta = DAY) -> None:
-        if window > period:
-            raise ValueError("the window must not be longer than the period")
         super().__init__(spark, folder, period)
-        self.window, self.period_seconds = window, int(period.total_seconds())
+        self.window = window
         self.steps = self.batch_log("steps", f"ts timestamp, {fields_of(self.tallies, 'bigint')}")
-        self.series = self.period_table("series", self.schema, "tick")
+        self.series = self.batch_log("series", f"ts timestamp, {self.measures}")
 
     def update(self, batch: MicroBatch) -> None:
-        if batch.periods:
-            self.steps.append(step_tallies(batch.rows).select("ts", *self.tallies), batch.id)
-            self.series.replace(self.rebuild(batch.periods))
+        self.steps.append(step_tallies(batch.rows), batch.id)
+        self.series.append(self.rebuild(batch).withColumnRenamed("tick", "ts"), batch.id)
 
     def result(self) -> DataFrame:
-        return self.series.read()
+        return self.series.newest(["ts"]).withColumnRenamed("ts", "tick")
 
     @abstractmethod
-    def rebuild(self, changed: Collection[int]) -> DataFrame:
-        """The series, in whole periods, wherever it depends on the steps of the ``changed`` ones."""
+    def rebuild(self, batch: MicroBatch) -> DataFrame:
+        """The ``measures`` at every ``tick`` that depends on the batch."""
 
-    def windows_over(self, periods: Collection[int]) -> DataFrame:
-        """Window tallies for these periods and those after them, which their last windows run into."""
-        reached = {start + offset for start in periods for offset in (0, self.period_seconds)}
-        steps = self.steps.read(reached | {start - self.period_seconds for start in periods})
-        return window_tallies(steps, self.window).where(period_of("tick", self.period).isin(reached))
+    def windows_reached_by(self, batch: MicroBatch) -> DataFrame:
+        return windows_at(batch.times.widened(after=self.window), self.steps, self.window, batch.id)
 
 
 class Throughput(SlidingWindowJob):
     """Successful requests per second."""
 
     tallies = ("successes",)
-    schema = "tick timestamp, successes bigint, per_second double"
+    measures = "successes bigint, per_second double"
 
     def __init__(self, spark: SparkSession, folder: str, window: timedelta = MINUTE, period: timedelta = DAY) -> None:
         super().__init__(spark, folder, window, period)
 
-    def rebuild(self, changed: Collection[int]) -> DataFrame:
-        busy = self.windows_over(changed).where(F.col("successes") > 0)
+    def rebuild(self, batch: MicroBatch) -> DataFrame:
+        busy = self.windows_reached_by(batch).where(F.col("successes") > 0)
         return busy.withColumn("per_second", F.col("successes") / self.window.total_seconds())
 
 
@@ -78,16 +77,16 @@ class TailLatency(SlidingWindowJob):
     """The 95th percentile of latency, interpolated from buckets."""
 
     tallies = BUCKETS
-    schema = "tick timestamp, request_count bigint, p95_s double"
+    measures = "request_count bigint, p95_s double"
 
     def __init__(
         self, spark: SparkSession, folder: str, window: timedelta = 5 * MINUTE, period: timedelta = DAY
     ) -> None:
         super().__init__(spark, folder, window, period)
 
-    def rebuild(self, changed: Collection[int]) -> DataFrame:
+    def rebuild(self, batch: MicroBatch) -> DataFrame:
         timed = F.col(BUCKETS[-1])
-        busy = self.windows_over(changed).where(timed > 0)
+        busy = self.windows_reached_by(batch).where(timed > 0)
         return busy.select("tick", timed.alias("request_count"), latency_quantile().alias("p95_s"))
 
 
@@ -95,7 +94,7 @@ class ErrorAlert(SlidingWindowJob):
     """The error ratio and the state of its alert at every tick."""
 
     tallies = OUTCOMES
-    schema = "tick timestamp, successes bigint, errors bigint, error_ratio double, state string, active_since timestamp"
+    measures = "successes bigint, errors bigint, error_ratio double, state string, active_since timestamp"
 
     def __init__(
         self, spark: SparkSession, folder: str, rule: RequestRule = HIGH_ERROR_RATE, period: timedelta = DAY
@@ -103,10 +102,10 @@ class ErrorAlert(SlidingWindowJob):
         super().__init__(spark, folder, rule.window, period)
         self.rule = rule
 
-    def rebuild(self, changed: Collection[int]) -> DataFrame:
-        """A late request can break or bridge an episode, so everything from its period on is redone."""
-        start = min(changed)
-        windows = self.windows_over([each for each in self.steps.periods() if each >= start])
-        is_just_before = F.unix_seconds("tick") == start - TICK.seconds
-        just_before = self.series.read([start - self.period_seconds]).where(is_just_before)
-        return with_alert_state(windows.withColumn("error_ratio", error_ratio()), self.rule, just_before)
+    def rebuild(self, batch: MicroBatch) -> DataFrame:
+        """A late request can break or bridge an episode, so everything from its time on is redone."""
+        start = batch.times.first
+        windows = windows_at(Ranges.since(start), self.steps, self.window, batch.id)
+        tick_before = Ranges.of([(start - TICK.seconds, start - 1)])
+        carried = self.series.newest(["ts"], batch.id - 1, tick_before).withColumnRenamed("ts", "tick")
+        return with_alert_state(windows.withColumn("error_ratio", error_ratio()), self.rule, carried)

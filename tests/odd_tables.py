@@ -137,6 +137,7 @@ ODD_ROWS = {
     "production_records": _feature_rows(ts=at(86_400)),
     "survey_forms": _survey_forms(),
     "api_payloads": _api_payloads(),
+    "payload_timings": [],
     "request_log": _request_log(),
     "scored_log": _scored_log(),
     "metric_scrapes": _metric_scrapes(),

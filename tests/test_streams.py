@@ -11,6 +11,7 @@ from holdfast.sources.result_tables import KeyedTable, PeriodTable
 from holdfast.sources.tables import stream_table
 from holdfast.streaming.base import StreamJob
 from holdfast.streaming.late_requests import MinuteCounts
+from holdfast.streaming.notices import AlertNotices
 from holdfast.streaming.windows import ErrorAlert
 from tests.odd_tables import odd_table
 from tests.support import add_file, assert_same, at, data_folder, frame, run_sql, sql_of
@@ -21,6 +22,7 @@ SOURCES = {
     streams.throughput_stream: "request_log",
     streams.latency_p95_stream: "request_log",
     streams.error_alert_stream: "request_log",
+    streams.alert_notices_stream: "request_log",
     streams.late_request_backfill: "request_log",
     streams.prediction_counts_stream: "scored_log",
     streams.online_accuracy_stream: "scored_log",
@@ -90,6 +92,29 @@ def test_each_notice_is_given_once_across_restarts(spark, tmp_path):
     assert_same(notices.select("ts", "notice"), [(at(615), "firing"), (at(1_755), "resolved")])
 
 
+def test_late_requests_give_notices_and_may_withdraw_them(spark, tmp_path):
+    job = AlertNotices(spark, str(tmp_path / "output"))
+
+    def notices_after(rows: list[dict]):
+        add_file(tmp_path, "request_log", rows)
+        return job.catch_up(stream_table(spark, str(tmp_path), "request_log")).select("ts", "notice")
+
+    assert_same(notices_after([request(9_000, 9_000)]), [])
+    given = [(at(615), "firing"), (at(1_755), "resolved")]
+    assert_same(notices_after([request(second, second, "inference") for second in range(0, 1_500, 60)]), given)
+    assert_same(notices_after([request(-second, second) for second in range(1, 1_500)]), [])
+    changes = [(*notice, change) for notice in given for change in (1, -1)]
+    assert_same(job.sent.read().select("ts", "notice", "change"), changes)
+
+
+def test_a_service_that_fails_and_falls_silent_is_reported(spark, tmp_path):
+    job = AlertNotices(spark, str(tmp_path / "output"))
+    add_file(tmp_path, "request_log", [request(second, second, "inference") for second in range(0, 1_081, 60)])
+    notices = job.catch_up(stream_table(spark, str(tmp_path), "request_log"))
+    assert_same(notices.select("ts", "notice"), [(at(615), "firing"), (at(1_395), "resolved")])
+    assert_same(job.sent.read().select("ts", "notice"), [(at(615), "firing")])
+
+
 def test_notices_agree_with_the_replayed_alert_history(spark):
     job, data = streams.alert_notices_stream, data_folder("sf0.01")
     assert_same(job(spark, data), run_sql(sql_of(job), data))
