@@ -104,14 +104,13 @@ def cached_examples(
         F.col(label).cast("int").alias("label", metadata=_TWO_CLASSES),
         as_vector(F.col("scaled"), width),
     )
-    counts = {(fold, value): count for fold, value, count in examples.groupBy("fold", "label").count().collect()}
-    size, cores = sum(counts.values()), spark.sparkContext.defaultParallelism
+    size, cores = rows.count(), spark.sparkContext.defaultParallelism
     if size < 2:
         raise ValueError("there are too few usable rows to train on")
     tasks = _task_count(size, candidates, cores)
     cached = examples.repartition(tasks, "example_id").sortWithinPartitions("example_id").persist()
     try:
-        cached.count()
+        counts = {(fold, value): count for fold, value, count in cached.groupBy("fold", "label").count().collect()}
         yield Examples(cached, counts, cores, Semaphore(max(1, cores * _MOST_ROWS_PER_TASK // size)))
     finally:
         cached.unpersist()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -108,6 +108,12 @@ class FeatureTable:
             logger.warning("production records lack the features %s, which are left out", ", ".join(lost))
         return FeatureTable(stacked, self.label, ["origin", *self.keys], self.builder and self.builder.without(lost))
 
+    def rebalanced(self, rows: DataFrame, sizes: Mapping[int, int], scaler: Scaler) -> DataFrame:
+        """Usable rows with classes of these sizes, ``scaled``, and the synthetic rows that balance them."""
+        real = rows.select(*self.keys, self.label, scaler.point().alias("scaled"))
+        added = synthetic_minority(real, self.label, self.keys, sizes)
+        return real.unionByName(added.select("synthetic_no", self.label, "scaled"), allowMissingColumns=True)
+
     def split(self, test_share: float = TEST_SHARE) -> Split:
         """The usable rows are stored once, as the steps that follow read them several times."""
         usable = written_out(self.usable())
@@ -139,25 +145,18 @@ class TrainingSet:
     source_rows: int
     test_rows: int
     signature: dict
+    unscaled_train: DataFrame
 
     @classmethod
     def prepare(cls, table: FeatureTable, folder: str, test_share: float = TEST_SHARE) -> TrainingSet:
         """Split, scale and rebalance. The test rows influence neither the scaler nor the synthetic rows."""
         spark, split = table.rows.sparkSession, table.split(test_share)
         scaler = Scaler.fit(split.train, table.features)
-        scaled = scaler.point().alias("scaled")
-
-        def write_train() -> DataFrame:
-            real = split.train.select(*table.keys, table.label, scaled)
-            added = synthetic_minority(real, table.label, table.keys, split.train_sizes)
-            balanced = real.unionByName(added.select("synthetic_no", table.label, "scaled"), allowMissingColumns=True)
-            return write_dataset(balanced, f"{folder}/train")
-
         train, test, signature, all_rows = run_concurrently(
             spark,
             [
-                write_train,
-                lambda: write_dataset(split.test.select("*", scaled), f"{folder}/test"),
+                lambda: write_dataset(table.rebalanced(split.train, split.train_sizes, scaler), f"{folder}/train"),
+                lambda: write_dataset(split.test.withColumn("scaled", scaler.point()), f"{folder}/test"),
                 lambda: _signature(split.train, table),
                 table.rows.count,
             ],
@@ -167,7 +166,7 @@ class TrainingSet:
         logger.info("prepared a training set in %s: %s", folder, counts)
         scaler.save(spark, folder)
         files.write_json(spark, f"{folder}/row_counts.json", counts)
-        return cls(table, train, test, scaler, source_rows, split.test_rows, signature)
+        return cls(table, train, test, scaler, source_rows, split.test_rows, signature, split.train)
 
 
 def _signature(train: DataFrame, table: FeatureTable) -> dict:

@@ -2,13 +2,19 @@
 
 import math
 import random
+from itertools import pairwise
 
 import pytest
+from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
 from holdfast.models.candidates import Boosting, Forest, NeuralNetwork
+from holdfast.models.fitting import cached_examples
 from holdfast.models.trained import TrainedModel, fit_models
-from tests.support import assert_same, frame
+from holdfast.operators.sampling import class_quotas, class_sizes, is_drawn
+from holdfast.plans.preprocessing import FeatureTable
+from holdfast.sources.tables import read_table
+from tests.support import assert_same, data_folder, frame
 
 
 @pytest.mark.parametrize(
@@ -31,3 +37,15 @@ def test_a_ring_is_learned_despite_odd_rows_and_survives_saving(spark, tmp_path,
     assert_same(scored, model.score(table))
     assert scored.where("predicted IS NULL").count() == 3
     assert scored.where("id < 300").agg(F.avg((F.col("predicted") == F.col("outside")).cast("int"))).first()[0] > 0.85
+
+
+def test_boosting_goes_on_until_the_held_out_loss_stops_falling(spark):
+    table = FeatureTable(read_table(spark, data_folder("sf0.01"), "feature_baseline"))
+    with cached_examples(table.standardised(), table.label, table.keys, len(table.features), [Boosting()]) as examples:
+        trees = examples.fit(Boosting()).getNumTrees
+        quotas = class_quotas(class_sizes(examples.rows, "label"), Boosting.held_out_share)
+        is_held_out = is_drawn(examples.rows, "label", ["example_id"], quotas, "early stopping")
+        one_more = GBTClassifier(maxIter=trees + 1, stepSize=0.05, maxBins=255, minInstancesPerNode=20)
+        losses = one_more.fit(examples.rows.where(~is_held_out)).evaluateEachIteration(examples.rows.where(is_held_out))
+    *gains, last_gain = (1 - after / before for before, after in pairwise(losses))
+    assert last_gain <= 0 < min(gains) < 1e-3
