@@ -6,13 +6,14 @@ the length of a text, even if it is one endless word, and no row is shuffled.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from pathlib import Path
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.llm.expressions import whole_text
-from holdfast.llm.kernels.batches import PerWorker, per_row
+from holdfast.llm.kernels.batches import PerWorker, per_row, per_slice
 from holdfast.llm.kernels.prefix_bpe import PrefixEncoder
 from holdfast.llm.tables import read_ranks
 
@@ -30,22 +31,22 @@ class BytePairCodec:
         self._encoder = PerWorker(spark, PrefixEncoder, read_ranks(vocabulary))
 
     def encode(self, text: Column) -> Column:
-        return self._call("encode", _IDS, whole_text(text))
+        return self._call(per_slice, "encode", _IDS, whole_text(text))
 
     def decode(self, ids: Column) -> Column:
         """The bytes of the ids: empty for a null array, and null if an id is null or unknown."""
-        return self._call("decode", "binary", _or_empty(ids))
+        return self._call(per_slice, "decode", "binary", _or_empty(ids))
 
     def round_trip(self, text: Column) -> Column:
         """A struct of a text's ``ids`` and the bytes ``decoded`` from them, in one pass."""
-        return self._call("round_trip", f"ids {_IDS}, decoded binary", whole_text(text))
+        return self._call(per_slice, "round_trip", f"ids {_IDS}, decoded binary", whole_text(text))
 
     def prefix_table(self, text: Column) -> Column:
         """For each byte, the last token of the encoding of its piece up to that byte."""
         return self.append(F.lit(""), F.lit(None), text)
 
     def ids_of(self, table: Column) -> Column:
-        return self._call("ids_of", _IDS, _or_empty(table))
+        return self._call(per_row, "ids_of", _IDS, _or_empty(table))
 
     def append(self, text: Column, table: Column, suffix: Column) -> Column:
         """The prefix table of ``text`` followed by ``suffix``, given that of ``text``."""
@@ -57,10 +58,10 @@ class BytePairCodec:
         Null and negative numbers count as 0, and a range beyond the text ends with it.
         """
         span = [F.greatest(number.cast("bigint"), F.lit(0)) for number in (start, removed)]
-        return self._call("edit", _IDS, whole_text(text), _or_empty(table), *span, whole_text(inserted))
+        return self._call(per_row, "edit", _IDS, whole_text(text), _or_empty(table), *span, whole_text(inserted))
 
-    def _call(self, method: str, returns: str, *arguments: Column) -> Column:
-        return per_row(self._encoder.method(method), returns, *arguments, large_results=True)
+    def _call(self, apply: Callable[..., Column], method: str, returns: str, *arguments: Column) -> Column:
+        return apply(self._encoder.method(method), returns, *arguments, large_results=True)
 
 
 def _or_empty(ids: Column) -> Column:

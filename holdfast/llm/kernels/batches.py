@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-_SLICE_BYTES = 2**20
+_SLICE_BYTES = 5 * 2**20
 
 
 class PerWorker:
@@ -35,7 +35,7 @@ class PerWorker:
 
 
 def slices(rows: pa.Array) -> Iterator[pa.Array]:
-    """Consecutive parts of a batch, each of at most a megabyte or else of one row."""
+    """Consecutive parts of a batch, each of a few megabytes at most or else of one row."""
     if len(rows) <= 1 or rows.nbytes <= _SLICE_BYTES:
         yield rows
     else:
@@ -43,25 +43,30 @@ def slices(rows: pa.Array) -> Iterator[pa.Array]:
         yield from slices(rows[len(rows) // 2 :])
 
 
-def per_row(function: Callable[..., Any], returns: str, *arguments: Column, large_results: bool = False) -> Column:
-    """A column of ``function`` applied to each row's arguments. Arrays arrive as NumPy arrays.
+def per_slice(function: Callable[..., Any], returns: str, *arguments: Column, large_results: bool = False) -> Column:
+    """A column of ``function`` applied to Arrow arrays of its arguments, a few megabytes at a time.
 
     With ``large_results`` they go back slice by slice, at the price of a worker of their own.
     """
-    spark_type = DataType.fromDDL(returns)
-    arrow_type = to_arrow_type(spark_type)
 
     def streamed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for part in slices(batch):
-                values = [field.to_numpy(zero_copy_only=False) for field in part.flatten()]
-                yield pa.array(list(map(function, *values)), arrow_type)
+        return (function(*part.flatten()) for batch in batches for part in slices(batch))
 
     def whole(batch: pa.Array) -> pa.Array:
         return pa.concat_arrays(list(streamed(iter([batch]))))
 
     packed = F.struct(*[argument.alias(f"argument_{place}") for place, argument in enumerate(arguments)])
-    return F.arrow_udf(streamed if large_results else whole, spark_type)(packed)
+    return F.arrow_udf(streamed if large_results else whole, DataType.fromDDL(returns))(packed)
+
+
+def per_row(function: Callable[..., Any], returns: str, *arguments: Column, large_results: bool = False) -> Column:
+    """``per_slice`` for a function of one row's arguments. Arrays arrive as NumPy arrays."""
+    arrow_type = to_arrow_type(DataType.fromDDL(returns))
+
+    def apply(*columns: pa.Array) -> pa.Array:
+        return pa.array(list(map(function, *[one.to_numpy(zero_copy_only=False) for one in columns])), arrow_type)
+
+    return per_slice(apply, returns, *arguments, large_results=large_results)
 
 
 def bytes_and_offsets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

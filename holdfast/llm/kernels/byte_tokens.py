@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from itertools import pairwise
 
@@ -10,21 +11,21 @@ import pyarrow as pa
 import tiktoken
 
 from holdfast.llm.kernels.batches import bytes_and_offsets
-from holdfast.llm.kernels.prefix_bpe import SPLIT_PATTERN
+
+# The published pattern that splits a text into the pieces which are encoded separately.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _SPACE = ord(" ")
-# True for the bytes with which no white space starts in UTF-8.
-_IS_SOLID = ~np.isin(np.arange(256), [*range(_SPACE + 1), 0xC2, 0xE1, 0xE2, 0xE3])
+# The first bytes in UTF-8 of all white space beyond ASCII.
+_WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 
 
-class BatchTokenizer:
+class BatchTokenizer(ABC):
     def __init__(self, ranks: Mapping[bytes, int]):
-        self._encoding = tiktoken.Encoding("packing", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self._lengths = np.zeros(max(ranks.values()) + 1, np.int64)
         self._lengths[list(ranks.values())] = [len(token) for token in ranks]
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in a row, and where each text's start, followed by their number."""
+    def encode(self, texts: pa.Array) -> pa.ListArray:
         data, text_offsets = bytes_and_offsets(texts)
         is_cut = _word_starts(data, text_offsets)
         is_cut[text_offsets] = True
@@ -32,20 +33,37 @@ class BatchTokenizer:
         words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
         words = words.dictionary_encode()
         ids = self._encode_words(words.dictionary).take(words.indices)
-        return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)]
+        return pa.ListArray.from_arrays(ids.offsets.take(cuts.searchsorted(text_offsets)), ids.values)
 
-    def _encode_words(self, words: pa.Array) -> pa.Array:
-        """Encode runs of words in one call each, and share out the ids by their lengths in bytes."""
+    @abstractmethod
+    def _encode_all(self, texts: list[str]) -> np.ndarray:
+        """The ids of some texts in a row, as 32-bit integers."""
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """Encode runs of words as one text each, and share out the ids by their lengths in bytes."""
         data, offsets = bytes_and_offsets(words)
         breaks = [0, *offsets[~_word_starts(data, offsets)[offsets]]]
-        runs = (data[start:end].tobytes().decode() for start, end in pairwise(breaks))
-        ids = np.concatenate([self._encoding.encode_to_numpy(run, disallowed_special=()) for run in runs])
-        return pa.LargeListArray.from_arrays(np.searchsorted(np.cumsum(self._lengths[ids]), offsets, "right"), ids)
+        ids = self._encode_all([data[start:end].tobytes().decode() for start, end in pairwise(breaks)])
+        tokens_before = np.zeros(len(data) + 1, np.int32)
+        tokens_before[self._lengths[ids].cumsum()] = np.arange(1, len(ids) + 1)
+        return pa.ListArray.from_arrays(tokens_before[offsets], ids)
+
+
+class LibraryTokenizer(BatchTokenizer):
+    def __init__(self, ranks: Mapping[bytes, int]):
+        super().__init__(ranks)
+        self._encoding = tiktoken.Encoding("packing", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+    def _encode_all(self, texts: list[str]) -> np.ndarray:
+        ids = [self._encoding.encode_to_numpy(text, disallowed_special=()) for text in texts]
+        return np.concatenate(ids).view(np.int32)
 
 
 def _word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Mark each space that a visible character of the same text follows. No token spans such a place."""
-    marks = np.zeros(len(data) + 1, bool)
-    marks[:-2] = (data[:-1] == _SPACE) & _IS_SOLID[data[1:]]
+    marks, following = np.zeros(len(data) + 1, bool), data[1:]
+    marks[:-2] = (data[:-1] == _SPACE) & (following > _SPACE)
+    for lead in _WIDE_SPACE_LEADS:
+        marks[:-2] &= following != lead
     marks[offsets - 1] = False
     return marks

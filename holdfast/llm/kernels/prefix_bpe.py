@@ -8,81 +8,85 @@ gives the ids, and its entries stay right whatever is written after them.
 
 from __future__ import annotations
 
-from array import array
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from itertools import pairwise
+from itertools import chain, pairwise
 from os.path import commonprefix
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
-# The published pattern that splits a text into the pieces which are encoded separately.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from holdfast.llm.kernels.batches import bytes_and_offsets
+from holdfast.llm.kernels.byte_tokens import SPLIT_PATTERN, BatchTokenizer
 
 _PIECE = regex.compile(SPLIT_PATTERN)
 # No piece runs on from another character into white space, so splitting can restart there.
 _NEXT_RESTART = regex.compile(r"\S\s")
 _LAST_RESTART = regex.compile(r"(?r)\S\s")
-_CACHE_ENTRIES = 300_000
 
+_NUMBER_BITS = 21
+_NO_TOKEN = 2**_NUMBER_BITS - 1
+_SLOT_BITS = 21
+_MEMO_ENTRIES = 1_000_000
+# Pieces up to this length advance together, a byte at a time. Longer ones are too rare for that to pay.
+_LOCKSTEP_BYTES = 128
 
-class _Cache(dict):
-    """The results of a function, forgotten all at once when there are too many."""
 
-    def __init__(self, compute: Callable):
-        self._compute = compute
+class _Memo(dict):
+    """A function from a pair of small numbers to a small number, remembered within a fixed size."""
 
-    def __missing__(self, key):
-        if len(self) >= _CACHE_ENTRIES:
+    def __init__(self, compute: Callable[[int, int], int]):
+        self._compute, self._slots = compute, np.full(2**_SLOT_BITS, -1)
+
+    def __missing__(self, key: int) -> int:
+        if len(self) >= _MEMO_ENTRIES:
             self.clear()
-        self[key] = value = self._compute(key)
+        self[key] = value = self._compute(*divmod(key, 2**_NUMBER_BITS))
         return value
 
+    def one(self, first: int, second: int) -> int:
+        return self[first << _NUMBER_BITS | second]
 
-class _Suffix(dict):
-    """A state of the automaton that lists the tokens ending at a byte. It maps next bytes to states."""
-
-    __slots__ = ("spelling", "tokens", "_state_after")
-
-    def __init__(self, spelling: bytes, tokens: list[tuple[int, int]], state_after: Callable[[bytes], _Suffix]):
-        self.spelling, self.tokens, self._state_after = spelling, tokens, state_after
+    def many(self, firsts: np.ndarray, seconds: np.ndarray) -> np.ndarray:
+        """Look keys up in a hashed array, whose entries hold a key above its value."""
+        keys = firsts << _NUMBER_BITS | seconds
+        slots = (keys * 0x2545F4914F6CDD1D) >> (64 - _SLOT_BITS)
+        entries = self._slots[slots]
+        missed = np.flatnonzero(entries >> _NUMBER_BITS != keys)
+        values = np.fromiter(map(self.__getitem__, keys[missed].tolist()), np.int64, len(missed))
+        self._slots[slots[missed]] = entries[missed] = keys[missed] << _NUMBER_BITS | values
+        return entries & (2**_NUMBER_BITS - 1)
 
-    def __missing__(self, byte: int) -> _Suffix:
-        self[byte] = state = self._state_after(self.spelling + bytes([byte]))
-        return state
 
+class PrefixEncoder(BatchTokenizer):
+    """An automaton over the tokens' prefixes proposes the tokens that end at each byte, the longest first."""
 
-class PrefixEncoder:
     def __init__(self, ranks: Mapping[bytes, int]):
-        self._ranks = ranks
-        self._spellings = {rank: token for token, rank in ranks.items()}
-        self._lengths = [len(self._spellings.get(rank, b"")) for rank in range(max(self._spellings) + 1)]
-        self._longest = max(self._lengths)
-        self._states = dict.fromkeys(token[:end] for token in ranks for end in range(len(token) + 1))
-        self._start = self._state_after(b"")
-        self._valid_pairs = _Cache(self._is_valid_pair)
-        self._piece_ids = _Cache(lambda piece: array("i", self.ids_of(self._extend(piece.encode(), []))).tobytes())
-
-    def encode(self, text: str) -> np.ndarray:
-        return np.frombuffer(b"".join(map(self._piece_ids.__getitem__, _PIECE.findall(text))), np.int32)
-
-    def decode(self, ids: np.ndarray) -> bytes | None:
-        """The bytes that ids stand for, or None if one of them is not in the vocabulary."""
-        try:
-            return b"".join(map(self._spellings.__getitem__, ids.tolist()))
-        except KeyError:
-            return None
-
-    def round_trip(self, text: str) -> tuple[np.ndarray, bytes | None]:
-        ids = self.encode(text)
-        return ids, self.decode(ids)
+        super().__init__(ranks)
+        by_rank = {rank: token for token, rank in ranks.items()}
+        self._ranks, self._spellings = ranks, [by_rank.get(rank) for rank in range(len(self._lengths))]
+        self._decoder, self._most_bytes = pa.array([*self._spellings, None], pa.binary()), max(map(len, ranks))
+
+        prefixes = sorted({token[:end] for token in ranks for end in range(len(token) + 1)})
+        states = {prefix: state for state, prefix in enumerate(prefixes)}
+        self._next_state = _Memo(lambda state, byte: _longest_ending(prefixes[state] + bytes([byte]), states))
+        self._longest = np.array([_longest_ending(prefix, ranks) for prefix in prefixes])
+        self._shorter = np.array([_longest_ending((token or b"")[1:], ranks) for token in self._spellings])
+        self._is_valid = _Memo(self._judge_pair)
+
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The bytes that each list stands for, or null if one of its ids is not in the vocabulary."""
+        known = np.minimum(ids.flatten().fill_null(-1).to_numpy().view(np.uint32), len(self._spellings))
+        offsets = pc.subtract(ids.offsets, ids.offsets[0])
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, self._decoder.take(known)), b"")
+
+    def round_trip(self, texts: pa.Array) -> pa.StructArray:
+        ids = self.encode(texts)
+        return pa.StructArray.from_arrays([ids, self.decode(ids)], ["ids", "decoded"])
 
     def ids_of(self, table: Sequence[int]) -> list[int]:
-        ids, end = [], len(table)
-        while end > 0:
-            ids.append(token := table[end - 1])
-            end -= self._lengths[token]
-        return ids[::-1]
+        return [table[end] for end in self._token_ends(table)][::-1]
 
     def edit(self, text: str, table: np.ndarray, start: int, removed: int, inserted: str) -> np.ndarray:
         """The prefix table after ``inserted`` replaces ``removed`` characters of ``text`` from ``start``."""
@@ -99,38 +103,73 @@ class PrefixEncoder:
 
     def _extend(self, piece: bytes, table: list[int]) -> list[int]:
         """Complete the prefix table of one piece, given its first entries."""
-        known, valid_pairs = len(table), self._valid_pairs
-        state = self._state_after(piece[:known][-self._longest :]) if known else self._start
-        for place, byte in enumerate(piece[known:], known):
-            state = state[byte]
-            for token, length in state.tokens:
-                if length > place or valid_pairs[table[place - length], token]:
+        state = 0
+        for place in range(max(0, len(table) - self._most_bytes), len(piece)):
+            state = self._next_state.one(state, piece[place])
+            token = int(self._longest[state])
+            while place == len(table):
+                length = self._lengths[token]
+                if self._is_valid.one(table[-length] if length <= place else _NO_TOKEN, token):
                     table.append(token)
-                    break
+                token = int(self._shorter[token])
         # A piece that is a token is encoded as that token, even if no merges lead to it.
         table[-1] = self._ranks.get(piece, table[-1])
         return table
 
-    def _state_after(self, seen: bytes) -> _Suffix:
-        while seen not in self._states:
-            seen = seen[1:]
-        if self._states[seen] is None:
-            endings = (seen[start:] for start in range(len(seen)))
-            reachable = [ending for ending in endings if ending in self._ranks and self._merge(ending) == [ending]]
-            self._states[seen] = _Suffix(seen, [(self._ranks[one], len(one)) for one in reachable], self._state_after)
-        return self._states[seen]
-
-    def _is_valid_pair(self, pair: tuple[int, int]) -> bool:
-        left, right = (self._spellings[token] for token in pair)
-        return self._merge(left + right) == [left, right]
-
-    def _merge(self, spelling: bytes) -> list[bytes]:
-        """Merge the bytes of one or two tokens by rank, the leftmost of equal pairs first."""
-        parts, ranks = [bytes([byte]) for byte in spelling], self._ranks
+    def _extend_together(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, table: np.ndarray) -> None:
+        """``_extend`` for many pieces of ``data`` at once, from their first bytes."""
+        states, place = np.zeros(len(starts), np.int64), 0
+        while len(starts):
+            states = self._next_state.many(states, data[starts + place])
+            open_at, tokens = starts + place, self._longest[states]
+            is_whole = (ends == open_at + 1) & (self._lengths[tokens] > place)
+            while len(open_at):
+                lengths = self._lengths[tokens]
+                lefts = np.where(lengths <= place, table[open_at - lengths], _NO_TOKEN)
+                table[open_at] = tokens
+                refused = np.flatnonzero(self._is_valid.many(lefts, tokens) == 0)
+                open_at, tokens = open_at[refused], self._shorter[tokens[refused]]
+            table[ends[is_whole] - 1] = self._longest[states[is_whole]]
+            place += 1
+            going = np.flatnonzero(ends > starts + place)
+            starts, ends, states = starts[going], ends[going], states[going]
+
+    def _encode_all(self, texts: list[str]) -> np.ndarray:
+        data, offsets = bytes_and_offsets(pa.array(chain.from_iterable(map(_PIECE.findall, texts)), pa.string()))
+        table, ends_token = np.zeros(len(data), np.int64), np.zeros(len(data), bool)
+        is_long = np.diff(offsets) > _LOCKSTEP_BYTES
+        for start, end in zip(offsets[:-1][is_long], offsets[1:][is_long]):
+            table[start:end] = self._extend(data[start:end].tobytes(), [])
+            ends_token[start:end][list(self._token_ends(table[start:end]))] = True
+
+        starts, ends = offsets[:-1][~is_long], offsets[1:][~is_long]
+        self._extend_together(data, starts, ends, table)
+        while len(ends):
+            ends_token[ends - 1] = True
+            ends = ends - self._lengths[table[ends - 1]]
+            starts, ends = starts[ends > starts], ends[ends > starts]
+        return table[ends_token].astype(np.int32)
+
+    def _token_ends(self, table: Sequence[int]) -> Iterator[int]:
+        """The place of each token's last byte, from the last token to the first."""
+        end = len(table) - 1
+        while end >= 0:
+            yield end
+            end -= self._lengths[table[end]]
+
+    def _judge_pair(self, left: int, right: int) -> bool:
+        """Whether merging the bytes of the tokens by rank, the leftmost of equal pairs first, gives them back."""
+        tokens, ranks = [self._spellings[token] for token in (left, right) if token != _NO_TOKEN], self._ranks
+        parts = [bytes([byte]) for byte in b"".join(tokens)]
         while merges := [(ranks[a + b], place) for place, (a, b) in enumerate(pairwise(parts)) if a + b in ranks]:
             _, place = min(merges)
             parts[place : place + 2] = [parts[place] + parts[place + 1]]
-        return parts
+        return parts == tokens
+
+
+def _longest_ending(spelling: bytes, numbers: Mapping[bytes, int]) -> int:
+    """The number of the longest ending of some bytes that has one."""
+    return next((numbers[spelling[start:]] for start in range(len(spelling)) if spelling[start:] in numbers), _NO_TOKEN)
 
 
 def _placed_pieces(text: str, offset: int) -> Iterator[tuple[int, bytes]]:

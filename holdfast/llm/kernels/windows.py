@@ -33,8 +33,9 @@ def pack_shard(shard: pa.Table, tokenizer: BatchTokenizer, bm25: Bm25, window: i
     """Lay a shard's documents end to end in retrieval order, and cut them at the windows' borders."""
     shard = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])
     texts = shard["text"].combine_chunks()
-    ids, offsets = tokenizer.encode(texts)
-    ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
+    encoded = tokenizer.encode(texts)
+    offsets = encoded.offsets.to_numpy()
+    ids, offsets = np.insert(encoded.values.to_numpy(), offsets[1:], end_id), offsets + np.arange(len(offsets))
     tokens = np.diff(offsets)
 
     order = np.array(retrieval_order(InvertedIndex(Words.of(texts), bm25), tokens.tolist(), window))

@@ -20,7 +20,7 @@ from holdfast.functions.draws import random_bits
 from holdfast.llm.expressions import whole_text
 from holdfast.llm.kernels.batches import PerWorker
 from holdfast.llm.kernels.bm25 import TERM_COUNTERS, TOPICS, Bm25, tally, topics_of
-from holdfast.llm.kernels.byte_tokens import BatchTokenizer
+from holdfast.llm.kernels.byte_tokens import LibraryTokenizer
 from holdfast.llm.kernels.windows import pack_shard
 from holdfast.llm.tables import read_ranks
 
@@ -69,7 +69,7 @@ def pack_by_retrieval(
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
     statistics = CorpusStatistics.of(texts)
-    tokenizer = PerWorker(spark, BatchTokenizer, read_ranks(vocabulary))
+    tokenizer = PerWorker(spark, LibraryTokenizer, read_ranks(vocabulary))
     bm25 = PerWorker(spark, Bm25, statistics.inverse_frequencies, statistics.mean_words)
 
     def pack(shard: pa.Table) -> pa.Table:

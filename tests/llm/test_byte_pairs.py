@@ -4,6 +4,7 @@ from functools import cache
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -11,7 +12,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from holdfast.llm.byte_pairs import BytePairCodec
-from holdfast.llm.kernels.prefix_bpe import SPLIT_PATTERN, PrefixEncoder
+from holdfast.llm.kernels.byte_tokens import SPLIT_PATTERN
+from holdfast.llm.kernels.prefix_bpe import PrefixEncoder
 from holdfast.llm.queries import byte_pair_round_trip
 from holdfast.llm.tables import read_ranks, vocabulary_path
 from tests.llm.corpus import ODD_TEXTS, documents, sample_texts, with_decoys, write_documents
@@ -37,7 +39,8 @@ def test_an_edited_table_equals_that_of_the_edited_text(name, text, start, remov
     edited = text[:start] + inserted + text[start + removed :]
     table = encoder.edit(text, encoder.edit("", NO_TABLE, 0, 0, text), start, removed, inserted)
     assert table.tolist() == encoder.edit("", NO_TABLE, 0, 0, edited).tolist()
-    assert encoder.ids_of(table) == encoder.encode(edited).tolist() == library.encode_ordinary(edited)
+    assert encoder.ids_of(table) == library.encode_ordinary(edited)
+    assert encoder.encode(pa.array([text, edited]))[1].as_py() == library.encode_ordinary(edited)
 
 
 def test_a_table_holds_the_encoding_of_every_prefix():

@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from holdfast.llm.kernels.bm25 import Bm25, InvertedIndex, Words
-from holdfast.llm.kernels.byte_tokens import BatchTokenizer
+from holdfast.llm.kernels.byte_tokens import LibraryTokenizer
 from holdfast.llm.kernels.windows import SEQUENCES_PER_SHARD
 from holdfast.llm.packing import CorpusStatistics, pack_by_retrieval, sequences
 from holdfast.llm.queries import packed_pieces
@@ -32,16 +32,15 @@ def library() -> Tokenizer:
 
 
 @pytest.fixture(scope="module")
-def batch_tokenizer() -> BatchTokenizer:
-    return BatchTokenizer(read_ranks(vocabulary_path(VOCABULARY)))
+def batch_tokenizer() -> LibraryTokenizer:
+    return LibraryTokenizer(read_ranks(vocabulary_path(VOCABULARY)))
 
 
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.text("aths'   \n\t1.é  \x85", max_size=20), min_size=1, max_size=6))
 def test_encoding_distinct_words_equals_encoding_whole_texts(library, batch_tokenizer, texts):
-    ids, offsets = batch_tokenizer.encode(pa.array(texts))
     expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
-    assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
+    assert batch_tokenizer.encode(pa.array(texts)).to_pylist() == expected
 
 
 def test_index_scores_follow_the_formula(spark):
