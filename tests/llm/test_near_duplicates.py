@@ -3,14 +3,18 @@ from __future__ import annotations
 import random
 from itertools import combinations
 
+import duckdb
 import numpy as np
 import pytest
 
 from holdfast.llm.kernels.sketch import shingle_set, similarity_sketch
 from holdfast.llm.near_duplicates import NearDuplicates
 from holdfast.llm.overlap_search import close_groups, with_component
-from tests.llm.corpus import ODD_TEXTS, documents, invented_words, prose, sample_texts, with_decoys
-from tests.support import assert_same, frame, records
+from holdfast.llm.queries import near_duplicate_groups
+from holdfast.llm.queries_sql import NEAR_DUPLICATE_GROUPS
+from holdfast.sources.tables import table_path
+from tests.llm.corpus import ODD_TEXTS, documents, invented_words, prose, with_decoys
+from tests.support import assert_same, data_folder, frame, records
 
 
 def shingles(text: str | None, width: int) -> set[tuple]:
@@ -51,11 +55,11 @@ def test_shingle_sets_have_the_right_sizes():
         assert len(shingle_set((text or "").encode(), 4)) == len(shingles(text, 4))
 
 
-def test_groups_equal_those_of_all_pairs(spark, split_up):
+def test_groups_equal_those_of_all_pairs(spark, split_up, monkeypatch):
+    monkeypatch.setattr("holdfast.operators.skew.MOST_BROADCAST_ROWS", 0)
     words, passage = invented_words(400, seed=1), prose(100, seed=2)
     texts = [
         *ODD_TEXTS,
-        *sample_texts(),
         *variants(invented_words(100, seed=3), 150, most_edits=4),
         *[" ".join(words[start : start + 100]) for start in range(0, 300, 10)],
         *[f"{passage} {prose(size, seed=100 + size)}" for size in range(5, 60)],
@@ -68,6 +72,13 @@ def test_groups_equal_those_of_all_pairs(spark, split_up):
     assert_same(NearDuplicates(shingle_words=4).groups(documents(spark, texts)), expected)
 
 
+def test_the_ready_made_job_matches_its_sql(spark):
+    folder = data_folder("sf0.01")
+    with duckdb.connect() as connection:
+        connection.read_parquet(table_path(folder, "documents")).create_view("documents")
+        assert_same(near_duplicate_groups(spark, folder), connection.sql(NEAR_DUPLICATE_GROUPS).to_arrow_table())
+
+
 def test_the_exact_search_alone_finds_every_link(spark):
     draw = random.Random(0)
     sets = [set(draw.sample(range(15), draw.randint(6, 12))) for _ in range(150)]
