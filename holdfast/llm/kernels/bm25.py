@@ -13,13 +13,15 @@ from holdfast.llm.kernels.batches import bytes_and_offsets, mixed, ranges, slice
 
 TERM_COUNTERS = 2**20
 TOPICS = 2**16
+TALLY_SLOTS = TERM_COUNTERS + TOPICS + 2
 
 # What a document weighs in a shard beside its text. It bounds the number of documents there.
 _DOCUMENT_BYTES = 512
-_TERM_BITS = 36
+_TEXT_BITS = 27
 _CONTENT_WORD_BYTES = 6
 _DENSE_SHARE = 1 / 16
-_IS_WORD_BYTE = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
+# Puts A to Z in lower case, and turns the ASCII bytes that are in no word into zero.
+_FOLDING = bytes(byte if byte >= 0x80 or chr(byte).isalnum() else 0 for byte in range(256)).lower()
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -34,13 +36,13 @@ class Words:
     @classmethod
     def of(cls, texts: pa.Array) -> Words:
         """A word is known by its length and by its first and last eight bytes."""
-        data, offsets = bytes_and_offsets(pc.binary_join_element_wise("", pc.utf8_lower(texts), " " * 7, " "))
-        starts, ends = (np.flatnonzero(np.diff(_IS_WORD_BYTE[data])) + 1).reshape(-1, 2).T
+        padded, offsets = bytes_and_offsets(pc.binary_join_element_wise(b"", texts.cast(pa.binary()), b" " * 7, b" "))
+        data = np.frombuffer(padded.tobytes().translate(_FOLDING), np.uint8)
+        starts, ends = (np.flatnonzero(np.diff(data != 0)) + 1).reshape(-1, 2).T
         eight_bytes = np.ndarray(max(0, len(data) - 7), "<u8", data, strides=1)
         lengths = ends - starts
-        mask = _LOW_BYTES[np.minimum(lengths, 8)]
-        heads, tails = eight_bytes[starts] & mask, eight_bytes[np.maximum(starts, ends - 8)] & mask
-        hashes = mixed(mixed(heads) + tails + lengths.view(np.uint64))
+        hashes, long = mixed(eight_bytes[starts] & _LOW_BYTES.take(lengths, mode="clip")), np.flatnonzero(lengths > 8)
+        hashes[long] = mixed(hashes[long] + eight_bytes[ends[long] - 8] + lengths[long].view(np.uint64))
         return cls(hashes, lengths, np.diff(starts.searchsorted(offsets)))
 
     @property
@@ -49,15 +51,15 @@ class Words:
 
     def postings(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each distinct pair of a term and a text, in that order, with the term's count there."""
-        texts = max(1, len(self.per_text))
-        terms = (self.hashes >> 64 - _TERM_BITS).view(np.int64)
-        pairs, counts = np.unique(terms * texts + self.owners, return_counts=True)
-        return *np.divmod(pairs, texts), counts
+        terms = (self.hashes >> _TEXT_BITS + 1).view(np.int64)
+        pairs, counts = np.unique(terms << _TEXT_BITS | self.owners, return_counts=True)
+        return pairs >> _TEXT_BITS, pairs & 2**_TEXT_BITS - 1, counts
 
     def topics(self) -> np.ndarray:
         """A min-hash of each text's longer words: two texts agree in it as often as they share such words."""
-        lowest, is_content = np.full(len(self.per_text), 2**64 - 1, np.uint64), self.lengths >= _CONTENT_WORD_BYTES
-        np.minimum.at(lowest, self.owners[is_content], self.hashes[is_content])
+        lowest = np.full(len(self.per_text), 2**64 - 1, np.uint64)
+        longer = np.flatnonzero(self.lengths >= _CONTENT_WORD_BYTES)
+        np.minimum.at(lowest, self.owners[longer], self.hashes[longer])
         return (lowest % TOPICS).astype(np.int32)
 
 
@@ -65,19 +67,22 @@ def topics_of(texts: pa.Array) -> pa.Array:
     return pa.array(np.concatenate([Words.of(part).topics() for part in slices(texts)]))
 
 
+def counters_in(slots: np.ndarray) -> list[np.ndarray]:
+    """Views of a tally's parts: documents by term, bytes by topic, and documents and words in all."""
+    return np.split(slots, [TERM_COUNTERS, TERM_COUNTERS + TOPICS])
+
+
 def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count one partition's documents by term, its bytes by topic, and its documents and words in all."""
-    counters = {"terms": TERM_COUNTERS, "topics": TOPICS, "documents": 1, "words": 1}
-    counters = {kind: np.zeros(size, np.int64) for kind, size in counters.items()}
+    """The ``amount`` that one partition's texts add to each ``slot`` of the tally."""
+    slots = np.zeros(TALLY_SLOTS, np.int64)
+    by_term, by_topic, totals = counters_in(slots)
     for texts in (part for batch in batches for part in slices(batch["text"])):
         words = Words.of(texts)
-        np.add.at(counters["terms"], words.postings()[0] % TERM_COUNTERS, 1)
-        np.add.at(counters["topics"], words.topics(), pc.binary_length(texts).to_numpy() + _DOCUMENT_BYTES)
-        counters["documents"] += len(texts)
-        counters["words"] += len(words.hashes)
-    for kind, counts in counters.items():
-        slots = np.flatnonzero(counts)
-        yield pa.record_batch({"kind": pa.repeat(kind, len(slots)), "slot": slots, "amount": counts[slots]})
+        np.add.at(by_term, words.postings()[0] & TERM_COUNTERS - 1, 1)
+        np.add.at(by_topic, words.topics(), pc.binary_length(texts).to_numpy() + _DOCUMENT_BYTES)
+        totals += len(texts), len(words.hashes)
+    used = np.flatnonzero(slots)
+    yield pa.record_batch({"slot": used, "amount": slots[used]})
 
 
 @dataclass(frozen=True)
@@ -91,7 +96,7 @@ class Bm25:
 
     def weights(self, terms: np.ndarray, counts: np.ndarray, text_words: np.ndarray) -> np.ndarray:
         damping = self.k1 * (1 - self.b + self.b * text_words / self.mean_words)
-        return self.inverse_frequencies[terms % TERM_COUNTERS] * counts * (self.k1 + 1) / (counts + damping)
+        return self.inverse_frequencies[terms & TERM_COUNTERS - 1] * counts * (self.k1 + 1) / (counts + damping)
 
 
 class InvertedIndex:

@@ -12,14 +12,13 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.draws import random_bits
 from holdfast.llm.expressions import whole_text
 from holdfast.llm.kernels.batches import PerWorker
-from holdfast.llm.kernels.bm25 import TERM_COUNTERS, TOPICS, Bm25, tally, topics_of
+from holdfast.llm.kernels.bm25 import TALLY_SLOTS, Bm25, counters_in, tally, topics_of
 from holdfast.llm.kernels.byte_tokens import LibraryTokenizer
 from holdfast.llm.kernels.windows import pack_shard
 from holdfast.llm.tables import read_ranks
@@ -37,19 +36,14 @@ class CorpusStatistics:
 
     @classmethod
     def of(cls, texts: DataFrame) -> CorpusStatistics:
-        partial_counts = texts.select("text").mapInArrow(tally, "kind string, slot bigint, amount bigint")
-        totals = partial_counts.groupBy("kind", "slot").agg(F.sum("amount").alias("amount")).toArrow()
-
-        def counters(kind: str, size: int) -> np.ndarray:
-            rows, counts = totals.filter(pc.field("kind") == kind), np.zeros(size, np.int64)
-            counts[rows["slot"].to_numpy()] = rows["amount"].to_numpy()
-            return counts
-
-        (documents,), (words,) = counters("documents", 1), counters("words", 1)
+        partial_counts = texts.select("text").mapInArrow(tally, "slot bigint, amount bigint")
+        sums, slots = partial_counts.groupBy("slot").sum("amount").toArrow(), np.zeros(TALLY_SLOTS, np.int64)
+        slots[sums[0].to_numpy()] = sums[1].to_numpy()
+        by_term, topic_bytes, (documents, words) = counters_in(slots)
         # Terms that share a counter may add up to more than there are documents.
-        holders = np.minimum(counters("terms", TERM_COUNTERS), documents)
+        holders = np.minimum(by_term, documents)
         inverse_frequencies = np.log1p((documents - holders + 0.5) / (holders + 0.5)).astype(np.float32)
-        return cls(inverse_frequencies, max(words, 1) / max(documents, 1), counters("topics", TOPICS))
+        return cls(inverse_frequencies, max(words, 1) / max(documents, 1), topic_bytes)
 
 
 def pack_by_retrieval(
@@ -67,7 +61,7 @@ def pack_by_retrieval(
     the result does not depend on the input's order or partitions. No rows give no pieces.
     """
     spark = docs.sparkSession
-    texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
+    texts = docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     statistics = CorpusStatistics.of(texts)
     tokenizer = PerWorker(spark, LibraryTokenizer, read_ranks(vocabulary))
     bm25 = PerWorker(spark, Bm25, statistics.inverse_frequencies, statistics.mean_words)
@@ -75,7 +69,9 @@ def pack_by_retrieval(
     def pack(shard: pa.Table) -> pa.Table:
         return pack_shard(shard, tokenizer.get(), bm25.get(), window, end_id)
 
-    return _with_shard(texts, statistics.topic_bytes, shard_bytes).groupBy("shard").applyInArrow(pack, _PIECES)
+    sharded = _with_shard(texts, statistics.topic_bytes, shard_bytes)
+    readable = sharded.withColumn("text", whole_text(F.col("text").cast("string")))
+    return readable.groupBy("shard").applyInArrow(pack, _PIECES)
 
 
 def sequences(pieces: DataFrame) -> DataFrame:
@@ -95,7 +91,7 @@ def _with_shard(texts: DataFrame, topic_bytes: np.ndarray, shard_bytes: int) ->
     """Lay the topics end to end by size and cut that line into shards.
 
     A document draws a point in its topic's stretch, so small topics share a shard and a hot one
-    is spread evenly over many. The broadcast has a row per topic, of which there are ``TOPICS``.
+    is spread evenly over many. The broadcast has a row per topic, and their number is fixed.
     """
     used = np.flatnonzero(topic_bytes)
     stretches = {"topic": used, "first": (topic_bytes.cumsum() - topic_bytes)[used], "bytes": topic_bytes[used]}
