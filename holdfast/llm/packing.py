@@ -98,4 +98,7 @@ def _with_shard(texts: DataFrame, topic_bytes: np.ndarray, shard_bytes: int) ->
     layout = F.broadcast(texts.sparkSession.createDataFrame(pa.table(stretches)))
     placed = texts.withColumn("topic", F.arrow_udf(topics_of, "int")("text")).join(layout, "topic", "left")
     point = F.col("first") + random_bits("shard", "doc_id", "text") % F.col("bytes")
-    return placed.select("doc_id", "text", F.floor(point / shard_bytes).alias("shard"))
+    sharded = placed.select("doc_id", "text", F.floor(point / shard_bytes).cast("int").alias("shard"))
+    # Shards are equally heavy, so dealing them out in turn loads the tasks more evenly than hashing.
+    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return sharded.repartitionById(min(partitions, int(topic_bytes.sum()) // shard_bytes + 1), "shard")
