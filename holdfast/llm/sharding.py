@@ -21,6 +21,7 @@ from holdfast.session import written_out
 
 # Equal texts stay together while they weigh no more than this share of a shard.
 GROUP_SHARE = 0.01
+_MANY_COPIES = 500
 
 
 def kd_shards(
@@ -51,7 +52,8 @@ def kd_shards(
     for level in range((leaves - 1).bit_length()):
         points = _split(written_out(points), root, nodes=2**level)
 
-    assigned = salted_join(members.drop("coordinates"), points.select("point", "shard"), ["point"])
+    leaf_of = points.select("point", "shard")
+    assigned = salted_join(members.drop("coordinates"), leaf_of, ["point"], hot_key_rows=_MANY_COPIES)
     columns = ["doc_id", "size", "text_crc32"]
     ordered = OrderedRows.of(assigned.select(*columns, "shard"), columns, by=["shard"])
     return ordered.scan(slot=total(F.lit(1), Span.BEFORE)).rows
@@ -106,7 +108,7 @@ def _with_point(rows: DataFrame, heaviest_group: float) -> DataFrame:
         F.sum("size").alias("group_bytes"), F.min(F.struct("doc_id", "coordinates")).coordinates.alias("coordinates")
     )
     part = F.when(F.col("group_bytes") > heaviest_group, F.col("doc_id"))
-    members = salted_join(rows.drop("coordinates"), groups, ["digest"])
+    members = salted_join(rows.drop("coordinates"), groups, ["digest"], hot_key_rows=_MANY_COPIES)
     return members.withColumn("point", F.struct("digest", part.alias("part"))).drop("digest", "group_bytes")
 
 
