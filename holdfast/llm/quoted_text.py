@@ -10,7 +10,7 @@ from holdfast.llm.expressions import let, places_where
 _MARKERS = r"\A[ \t]*+>[> \t]*+"
 # How mail and forum programs end the line that introduces a quotation.
 _ATTRIBUTION = r"(?i)\b(?:wrote|writes|a écrit|escribió|schrieb[^:]{0,200}) ?:\s*+\z"
-_SENTENCE_GAP = r"(?<=[.!?])\s++|(?<=[。！？])"
+_STOPS = ".!?。！？"
 
 
 def levelled_lines(text: Column) -> Column:
@@ -41,7 +41,7 @@ def passages(text: Column) -> Column:
     """The ``depth``, hash (``passage``) and number of ``letters`` of every line and sentence.
 
     Lines find quotations that were cut by line. Sentences, which run on across the lines of a
-    paragraph, find those that were wrapped anew. Only letters and digits count, in lower case.
+    paragraph, find those that were wrapped anew. Case, spaces and inner punctuation do not count.
     """
 
     def paragraphs(lines: Column) -> Column:
@@ -60,12 +60,16 @@ def passages(text: Column) -> Column:
             depth = paragraph[0].depth.alias("depth")
             return F.struct(depth, F.xxhash64(letters).alias("passage"), F.length(letters).alias("letters"))
 
-        units = F.concat(paragraph.body, F.split(F.array_join(paragraph.body, " "), _SENTENCE_GAP))
-        normalised = F.transform(units, lambda unit: F.regexp_replace(F.lower(unit), r"[^\p{L}\p{N}]+", ""))
-        return F.transform(F.array_remove(F.array_distinct(normalised), ""), describe)
+        normalised = F.regexp_replace(F.lower(F.array_join(paragraph.body, "\n")), rf"[^\p{{L}}\p{{N}}\n{_STOPS}]+", "")
+        return F.transform(F.array_remove(F.array_distinct(let(normalised, _lines_and_sentences)), ""), describe)
 
     return F.flatten(F.transform(let(levelled_lines(text), paragraphs), hashed))
 
 
+def _lines_and_sentences(paragraph: Column) -> Column:
+    lines = F.transform(F.split(paragraph, "\n"), lambda line: F.btrim(line, F.lit(_STOPS)))
+    return F.concat(lines, F.split(F.replace(paragraph, F.lit("\n"), F.lit("")), f"[{_STOPS}]"))
+
+
 def _is_blank(line: Column) -> Column:
     return ~line.body.rlike(r"\S")
