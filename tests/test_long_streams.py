@@ -1,7 +1,9 @@
 """Over many deliveries, a micro-batch reads no more than an early one did. All rows are made up for the tests."""
 
+import os
 import random
 from collections import defaultdict
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -61,6 +63,9 @@ def reads_per_batch(spark, job, table: str, deliveries: list[list[dict]], folder
 
     for rows in deliveries:
         add_file(folder, table, rows)
+    # A stream takes files by their times, which tie when they are written this fast.
+    for minute, file in enumerate(sorted(Path(table_path(folder, table)).iterdir()), 1):
+        os.utime(file, (60 * minute, 60 * minute))
     stream = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", 1).parquet(table_path(folder, table))
     job.handle, job.state_partitions = handle_or_crash, 1
     with monkeypatch.context() as patch:
