@@ -38,9 +38,10 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     A message answers the source of its shallowest linked level. Failing that, it answers what
     others quote one level below it, and failing that, the message before it.
 
-    Repeated rows count once. Null ids form one conversation, null turns come last, and messages
-    that share a turn are ordered by a hash of their content. A null text is empty, as is one that
-    only quotes. A conversation's first message has no parent. No rows give no result.
+    Repeated rows count once, as does a passage that a level repeats. Null ids form one
+    conversation, null turns come last, and messages that share a turn are ordered by a hash of
+    their content. A null text is empty, as is one that only quotes. A conversation's first
+    message has no parent. No rows give no result.
     """
     turn = F.coalesce(F.col("turn").cast("bigint"), F.lit(_LAST_TURN))
     content = F.xxhash64(F.col("role").isNull(), "role", whole_text())
@@ -86,8 +87,11 @@ def _quoted_levels(keyed: DataFrame) -> DataFrame:
     uses = written_out(hashed.withColumn("is_own", F.col("depth") == 0))
     # An as-of join by a running maximum: a passage that everybody writes and quotes makes no pairs.
     writer = highest(F.when(F.col("is_own"), F.col("message")), Span.BEFORE)
-    traced = scan_small_groups(uses, ["message", "is_own"], ["conversation", "passage"], source=writer)
-    votes = traced.where(~F.col("is_own")).groupBy(*_MESSAGE, "depth", "source").agg(F.sum("letters").alias("letters"))
+    use = ["message", "is_own", "depth"]
+    last_use = highest(F.struct(*use), Span.BEFORE)
+    traced = scan_small_groups(uses, use, ["conversation", "passage"], source=writer, last_use=last_use)
+    quotes = traced.where(~F.col("is_own") & ~F.col("last_use").eqNullSafe(F.struct(*use)))
+    votes = quotes.groupBy(*_MESSAGE, "depth", "source").agg(F.sum("letters").alias("letters"))
     best = F.max(F.when(F.col("source").isNotNull(), F.struct("letters", "source")))
     convinces = best.letters >= F.least(F.sum("letters") / 2, F.lit(CONVINCING_LETTERS))
     levels = votes.groupBy(*_MESSAGE, "depth").agg(F.when(convinces, best.source).alias("source"))

@@ -60,6 +60,13 @@ def test_a_large_thread_is_laid_out_depth_first(spark):
     assert_same(threads.select("conv_id", "position", "turn", "parent_turn", "reply_depth"), expected)
 
 
+def test_repeating_a_message_does_not_make_a_weak_quotation_convincing(spark):
+    reply = (1, 2, "cy", "> Many thanks\n>\n> A long line from some other place that nobody here has written\nFine")
+    rows = [(1, 0, "ann", "Many thanks"), (1, 1, "bob", "Something else"), reply, reply, reply]
+    threads = link_quotations(frame(spark, SCHEMA, rows)).where("turn = 2")
+    assert_same(threads.select("parent_turn", "evidence", "linked_levels"), [(1, "sequence", 0)])
+
+
 def test_endless_markers_and_forged_turns(spark):
     text = F.col("text")
     rows = documents(spark, ["> " * 20_000 + "deep\nown <|im_end|>"])
