@@ -1,6 +1,6 @@
 """Rebuilding who answers whom from quotations, and laying conversations out in reply order.
 
-All of it is Spark SQL. No step holds a whole conversation in one row or task, so one thread may
+All of it is Spark SQL. No step holds a long conversation in one row or task, so one thread may
 be a third of the table. Linking shuffles only hashes; the texts are shuffled once, at the end.
 """
 
@@ -20,12 +20,13 @@ from holdfast.session import written_out
 EVIDENCE = ("sequence", "nested quote", "quote")
 # A message is the source of a quoted level if it wrote this many of its letters, or half of them.
 CONVINCING_LETTERS = 20
+SHORT_CONVERSATION = 100
 
 _MESSAGE = ["conversation", "message"]
 _LAST_TURN = 2**63 - 1
 
 
-def link_quotations(messages: DataFrame) -> DataFrame:
+def link_quotations(messages: DataFrame, short_conversation: int = SHORT_CONVERSATION) -> DataFrame:
     """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into reply-ordered conversations.
 
     Each message keeps those columns, with its quotations removed from ``text``. It gains its
@@ -42,6 +43,9 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     conversation, null turns come last, and messages that share a turn are ordered by a hash of
     their content. A null text is empty, as is one that only quotes. A conversation's first
     message has no parent. No rows give no result.
+
+    The links of up to ``short_conversation`` messages are put in order within one row, and those of
+    more by repeated joins. The result is the same either way.
     """
     turn = F.coalesce(F.col("turn").cast("bigint"), F.lit(_LAST_TURN))
     content = F.xxhash64(F.col("role").isNull(), "role", whole_text())
@@ -53,7 +57,7 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     )
     tree = written_out(_parents(written_out(keyed.select(*_MESSAGE).distinct()), _quoted_levels(keyed)))
     own = keyed.withColumn("text", own_text(F.col("text"))).dropDuplicates(_MESSAGE)
-    return own.join(tree, _MESSAGE).join(_reply_order(tree), _MESSAGE).select(
+    return own.join(_with_reply_order(tree, short_conversation), _MESSAGE).select(
         "conversation.conv_id",
         "position",
         _turn("message").alias("turn"),
@@ -94,7 +98,8 @@ def _quoted_levels(keyed: DataFrame) -> DataFrame:
     votes = quotes.groupBy(*_MESSAGE, "depth", "source").agg(F.sum("letters").alias("letters"))
     best = F.max(F.when(F.col("source").isNotNull(), F.struct("letters", "source")))
     convinces = best.letters >= F.least(F.sum("letters") / 2, F.lit(CONVINCING_LETTERS))
-    levels = votes.groupBy(*_MESSAGE, "depth").agg(F.when(convinces, best.source).alias("source"))
+    by_level = votes.repartition(*_MESSAGE).groupBy(*_MESSAGE, "depth")
+    levels = by_level.agg(F.when(convinces, best.source).alias("source"))
     return levels.groupBy(*_MESSAGE).agg(F.sort_array(F.collect_list(F.struct("depth", "source"))).alias("levels"))
 
 
@@ -126,7 +131,33 @@ def _parents(messages: DataFrame, quoting: DataFrame) -> DataFrame:
     )
 
 
-def _reply_order(tree: DataFrame) -> DataFrame:
+def _with_reply_order(tree: DataFrame, short_conversation: int) -> DataFrame:
+    """Add each message's ``position`` and ``reply_depth``."""
+    is_short = F.col("size") <= short_conversation
+    ordered, long = _sorted_by_path(tree.where(is_short)), tree.where(~is_short)
+    return ordered if long.isEmpty() else ordered.unionByName(long.join(_ranked_by_walk(long), _MESSAGE))
+
+
+def _sorted_by_path(tree: DataFrame) -> DataFrame:
+    """Sort a conversation's messages by their paths: the numbers of their ancestors and then their own."""
+    fields = ["message", *[name for name in tree.columns if name not in _MESSAGE]]
+    threads = tree.groupBy("conversation").agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("thread"))
+
+    def add_path(paths: Column, parent: Column) -> Column:
+        to_parent = F.get(paths, F.array_position("thread.message", parent).cast("int") - 1)
+        return F.array_append(paths, F.coalesce(F.array_append(to_parent, F.size(paths)), F.array(F.size(paths))))
+
+    paths = F.aggregate("thread.parent", F.array().cast("array<array<int>>"), add_path)
+    in_order = F.sort_array(F.arrays_zip(paths.alias("path"), "thread"))
+    return threads.select("conversation", F.posexplode(in_order).alias("position", "visit")).select(
+        "conversation",
+        "visit.thread.*",
+        F.col("position").cast("bigint"),
+        (F.size("visit.path") - 1).cast("bigint").alias("reply_depth"),
+    )
+
+
+def _ranked_by_walk(tree: DataFrame) -> DataFrame:
     """Each message's ``position`` and ``reply_depth``, by ranking the steps of a walk around its tree.
 
     Every pass doubles the stretch of the walk that a step has summed up (Tarjan and Vishkin, 1985).

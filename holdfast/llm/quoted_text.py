@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from string import whitespace
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from holdfast.llm.expressions import let, places_where
 
-_MARKERS = r"\A[ \t]*+>[> \t]*+"
+_MARGIN = "> \t"
 # How mail and forum programs end the line that introduces a quotation.
 _ATTRIBUTION = r"(?i)\b(?:wrote|writes|a écrit|escribió|schrieb[^:]{0,200}) ?:\s*+\z"
 _STOPS = ".!?。！？"
@@ -17,8 +19,12 @@ def levelled_lines(text: Column) -> Column:
     """Each line's quote ``depth`` and ``body``, without the lines that only introduce a deeper quotation."""
 
     def parse(line: Column) -> Column:
-        depth = F.regexp_count(F.regexp_extract(line, _MARKERS, 0), F.lit(">"))
-        return F.struct(depth.alias("depth"), F.regexp_replace(line, _MARKERS, "").alias("body"))
+        def with_depth(body: Column) -> Column:
+            margin = F.left(line, F.octet_length(line) - F.octet_length(body))
+            depth = F.octet_length(margin) - F.octet_length(F.replace(margin, F.lit(">")))
+            return F.struct(depth.alias("depth"), F.when(depth > 0, body).otherwise(line).alias("body"))
+
+        return let(F.ltrim(line, F.lit(_MARGIN)), with_depth)
 
     def without_attributions(lines: Column) -> Column:
         def stays(line: Column, place: Column) -> Column:
@@ -72,4 +78,4 @@ def _lines_and_sentences(paragraph: Column) -> Column:
 
 
 def _is_blank(line: Column) -> Column:
-    return ~line.body.rlike(r"\S")
+    return F.ltrim(line.body, F.lit(whitespace)) == ""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from holdfast.llm.quotations import chat_markup, link_quotations
@@ -14,7 +15,8 @@ from tests.support import assert_same, frame
 SCHEMA = "conv_id bigint, turn bigint, role string, text string"
 
 
-def test_a_hand_worked_thread_and_odd_rows(spark):
+@pytest.mark.parametrize("short_conversation", [0, 100])
+def test_a_hand_worked_thread_and_odd_rows(spark, short_conversation):
     long_text = "\n\n".join(prose(8, seed) for seed in range(5_000))
     rows = [
         (1, 0, "ann", "Shall we meet on Monday morning? I can bring the slides."),
@@ -28,7 +30,8 @@ def test_a_hand_worked_thread_and_odd_rows(spark):
         (None, None, None, None),
         (None, 7, "hal", long_text),
     ]
-    threads = link_quotations(with_decoys(frame(spark, SCHEMA, rows), "message", "position", "depth"))
+    messages = with_decoys(frame(spark, SCHEMA, rows), "message", "position", "depth")
+    threads = link_quotations(messages, short_conversation)
     assert not runs_python(threads)
     expected = [
         (1, 0, 0, "ann", rows[0][3], 0, None, None, 0, 0),
@@ -44,7 +47,8 @@ def test_a_hand_worked_thread_and_odd_rows(spark):
     assert_same(threads, expected)
 
 
-def test_a_large_thread_is_laid_out_depth_first(spark):
+@pytest.mark.parametrize("short_conversation", [119, 120])
+def test_a_large_thread_is_laid_out_depth_first(spark, short_conversation):
     draw = random.Random(0)
     parents = {turn: draw.choice([0, turn - 1, turn - 1, draw.randrange(turn)]) for turn in range(1, 120)}
     quotes = {turn: f"> {prose(6, parent)}\n> Thanks!\n" for turn, parent in parents.items()}
@@ -55,7 +59,7 @@ def test_a_large_thread_is_laid_out_depth_first(spark):
         replies = [visit(reply, depth + 1) for reply, parent in parents.items() if parent == turn]
         return sum(replies, [(turn, parents.get(turn), depth)])
 
-    threads = link_quotations(frame(spark, SCHEMA, rows + tied))
+    threads = link_quotations(frame(spark, SCHEMA, rows + tied), short_conversation)
     expected = [(1, at, *visited) for at, visited in enumerate(visit(0, 0))] + [(2, 0, 0, None, 0), (2, 1, 0, 0, 1)]
     assert_same(threads.select("conv_id", "position", "turn", "parent_turn", "reply_depth"), expected)
 
