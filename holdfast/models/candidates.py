@@ -1,7 +1,8 @@
 """The classifiers that compete in a training job, each a configured MLlib estimator.
 
 A candidate is fitted on examples: a unique ``example_id``, a ``features`` vector and a 0/1
-``label``. Its fields are the parameters that its runs record.
+``label``. Rows made by oversampling also have a ``synthetic_no``. A candidate's fields are the
+parameters that its runs record.
 """
 
 from __future__ import annotations
@@ -19,10 +20,11 @@ from pyspark.ml.classification import (
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from holdfast.functions.draws import SEED, random_fraction
-from holdfast.operators.sampling import class_quotas, class_weight, is_drawn
+from holdfast.operators.sampling import class_quotas, class_sizes, class_weight, is_drawn
 
 Classifier = ProbabilisticClassificationModel
 
@@ -110,9 +112,20 @@ class Boosting(Candidate):
     tolerance: float = 1e-12
     seed: int = SEED
 
+    def is_held_out(self, examples: DataFrame, sizes: Mapping[int, int]) -> Column:
+        """True for up to ``held_out_share`` of each class's real rows, in the proportions of ``sizes``.
+
+        Synthetic rows lie between real values and all have one label. Their loss keeps falling as
+        trees learn to recognise them, long after predictions for real rows have stopped improving.
+        """
+        is_real = F.isnull("synthetic_no") if "synthetic_no" in examples.columns else F.lit(True)
+        real = examples.where(is_real)
+        real_sizes = class_sizes(real, "label")
+        share = self.held_out_share * min(size / sizes[label] for label, size in real_sizes.items())
+        quotas = class_quotas({label: sizes[label] for label in real_sizes}, share)
+        return is_real & is_drawn(real, "label", ["example_id"], quotas, "early stopping", self.seed)
+
     def fit(self, examples: DataFrame, sizes: Mapping[int, int]) -> Classifier:
-        quotas = class_quotas(sizes, self.held_out_share)
-        is_held_out = is_drawn(examples, "label", ["example_id"], quotas, "early stopping", self.seed)
         return GBTClassifier(
             maxIter=self.max_trees,
             stepSize=self.learning_rate,
@@ -122,7 +135,7 @@ class Boosting(Candidate):
             validationIndicatorCol="is_held_out",
             validationTol=self.tolerance,
             seed=self.seed,
-        ).fit(examples.withColumn("is_held_out", is_held_out))
+        ).fit(examples.withColumn("is_held_out", self.is_held_out(examples, sizes)))
 
 
 @dataclass(frozen=True)

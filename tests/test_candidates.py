@@ -49,3 +49,12 @@ def test_boosting_goes_on_until_the_held_out_loss_stops_falling(spark):
         losses = one_more.fit(examples.rows.where(~is_held_out)).evaluateEachIteration(examples.rows.where(is_held_out))
     *gains, last_gain = (1 - after / before for before, after in pairwise(losses))
     assert last_gain <= 0 < min(gains) < 1e-3
+
+
+@pytest.mark.parametrize(("real_leavers", "expected"), [(400, {0: 40, 1: 40}), (100, {0: 10, 1: 10}), (0, {0: 40})])
+def test_boosting_holds_out_real_rows_in_the_proportions_it_trains_on(spark, real_leavers, expected):
+    rows = [(number, number // 400, number if number >= 400 + real_leavers else None) for number in range(800)]
+    examples = frame(spark, "example_id bigint, label int, synthetic_no bigint", rows)
+    held_out = examples.where(Boosting().is_held_out(examples, {0: 400, 1: 400}))
+    assert class_sizes(held_out, "label") == expected
+    assert held_out.where("synthetic_no IS NOT NULL").isEmpty()
