@@ -92,10 +92,11 @@ class LexiconLearner:
     def fit(self, docs: DataFrame, labels: DataFrame) -> Lexicon:
         """Learn from ``labels`` of ``doc_id`` and ``toxic``.
 
-        Labels other than 0 and 1 are ignored, and 1 wins where an id has both. Without a toxic
-        example the lexicon is empty and scores every text 0.
+        Labels other than 0 and 1 are ignored, and 1 wins where an id has both. Rows that repeat an
+        id are one example, that with the most distinct words. Without a toxic example the lexicon
+        is empty and scores every text 0.
         """
-        examples = written_out(self._examples(docs, labels))
+        examples = self._examples(docs, labels)
         texts, toxic_texts = examples.agg(F.count("*"), F.sum("toxic")).first()
         if not toxic_texts:
             return Lexicon({})
@@ -112,7 +113,11 @@ class LexiconLearner:
         chosen = usable.orderBy(random_bits("toxicity", "doc_id"), "doc_id").limit(self.labelled_rows)
         labelled = lookup_join(docs.select("doc_id", "text"), chosen, ["doc_id"], self.labelled_rows)
         words = per_row(distinct_words, "array<string>", whole_text(), large_results=True)
-        return labelled.select("toxic", words.alias("words"))
+        examples = written_out(labelled.select("doc_id", "toxic", words.alias("words")))
+        if examples.groupBy("doc_id").count().where(F.col("count") > 1).isEmpty():
+            return examples
+        richest = F.max(F.struct(F.size("words"), F.sort_array("words").alias("words"))).words
+        return written_out(examples.groupBy("doc_id", "toxic").agg(richest.alias("words")))
 
     def _candidates(self, vocabulary: DataFrame, base_rate: float) -> pa.Table:
         """Words of at least two toxic texts, by the lower Wilson bound on their toxic share."""

@@ -62,6 +62,15 @@ def test_learning_keeps_real_terms_and_not_their_company(spark):
     assert lexicon.chances["zorgle"][1] > 0.6 > lexicon.chances["wuzzy"][1]
 
 
+def test_rows_that_repeat_an_id_are_one_example(spark):
+    draw, common, schema = random.Random(0), invented_words(100), "doc_id bigint, text string"
+    rows = [(at, " ".join(draw.choices(common, k=30) + ["zorgle"] * (at < 20))) for at in range(100)]
+    labels = frame(spark, LABELS, [(at, int(at < 20)) for at in range(100)])
+    lexicon = LexiconLearner().fit(frame(spark, schema, rows), labels)
+    assert set(lexicon.chances) == {"zorgle"}
+    assert LexiconLearner().fit(frame(spark, schema, rows + [rows[0], (1, None)] * 500), labels) == lexicon
+
+
 def test_too_few_labels_give_an_empty_lexicon(spark):
     docs = documents(spark, ["idiot", None])
     assert LexiconLearner().fit(docs, frame(spark, LABELS, [])) == Lexicon({})
