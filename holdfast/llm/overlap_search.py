@@ -85,7 +85,8 @@ def _candidates(entries: DataFrame, wave: int) -> DataFrame:
         F.min("size").alias("smallest"), F.max(F.least("size", "reach")).alias("largest_seeker")
     )
     is_worth_a_visit = (F.col("smallest") <= reach) & (size <= F.col("largest_seeker"))
-    visits = seekers.join(hosts, "shingle").where((F.col("component") != F.col("other_component")) & is_worth_a_visit)
+    is_foreign = F.col("component") != F.col("other_component")
+    visits = salted_join(seekers, hosts, ["shingle"]).where(is_foreign & is_worth_a_visit)
     met = salted_join(entries, visits, ["shingle", "component"])
     fitting = met.where(F.col("size").between(size, reach) & (size <= F.col("reach")))
     return fitting.select("node", "other", "component", "other_component").distinct()

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+from functools import partial
 from itertools import combinations
 
 import duckdb
@@ -12,6 +13,7 @@ from holdfast.llm.near_duplicates import NearDuplicates
 from holdfast.llm.overlap_search import close_groups, with_component
 from holdfast.llm.queries import near_duplicate_groups
 from holdfast.llm.queries_sql import NEAR_DUPLICATE_GROUPS
+from holdfast.operators.skew import HOT_KEY_ROWS, salted_join
 from holdfast.sources.tables import table_path
 from tests.llm.corpus import ODD_TEXTS, documents, invented_words, prose, with_decoys
 from tests.support import assert_same, data_folder, frame, records
@@ -79,7 +81,9 @@ def test_the_ready_made_job_matches_its_sql(spark):
         assert_same(near_duplicate_groups(spark, folder), connection.sql(NEAR_DUPLICATE_GROUPS).to_arrow_table())
 
 
-def test_the_exact_search_alone_finds_every_link(spark):
+@pytest.mark.parametrize("hot_key_rows", [HOT_KEY_ROWS, 5])
+def test_the_exact_search_alone_finds_every_link(spark, monkeypatch, hot_key_rows):
+    monkeypatch.setattr("holdfast.llm.overlap_search.salted_join", partial(salted_join, hot_key_rows=hot_key_rows))
     draw = random.Random(0)
     sets = [set(draw.sample(range(15), draw.randint(6, 12))) for _ in range(150)]
     rows = frame(spark, "node bigint, shingles array<bigint>", enumerate(map(sorted, sets)))
