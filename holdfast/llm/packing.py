@@ -1,8 +1,9 @@
 """Packing documents into training sequences so that neighbours in a sequence share vocabulary.
 
-One pass tallies BM25 statistics and topic sizes over the whole corpus. A second sends each text,
-in the only shuffle of texts, to a shard of documents with like topics. Every shard then builds
-its inverted index, and fills windows with what each seed retrieves from it.
+One pass tallies BM25 statistics and topic sizes over the whole corpus. A second sends each text
+to a shard of documents with like topics, which is the only shuffle of texts unless an id is much
+repeated. Every shard then builds its inverted index, and fills windows with what each seed
+retrieves from it.
 """
 
 from __future__ import annotations
@@ -24,6 +25,9 @@ from holdfast.llm.kernels.windows import pack_shard
 from holdfast.llm.tables import read_ranks
 
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
+# Rows that are equal in id and text are sent to a shard in bundles of this many.
+_BUNDLE_ROWS = 8
+_REPEATS_PER_RUN = 100_000
 
 
 @dataclass(frozen=True)
@@ -57,8 +61,9 @@ def pack_by_retrieval(
     full but the last of each shard of about ``shard_bytes``. Sequence ids have gaps between shards.
 
     A null or empty text is the end id alone, and a long one runs through several sequences. Every
-    row is packed, also if its id is null or repeated. Equal scores go to the lowest ``doc_id``, so
-    the result does not depend on the input's order or partitions. No rows give no pieces.
+    row is packed, also if its id is null or repeated, and a much-repeated one is spread over many
+    shards. Equal scores go to the lowest ``doc_id``, so the result does not depend on the input's
+    order or partitions. No rows give no pieces.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
@@ -69,7 +74,7 @@ def pack_by_retrieval(
     def pack(shard: pa.Table) -> pa.Table:
         return pack_shard(shard, tokenizer.get(), bm25.get(), window, end_id)
 
-    sharded = _with_shard(texts, statistics.topic_bytes, shard_bytes)
+    sharded = _with_shard(_with_bundle(texts), statistics.topic_bytes, shard_bytes)
     readable = sharded.withColumn("text", whole_text(F.col("text").cast("string")))
     return readable.groupBy("shard").applyInArrow(pack, _PIECES)
 
@@ -87,6 +92,19 @@ def sequences(pieces: DataFrame) -> DataFrame:
     )
 
 
+def _with_bundle(texts: DataFrame) -> DataFrame:
+    """Number the ``bundle`` of each row among its equals, since no hash of their values can part them."""
+    if texts.groupBy("doc_id").count().where(F.col("count") > _BUNDLE_ROWS).isEmpty():
+        return texts.withColumn("bundle", F.lit(0).cast("bigint"))
+    starts = F.sequence(F.lit(0), F.col("count") - 1, F.lit(_REPEATS_PER_RUN))
+    runs = texts.groupBy("doc_id", "text").count().withColumn("start", F.explode(starts))
+    # The runs weigh little until they are unrolled, so adaptive execution must not merge their partitions.
+    spread = runs.repartition(_shuffle_partitions(texts), "doc_id", "text", "start")
+    repeats = F.sequence("start", F.least(F.col("start") + _REPEATS_PER_RUN, "count") - 1)
+    unrolled = spread.withColumn("repeat", F.explode(repeats))
+    return unrolled.select("doc_id", "text", F.floor(F.col("repeat") / _BUNDLE_ROWS).alias("bundle"))
+
+
 def _with_shard(texts: DataFrame, topic_bytes: np.ndarray, shard_bytes: int) -> DataFrame:
     """Lay the topics end to end by size and cut that line into shards.
 
@@ -97,8 +115,11 @@ def _with_shard(texts: DataFrame, topic_bytes: np.ndarray, shard_bytes: int) ->
     stretches = {"topic": used, "first": (topic_bytes.cumsum() - topic_bytes)[used], "bytes": topic_bytes[used]}
     layout = F.broadcast(texts.sparkSession.createDataFrame(pa.table(stretches)))
     placed = texts.withColumn("topic", F.arrow_udf(topics_of, "int")("text")).join(layout, "topic", "left")
-    point = F.col("first") + random_bits("shard", "doc_id", "text") % F.col("bytes")
+    point = F.col("first") + random_bits("shard", "doc_id", "text", "bundle") % F.col("bytes")
     sharded = placed.select("doc_id", "text", F.floor(point / shard_bytes).cast("int").alias("shard"))
     # Shards are equally heavy, so dealing them out in turn loads the tasks more evenly than hashing.
-    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return sharded.repartitionById(min(partitions, int(topic_bytes.sum()) // shard_bytes + 1), "shard")
+    return sharded.repartitionById(min(_shuffle_partitions(texts), int(topic_bytes.sum()) // shard_bytes + 1), "shard")
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

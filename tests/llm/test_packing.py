@@ -74,6 +74,15 @@ def test_every_id_lies_in_one_piece_and_sequences_are_full(spark, library):
     assert max(filled.values()) == 1024 and sum(tokens < 1024 for tokens in filled.values()) <= 1
 
 
+def test_much_repeated_rows_are_all_packed_and_swamp_no_shard(spark, monkeypatch):
+    monkeypatch.setattr("holdfast.llm.packing._REPEATS_PER_RUN", 300)
+    rows = [(7, prose(5, 1))] * 1_001 + [(None, None)] * 900 + [(at, prose(5, at)) for at in range(10, 1_000)]
+    docs = frame(spark, "doc_id bigint, text string", rows)
+    firsts = records(pack_by_retrieval(docs, vocabulary_path(VOCABULARY), shard_bytes=100_000).where("start = 0"))
+    assert Counter(piece["doc_id"] for piece in firsts) == Counter(doc_id for doc_id, _ in rows)
+    assert max(Counter(piece["sequence_id"] // SEQUENCES_PER_SHARD for piece in firsts).values()) < 400
+
+
 def test_related_documents_share_sequences(spark):
     draw = random.Random(0)
     texts = [" ".join(draw.choices(invented_words(40, seed=at % 8), k=20)) for at in range(320)]
