@@ -1,9 +1,8 @@
 """Packing documents into training sequences so that neighbours in a sequence share vocabulary.
 
 One pass tallies BM25 statistics and topic sizes over the whole corpus. A second sends each text
-to a shard of documents with like topics, which is the only shuffle of texts unless an id is much
-repeated. Every shard then builds its inverted index, and fills windows with what each seed
-retrieves from it.
+to a shard, where it is indexed. Seeds then retrieve their neighbours from all shards, and the texts
+move to the chains of windows that claimed them. A corpus of one shard is packed by a single task.
 """
 
 from __future__ import annotations
@@ -21,10 +20,12 @@ from holdfast.llm.expressions import whole_text
 from holdfast.llm.kernels.batches import PerWorker
 from holdfast.llm.kernels.bm25 import TALLY_SLOTS, Bm25, counters_in, tally, topics_of
 from holdfast.llm.kernels.byte_tokens import LibraryTokenizer
-from holdfast.llm.kernels.windows import pack_shard
+from holdfast.llm.kernels.windows import pack_chains, pack_shard, with_placements
+from holdfast.llm.retrieval import CorpusIndex
 from holdfast.llm.tables import read_ranks
 
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
+_CHAINED = "doc_id bigint, text string, chain bigint, turn bigint"
 # Rows that are equal in id and text are sent to a shard in bundles of this many.
 _BUNDLE_ROWS = 8
 _REPEATS_PER_RUN = 100_000
@@ -60,10 +61,13 @@ def pack_by_retrieval(
     ``offset`` there, and its ``ids`` as little-endian unsigned 32-bit integers. Every sequence is
     full but the last of each shard of about ``shard_bytes``. Sequence ids have gaps between shards.
 
+    The document that opens a window is its seed, and its best unused neighbours in the whole corpus
+    follow. The windows that are still open when no document is left are joined to fill sequences.
+
     A null or empty text is the end id alone, and a long one runs through several sequences. Every
     row is packed, also if its id is null or repeated, and a much-repeated one is spread over many
-    shards. Equal scores go to the lowest ``doc_id``, so the result does not depend on the input's
-    order or partitions. No rows give no pieces.
+    shards. Equal scores go to the first shard and there to the lowest ``doc_id``, so the result does
+    not depend on the input's order or partitions. No rows give no pieces.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
@@ -74,9 +78,19 @@ def pack_by_retrieval(
     def pack(shard: pa.Table) -> pa.Table:
         return pack_shard(shard, tokenizer.get(), bm25.get(), window, end_id)
 
+    def cut(shard: pa.Table) -> pa.Table:
+        return pack_chains(shard, tokenizer.get(), window, end_id)
+
+    shards = int(statistics.topic_bytes.sum()) // shard_bytes + 1
     sharded = _with_shard(_with_bundle(texts), statistics.topic_bytes, shard_bytes)
-    readable = sharded.withColumn("text", whole_text(F.col("text").cast("string")))
-    return readable.groupBy("shard").applyInArrow(pack, _PIECES)
+    readable = _dealt(sharded, shards).withColumn("text", whole_text(F.col("text").cast("string")))
+    if shards == 1:
+        return readable.groupBy("shard").applyInArrow(pack, _PIECES)
+
+    placements = _dealt(CorpusIndex.of(readable, shards, tokenizer, bm25).placements(window), shards)
+    chained = readable.groupBy("shard").cogroup(placements.groupBy("shard")).applyInArrow(with_placements, _CHAINED)
+    by_chain = chained.withColumn("shard", (F.col("chain") % shards).cast("int"))
+    return _dealt(by_chain, shards).groupBy("shard").applyInArrow(cut, _PIECES)
 
 
 def sequences(pieces: DataFrame) -> DataFrame:
@@ -116,9 +130,12 @@ def _with_shard(texts: DataFrame, topic_bytes: np.ndarray, shard_bytes: int) ->
     layout = F.broadcast(texts.sparkSession.createDataFrame(pa.table(stretches)))
     placed = texts.withColumn("topic", F.arrow_udf(topics_of, "int")("text")).join(layout, "topic", "left")
     point = F.col("first") + random_bits("shard", "doc_id", "text", "bundle") % F.col("bytes")
-    sharded = placed.select("doc_id", "text", F.floor(point / shard_bytes).cast("int").alias("shard"))
-    # Shards are equally heavy, so dealing them out in turn loads the tasks more evenly than hashing.
-    return sharded.repartitionById(min(_shuffle_partitions(texts), int(topic_bytes.sum()) // shard_bytes + 1), "shard")
+    return placed.select("doc_id", "text", F.floor(point / shard_bytes).cast("int").alias("shard"))
+
+
+def _dealt(rows: DataFrame, shards: int) -> DataFrame:
+    """Shards are about equally heavy, so dealing them out in turn loads the tasks more evenly than hashing."""
+    return rows.repartitionById(min(_shuffle_partitions(rows), shards), "shard")
 
 
 def _shuffle_partitions(rows: DataFrame) -> int:

@@ -12,11 +12,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from holdfast.llm.kernels.batches import PerWorker
 from holdfast.llm.kernels.bm25 import Bm25, InvertedIndex, Words
 from holdfast.llm.kernels.byte_tokens import LibraryTokenizer
-from holdfast.llm.kernels.windows import SEQUENCES_PER_SHARD
+from holdfast.llm.kernels.windows import SEQUENCES_PER_SHARD, pack_chains
 from holdfast.llm.packing import CorpusStatistics, pack_by_retrieval, sequences
 from holdfast.llm.queries import packed_pieces
+from holdfast.llm.retrieval import CorpusIndex
 from holdfast.llm.tables import read_ranks, vocabulary_path
 from tests.llm.corpus import ODD_TEXTS, documents, invented_words, prose, sample_texts, with_decoys
 from tests.support import assert_same, frame, records
@@ -92,6 +94,53 @@ def test_related_documents_share_sequences(spark):
     assert sum(len(row["ids"]) != 256 * 4 for row in packed) <= 1
 
 
+def test_a_seed_finds_its_twin_in_any_shard(spark, library):
+    # Made-up twins share only short words, which have no say in the choice of a shard.
+    texts = [" ".join(f"{letter}{at // 2:03}" for letter in "abcdef") for at in range(120)]
+    pieces = records(pack_by_retrieval(documents(spark, texts), vocabulary_path(VOCABULARY), 128, shard_bytes=15_000))
+    rebuilt, windows = defaultdict(list), defaultdict(list)
+    for piece in sorted(pieces, key=lambda piece: (piece["sequence_id"], piece["offset"])):
+        rebuilt[piece["doc_id"]] += np.frombuffer(piece["ids"], "<u4").tolist()
+        windows[piece["sequence_id"]].append(piece["doc_id"])
+    assert rebuilt == {at: [*library.encode(text).ids, 0] for at, text in enumerate(texts)}
+    openings = [doc_ids[:2] for sequence, doc_ids in windows.items() if sequence % SEQUENCES_PER_SHARD == 0]
+    assert len(openings) == 5 and all(seed // 2 == neighbour // 2 for seed, neighbour in openings)
+
+
+def test_every_claim_is_the_best_unused_document_also_when_candidates_run_out(spark, batch_tokenizer, monkeypatch):
+    for name, value in {"_CANDIDATES_PER_PASS": 3, "_SEEDS_PER_PASS": 6, "_PLACEMENTS_PER_WRITE": 40}.items():
+        monkeypatch.setattr(f"holdfast.llm.retrieval.{name}", value)
+    draw, vocabulary, window = random.Random(0), invented_words(3_000), 3_000
+    texts = [" ".join(draw.choices(vocabulary, k=draw.randrange(600))) for _ in range(56)] + ["", prose(9)] * 4
+    docs = documents(spark, texts).selectExpr("doc_id", "text", "int(doc_id div 8) AS shard")
+    statistics = CorpusStatistics.of(docs)
+    weighting = statistics.inverse_frequencies, statistics.mean_words
+    tokenizer = PerWorker(spark, LibraryTokenizer, read_ranks(vocabulary_path(VOCABULARY)))
+    placements = CorpusIndex.of(docs, 8, tokenizer, PerWorker(spark, Bm25, *weighting)).placements(window)
+
+    whole = InvertedIndex(Words.of(pa.array(texts)), Bm25(*weighting))
+    tokens = [len(ids) + 1 for ids in batch_tokenizer.encode(pa.array(texts))]
+    unused, seeds, filled = set(range(len(texts))), {}, Counter()
+    for shard, place, chain, _ in placements.orderBy("turn").collect():
+        taken = 8 * shard + place
+        if chain in seeds:
+            scores = whole.scores(seeds[chain])
+            assert scores[taken] == pytest.approx(scores[list(unused)].max(), 1e-5)
+        unused.remove(taken)
+        if filled[chain] == 0 or filled[chain] + tokens[taken] >= window:
+            seeds[chain] = taken
+        filled[chain] = (filled[chain] + tokens[taken]) % window
+    assert not unused and len(seeds) == 8
+
+
+def test_chains_keep_their_full_windows_and_pool_the_rest(batch_tokenizer):
+    texts = [" the" * words for words in (2, 3, 5)]
+    shard = pa.table({"shard": [0] * 3, "doc_id": [1, 2, 3], "text": texts, "chain": [0, 0, 1], "turn": [0, 2, 1]})
+    pieces = pack_chains(shard, batch_tokenizer, 4, 0).select(["sequence_id", "offset", "doc_id", "start", "length"])
+    expected = [(0, 0, 1, 0, 3), (0, 3, 2, 0, 1), (1, 0, 3, 0, 4), (2, 0, 2, 1, 3), (2, 3, 3, 4, 1), (3, 0, 3, 5, 1)]
+    assert sorted(tuple(piece.values()) for piece in pieces.to_pylist()) == expected
+
+
 def test_copies_spread_over_shards_whatever_the_partitions(spark):
     docs = documents(spark, [prose(50)] * 300 + [prose(50, seed) for seed in range(300)])
     pieces = pack_by_retrieval(docs, vocabulary_path(VOCABULARY), shard_bytes=50_000).toArrow()
