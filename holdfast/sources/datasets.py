@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from holdfast.functions.columns import named
 from holdfast.functions.numbers import DECIMAL, finite
+from holdfast.session import output_folder
 from holdfast.sources import files
 
 logger = logging.getLogger(__name__)
@@ -29,6 +30,9 @@ _NUMBERS = {"int": "[+-]?[0-9]+", "bigint": "[+-]?[0-9]+", "double": DECIMAL}
 _FURTHER_TYPES = {"boolean": "(?i)true|false", "date": r"\d{4}-\d\d-\d\d", "timestamp": r"\d{4}-\d\d-\d\d[T ].+"}
 
 _CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_OPEN_FIELD = '"(?:[^"]++|"")*+'
+_FIELD = f'(?:{_OPEN_FIELD}"|(?!")[^,]*+)'
+_ROWS_PER_PART = 100_000
 
 
 class Problem(Enum):
@@ -128,10 +132,30 @@ def read_if_any(spark: SparkSession, path: str, schema: str | StructType | None
 
 
 def _read_csv(spark: SparkSession, path: str, schema: str | StructType | None = None) -> DataFrame:
-    """Files whose records span lines cannot be split among tasks, so they are read that way only if they must be."""
-    lines = spark.read.option("ignoreCorruptFiles", False).text(path).select("value")
-    spans_lines = not lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
-    return spark.read.option("ignoreCorruptFiles", False).csv(path, schema, multiLine=spans_lines, **_CSV_DIALECT)
+    """A file whose records span lines cannot be split among tasks, so it is parsed once and stored in parts."""
+
+    def scan(schema: str | StructType | None, spans_lines: bool) -> DataFrame:
+        return spark.read.option("ignoreCorruptFiles", False).csv(path, schema, multiLine=spans_lines, **_CSV_DIALECT)
+
+    lines, file = spark.read.option("ignoreCorruptFiles", False).text(path), F.col("_metadata.file_path")
+    spanning = [name for (name,) in lines.where(_may_run_on(F.col("value"))).select(file).distinct().collect()]
+    if not spanning:
+        return scan(schema, False)
+
+    def is_spanning(rows: DataFrame) -> Column:
+        return rows.metadataColumn("_metadata")["file_path"].isin(spanning)
+
+    (header_runs_on,) = lines.where(F.trim("value") != "").select(_may_run_on(F.col("value"))).first()
+    schema = schema or scan(None, header_runs_on).schema
+    whole, split, folder = scan(schema, True), scan(schema, False), output_folder(spark)
+    whole.where(is_spanning(whole)).write.option("maxRecordsPerFile", _ROWS_PER_PART).parquet(folder)
+    return spark.read.schema(whole.schema).parquet(folder).union(split.where(~is_spanning(split)))
+
+
+def _may_run_on(line: Column) -> Column:
+    """Whether a line may end inside a quoted field. A quote within a bare field, such as an inch mark, opens none."""
+    is_unbalanced = (F.regexp_count(line, F.lit('"')) % 2 == 1) & ~line.rlike(rf"\A(?:{_FIELD},)*+{_FIELD}\z")
+    return line.contains('"') & (line.rlike(rf"\A(?:{_FIELD},)*+{_OPEN_FIELD}\z") | is_unbalanced)
 
 
 def _holds_parquet(spark: SparkSession, path: str) -> bool:

@@ -4,6 +4,7 @@ import pytest
 
 from holdfast.models.trained import TrainedModel
 from holdfast.plans.training import train_from_csv
+from holdfast.session import session_setting
 from holdfast.sources.datasets import read_dataset, read_guarded, read_plain_csv, write_dataset
 from tests.support import assert_same, at, frame
 
@@ -27,6 +28,22 @@ def test_what_is_written_reads_back_as_it_was(spark, tmp_path):
     assert_same(found.rows, rows)
 
 
+def test_an_inch_mark_or_a_line_break_in_another_file_leaves_a_file_splittable(spark, tmp_path):
+    (tmp_path / "large.csv").write_text("id,note\n" + "".join(f'{n},5" disk\n' for n in range(1, 2_000)))
+    (tmp_path / "two lines [%].csv").write_text('id,note\n0,"a\nb"\n')
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", "4096"):
+        rows = read_plain_csv(spark, str(tmp_path))
+        assert rows.where("id > 0").selectExpr("spark_partition_id()").distinct().count() > 4
+        assert_same(rows, [(0, "a\nb"), *[(n, '5" disk') for n in range(1, 2_000)]])
+
+
+def test_records_that_span_lines_after_an_inch_mark_are_whole_and_scanned_in_parallel(spark, tmp_path):
+    (tmp_path / "raw.csv").write_text("size,note,spare\n" + '5" disk,"a\nb",3" disk\n' * 100_001)
+    rows = read_plain_csv(spark, str(tmp_path))
+    assert_same(rows.groupBy("size", "note").count(), [('5" disk', "a\nb", 100_001)])
+    assert rows.selectExpr("spark_partition_id()").distinct().count() == 2
+
+
 def test_a_file_without_a_key_trains_a_model_that_scores_it(spark, tmp_path):
     path, output = tmp_path / "raw.csv", str(tmp_path / "output")
     lines = ["a,2,Yes"] * 5 + ["b,4,Yes"] * 5 + ["c,60,No"] * 15 + ["d,NA,No", "e,20,NA"]
