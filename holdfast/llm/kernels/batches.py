@@ -8,6 +8,7 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -69,6 +70,21 @@ def per_row(function: Callable[..., Any], returns: str, *arguments: Column, larg
     return per_slice(apply, returns, *arguments, large_results=large_results)
 
 
+def scattered(shards: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    """One row per ``shard`` with its entries as arrays, which Spark shuffles far faster than single entries."""
+    order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
+    ordered = shards[order].astype(np.int64)
+    firsts = np.flatnonzero(np.diff(ordered, prepend=-1))
+    offsets = np.append(firsts, len(order)).astype(np.int32)
+    entries = {name: pa.ListArray.from_arrays(offsets, values[order]) for name, values in columns.items()}
+    return pa.record_batch({"shard": ordered[firsts], **entries})
+
+
+def gathered(shard: pa.Table | pa.RecordBatch, *names: str) -> list[np.ndarray]:
+    """All entries of some array columns, row after row."""
+    return [pc.list_flatten(shard[name]).to_numpy(zero_copy_only=False) for name in names]
+
+
 def bytes_and_offsets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts in a row, and where each text starts, followed by the total length."""
     wide = texts.cast(pa.large_binary())
