@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from holdfast.llm import quality_rules as rules
 from holdfast.llm.byte_pairs import BytePairCodec
 from holdfast.llm.expressions import with_fields
+from holdfast.llm.importance import ImportanceSampler
+from holdfast.llm.jaccard_join import JaccardJoin
 from holdfast.llm.license_signatures import SIGNATURES, Signature
 from holdfast.llm.licenses import find_licenses, summarize_licenses
 from holdfast.llm.near_duplicates import NearDuplicates
 from holdfast.llm.packing import pack_by_retrieval
 from holdfast.llm.quality import Cascade
 from holdfast.llm.sharding import kd_shards
+from holdfast.llm.spelling import SpellingVariants, letter_runs
 from holdfast.llm.tables import read_table, vocabulary_path
 from holdfast.llm.token_counts import read_piece_scores, with_token_counts
 from holdfast.llm.toxicity import THRESHOLD, Lexicon, LexiconLearner
@@ -118,3 +121,20 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates by shingles of four words, and whether it is the one to keep."""
     return NearDuplicates(shingle_words=4).groups(read_table(spark, data_dir, "documents"))
+
+
+def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeness to the benchmark's texts, and its rank if it is in the quarter drawn by that."""
+    docs, target = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+    return ImportanceSampler().draw(docs, target).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class when those with 85% of their four-word shingles in common are linked."""
+    return JaccardJoin(shingle_words=4, percent=85).components(read_table(spark, data_dir, "documents"))
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each longer word of the documents with the far more common spelling that is one edit away, if any."""
+    variants = SpellingVariants()
+    return variants.group(letter_runs(read_table(spark, data_dir, "documents"), variants.least_length))
