@@ -63,7 +63,7 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def written_out(rows: DataFrame) -> DataFrame:
+def written_out(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Like ``checkpointed``, but as a Parquet table, for state that a loop carries on.
 
     A checkpoint inherits its plan's size estimate, which every join multiplies. After a few
@@ -71,7 +71,7 @@ def written_out(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = output_folder(spark)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 
