@@ -1,4 +1,4 @@
-"""Hashed terms, the tallies behind corpus-wide BM25 statistics, and one shard's inverted index."""
+"""Hashed terms, the tallies behind corpus-wide BM25 statistics, and the terms that tell most about a text."""
 
 from __future__ import annotations
 
@@ -9,17 +9,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from holdfast.llm.kernels.batches import bytes_and_offsets, mixed, ranges, slices
+from holdfast.llm.kernels.batches import bytes_and_offsets, gathered, mixed, ranges, scattered, slices
 
-TERM_COUNTERS = 2**20
-TOPICS = 2**16
-TALLY_SLOTS = TERM_COUNTERS + TOPICS + 2
+TERM_COUNTERS = 2**22
+COUNTERS_PER_SHARD = 2**18
 
-# What a document weighs in a shard beside its text. It bounds the number of documents there.
-_DOCUMENT_BYTES = 512
+# A text is indexed under this many of its rarest terms, and under an eighth of all its terms beyond.
+_LEAST_TERMS = 8
+_INDEXED_ONE_IN = 8
+# Weights are whole thousandths, so that no score depends on the order of a sum.
+WEIGHT_SCALE = 1_000
 _TEXT_BITS = 27
-_CONTENT_WORD_BYTES = 6
-_DENSE_SHARE = 1 / 16
 # Puts A to Z in lower case, and turns the ASCII bytes that are in no word into zero.
 _FOLDING = bytes(byte if byte >= 0x80 or chr(byte).isalnum() else 0 for byte in range(256)).lower()
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
@@ -27,10 +27,9 @@ _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 
 @dataclass(frozen=True)
 class Words:
-    """The lower-cased words of some texts: each word's hash and length, and each text's number of words."""
+    """The lower-cased words of some texts: each word's hash, and each text's number of words."""
 
     hashes: np.ndarray
-    lengths: np.ndarray
     per_text: np.ndarray
 
     @classmethod
@@ -43,87 +42,62 @@ class Words:
         lengths = ends - starts
         hashes, long = mixed(eight_bytes[starts] & _LOW_BYTES.take(lengths, mode="clip")), np.flatnonzero(lengths > 8)
         hashes[long] = mixed(hashes[long] + eight_bytes[ends[long] - 8] + lengths[long].view(np.uint64))
-        return cls(hashes, lengths, np.diff(starts.searchsorted(offsets)))
-
-    @property
-    def owners(self) -> np.ndarray:
-        return np.repeat(np.arange(len(self.per_text)), self.per_text)
+        return cls(hashes, np.diff(starts.searchsorted(offsets)))
 
     def postings(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each distinct pair of a term and a text, in that order, with the term's count there."""
         terms = (self.hashes >> _TEXT_BITS + 1).view(np.int64)
-        pairs, counts = np.unique(terms << _TEXT_BITS | self.owners, return_counts=True)
+        owners = np.repeat(np.arange(len(self.per_text)), self.per_text)
+        pairs, counts = np.unique(terms << _TEXT_BITS | owners, return_counts=True)
         return pairs >> _TEXT_BITS, pairs & 2**_TEXT_BITS - 1, counts
 
-    def topics(self) -> np.ndarray:
-        """A min-hash of each text's longer words: two texts agree in it as often as they share such words."""
-        lowest = np.full(len(self.per_text), 2**64 - 1, np.uint64)
-        longer = np.flatnonzero(self.lengths >= _CONTENT_WORD_BYTES)
-        np.minimum.at(lowest, self.owners[longer], self.hashes[longer])
-        return (lowest % TOPICS).astype(np.int32)
-
-
-def topics_of(texts: pa.Array) -> pa.Array:
-    return pa.array(np.concatenate([Words.of(part).topics() for part in slices(texts)]))
-
-
-def counters_in(slots: np.ndarray) -> list[np.ndarray]:
-    """Views of a tally's parts: documents by term, bytes by topic, and documents and words in all."""
-    return np.split(slots, [TERM_COUNTERS, TERM_COUNTERS + TOPICS])
-
 
 def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The ``amount`` that one partition's texts add to each ``slot`` of the tally."""
-    slots = np.zeros(TALLY_SLOTS, np.int64)
-    by_term, by_topic, totals = counters_in(slots)
+    """What one partition's texts add to the ``counters``: holders by term, and then documents and words."""
+    amounts = np.zeros(TERM_COUNTERS + 2, np.int64)
     for texts in (part for batch in batches for part in slices(batch["text"])):
         words = Words.of(texts)
-        np.add.at(by_term, words.postings()[0] & TERM_COUNTERS - 1, 1)
-        np.add.at(by_topic, words.topics(), pc.binary_length(texts).to_numpy() + _DOCUMENT_BYTES)
-        totals += len(texts), len(words.hashes)
-    used = np.flatnonzero(slots)
-    yield pa.record_batch({"slot": used, "amount": slots[used]})
+        np.add.at(amounts, words.postings()[0] & TERM_COUNTERS - 1, 1)
+        amounts[TERM_COUNTERS:] += len(texts), len(words.hashes)
+    used = np.flatnonzero(amounts)
+    shards, counters = np.divmod(used.astype(np.int32), COUNTERS_PER_SHARD)
+    yield scattered(shards, counters=counters, amounts=amounts[used])
+
+
+def add_tallies(shard: pa.Table) -> pa.Table:
+    """One row with all ``totals`` of a shard of counters, as single-precision floats."""
+    totals = np.bincount(*gathered(shard, "counters", "amounts"), COUNTERS_PER_SHARD)
+    return pa.table({"shard": shard["shard"][:1], "totals": [totals.astype(np.float32).tobytes()]})
 
 
 @dataclass(frozen=True)
 class Bm25:
-    """The weighting of Robertson and Zaragoza (2009), with the statistics of a whole corpus."""
+    """The weighting of Robertson and Zaragoza (2009), with the ``tally`` of a whole corpus."""
 
-    inverse_frequencies: np.ndarray
-    mean_words: float
+    counters: np.ndarray
     k1: float = 1.2
     b: float = 0.75
 
-    def weights(self, terms: np.ndarray, counts: np.ndarray, text_words: np.ndarray) -> np.ndarray:
-        damping = self.k1 * (1 - self.b + self.b * text_words / self.mean_words)
-        return self.inverse_frequencies[terms & TERM_COUNTERS - 1] * counts * (self.k1 + 1) / (counts + damping)
-
-
-class InvertedIndex:
-    """The posting lists of a shard. Those of frequent terms are dense rows, which add up faster."""
-
-    def __init__(self, words: Words, bm25: Bm25):
-        terms, self._texts, counts = words.postings()
-        self._size = len(words.per_text)
-        self._weights = bm25.weights(terms, counts, words.per_text[self._texts])
-        self._starts = np.flatnonzero(np.diff(terms, prepend=-1))
-        self._lengths = np.diff(self._starts, append=len(terms))
-        lists = np.repeat(np.arange(len(self._starts)), self._lengths)
-
-        is_dense = self._lengths > max(1, self._size * _DENSE_SHARE)
-        self._rows = np.where(is_dense, np.cumsum(is_dense) - 1, -1)
-        self._dense = np.zeros((is_dense.sum(), self._size), np.float32)
-        chosen = is_dense[lists]
-        self._dense[self._rows[lists[chosen]], self._texts[chosen]] = self._weights[chosen]
-
-        by_text = np.sort(self._texts << 32 | lists)
-        self._queries = np.split(by_text & 0xFFFFFFFF, by_text.searchsorted(np.arange(1, self._size) << 32))
-
-    def scores(self, seed: int) -> np.ndarray:
-        """Every text's score for the query made of all distinct terms of text number ``seed``."""
-        query = self._queries[seed]
-        rows = self._rows[query]
-        rare = query[rows < 0]
-        postings = ranges(self._starts[rare], self._lengths[rare])
-        from_rare = np.bincount(self._texts[postings], self._weights[postings], self._size)
-        return from_rare + self._dense[rows[rows >= 0]].sum(axis=0)
+    def holders(self, terms: np.ndarray) -> np.ndarray:
+        """The documents with each term. Terms that share a counter add up, at most to all documents."""
+        return np.minimum(self.counters[terms & TERM_COUNTERS - 1], self.counters[TERM_COUNTERS])
+
+    def telling_terms(self, words: Words) -> list[pa.ListArray]:
+        """The rarest terms that each text shares with another, the rarest first, and their weights in it."""
+        terms, texts, counts = words.postings()
+        holders = self.holders(terms)
+        shared = np.flatnonzero(holders > 1)
+        # The bits of positive floats sort as the floats do.
+        rare_first = shared[np.argsort((texts << 32 | holders.view(np.int32))[shared], kind="stable")]
+        available = np.bincount(texts[shared], minlength=len(words.per_text))
+        taken = np.minimum(available, _LEAST_TERMS + available // _INDEXED_ONE_IN)
+        chosen = rare_first[ranges(available.cumsum() - available, taken)]
+        weights = self._weights(holders[chosen], counts[chosen], words.per_text[texts[chosen]])
+        offsets = np.append(0, taken.cumsum()).astype(np.int32)
+        return [pa.ListArray.from_arrays(offsets, values) for values in (terms[chosen], weights)]
+
+    def _weights(self, holders: np.ndarray, counts: np.ndarray, text_words: np.ndarray) -> np.ndarray:
+        documents, words = self.counters[TERM_COUNTERS : TERM_COUNTERS + 2].astype(float)
+        rarity = np.log1p((documents - holders + 0.5) / (holders + 0.5))
+        damping = self.k1 * (1 - self.b + self.b * text_words * documents / max(words, 1))
+        return np.ceil(WEIGHT_SCALE * rarity * counts * (self.k1 + 1) / (counts + damping)).astype(np.int32)

@@ -1,99 +1,24 @@
-"""Filling the training sequences of one shard with documents that retrieve each other."""
+"""Turning texts into the token ids and the search terms that packing works with."""
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
 
-from holdfast.llm.kernels.batches import ranges
-from holdfast.llm.kernels.bm25 import Bm25, InvertedIndex, Words
+from holdfast.llm.kernels.bm25 import Bm25, Words
 from holdfast.llm.kernels.byte_tokens import BatchTokenizer
-from holdfast.llm.kernels.retrieval import ShardTerms
 
-SEQUENCES_PER_SHARD = 2**32
+ID_BYTES = 4
+ENCODED = "doc_tokens bigint, whole binary, rest binary, terms array<bigint>, weights array<int>"
 
 
-def retrieval_order(index: InvertedIndex, tokens: list[int], window: int) -> list[int]:
-    """The order in which documents enter the windows.
-
-    The document that opens a window is its seed, and the seed's best unused neighbours follow
-    until the window is full. What is left of the last of them opens the next window.
-    """
-    penalties, order, filled = np.zeros(len(tokens)), [], 0
-    scores = penalties.copy()
-    for _ in tokens:
-        best = int(scores.argmax())
-        order.append(best)
-        scores[best] = penalties[best] = -np.inf
-        if filled == 0 or filled + tokens[best] >= window:
-            scores = index.scores(best) + penalties
-        filled = (filled + tokens[best]) % window
-    return order
-
-
-def pack_shard(shard: pa.Table, tokenizer: BatchTokenizer, bm25: Bm25, window: int, end_id: int) -> pa.Table:
-    """Lay a corpus of one shard end to end in retrieval order, and cut it at the windows' borders."""
-    shard = _in_place_order(shard)
-    ids, tokens = _encoded(shard, tokenizer, end_id)
-    index = InvertedIndex(Words.of(shard["text"].combine_chunks()), bm25)
-    order = np.array(retrieval_order(index, tokens.tolist(), window))
-    stream = ids[ranges((tokens.cumsum() - tokens)[order], tokens[order])]
-    return _pieces(shard.take(order), stream, tokens[order], np.zeros(len(order), np.int64), window)
-
-
-def index_shard(shard: pa.Table, tokenizer: BatchTokenizer) -> pa.Table:
-    """One row with a shard's numbers of documents and tokens, and its stored terms."""
-    texts = _in_place_order(shard)["text"].combine_chunks()
-    tokens = np.diff(tokenizer.encode(texts).offsets.to_numpy()) + 1
-    sizes = {"shard": shard["shard"][:1], "documents": [len(texts)], "tokens": [int(tokens.sum())]}
-    return pa.table(sizes | {"terms": [ShardTerms.of(Words.of(texts), tokens).to_bytes()]})
-
-
-def with_placements(shard: pa.Table, placements: pa.Table) -> pa.Table:
-    """A shard's documents with the chain and turn that are given for their places."""
-    docs, placed = _in_place_order(shard), placements.sort_by("place")
-    return pa.table({"doc_id": docs["doc_id"], "text": docs["text"], "chain": placed["chain"], "turn": placed["turn"]})
-
-
-def pack_chains(shard: pa.Table, tokenizer: BatchTokenizer, window: int, end_id: int) -> pa.Table:
-    """Cut whole chains of documents at the windows' borders."""
-    shard = shard.sort_by([("chain", "ascending"), ("turn", "ascending")])
-    return _pieces(shard, *_encoded(shard, tokenizer, end_id), shard["chain"].to_numpy(), window)
-
-
-def _in_place_order(shard: pa.Table) -> pa.Table:
-    return shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-
-
-def _encoded(docs: pa.Table, tokenizer: BatchTokenizer, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all documents in a row, and how many each has."""
-    encoded = tokenizer.encode(docs["text"].combine_chunks())
+def encode_documents(texts: pa.Array, tokenizer: BatchTokenizer, bm25: Bm25, window: int, end_id: int) -> pa.Array:
+    """Each text's ids, parted into those that fill ``whole`` windows and the ``rest``, and its telling terms."""
+    encoded = tokenizer.encode(texts)
     offsets = encoded.offsets.to_numpy().astype(np.int64)
-    return np.insert(encoded.values.to_numpy(), offsets[1:], end_id).astype("<u4"), np.diff(offsets) + 1
-
-
-def _pieces(docs: pa.Table, stream: np.ndarray, tokens: np.ndarray, chains: np.ndarray, window: int) -> pa.Table:
-    """The chains' full windows come first. Their unfinished last ones follow end to end, and are cut anew."""
-    beginnings = np.cumsum(tokens) - tokens
-    chain_starts = beginnings[np.flatnonzero(np.diff(chains, prepend=-1))]
-    lengths = np.diff(chain_starts, append=len(stream))
-    full = lengths - lengths % window
-    sources = ranges(np.append(chain_starts, chain_starts + full), np.append(full, lengths - full))
-    targets = np.empty_like(sources)
-    targets[sources] = np.arange(len(stream))
-
-    borders = np.unique(np.concatenate([beginnings, chain_starts + full, sources[::window], [len(stream)]]))
-    cuts = borders[:-1]
-    places = beginnings.searchsorted(cuts, "right") - 1
-    buffers = [None, pa.py_buffer(borders * stream.itemsize), pa.py_buffer(stream)]
-    return pa.table(
-        {
-            "doc_id": docs["doc_id"].take(places),
-            "start": cuts - beginnings[places],
-            "length": np.diff(borders),
-            "doc_tokens": tokens[places],
-            "sequence_id": docs["shard"][0].as_py() * SEQUENCES_PER_SHARD + targets[cuts] // window,
-            "offset": targets[cuts] % window,
-            "ids": pa.Array.from_buffers(pa.large_binary(), len(cuts), buffers).cast(pa.binary()),
-        }
-    )
+    ids, tokens = np.insert(encoded.values.to_numpy(), offsets[1:], end_id).astype("<u4"), np.diff(offsets) + 1
+    borders = np.append(0, np.column_stack([tokens - tokens % window, tokens % window]).cumsum()) * ID_BYTES
+    buffers = [None, pa.py_buffer(borders), pa.py_buffer(ids)]
+    parts = pa.Array.from_buffers(pa.large_binary(), 2 * len(texts), buffers).cast(pa.binary())
+    fields = [tokens, parts[0::2], parts[1::2], *bm25.telling_terms(Words.of(texts))]
+    return pa.StructArray.from_arrays(fields, ["doc_tokens", "whole", "rest", "terms", "weights"])

@@ -1,96 +1,71 @@
 """Packing documents into training sequences so that neighbours in a sequence share vocabulary.
 
-One pass tallies BM25 statistics and topic sizes over the whole corpus. A second sends each text
-to a shard, where it is indexed. Seeds then retrieve their neighbours from all shards, and the texts
-move to the chains of windows that claimed them. A corpus of one shard is packed by a single task.
+Every text is tokenised once. A long one fills whole windows by itself, and only its rest needs
+company. In each turn some unused documents become seeds, retrieve their unused neighbours from the
+inverted index, and claim the best until their windows are full. A document goes to the seed that
+scores it highest, and a seed that is left with room searches again, with more terms.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import reduce
+from itertools import count
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from holdfast.functions.draws import random_bits
+from holdfast.functions.draws import random_bits, random_fraction
+from holdfast.functions.numbers import sum_if
 from holdfast.llm.expressions import whole_text
-from holdfast.llm.kernels.batches import PerWorker
-from holdfast.llm.kernels.bm25 import TALLY_SLOTS, Bm25, counters_in, tally, topics_of
+from holdfast.llm.kernels.batches import PerWorker, per_slice
 from holdfast.llm.kernels.byte_tokens import LibraryTokenizer
-from holdfast.llm.kernels.windows import pack_chains, pack_shard, with_placements
-from holdfast.llm.retrieval import CorpusIndex
+from holdfast.llm.kernels.windows import ENCODED, ID_BYTES, encode_documents
+from holdfast.llm.retrieval import TermIndex
+from holdfast.llm.row_numbers import with_row_number
 from holdfast.llm.tables import read_ranks
+from holdfast.operators.ordering import OrderedRows, Span, total
+from holdfast.session import written_out
 
-_PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
-_CHAINED = "doc_id bigint, text string, chain bigint, turn bigint"
-# Rows that are equal in id and text are sent to a shard in bundles of this many.
-_BUNDLE_ROWS = 8
-_REPEATS_PER_RUN = 100_000
-
-
-@dataclass(frozen=True)
-class CorpusStatistics:
-    """Counts over all documents. Terms and topics are hashed, so their size is fixed."""
-
-    inverse_frequencies: np.ndarray
-    mean_words: float
-    topic_bytes: np.ndarray
-
-    @classmethod
-    def of(cls, texts: DataFrame) -> CorpusStatistics:
-        partial_counts = texts.select("text").mapInArrow(tally, "slot bigint, amount bigint")
-        sums, slots = partial_counts.groupBy("slot").sum("amount").toArrow(), np.zeros(TALLY_SLOTS, np.int64)
-        slots[sums[0].to_numpy()] = sums[1].to_numpy()
-        by_term, topic_bytes, (documents, words) = counters_in(slots)
-        # Terms that share a counter may add up to more than there are documents.
-        holders = np.minimum(by_term, documents)
-        inverse_frequencies = np.log1p((documents - holders + 0.5) / (holders + 0.5)).astype(np.float32)
-        return cls(inverse_frequencies, max(words, 1) / max(documents, 1), topic_bytes)
+# Seeds are drawn until their windows have room for this share of the unused tokens.
+_DEMAND = 0.5
+# The search ends with the first turn that places no more than this share of the rests.
+_LEAST_PROGRESS = 0.01
+# A document's ids are one binary value, which Spark limits to 2 GiB.
+_MOST_TOKENS = 2**31 // ID_BYTES
 
 
 def pack_by_retrieval(
-    docs: DataFrame, vocabulary: str | Path, window: int = 1024, end_id: int = 0, shard_bytes: int = 4 * 2**20
+    docs: DataFrame, vocabulary: str | Path, window: int = 1024, end_id: int = 0, **index_sizes: int
 ) -> DataFrame:
     """Cut documents into the pieces of sequences of ``window`` tokens.
 
     A document is its ids followed by ``end_id``, and each id lies in exactly one piece. A piece has
     ``doc_id``, its ``start`` and ``length`` among the ``doc_tokens``, its ``sequence_id`` and
-    ``offset`` there, and its ``ids`` as little-endian unsigned 32-bit integers. Every sequence is
-    full but the last of each shard of about ``shard_bytes``. Sequence ids have gaps between shards.
-
-    The document that opens a window is its seed, and its best unused neighbours in the whole corpus
-    follow. The windows that are still open when no document is left are joined to fill sequences.
+    ``offset`` there, and its ``ids`` as little-endian unsigned 32-bit integers. What is unused or
+    unfilled when the search ends is laid end to end, so all sequences but one are full. Their ids have gaps.
 
     A null or empty text is the end id alone, and a long one runs through several sequences. Every
-    row is packed, also if its id is null or repeated, and a much-repeated one is spread over many
-    shards. Equal scores go to the first shard and there to the lowest ``doc_id``, so the result does
-    not depend on the input's order or partitions. No rows give no pieces.
+    row is packed, also if its id is null or repeated. Equal scores are settled by a hash of the two
+    documents, so the result does not depend on the input's order or partitions. No rows give no pieces.
     """
-    spark = docs.sparkSession
-    texts = docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    statistics = CorpusStatistics.of(texts)
-    tokenizer = PerWorker(spark, LibraryTokenizer, read_ranks(vocabulary))
-    bm25 = PerWorker(spark, Bm25, statistics.inverse_frequencies, statistics.mean_words)
+    is_small_id = F.col("doc_id").between(0, 2**62 // _MOST_TOKENS * window)
+    texts = with_row_number(docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text")), is_small_id)
+    index = TermIndex.of(texts, **index_sizes)
+    tokenizer, bm25 = PerWorker(docs.sparkSession, LibraryTokenizer, read_ranks(vocabulary)), index.bm25
 
-    def pack(shard: pa.Table) -> pa.Table:
-        return pack_shard(shard, tokenizer.get(), bm25.get(), window, end_id)
+    def encode(part: pa.Array) -> pa.Array:
+        return encode_documents(part, tokenizer.get(), bm25.get(), window, end_id)
 
-    def cut(shard: pa.Table) -> pa.Table:
-        return pack_chains(shard, tokenizer.get(), window, end_id)
+    encoded = texts.select("row", "doc_id", per_slice(encode, ENCODED, F.col("text"), large_results=True).alias("all"))
+    stored = written_out(encoded.select("row", "doc_id", "all.*"), compression="zstd")
+    rests = stored.withColumn("tokens", (F.col("doc_tokens") % window).cast("int")).where(F.col("tokens") > 0)
+    rest_tokens, longest = stored.agg(F.sum(F.col("doc_tokens") % window), F.max("doc_tokens")).fillna(0).first()
 
-    shards = int(statistics.topic_bytes.sum()) // shard_bytes + 1
-    sharded = _with_shard(_with_bundle(texts), statistics.topic_bytes, shard_bytes)
-    readable = _dealt(sharded, shards).withColumn("text", whole_text(F.col("text").cast("string")))
-    if shards == 1:
-        return readable.groupBy("shard").applyInArrow(pack, _PIECES)
-
-    placements = _dealt(CorpusIndex.of(readable, shards, tokenizer, bm25).placements(window), shards)
-    chained = readable.groupBy("shard").cogroup(placements.groupBy("shard")).applyInArrow(with_placements, _CHAINED)
-    by_chain = chained.withColumn("shard", (F.col("chain") % shards).cast("int"))
-    return _dealt(by_chain, shards).groupBy("shard").applyInArrow(cut, _PIECES)
+    claims = _claims_of_all_turns(rests, rest_tokens, index, window)
+    shared = _shared_pieces(_laid_out(rests, claims, window), rests, window)
+    return shared.unionByName(_whole_pieces(stored, window, rest_tokens // window + 1, longest // window))
 
 
 def sequences(pieces: DataFrame) -> DataFrame:
@@ -106,37 +81,112 @@ def sequences(pieces: DataFrame) -> DataFrame:
     )
 
 
-def _with_bundle(texts: DataFrame) -> DataFrame:
-    """Number the ``bundle`` of each row among its equals, since no hash of their values can part them."""
-    if texts.groupBy("doc_id").count().where(F.col("count") > _BUNDLE_ROWS).isEmpty():
-        return texts.withColumn("bundle", F.lit(0).cast("bigint"))
-    starts = F.sequence(F.lit(0), F.col("count") - 1, F.lit(_REPEATS_PER_RUN))
-    runs = texts.groupBy("doc_id", "text").count().withColumn("start", F.explode(starts))
-    # The runs weigh little until they are unrolled, so adaptive execution must not merge their partitions.
-    spread = runs.repartition(_shuffle_partitions(texts), "doc_id", "text", "start")
-    repeats = F.sequence("start", F.least(F.col("start") + _REPEATS_PER_RUN, "count") - 1)
-    unrolled = spread.withColumn("repeat", F.explode(repeats))
-    return unrolled.select("doc_id", "text", F.floor(F.col("repeat") / _BUNDLE_ROWS).alias("bundle"))
+def _claims_of_all_turns(rests: DataFrame, rest_tokens: int, index: TermIndex, window: int) -> DataFrame:
+    """The pool holds each unused document with its unplaced ``tokens``, and each open seed with those of its window."""
+    pool, claims = rests.select("row", "tokens", F.lit(False).alias("is_open"), "terms", "weights"), []
+    for turn in count():
+        sizes = _pool_sizes(pool, window)
+        is_drawn = random_fraction("seed", "row", seed=turn) < _seed_share(sizes)
+        found = index.search(pool.withColumn("is_seed", F.col("is_open") | is_drawn), sizes.postings, turn)
+        claims.append(written_out(_granted(found, window)).withColumn("turn", F.lit(turn)))
+        if claims[-1].agg(F.sum("length")).fillna(0).first()[0] <= _LEAST_PROGRESS * rest_tokens:
+            return reduce(DataFrame.union, claims)
+        pool = written_out(_after(claims[-1], pool, window))
+
+
+def _pool_sizes(pool: DataFrame, window: int) -> Row:
+    is_open, tokens = F.col("is_open"), F.col("tokens")
+    sizes = pool.agg(
+        sum_if(is_open, window - tokens).alias("open_room"),
+        sum_if(~is_open, window - tokens).alias("unused_room"),
+        sum_if(~is_open, tokens).alias("unused_tokens"),
+        F.sum(F.size("weights")).alias("postings"),
+    )
+    return sizes.fillna(0).first()
 
 
-def _with_shard(texts: DataFrame, topic_bytes: np.ndarray, shard_bytes: int) -> DataFrame:
-    """Lay the topics end to end by size and cut that line into shards.
+def _seed_share(sizes: Row) -> float:
+    """The share of the unused documents that has to turn into seeds for the room to meet the demand."""
+    wanted_room = _DEMAND * sizes.unused_tokens
+    return (wanted_room - sizes.open_room) / max(wanted_room + sizes.unused_room, 1)
 
-    A document draws a point in its topic's stretch, so small topics share a shard and a hot one
-    is spread evenly over many. The broadcast has a row per topic, and their number is fixed.
-    """
-    used = np.flatnonzero(topic_bytes)
-    stretches = {"topic": used, "first": (topic_bytes.cumsum() - topic_bytes)[used], "bytes": topic_bytes[used]}
-    layout = F.broadcast(texts.sparkSession.createDataFrame(pa.table(stretches)))
-    placed = texts.withColumn("topic", F.arrow_udf(topics_of, "int")("text")).join(layout, "topic", "left")
-    point = F.col("first") + random_bits("shard", "doc_id", "text", "bundle") % F.col("bytes")
-    return placed.select("doc_id", "text", F.floor(point / shard_bytes).cast("int").alias("shard"))
 
+def _granted(found: DataFrame, window: int) -> DataFrame:
+    """The ``length`` that each seed gets of a document, starting ``left`` tokens before its end."""
+    tokens, wish = F.col("tokens"), F.col("wish")
+
+    def ahead(key: str, amount: Column) -> Column:
+        best_first = Window.partitionBy(key).orderBy(F.desc("score"), random_bits("tie", "seed", "row"))
+        return F.sum(amount).over(best_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - amount
+
+    room = window - F.col("seed_tokens") - ahead("seed", tokens)
+    wishes = found.withColumn("wish", F.least(tokens, room)).where(wish > 0)
+    grants = wishes.withColumn("left", tokens - ahead("row", wish)).where(F.col("left") > 0)
+    return grants.select("seed", "row", "score", "left", F.least(wish, "left").alias("length"))
 
-def _dealt(rows: DataFrame, shards: int) -> DataFrame:
-    """Shards are about equally heavy, so dealing them out in turn loads the tasks more evenly than hashing."""
-    return rows.repartitionById(min(_shuffle_partitions(rows), shards), "shard")
+
+def _after(claims: DataFrame, pool: DataFrame, window: int) -> DataFrame:
+    """Move the claimed tokens, and leave out full windows and documents that are used up."""
+    moves = claims.select("row", (-F.col("length")).alias("gain")).union(claims.select("seed", "length"))
+    gain = F.coalesce("gain", F.lit(0))
+    moved = pool.join(moves.groupBy("row").agg(F.sum("gain").alias("gain")), "row", "left").withColumns(
+        {"tokens": (F.col("tokens") + gain).cast("int"), "is_open": F.col("is_open") | (gain > 0)}
+    )
+    return moved.where(F.col("tokens").between(1, window - 1)).drop("gain")
+
+
+def _laid_out(rests: DataFrame, claims: DataFrame, window: int) -> DataFrame:
+    """Every stretch of a rest with its ``position`` on one line.
+
+    The full windows come first. The others follow by a min-hash of their seeds' terms, so that
+    those which end up in one sequence are still likely to be related.
+    """
+    held = rests.select("row", "tokens", F.array_min("terms").alias("topic"))
+    unclaimed = held.union(claims.select("row", -F.col("length"), F.lit(None))).groupBy("row")
+    openings = unclaimed.agg(F.sum("tokens").alias("length"), F.max("topic").alias("topic")).where(F.col("length") > 0)
+    openings = openings.withColumns({"seed": F.col("row"), "left": F.col("length"), "turn": F.lit(-1)})
+    of_seed = Window.partitionBy("seed")
+    stretches = claims.unionByName(openings, allowMissingColumns=True).withColumns(
+        {"has_room": F.sum("length").over(of_seed) < window, "topic": F.max("topic").over(of_seed)}
+    )
+    ranked = stretches.withColumn("rank", -F.col("score"))
+    ordered = OrderedRows.of(ranked, ["has_room", "topic", "seed", "turn", "rank", "row"])
+    return ordered.scan(position=total(F.col("length"), Span.BEFORE)).rows.select("row", "left", "length", "position")
+
+
+def _shared_pieces(stretches: DataFrame, rests: DataFrame, window: int) -> DataFrame:
+    """Cut the line at the windows' borders, and fetch the ids of each piece."""
+    position, end, sequence = F.col("position"), F.col("position") + F.col("length"), F.col("sequence_id")
+    reached = F.expr(f"sequence(position div {window}, (position + length - 1) div {window})")
+    first = F.greatest(position, sequence * window)
+    pieces = stretches.withColumn("sequence_id", F.explode(reached)).select(
+        "row",
+        (F.col("left") - (first - position)).alias("left"),
+        (F.least(end, (sequence + 1) * window) - first).alias("length"),
+        sequence,
+        (first % window).alias("offset"),
+    )
+    start = (F.col("doc_tokens") - F.col("left")).alias("start")
+    ids = _ids("rest", F.col("tokens") - F.col("left"), F.col("length"))
+    return pieces.join(rests, "row").select("doc_id", start, "length", "doc_tokens", sequence, "offset", ids)
+
+
+def _whole_pieces(stored: DataFrame, window: int, first_sequence: int, most_windows: int) -> DataFrame:
+    """The windows that one document fills. They are numbered by its row, so their ids are never shuffled."""
+    number, length = F.col("number"), F.lit(window).cast("bigint")
+    numbers = F.expr(f"sequence(0, doc_tokens div {window} - 1)")
+    windows = F.transform(numbers, lambda at: _ids("whole", at * window, length))
+    cut = stored.where(F.col("doc_tokens") >= window).select("*", F.posexplode(windows).alias("number", "ids"))
+    return cut.select(
+        "doc_id",
+        (number * length).alias("start"),
+        length.alias("length"),
+        "doc_tokens",
+        (first_sequence + F.col("row") * most_windows + number).alias("sequence_id"),
+        F.lit(0).cast("bigint").alias("offset"),
+        "ids",
+    )
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _ids(source: str, start: Column, length: Column) -> Column:
+    return F.substring(source, (start * ID_BYTES + 1).cast("int"), (length * ID_BYTES).cast("int")).alias("ids")

@@ -12,16 +12,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from holdfast.llm.kernels.batches import PerWorker
-from holdfast.llm.kernels.bm25 import Bm25, InvertedIndex, Words
+from holdfast.llm.kernels.bm25 import WEIGHT_SCALE, Bm25, Words
 from holdfast.llm.kernels.byte_tokens import LibraryTokenizer
-from holdfast.llm.kernels.windows import SEQUENCES_PER_SHARD, pack_chains
-from holdfast.llm.packing import CorpusStatistics, pack_by_retrieval, sequences
+from holdfast.llm.packing import pack_by_retrieval, sequences
 from holdfast.llm.queries import packed_pieces
-from holdfast.llm.retrieval import CorpusIndex
-from holdfast.llm.tables import read_ranks, vocabulary_path
+from holdfast.llm.retrieval import QUERY_SHARE, TermIndex
+from holdfast.llm.tables import read_ranks, read_table, vocabulary_path
 from tests.llm.corpus import ODD_TEXTS, documents, invented_words, prose, sample_texts, with_decoys
-from tests.support import assert_same, frame, records
+from tests.support import assert_same, data_folder, frame, records
 
 VOCABULARY = "byte_bpe_50k.json"
 
@@ -45,44 +43,82 @@ def test_encoding_distinct_words_equals_encoding_whole_texts(library, batch_toke
     assert batch_tokenizer.encode(pa.array(texts)).to_pylist() == expected
 
 
-def test_index_scores_follow_the_formula(spark):
-    draw, vocabulary = random.Random(0), invented_words(300)
-    bags = [Counter(draw.choices(vocabulary, [1 / rank for rank in range(1, 301)], k=size)) for size in range(60)]
-    texts = [", ".join(bag.elements()).title() for bag in bags]
-    statistics = CorpusStatistics.of(documents(spark, texts))
-    index = InvertedIndex(Words.of(pa.array(texts)), Bm25(statistics.inverse_frequencies, statistics.mean_words))
-
-    def weight(term: str, bag: Counter) -> float:
-        holders = sum(term in other for other in bags)
-        rarity = math.log(1 + (60 - holders + 0.5) / (holders + 0.5))
-        return rarity * bag[term] * 2.2 / (bag[term] + 1.2 * (0.25 + 0.75 * bag.total() / 29.5))
-
-    for seed in (0, 7, 59):
-        expected = [sum(weight(term, bag) for term in bags[seed]) for bag in bags]
-        assert index.scores(seed) == pytest.approx(expected, 1e-4)
-
-
-def test_every_id_lies_in_one_piece_and_sequences_are_full(spark, library):
-    texts = ODD_TEXTS + sample_texts()
-    pieces = records(packed_pieces(with_decoys(documents(spark, texts), "shard", "topic", "ids")))
+def search(spark, texts: list[str], seeds: range | list[int], **sizes: int) -> tuple[dict, dict]:
+    """Each seed's query, and the score of every text that it finds."""
+    index = TermIndex.of(documents(spark, texts), **sizes)
+    terms, weights = index.bm25.get().telling_terms(Words.of(pa.array(texts)))
+    rows = np.arange(len(texts))
+    pool = {"row": rows, "tokens": np.ones(len(texts), np.int32), "is_seed": np.isin(rows, seeds)}
+    pool = spark.createDataFrame(pa.table(pool | {"terms": terms, "weights": weights}))
+    found = {seed: {} for seed in seeds}
+    for hit in index.search(pool, len(terms.values)).collect():
+        found[hit.seed][hit.row] = hit.score / WEIGHT_SCALE
+    return {seed: terms[seed].as_py()[: math.ceil(len(terms[seed]) * QUERY_SHARE)] for seed in seeds}, found
+
+
+def plain_scores(texts: list[str], queries: dict[int, list[int]]) -> dict[int, Counter]:
+    """BM25 by its formula, with exact counts, of every text that is no seed."""
+    words, holders = Words.of(pa.array(texts)), defaultdict(dict)
+    postings = np.column_stack(words.postings())
+    for term, text, count in postings[np.isin(postings[:, 0], sum(queries.values(), []))].tolist():
+        holders[term][text] = count
+    damping = Bm25.k1 * (1 - Bm25.b + Bm25.b * words.per_text / words.per_text.mean())
+    scores = {seed: Counter() for seed in queries}
+    for seed, term in ((seed, term) for seed, query in queries.items() for term in query):
+        rarity = math.log(1 + (len(texts) - len(holders[term]) + 0.5) / (len(holders[term]) + 0.5))
+        for text in holders[term].keys() - queries.keys():
+            scores[seed][text] += rarity * holders[term][text] * (Bm25.k1 + 1) / (holders[term][text] + damping[text])
+    return scores
+
+
+def test_index_scores_follow_the_formula_across_shards(spark):
+    draw, vocabulary = random.Random(0), invented_words(60)
+    texts = [", ".join(draw.choices(draw.sample(vocabulary, 8), k=size)).title() for size in range(60)]
+    queries, found = search(spark, texts, [0, 7, 30, 59], shard_postings=20)
+    for seed, expected in plain_scores(texts, queries).items():
+        assert found[seed] == pytest.approx(dict(expected), abs=len(queries[seed]) / WEIGHT_SCALE)
+    assert not found[0] and len(found[59]) > 3
+
+
+def test_the_pruned_index_recalls_the_best_neighbours_of_a_full_scan(spark):
+    texts = read_table(spark, data_folder("sf0.1"), "documents").orderBy("doc_id").toArrow()["text"].to_pylist()
+    queries, found = search(spark, texts, range(0, len(texts), 50), shard_postings=20_000)
+    recalled = []
+    for seed, exact in plain_scores(texts, queries).items():
+        best = [score for _, score in exact.most_common(3)]
+        returned = [exact[text] for text, _ in Counter(found[seed]).most_common(3)] + [0.0] * 3
+        recalled += [score >= best[-1] * (1 - 1e-9) for score in returned[: len(best)]]
+    assert len(recalled) > 500 and sum(recalled) >= 0.9 * len(recalled), sum(recalled) / len(recalled)
+
+
+def test_a_crowd_of_equal_seeds_is_dealt_out_over_the_whole_list(spark):
+    _, found = search(spark, [prose(12)] * 400, range(0, 400, 4), segment=10)
+    assert {len(scores) for scores in found.values()} == {10}
+    claims = Counter(text for scores in found.values() for text in scores)
+    assert len(claims) == 300 and max(claims.values()) <= 4
+
+
+def test_every_id_lies_in_one_piece_and_sequences_are_full(spark, split_up, library):
+    texts = [*ODD_TEXTS, *sample_texts(), prose(30_000), " the" * 1_023, " the" * 2_048]
+    docs = with_decoys(documents(spark, texts), "row", "shard", "tokens", "ids")
+    pieces = records(pack_by_retrieval(docs, vocabulary_path(VOCABULARY), shard_postings=200))
     rebuilt, filled = defaultdict(list), Counter()
-    for piece in sorted(pieces, key=lambda piece: (piece["sequence_id"], piece["offset"])):
-        assert (piece["start"], piece["offset"]) == (len(rebuilt[piece["doc_id"]]), filled[piece["sequence_id"]])
-        assert (piece["ids_crc32"], piece["length"] * 4) == (crc32(piece["ids"]), len(piece["ids"]))
+    for piece in sorted(pieces, key=lambda piece: piece["start"]):
+        assert (piece["start"], piece["length"] * 4) == (len(rebuilt[piece["doc_id"]]), len(piece["ids"]))
         rebuilt[piece["doc_id"]] += np.frombuffer(piece["ids"], "<u4").tolist()
+    for piece in sorted(pieces, key=lambda piece: piece["offset"]):
+        assert piece["offset"] == filled[piece["sequence_id"]] and piece["length"] > 0
         filled[piece["sequence_id"]] += piece["length"]
     assert rebuilt == {at: [*library.encode(text or "").ids, 0] for at, text in enumerate(texts)}
     assert all(piece["doc_tokens"] == len(rebuilt[piece["doc_id"]]) for piece in pieces)
     assert max(filled.values()) == 1024 and sum(tokens < 1024 for tokens in filled.values()) <= 1
 
 
-def test_much_repeated_rows_are_all_packed_and_swamp_no_shard(spark, monkeypatch):
-    monkeypatch.setattr("holdfast.llm.packing._REPEATS_PER_RUN", 300)
-    rows = [(7, prose(5, 1))] * 1_001 + [(None, None)] * 900 + [(at, prose(5, at)) for at in range(10, 1_000)]
-    docs = frame(spark, "doc_id bigint, text string", rows)
-    firsts = records(pack_by_retrieval(docs, vocabulary_path(VOCABULARY), shard_bytes=100_000).where("start = 0"))
-    assert Counter(piece["doc_id"] for piece in firsts) == Counter(doc_id for doc_id, _ in rows)
-    assert max(Counter(piece["sequence_id"] // SEQUENCES_PER_SHARD for piece in firsts).values()) < 400
+def test_much_repeated_rows_are_all_packed(spark):
+    rows = [(7, prose(5, 1))] * 1_001 + [(None, None)] * 900 + [(at, prose(5, at)) for at in (-(2**63), 10, 2**63 - 1)]
+    pieces = records(packed_pieces(frame(spark, "doc_id bigint, text string", rows)))
+    assert Counter(piece["doc_id"] for piece in pieces if piece["start"] == 0) == Counter(doc_id for doc_id, _ in rows)
+    assert all(piece["ids_crc32"] == crc32(piece["ids"]) for piece in pieces)
 
 
 def test_related_documents_share_sequences(spark):
@@ -94,59 +130,10 @@ def test_related_documents_share_sequences(spark):
     assert sum(len(row["ids"]) != 256 * 4 for row in packed) <= 1
 
 
-def test_a_seed_finds_its_twin_in_any_shard(spark, library):
-    # Made-up twins share only short words, which have no say in the choice of a shard.
-    texts = [" ".join(f"{letter}{at // 2:03}" for letter in "abcdef") for at in range(120)]
-    pieces = records(pack_by_retrieval(documents(spark, texts), vocabulary_path(VOCABULARY), 128, shard_bytes=15_000))
-    rebuilt, windows = defaultdict(list), defaultdict(list)
-    for piece in sorted(pieces, key=lambda piece: (piece["sequence_id"], piece["offset"])):
-        rebuilt[piece["doc_id"]] += np.frombuffer(piece["ids"], "<u4").tolist()
-        windows[piece["sequence_id"]].append(piece["doc_id"])
-    assert rebuilt == {at: [*library.encode(text).ids, 0] for at, text in enumerate(texts)}
-    openings = [doc_ids[:2] for sequence, doc_ids in windows.items() if sequence % SEQUENCES_PER_SHARD == 0]
-    assert len(openings) == 5 and all(seed // 2 == neighbour // 2 for seed, neighbour in openings)
-
-
-def test_every_claim_is_the_best_unused_document_also_when_candidates_run_out(spark, batch_tokenizer, monkeypatch):
-    for name, value in {"_CANDIDATES_PER_PASS": 3, "_SEEDS_PER_PASS": 6, "_PLACEMENTS_PER_WRITE": 40}.items():
-        monkeypatch.setattr(f"holdfast.llm.retrieval.{name}", value)
-    draw, vocabulary, window = random.Random(0), invented_words(3_000), 3_000
-    texts = [" ".join(draw.choices(vocabulary, k=draw.randrange(600))) for _ in range(56)] + ["", prose(9)] * 4
-    docs = documents(spark, texts).selectExpr("doc_id", "text", "int(doc_id div 8) AS shard")
-    statistics = CorpusStatistics.of(docs)
-    weighting = statistics.inverse_frequencies, statistics.mean_words
-    tokenizer = PerWorker(spark, LibraryTokenizer, read_ranks(vocabulary_path(VOCABULARY)))
-    placements = CorpusIndex.of(docs, 8, tokenizer, PerWorker(spark, Bm25, *weighting)).placements(window)
-
-    whole = InvertedIndex(Words.of(pa.array(texts)), Bm25(*weighting))
-    tokens = [len(ids) + 1 for ids in batch_tokenizer.encode(pa.array(texts))]
-    unused, seeds, filled = set(range(len(texts))), {}, Counter()
-    for shard, place, chain, _ in placements.orderBy("turn").collect():
-        taken = 8 * shard + place
-        if chain in seeds:
-            scores = whole.scores(seeds[chain])
-            assert scores[taken] == pytest.approx(scores[list(unused)].max(), 1e-5)
-        unused.remove(taken)
-        if filled[chain] == 0 or filled[chain] + tokens[taken] >= window:
-            seeds[chain] = taken
-        filled[chain] = (filled[chain] + tokens[taken]) % window
-    assert not unused and len(seeds) == 8
-
-
-def test_chains_keep_their_full_windows_and_pool_the_rest(batch_tokenizer):
-    texts = [" the" * words for words in (2, 3, 5)]
-    shard = pa.table({"shard": [0] * 3, "doc_id": [1, 2, 3], "text": texts, "chain": [0, 0, 1], "turn": [0, 2, 1]})
-    pieces = pack_chains(shard, batch_tokenizer, 4, 0).select(["sequence_id", "offset", "doc_id", "start", "length"])
-    expected = [(0, 0, 1, 0, 3), (0, 3, 2, 0, 1), (1, 0, 3, 0, 4), (2, 0, 2, 1, 3), (2, 3, 3, 4, 1), (3, 0, 3, 5, 1)]
-    assert sorted(tuple(piece.values()) for piece in pieces.to_pylist()) == expected
-
-
-def test_copies_spread_over_shards_whatever_the_partitions(spark):
-    docs = documents(spark, [prose(50)] * 300 + [prose(50, seed) for seed in range(300)])
-    pieces = pack_by_retrieval(docs, vocabulary_path(VOCABULARY), shard_bytes=50_000).toArrow()
-    assert_same(pack_by_retrieval(docs.repartition(3), vocabulary_path(VOCABULARY), shard_bytes=50_000), pieces)
-    per_shard = Counter(row["sequence_id"] // SEQUENCES_PER_SHARD for row in records(pieces) if row["start"] == 0)
-    assert len(per_shard) >= 10 and max(per_shard.values()) < 90
+def test_the_result_depends_on_neither_partitions_nor_shards(spark):
+    docs = documents(spark, [prose(50)] * 300 + [prose(50, seed) for seed in range(300)] + [prose(900)])
+    pieces = pack_by_retrieval(docs, vocabulary_path(VOCABULARY)).toArrow()
+    assert_same(pack_by_retrieval(docs.repartition(3), vocabulary_path(VOCABULARY), shard_postings=500), pieces)
 
 
 def test_null_and_repeated_ids_and_no_rows(spark):
