@@ -15,13 +15,14 @@ from pyspark.sql.types import NumericType
 
 from holdfast.functions.columns import named
 from holdfast.llm.expressions import whole_text
-from holdfast.operators.ordering import OrderedRows, Span, total
+from holdfast.operators.ordering import OrderedRows, Span, highest, scan_small_groups, total
 from holdfast.operators.skew import lookup_join, salted_join
 from holdfast.session import written_out
 
-# Equal texts stay together while they weigh no more than this share of a shard.
-GROUP_SHARE = 0.01
+# To keep equal texts together, a cut may move by this share of a shard, or else by the largest text.
+SLACK = 0.01
 _MANY_COPIES = 500
+_IDENTITY = ["doc_id", "size", "text_crc32"]
 
 
 def kd_shards(
@@ -35,37 +36,40 @@ def kd_shards(
     dimension's width is its range, any other's its number of values, both relative to the root's.
 
     Nulls sort first, and ties are broken by the text's digest. Equal texts take the place of their
-    first copy and share a shard, unless they are so heavy that balance needs them apart. A null text
-    is empty. Rows with null or repeated ids each get a slot. A text is never cut, so one above the
-    target may leave a shard empty. No rows give no result.
+    first copy and share a shard, unless a cut falls so deep into them that the shards would not be
+    of nearly equal size. A null text is empty. Rows with null or repeated ids each get a slot, and
+    are parted like any other copies. A text is never cut, so one above the target may leave a shard
+    empty. No rows give no result.
     """
     if (target_bytes is None) == (shards is None) or not dimensions:
         raise ValueError("give some dimensions, and either target_bytes or shards")
     rows = written_out(docs.select(*_identity(), _digest(), _coordinates(docs, dimensions)))
-    root = rows.agg(*_extent(len(dimensions))).first()
+    root = rows.agg(*_extent(len(dimensions), F.col("size")), F.max("size").alias("largest")).first()
     corpus_bytes = root.node_bytes or 1
     leaves = shards or -(-corpus_bytes // target_bytes)
+    slack = max(SLACK * corpus_bytes / leaves, root.largest or 0)
 
-    members = written_out(_with_point(rows, GROUP_SHARE * corpus_bytes / leaves))
-    points = members.groupBy("point").agg(F.sum("size").alias("size"), F.min("coordinates").alias("coordinates"))
-    points = points.withColumns({"shard": F.lit(0), "leaves": F.lit(leaves)})
+    place = F.min(F.struct("doc_id", "coordinates")).coordinates.alias("coordinates")
+    points = rows.groupBy("digest").agg(F.max("size").alias("size"), F.count("*").alias("copies"), place)
+    points = points.withColumns({"first_copy": F.lit(0).cast("bigint"), "shard": F.lit(0), "leaves": F.lit(leaves)})
     for level in range((leaves - 1).bit_length()):
-        points = _split(written_out(points), root, nodes=2**level)
+        points = _split(written_out(points), root, slack, nodes=2**level)
 
-    leaf_of = points.select("point", "shard")
-    assigned = salted_join(members.drop("coordinates"), leaf_of, ["point"], hot_key_rows=_MANY_COPIES)
-    columns = ["doc_id", "size", "text_crc32"]
-    ordered = OrderedRows.of(assigned.select(*columns, "shard"), columns, by=["shard"])
+    ordered = OrderedRows.of(_with_shard(rows.drop("coordinates"), points), _IDENTITY, by=["shard"])
     return ordered.scan(slot=total(F.lit(1), Span.BEFORE)).rows
 
 
 def write_shards(docs: DataFrame, assignment: DataFrame, path: str) -> None:
     """Write each shard's documents as one new Parquet file under ``shard=N``, in the order of their slots."""
+
+    def numbered(rows: DataFrame, order: str) -> DataFrame:
+        return scan_small_groups(rows, [order], ["key"], copy=total(F.lit(1)))
+
     columns = [named(name) for name in docs.columns if name.lower() != "shard"]
     keyed = docs.select(F.struct(*_identity()).alias("key"), F.struct(*columns).alias("document"))
-    key = F.struct("doc_id", "size", "text_crc32").alias("key")
-    places = assignment.groupBy(key).agg(F.min("shard").alias("shard"))
-    ordered = keyed.join(places, "key").repartition("shard").sortWithinPartitions("shard", "key")
+    places = assignment.select(F.struct(*_IDENTITY).alias("key"), "shard")
+    placed = numbered(keyed, "key").join(numbered(places, "shard"), ["key", "copy"])
+    ordered = placed.repartition("shard").sortWithinPartitions("shard", "key")
     ordered.select("shard", "document.*").write.partitionBy("shard").parquet(path)
 
 
@@ -90,7 +94,7 @@ def _coordinates(docs: DataFrame, dimensions: Sequence[str]) -> Column:
     return F.array(*map(coordinate, dimensions)).alias("coordinates")
 
 
-def _extent(dimensions: int) -> list[Column]:
+def _extent(dimensions: int, weight: Column) -> list[Column]:
     """Aggregates of a node's weight and of its width in each dimension."""
 
     def width(coordinate: Column) -> Column:
@@ -99,34 +103,50 @@ def _extent(dimensions: int) -> list[Column]:
         return F.coalesce(F.max(number) - F.min(number), further_labels)
 
     widths = [width(F.col("coordinates")[axis]) for axis in range(dimensions)]
-    return [F.sum("size").alias("node_bytes"), F.array(*widths).alias("widths")]
+    return [F.sum(weight).alias("node_bytes"), F.array(*widths).alias("widths")]
 
 
-def _with_point(rows: DataFrame, heaviest_group: float) -> DataFrame:
-    """Name the indivisible ``point`` that each row belongs to, and move the row to its group's place."""
-    groups = rows.groupBy("digest").agg(
-        F.sum("size").alias("group_bytes"), F.min(F.struct("doc_id", "coordinates")).coordinates.alias("coordinates")
-    )
-    part = F.when(F.col("group_bytes") > heaviest_group, F.col("doc_id"))
-    members = salted_join(rows.drop("coordinates"), groups, ["digest"], hot_key_rows=_MANY_COPIES)
-    return members.withColumn("point", F.struct("digest", part.alias("part"))).drop("digest", "group_bytes")
+def _split(points: DataFrame, root: Row, slack: float, nodes: int) -> DataFrame:
+    """Move every point one level down. A node is its first ``shard`` and its number of ``leaves``.
 
-
-def _split(points: DataFrame, root: Row, nodes: int) -> DataFrame:
-    """Move every point one level down. A node is its first ``shard`` and its number of ``leaves``."""
+    A point is so many ``copies`` of one text. The one that holds a node's cut may become two.
+    """
+    size, copies, leaves = F.col("size"), F.col("copies"), F.col("leaves")
     relative = F.array(*[F.col("widths")[axis] / (width or 1.0) for axis, width in enumerate(root.widths)])
     widest = (F.array_position(relative, F.array_max(relative)) - 1).cast("int")
-    plans = points.groupBy("shard").agg(*_extent(len(root.widths))).select("shard", "node_bytes", widest.alias("axis"))
-    keyed = lookup_join(points, plans, ["shard"], nodes).withColumn("key", F.col("coordinates")[F.col("axis")])
-    weighed = OrderedRows.of(keyed, ["key", "point"], by=["shard"]).scan(before=total(F.col("size"), Span.BEFORE)).rows
+    extents = points.groupBy("shard").agg(*_extent(len(root.widths), size * copies))
+    keyed = lookup_join(points, extents.select("shard", "node_bytes", widest.alias("axis")), ["shard"], nodes)
+    ordered = OrderedRows.of(keyed.withColumn("key", F.col("coordinates")[F.col("axis")]), ["key", "digest"], ["shard"])
 
-    leaves = F.col("leaves")
     left_leaves = F.shiftright(leaves, 1)
-    goes_left = (F.col("before") + F.col("size") / 2) / F.col("node_bytes") <= left_leaves / leaves
-    return weighed.select(
-        "point",
-        "size",
-        "coordinates",
-        (F.col("shard") + F.when(goes_left, 0).otherwise(left_leaves)).alias("shard"),
-        F.when(goes_left, left_leaves).otherwise(leaves - left_leaves).alias("leaves"),
+    to_cut = F.col("node_bytes").cast("double") * left_leaves / leaves - F.col("before")
+    is_deep_inside = F.least(to_cut, size * copies - to_cut) > slack
+    all_or_none = F.when(size * copies / 2 <= to_cut, copies).otherwise(0)
+    goes_left = F.when(is_deep_inside, F.floor(to_cut / size + 0.5)).otherwise(all_or_none)
+    halves = F.array(
+        _half(F.col("shard"), left_leaves, F.col("first_copy"), goes_left),
+        _half(F.col("shard") + left_leaves, leaves - left_leaves, F.col("first_copy") + goes_left, copies - goes_left),
+    )
+    weighed = ordered.scan(before=total(size * copies, Span.BEFORE)).rows
+    return weighed.select("digest", "size", "coordinates", F.inline(halves)).where(copies > 0)
+
+
+def _half(*values: Column) -> Column:
+    return F.struct(*[value.alias(name) for name, value in zip(("shard", "leaves", "first_copy", "copies"), values)])
+
+
+def _with_shard(rows: DataFrame, points: DataFrame) -> DataFrame:
+    """Give each row its text's shard. The copies of a parted text are numbered and dealt out to its parts."""
+    parts = written_out(points.select("digest", F.col("first_copy").alias("copy"), "shard"))
+    homes = parts.groupBy("digest").agg(F.when(F.count("*") == 1, F.min("shard")).alias("shard"))
+    housed = written_out(salted_join(rows, homes, ["digest"], hot_key_rows=_MANY_COPIES))
+    whole, parted = housed.dropna(subset="shard").select(*_IDENTITY, "shard"), housed.where(F.col("shard").isNull())
+    if parted.isEmpty():
+        return whole
+    numbered = OrderedRows.of(parted.withColumn("tie", F.monotonically_increasing_id()), ["doc_id", "tie"], ["digest"])
+    line = numbered.scan(copy=total(F.lit(1), Span.BEFORE)).rows.unionByName(
+        parts.join(homes.where(F.col("shard").isNull()), "digest", "semi"), allowMissingColumns=True
     )
+    # A part has no size, so it stands just before its first copy. Later parts lie in later shards.
+    dealt = OrderedRows.of(line, ["copy", "size"], ["digest"]).scan(home=highest(F.col("shard"), Span.THROUGH)).rows
+    return whole.union(dealt.dropna(subset="size").select(*_IDENTITY, "home"))

@@ -7,9 +7,10 @@ from zlib import crc32
 import pyarrow.parquet as pq
 import pytest
 
-from holdfast.llm.sharding import kd_shards, write_shards
+from holdfast.llm.queries import metadata_shards
+from holdfast.llm.sharding import SLACK, kd_shards, write_shards
 from tests.llm.corpus import prose, with_decoys
-from tests.support import assert_same, frame, records
+from tests.support import assert_same, data_folder, frame, records
 
 SCHEMA = "doc_id bigint, text string, lang string, year double"
 
@@ -64,6 +65,55 @@ def test_balance_despite_a_hot_group_and_odd_rows(spark, split_up, tmp_path):
         assert pq.read_table(file)["doc_id"].to_pylist() == [row["doc_id"] for row in members]
 
 
+def plain_tree(groups: list[list[tuple]], first: int, leaves: int, scales: list[float], slack: float) -> list[tuple]:
+    """The shard of each row of (id, size, x, y), given as groups of equal texts that stand at their first copy."""
+    if leaves == 1 or not groups:
+        return [(row[0], first) for group in groups for row in group]
+    ranges = [max(g[0][axis] for g in groups) - min(g[0][axis] for g in groups) for axis in (2, 3)]
+    axis = 2 + (ranges[1] / scales[1] > ranges[0] / scales[0])
+    room, sides = sum(row[1] for group in groups for row in group) * (leaves // 2) / leaves, ([], [])
+    for group in sorted(groups, key=lambda group: group[0][axis]):
+        misses = {count: abs(room - count * group[0][1]) for count in range(len(group), -1, -1)}
+        count = min(len(group), 0, key=misses.get)
+        count = min(misses, key=misses.get) if misses[count] > slack else count
+        for side, part in zip(sides, (group[:count], group[count:])):
+            side += [part] * bool(part)
+        room -= len(group) * group[0][1]
+    left = plain_tree(sides[0], first, leaves // 2, scales, slack)
+    return left + plain_tree(sides[1], first + leaves // 2, leaves - leaves // 2, scales, slack)
+
+
+def test_the_tree_equals_a_plain_recursive_one(spark):
+    draw, groups = random.Random(1), defaultdict(list)
+    texts = [prose(3)] * 300 + [prose(draw.randint(1, 20), seed) for seed in range(1, 150)] * 2 + [None, prose(150)]
+    draw.shuffle(texts)
+    rows = [(at, text, draw.random(), draw.expovariate(0.01)) for at, text in enumerate(texts)]
+    for at, text, *place in rows:
+        groups[text].append((at, len(text or "") + 1, *(groups[text][0][2:] if groups[text] else place)))
+    sizes = [row[1] for group in groups.values() for row in group]
+    scales = [max(row[axis] for row in rows) - min(row[axis] for row in rows) for axis in (2, 3)]
+    expected = plain_tree(list(groups.values()), 0, 7, scales, max(SLACK * sum(sizes) / 7, max(sizes)))
+    placed = kd_shards(frame(spark, "doc_id bigint, text string, x double, y double", rows), ["x", "y"], shards=7)
+    assert_same(placed.select("doc_id", "shard"), expected)
+
+
+def test_a_much_repeated_row_is_spread_evenly_also_in_the_files(spark, tmp_path):
+    rows = [(7, "same", "en", 2000.0)] * 400 + [(at, f"{at}", "en", float(at)) for at in range(1_800, 2_200)]
+    docs = frame(spark, SCHEMA, rows)
+    write_shards(docs, kd_shards(docs, ["year"], shards=4), str(tmp_path / "shards"))
+    assert_same(spark.read.parquet(str(tmp_path / "shards")).groupBy("shard").count(), [(at, 200) for at in range(4)])
+
+
+def test_small_groups_of_copies_stay_whole(spark):
+    placed = records(metadata_shards(spark, data_folder("sf0.001")))
+    assert len({(row["text_crc32"], row["shard"]) for row in placed}) == len({row["text_crc32"] for row in placed})
+
+
+def test_a_very_long_text_is_not_cut(spark):
+    docs = frame(spark, SCHEMA, [(0, "a", "de", 1.0), (1, "b" * 5_000_000, "en", 2.0), (2, "c", "fr", 3.0)])
+    assert_same(kd_shards(docs, ["year"], shards=2).select("size", "shard"), [(2, 0), (5_000_001, 0), (2, 1)])
+
+
 def test_no_rows_and_unclear_targets(spark):
     assert kd_shards(frame(spark, SCHEMA, []), ["lang", "year"], shards=2).collect() == []
     with pytest.raises(ValueError, match="either"):
