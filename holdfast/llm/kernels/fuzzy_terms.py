@@ -26,8 +26,8 @@ def distinct_words(text: str) -> list[str]:
     return list(set(_WORD.findall(text.lower())))
 
 
-def best_ranks(words: Iterable[str], ranks: Mapping[str, int], how_many: int) -> list[int]:
-    return sorted(ranks[word] for word in words if word in ranks)[:how_many]
+def known_ranks(words: Iterable[str], ranks: Mapping[str, int]) -> list[int]:
+    return sorted(ranks[word] for word in words if word in ranks)
 
 
 @dataclass(eq=False)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.draws import random_bits
 from holdfast.llm.expressions import whole_text, with_fields
 from holdfast.llm.kernels.batches import PerWorker, per_row
-from holdfast.llm.kernels.fuzzy_terms import AbuseScorer, ContextWindow, TermAutomaton, best_ranks, distinct_words
+from holdfast.llm.kernels.fuzzy_terms import AbuseScorer, ContextWindow, TermAutomaton, distinct_words, known_ranks
 from holdfast.operators.skew import lookup_join
 from holdfast.session import written_out
 
@@ -74,17 +74,12 @@ class Lexicon:
 class LexiconLearner:
     """Learns which words explain the toxic labels, as a noisy-OR model fitted by expectation-maximisation.
 
-    The fit is bounded by its parameters. It uses the ``labelled_rows`` labels with the lowest
-    draws and considers the ``candidates`` words most typical of toxic texts, each text being
-    explained by its ``candidates_per_text`` best. It remembers the ``innocent_words`` commonest
-    look-alikes. Every word counts as if also seen in ``doubt`` clean texts, which drives out
-    those that merely keep company with real terms.
+    The one bound of the fit is ``labelled_rows``: it uses so many labels, those with the lowest
+    draws, and all words of their texts. Every word counts as if also seen in ``doubt`` clean texts,
+    which drives out those that merely keep company with real terms.
     """
 
     labelled_rows: int = 100_000
-    candidates: int = 50_000
-    candidates_per_text: int = 64
-    innocent_words: int = 200_000
     doubt: float = 2.0
     least_chance: float = 0.02
     iterations: int = 200
@@ -120,19 +115,19 @@ class LexiconLearner:
         return written_out(examples.groupBy("doc_id", "toxic").agg(richest.alias("words")))
 
     def _candidates(self, vocabulary: DataFrame, base_rate: float) -> pa.Table:
-        """Words of at least two toxic texts, by the lower Wilson bound on their toxic share."""
+        """Words of at least two toxic texts whose toxic share is above the base rate even by its Wilson bound."""
         toxic, texts = F.col("toxic"), F.col("texts")
         bound = (toxic + 2 - 2 * F.sqrt(toxic * (texts - toxic) / texts + 1)) / (texts + 4)
         likely = vocabulary.where((toxic >= 2) & (bound > base_rate))
-        return likely.orderBy(bound.desc(), "word").limit(self.candidates).toArrow()
+        return likely.toArrow().sort_by("word")
 
     def _suspects(self, examples: DataFrame, candidates: Sequence[str]) -> pa.ListArray:
         """For each toxic text, the ranks of the candidates that may explain it."""
         ranks = {word: rank for rank, word in enumerate(candidates)}
-        best = partial(best_ranks, ranks=ranks, how_many=self.candidates_per_text)
-        lists = examples.where(F.col("toxic") == 1).select(per_row(best, "array<int>", F.col("words"))).toArrow()
+        found = per_row(partial(known_ranks, ranks=ranks), "array<int>", F.col("words")).alias("ranks")
         # Sorting fixes the order of the sums, and so their last digits.
-        return pa.array(sorted(lists[0].to_pylist()), pa.list_(pa.int32()))
+        lists = examples.where(F.col("toxic") == 1).select("doc_id", found).toArrow().sort_by("doc_id")
+        return lists["ranks"].combine_chunks()
 
     def _explain(self, suspects: pa.ListArray, uses: np.ndarray, texts: int) -> np.ndarray:
         """Each candidate's chance. Toxic texts that no word explains are put down to a background rate."""
@@ -161,17 +156,13 @@ class LexiconLearner:
 
         # A look-alike that recurs in toxic texts alone is a spelling of its term, and inherits its chance.
         recurring = look_alikes.where(~is_innocent & (F.col("texts") >= 2))
-        for variant in _commonest(recurring, self.candidates).collect():
+        for variant in recurring.collect():
             inherited = max(terms[term] for term, _ in variant.matches) * variant.texts / (variant.texts + self.doubt)
             own, *misspelled = chances.get(variant.word, [0.0])
             chances[variant.word] = max(own, inherited), *misspelled
-        innocent = _commonest(strangers.where(is_innocent), self.innocent_words).select("word").toArrow()
+        innocent = strangers.where(is_innocent).select("word").toArrow()
         return Lexicon(chances, frozenset(innocent["word"].to_pylist()))
 
 
 def _by_edits(term: str, chance: float, trust: Mapping[tuple[str, int], float]) -> tuple[float, ...]:
     return tuple(chance * trust.get((term, edits), TRUST_PER_EDIT**edits) for edits in range(allowed_edits(term) + 1))
-
-
-def _commonest(words: DataFrame, how_many: int) -> DataFrame:
-    return words.orderBy(F.desc("texts"), "word").limit(how_many)

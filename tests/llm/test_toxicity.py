@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import random
 from collections import Counter
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -51,6 +53,49 @@ def test_misspelled_abuse_is_caught_and_quotation_is_not(spark):
     assert_same(LEXICON.filter(docs), docs.where(F.col("doc_id") >= len(abusive)))
 
 
+def plain_score(words: list[str], terms: dict[str, float], innocent: set[str]) -> float:
+    """The score of words with single spaces between them, where a quoted word stands in quotes of its own."""
+    bare, worst = [word.strip('"') for word in words], dict.fromkeys(terms, 0.0)
+
+    def distance(place: int, cue: str) -> int:
+        return min([7, *[abs(at - place) for at, word in enumerate(bare) if word == cue]])
+
+    for place, word in enumerate(bare):
+        edits = {term: edit_distance(word, term) for term in terms if word not in innocent}
+        readings = [(not n, terms[term] * 0.7**n, term) for term, n in edits.items() if n <= min(2, len(term) // 4)]
+        for _, chance, term in sorted(readings)[-1:]:
+            if word == words[place] and distance(place, "you") < distance(place, "said"):
+                chance = 1 - (1 - chance) ** 2
+            else:
+                chance *= 0.15 ** ((7 - distance(place, "said")) / 6) * (1 if word == words[place] else 0.2)
+            worst[term] = max(worst[term], chance)
+    return 1 - math.prod(1 - chance for chance in worst.values())
+
+
+def test_scores_equal_a_plain_version(spark):
+    draw, terms = random.Random(0), {"zog": 0.4, "zorgle": 0.9, "zorgles": 0.5, "blarghful": 0.6}
+    vocabulary = [*terms, "zag", "zorgl", "zirgle", "zorglez", "blargful", "blorgfull", "said", "you", *["and"] * 20]
+    texts = [[draw.choice(["{}", "{}", '"{}"']).format(w) for w in draw.choices(vocabulary, k=n % 30)] for n in range(300)]
+    scored = Lexicon.of(terms, frozenset({"zirgle"})).score(documents(spark, map(" ".join, texts)))
+    assert_same(scored.select("doc_id", "score"), enumerate(plain_score(words, terms, {"zirgle"}) for words in texts))
+
+
+def test_the_learner_equals_plain_expectation_maximisation_over_every_candidate(spark):
+    draw, terms = random.Random(0), [f"{letter * 3}{other * 3}" for letter in "abcdefghij" for other in "klmnopqrst"]
+    toxic = [set(draw.sample(terms, draw.choice([1, 2, 90]))) for _ in range(40)]
+    clean = [{"fine", draw.choice(terms[:3])} for _ in range(400)]
+    uses = Counter(word for words in toxic + clean for word in words)
+    chances, background = {term: uses[term] / (uses[term] + 2) / 2 for term in terms[3:]}, 40 / 440 / 2
+    for _ in range(5):
+        blames = [1 / (1 - (1 - background) * math.prod(1 - chances.get(w, 0) for w in words)) for words in toxic]
+        blamed = {term: sum(blame for blame, words in zip(blames, toxic) if term in words) for term in chances}
+        chances = {term: chance * blamed[term] / (uses[term] + 2) for term, chance in chances.items()}
+        background *= sum(blames) / 442
+    labels = frame(spark, LABELS, [(at, int(at < 40)) for at in range(440)])
+    learned = LexiconLearner(least_chance=0, iterations=5).fit(documents(spark, map(" ".join, toxic + clean)), labels)
+    assert {term: by_edits[0] for term, by_edits in learned.chances.items()} == pytest.approx(chances)
+
+
 def test_learning_keeps_real_terms_and_not_their_company(spark):
     draw, common, terms = random.Random(0), invented_words(200), ["zorgle", "wuzzy", "quux"]
     clean = [" ".join(draw.choices([*common, "fuzzy"], k=30)) for _ in range(200)]
