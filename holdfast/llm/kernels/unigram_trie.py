@@ -6,6 +6,7 @@ import math
 import re
 from array import array
 from collections.abc import Mapping
+from itertools import batched
 
 import numpy as np
 
@@ -13,6 +14,8 @@ SPACE_MARK = "▁"
 
 _PRE_TOKEN = re.compile(f"{SPACE_MARK}*+[^{SPACE_MARK}\n]++|{SPACE_MARK}++|\n")
 _CODE_POINT_BITS = 21
+_DEPTH = 128
+_PRE_TOKENS_AT_ONCE = 1_024
 
 
 class ForwardTrie(dict):
@@ -20,13 +23,15 @@ class ForwardTrie(dict):
 
     A node holds the score and the token count of the best segmentation of the prefix that leads
     to it. They depend on nothing after it, so a new pre-token pays only for its new nodes.
-    Between two texts, a trie of over ``most_nodes`` starts afresh, which changes no result.
+    Beyond a fixed depth a pre-token keeps only the last few of them, and a trie of over
+    ``most_nodes`` starts afresh every so many pre-tokens. Neither changes a result.
     """
 
     def __init__(self, scores: Mapping[str, float], unknown_score: float, most_nodes: int):
         self._unknown_score, self._most_nodes = unknown_score, most_nodes
         # Every ending of a piece is listed, so that the search for pieces stops at the first miss.
         self._endings = {piece[start:]: -math.inf for piece in scores for start in range(1, len(piece))} | dict(scores)
+        self._longest_piece = max(map(len, scores), default=1)
         self._reset()
 
     @property
@@ -35,23 +40,41 @@ class ForwardTrie(dict):
 
     def count(self, text: str) -> tuple[int, int, float]:
         """A text's pre-tokens, tokens and log probability."""
-        if self.nodes > self._most_nodes:
-            self._reset()
         pre_tokens = _PRE_TOKEN.findall(SPACE_MARK + text.replace(" ", SPACE_MARK)) if text else []
-        terminals = np.fromiter(map(self.__getitem__, pre_tokens), np.int64, len(pre_tokens))
-        tokens = np.frombuffer(self._tokens, np.int64)[terminals].sum()
-        return len(pre_tokens), int(tokens), float(np.frombuffer(self._scores)[terminals].sum())
+        tokens, log_probability = 0, 0.0
+        for part in batched(pre_tokens, _PRE_TOKENS_AT_ONCE):
+            if self.nodes > self._most_nodes:
+                self._reset()
+            terminals = np.fromiter(map(self.__getitem__, part), np.int64, len(part))
+            tokens += int(np.frombuffer(self._tokens, np.int64)[terminals].sum())
+            log_probability += float(np.frombuffer(self._scores)[terminals].sum())
+        return len(pre_tokens), tokens, log_probability
 
     def __missing__(self, pre_token: str) -> int:
         children, node, path = self._children, 0, [0]
-        for code_point in map(ord, pre_token):
+        for code_point in map(ord, pre_token[:_DEPTH]):
             edge = node << _CODE_POINT_BITS | code_point
             node = children.get(edge)
             if node is None:
                 node = children[edge] = self._add_node(pre_token, path)
             path.append(node)
-        self[pre_token] = node
-        return node
+        return self._roll_on(pre_token, path) if len(pre_token) > _DEPTH else self.setdefault(pre_token, node)
+
+    def _roll_on(self, pre_token: str, path: list[int]) -> int:
+        """Score the tail of a long pre-token in a window that slides along it, and keep just its terminal."""
+        base = self.nodes
+        for done in range(_DEPTH, len(pre_token), _DEPTH):
+            path = self._keep_only(path[-self._longest_piece :], base)
+            window = pre_token[done + 1 - len(path) : done + _DEPTH]
+            while len(path) <= len(window):
+                path.append(self._add_node(window, path))
+        return self._keep_only(path[-1:], base)[0]
+
+    def _keep_only(self, nodes: list[int], base: int) -> list[int]:
+        """Put copies of some nodes in the place of all nodes from ``base`` on."""
+        for values in (self._scores, self._tokens):
+            values[base:] = array(values.typecode, [values[node] for node in nodes])
+        return list(range(base, self.nodes))
 
     def _add_node(self, pre_token: str, path: list[int]) -> int:
         """Score the prefix one character beyond ``path`` from the scores of its ancestors."""

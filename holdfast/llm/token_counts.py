@@ -39,7 +39,7 @@ def with_token_counts(docs: DataFrame, scores: Mapping[str, float], trie_nodes:
     A pre-token is a word with the spaces before it, or a line feed; a text starts with an implied
     space. A character that is no piece costs one token per UTF-8 byte. Of equally likely
     segmentations the one with the longest last piece wins. Null and empty texts get zeros.
-    ``trie_nodes`` bounds a worker's memory and does not affect the result.
+    ``trie_nodes`` bounds a worker's trie, however long a text or a word is, and does not affect the result.
     """
     unknown_score = min(scores.values(), default=0.0) - UNKNOWN_PENALTY
     trie = PerWorker(docs.sparkSession, ForwardTrie, dict(scores), unknown_score, trie_nodes)

@@ -8,7 +8,7 @@ from tokenizers import Tokenizer, models
 from holdfast.llm.kernels.unigram_trie import SPACE_MARK, ForwardTrie
 from holdfast.llm.tables import vocabulary_path
 from holdfast.llm.token_counts import read_piece_scores, token_totals, with_token_counts
-from tests.llm.corpus import ODD_TEXTS, documents, sample_texts, with_decoys
+from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_texts, with_decoys
 from tests.support import assert_same
 
 SCORES = {"▁": -2.0, "a": -3.0, "b": -3.0, "▁a": -4.0, "ab": -2.5, "▁abb": -9.0}
@@ -30,13 +30,25 @@ def test_a_shared_prefix_is_scored_once():
     assert trie.nodes == len({"", "▁", "▁a", "▁ab", "▁aba", "▁abab", "▁abb"})
 
 
+def test_a_very_long_word_is_counted_exactly_in_a_few_nodes():
+    trie = ForwardTrie(SCORES, -19.0, most_nodes=1_000)
+    assert trie.count("abé" * 100_000) == (1, 1 + 3 * 100_000, -2.0 - 21.5 * 100_000)
+    assert trie.nodes < 200
+
+
+def test_a_long_text_of_distinct_words_does_not_outgrow_the_trie():
+    trie = ForwardTrie(SCORES, -19.0, most_nodes=1_000)
+    assert trie.count(prose(30_000))[:2] == ForwardTrie(SCORES, -19.0, most_nodes=10**6).count(prose(30_000))[:2]
+    assert trie.nodes < 10_000
+
+
 @pytest.mark.parametrize("trie_nodes", [50, 1_000_000])
 def test_counts_equal_those_of_an_independent_unigram_model(spark, trie_nodes):
     scores = read_piece_scores(vocabulary_path("piece_bpe_32k.model"))
     assert math.fsum(map(math.exp, scores.values())) == pytest.approx(1)
     fallback = [(f"<0x{byte:02X}>", min(scores.values())) for byte in range(256)]
     library = Tokenizer(models.Unigram([("<unk>", min(scores.values())), *fallback, *scores.items()], 0, True))
-    texts = ODD_TEXTS + sample_texts()[:40]
+    texts = [*ODD_TEXTS, *sample_texts()[:40], "".join(sample_texts()[0].split()) * 9]
     marked = [SPACE_MARK + text.replace(" ", SPACE_MARK) if text else "" for text in texts]
     counted = with_token_counts(documents(spark, texts).coalesce(2), scores, trie_nodes)
     assert_same(counted.select("doc_id", "n_tokens"), enumerate(len(library.encode(text)) for text in marked))
