@@ -37,9 +37,9 @@ def outcome_tallies() -> list[Column]:
     return [F.count_if(is_success()).alias("successes"), F.count("error_type").alias("errors")]
 
 
-def bucket_tallies() -> list[Column]:
-    """Cumulative counts of the timed requests at or below each bound."""
-    latency = timed_latency()
+def bucket_tallies(latency: Column | None = None) -> list[Column]:
+    """Cumulative counts of the finite latencies at or below each bound, by default those of the successes."""
+    latency = timed_latency() if latency is None else finite(latency)
     return [F.count_if(latency <= bound).alias(name) for name, bound in zip(BUCKETS, LATENCY_BOUNDS)]
 
 

@@ -23,6 +23,7 @@ from holdfast.functions.json_values import (
 BATCH_ENDPOINT = "/predict"
 SINGLE_ENDPOINT = "/survey/submit"
 BASELINE_ENDPOINT = "/monitoring/baseline"
+ENDPOINTS = (BATCH_ENDPOINT, SINGLE_ENDPOINT, BASELINE_ENDPOINT)
 
 
 def batch_requests(payloads: DataFrame) -> DataFrame:
@@ -44,10 +45,10 @@ def batch_records(requests: DataFrame, features: Sequence[str], all_numbers: boo
 
     A request without records keeps one row with a null ``position``. If it is malformed, that
     row has a null ``instance_count`` and the ``bad_body``, so one pass accounts for all bodies.
-    With ``all_numbers``, the map ``numbers`` has every numeric field but the label, whatever its name.
+    With ``all_numbers``, the map ``numbers`` has every numeric field but a label that is no feature.
     """
-    record = F.col("record")
-    numbers = F.map_filter(record_numbers(record), lambda key, _: ~key.eqNullSafe(F.col("label_key")))
+    record, label_key = F.col("record"), F.col("label_key")
+    numbers = F.map_filter(record_numbers(record), lambda key, _: key.isin(*features) | ~key.eqNullSafe(label_key))
     described = requests.select(
         "payload_id",
         "ts",
@@ -61,7 +62,7 @@ def batch_records(requests: DataFrame, features: Sequence[str], all_numbers: boo
         "position",
         "ts",
         *[record_number(record, name).alias(name) for name in features],
-        record_number(record, F.col("label_key")).alias("true_label"),
+        record_number(record, label_key).alias("true_label"),
         "instance_count",
         "bad_body",
         *([numbers.alias("numbers")] if all_numbers else []),

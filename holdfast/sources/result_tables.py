@@ -1,117 +1,167 @@
-"""Parquet tables that batches and backfills can write to again without doubling anything."""
+"""Plain partitioned Parquet tables that batches and backfills can write to again without doubling anything."""
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from holdfast.functions.times import DAY, floor_to
+from holdfast.functions.times import DAY, floor_to, shifted
 from holdfast.session import checkpointed, small_frame
 from holdfast.sources import files
 
-_WHOLE, _CHANGES = "whole", "changes"
 
+@dataclass(frozen=True)
+class ParquetTable:
+    """A folder with a partition per number in the column ``partitioned_by``. It is empty until it is written."""
+
+    spark: SparkSession
+    path: str
+    schema: str
+    partitioned_by: ClassVar[str]
+
+    def scan(self) -> DataFrame:
+        """All rows with their partition's number. Spark opens only the partitions that a filter on it leaves."""
+        schema = f"{self.schema}, {self.partitioned_by} bigint"
+        if not files.exists(self.spark, self.path):
+            return small_frame(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(self.path)
+
+    def _declared(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*[F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.schema)])
+
+
+class Journal(ParquetTable):
+    """What a stream has put out, for others to follow. Rows are only added, under the ``batch_id`` that gave them."""
+
+    partitioned_by = "batch_id"
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Add a batch, all or nothing, unless it is there already."""
+        folder = f"{self.path}/batch_id={batch_id}"
+        if not files.exists(self.spark, folder):
+            with files.publishing(self.spark, folder) as draft:
+                self._declared(rows).hint("rebalance").write.parquet(draft)
+
+    def read(self) -> DataFrame:
+        return self.scan()
+
+    def follow(self) -> DataFrame:
+        """The rows as a stream, from the first batch on."""
+        files.make_folder(self.spark, self.path)
+        return self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True).parquet(self.path)
+
+
+class ResultTable(ParquetTable, ABC):
+    """Current results, which are rewritten a partition at a time."""
+
+    @abstractmethod
+    def partition(self) -> Column:
+        """The number of the partition that a row belongs to. The data's size does not bound how many there are."""
+
+    def partitions_of(self, rows: DataFrame) -> list[int]:
+        return sorted(number for (number,) in rows.select(self.partition()).distinct().collect())
+
+    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
+        is_wanted = F.lit(True) if partitions is None else F.col(self.partitioned_by).isin(list(partitions))
+        return self.read_where(is_wanted)
 
-def period_of(time: str, length: timedelta) -> Column:
-    """The period that a row belongs to, named by the epoch second at which it starts."""
-    return F.unix_seconds(floor_to(F.col(time), length))
+    def read_where(self, condition: Column) -> DataFrame:
+        return self.scan().where(condition).drop(self.partitioned_by)
 
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of the partitions that they fall into."""
+        name = self.partitioned_by
+        writer = self._declared(rows).withColumn(name, self.partition()).hint("rebalance", name).write
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(name).parquet(self.path)
+
+    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int | None) -> None:
+        """Replace the partitions that ``changes`` fall into by what ``combine`` makes of their rows.
+
+        The new content is set aside first. A micro-batch that is handed over again finds it there
+        and only writes it once more, so it counts once wherever the first attempt stopped.
+        """
+
+        def content() -> DataFrame:
+            is_new = not files.child_names(self.spark, self.path)
+            return self._declared(combine(self.read([] if is_new else self.partitions_of(changes))))
+
+        if batch_id is None:
+            self.replace(checkpointed(content()))
+            return
+        staged = f"{self.path}/_staged"
+        if not files.exists(self.spark, f"{staged}/rows/_batch-{batch_id}"):
+            content().write.parquet(f"{staged}/rows", mode="overwrite")
+            files.write_bytes(self.spark, f"{staged}/rows/_batch-{batch_id}", b"")
+        self.replace(self.spark.read.schema(self.schema).parquet(f"{staged}/rows"))
 
-def periods_in(rows: DataFrame, time: str, length: timedelta) -> list[int]:
-    """The periods that have rows. The calendar bounds their number, not the data."""
-    return sorted(start for (start,) in rows.select(period_of(time, length)).distinct().collect())
+    def upsert(self, rows: DataFrame, keys: Sequence[str], batch_id: int | None = None) -> None:
+        """Replace the stored rows that have the same ``keys``, which decide the partition, and keep the rest."""
+        self.merge(rows, lambda stored: stored.join(rows, list(keys), "anti").unionByName(self._declared(rows)), batch_id)
+
+    def add(self, increments: DataFrame, keys: Sequence[str], batch_id: int) -> None:
+        """Add tallies to the stored ones of the same ``keys``. Tallies that are not given count as 0."""
+
+        def summed(stored: DataFrame) -> DataFrame:
+            sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in stored.columns if name not in keys]
+            return stored.unionByName(increments, allowMissingColumns=True).groupBy(*keys).agg(*sums)
+
+        self.merge(increments, summed, batch_id)
 
 
 @dataclass(frozen=True)
-class PeriodTable:
-    """A time series that is partitioned by the period of its ``time``, and rewritten one period at a time."""
+class PeriodTable(ResultTable):
+    """A time series with a partition per ``period`` of its ``time``, numbered by the epoch second of its start."""
 
-    spark: SparkSession
-    path: str
-    schema: str
+    partitioned_by = "period"
     time: str = "ts"
     period: timedelta = DAY
 
-    def periods(self) -> list[int]:
-        return sorted(int(name.removeprefix("period=")) for name in files.child_names(self.spark, self.path))
+    def partition(self) -> Column:
+        return self.period_of(F.col(self.time))
 
-    def read(self, periods: Collection[int] | None = None) -> DataFrame:
-        paths = [f"{self.path}/period={start}" for start in self.periods() if periods is None or start in periods]
-        if not paths:
-            return small_frame(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+    def period_of(self, moment: Column) -> Column:
+        return F.unix_seconds(floor_to(moment, self.period))
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the periods that they fall into."""
-        writer = rows.withColumn("period", period_of(self.time, self.period)).hint("rebalance", "period").write
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("period").parquet(self.path)
+    def periods_between(self, rows: DataFrame, first: Column, last: Column) -> list[int]:
+        """The periods that any row's stretch of time touches. A stretch that ends before it starts touches none."""
+        touched = F.sequence(self.period_of(first), self.period_of(last), F.lit(self._seconds))
+        return sorted(start for (start,) in rows.where(first <= last).select(F.explode(touched)).distinct().collect())
+
+    def periods_reached(self, rows: DataFrame, reach: timedelta) -> list[int]:
+        """The periods from each row's ``ts`` to ``reach`` later."""
+        return self.periods_between(rows, F.col("ts"), shifted(F.col("ts"), reach))
+
+    def read_leading_to(self, periods: Collection[int], reach: timedelta) -> DataFrame:
+        """The rows of some periods, and of those within ``reach`` before them."""
+        back = range(0, int(reach.total_seconds()) + self._seconds, self._seconds)
+        return self.read({start - seconds for start in periods for seconds in back})
+
+    def read_span(self, first: int, last: int | None = None) -> DataFrame:
+        """The rows from one epoch second through another, or else through the end."""
+        period, second = F.col("period"), F.unix_seconds(self.time)
+        is_wanted = (period > first - self._seconds) & (second >= first)
+        return self.read_where(is_wanted if last is None else is_wanted & (period <= last) & (second <= last))
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Replace the stored rows that have the same ``keys``, which include the time, and keep the rest."""
-        if self.periods():
-            rows = checkpointed(rows)
-            kept = self.read(periods_in(rows, self.time, self.period)).join(rows, list(keys), "left_anti")
-            rows = checkpointed(rows.unionByName(kept))
-        self.replace(rows)
+    @property
+    def _seconds(self) -> int:
+        return int(self.period.total_seconds())
 
 
 @dataclass(frozen=True)
-class KeyedTable:
-    """The current row of every key, kept by consecutive micro-batches.
+class BucketTable(ResultTable):
+    """Rows dealt to ``buckets`` in runs of consecutive values of ``key``, so that recent ids lie in few of them."""
 
-    A batch publishes a folder with only the rows that it changes, and reading takes each key's
-    newest row. After ``most_parts`` such folders the whole table is written again, which bounds
-    what a read has to merge. A batch that is handed over again finds its folder and adds nothing.
-    """
+    partitioned_by = "bucket"
+    key: Column
+    run_length: int = 1
+    buckets: int = 1
 
-    spark: SparkSession
-    path: str
-    schema: str
-    keys: Sequence[str]
-    most_parts: int = 8
-
-    def read(self, before_batch: int | None = None) -> DataFrame:
-        parts = self._parts(before_batch)
-        if not parts:
-            return small_frame(self.spark, [], self.schema)
-        rows = self.spark.read.schema(self.schema).parquet(*parts)
-        if len(parts) == 1:
-            return rows
-        newest = F.max_by(F.struct(*rows.columns), "_metadata.file_path")
-        return rows.groupBy(*self.keys).agg(newest.alias("row")).select("row.*")
-
-    def replace(self, rows: DataFrame, batch_id: int) -> None:
-        """Make ``rows`` the whole table."""
-        self._publish(rows, batch_id, _WHOLE)
-
-    def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Store one row for each of some keys."""
-        if len(self._parts(batch_id)) < self.most_parts:
-            self._publish(rows, batch_id, _CHANGES)
-        else:
-            self.replace(rows.unionByName(self.read(batch_id).join(rows, list(self.keys), "left_anti")), batch_id)
-
-    def add(self, increments: DataFrame, batch_id: int) -> None:
-        """Add a batch's tallies, one row per key, to the stored ones."""
-        if self._parts(batch_id):
-            stored = self.read(batch_id).join(increments, list(self.keys), "left_semi")
-            sums = [F.sum(name).alias(name) for name in increments.columns if name not in self.keys]
-            increments = increments.unionByName(stored).groupBy(*self.keys).agg(*sums)
-        self.upsert(increments, batch_id)
-
-    def _parts(self, before_batch: int | None) -> list[str]:
-        """The folders from the last whole copy on. Their names sort by batch."""
-        names = files.child_names(self.spark, self.path)
-        names = [name for name in names if before_batch is None or int(name.partition("-")[0]) < before_batch]
-        start = max((index for index, name in enumerate(names) if name.endswith(_WHOLE)), default=0)
-        return [f"{self.path}/{name}" for name in names[start:]]
-
-    def _publish(self, rows: DataFrame, batch_id: int, kind: str) -> None:
-        folder = f"{self.path}/{batch_id:012}-{kind}"
-        if not files.exists(self.spark, folder):
-            with files.publishing(self.spark, folder) as draft:
-                rows.write.parquet(draft)
+    def partition(self) -> Column:
+        return F.pmod(F.floor(self.key / self.run_length), F.lit(self.buckets))

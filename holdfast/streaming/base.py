@@ -3,21 +3,17 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
 from contextlib import ExitStack
-from dataclasses import dataclass
 from datetime import timedelta
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from holdfast.functions.times import DAY
 from holdfast.session import checkpointed, moved_to, session_setting
 from holdfast.sources import files
-from holdfast.sources.batch_log import BatchLog, Ranges
-from holdfast.sources.result_tables import KeyedTable, PeriodTable
+from holdfast.sources.result_tables import Journal, PeriodTable
 
 _ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _ON_DISK_STATE = {
@@ -27,49 +23,77 @@ _ON_DISK_STATE = {
 }
 
 
+def once_each(stream: DataFrame, key: str, *columns: str) -> DataFrame:
+    """The first delivery of each row of a log whose rows may come again, and arbitrarily late.
+
+    A watermark would drop late rows, so every id is kept. The ids lie in Spark's RocksDB store,
+    on disk rather than on the heap, and a batch looks up only its own.
+    """
+    return stream.select(key, *columns).dropDuplicates([key])
+
+
 class StreamJob(ABC):
     """A stream that keeps tables in ``folder`` up to date and resumes from its progress there.
 
     Spark hands a failed micro-batch over again under the same id, and every write is keyed by
-    that id, so a restart neither loses nor doubles a row. Tables are partitioned by ``period``.
+    that id, so a restart neither loses nor doubles a row. A batch rewrites the partitions that it
+    touches, so the ``period`` of the tables should be short if their rows are many.
+
+    Every state partition commits files with every batch, and adaptive execution cannot merge
+    them. Their number therefore follows the cores rather than the session's shuffle setting.
+    It is fixed at the first start, so set ``state_partitions`` if the cluster is going to grow.
     """
 
     output_mode: ClassVar[str] = "append"
+    state_partitions: int | None = None
 
     def __init__(self, spark: SparkSession, folder: str, period: timedelta = DAY) -> None:
         self.spark, self.folder, self.period = spark, folder, period
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run at the given interval, such as ``"15 seconds"``, or else until the input is used up."""
         self._claim_folder()
-        writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self.handle)
+        settings = _ON_DISK_STATE | {
+            "spark.sql.shuffle.partitions": str(self.state_partitions or self.spark.sparkContext.defaultParallelism),
+            # Timers need batches without input, but with these a run would never find its input used up.
+            "spark.sql.streaming.noDataMicroBatches.enabled": "true" if every else "false",
+        }
+        writer = self.prepare(*streams).writeStream.outputMode(self.output_mode).foreachBatch(self.handle)
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return writer.option("checkpointLocation", f"{self.folder}/progress").trigger(**trigger).start()
+        with ExitStack() as held:
+            for key, value in settings.items():
+                held.enter_context(session_setting(streams[0].sparkSession, key, value))
+            return writer.option("checkpointLocation", f"{self.folder}/progress").trigger(**trigger).start()
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
+    def catch_up(self, *streams: DataFrame) -> DataFrame:
         """Work off whatever has arrived and return the result."""
-        self.start(stream).awaitTermination()
+        self.start(*streams).awaitTermination()
         return self.result()
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """The streaming transformation whose output ``handle`` receives."""
-        return stream
+    def handle(self, rows: DataFrame, batch_id: int) -> None:
+        # Spark commits its state only if the batch is computed, even one that is stored already. The
+        # stream's own session is tied to the state's partitions and has no adaptive execution.
+        fresh = moved_to(self.spark, checkpointed(rows))
+        if not fresh.isEmpty():
+            self.update(fresh, batch_id)
+
+    @abstractmethod
+    def prepare(self, *streams: DataFrame) -> DataFrame:
+        """The streaming transformation whose output ``update`` receives."""
 
     @abstractmethod
-    def handle(self, rows: DataFrame, batch_id: int) -> None: ...
+    def update(self, rows: DataFrame, batch_id: int) -> None:
+        """Bring the tables up to date with a micro-batch of at least one row."""
 
     @abstractmethod
     def result(self) -> DataFrame: ...
 
-    def batch_log(self, name: str, schema: str, key: str | None = None, output_only: bool = False) -> BatchLog:
-        return BatchLog(self.spark, f"{self.folder}/{name}", schema, self.period, key, output_only)
+    def journal(self, name: str, schema: str) -> Journal:
+        return Journal(self.spark, f"{self.folder}/{name}", schema)
 
-    def period_table(self, name: str, schema: str, time: str) -> PeriodTable:
+    def period_table(self, name: str, schema: str, time: str = "ts") -> PeriodTable:
         return PeriodTable(self.spark, f"{self.folder}/{name}", schema, time, self.period)
 
-    def keyed_table(self, name: str, schema: str, keys: Sequence[str]) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys)
-
     def _claim_folder(self) -> None:
         """Another job's progress, or tables cut into other periods, would silently skip or double rows."""
         path, claim = f"{self.folder}/job.json", {"job": type(self).__name__, "period": str(self.period)}
@@ -79,52 +103,18 @@ class StreamJob(ABC):
             raise ValueError(f"{self.folder} belongs to {owner}, not to {claim}")
 
 
-class StatefulJob(StreamJob):
-    """A job whose ``prepare`` keeps state in Spark's own store.
+class SnapshotJob(StreamJob):
+    """An aggregation that lives in Spark's state store. Each batch writes all its rows as the table ``current``."""
 
-    Every state partition commits files with every batch, and adaptive execution cannot merge
-    them. Their number therefore follows the cores rather than the session's shuffle setting.
-    It is fixed at the first start, so set ``state_partitions`` if the cluster is going to grow.
-    """
-
-    state_partitions: int | None = None
-
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        partitions = self.state_partitions or self.spark.sparkContext.defaultParallelism
-        with ExitStack() as held:
-            for key, value in {**_ON_DISK_STATE, "spark.sql.shuffle.partitions": str(partitions)}.items():
-                held.enter_context(session_setting(stream.sparkSession, key, value))
-            return super().start(stream, every)
-
-
-@dataclass(frozen=True)
-class MicroBatch:
-    """Rows that no earlier batch brought, at least one, and the stretches of time that hold their ``ts``."""
-
-    rows: DataFrame
-    id: int
-    times: Ranges
-
-
-class ExactlyOnceJob(StatefulJob):
-    """A job over a log whose rows may come again, and arbitrarily late.
-
-    A watermark would drop late rows, so every id is kept. The ids lie in Spark's RocksDB store,
-    on disk rather than on the heap, and a batch looks up only its own.
-    """
-
-    key: ClassVar[str]
-    columns: tuple[str, ...]
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select(self.key, "ts", *self.columns).dropDuplicates([self.key])
+    output_mode = "complete"
+    schema: ClassVar[str]
 
     def handle(self, rows: DataFrame, batch_id: int) -> None:
-        # The stream's own session is tied to the state's partitions and has no adaptive execution.
-        fresh = moved_to(self.spark, checkpointed(rows))
-        times = Ranges.covering(fresh, F.unix_seconds("ts"))
-        if times.spans:
-            self.update(MicroBatch(fresh, batch_id, times))
+        self.update(rows, batch_id)
 
-    @abstractmethod
-    def update(self, batch: MicroBatch) -> None: ...
+    def update(self, rows: DataFrame, batch_id: int) -> None:
+        rows.write.parquet(f"{self.folder}/current", mode="overwrite")
+
+    def result(self) -> DataFrame:
+        files.make_folder(self.spark, f"{self.folder}/current")
+        return self.spark.read.schema(self.schema).parquet(f"{self.folder}/current")

@@ -2,72 +2,39 @@
 
 from __future__ import annotations
 
-from abc import abstractmethod
-from typing import ClassVar
-
 from pyspark.sql import DataFrame
 
 from holdfast.functions.columns import fields_of
 from holdfast.operators.prediction_metrics import prediction_counts
 from holdfast.operators.request_metrics import BUCKETS, histogram_rows, latency_tallies, request_counters
-from holdfast.sources.result_tables import KeyedTable
-from holdfast.streaming.base import ExactlyOnceJob, MicroBatch
-
-
-class RunningTotals(ExactlyOnceJob):
-    """Adds the ``tally`` of each batch to a table of the given ``schema``, keyed by ``groups``."""
-
-    schema: ClassVar[str]
-    groups: ClassVar[tuple[str, ...]]
-
-    @abstractmethod
-    def tally(self, rows: DataFrame) -> DataFrame: ...
-
-    def update(self, batch: MicroBatch) -> None:
-        self._totals.add(self.tally(batch.rows), batch.id)
-
-    def result(self) -> DataFrame:
-        return self._totals.read()
-
-    @property
-    def _totals(self) -> KeyedTable:
-        return self.keyed_table("totals", self.schema, self.groups)
+from holdfast.streaming.base import SnapshotJob, once_each
 
 
-class RequestCounters(RunningTotals):
+class RequestCounters(SnapshotJob):
     """Successful requests by version, and errors by version and type."""
 
-    key = "request_id"
-    columns = ("model_version", "error_type")
     schema = "model_version string, metric string, error_type string, total bigint"
-    groups = ("model_version", "metric", "error_type")
 
-    def tally(self, rows: DataFrame) -> DataFrame:
-        return request_counters(rows)
+    def prepare(self, requests: DataFrame) -> DataFrame:
+        return request_counters(once_each(requests, "request_id", "model_version", "error_type"))
 
 
-class LatencyHistogram(RunningTotals):
+class LatencyHistogram(SnapshotJob):
     """A cumulative latency histogram of each version's successful requests."""
 
-    key = "request_id"
-    columns = ("model_version", "error_type", "latency_s")
     schema = f"model_version string, {fields_of(BUCKETS, 'bigint')}, latency_sum double"
-    groups = ("model_version",)
 
-    def tally(self, rows: DataFrame) -> DataFrame:
-        return latency_tallies(rows)
+    def prepare(self, requests: DataFrame) -> DataFrame:
+        return latency_tallies(once_each(requests, "request_id", "model_version", "error_type", "latency_s"))
 
     def result(self) -> DataFrame:
         return histogram_rows(super().result())
 
 
-class PredictionCounts(RunningTotals):
+class PredictionCounts(SnapshotJob):
     """Predicted leavers and stayers by version."""
 
-    key = "row_id"
-    columns = ("model_version", "prediction")
     schema = "model_version string, outcome string, total bigint"
-    groups = ("model_version", "outcome")
 
-    def tally(self, rows: DataFrame) -> DataFrame:
-        return prediction_counts(rows)
+    def prepare(self, scored: DataFrame) -> DataFrame:
+        return prediction_counts(once_each(scored, "row_id", "model_version", "prediction"))

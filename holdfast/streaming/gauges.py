@@ -11,56 +11,103 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.functions.times import DAY
-from holdfast.operators.alerts import GAUGE_RULES, GaugeRule
-from holdfast.session import checkpointed, moved_to
+from holdfast.functions.times import DAY, MINUTE, TICK, floor_to, shifted
+from holdfast.operators.alerts import GAUGE_RULES, MARKS, GaugeEvaluation, GaugeRule
+from holdfast.operators.skew import lookup_join
+from holdfast.session import checkpointed, run_concurrently
 from holdfast.sources.metric_pages import MODEL_GAUGES, SERIES_KEY, read_samples, series_of
-from holdfast.streaming.base import StatefulJob, StreamJob
-from holdfast.streaming.gauge_history import GaugeHistory
+from holdfast.sources.result_tables import BucketTable
+from holdfast.streaming.base import SnapshotJob, StreamJob
 
+_KEYS = list(SERIES_KEY)
 _SERIES = "instance_name string, series string"
+_BOOKMARK_EVERY = 30 * MINUTE
+_LOOK_BACK = 4 * _BOOKMARK_EVERY
 
 
-class LatestGauges(StatefulJob):
+class LatestGauges(SnapshotJob):
     """The newest sample of every model gauge. Spark's state holds one row per series."""
 
-    output_mode = "update"
+    schema = f"{_SERIES}, value double, sampled_at timestamp"
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
-        self.values = self.keyed_table("values", f"{_SERIES}, value double, sampled_at timestamp", SERIES_KEY)
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
+    def prepare(self, pages: DataFrame) -> DataFrame:
         newest = F.max(F.struct("ts", "scrape_id", "line_no", "value")).alias("newest")
-        latest = read_samples(stream, MODEL_GAUGES).groupBy(*SERIES_KEY).agg(newest)
+        latest = read_samples(pages, MODEL_GAUGES).groupBy(*SERIES_KEY).agg(newest)
         return latest.select(*SERIES_KEY, "newest.value", F.col("newest.ts").alias("sampled_at"))
 
-    def handle(self, rows: DataFrame, batch_id: int) -> None:
-        # Spark commits its state only if the batch is computed, even one that is stored already.
-        self.values.upsert(checkpointed(rows), batch_id)
-
-    def result(self) -> DataFrame:
-        return self.values.read()
-
 
 class GaugeAlerts(StreamJob):
-    """The alert state of every series. A late page can split or join episodes anywhere in its past."""
+    """The alert state of every series. A late page can split or join episodes anywhere in its past.
+
+    Each series leaves a bookmark of its state every half hour, and new samples are evaluated from
+    the last one before them. Only a sample that is late and also follows hours of silence has its
+    series replayed from the start. A series that wakes up reads where it stopped, not the time between.
+    """
 
     def __init__(
         self, spark: SparkSession, folder: str, rules: Sequence[GaugeRule] = GAUGE_RULES, period: timedelta = DAY
     ) -> None:
         super().__init__(spark, folder, period)
-        self.rules = rules
-        self.history = GaugeHistory(self, SERIES_KEY, rules)
-        state = "last_tick timestamp, value double, state string, active_since timestamp, times_fired bigint"
-        self.states = self.keyed_table("states", f"{_SERIES}, rule_name string, {state}", [*SERIES_KEY, "rule_name"])
+        self.rules, self.window = rules, max(rule.window or TICK for rule in rules)
+        self.samples = self.period_table("samples", f"{_SERIES}, ts timestamp, rank array<bigint>, value double")
+        self.bookmarks = self.period_table("bookmarks", f"{_SERIES}, slot timestamp, ts timestamp, marks {MARKS}", "slot")
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return read_samples(stream, series_of(rule.metric for rule in self.rules))
+        def by_series(name: str, fields: str) -> BucketTable:
+            return BucketTable(spark, f"{folder}/{name}", f"{_SERIES}, {fields}", F.hash("instance_name"))
 
-    def handle(self, rows: DataFrame, batch_id: int) -> None:
-        samples = checkpointed(rows.withColumn("precedence", F.array("scrape_id", "line_no")))
-        self.states.upsert(self.history.advance(moved_to(self.spark, samples), batch_id).final_states(), batch_id)
+        self.lives = by_series("lives", f"born timestamp, last_heard timestamp, ts timestamp, marks {MARKS}")
+        state = "last_tick timestamp, value double, state string, active_since timestamp, times_fired bigint"
+        self.states = by_series("states", f"rule_name string, {state}")
+
+    def prepare(self, pages: DataFrame) -> DataFrame:
+        samples = read_samples(pages, series_of(rule.metric for rule in self.rules))
+        return samples.select(*_KEYS, "ts", F.array("scrape_id", "line_no").alias("rank"), "value")
+
+    def update(self, samples: DataFrame, batch_id: int) -> None:
+        self.samples.merge(samples, lambda stored: _best_ranked(stored.unionByName(samples)), batch_id)
+        starts = checkpointed(self._starts(samples))
+        resumed = starts.select(*_KEYS, "resumed_at", "marks")
+        evaluation = GaugeEvaluation.of(self._samples_since(starts, samples), _KEYS, self.rules, resumed)
+        marked = evaluation.bookmarks(_BOOKMARK_EVERY)
+        bookmarks = checkpointed(marked.withColumn("slot", floor_to(F.col("ts"), _BOOKMARK_EVERY)))
+        lives = starts.select(*_KEYS, "born", F.greatest("last_heard", "heard").alias("last_heard"))
+        run_concurrently(
+            self.spark,
+            [
+                lambda: self.states.upsert(checkpointed(evaluation.final_states()), [*_KEYS, "rule_name"], batch_id),
+                lambda: self.bookmarks.upsert(bookmarks, [*_KEYS, "slot"], batch_id),
+                lambda: self.lives.upsert(lives.join(_latest(bookmarks), _KEYS, "left"), _KEYS, batch_id),
+            ],
+        )
 
     def result(self) -> DataFrame:
         return self.states.read()
+
+    def _starts(self, samples: DataFrame) -> DataFrame:
+        """The life so far of each series with samples, the tick that it is ``resumed_at``, and its ``marks`` there."""
+        changed_at, lives = F.col("changed_at"), self.lives.read()
+        changed = samples.groupBy(*_KEYS).agg(F.min("ts").alias("changed_at"), F.max("ts").alias("heard"))
+        recent = self.bookmarks.periods_between(changed, shifted(changed_at, -_LOOK_BACK), changed_at)
+        known = lives.unionByName(self.bookmarks.read(recent), allowMissingColumns=True)
+        born = F.least("born", changed_at)
+        return (
+            changed.join(lives.drop("ts", "marks"), _KEYS, "left")
+            .join(_latest(known.join(changed, _KEYS).where(F.col("ts") < changed_at)), _KEYS, "left")
+            .withColumns({"born": born, "resumed_at": F.coalesce("ts", shifted(born, -TICK))})
+        )
+
+    def _samples_since(self, starts: DataFrame, arrived: DataFrame) -> DataFrame:
+        needed_after = shifted(F.col("resumed_at"), -self.window)
+        periods = self.samples.periods_between(starts, needed_after, F.col("last_heard"))
+        nearby = self.samples.read({*periods, *self.samples.partitions_of(arrived)})
+        matched = lookup_join(nearby, starts.select(*_KEYS, "resumed_at"), _KEYS, starts.count())
+        return matched.where(F.col("ts") > needed_after)
+
+
+def _best_ranked(samples: DataFrame) -> DataFrame:
+    """Of a series' samples at one time, the last line of the page with the highest id counts."""
+    return samples.groupBy(*_KEYS, "ts").agg(F.max("rank").alias("rank"), F.max_by("value", "rank").alias("value"))
+
+
+def _latest(bookmarks: DataFrame) -> DataFrame:
+    return bookmarks.groupBy(*_KEYS).agg(F.max("ts").alias("ts"), F.max_by("marks", "ts").alias("marks"))

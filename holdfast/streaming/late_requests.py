@@ -8,11 +8,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.functions.columns import stack_tables
 from holdfast.functions.numbers import sum_if
 from holdfast.functions.times import DAY, MINUTE, floor_to, shifted
 from holdfast.operators.request_metrics import OUTCOMES, outcome_tallies, sums
-from holdfast.sources.batch_log import Ranges
-from holdfast.streaming.base import ExactlyOnceJob, MicroBatch
+from holdfast.streaming.base import StreamJob, once_each
 
 _TALLIES = "ts timestamp, model_version string, successes bigint, errors bigint"
 _LATE = "request_id bigint, ts timestamp, logged_at timestamp, model_version string, error_type string"
@@ -20,46 +20,42 @@ _COUNTS = """minute_start timestamp, model_version string, live_successes bigint
     successes bigint, errors bigint, corrected boolean"""
 
 
-class MinuteCounts(ExactlyOnceJob):
+class MinuteCounts(StreamJob):
     """Counts requests logged within ``allowed_delay``, and sets the others aside for ``backfill``."""
 
-    key = "request_id"
-    columns = ("logged_at", "model_version", "error_type")
-
     def __init__(
         self, spark: SparkSession, folder: str, allowed_delay: timedelta = 10 * MINUTE, period: timedelta = DAY
     ) -> None:
         super().__init__(spark, folder, period)
         self.allowed_delay = allowed_delay
-        self.live = self.batch_log("live", _TALLIES)
-        self.late = self.batch_log("late", _LATE)
-        self.corrections = self.period_table("corrections", _TALLIES, "ts")
+        self.live = self.period_table("live", _TALLIES)
+        self.late = self.journal("late", _LATE)
+        self.corrections = self.period_table("corrections", _TALLIES)
         self.corrected = self.period_table("corrected", _COUNTS, "minute_start")
 
-    def update(self, batch: MicroBatch) -> None:
+    def prepare(self, requests: DataFrame) -> DataFrame:
+        return once_each(requests, "request_id", "ts", "logged_at", "model_version", "error_type")
+
+    def update(self, requests: DataFrame, batch_id: int) -> None:
         is_late = F.col("logged_at") > shifted(F.col("ts"), self.allowed_delay)
-        self.late.append(batch.rows.where(is_late), batch.id)
-        self.live.append(_per_minute(batch.rows.where(~is_late)), batch.id)
+        self.late.append(requests.where(is_late), batch_id)
+        self.live.add(_per_minute(requests.where(~is_late)), ["ts", "model_version"], batch_id)
 
     def backfill(self, periods: Collection[int] | None = None) -> None:
         """Merge in the late entries of some periods, by default all, and rewrite their ``corrected`` counts.
 
         Corrections are recounted rather than added, so a second backfill changes nothing.
         """
-        self.corrections.replace(_per_minute(self.late.read(times=self._times_of(periods))))
+        is_wanted = F.lit(True) if periods is None else self.live.partition().isin(list(periods))
+        self.corrections.replace(_per_minute(self.late.read().where(is_wanted)))
         self.corrected.replace(self._counts(periods))
 
     def result(self) -> DataFrame:
         return self._counts(None)
 
-    def _times_of(self, periods: Collection[int] | None) -> Ranges | None:
-        length = int(self.period.total_seconds())
-        return None if periods is None else Ranges.of((start, start + length - 1) for start in periods)
-
     def _counts(self, periods: Collection[int] | None) -> DataFrame:
-        live = self.live.read(times=self._times_of(periods))
-        tallies = live.unionByName(self.corrections.read(periods), allowMissingColumns=True)
-        is_live = F.col("batch_id").isNotNull()
+        tallies = stack_tables({"live": self.live.read(periods), "late": self.corrections.read(periods)}, "origin")
+        is_live = F.col("origin") == "live"
         return tallies.groupBy(F.col("ts").alias("minute_start"), "model_version").agg(
             *[sum_if(is_live, F.col(name)).alias(f"live_{name}") for name in OUTCOMES],
             *sums(OUTCOMES),

@@ -1,192 +1,177 @@
-"""Serving end to end: raw requests are scored and logged, and their metrics raise the alerts."""
+"""Serving end to end: one stream scores and logs raw calls, and a second one watches that log.
+
+No result depends on the order in which calls, their timings and baseline posts arrive.
+"""
 
 from __future__ import annotations
 
 from datetime import timedelta
-from functools import reduce
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from holdfast.functions.columns import fields_of
-from holdfast.functions.times import DAY, TICK, ceil_to
+from holdfast.functions.times import DAY, TICK, floor_to
 from holdfast.models.registry import ModelRegistry
-from holdfast.models.routing import score_routed
-from holdfast.operators.alerts import GAUGE_RULES, REQUEST_RULES, GaugeRule
 from holdfast.operators.baseline_history import posted_value_counts, with_baseline_in_force
 from holdfast.operators.distributions import ks_per_sample
-from holdfast.operators.ordering import OrderedRows, Span, total
-from holdfast.operators.prediction_metrics import labelled_requests
-from holdfast.operators.quantiles import value_counts
-from holdfast.operators.request_metrics import BUCKETS, OUTCOMES, dashboard_series, is_success, step_tallies, sums
-from holdfast.plans.requests import batch_error_type
+from holdfast.operators.request_metrics import bucket_tallies, sums
+from holdfast.operators.service_health import HITS, TALLIES, HealthRules
+from holdfast.plans.requests import BAD_INPUT, INFERENCE, OK
 from holdfast.session import checkpointed, run_concurrently
-from holdfast.sources import files
-from holdfast.sources.batch_log import Ranges
-from holdfast.sources.metric_pages import ACCURACY_METRIC, DRIFT_METRIC
-from holdfast.sources.payloads import baseline_posts, batch_records, batch_requests, single_records
-from holdfast.sources.tables import SCHEMAS
-from holdfast.streaming.base import ExactlyOnceJob, MicroBatch
-from holdfast.streaming.gauge_history import GaugeHistory
-from holdfast.streaming.windows import windows_at
-from holdfast.telecom import CONTINUOUS_FEATURES, FEATURE_TYPES, FEATURES
-
-_TRAINING_BASELINE = -(2**63)
-_HITS = ("records", "correct")
-_REQUEST = "request_id bigint, ts timestamp, model_version string"
-_RECORD = f"position int, {fields_of([*FEATURES, 'true_label'], 'double')}, prediction int"
-_EPISODE = """series string, pending_since timestamp, rule_name string, severity string,
-    firing_since timestamp, last_true timestamp"""
-
-# Each request rule feeds a gauge of its own name, which is 1 at the ticks where the rule is true.
-_BREACH_RULES = [
-    GaugeRule(name=rule.name, metric=rule.name, threshold=0.5, window=TICK, hold=rule.hold, severity=rule.severity)
-    for rule in REQUEST_RULES
-]
-
-
-class ServingMonitor(ExactlyOnceJob):
-    """Scores requests with the registry's current models and keeps all four alerts.
-
-    Every numeric field of a batch request gets a mean, and a distance if the baseline has it. That is
-    the training baseline until a posted one replaces it. As in a live service, a post counts from its
-    arrival: requests that were served before are not measured again. Latencies come from the Parquet
-    table at ``timings``, and a request that is not in it on arrival stays untimed.
-
-    Metrics are logged per tick, and alerts are evaluated only from the first tick that a batch
-    changes. So late requests correct past episodes, and punctual ones never read them.
+from holdfast.sources.result_tables import Journal
+from holdfast.streaming.base import StreamJob, once_each
+from holdfast.streaming.clock import clock_of, heartbeats
+from holdfast.streaming.notices import SENT, send_due
+from holdfast.streaming.scoring import POSTED, CallScoring
+
+_CALL = "struct<ts: timestamp, payload_id: bigint>"
+_GAUGES = f"""ts timestamp, feature string, peak_ks double, last_ks double, last_measured {_CALL},
+    last_mean double, last_call {_CALL}"""
+
+
+class ServiceWatch(StreamJob):
+    """Keeps the metrics and alerts of a log of served calls, and gives notice in the log ``sent``.
+
+    * Calls and timings wait for each other in a join of the two streams. A call counts at once, and
+      its latency whenever that comes.
+    * A request is measured against the post in force at its own time. A post that comes late has
+      the requests between it and the next post measured again, which retracts their gauges.
+    * ``ticks`` runs on past the latest call, as things will be if no other comes. A clock that keeps
+      going in silence says which of them is current, and releases their notices.
     """
 
-    key = "payload_id"
-    columns = ("endpoint", "body")
-
     def __init__(
         self,
-        registry: ModelRegistry,
-        baseline: DataFrame,
+        calls: Journal,
         folder: str,
-        timings: str | None = None,
+        rules: HealthRules = HealthRules(),
         period: timedelta = DAY,
+        clock_speed: float = 1.0,
     ) -> None:
-        super().__init__(registry.spark, folder, period)
-        self.registry, self.timings = registry, timings
-        counts = value_counts(baseline, CONTINUOUS_FEATURES)
-        self.training_baseline = checkpointed(counts.withColumn("baseline_id", F.lit(_TRAINING_BASELINE)))
-        self.posts = self.batch_log("posts", "payload_id bigint, ts timestamp, samples map<string, array<double>>")
-        outcome = "latency_s double, error_type string"
-        self.request_log = self.batch_log("request_log", f"{_REQUEST}, {outcome}", output_only=True)
-        self.scored_log = self.batch_log("scored_log", f"{_REQUEST}, {_RECORD}", output_only=True)
-        self.traffic = self.batch_log("traffic", f"ts timestamp, {fields_of(OUTCOMES + BUCKETS, 'bigint')}")
-        self.drift = self.batch_log("drift", "ts timestamp, feature string, ks double, sample_mean double")
-        self.hits = self.batch_log("hits", f"ts timestamp, {fields_of(_HITS, 'bigint')}")
-        self.all_hits = self.keyed_table("all_hits", fields_of(_HITS, "bigint"), [])
-        self.gauges = GaugeHistory(self, ["series"], [*GAUGE_RULES, *_BREACH_RULES])
-        self.alerts = self.batch_log("alerts", f"ts timestamp, {_EPISODE}")
-
-    def update(self, batch: MicroBatch) -> None:
-        records = checkpointed(self._score(batch.rows))
-        outcomes = records.groupBy("request_id", "ts", "model_version").agg(batch_error_type().alias("error_type"))
-        requests = checkpointed(self._with_latency(outcomes, batch))
-        served = records.join(requests.where(is_success()), "request_id", "left_semi")
-        served = served.withColumnRenamed("predicted", "prediction")
-        *samples, _, _ = run_concurrently(
-            self.spark,
-            [
-                lambda: self._drift_samples(served, batch),
-                lambda: self._accuracy_samples(served, batch),
-                lambda: self._breach_samples(requests, batch),
-                lambda: self.request_log.append(requests, batch.id),
-                lambda: self.scored_log.append(served, batch.id),
-            ],
-        )
-        evaluation = self.gauges.advance(checkpointed(reduce(DataFrame.union, samples)), batch.id)
-        # A row without a rule says that its series' episodes were worked out anew from its time on.
-        redone = evaluation.resumed.select("series", F.col("resumed_at").alias("ts"))
-        episodes = evaluation.episodes().withColumn("ts", F.col("last_true"))
-        self.alerts.append(episodes.unionByName(redone, allowMissingColumns=True), batch.id)
+        super().__init__(calls.spark, folder, period)
+        self.calls, self.rules, self.clock_speed = calls, rules, clock_speed
+        self.steps = self.period_table("steps", f"ts timestamp, {fields_of(TALLIES, 'bigint')}")
+        self.posts = self.period_table("posts", "payload_id bigint, ts timestamp, samples map<string, array<double>>")
+        self.gauges = self.period_table("gauges", _GAUGES)
+        self.ticks = self.period_table("ticks", rules.schema, "tick")
+        self.sent = self.journal("sent", SENT)
+
+    def prepare(self, calls: DataFrame, timings: DataFrame) -> DataFrame:
+        successes = calls.where(F.col("outcome") == OK).select("payload_id", "ts")
+        timed = successes.join(once_each(timings, "payload_id", "latency_s"), "payload_id")
+        beats = heartbeats(calls, self.rules.reach, self.clock_speed)
+        events = calls.select("payload_id", "ts", "outcome", *HITS, "numbers", "samples")
+        return events.unionByName(timed, allowMissingColumns=True).unionByName(beats, allowMissingColumns=True)
+
+    def update(self, rows: DataFrame, batch_id: int) -> None:
+        clock, events = clock_of(rows), rows.where(F.col("clock").isNull())
+        start = self.steps.partitions_of(rows)[0]
+        if not events.isEmpty():
+            run_concurrently(self.spark, [partial(keep, events, batch_id) for keep in (self._tally, self._measure_drift)])
+            self._evaluate(start, clock)
+        notices = self.ticks.read_span(start).select(F.col("tick").alias("ts"), F.inline("notices"))
+        send_due(notices, F.unix_seconds("ts") >= start, clock.now, self.sent, batch_id)
+        current = self.ticks.read_span(clock.now - TICK.seconds + 1, clock.now)
+        current.drop("notices", "carried").write.parquet(f"{self.folder}/current", mode="overwrite")
 
     def result(self) -> DataFrame:
-        """Every alert episode so far; ``series`` is null for the rules on all requests."""
-        later = Window.partitionBy("series").orderBy(F.desc("batch_id")).rangeBetween(Window.unboundedPreceding, -1)
-        logged = self.alerts.read().withColumn("redone", F.min(F.when(F.isnull("rule_name"), F.col("ts"))).over(later))
-        standing = logged.where("rule_name IS NOT NULL AND (redone IS NULL OR last_true < redone)")
-        return standing.withColumn("series", F.nullif("series", "rule_name")).drop("ts", "batch_id", "redone")
-
-    def dashboard(self) -> DataFrame:
-        return dashboard_series(self.traffic.read())
-
-    def _score(self, payloads: DataFrame) -> DataFrame:
-        """Batch requests go to Production and single submissions are routed. Failures keep a row too."""
-        version, model = self.registry.load()
-        fields = list(dict.fromkeys([*FEATURES, *model.request_fields]))
-        batches = model.score(batch_records(batch_requests(payloads), fields, all_numbers=True))
-        singles = score_routed(single_records(payloads, FEATURE_TYPES), self.key, self.registry).withColumns(
-            {name: F.col(name).cast("double") for name in FEATURES} | {"instance_count": F.when(F.col("is_valid"), 1)}
+        """Every tick from the first call until the last one has left the drift window."""
+        (last_step,) = self.steps.read().agg(F.max(F.unix_seconds("ts"))).first()
+        end = (last_step or 0) + self.rules.drift.window.total_seconds()
+        return self.ticks.read().where(F.unix_seconds("tick") <= end).drop("notices", "carried")
+
+    def current(self) -> DataFrame:
+        """The tick that the clock has reached."""
+        return self.spark.read.parquet(f"{self.folder}/current")
+
+    def _tally(self, events: DataFrame, batch_id: int) -> None:
+        outcome = F.col("outcome")
+        tallies = events.groupBy(floor_to(F.col("ts"), TICK).alias("ts")).agg(
+            F.count_if(outcome == OK).alias("successes"),
+            F.count_if(outcome.isin(BAD_INPUT, INFERENCE)).alias("errors"),
+            *bucket_tallies(F.col("latency_s")),
+            *sums(HITS),
         )
-        both = batches.withColumn("model_version", F.lit(str(version))).unionByName(singles, allowMissingColumns=True)
-        kept = ("ts", "model_version", "position", *FEATURES, "numbers", "true_label", "predicted", "instance_count")
-        return both.select(F.col(self.key).alias("request_id"), *kept)
-
-    def _with_latency(self, requests: DataFrame, batch: MicroBatch) -> DataFrame:
-        if self.timings is None or not files.exists(self.spark, self.timings):
-            return requests.withColumn("latency_s", F.lit(None).cast("double"))
-        timings = self.spark.read.schema(SCHEMAS["payload_timings"]).parquet(self.timings)
-        nearby = timings.where(Ranges.covering(batch.rows, F.col(self.key)).hold(self.key))
-        timed = requests.join(nearby.withColumnRenamed(self.key, "request_id"), "request_id", "left")
-        return timed.withColumn("latency_s", F.when(is_success(), F.col("latency_s")))
-
-    def _drift_samples(self, served: DataFrame, batch: MicroBatch) -> DataFrame:
-        """Per tick and feature, log the largest distance of any batch request and the mean of the last one."""
-        values = served.select("ts", "request_id", F.explode("numbers")).toDF("ts", "payload_id", "feature", "value")
-        counts, posts = values.groupBy(*values.columns).agg(F.count("*").alias("n")), self._posts_during(batch)
-        baseline_id = F.coalesce("baseline_id", F.lit(_TRAINING_BASELINE))
-        matched = with_baseline_in_force(counts, posts).withColumn("baseline_id", baseline_id)
-        samples = checkpointed(matched.withColumn("request", F.struct("ts", "payload_id")))
-        baselines = posted_value_counts(posts).unionByName(self.training_baseline)
-        distances = ks_per_sample(baselines, samples, "request", ["feature", "baseline_id"])
-        per_tick = distances.groupBy(_next_tick("request.ts"), "feature").agg(
-            F.max("ks").alias("ks"), F.max_by("sample_mean", "request").alias("sample_mean")
+        self.steps.add(tallies, ["ts"], batch_id)
+
+    def _measure_drift(self, events: DataFrame, batch_id: int) -> None:
+        posts, stale = events.where(F.col("outcome") == POSTED), []
+        requests = events.select("payload_id", "ts", "numbers")
+        if not posts.isEmpty():
+            self.posts.upsert(posts, ["payload_id"], batch_id)
+            stale = self._periods_governed_by(posts)
+        is_stale = self.gauges.partition().isin(stale)
+        if stale:
+            requests = requests.where(~is_stale).union(self.calls.read().where(is_stale).select(*requests.columns))
+        requests = requests.where(F.col("numbers").isNotNull())
+        if not requests.isEmpty():
+            fresh = checkpointed(_per_step(self._distances(requests)))
+            self.gauges.merge(fresh, lambda stored: _per_step(stored.where(~is_stale).unionByName(fresh)), batch_id)
+
+    def _periods_governed_by(self, posts: DataFrame) -> list[int]:
+        """The periods with gauges, from the first of some posts to the post that follows them all."""
+        first, last = posts.agg(F.min(F.unix_seconds("ts")), F.max(F.unix_seconds("ts"))).first()
+        (replaced_at,) = self.posts.read_span(last + 1).agg(F.min(F.unix_seconds("ts"))).first()
+        return self.gauges.partitions_of(self.gauges.read_span(first - TICK.seconds, replaced_at))
+
+    def _distances(self, requests: DataFrame) -> DataFrame:
+        """Every numeric field of a request gets a mean, and a distance if the post in force has that field."""
+        first, last = requests.agg(F.min(F.unix_seconds("ts")), F.max(F.unix_seconds("ts"))).first()
+        (in_force_since,) = self.posts.read().where(F.unix_seconds("ts") < first).agg(F.max(F.unix_seconds("ts"))).first()
+        posts = self.posts.read_span(first if in_force_since is None else in_force_since, last)
+
+        call = F.struct("ts", "payload_id").alias("call")
+        records = with_baseline_in_force(requests, posts).select(call, "baseline_id", F.explode("numbers").alias("record"))
+        values = records.select("call", "baseline_id", F.explode("record").alias("feature", "value"))
+        # An id is wrapped in a struct so that requests before the first post, whose id is null, match too.
+        samples, baselines = (
+            rows.withColumn("baseline", F.struct("baseline_id"))
+            for rows in (values.groupBy(*values.columns).agg(F.count("*").alias("n")), posted_value_counts(posts))
         )
-        per_tick = checkpointed(per_tick)
-        self.drift.append(per_tick, batch.id)
-        series = F.format_string(DRIFT_METRIC + '{feature="%s"}', "feature")
-        return per_tick.dropna(subset="ks").select(*_sample(series, "ts", F.col("ks"), precedence=0))
-
-    def _posts_during(self, batch: MicroBatch) -> DataFrame:
-        """Log the batch's valid posts, and return all from the one that was in force when the batch begins."""
-        self.posts.append(baseline_posts(batch.rows).where(F.col("samples").isNotNull()), batch.id)
-        second = F.unix_seconds("ts")
-        (since,) = self.posts.read(batch.id).where(second < batch.times.first).agg(F.max(second)).first()
-        return self.posts.read(batch.id, Ranges.of([(batch.times.first if since is None else since, batch.times.last)]))
-
-    def _accuracy_samples(self, served: DataFrame, batch: MicroBatch) -> DataFrame:
-        """The cumulative accuracy from the batch's first tick on: the totals less what came after each tick."""
-        hits = checkpointed(labelled_requests(served).groupBy(_next_tick("ts")).agg(*sums(_HITS)))
-        self.hits.append(hits, batch.id)
-        self.all_hits.replace(hits.select(*_HITS).union(self.all_hits.read(batch.id)).agg(*sums(_HITS)), batch.id)
-        totals = self.all_hits.read(batch.id + 1).first()
-        recent = self.hits.read(batch.id, Ranges.since(batch.times.first)).groupBy("ts").agg(*sums(_HITS))
-        after = {f"later_{name}": total(F.col(name), Span.AFTER) for name in _HITS}
-        later = OrderedRows.of(recent, ["ts"]).scan(**after)
-        records, correct = (F.lit(totals[name]) - F.col(f"later_{name}") for name in _HITS)
-        return later.rows.select(*_sample(F.lit(ACCURACY_METRIC), "ts", correct / records, batch.id))
-
-    def _breach_samples(self, requests: DataFrame, batch: MicroBatch) -> DataFrame:
-        self.traffic.append(step_tallies(requests), batch.id)
-        samples = [
-            windows_at(batch.times.widened(after=rule.window), self.traffic, rule.window, batch.id).select(
-                *_sample(F.lit(rule.name), "tick", rule.is_breached(rule.measure()).eqNullSafe(True), batch.id)
-            )
-            for rule in REQUEST_RULES
-        ]
-        return reduce(DataFrame.union, samples)
-
-
-def _sample(series: Column, time: str, value: Column, precedence: int) -> list[Column]:
-    rank = F.lit([precedence]).alias("precedence")
-    return [series.alias("series"), F.col(time).alias("ts"), rank, value.cast("double").alias("value")]
-
-
-def _next_tick(time: str) -> Column:
-    """The first tick that sees a gauge which was set at that time."""
-    return ceil_to(F.col(time), TICK).alias("ts")
+        return ks_per_sample(baselines, checkpointed(samples), "call", ["feature", "baseline"]).select(
+            floor_to(F.col("call.ts"), TICK).alias("ts"),
+            "feature",
+            F.col("ks").alias("peak_ks"),
+            F.col("ks").alias("last_ks"),
+            F.when(F.col("ks").isNotNull(), F.col("call")).alias("last_measured"),
+            F.col("sample_mean").alias("last_mean"),
+            F.col("call").alias("last_call"),
+        )
+
+    def _evaluate(self, start: int, clock: Row) -> None:
+        """Redo the ticks from the period at ``start`` on, going on from a stored one that is out of their reach."""
+        reach, step = int(self.rules.reach.total_seconds()), TICK.seconds
+        resumed_at = start - reach
+        ticks = range(max(resumed_at, clock.earliest // step * step + step), clock.latest + reach + 1, step)
+        steps, gauges = self.steps.read_span(resumed_at), self.gauges.read_span(resumed_at)
+        evaluated = self.rules.evaluate(steps, gauges, ticks, self.ticks.read_span(resumed_at, resumed_at))
+        self.ticks.replace(evaluated.where(F.unix_seconds("tick") >= start))
+
+
+class ServingMonitor:
+    """The two streams of a service, with their tables under ``scoring`` and ``watch`` in one folder."""
+
+    def __init__(self, registry: ModelRegistry, folder: str, **watch_settings) -> None:
+        self.scoring = CallScoring(registry, f"{folder}/scoring")
+        self.watch = ServiceWatch(self.scoring.calls, f"{folder}/watch", **watch_settings)
+
+    def start(self, calls: DataFrame, timings: DataFrame, every: str) -> list[StreamingQuery]:
+        scoring = self.scoring.start(calls, every=every)
+        return [scoring, self.watch.start(self.scoring.calls.follow(), timings, every=every)]
+
+    def catch_up(self, calls: DataFrame, timings: DataFrame) -> DataFrame:
+        """Work off whatever has arrived, and return the service's health at every tick."""
+        self.scoring.start(calls).awaitTermination()
+        return self.watch.catch_up(self.scoring.calls.follow(), timings)
+
+
+def _per_step(gauges: DataFrame) -> DataFrame:
+    """Combine gauges of the same step and feature. A request that comes twice changes nothing."""
+    return gauges.groupBy("ts", "feature").agg(
+        *[F.max(name).alias(name) for name in ("peak_ks", "last_measured", "last_call")],
+        F.max_by("last_ks", "last_measured").alias("last_ks"),
+        F.max_by("last_mean", "last_call").alias("last_mean"),
+    )

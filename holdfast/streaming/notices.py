@@ -3,64 +3,78 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.columns import fields_of, melt
-from holdfast.functions.times import TICK, shifted
+from holdfast.functions.times import DAY, TICK, shifted
 from holdfast.operators.alerts import REQUEST_RULES, RequestRule, request_episodes
 from holdfast.operators.request_metrics import BUCKETS, OUTCOMES, step_tallies
-from holdfast.session import small_frame
-from holdfast.sources.batch_log import Ranges
-from holdfast.streaming.base import ExactlyOnceJob, MicroBatch
+from holdfast.session import checkpointed
+from holdfast.sources.result_tables import Journal
+from holdfast.streaming.base import StreamJob, once_each
+from holdfast.streaming.clock import clock_of, heartbeats
 
-_NOTICE = ("ts", "rule_name", "severity", "notice")
+NOTICE = ("ts", "rule_name", "severity", "notice")
+SENT = f"ts timestamp, {fields_of(NOTICE[1:], 'string')}, change int"
 
 
-class AlertNotices(ExactlyOnceJob):
-    """Gives a notice for each tick at which a request rule starts or stops firing.
+def send_due(notices: DataFrame, is_covered: Column, now: int, sent: Journal, batch_id: int) -> None:
+    """Bring the log ``sent`` in line with ``notices``, which are all there are at the times that ``is_covered``.
 
-    A pager follows the log ``sent``. A notice enters it once, with a ``change`` of 1, as soon as
-    the request log has reached its tick. Requests count however late they are: if they undo a
-    notice, it is withdrawn with a ``change`` of -1.
+    A notice enters it once, with a ``change`` of 1, when its time has come. If late rows undo it,
+    it is withdrawn with a ``change`` of -1.
     """
+    due = notices.where(F.unix_seconds("ts") <= now).select(*NOTICE, F.lit(1).alias("change"))
+    both = due.union(sent.read().select(*NOTICE, -F.col("change"))).where(is_covered)
+    changes = checkpointed(both.groupBy(*NOTICE).agg(F.sum("change").alias("change")).where(F.col("change") != 0))
+    if not changes.isEmpty():
+        sent.append(changes, batch_id)
+
 
-    key = "request_id"
-    columns = ("error_type", "latency_s")
+class AlertNotices(StreamJob):
+    """Gives a notice for each tick at which a request rule starts or stops firing.
+
+    A pager follows the log ``sent``. While the job runs at an interval, its clock goes on without
+    requests, so an alert also fires and resolves during an outage. For a replay, ``clock_speed``
+    says how much faster than real time the log is delivered. Requests count however late they are.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, rules: Sequence[RequestRule] = REQUEST_RULES) -> None:
-        super().__init__(spark, folder)
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        rules: Sequence[RequestRule] = REQUEST_RULES,
+        period: timedelta = DAY,
+        clock_speed: float = 1.0,
+    ) -> None:
+        super().__init__(spark, folder, period)
+        self.rules, self.clock_speed = rules, clock_speed
         # A notice depends on the requests of this long before it, and on no others.
-        self.rules, self.reach = rules, max(rule.window + rule.hold for rule in rules) + TICK
-        self.steps = self.batch_log("steps", f"ts timestamp, {fields_of(OUTCOMES + BUCKETS, 'bigint')}")
-        self.sent = self.batch_log("sent", f"ts timestamp, {fields_of(_NOTICE[1:], 'string')}, change int")
-        self.clock = self.keyed_table("clock", "second bigint", [])
-
-    def update(self, batch: MicroBatch) -> None:
-        self.steps.append(step_tallies(batch.rows), batch.id)
-        # Notices that were still ahead at the last batch may be due now.
-        last_seen = [(second, second) for (second,) in self.clock.read(batch.id).collect()]
-        times = Ranges.of([*batch.times.spans, *last_seen])
-        ticks = times.widened(after=self.reach)
-        due = self._notices_at(ticks, batch.id).where(F.unix_seconds("ts") <= times.last).withColumn("change", F.lit(1))
-        undone = self.sent.read(batch.id - 1, ticks).select(*_NOTICE, -F.col("change"))
-        self.sent.append(_net_changes(due.union(undone)), batch.id)
-        self.clock.replace(small_frame(self.spark, [{"second": times.last}], self.clock.schema), batch.id)
+        self.reach = max(rule.window + rule.hold for rule in rules) + TICK
+        self.steps = self.period_table("steps", f"ts timestamp, {fields_of(OUTCOMES + BUCKETS, 'bigint')}")
+        self.sent = self.journal("sent", SENT)
 
-    def result(self) -> DataFrame:
-        """The notices that stand, and those that fall due at the remaining ticks if the service stays silent."""
-        notices = _net_changes(self.sent.read()).drop("change")
-        for (second,) in self.clock.read().collect():
-            notices = notices.union(self._notices_at(Ranges.since(second + 1)))
-        return notices
-
-    def _notices_at(self, ticks: Ranges, through: int | None = None) -> DataFrame:
-        episodes = request_episodes(self.steps.read(through, ticks.widened(before=self.reach)), self.rules)
-        moments = {"firing": F.col("firing_since"), "resolved": shifted(F.col("last_true"), TICK)}
-        notices = melt(episodes.dropna(subset="firing_since"), moments, ["rule_name", "severity"], "notice", "ts")
-        return notices.where(ticks.hold("unix_seconds(ts)")).select(*_NOTICE)
+    def prepare(self, requests: DataFrame) -> DataFrame:
+        beats = heartbeats(requests, max(rule.window for rule in self.rules) + TICK, self.clock_speed)
+        distinct = once_each(requests, "request_id", "ts", "error_type", "latency_s")
+        return distinct.unionByName(beats, allowMissingColumns=True)
 
+    def update(self, rows: DataFrame, batch_id: int) -> None:
+        requests = rows.where(F.col("clock").isNull())
+        if not requests.isEmpty():
+            self.steps.add(step_tallies(requests), ["ts"], batch_id)
+        periods = self.steps.periods_reached(rows, self.reach)
+        notices = self._notices(self.steps.read_leading_to(periods, self.reach))
+        send_due(notices, self.steps.partition().isin(periods), clock_of(rows).now, self.sent, batch_id)
 
-def _net_changes(changes: DataFrame) -> DataFrame:
-    return changes.groupBy(*_NOTICE).agg(F.sum("change").alias("change")).where(F.col("change") != 0)
+    def result(self) -> DataFrame:
+        """The notices that stand, and those that are still to fall due if the service stays silent."""
+        return self._notices(self.steps.read())
+
+    def _notices(self, steps: DataFrame) -> DataFrame:
+        fired = request_episodes(steps, self.rules).dropna(subset="firing_since")
+        moments = {"firing": F.col("firing_since"), "resolved": shifted(F.col("last_true"), TICK)}
+        return melt(fired, moments, ["rule_name", "severity"], "notice", "ts").select(*NOTICE)

@@ -3,74 +3,90 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.times import DAY, HOUR, floor_to
+from holdfast.kernels.arrivals import reduced
 from holdfast.operators.distributions import ks_per_sample
-from holdfast.operators.prediction_metrics import label_tallies, with_running_accuracy
+from holdfast.operators.prediction_metrics import with_running_accuracy
 from holdfast.operators.quantiles import value_counts
-from holdfast.operators.request_metrics import sums
+from holdfast.operators.skew import salted_join
 from holdfast.session import checkpointed
-from holdfast.streaming.base import ExactlyOnceJob, MicroBatch
+from holdfast.sources.result_tables import BucketTable
+from holdfast.streaming.base import StreamJob, once_each
 from holdfast.telecom import CONTINUOUS_FEATURES
 
 
-class OnlineAccuracy(ExactlyOnceJob):
-    """Hourly and cumulative accuracy over all records of the requests that have any label."""
+class OnlineAccuracy(StreamJob):
+    """Hourly and cumulative accuracy over all records of the requests that have any label.
 
-    key = "row_id"
-    columns = ("request_id", "prediction", "true_label")
+    Tallies of records wait in a join of two streams until their request's first label is there.
+    They are added up before that join, so a bulk request weighs on no task.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, period: timedelta = DAY) -> None:
-        super().__init__(spark, folder, period)
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder, period=365 * DAY)
         tallies = "ts timestamp, records bigint, correct bigint"
-        self.requests = self.batch_log("requests", f"request_id bigint, labelled bigint, {tallies}", key="request_id")
-        totals = "total_rows bigint, total_correct bigint, accuracy double"
-        self.hours = self.keyed_table("hours", f"{tallies}, {totals}", ["ts"])
-
-    def update(self, batch: MicroBatch) -> None:
-        hour = floor_to(F.col("ts"), HOUR).alias("ts")
-        self.requests.append(batch.rows.groupBy("request_id", hour).agg(*label_tallies()), batch.id)
-
-        # A request has one tally per batch and hour. Each counts from its own batch on, or from
-        # the one that brings the request's first label, whichever is later.
-        first_label = F.min(F.when(F.col("labelled") > 0, F.col("batch_id"))).over(Window.partitionBy("request_id"))
-        tallies = self.requests.matching(batch.rows, batch.id).withColumn("first_label", first_label)
-        gained = tallies.where(F.col("first_label").isNotNull() & (F.greatest("first_label", "batch_id") == batch.id))
-
-        both = gained.unionByName(self.hours.read(batch.id), allowMissingColumns=True)
-        hours = both.groupBy("ts").agg(*sums(["records", "correct"]))
-        self.hours.replace(with_running_accuracy(hours, "ts"), batch.id)
+        self.hours = self.period_table("hours", tallies)
+        self.series = self.period_table("series", f"{tallies}, total_rows bigint, total_correct bigint, accuracy double")
+
+    def prepare(self, scored: DataFrame) -> DataFrame:
+        records = once_each(scored, "row_id", "request_id", "ts", "prediction", "true_label").select(
+            "request_id",
+            floor_to(F.col("ts"), HOUR).alias("ts"),
+            F.lit(1).cast("bigint").alias("records"),
+            (F.col("prediction") == F.col("true_label")).eqNullSafe(True).cast("bigint").alias("correct"),
+        )
+        add_up = partial(reduced, keys=["request_id", "ts"], records="sum", correct="sum")
+        labelled = once_each(scored.where(F.col("true_label").isNotNull()), "request_id")
+        return records.mapInArrow(add_up, records.schema.toNullable()).join(labelled, "request_id")
+
+    def update(self, tallies: DataFrame, batch_id: int) -> None:
+        self.hours.add(tallies, ["ts"], batch_id)
+        self.series.replace(with_running_accuracy(self.hours.read(), "ts"))
 
     def result(self) -> DataFrame:
         names = {"ts": "hour_start", "records": "hour_rows", "correct": "hour_correct"}
-        return self.hours.read().withColumnsRenamed(names)
+        return self.series.read().withColumnsRenamed(names)
 
 
-class RequestDrift(ExactlyOnceJob):
-    """Each request's feature means and KS distances to the baseline, redone when more of it arrives."""
+class RequestDrift(StreamJob):
+    """Each request's feature means and KS distances to the baseline, redone when more of it arrives.
 
-    key = "row_id"
+    A batch rewrites the buckets of its requests. With ids that rise over time, those are one or two.
+    """
 
     def __init__(
-        self, baseline: DataFrame, folder: str, features: Sequence[str] = CONTINUOUS_FEATURES, period: timedelta = DAY
+        self,
+        baseline: DataFrame,
+        folder: str,
+        features: Sequence[str] = CONTINUOUS_FEATURES,
+        ids_per_bucket: int = 1_000_000,
+        buckets: int = 1_024,
     ) -> None:
-        super().__init__(baseline.sparkSession, folder, period)
-        self.features, self.columns = features, ("request_id", *features)
-        self.baseline = checkpointed(value_counts(baseline, features))
-        sample = "request_id bigint, feature string, ts timestamp"
-        self.values = self.batch_log("values", f"{sample}, value double, n bigint", key="request_id")
-        self.drift = self.batch_log("drift", f"{sample}, sample_count bigint, sample_mean double, ks double")
-
-    def update(self, batch: MicroBatch) -> None:
-        arrival = F.timestamp_seconds(F.lit(batch.times.last))
-        self.values.append(value_counts(batch.rows, self.features, ["request_id"]).withColumn("ts", arrival), batch.id)
-        logged = self.values.matching(batch.rows, batch.id).groupBy("request_id", "feature", "value").agg(*sums(["n"]))
-        drift = ks_per_sample(self.baseline, checkpointed(logged), "request_id", ["feature"])
-        self.drift.append(drift.withColumn("ts", arrival), batch.id)
+        super().__init__(baseline.sparkSession, folder)
+        self.features, self.baseline = features, checkpointed(value_counts(baseline, features))
+
+        def by_request(name: str, fields: str) -> BucketTable:
+            schema = f"request_id bigint, feature string, {fields}"
+            return BucketTable(self.spark, f"{folder}/{name}", schema, F.col("request_id"), ids_per_bucket, buckets)
+
+        self.values = by_request("values", "value double, n bigint")
+        self.drift = by_request("drift", "sample_count bigint, sample_mean double, ks double")
+
+    def prepare(self, scored: DataFrame) -> DataFrame:
+        return once_each(scored, "row_id", "request_id", *self.features)
+
+    def update(self, records: DataFrame, batch_id: int) -> None:
+        counts = value_counts(records, self.features, ["request_id"])
+        self.values.add(counts, ["request_id", "feature", "value"], batch_id)
+        nearby = self.values.read(self.values.partitions_of(records))
+        samples = checkpointed(salted_join(nearby, records.select("request_id").distinct(), ["request_id"], "semi"))
+        drift = checkpointed(ks_per_sample(self.baseline, samples, "request_id", ["feature"]))
+        self.drift.upsert(drift, ["request_id", "feature"], batch_id)
 
     def result(self) -> DataFrame:
-        return self.drift.newest(["request_id", "feature"]).drop("ts")
+        return self.drift.read()

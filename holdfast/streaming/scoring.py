@@ -1,26 +1,41 @@
-"""Scoring arriving web forms with whatever models the registry holds at the time."""
+"""Scoring arriving web forms and calls with whatever models the registry holds at the time."""
 
 from __future__ import annotations
 
-from datetime import timedelta
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.times import DAY
 from holdfast.models.registry import ModelRegistry
-from holdfast.models.routing import score_routed, with_latency
+from holdfast.models.routing import model_label, score_routed, with_latency
 from holdfast.operators.forms import ACCEPTED, form_features
+from holdfast.operators.prediction_metrics import label_tallies
 from holdfast.operators.run_history import PRODUCTION
+from holdfast.plans.requests import INFERENCE, OK, batch_error_type
+from holdfast.session import checkpointed, run_concurrently
+from holdfast.sources.payloads import (
+    BATCH_ENDPOINT,
+    ENDPOINTS,
+    baseline_posts,
+    batch_records,
+    batch_requests,
+    single_records,
+)
 from holdfast.sources.production_table import ProductionTable
 from holdfast.sources.tables import SCHEMAS
-from holdfast.streaming.base import ExactlyOnceJob, MicroBatch
-from holdfast.telecom import FEATURES, KEY, LABEL
+from holdfast.streaming.base import StreamJob, once_each
+from holdfast.telecom import FEATURE_TYPES, FEATURES, KEY, LABEL
 
-NO_MODEL = "no_model"
+NO_MODEL, POSTED, INVALID, UNKNOWN_ENDPOINT = "no_model", "posted", "invalid", "unknown_endpoint"
 
+_CALL = ("payload_id", "ts", "endpoint")
+_CALL_FIELDS = "payload_id bigint, ts timestamp, endpoint string, outcome string"
+_LOGGED_CALL = f"""{_CALL_FIELDS}, model_used string, predictions array<int>, scoring_s double,
+    records bigint, correct bigint, numbers array<map<string, double>>, samples map<string, array<double>>"""
 
-class FormScoring(ExactlyOnceJob):
+
+class FormScoring(StreamJob):
     """Validates web forms, scores each with the model of its route, and appends it to production.
 
     The table has the shape that drift checks and retraining read: the submission's id is the
@@ -28,29 +43,100 @@ class FormScoring(ExactlyOnceJob):
     a form's fields, the form goes to the quarantine rather than stopping the stream.
     """
 
-    key = "submission_id"
-    columns = ("status", "form", *FEATURES)
-
-    def __init__(self, registry: ModelRegistry, folder: str, period: timedelta = DAY) -> None:
-        super().__init__(registry.spark, folder, period)
+    def __init__(self, registry: ModelRegistry, folder: str) -> None:
+        super().__init__(registry.spark, folder)
         self.registry = registry
         self.production = ProductionTable(self.spark, f"{folder}/production", SCHEMAS["production_records"])
-        rejected = "submission_id bigint, ts timestamp, reason string, form string"
-        self.quarantine = self.batch_log("quarantine", rejected, output_only=True)
+        self.quarantine = self.journal("quarantine", "submission_id bigint, ts timestamp, reason string, form string")
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return super().prepare(form_features(stream.withColumn("form", F.to_json(F.struct("*"))), "form"))
+    def prepare(self, forms: DataFrame) -> DataFrame:
+        checked = form_features(forms.withColumn("form", F.to_json(F.struct("*"))), "form")
+        return once_each(checked, "submission_id", "ts", "status", "form", *FEATURES)
 
-    def update(self, batch: MicroBatch) -> None:
-        forms, status = batch.rows, F.col("status")
+    def update(self, forms: DataFrame, batch_id: int) -> None:
+        status = F.col("status")
         if self.registry.load_for(FEATURES, PRODUCTION) is None:
             forms = forms.replace(ACCEPTED, NO_MODEL, "status")
-        self.quarantine.append(forms.where(status != ACCEPTED).withColumnRenamed("status", "reason"), batch.id)
-        scored = score_routed(forms.where(status == ACCEPTED), self.key, self.registry)
-        records = scored.select(
-            F.col(self.key).alias(KEY), "ts", "model_used", *FEATURES, F.col("predicted").alias(LABEL)
-        )
-        self.production.append(with_latency(records), batch.id)
+        self.quarantine.append(forms.where(status != ACCEPTED).withColumnRenamed("status", "reason"), batch_id)
+        scored = score_routed(forms.where(status == ACCEPTED).drop("form"), "submission_id", self.registry)
+        self.production.append(_as_production(with_latency(scored), "submission_id"), batch_id)
 
     def result(self) -> DataFrame:
         return self.production.read()
+
+
+class CallScoring(StreamJob):
+    """Answers raw calls to the service, and logs each in ``calls`` with its ``outcome``.
+
+    Batch requests go to the Production model. Valid single records are routed and appended to
+    production. Both are logged with their model, their predictions and their records' share of the
+    time that scoring took. A served batch also has the ``numbers`` of its records and, if any has a
+    label, their tallies. A valid baseline post has its ``samples``. All other calls go to the quarantine too.
+    """
+
+    def __init__(self, registry: ModelRegistry, folder: str) -> None:
+        super().__init__(registry.spark, folder)
+        self.registry = registry
+        self.calls = self.journal("calls", _LOGGED_CALL)
+        self.quarantine = self.journal("quarantine", f"{_CALL_FIELDS}, body string")
+        self.production = ProductionTable(self.spark, f"{folder}/production", SCHEMAS["production_records"])
+
+    def prepare(self, calls: DataFrame) -> DataFrame:
+        return once_each(calls, *_CALL, "body")
+
+    def update(self, calls: DataFrame, batch_id: int) -> None:
+        answers = [partial(self._answer_batches, calls), partial(self._answer_singles, calls, batch_id)]
+        posts = baseline_posts(calls).withColumn("outcome", F.when(F.isnull("samples"), INVALID).otherwise(POSTED))
+        strays = calls.where(~F.col("endpoint").isin(*ENDPOINTS)).withColumn("outcome", F.lit(UNKNOWN_ENDPOINT))
+        parts = [*run_concurrently(self.spark, answers), posts.drop("body"), strays.drop("body")]
+        logged = checkpointed(reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts))
+        rejected = logged.where(~F.col("outcome").isin(OK, POSTED)).select("payload_id", "outcome")
+        self.quarantine.append(calls.join(rejected, "payload_id"), batch_id)
+        self.calls.append(logged, batch_id)
+
+    def result(self) -> DataFrame:
+        return self.calls.read()
+
+    def _answer_batches(self, calls: DataFrame) -> DataFrame:
+        version, model = self.registry.load()
+        fields = list(dict.fromkeys([*FEATURES, *model.request_fields]))
+        scored = model.score(batch_records(batch_requests(calls), fields, all_numbers=True))
+        requests = (
+            with_latency(scored.drop("bad_body", *fields))
+            .withColumn("prediction", F.col("predicted"))
+            .groupBy("payload_id", "ts")
+            .agg(
+                F.coalesce(batch_error_type(), F.lit(OK)).alias("outcome"),
+                F.sum("latency_s").alias("scoring_s"),
+                # What is gathered here came out of a single body, so it is about as large as one input row.
+                F.sort_array(F.collect_list(F.struct("position", "predicted")))["predicted"].alias("predictions"),
+                F.collect_list("numbers").alias("numbers"),
+                *label_tallies(),
+            )
+        )
+        is_served = F.col("outcome") == OK
+        return requests.withColumns(
+            {"endpoint": F.lit(BATCH_ENDPOINT), "model_used": model_label(PRODUCTION, version)}
+            | {name: F.when(is_served, F.col(name)) for name in ("predictions", "numbers")}
+            | {name: F.when(is_served & (F.col("labelled") > 0), F.col(name)) for name in ("records", "correct")}
+        )
+
+    def _answer_singles(self, calls: DataFrame, batch_id: int) -> DataFrame:
+        records = checkpointed(single_records(calls, FEATURE_TYPES).drop("body", "bad_fields"))
+        scored = with_latency(score_routed(records.where("is_valid"), "payload_id", self.registry))
+        is_served = F.col("predicted").isNotNull()
+        self.production.append(_as_production(scored.where(is_served), "payload_id"), batch_id)
+        answered = scored.select(
+            *_CALL,
+            "model_used",
+            F.when(is_served, OK).otherwise(INFERENCE).alias("outcome"),
+            F.when(is_served, F.array("predicted")).alias("predictions"),
+            F.col("latency_s").alias("scoring_s"),
+        )
+        invalid = records.where("NOT is_valid").select(*_CALL, F.lit(INVALID).alias("outcome"))
+        return answered.unionByName(invalid, allowMissingColumns=True)
+
+
+def _as_production(scored: DataFrame, key: str) -> DataFrame:
+    served = scored.select(key, "ts", "model_used", "latency_s", *FEATURES, "predicted")
+    return served.withColumnsRenamed({key: KEY, "predicted": LABEL})

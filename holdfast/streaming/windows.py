@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import abstractmethod
+from collections.abc import Sequence
 from datetime import timedelta
 from typing import ClassVar
 
@@ -20,43 +21,40 @@ from holdfast.operators.request_metrics import (
     step_tallies,
     window_tallies,
 )
-from holdfast.sources.batch_log import BatchLog, Ranges
-from holdfast.streaming.base import ExactlyOnceJob, MicroBatch
+from holdfast.streaming.base import StreamJob, once_each
 
 
-def windows_at(ticks: Ranges, steps: BatchLog, window: timedelta, batch_id: int) -> DataFrame:
-    """The window tallies at some ticks, from just the logged steps that they cover."""
-    covered = steps.read(batch_id, ticks.widened(before=window))
-    return window_tallies(covered, window).where(ticks.hold("unix_seconds(tick)"))
+class SlidingWindowJob(StreamJob):
+    """Spark's state holds the ``tallies`` of every step. The series is redone in the periods that changed ones reach."""
 
-
-class SlidingWindowJob(ExactlyOnceJob):
-    """Logs the ``tallies`` of each batch by step, and new values of the series at the ticks that they reach."""
-
-    key = "request_id"
-    columns = ("error_type", "latency_s")
+    output_mode = "update"
     tallies: ClassVar[tuple[str, ...]]
     measures: ClassVar[str]
 
     def __init__(self, spark: SparkSession, folder: str, window: timedelta, period: timedelta = DAY) -> None:
         super().__init__(spark, folder, period)
         self.window = window
-        self.steps = self.batch_log("steps", f"ts timestamp, {fields_of(self.tallies, 'bigint')}")
-        self.series = self.batch_log("series", f"ts timestamp, {self.measures}")
+        self.steps = self.period_table("steps", f"ts timestamp, {fields_of(self.tallies, 'bigint')}")
+        self.series = self.period_table("series", f"tick timestamp, {self.measures}", "tick")
+
+    def prepare(self, requests: DataFrame) -> DataFrame:
+        distinct = once_each(requests, "request_id", "ts", "error_type", "latency_s")
+        return step_tallies(distinct).select("ts", *self.tallies)
 
-    def update(self, batch: MicroBatch) -> None:
-        self.steps.append(step_tallies(batch.rows), batch.id)
-        self.series.append(self.rebuild(batch).withColumnRenamed("tick", "ts"), batch.id)
+    def update(self, changed_steps: DataFrame, batch_id: int) -> None:
+        self.steps.upsert(changed_steps, ["ts"], batch_id)
+        self.series.replace(self.rebuild(self.series.periods_reached(changed_steps, self.window)))
 
     def result(self) -> DataFrame:
-        return self.series.newest(["ts"]).withColumnRenamed("ts", "tick")
+        return self.series.read()
 
     @abstractmethod
-    def rebuild(self, batch: MicroBatch) -> DataFrame:
-        """The ``measures`` at every ``tick`` that depends on the batch."""
+    def rebuild(self, periods: Sequence[int]) -> DataFrame:
+        """The ``measures`` at every ``tick`` of these periods, and of any others that depend on them."""
 
-    def windows_reached_by(self, batch: MicroBatch) -> DataFrame:
-        return windows_at(batch.times.widened(after=self.window), self.steps, self.window, batch.id)
+    def windows_in(self, periods: Sequence[int]) -> DataFrame:
+        windows = window_tallies(self.steps.read_leading_to(periods, self.window), self.window)
+        return windows.where(self.series.partition().isin(periods))
 
 
 class Throughput(SlidingWindowJob):
@@ -68,8 +66,8 @@ class Throughput(SlidingWindowJob):
     def __init__(self, spark: SparkSession, folder: str, window: timedelta = MINUTE, period: timedelta = DAY) -> None:
         super().__init__(spark, folder, window, period)
 
-    def rebuild(self, batch: MicroBatch) -> DataFrame:
-        busy = self.windows_reached_by(batch).where(F.col("successes") > 0)
+    def rebuild(self, periods: Sequence[int]) -> DataFrame:
+        busy = self.windows_in(periods).where(F.col("successes") > 0)
         return busy.withColumn("per_second", F.col("successes") / self.window.total_seconds())
 
 
@@ -84,9 +82,9 @@ class TailLatency(SlidingWindowJob):
     ) -> None:
         super().__init__(spark, folder, window, period)
 
-    def rebuild(self, batch: MicroBatch) -> DataFrame:
+    def rebuild(self, periods: Sequence[int]) -> DataFrame:
         timed = F.col(BUCKETS[-1])
-        busy = self.windows_reached_by(batch).where(timed > 0)
+        busy = self.windows_in(periods).where(timed > 0)
         return busy.select("tick", timed.alias("request_count"), latency_quantile().alias("p95_s"))
 
 
@@ -102,10 +100,9 @@ class ErrorAlert(SlidingWindowJob):
         super().__init__(spark, folder, rule.window, period)
         self.rule = rule
 
-    def rebuild(self, batch: MicroBatch) -> DataFrame:
-        """A late request can break or bridge an episode, so everything from its time on is redone."""
-        start = batch.times.first
-        windows = windows_at(Ranges.since(start), self.steps, self.window, batch.id)
-        tick_before = Ranges.of([(start - TICK.seconds, start - 1)])
-        carried = self.series.newest(["ts"], batch.id - 1, tick_before).withColumnRenamed("ts", "tick")
-        return with_alert_state(windows.withColumn("error_ratio", error_ratio()), self.rule, carried)
+    def rebuild(self, periods: Sequence[int]) -> DataFrame:
+        """A late request can break or bridge an episode, so everything from its period on is redone."""
+        start = min(periods)
+        windows = window_tallies(self.steps.read_span(start - int(self.window.total_seconds())), self.window)
+        measured = windows.where(self.series.partition() >= start).withColumn("error_ratio", error_ratio())
+        return with_alert_state(measured, self.rule, self.series.read_span(start - TICK.seconds, start - 1))

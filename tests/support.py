@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import time
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from contextlib import redirect_stdout
 from datetime import datetime, timedelta, timezone
@@ -16,6 +17,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from holdfast.session import build_session, small_frame
@@ -64,6 +66,19 @@ def add_file(data_dir: Path, table: str, rows: Sequence[Mapping]) -> None:
     (folder / "_incoming").rename(folder / f"part-{len(list(folder.iterdir())):04}.parquet")
 
 
+def wait_until(condition: Callable[[], object], *queries: StreamingQuery, seconds: float = 240) -> None:
+    """Let streams run until the condition holds, and then stop them."""
+    deadline = time.monotonic() + seconds
+    try:
+        while not condition():
+            assert all(query.isActive for query in queries), [query.exception() for query in queries]
+            assert time.monotonic() < deadline, "the streams did not get there in time"
+            time.sleep(0.5)
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def sql_of(job: Callable) -> str | None:
     """The statement that restates a ready-made job, if there is one."""
     module = f"{job.__module__}_sql"

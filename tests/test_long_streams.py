@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.times import HOUR
 from holdfast.queries import streams
-from holdfast.sources.batch_log import BatchLog, Ranges
+from holdfast.sources.result_tables import ResultTable
 from holdfast.sources.tables import SCHEMAS, read_table, table_path
 from holdfast.streaming.gauges import GaugeAlerts
-from holdfast.streaming.predictions import OnlineAccuracy
+from holdfast.streaming.predictions import OnlineAccuracy, RequestDrift
 from holdfast.streaming.windows import ErrorAlert
-from tests.support import add_file, assert_same, at, frame, run_sql, sql_of
+from tests.support import add_file, assert_same, at, run_sql, sql_of
 
 SECONDS_PER_DELIVERY = 3_600
 
@@ -29,7 +29,7 @@ def requests(delivery: int) -> list[dict]:
 def scored_records(delivery: int) -> list[dict]:
     """Requests of seven records run across deliveries, and only their last record has a label."""
     return [
-        {"row_id": n, "request_id": n // 7 * 100, "ts": at(n * 60), "prediction": n % 2}
+        {"row_id": n, "request_id": n // 7 * 100, "ts": at(n * 60), "prediction": n % 2, "tenure": n % 11}
         | {"true_label": 1 if n % 7 == 6 else None}
         for n in range(delivery * 60, (delivery + 1) * 60)
     ]
@@ -48,8 +48,8 @@ def pages(delivery: int) -> list[dict]:
 
 
 def reads_per_batch(spark, job, table: str, deliveries: list[list[dict]], folder, monkeypatch) -> list[tuple[int, int]]:
-    """Feed the deliveries one by one with a crash on the way, and count the logged rows and files that each reads."""
-    reads, handle, current = defaultdict(list), job.handle, []
+    """Feed the deliveries one by one with a crash on the way, and count the stored rows and files that each reads."""
+    reads, handle, read_where, current = defaultdict(list), job.handle, ResultTable.read_where, []
 
     def handle_or_crash(rows, batch_id):
         current.append(batch_id)
@@ -58,8 +58,10 @@ def reads_per_batch(spark, job, table: str, deliveries: list[list[dict]], folder
         if current.count(7) == 1:
             raise RuntimeError("stopped for the test")
 
-    def recorded(method):
-        return lambda *arguments: reads[current[-1]].append(rows := method(*arguments)) or rows
+    def recorded(table, condition):
+        rows = read_where(table, condition)
+        reads[current[-1]].append(rows.select(F.input_file_name().alias("file")).collect())
+        return rows
 
     for rows in deliveries:
         add_file(folder, table, rows)
@@ -69,54 +71,46 @@ def reads_per_batch(spark, job, table: str, deliveries: list[list[dict]], folder
     stream = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", 1).parquet(table_path(folder, table))
     job.handle, job.state_partitions = handle_or_crash, 1
     with monkeypatch.context() as patch:
-        for name in ("read", "matching"):
-            patch.setattr(BatchLog, name, recorded(getattr(BatchLog, name)))
+        patch.setattr(ResultTable, "read_where", recorded)
         with pytest.raises(StreamingQueryException, match="stopped for the test"):
             job.start(stream).awaitTermination()
         job.start(stream).awaitTermination()
-    return [(sum(r.count() for r in each), sum(len(r.inputFiles()) for r in each)) for each in reads.values()]
+    return [(sum(map(len, each)), sum(len(set(files)) for files in each)) for each in reads.values()]
 
 
-@pytest.mark.parametrize(
-    ("kind", "query", "table", "deliver"),
-    [
-        (ErrorAlert, streams.error_alert_stream, "request_log", requests),
-        (OnlineAccuracy, streams.online_accuracy_stream, "scored_log", scored_records),
-    ],
-)
-def test_reads_stay_level_with_a_crash_and_a_late_repeat(spark, tmp_path, monkeypatch, kind, query, table, deliver):
-    deliveries = [deliver(number) for number in range(21)]
-    deliveries[-1].append(deliveries[0][0])
-    job = kind(spark, str(tmp_path / "output"))
-    rows, files = zip(*reads_per_batch(spark, job, table, deliveries, tmp_path, monkeypatch))
-    assert_same(job.result(), run_sql(sql_of(query), tmp_path))
-    assert len(rows) == 21 and max(rows[8:]) <= max(rows[:8]) and max(files[8:]) <= max(files[:8]) + 2
+def with_a_late_repeat(deliveries: list[list[dict]]) -> list[list[dict]]:
+    return [*deliveries[:-1], [*deliveries[-1], deliveries[0][0]]]
+
+
+def test_reads_stay_level_with_a_crash_and_a_late_repeat(spark, tmp_path, monkeypatch):
+    job, deliveries = ErrorAlert(spark, str(tmp_path / "output"), period=HOUR), [*map(requests, range(21))]
+    reads = reads_per_batch(spark, job, "request_log", with_a_late_repeat(deliveries), tmp_path, monkeypatch)
+    assert_same(job.result(), run_sql(sql_of(streams.error_alert_stream), tmp_path))
+    rows, files = zip(*reads)
+    assert len(rows) == 21 and max(rows[8:]) <= max(rows[:8]) and max(files[8:]) <= max(files[:8])
+
+
+def test_records_wait_for_their_label_in_the_state_store_and_only_hours_are_read(spark, tmp_path, monkeypatch):
+    job, deliveries = OnlineAccuracy(spark, str(tmp_path / "output")), [*map(scored_records, range(21))]
+    reads = reads_per_batch(spark, job, "scored_log", with_a_late_repeat(deliveries), tmp_path, monkeypatch)
+    assert_same(job.result(), run_sql(sql_of(streams.online_accuracy_stream), tmp_path))
+    assert len(reads) == 21 and all(rows <= 2 * hour + 1 and files <= 2 for hour, (rows, files) in enumerate(reads))
+
+
+def test_request_drift_reads_only_the_buckets_of_recent_requests(spark, tmp_path, monkeypatch):
+    add_file(tmp_path, "feature_baseline", [{"row_id": tenure, "tenure": tenure} for tenure in range(9)])
+    baseline = read_table(spark, str(tmp_path), "feature_baseline")
+    job, deliveries = RequestDrift(baseline, f"{tmp_path}/output", ids_per_bucket=500), [*map(scored_records, range(9))]
+    rows, _ = zip(*reads_per_batch(spark, job, "scored_log", with_a_late_repeat(deliveries), tmp_path, monkeypatch))
+    assert_same(job.result(), run_sql(sql_of(streams.request_drift_stream), tmp_path))
+    assert max(rows) < 3 * len(deliveries[0])
 
 
 def test_gauge_alerts_carry_their_state_and_a_late_page_corrects_an_old_episode(spark, tmp_path, monkeypatch):
     late = [page(3 * SECONDS_PER_DELIVERY + second, 0.9, 0.95) for second in range(0, 3_000, 300)]
     deliveries = [*map(pages, range(8)), [*late, page(3 * SECONDS_PER_DELIVERY, 0.1, 0.9, "seldom")], pages(8)]
-    job, statement = GaugeAlerts(spark, str(tmp_path / "output")), sql_of(streams.gauge_alerts_stream)
+    job, statement = GaugeAlerts(spark, str(tmp_path / "output"), period=HOUR), sql_of(streams.gauge_alerts_stream)
     rows, _ = zip(*reads_per_batch(spark, job, "metric_scrapes", deliveries, tmp_path, monkeypatch))
     assert_same(job.result(), run_sql(statement, tmp_path))
-    assert rows[7] <= rows[3] < rows[8]
+    assert max(rows[6:8]) <= rows[3] < rows[8]
     assert read_table(spark, str(tmp_path), "metric_scrapes").count() > rows[7]
-
-
-def test_a_log_merges_its_parts_and_opens_only_those_in_range(spark, tmp_path):
-    log = BatchLog(spark, str(tmp_path), "id bigint, ts timestamp", HOUR, key="id")
-    for batch_id in [0, 1, 2, 4, 5, 6, 7, 7, 8]:
-        log.append(frame(spark, log.schema, [(1_000 * batch_id, at(900 * batch_id))]), batch_id)
-    assert (log.read().count(), len(log.read().inputFiles()), log.read(through=5).count()) == (8, 3, 5)
-
-    second = int(at(3_600).timestamp())
-    in_range, old_and_new = log.read(times=Ranges.of([(second, second)])), frame(spark, "id bigint", [(0,), (8_000,)])
-    assert (in_range.first().id, len(in_range.inputFiles())) == (4_000, 1)
-    assert_same(log.matching(old_and_new, 8).select("id", "batch_id"), [(0, 0), (8_000, 8)])
-    assert len(log.matching(old_and_new, 8).inputFiles()) == 2
-
-
-def test_scattered_values_are_covered_by_a_bounded_number_of_ranges(spark):
-    rows = spark.range(6_000).select(F.xxhash64("id").alias("id"))
-    ranges = Ranges.covering(rows, F.col("id"))
-    assert len(ranges.spans) <= 4_096 and rows.where(ranges.hold("id")).count() == 6_000

@@ -14,8 +14,7 @@ from holdfast.plans.training import fill_vacant_stages
 from holdfast.queries import ingestion, registry, serving
 from holdfast.sources.datasets import read_dataset
 from holdfast.sources.tables import read_table, stream_table
-from holdfast.streaming.monitor import ServingMonitor
-from holdfast.streaming.scoring import FormScoring
+from holdfast.streaming.scoring import CallScoring, FormScoring
 from holdfast.telecom import FEATURES
 from tests.odd_tables import odd_table
 from tests.support import add_file, assert_same, at, run_sql, sql_of, tuples
@@ -105,40 +104,6 @@ def test_a_running_stream_picks_up_a_newly_staged_model(spark, odd_data, tmp_pat
     assert job.result().agg(F.min("latency_s")).first()[0] > 0
 
 
-def test_monitor_logs_requests_and_raises_all_four_alerts(spark, tmp_path):
-    mislabelled = {"instances": [LEAVER | {"left": 0, "calls": 3}], "label_key": "left"}
-    served = [payload(second, mislabelled, second) for second in range(0, 1_201, 60)]
-    failed = [payload(-second, "junk", second, "/survey/submit") for second in range(1, 1_201, 60)]
-    single = payload(7, STAYER, 7, "/survey/submit")
-    post = payload(8, {"numeric": {"tenure": [1, 9], "calls": [0]}}, 1_190, "/monitoring/baseline")
-    timings = [{"payload_id": second, "latency_s": 2.0 if second <= 300 else 0.1} for second in range(0, 1_201, 60)]
-    add_file(tmp_path, "payload_timings", timings)
-    add_file(tmp_path, "feature_baseline", odd_table("feature_baseline"))
-    for part in ([*served[8:], *failed[:10], post], [*served[:12], *failed[:15], single], failed[12:]):
-        add_file(tmp_path, "api_payloads", part)
-        episodes = serving.serving_monitor_stream(spark, str(tmp_path), f"{tmp_path}/output")
-
-    expected = [
-        *3 * [("data_drift", at(0), at(900))],
-        ("data_drift", at(1_200), None),
-        ("low_accuracy", at(0), at(600)),
-        ("high_error_rate", at(15), at(615)),
-        ("high_latency", at(15), at(315)),
-    ]
-    assert_same(episodes.select("rule_name", "pending_since", "firing_since"), expected)
-    assert_same(episodes.where("rule_name = 'high_latency'").select("series", "last_true"), [(None, at(600))])
-
-    baseline = read_table(spark, str(tmp_path), "feature_baseline")
-    job = ServingMonitor(ModelRegistry(spark, f"{tmp_path}/output/registry"), baseline, f"{tmp_path}/output/monitor")
-    assert_same(job.request_log.read().groupBy("error_type").count(), [(None, 22), ("bad_input", 20)])
-    assert_same(job.scored_log.read().groupBy("prediction").count(), [(1, 21), (0, 1)])
-    assert_same(job.dashboard().where(F.col("tick") == at(60)).select("successes", "errors"), [(2, 1)])
-    after_post = job.drift.read().where(F.col("ts") == at(1_200)).select("feature", "ks", "sample_mean")
-    gauges = {name: (None, float(value)) for name, value in LEAVER.items()}
-    gauges |= {"tenure": (0.5, 1.0), "calls": (1.0, 3.0)}
-    assert_same(after_post, [(name, *values) for name, values in gauges.items()])
-
-
 def test_a_model_with_a_ninth_feature_stops_neither_stream(spark, odd_data, tmp_path):
     eight = read_table(spark, odd_data, "feature_baseline")
     nine = FeatureTable(eight.withColumn("senior_citizen", F.col("row_id") % 2))
@@ -154,10 +119,9 @@ def test_a_model_with_a_ninth_feature_stops_neither_stream(spark, odd_data, tmp_
 
     bodies = [{"instances": [LEAVER | {"senior_citizen": 1}]}, {"instances": [LEAVER]}]
     add_file(tmp_path, "api_payloads", [*map(payload, (0, 1), bodies), payload(2, STAYER, 0, "/survey/submit")])
-    monitor = ServingMonitor(models, eight, f"{tmp_path}/monitor")
-    monitor.catch_up(stream_table(spark, str(tmp_path), "api_payloads"))
-    outcomes = monitor.request_log.read().select("request_id", "model_version", "error_type")
-    assert_same(outcomes, [(0, "3", None), (1, "3", "inference"), (2, "1", None)])
+    calls = CallScoring(models, f"{tmp_path}/calls").catch_up(stream_table(spark, str(tmp_path), "api_payloads"))
+    outcomes = [(0, "Production(v3)", "ok"), (1, "Production(v3)", "inference"), (2, "Production(v1)", "ok")]
+    assert_same(calls.select("payload_id", "model_used", "outcome"), outcomes)
 
     only_nine = ModelRegistry(spark, f"{tmp_path}/other")
     fill_vacant_stages(only_nine, nine, {"Production": quick})

@@ -7,14 +7,14 @@ from pyspark.errors import StreamingQueryException
 
 from holdfast.functions.times import HOUR
 from holdfast.queries import streams
-from holdfast.sources.result_tables import KeyedTable, PeriodTable
+from holdfast.sources.result_tables import PeriodTable
 from holdfast.sources.tables import stream_table
 from holdfast.streaming.base import StreamJob
 from holdfast.streaming.late_requests import MinuteCounts
 from holdfast.streaming.notices import AlertNotices
 from holdfast.streaming.windows import ErrorAlert
 from tests.odd_tables import odd_table
-from tests.support import add_file, assert_same, at, data_folder, frame, run_sql, sql_of
+from tests.support import add_file, assert_same, at, data_folder, frame, run_sql, sql_of, wait_until
 
 SOURCES = {
     streams.request_counters_stream: "request_log",
@@ -36,15 +36,15 @@ def crash_before_commit(monkeypatch) -> None:
     """Make streams fail after a batch's writes but before Spark records the batch as done."""
     start = StreamJob.start
 
-    def start_doomed(job, *arguments):
+    def start_doomed(job, *arguments, **settings):
         handle = job.handle
 
         def handle_and_crash(rows, batch_id):
             handle(rows, batch_id)
             raise RuntimeError("stopped for the test")
 
-        job.handle = handle_and_crash
-        return start(job, *arguments)
+        monkeypatch.setattr(job, "handle", handle_and_crash)
+        return start(job, *arguments, **settings)
 
     monkeypatch.setattr(StreamJob, "start", start_doomed)
 
@@ -115,6 +115,25 @@ def test_a_service_that_fails_and_falls_silent_is_reported(spark, tmp_path):
     assert_same(job.sent.read().select("ts", "notice"), [(at(615), "firing")])
 
 
+def test_a_running_stream_gives_notice_during_silence_once_across_a_restart(spark, tmp_path):
+    def run_until(sent: int, clock_speed: float) -> AlertNotices:
+        job = AlertNotices(spark, str(tmp_path / "output"), clock_speed=clock_speed)
+        job.state_partitions = 1
+        query = job.start(stream_table(spark, str(tmp_path), "request_log"), every="1 second")
+        wait_until(lambda: query.lastProgress and job.sent.read().count() >= sent, query)
+        return job
+
+    # The errors end before the alert has held for long enough, so it both fires and resolves in silence.
+    add_file(tmp_path, "request_log", [request(second, second, "inference") for second in range(0, 601, 60)])
+    fired, resolved = (at(615), "firing", 1), (at(915), "resolved", 1)
+    assert_same(run_until(1, clock_speed=4).sent.read().select("ts", "notice", "change"), [fired])
+    assert_same(run_until(2, clock_speed=300).sent.read().select("ts", "notice", "change"), [fired, resolved])
+
+    add_file(tmp_path, "request_log", [request(630, 630, "inference")])
+    corrected = [fired, resolved, (at(915), "resolved", -1), (at(945), "resolved", 1)]
+    assert_same(run_until(4, clock_speed=300).sent.read().select("ts", "notice", "change"), corrected)
+
+
 def test_notices_agree_with_the_replayed_alert_history(spark):
     job, data = streams.alert_notices_stream, data_folder("sf0.01")
     assert_same(job(spark, data), run_sql(sql_of(job), data))
@@ -141,13 +160,17 @@ def test_a_folder_resumes_only_the_job_and_period_that_began_it(spark, tmp_path)
             intruder.start(stream)
 
 
-def test_keyed_table_adds_each_batch_once_across_full_copies(spark, tmp_path):
-    schema = "name string, total bigint"
-    table = KeyedTable(spark, str(tmp_path), schema, ["name"], most_parts=2)
-    for batch_id, name in [(0, "a"), (1, "b"), (1, "b"), (2, "a"), (2, "a"), (3, "c")]:
-        table.add(frame(spark, schema, [(name, 1)]), batch_id)
-    assert_same(table.read(), [("a", 2), ("b", 1), ("c", 1)])
-    assert len(table.read().inputFiles()) <= 3
+def test_a_batch_is_added_once_even_if_its_first_attempt_lost_a_partition(spark, tmp_path):
+    schema = "ts timestamp, total bigint"
+    table = PeriodTable(spark, str(tmp_path), schema)
+    for batch_id, second in [(0, 0), (1, -15), (1, -15), (2, 0)]:
+        table.add(frame(spark, schema, [(at(second), 1)]), ["ts"], batch_id)
+    # A stop in the middle of an overwrite can leave a partition without its files.
+    for file in tmp_path.glob(f"period={int(at(0).timestamp())}/*.parquet"):
+        file.unlink()
+    table.add(frame(spark, schema, [(at(0), 1)]), ["ts"], 2)
+    assert_same(table.read(), [(at(0), 2), (at(-15), 1)])
+    assert_same(spark.read.parquet(str(tmp_path)).drop("period"), table.read())
 
 
 def test_backfilling_ticks_again_replaces_only_them(spark, tmp_path):
