@@ -9,14 +9,14 @@ from enum import Enum
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from holdfast.functions.columns import named
 from holdfast.functions.numbers import DECIMAL, finite
-from holdfast.session import output_folder
 from holdfast.sources import files
+from holdfast.sources.csv_records import ends_inside_quotes, whole_records
 
 logger = logging.getLogger(__name__)
 
@@ -30,9 +30,6 @@ _NUMBERS = {"int": "[+-]?[0-9]+", "bigint": "[+-]?[0-9]+", "double": DECIMAL}
 _FURTHER_TYPES = {"boolean": "(?i)true|false", "date": r"\d{4}-\d\d-\d\d", "timestamp": r"\d{4}-\d\d-\d\d[T ].+"}
 
 _CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-_OPEN_FIELD = '"(?:[^"]++|"")*+'
-_FIELD = f'(?:{_OPEN_FIELD}"|(?!")[^,]*+)'
-_ROWS_PER_PART = 100_000
 
 
 class Problem(Enum):
@@ -132,30 +129,25 @@ def read_if_any(spark: SparkSession, path: str, schema: str | StructType | None
 
 
 def _read_csv(spark: SparkSession, path: str, schema: str | StructType | None = None) -> DataFrame:
-    """A file whose records span lines cannot be split among tasks, so it is parsed once and stored in parts."""
-
-    def scan(schema: str | StructType | None, spans_lines: bool) -> DataFrame:
-        return spark.read.option("ignoreCorruptFiles", False).csv(path, schema, multiLine=spans_lines, **_CSV_DIALECT)
-
-    lines, file = spark.read.option("ignoreCorruptFiles", False).text(path), F.col("_metadata.file_path")
-    spanning = [name for (name,) in lines.where(_may_run_on(F.col("value"))).select(file).distinct().collect()]
-    if not spanning:
-        return scan(schema, False)
-
-    def is_spanning(rows: DataFrame) -> Column:
-        return rows.metadataColumn("_metadata")["file_path"].isin(spanning)
-
-    (header_runs_on,) = lines.where(F.trim("value") != "").select(_may_run_on(F.col("value"))).first()
-    schema = schema or scan(None, header_runs_on).schema
-    whole, split, folder = scan(schema, True), scan(schema, False), output_folder(spark)
-    whole.where(is_spanning(whole)).write.option("maxRecordsPerFile", _ROWS_PER_PART).parquet(folder)
-    return spark.read.schema(whole.schema).parquet(folder).union(split.where(~is_spanning(split)))
-
-
-def _may_run_on(line: Column) -> Column:
-    """Whether a line may end inside a quoted field. A quote within a bare field, such as an inch mark, opens none."""
-    is_unbalanced = (F.regexp_count(line, F.lit('"')) % 2 == 1) & ~line.rlike(rf"\A(?:{_FIELD},)*+{_FIELD}\z")
-    return line.contains('"') & (line.rlike(rf"\A(?:{_FIELD},)*+{_OPEN_FIELD}\z") | is_unbalanced)
+    """Spark reads a file whose records span lines in one task, so such records are put together here."""
+
+    def reader() -> DataFrameReader:
+        return spark.read.option("ignoreCorruptFiles", False)
+
+    lines, line = reader().text(path), F.col("value")
+    if lines.where(ends_inside_quotes(line)).isEmpty():
+        return reader().csv(path, schema, **_CSV_DIALECT)
+
+    header, header_runs_on = lines.where(F.trim(line) != "").select(line, ends_inside_quotes(line)).first()
+    columns = reader().csv(path, schema, multiLine=header_runs_on, **_CSV_DIALECT).schema
+    # Lines are cut at one kind of break only, so that a field keeps the other kind as it is.
+    (after_header,) = reader().text(path, lineSep="\n").select(F.substring(line, len(header) + 1, 2)).first()
+    separator = "\r" if len(after_header) == 2 and not header_runs_on else "\n"
+    records = whole_records(reader().text(path, lineSep=separator), separator).where(F.col("number") > 0)
+    in_folder_names = lines.columns[1:]
+    stored = StructType([field for field in columns if field.name not in in_folder_names])
+    fields = F.from_csv("record", stored.toDDL(), _CSV_DIALECT | {"header": False})
+    return records.select(F.inline(F.array(fields)), *[F.col("source")[name].alias(name) for name in in_folder_names])
 
 
 def _holds_parquet(spark: SparkSession, path: str) -> bool:

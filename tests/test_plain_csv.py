@@ -1,5 +1,7 @@
 """CSV without a declared schema: missing-value tokens, line breaks, and training from it."""
 
+import random
+
 import pytest
 
 from holdfast.models.trained import TrainedModel
@@ -37,11 +39,40 @@ def test_an_inch_mark_or_a_line_break_in_another_file_leaves_a_file_splittable(s
         assert_same(rows, [(0, "a\nb"), *[(n, '5" disk') for n in range(1, 2_000)]])
 
 
-def test_records_that_span_lines_after_an_inch_mark_are_whole_and_scanned_in_parallel(spark, tmp_path):
+def test_records_that_span_lines_after_an_inch_mark_are_whole_and_scanned_in_parallel(spark, split_up, tmp_path):
     (tmp_path / "raw.csv").write_text("size,note,spare\n" + '5" disk,"a\nb",3" disk\n' * 100_001)
     rows = read_plain_csv(spark, str(tmp_path))
     assert_same(rows.groupBy("size", "note").count(), [('5" disk', "a\nb", 100_001)])
-    assert rows.selectExpr("spark_partition_id()").distinct().count() == 2
+    assert rows.selectExpr("spark_partition_id()").distinct().count() >= 2
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"])
+def test_many_tasks_put_the_records_of_one_file_together(spark, tmp_path, line_end):
+    draw, path = random.Random(0), tmp_path / "raw.csv"
+
+    def cell() -> tuple[str, str]:
+        """A value, and how it is written: bare with an inch mark, or quoted with anything in it."""
+        text = "".join(draw.choices(["x", ",", '"', "\n", "\n\n", " "], k=draw.randint(1, 8)))
+        return draw.choice([('5" disk',) * 2, ("plain",) * 2, (text, '"' + text.replace('"', '""') + '"')])
+
+    long = "a line of a field that spans several blocks\n" * 200
+    table = [[cell() for _ in range(3)] for _ in range(600)] + [[(long, f'"{long}"'), cell(), cell()]]
+    draw.shuffle(table)
+    path.write_bytes(line_end.join(["a,b,c", "", *[",".join(text for _, text in row) for row in table]]).encode())
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", "2000"):
+        rows = read_plain_csv(spark, str(path))
+        assert rows.selectExpr("spark_partition_id()").distinct().count() > 8
+        assert_same(rows, [[value for value, _ in row] for row in table])
+    if line_end == "\n":
+        assert_same(rows, spark.read.csv(str(path), header=True, multiLine=True, escape='"'))
+
+
+def test_folder_names_a_header_that_spans_lines_and_a_quote_that_never_closes(spark, tmp_path):
+    (tmp_path / "region=north").mkdir()
+    (tmp_path / "region=north" / "raw.csv").write_text('id,"two\nlines"\n1,x\n2,"open\nto the end')
+    rows = read_plain_csv(spark, str(tmp_path))
+    assert rows.columns == ["id", "two\nlines", "region"]
+    assert_same(rows, [(1, "x", "north"), (2, "open\nto the end", "north")])
 
 
 def test_a_file_without_a_key_trains_a_model_that_scores_it(spark, tmp_path):
