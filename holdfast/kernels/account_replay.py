@@ -1,4 +1,4 @@
-"""Account changes applied one at a time, for groups of accounts that affect only each other."""
+"""Account changes applied one at a time, within blocks of events whose surroundings are held fixed."""
 
 from __future__ import annotations
 
@@ -12,41 +12,65 @@ UNIQUE_FIELDS = ("email", "phone")
 EXISTING = "existing"
 APPLIED = "applied"
 
+# An account's contacts by field. One that does not exist has none.
+Contacts = dict[str, str | None]
+
 
 def replay_groups(events: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Give each change its ``outcome``. Events arrive sorted by ``group`` and then by time."""
-    group, accounts, holders = None, {}, Counter()
+    group, block = None, _Block()
     for batch in events:
         outcomes = []
         for event in batch.to_pylist():
             if event["group"] != group:
-                group, accounts, holders = event["group"], {}, Counter()
-            outcome = _objection(event, accounts, holders) or APPLIED
-            if outcome == APPLIED:
-                _apply(event, accounts, holders)
-            outcomes.append(outcome)
+                group, block = event["group"], _Block()
+            outcomes.append(block.judge(event))
         judged = batch.select(["at", "change_id"]).append_column("outcome", pa.array(outcomes, pa.string()))
         yield judged.filter(pc.not_equal(batch["change_type"], EXISTING))
 
 
-def _objection(event: dict, accounts: dict, holders: Counter) -> str | None:
-    kind, contacts = event["change_type"], accounts.get(event["account_id"])
-    if kind == EXISTING:
-        return None
-    if kind != "insert" and contacts is None:
-        return "not_found"
-    for field in UNIQUE_FIELDS:
-        value, clash = event[field], f"{field}_taken"
-        own = 1 if kind == "patch" and contacts[field] == value else 0
-        if event["clash"] == clash or (value is not None and holders[field, value] > own):
-            return clash
-    return "id_taken" if kind == "insert" and contacts is not None else None
-
-
-def _apply(event: dict, accounts: dict, holders: Counter) -> None:
-    contacts = accounts.pop(event["account_id"], {})
-    holders.subtract(contacts.items())
-    if event["change_type"] != "delete":
-        contacts |= {field: event[field] for field in UNIQUE_FIELDS if event[f"sets_{field}"]}
-        accounts[event["account_id"]] = contacts
-        holders.update(contacts.items())
+class _Block:
+    """What a block's own verdicts change in a guessed history.
+
+    An event may bring that history along: its guessed ``outcome``, whether its account ``exists``
+    before it, what that holds, and how many hold the contacts that it claims. Without, the guess is
+    that nothing has happened, and the block is replayed as if it were all there is.
+    """
+
+    def __init__(self) -> None:
+        self._accounts: dict[int, tuple[Contacts, Contacts]] = {}
+        self._further_holders: Counter[tuple[str, str | None]] = Counter()
+
+    def judge(self, event: dict) -> str:
+        guessed = {field: event[f"held_{field}"] for field in UNIQUE_FIELDS} if event.get("exists") else {}
+        last_guessed, last_revised = self._accounts.get(event["account_id"], (guessed, guessed))
+        # If the guess has moved on since, an event outside the block has changed the account.
+        contacts = last_revised if last_guessed == guessed else guessed
+        outcome = self._objection(event, contacts) or APPLIED
+        guessed, revised = _after(event, event.get("outcome"), guessed), _after(event, outcome, contacts)
+        self._accounts[event["account_id"]] = guessed, revised
+        for held, gain in ((last_guessed, 1), (last_revised, -1), (guessed, -1), (revised, 1)):
+            for contact in held.items():
+                self._further_holders[contact] += gain
+        return outcome
+
+    def _objection(self, event: dict, contacts: Contacts) -> str | None:
+        kind = event["change_type"]
+        if kind == EXISTING:
+            return None
+        if kind != "insert" and not contacts:
+            return "not_found"
+        for field in UNIQUE_FIELDS:
+            value = event[field]
+            holders = (event.get(f"{field}_holders") or 0) + self._further_holders[field, value]
+            if value is not None and holders > (kind == "patch" and contacts[field] == value):
+                return f"{field}_taken"
+        return "id_taken" if kind == "insert" and contacts else None
+
+
+def _after(event: dict, outcome: str | None, contacts: Contacts) -> Contacts:
+    if outcome != APPLIED:
+        return contacts
+    if event["change_type"] == "delete":
+        return {}
+    return contacts | {field: event[field] for field in UNIQUE_FIELDS if event[f"sets_{field}"]}

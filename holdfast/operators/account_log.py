@@ -3,7 +3,7 @@
 Whether a change is accepted depends on earlier ones, yet only on those to accounts that are
 linked to its own by a chain of shared e-mails or phones. Such groups are almost always tiny,
 and tasks replay them side by side. A group that is too large for that, say because of a
-placeholder phone, is settled by repeated running scans that split it across tasks.
+placeholder phone, is settled by running scans that split it across tasks, and by replaying blocks of it.
 """
 
 from __future__ import annotations
@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.columns import melt, names_where, translate
+from holdfast.functions.columns import melt
 from holdfast.kernels.account_replay import APPLIED, EXISTING, UNIQUE_FIELDS, replay_groups
 from holdfast.operators.accounts import as_changes, clears_required_field, supplies
 from holdfast.operators.components import connected_components
-from holdfast.operators.ordering import OrderedRows, Running, Span, highest, total
+from holdfast.operators.ordering import OrderedRows, Running, Span, highest, scan_small_groups, total
 from holdfast.operators.skew import salted_join
 from holdfast.session import checkpointed, small_frame, written_out
 
@@ -85,50 +85,50 @@ def _oversized(grouped: DataFrame, most_events: int) -> DataFrame:
 
 
 def _replay(events: DataFrame) -> DataFrame:
-    """Apply each group's events in turn. One that has a ``clash`` already is refused for that at the least."""
-    given = events if "clash" in events.columns else events.withColumn("clash", F.lit(None).cast("string"))
-    in_order = given.repartition("group").sortWithinPartitions("group", *_ORDER)
+    """Apply each group's events in turn."""
+    in_order = events.repartition("group").sortWithinPartitions("group", *_ORDER)
     return in_order.mapInArrow(replay_groups, "at bigint, change_id bigint, outcome string")
 
 
 def _settle(events: DataFrame) -> DataFrame:
     """Guess which changes clash, work out which would clash under that guess, and repeat.
 
-    A verdict depends only on earlier ones, so each pass corrects at least the earliest wrong
-    guess, and a guess that reproduces itself is the one-at-a-time result. Between passes, the
-    parts that only crowded contacts hold together are replayed in tasks, which settles a whole
-    chain of clashes at once. The passes needed follow how often a chain crosses such a contact.
+    A verdict depends only on earlier ones, so everything before the first disagreement is final,
+    and a guess that reproduces itself is the one-at-a-time result. After each pass those settled
+    events are frozen. The rest is regrouped into blocks, and each block is replayed in a task with
+    all else as guessed, which settles a whole chain of clashes at once. So the passes needed follow
+    how often a chain leaves its block, and not its length.
     """
     by_account = OrderedRows.of(events, _ORDER, by=["account_id"])
-    parts = _parts(by_account.rows)
-    guessed = small_frame(events.sparkSession, [], "at bigint, change_id bigint, clash string")
+    parts, guessed = None, small_frame(events.sparkSession, [], "at bigint, change_id bigint, clash string")
     while True:
-        history = _history(by_account, guessed)
-        refusals = written_out(_refusals(history))
-        clashes = refusals.select(*_ORDER, F.array_min("clashes").alias("clash"))
-        if guessed.unionByName(clashes).groupBy(*clashes.columns).count().where(F.col("count") == 1).isEmpty():
+        history = written_out(_with_holders(written_out(_history(by_account, guessed))))
+        wrong = history.where(~F.col("clash").eqNullSafe(_clash()))
+        first_wrong = wrong.select(*_ORDER).orderBy(*_ORDER).first()
+        if first_wrong is None:
             return history.where(F.col("change_type") != EXISTING).select(*_ORDER, "outcome")
-        crowded_clash = F.array_min(F.array_intersect("clashes", "crowded"))
-        replayed = _replay(parts.join(refusals, list(_ORDER), "left").withColumn("clash", crowded_clash))
-        local = replayed.where(F.col("outcome").isin(list(_CLASHES.values()))).withColumnRenamed("outcome", "clash")
-        guessed = written_out(clashes.join(parts, list(_ORDER), "left_anti").unionByName(local))
+        parts = _parts(by_account.rows) if parts is None else parts
+        unsettled = history.where(F.array(*_ORDER) >= F.lit(list(first_wrong)).cast("array<bigint>"))
+        in_parts = written_out(unsettled.join(parts, list(_ORDER)))
+        blocks = scan_small_groups(in_parts, _ORDER, ["part"], place=total(F.lit(1)))
+        group = F.xxhash64("part", F.ceil(F.col("place") / EVENTS_PER_GROUP))
+        revised = _replay(blocks.withColumn("group", group)).where(F.col("outcome").isin(list(_CLASHES.values())))
+        guessed = written_out(guessed.join(unsettled, list(_ORDER), "anti").union(revised))
 
 
 def _parts(events: DataFrame) -> DataFrame:
-    """Regroup events without their ``crowded`` contacts, and keep the groups that fit into a task."""
-    for field in UNIQUE_FIELDS:
-        claims = events.where(F.col(field).isNotNull()).groupBy(field).agg(F.count("*").alias(f"{field}_claims"))
-        events = salted_join(events, claims.where(F.col(f"{field}_claims") > _CROWDED_CLAIMS), [field], "left")
-    is_crowded = {field: F.col(f"{field}_claims").isNotNull() for field in UNIQUE_FIELDS}
-    hidden = {field: F.when(~is_crowded[field], F.col(field)) for field in UNIQUE_FIELDS}
-    crowded = names_where({_CLASHES[field]: is_crowded[field] for field in UNIQUE_FIELDS})
-    cut, is_existing = written_out(events.withColumns(hidden | {"crowded": crowded})), F.col("change_type") == EXISTING
-    grouped = _with_groups(cut.where(is_existing), cut.where(~is_existing))
-    return written_out(salted_join(grouped, _oversized(grouped, EVENTS_PER_GROUP), ["group"], "left_anti"))
+    """Each event's ``part``: the events that it is linked with by contacts and accounts that few events name."""
+    ties = {field: F.col(field) for field in UNIQUE_FIELDS} | {"account": F.col("account_id").cast("string")}
+    named = events.withColumn("node", F.xxhash64(*_ORDER))
+    mentions = melt(named, ties, ["node"], "field").dropna().select("node", F.xxhash64("field", "value").alias("tie"))
+    shared = mentions.groupBy("tie").agg(F.min("node").alias("other"), F.count("*").alias("claims"))
+    links = salted_join(mentions, shared.where(F.col("claims").between(2, _CROWDED_CLAIMS)), ["tie"])
+    linked = named.join(connected_components(links.select("node", "other")), "node", "left")
+    return written_out(linked.select(*_ORDER, F.coalesce("component", "node").alias("part")))
 
 
 def _history(by_account: OrderedRows, clashes: DataFrame) -> DataFrame:
-    """Given the clashes: each event's ``outcome``, and the contacts its account held just before."""
+    """Given the clashes: each event's ``outcome``, whether its account ``exists`` just before, and what it held."""
 
     def last_before(condition: Column, state: Column) -> Running:
         return highest(F.when(condition, F.struct(*_ORDER, state.alias("state"))), Span.BEFORE)
@@ -144,26 +144,18 @@ def _history(by_account: OrderedRows, clashes: DataFrame) -> DataFrame:
         .scan(presence=presence)
         .transform(lambda rows: checkpointed(rows.withColumn("outcome", F.coalesce(*objections, F.lit(APPLIED)))))
         .scan(**{f"held_{f}": last_before(is_applied & F.col(f"sets_{f}"), F.col(f)) for f in UNIQUE_FIELDS})
-        .rows
+        .rows.withColumns({"exists": exists} | {f"held_{f}": F.col(f"held_{f}.state") for f in UNIQUE_FIELDS})
+        .drop("presence")
     )
 
 
-def _refusals(history: DataFrame) -> DataFrame:
-    """The ``clashes`` of each change that claims contacts while, by ``history``, somebody else holds them."""
-
-    def move(value: Column, gain: Column, tolerated: Column) -> Column:
-        """A change in a contact's number of holders, and the most holders that the event can live with."""
-        return F.struct(value.alias("value"), gain.alias("gain"), tolerated.alias("tolerated"))
+def _with_holders(history: DataFrame) -> DataFrame:
+    """Add how many accounts, by ``history``, hold each contact that an event claims just before it does."""
 
     def claim_and_release(field: str) -> Column:
-        kind, new, old = F.col("change_type"), F.col(field), F.col(f"held_{field}.state")
         is_moved = (F.col("outcome") == APPLIED) & F.col(f"sets_{field}")
-        is_own = (kind == "patch") & new.eqNullSafe(old)
-        is_claim = (kind != EXISTING) & (F.col("outcome") != "not_found")
-        return F.array(
-            move(new, is_moved.cast("int"), F.when(is_claim, is_own.cast("int"))),
-            move(F.when(is_moved, old), F.lit(-1), F.lit(None)),
-        )
+        moves = (F.col(field), is_moved.cast("int")), (F.when(is_moved, F.col(f"held_{field}")), F.lit(-1))
+        return F.array(*[F.struct(value.alias("value"), gain.alias("gain")) for value, gain in moves])
 
     ledger = (
         melt(history, {field: claim_and_release(field) for field in UNIQUE_FIELDS}, _ORDER, "field", "moves")
@@ -172,6 +164,14 @@ def _refusals(history: DataFrame) -> DataFrame:
         .where(F.col("value").isNotNull())
     )
     by_contact = OrderedRows.of(ledger, [*_ORDER, "step"], by=["field", "value"])
-    counted = by_contact.scan(holders=total(F.col("gain"), Span.BEFORE)).rows
-    refused = counted.where(F.col("holders") > F.col("tolerated"))
-    return refused.groupBy(*_ORDER).agg(F.collect_list(translate(F.col("field"), _CLASHES)).alias("clashes"))
+    claims = by_contact.scan(holders=total(F.col("gain"), Span.BEFORE)).rows.where(F.col("step") == 0)
+    holders = [F.max(F.when(F.col("field") == f, F.col("holders"))).alias(f"{f}_holders") for f in UNIQUE_FIELDS]
+    return history.join(claims.groupBy(*_ORDER).agg(*holders), list(_ORDER), "left")
+
+
+def _clash() -> Column:
+    """The first contact that a change claims while somebody else holds it."""
+    kind = F.col("change_type")
+    is_own = {f: (kind == "patch") & F.col(f).eqNullSafe(F.col(f"held_{f}")) for f in UNIQUE_FIELDS}
+    clashes = [F.when(F.col(f"{f}_holders") > is_own[f].cast("int"), clash) for f, clash in _CLASHES.items()]
+    return F.when((kind != EXISTING) & (F.col("outcome") != "not_found"), F.coalesce(*clashes))

@@ -101,6 +101,27 @@ def test_a_long_chain_on_a_hot_phone_settles_in_a_few_passes(spark, monkeypatch)
     assert len(passes) <= 3
 
 
+def test_a_long_chain_inside_a_very_large_part_settles_in_a_few_passes(spark, monkeypatch):
+    # Accounts that hand a phone on to each other tie over 50,000 events together, and no contact is crowded.
+    changes = [link | {"ts": at(40 * n)} for n, link in enumerate(chain(1_000))]
+    for n in range(17_000):
+        steps = [("insert", f"relay {n}"), ("patch", f"relay {n + 1}"), ("delete", None)]
+        for step, (kind, phone) in enumerate(steps, 3 * n):
+            relay = {"change_id": step, "account_id": n, "ts": at(step), "email": None if n else "e499"}
+            changes.append(changes[0] | relay | {"change_type": kind, "phone": phone, "supplied": ["phone"]})
+    passes, history = [], account_log._history
+    monkeypatch.setattr(account_log, "_history", lambda *given: passes.append(given) or history(*given))
+    assert_same(judged(spark, [], changes), replay([], changes)[1].items())
+    assert len(changes) > account_log.EVENTS_PER_GROUP and 0 < len(passes) <= 3
+
+
+def test_chains_that_cross_many_blocks_get_the_one_at_a_time_verdicts(spark, monkeypatch):
+    monkeypatch.setattr(account_log, "EVENTS_PER_GROUP", 9)
+    accounts, changes = tangle(5, [25] * 10)
+    changes += chain(30)
+    assert_same(judged(spark, accounts, changes, events_per_group=7), replay(accounts, changes)[1].items())
+
+
 def test_crowded_contacts_get_the_one_at_a_time_verdicts(spark, monkeypatch):
     monkeypatch.setattr(account_log, "_CROWDED_CLAIMS", 2)
     accounts, changes = tangle(4, [16] * 30)
