@@ -24,6 +24,6 @@ def random_fraction(purpose: str, *keys: str | Column, seed: int = SEED) -> Colu
     return F.shiftright(random_bits(purpose, *keys, seed=seed), DRAW_BITS - _MANTISSA_BITS) / 2.0**_MANTISSA_BITS
 
 
-def random_position(choices: int, purpose: str, *keys: str | Column, seed: int = SEED) -> Column:
+def random_position(choices: int | Column, purpose: str, *keys: str | Column, seed: int = SEED) -> Column:
     """A uniform integer from 1 to ``choices``."""
     return random_bits(purpose, *keys, seed=seed) % choices + 1

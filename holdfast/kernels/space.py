@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # A tree is a leaf number or a tuple of axis, cut, lower subtree and upper subtree.
 Tree = int | tuple
@@ -71,11 +72,29 @@ def leaves_in_reach(
                 pending.append((child, indices[goes], child_gaps[goes]))
 
 
-def home_leaves(tree: Tree, points: np.ndarray) -> np.ndarray:
-    homes = np.empty(len(points), np.int32)
-    for leaf, indices in leaves_in_reach(tree, points):
-        homes[indices] = leaf
-    return homes
+def split_cells(sample: pa.Table, leaf_size: int, smallest_leaf: int) -> dict[str, Tree]:
+    """A tree for the points of each ``cell``."""
+    ordered = sample.sort_by("id")
+    parts = {cell: to_matrix(ordered["point"].take(rows)) for cell, rows in _rows_by_cell(ordered)}
+    return {cell: split_space(points, leaf_size, smallest_leaf) for cell, points in parts.items()}
+
+
+def routed(trees: Mapping[str, Tree], rows: pa.Table | pa.RecordBatch) -> pa.Table | pa.RecordBatch:
+    """Each row once per leaf of its cell's tree that it reaches. A cell without a tree is one leaf."""
+    matrix, taken, names = to_matrix(rows["point"]), [], []
+    radii = np.asarray(rows["radius"]) if "radius" in rows.schema.names else np.zeros(len(rows))
+    for cell, members in _rows_by_cell(rows):
+        for leaf, reached in leaves_in_reach(trees.get(cell, 0), matrix[members], radii[members]):
+            taken.append(members[reached])
+            names.append(f"{cell}/{leaf}")
+    cells = pa.array(names).take(np.repeat(np.arange(len(names)), list(map(len, taken))))
+    return rows.take(np.concatenate(taken)).set_column(rows.schema.get_field_index("cell"), "cell", cells)
+
+
+def _rows_by_cell(rows: pa.Table | pa.RecordBatch) -> Iterator[tuple[str, np.ndarray]]:
+    cells = pc.unique(rows["cell"])
+    places = np.asarray(pc.index_in(rows["cell"], cells), np.int64)
+    return zip(cells.to_pylist(), np.split(np.argsort(places, kind="stable"), np.bincount(places).cumsum()))
 
 
 def nearest(queries: np.ndarray, points: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:

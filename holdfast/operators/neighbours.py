@@ -8,16 +8,15 @@ are other copies.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.functions.draws import random_bits, random_fraction
-from holdfast.kernels.space import Tree, home_leaves, leaves_in_reach, nearest, neighbour_lists, split_space, to_matrix
-from holdfast.operators.skew import salted_join
+from holdfast.functions.draws import random_bits
+from holdfast.kernels.space import nearest, neighbour_lists, to_matrix
+from holdfast.operators.cells import Cells
+from holdfast.operators.skew import lookup_join, salted_join
 from holdfast.session import checkpointed
 
 CELL_ROWS = 25_000
@@ -25,31 +24,30 @@ APPROXIMATE_REACH = 0.5
 
 # Even a small table is cut up, so that the search behaves alike at every size.
 _FEWEST_CELLS = 4
-# The borders come from a sample of about _MOST_CELLS * _SAMPLED_PER_CELL points at the most.
-_MOST_CELLS = 65_536
-_SAMPLED_PER_CELL = 32
 
 _NEIGHBOURS = "neighbours array<struct<distance: double, neighbour_id: bigint>>"
 
 
-def nearest_neighbours(points: DataFrame, k: int = 5, reach: float = 1.0, cell_rows: int = CELL_ROWS) -> DataFrame:
+def nearest_neighbours(
+    points: DataFrame, k: int = 5, reach: float = 1.0, cell_rows: int = CELL_ROWS, by: str | None = None
+) -> DataFrame:
     """For each unique ``id`` with a finite ``point``: ``neighbour_rank``, ``neighbour_id`` and ``distance``.
 
     With ``reach`` 1 the result is exact. Below 1, cells farther away than that share of a row's
     bound are skipped, which spares most of the second search; no reported distance is then
-    more than ``1 / reach`` times the true one. ``points`` is read several times.
+    more than ``1 / reach`` times the true one. Given a column ``by``, only rows that agree in it
+    are neighbours. ``points`` is read several times.
     """
-    copy_no = F.row_number().over(Window.partitionBy("point").orderBy("id"))
+    points = points.select("id", "point", (F.to_json(F.array(by)) if by else F.lit("")).alias("group"))
+    copy_no = F.row_number().over(Window.partitionBy("group", "point").orderBy("id"))
     # Spark applies this limit before the shuffle too, so a much-repeated point overloads no task.
-    leading = checkpointed(points.select("id", "point", copy_no.alias("copy_no")).where(F.col("copy_no") <= k + 1))
+    leading = checkpointed(points.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k + 1))
     size, most_copies = leading.agg(F.count("*"), F.max("copy_no")).first()
 
-    searched = leading.drop("copy_no")
-    tree = _cut_into_cells(searched, size, cell_rows, k)
-    lists = _search_own_cell(searched, tree, k, reach)
-    if not isinstance(tree, int):
-        lists = _improve_from_other_cells(checkpointed(lists), k, cell_rows)
-    lists = lists.select("id", "neighbours")
+    searched = leading.select("id", "point", "group", F.col("group").alias("cell"))
+    cells = Cells.fit(searched, size, max(min(cell_rows, size // _FEWEST_CELLS), k + 1), fewest_rows=k + 1)
+    at_home = checkpointed(_search_own_cell(cells.route(searched), k))
+    lists = _improve_from_other_cells(at_home, _visitors(at_home, cells, reach), k, cell_rows)
     if most_copies == k + 1:
         lists = lists.unionByName(_link_surplus_copies(points, leading, k))
 
@@ -59,45 +57,29 @@ def nearest_neighbours(points: DataFrame, k: int = 5, reach: float = 1.0, cell_r
     ).where(F.col("distance") < np.inf)
 
 
-def _cut_into_cells(points: DataFrame, size: int, cell_rows: int, k: int) -> Tree:
-    if size <= k + 1:
-        return 0
-    cell_rows = max(min(cell_rows, size // _FEWEST_CELLS), size // _MOST_CELLS, k + 1)
-    share = min(1.0, _SAMPLED_PER_CELL / cell_rows)
-    sample = points.where(random_fraction("cells", "id") < share).toArrow().sort_by("id")
-    return split_space(to_matrix(sample["point"]), round(cell_rows * share), min(k + 1, _SAMPLED_PER_CELL // 4))
-
-
-def _search_own_cell(points: DataFrame, tree: Tree, k: int, reach: float) -> DataFrame:
-    """Each row with its ``cell``, its ``neighbours`` there, and the other cells that it must visit."""
-
-    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if len(batch):
-                yield batch.append_column("cell", pa.array(home_leaves(tree, to_matrix(batch["point"]))))
+def _search_own_cell(located: DataFrame, k: int) -> DataFrame:
+    """Add each row's ``neighbours`` in its ``cell``."""
 
     def search(cell: pa.Table) -> pa.Table:
         cell = cell.sort_by("id")
-        ids, matrix, home = cell["id"].to_numpy(), to_matrix(cell["point"]), cell["cell"][0].as_py()
+        ids, matrix = cell["id"].to_numpy(), to_matrix(cell["point"])
         found, distances = nearest(matrix, matrix, k + 1)
         is_self = (found == np.arange(len(ids))[:, None]) & (distances == 0)
         others = np.argsort(is_self, axis=1, kind="stable")[:, :k]
         found, distances = np.take_along_axis(found, others, 1), np.take_along_axis(distances, others, 1)
+        return cell.append_column("neighbours", neighbour_lists(ids[found], distances))
+
+    return located.groupBy("cell").applyInArrow(search, f"{located.schema.toDDL()}, {_NEIGHBOURS}")
 
-        visits: list[list[int]] = [[] for _ in ids]
-        for leaf, visitors in leaves_in_reach(tree, matrix, distances[:, -1] * reach):
-            if leaf != home:
-                for visitor in visitors:
-                    visits[visitor].append(leaf)
-        cell = cell.append_column("neighbours", neighbour_lists(ids[found], distances))
-        return cell.append_column("visits", pa.array(visits, pa.list_(pa.int32())))
 
-    located = "id bigint, point array<double>, cell int"
-    cells = points.mapInArrow(locate, located).groupBy("cell")
-    return cells.applyInArrow(search, f"{located}, {_NEIGHBOURS}, visits array<int>")
+def _visitors(searched: DataFrame, cells: Cells, reach: float) -> DataFrame:
+    """Each row once for every other ``cell`` that may hold a nearer neighbour than its last."""
+    radius = (F.element_at("neighbours.distance", -1) * reach).alias("radius")
+    seeking = searched.select("id", "point", F.col("cell").alias("home"), F.col("group").alias("cell"), radius)
+    return checkpointed(cells.route(seeking).where(F.col("cell") != F.col("home")).select("id", "point", "cell"))
 
 
-def _improve_from_other_cells(searched: DataFrame, k: int, party_rows: int) -> DataFrame:
+def _improve_from_other_cells(searched: DataFrame, visitors: DataFrame, k: int, party_rows: int) -> DataFrame:
     """Visitors come in parties of about ``party_rows`` at most, and each party meets a copy of the cell."""
 
     def search(cell: pa.Table) -> pa.Table:
@@ -106,13 +88,17 @@ def _improve_from_other_cells(searched: DataFrame, k: int, party_rows: int) -> D
         found, distances = nearest(matrix[is_visitor], matrix[~is_visitor], k)
         return pa.table({"id": ids[is_visitor], "neighbours": neighbour_lists(ids[~is_visitor][found], distances)})
 
-    visitors = searched.select("id", "point", F.explode("visits").alias("cell"), F.lit(True).alias("is_visitor"))
-    residents = searched.select("id", "point", "cell", F.lit(False).alias("is_visitor"))
-    # One row per visited cell is broadcast.
-    parties = F.broadcast(visitors.groupBy("cell").agg(F.ceil(F.count("*") / party_rows).alias("parties")))
-    visitors = visitors.join(parties, "cell").withColumn("party", random_bits("party", "id") % F.col("parties"))
+    parties = checkpointed(visitors.groupBy("cell").agg(F.ceil(F.count("*") / party_rows).alias("parties")))
+    visited = parties.count()
+    own_party = random_bits("party", "id") % F.col("parties")
     every_party = F.explode(F.sequence(F.lit(0), F.col("parties") - 1))
-    residents = residents.join(parties, "cell").withColumn("party", every_party)
+    visitors, residents = (
+        lookup_join(rows, parties, ["cell"], visited).select("id", "point", "cell", party.alias("party"), role)
+        for rows, party, role in (
+            (visitors, own_party, F.lit(True).alias("is_visitor")),
+            (searched, every_party, F.lit(False).alias("is_visitor")),
+        )
+    )
     abroad = residents.unionByName(visitors).groupBy("cell", "party").applyInArrow(search, f"id bigint, {_NEIGHBOURS}")
     # A row has one list of k per cell that it visited.
     closest = F.slice(F.sort_array(F.flatten(F.collect_list("neighbours"))), 1, k)
@@ -123,9 +109,9 @@ def _link_surplus_copies(points: DataFrame, leading: DataFrame, k: int) -> DataF
     """Give every copy of a point beyond the first k + 1 the first k as its neighbours."""
     link = F.struct(F.lit(0.0).alias("distance"), F.col("id").alias("neighbour_id"))
     crowded = (
-        leading.groupBy("point")
+        leading.groupBy("group", "point")
         .agg(F.sort_array(F.collect_list(link)).alias("links"), F.max("id").alias("last_searched"))
         .where(F.size("links") > k)
     )
-    copies = salted_join(points.select("id", "point"), crowded, ["point"])
+    copies = salted_join(points, crowded, ["group", "point"])
     return copies.where(F.col("id") > F.col("last_searched")).select("id", F.slice("links", 1, k).alias("neighbours"))

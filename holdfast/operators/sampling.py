@@ -36,10 +36,11 @@ def class_table(rows: DataFrame, label: str) -> DataFrame:
     return rows.where(F.col(label).isNotNull()).groupBy(label).agg(F.count("*").alias("class_rows"))
 
 
-def class_sizes(rows: DataFrame, label: str) -> dict[Hashable, int] | None:
-    """``class_table`` as a mapping in label order, or None if it is large enough to stay a table."""
-    sizes = class_table(rows, label).take(MOST_INLINE_CLASSES + 1)
-    return dict(sorted(map(tuple, sizes))) if len(sizes) <= MOST_INLINE_CLASSES else None
+def class_sizes(rows: DataFrame, label: str, expected: int = 0) -> dict[Hashable, int] | None:
+    """``class_table`` as a mapping in label order, or None if it is larger than expected and should stay a table."""
+    most = max(expected, MOST_INLINE_CLASSES)
+    sizes = class_table(rows, label).take(most + 1)
+    return dict(sorted(map(tuple, sizes))) if len(sizes) <= most else None
 
 
 def class_weight(label: str, sizes: Mapping[Hashable, int]) -> Column:

@@ -1,8 +1,9 @@
-"""Assembling a two-class training set: stacking sources, dropping unusable rows, rebalancing."""
+"""Assembling a training set: stacking sources, dropping unusable rows, rebalancing."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,8 +22,8 @@ def has_features(features: Sequence[str]) -> Column:
     return all_of(is_finite(named(name)) for name in features).eqNullSafe(True)
 
 
-def is_trainable(features: Sequence[str], label: str) -> Column:
-    return has_features(features) & F.col(label).isin(0, 1).eqNullSafe(True)
+def is_trainable(features: Sequence[str], label: str, classes: int = 2) -> Column:
+    return has_features(features) & F.col(label).isin(*range(classes)).eqNullSafe(True)
 
 
 def minority_class(sizes: Mapping[int, int]) -> int:
@@ -62,32 +63,39 @@ def stack_for_training(baseline: DataFrame, production: DataFrame, label: str) -
 def synthetic_minority(
     rows: DataFrame, label: str, keys: Sequence[str], sizes: Mapping[int, int], k: int = 5, seed: int = SEED
 ) -> DataFrame:
-    """The rows that bring the smaller class up to the larger, by SMOTE (Chawla et al., 2002).
+    """The rows that bring every smaller class up to the largest, by SMOTE (Chawla et al., 2002).
 
     ``rows`` hold their features in the array ``scaled``, and ``sizes`` counts their classes. Each
     new row lies the share ``gap`` of the way from a random ``base`` row to a random ``neighbour``
-    among its k nearest; both are given as structs of ``keys``. A class of one row has no
-    neighbours and is left alone.
+    among the k nearest of its class; both are given as structs of ``keys``. One search serves all
+    classes. A class of one row has no neighbours and is left alone.
     """
-    minority = minority_class(sizes)
-    size = sizes.get(minority, 0)
-    needed = sizes.get(1 - minority, 0) - size if size > 1 else 0
-
-    members = rows.where(F.col(label) == minority).select(F.struct(*keys).alias("key"), F.col("scaled").alias("point"))
-    members = checkpointed(with_position(members, ["key"], "id"))
-    picks = rows.sparkSession.range(1, needed + 1).select(
-        F.col("id").alias("synthetic_no"),
-        random_position(max(size, 1), "base", "id", seed=seed).alias("id"),
-        random_position(max(min(k, size - 1), 1), "neighbour", "id", seed=seed).alias("neighbour_rank"),
-        random_fraction("gap", "id", seed=seed).alias("gap"),
+    largest = max(sizes.values(), default=0)
+    grown = {value: size for value, size in sorted(sizes.items()) if 1 < size < largest}
+    last_numbers = list(accumulate((largest - size for size in grown.values()), initial=0))
+    is_grown, number = F.col(label).isin(list(grown)), F.col("synthetic_no")
+    members = rows.where(is_grown).select(label, F.struct(*keys), "scaled").toDF("group", "key", "point")
+    members = checkpointed(with_position(members, ["group", "key"], "id"))
+
+    def of_class(values: Iterable[int]) -> Column:
+        """New rows are numbered class after class, and so are the real ones."""
+        place = F.size(F.filter(F.lit(last_numbers), lambda last: last < number))
+        return F.element_at(F.lit(list(values)).cast("array<bigint>"), place)
+
+    ids_before, size = of_class(accumulate(grown.values(), initial=0)), of_class(grown.values())
+    picks = rows.sparkSession.range(1, last_numbers[-1] + 1).toDF("synthetic_no").select(
+        number,
+        (ids_before + random_position(size, "base", number, seed=seed)).alias("id"),
+        random_position(F.least(F.lit(k), size - 1), "neighbour", number, seed=seed).alias("neighbour_rank"),
+        random_fraction("gap", number, seed=seed).alias("gap"),
     )
-    linked = picks.join(nearest_neighbours(members, k), ["id", "neighbour_rank"])
+    linked = picks.join(nearest_neighbours(members, k, by="group"), ["id", "neighbour_rank"])
     starts = checkpointed(linked.join(members.withColumnRenamed("key", "base"), "id"))
-    ends = members.withColumnsRenamed({"id": "neighbour_id", "key": "neighbour", "point": "end"})
+    ends = members.select("id", "key", "point").toDF("neighbour_id", "neighbour", "end")
     # All copies of a much-repeated point have the same few neighbours, which makes those hot keys.
     return salted_join(starts, ends, ["neighbour_id"]).select(
         "synthetic_no",
-        F.lit(minority).alias(label),
+        F.col("group").alias(label),
         "base",
         "neighbour",
         "gap",

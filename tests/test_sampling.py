@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from holdfast.kernels.space import nearest
+from holdfast.operators.cells import Cells
 from holdfast.operators.neighbours import APPROXIMATE_REACH, nearest_neighbours
 from holdfast.operators.sampling import (
     class_quotas,
@@ -117,6 +118,34 @@ def test_synthetic_rows_lie_between_near_minority_rows(spark, odd_data, request)
     assert_same(sampling.smote_oversample(spark, odd_data), added)
 
 
+def test_every_smaller_class_is_grown_between_its_own_nearest_rows(spark):
+    labels = ["a"] * 300 + ["b"] * 120 + ["c"] * 40 + ["d"] * 2 + ["lone"]
+    points = np.random.default_rng(0).integers(0, 6, (len(labels), 2)).astype(float)
+    rows = frame(spark, "id int, y string, scaled array<double>", zip(range(463), labels, points.tolist(), strict=True))
+    added = records(synthetic_minority(rows, "y", ["id"], Counter(labels)))
+    assert Counter(row["y"] for row in added) == {"b": 180, "c": 260, "d": 298}
+    for row in added:
+        base, neighbour = row["base"]["id"], row["neighbour"]["id"]
+        distances = np.linalg.norm(points - points[base], axis=1)
+        assert base != neighbour and labels[base] == labels[neighbour] == row["y"]
+        assert distances[neighbour] <= np.sort(distances[np.array(labels) == row["y"]])[:6][-1]
+        np.testing.assert_allclose(row["scaled"], points[base] + row["gap"] * (points[neighbour] - points[base]))
+
+
+def test_cells_that_are_cut_again_in_tasks_stay_small_and_lose_no_neighbour(spark, monkeypatch):
+    monkeypatch.setattr("holdfast.operators.cells.FAN_OUT", 4)
+    monkeypatch.setattr("holdfast.operators.cells._ROUTED_AT_ONCE", 300)
+    matrix = np.random.default_rng(1).normal(size=(2_000, 3))
+    rows = [(at, point, str(at % 2)) for at, point in enumerate(matrix.tolist())]
+    points = frame(spark, "id bigint, point array<double>, cell string", rows)
+    cells = Cells.fit(points, 2_000, cell_rows=50, fewest_rows=6)
+    assert len(cells.deeper) == 2 and cells.route(points).groupBy("cell").count().where("count > 100").isEmpty()
+
+    distances = distances_between(matrix, matrix) + 99 * (np.add.outer(range(2_000), range(2_000)) % 2)
+    expected = [(at, rank, int(np.argsort(distances[at])[rank])) for at in range(2_000) for rank in (1, 2, 3)]
+    assert_same(nearest_neighbours(points, k=3, cell_rows=50, by="cell").drop("distance"), expected)
+
+
 @pytest.mark.parametrize("labels", [[0, 0, 0, 1], [0, 0], [0, 0, 1, 1], []])
 def test_nothing_is_added_to_a_lone_absent_or_equal_class(spark, labels):
     rows = frame(spark, "id int, y int, scaled array<double>", [(n, y, [float(n)]) for n, y in enumerate(labels)])
