@@ -1,7 +1,7 @@
 """The classifiers that compete in a training job, each a configured MLlib estimator.
 
-A candidate is fitted on examples: a unique ``example_id``, a ``features`` vector and a 0/1
-``label``. Rows made by oversampling also have a ``synthetic_no``. A candidate's fields are the
+A candidate is fitted on examples: a unique ``example_id``, a ``features`` vector and a
+``label`` from 0. Rows made by oversampling also have a ``synthetic_no``. A candidate's fields are the
 parameters that its runs record.
 """
 
@@ -9,29 +9,30 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from typing import ClassVar
 
+from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import (
     GBTClassifier,
     LogisticRegression,
     MultilayerPerceptronClassifier,
-    ProbabilisticClassificationModel,
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.draws import SEED, random_fraction
+from holdfast.functions.draws import SEED
 from holdfast.operators.sampling import class_quotas, class_sizes, class_weight, is_drawn
 
-Classifier = ProbabilisticClassificationModel
+# Any model that adds a ``prediction`` to rows of ``features``, and perhaps a ``probability`` per class.
+Classifier = Model
 
 
 @dataclass(frozen=True)
 class Candidate(ABC):
-    """Subclass this to enter any probabilistic MLlib classifier into the comparison."""
+    """A way to fit a classifier. ``Supplied`` enters any ready-made estimator into the comparison."""
 
     name: ClassVar[str]
     # Below this many rows, a task's share of one pass costs less than scheduling it.
@@ -41,16 +42,39 @@ class Candidate(ABC):
     def fit(self, examples: DataFrame, sizes: Mapping[int, int]) -> Classifier:
         """Train on ``examples``, whose classes have the given sizes."""
 
+    def settings(self) -> dict[str, object]:
+        return asdict(self)
+
+
+@dataclass(frozen=True)
+class Supplied(Candidate):
+    """Any Spark ML estimator under a name. Cross-validation picks the best of the parameter maps in ``grid``."""
+
+    name: str
+    estimator: Estimator
+    grid: Sequence[Mapping] = ({},)
+
+    def fit(self, examples: DataFrame, sizes: Mapping[int, int]) -> Classifier:
+        return self.estimator.fit(examples, self.grid[0])
+
+    def settings(self) -> dict[str, object]:
+        chosen = self.estimator.extractParamMap(self.grid[0])
+        return {"estimator": type(self.estimator).__name__} | {param.name: value for param, value in chosen.items()}
+
 
 @dataclass(frozen=True)
 class Logistic(Candidate):
-    """Minimises the class-balanced sum of log losses plus ``penalty / 2`` times the squared coefficients."""
+    """Minimises the sum of log losses plus ``penalty / 2`` times the squared coefficients.
+
+    If ``balanced``, every class weighs the same in that sum, and otherwise every row.
+    """
 
     name: ClassVar[str] = "logistic"
     fewest_rows_per_task: ClassVar[int] = 200_000
     max_iterations: int = 1_000
     penalty: float = 1.0
     tolerance: float = 1e-7
+    balanced: bool = True
 
     def fit(self, examples: DataFrame, sizes: Mapping[int, int]) -> Classifier:
         # MLlib penalises the mean loss, so the penalty is divided by the total weight.
@@ -60,7 +84,7 @@ class Logistic(Candidate):
             tol=self.tolerance,
             standardization=False,
             weightCol="weight",
-        ).fit(examples.withColumn("weight", class_weight("label", sizes)))
+        ).fit(examples.withColumn("weight", class_weight("label", sizes) if self.balanced else F.lit(1.0)))
 
 
 class _ForestModel(RandomForestClassificationModel):
@@ -142,29 +166,29 @@ class Boosting(Candidate):
 class NeuralNetwork(Candidate):
     """A feed-forward network with MLlib's sigmoid units and L-BFGS.
 
-    Left alone, L-BFGS spends all its iterations memorising the rows. It therefore stops once twenty
-    of them together cut the loss by less than the share ``tolerance`` of what it was at the start.
-    Every iteration is a full pass, so a large set takes its starting weights from a small part.
+    Left alone, L-BFGS spends all its iterations memorising the rows. It therefore runs in stretches,
+    and stops after one that lowers the mean log loss by less than ``tolerance`` per iteration.
     """
 
     name: ClassVar[str] = "neural_network"
     fewest_rows_per_task: ClassVar[int] = 5_000
     hidden_layers: tuple[int, ...] = (64, 32)
     max_iterations: int = 1_000
-    tolerance: float = 4e-3
-    warm_up_rows: int = 5_000
-    warm_up_iterations: int = 20
+    stretch: int = 20
+    tolerance: float = 1e-4
     seed: int = SEED
 
     def fit(self, examples: DataFrame, sizes: Mapping[int, int]) -> Classifier:
         width = examples.schema["features"].metadata["ml_attr"]["num_attrs"]
-        network = MultilayerPerceptronClassifier(layers=[width, *self.hidden_layers, 2], seed=self.seed)
-        share = self.warm_up_rows / sum(sizes.values())
-        warm_up = min(self.warm_up_iterations, self.max_iterations // 2) if share < 0.5 else 0
-        if warm_up:
-            part = examples.where(random_fraction("warm-up", "example_id", seed=self.seed) < share)
-            network.setInitialWeights(network.setMaxIter(warm_up).fit(part.hint("rebalance", "example_id")).weights)
-        return network.setMaxIter(self.max_iterations - warm_up).setTol(self.tolerance).fit(examples)
+        classes = examples.schema["label"].metadata["ml_attr"]["num_vals"]
+        network = MultilayerPerceptronClassifier(layers=[width, *self.hidden_layers, classes], seed=self.seed)
+        for done in range(0, self.max_iterations, self.stretch):
+            model = network.setMaxIter(min(self.stretch, self.max_iterations - done)).fit(examples)
+            losses = model.summary().objectiveHistory
+            if losses[0] - losses[-1] < self.tolerance * self.stretch:
+                break
+            network.setInitialWeights(model.weights)
+        return model
 
 
 Candidates = Sequence[Candidate]

@@ -14,12 +14,12 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.functions.columns import named
 from holdfast.functions.draws import random_bits
 from holdfast.models.candidates import Candidate, Classifier
 from holdfast.session import run_concurrently, shared_folder
 
 _MOST_ROWS_PER_TASK = 500_000
-_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
 def as_vector(point: Column, width: int) -> Column:
@@ -28,14 +28,19 @@ def as_vector(point: Column, width: int) -> Column:
 
 
 def with_predictions(classifier: Classifier, rows: DataFrame) -> DataFrame:
-    """Swap ``features`` for the ``probability`` of class 1 and the ``predicted`` class."""
-    outputs = {classifier.rawPredictionCol: "", classifier.predictionCol: "", classifier.probabilityCol: "_chances"}
-    return (
-        classifier.transform(rows, outputs)
-        .withColumn("probability", vector_to_array(F.col("_chances"))[1])
-        .withColumn("predicted", (F.col("probability") > 0.5).cast("int"))
-        .drop("features", "_chances")
-    )
+    """Swap ``features`` for a ``probability`` and the ``predicted`` class.
+
+    That is the chance of class 1 if there are two classes, and else that of the predicted one. It is
+    null if the classifier gives no chances.
+    """
+    kept = [name for name in rows.columns if name not in ("features", "probability", "predicted")]
+    # The rows' own columns are packed away, as one may be named like an output of the classifier.
+    scored = classifier.transform(rows.select(F.struct(*map(named, kept)).alias("row"), "features"))
+    predicted, probability = F.col("prediction").cast("int"), F.lit(None).cast("double")
+    if "probability" in scored.columns:
+        scored, chances = scored.withColumn("chances", vector_to_array(F.col("probability"))), F.col("chances")
+        probability = F.when(F.size(chances) == 2, F.get(chances, 1)).otherwise(F.get(chances, predicted))
+    return scored.select("row.*", probability.alias("probability"), predicted.alias("predicted"))
 
 
 @dataclass(frozen=True)
@@ -88,7 +93,7 @@ class Examples:
 
 @contextmanager
 def cached_examples(
-    rows: DataFrame, label: str, keys: Sequence[str], width: int, candidates: Sequence[Candidate]
+    rows: DataFrame, label: str, keys: Sequence[str], width: int, candidates: Sequence[Candidate], classes: int = 2
 ) -> Iterator[Examples]:
     """Cache rows that have a ``scaled`` array, and perhaps a ``fold``, for the candidates' many passes.
 
@@ -101,7 +106,7 @@ def cached_examples(
         *keys,
         random_bits("example", F.to_json(F.struct(*keys))).alias("example_id"),
         (F.col("fold") if "fold" in rows.columns else F.lit(0)).alias("fold"),
-        F.col(label).cast("int").alias("label", metadata=_TWO_CLASSES),
+        F.col(label).cast("int").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": classes}}),
         as_vector(F.col("scaled"), width),
     )
     size, cores = rows.count(), spark.sparkContext.defaultParallelism

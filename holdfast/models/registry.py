@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime, timezone
 from typing import Any
 
@@ -11,14 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.models.trained import TrainedModel
 from holdfast.operators.run_history import ARCHIVED, PRODUCTION, STAGING
-from holdfast.operators.scaling import Scaler
 from holdfast.session import small_frame
 from holdfast.sources import files
 from holdfast.sources.tables import SCHEMAS
 
 # The columns of the run history come first, so its operators apply to these runs as well.
 RUN_SCHEMA = f"""{SCHEMAS["training_runs"]}, source_rows bigint, test_rows bigint, cv_mean double, cv_std double,
-    tn bigint, fp bigint, fn bigint, tp bigint, test_precision double, test_recall double"""
+    tn bigint, fp bigint, fn bigint, tp bigint, test_precision double, test_recall double,
+    confusion array<struct<actual: int, predicted: int, row_count: bigint>>"""
 
 _VERSION_SCHEMA = """version int, stage string, run_id string, description string, registered_at string,
     model_name string, cv_mean double, test_accuracy double"""
@@ -32,7 +32,7 @@ def as_pairs(values: Mapping[str, Any]) -> list[dict[str, str]]:
 
 @dataclass(frozen=True)
 class Registration:
-    """A version as it was registered. Its stage changes only if a later one ``archives_staging``."""
+    """A version as it was registered. One that ``archives_staging`` ends the stay of the earlier ones there."""
 
     version: int
     run_id: str
@@ -45,19 +45,19 @@ class Registration:
 
 @dataclass(frozen=True)
 class ModelRegistry:
-    """Runs, models and versions are each published once and never rewritten. One writer at a time."""
+    """Runs, models, versions and moves are each published once and never rewritten. One writer at a time."""
 
     spark: SparkSession
     root: str
     name: str = "retention"
-    _seen: list[Registration] = field(default_factory=list, init=False, repr=False)
+    _documents: dict[str, dict] = field(default_factory=dict, init=False, repr=False)
     _models: dict[str, TrainedModel] = field(default_factory=dict, init=False, repr=False)
 
     def log_run(self, run: Mapping[str, Any]) -> None:
         if self.find_run(run["run_id"]) is None:
             files.publish_json(self.spark, self._run_path(run["run_id"]), {"registry_name": self.name, **run})
 
-    def log_evaluation(self, version: int, scores: Mapping[str, float]) -> None:
+    def log_evaluation(self, version: int, scores: Mapping[str, Any]) -> None:
         """Record an evaluation run apart from the training runs, among which it would count as a winner."""
         now = datetime.now(timezone.utc)
         run = {"registry_name": self.name, "version": version, "evaluated_at": now.isoformat(), **scores}
@@ -110,25 +110,32 @@ class ModelRegistry:
             return serving
         return self._add_version(chosen.run_id, PRODUCTION, False, f"Promoted from version {version}", chosen.tags)
 
+    def move_to_production(self, version: int) -> None:
+        """Move a version to Production and archive those that are there. One document says both, so all or nothing."""
+        if not 1 <= version <= len(self.registrations()):
+            raise LookupError(f"the registry at {self.root} has no version {version}")
+        stages = {each.version: ARCHIVED for each in self.current() if each.stage == PRODUCTION} | {version: PRODUCTION}
+        move = {"moved_at": datetime.now(timezone.utc).isoformat(), "stages": list(stages.items())}
+        files.publish_json(self.spark, f"{self.root}/moves/{len(self._published('moves')) + 1:08}.json", move)
+
     def registrations(self) -> list[Registration]:
         """All versions, oldest first: one small document per finished training job."""
-        for name in files.child_names(self.spark, f"{self.root}/versions")[len(self._seen) :]:
-            self._seen.append(Registration(**files.read_json(self.spark, f"{self.root}/versions/{name}")))
-        return list(self._seen)
+        return [Registration(**document) for document in self._published("versions")]
+
+    def current(self) -> list[Registration]:
+        """All versions, oldest first, each with the stage that it has now."""
+        registrations = self.registrations()
+        takeover = max((each.version for each in registrations if each.archives_staging), default=0)
+        stages = {each.version: ARCHIVED for each in registrations if each.stage == STAGING and each.version < takeover}
+        stages |= dict(change for move in self._published("moves") for change in move["stages"])
+        return [replace(each, stage=stages.get(each.version, each.stage)) for each in registrations]
 
     def versions(self) -> DataFrame:
         """Every version with its current ``stage``, its description and its tags."""
-        registrations = self.registrations()
-        last_takeover = max((each.version for each in registrations if each.archives_staging), default=0)
-        records = [asdict(each) | each.tags for each in registrations]
-        for record in records:
-            if record["stage"] == STAGING and record["version"] < last_takeover:
-                record["stage"] = ARCHIVED
-        return small_frame(self.spark, records, _VERSION_SCHEMA)
+        return small_frame(self.spark, [asdict(each) | each.tags for each in self.current()], _VERSION_SCHEMA)
 
     def newest(self, stage: str) -> Registration | None:
-        """The highest version in Production or Staging. Whatever archives one joins Staging itself."""
-        return next((each for each in reversed(self.registrations()) if each.stage == stage), None)
+        return next((each for each in reversed(self.current()) if each.stage == stage), None)
 
     def load(self, stage: str = PRODUCTION) -> tuple[int, TrainedModel]:
         """A stage's highest version and its model."""
@@ -142,13 +149,19 @@ class ModelRegistry:
 
         Earlier Production versions stand in for one that needs more. Staging tries only its newest.
         """
-        versions = [each for each in reversed(self.registrations()) if each.stage == stage]
+        versions = [each for each in reversed(self.current()) if each.stage == stage]
         for each in versions if stage == PRODUCTION else versions[:1]:
-            needed = Scaler.load(self.spark, self.model_folder(each.run_id)).features
-            if {name.lower() for name in needed} <= {name.lower() for name in fields}:
+            if set(self._model_of(each).request_fields) <= {name.lower() for name in fields}:
                 return each.version, self._model_of(each)
         return None
 
+    def _published(self, kind: str) -> list[dict]:
+        """The documents of a folder in order. As they never change, each is read once."""
+        paths = [f"{self.root}/{kind}/{name}" for name in files.child_names(self.spark, f"{self.root}/{kind}")]
+        for path in set(paths).difference(self._documents):
+            self._documents[path] = files.read_json(self.spark, path)
+        return [self._documents[path] for path in paths]
+
     def _model_of(self, registration: Registration) -> TrainedModel:
         """The few models that serve at one time are read only once."""
         if registration.run_id not in self._models:

@@ -3,30 +3,54 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.ml.util import DefaultParamsReader
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.functions.columns import named
 from holdfast.models.candidates import Candidate, Classifier
-from holdfast.models.fitting import as_vector, cached_examples, with_predictions
-from holdfast.operators.encoding import FEATURE_LIST, FeatureBuilder
+from holdfast.models.fitting import cached_examples
+from holdfast.models.stages import FeatureModel, FeatureSelection, PredictionModel, Scaling, ScalingModel, Training
+from holdfast.operators.encoding import FeatureBuilder, Recipe
 from holdfast.operators.scaling import Scaler
 from holdfast.operators.training_rows import is_trainable
 from holdfast.session import run_concurrently
-from holdfast.sources import files
+
+
+def raw_table_pipeline(candidate: Candidate, recipe: Recipe = Recipe()) -> Pipeline:
+    """All steps from a raw table to a classifier, as one Spark ML estimator."""
+    training = Training(candidate, recipe.label, [recipe.key])
+    return Pipeline(stages=[FeatureSelection(recipe), Scaling(recipe.label), training])
 
 
 @dataclass(frozen=True)
 class TrainedModel:
-    """The parts are saved and applied together, so a model never sees unscaled inputs."""
+    """The parts are saved and applied as one ``PipelineModel``, so a model never sees unscaled inputs."""
 
     classifier: Classifier
     scaler: Scaler
     builder: FeatureBuilder | None = None
+    class_names: Sequence[str] | None = None
+
+    @classmethod
+    def of(cls, pipeline: PipelineModel) -> TrainedModel:
+        *features, scaling, prediction = pipeline.stages
+        builder = features[0].builder if features else None
+        return cls(prediction.classifier, scaling.scaler, builder, prediction.class_names)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> TrainedModel:
+        return cls.of(PipelineModel.read().session(spark).load(f"{folder}/pipeline"))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        self.pipeline().write().session(spark).overwrite().save(f"{folder}/pipeline")
+
+    def pipeline(self) -> PipelineModel:
+        """It takes raw rows if the model has encoders, and else rows of features."""
+        prediction = PredictionModel(self.classifier, len(self.scaler.features), self.class_names)
+        encoding = [FeatureModel(self.builder)] if self.builder else []
+        return PipelineModel([*encoding, ScalingModel(self.scaler), prediction])
 
     @property
     def request_fields(self) -> list[str]:
@@ -35,35 +59,13 @@ class TrainedModel:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``probability`` and ``predicted`` to feature rows; both are null if a feature is unusable."""
-        return self._score(rows, self.scaler.point())
+        return replace(self, builder=None).pipeline().transform(rows)
 
     def score_raw(self, raw: DataFrame) -> DataFrame:
         """Score rows of the raw table, through the encoders that were fitted in training."""
         if self.builder is None:
             raise ValueError("this model was trained on ready-made features and has no encoders")
-        point = self.scaler.point(list(self.builder.feature_columns(raw).values()))
-        scored = self._score(self.builder.encoder.with_codes(raw), point)
-        return scored.select(*map(named, raw.columns), "probability", "predicted")
-
-    def save(self, spark: SparkSession, folder: str) -> None:
-        self.classifier.write().overwrite().save(f"{folder}/classifier")
-        self.scaler.save(spark, folder)
-        if self.builder:
-            self.builder.save(spark, folder)
-
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> TrainedModel:
-        builder = FeatureBuilder.load(spark, folder) if files.exists(spark, f"{folder}/{FEATURE_LIST}") else None
-        classifier = DefaultParamsReader.loadParamsInstance(f"{folder}/classifier", spark)
-        return cls(classifier, Scaler.load(spark, folder), builder)
-
-    def _score(self, rows: DataFrame, point: Column) -> DataFrame:
-        width = len(self.scaler.features)
-        is_usable = F.array_size(F.array_compact("_point")) == width
-        stand_in = F.when(is_usable, F.col("_point")).otherwise(F.lit([0.0] * width))
-        vectors = rows.withColumn("_point", point).select("*", as_vector(stand_in, width))
-        results = {name: F.when(is_usable, F.col(name)) for name in ("probability", "predicted")}
-        return with_predictions(self.classifier, vectors).withColumns(results).drop("_point")
+        return self.pipeline().transform(raw)
 
 
 def fit_models(

@@ -5,9 +5,9 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from functools import cached_property, partial
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType
 
@@ -23,16 +23,13 @@ from holdfast.functions.columns import (
 )
 from holdfast.functions.numbers import nan_to_null, parse_decimal
 from holdfast.operators.correlation import correlations, level_strengths
-from holdfast.operators.levels import MOST_INLINE_LEVELS, NULL_LEVEL, LevelCodes, all_levels, first_levels
+from holdfast.operators.levels import MOST_INLINE_LEVELS, NULL_LEVEL, LevelCodes, first_levels
+from holdfast.operators.one_hot import Level, OneHot, indicator_name, sparse_vector
 from holdfast.session import run_concurrently
 from holdfast.sources import files
 
 # The words of two-valued columns and the numbers that they stand for.
 FLAG_VALUES = {"No": 0, "Yes": 1, "Female": 0, "Male": 1}
-FEATURE_LIST = "features.json"
-
-# A column and one of its values.
-Level = tuple[str, str]
 
 
 @dataclass(frozen=True)
@@ -61,14 +58,14 @@ class Recipe:
 class Encoder:
     """Fitted levels that turn every column into a number or a boolean.
 
-    Columns may have any number of levels. Large dictionaries of coded columns stay in tables.
-    The levels of one-hot columns are held here, as each names a column of the encoded table.
+    Columns may have any number of levels, since large dictionaries stay in tables. Only ``transform``
+    fetches those of the one-hot columns, as each of them names a column there.
     """
 
     recipe: Recipe
     scalars: list[str]
     coded: list[str]
-    levels: dict[str, list[str]]
+    one_hot: OneHot
     codes: LevelCodes
 
     @classmethod
@@ -81,8 +78,7 @@ class Encoder:
         probes |= {f"coded:{name}": _code_text(name, recipe) for name in texts}
         found = first_levels(raw, probes, MOST_INLINE_LEVELS + 1) if probes else {}
 
-        levels = {name: found[f"plain:{name}"] for name in one_hot}
-        levels |= all_levels(raw, {name: one_hot[name] for name in levels if len(levels[name]) > MOST_INLINE_LEVELS})
+        levels = OneHot.completing({name: found[f"plain:{name}"] for name in one_hot}, raw)
         coded = [n for n in texts if n not in recipe.flags or not set(found[f"plain:{n}"]) <= set(FLAG_VALUES)]
         leading = {_code_slot(place): found[f"coded:{name}"] for place, name in enumerate(coded)}
         repaired = [name for name, stand_in in recipe.repairs.items() if stand_in in raw.columns]
@@ -91,18 +87,15 @@ class Encoder:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         self.codes.save(spark, folder)
-        state = {"recipe": asdict(self.recipe), "scalars": self.scalars, "coded": self.coded, "levels": self.levels}
+        self.one_hot.save(spark, f"{folder}/one_hot")
+        state = {"recipe": asdict(self.recipe), "scalars": self.scalars, "coded": self.coded}
         files.write_json(spark, f"{folder}/encoder.json", state)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Encoder:
         state = files.read_json(spark, f"{folder}/encoder.json")
-        return cls(**state | {"recipe": Recipe(**state["recipe"])}, codes=LevelCodes.load(spark, folder))
-
-    @cached_property
-    def indicators(self) -> dict[str, Level]:
-        """One indicator per level of a one-hot column, bar the first, which the others imply."""
-        return {f"{name}_{level}": (name, level) for name, levels in self.levels.items() for level in levels[1:]}
+        fitted = {"one_hot": OneHot.load(spark, f"{folder}/one_hot"), "codes": LevelCodes.load(spark, folder)}
+        return cls(**state | fitted | {"recipe": Recipe(**state["recipe"])})
 
     def with_codes(self, raw: DataFrame) -> DataFrame:
         """The raw rows with the helper columns that ``scalar_columns`` refer to."""
@@ -114,16 +107,23 @@ class Encoder:
         return {name: self._scalar(raw, name) for name in wanted}
 
     def transform(self, raw: DataFrame) -> DataFrame:
-        indicators = {name: _is_any_of([level]) for name, level in self.indicators.items()}
+        """A boolean column for each indicator, which suits up to some thousands of them."""
+        indicators = {name: _is_any_of([level]) for name, level in self.one_hot.indicators(raw.sparkSession).items()}
         return self.with_codes(raw).select(self.recipe.key, *aliased(self.scalar_columns(raw) | indicators))
 
     def transform_to_lists(self, raw: DataFrame) -> DataFrame:
         """The fitted rows with the sorted names of their true ``indicators`` in place of a column for each."""
-        texts = {name: named(name).cast("string") for name, levels in self.levels.items() if levels}
-        names = [F.when(text != self.levels[n][0], F.concat(F.lit(f"{n}_"), text)) for n, text in texts.items()]
-        indicators = F.sort_array(F.array_compact(F.array(*names).cast("array<string>"))).alias("indicators")
+        indicators = self.one_hot.names().alias("indicators")
         return self.with_codes(raw).select(self.recipe.key, *aliased(self.scalar_columns(raw)), indicators)
 
+    def transform_to_vectors(self, raw: DataFrame) -> DataFrame:
+        """Any rows with their ``indicators`` as one sparse MLlib vector, whose places ``one_hot.dictionary`` names."""
+        indices = F.col("_indices")
+        vector = sparse_vector(self.one_hot.size, indices, F.array_repeat(F.lit(1.0), F.size(indices)))
+        indicators = vector.alias("indicators", metadata={"ml_attr": {"num_attrs": self.one_hot.size}})
+        indexed = self.one_hot.with_indices(self.with_codes(raw), "_indices")
+        return indexed.select(self.recipe.key, *aliased(self.scalar_columns(raw)), indicators)
+
     def _scalar(self, raw: DataFrame, name: str) -> Column:
         if name in self.recipe.repairs:
             own, stand_in = (named(n) if n in raw.columns else F.lit(None) for n in (name, self.recipe.repairs[name]))
@@ -159,11 +159,16 @@ def _is_any_of(levels: Sequence[Level]) -> Column:
 
 @dataclass(frozen=True)
 class FeatureBuilder:
-    """An encoder and the encoded columns worth training on, strongest first if ``is_ranked``."""
+    """An encoder and the encoded columns worth training on, strongest first if ``is_ranked``.
+
+    ``indicators`` has the level of each kept indicator, and ``flags`` the levels that each kept flag replaces.
+    """
 
     encoder: Encoder
     kept: list[str]
     is_ranked: bool
+    indicators: dict[str, Level]
+    flags: dict[str, list[Level]]
 
     def __post_init__(self) -> None:
         tidy_names([self.encoder.recipe.key, *self.kept, self.encoder.recipe.label])
@@ -172,26 +177,32 @@ class FeatureBuilder:
     def fit(cls, raw: DataFrame, recipe: Recipe) -> FeatureBuilder:
         """Keep the columns that correlate with the label, or all of them if none does.
 
-        Indicators are judged by grouped counts, so only those that are kept ever become columns.
+        Indicators are judged by grouped counts, so only those that are kept are ever fetched.
         """
         require_columns(raw, recipe.key, recipe.label)
         encoder = Encoder.fit(raw, recipe)
-        (indicators, flags), scalars = _regrouped(encoder), encoder.scalar_columns(raw)
+        spark, scalars = raw.sparkSession, encoder.scalar_columns(raw)
+        flags = _flags(encoder.one_hot.indicators(spark, _is_replaced(recipe)), recipe)
         rows = encoder.with_codes(raw).withColumn("_target", scalars.pop(recipe.label))
         numbers = scalars | {name: _is_any_of(levels) for name, levels in flags.items()}
-        searches = [partial(_strong_numbers, rows, numbers, recipe), partial(_strong_levels, rows, indicators, recipe)]
-        of_numbers, of_levels = run_concurrently(raw.sparkSession, searches)
-        strengths = of_numbers | of_levels
+        searches = [partial(_strong_numbers, rows, numbers, recipe), partial(_strong_levels, rows, encoder)]
+        of_numbers, of_levels = run_concurrently(spark, searches)
+        strengths = of_numbers | {row.indicator: row.strength for row in of_levels}
+        if not strengths:
+            indicators = encoder.one_hot.indicators(spark, ~_is_replaced(recipe))
+            return cls(encoder, list(scalars | indicators | flags), False, indicators, flags)
         strong = sorted(strengths, key=lambda name: (-round(strengths[name], 12), name))
-        return cls(encoder, strong or list(scalars | indicators | flags), is_ranked=bool(strong))
+        indicators = {row.indicator: (row.column_name, row.level) for row in of_levels}
+        return cls(encoder, strong, True, indicators, {name: flags[name] for name in strong if name in flags})
 
     def save(self, spark: SparkSession, folder: str) -> None:
         self.encoder.save(spark, folder)
-        files.write_json(spark, f"{folder}/{FEATURE_LIST}", {"kept": self.kept, "is_ranked": self.is_ranked})
+        state = {name: value for name, value in vars(self).items() if name != "encoder"}
+        files.write_json(spark, f"{folder}/features.json", state)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> FeatureBuilder:
-        return cls(Encoder.load(spark, folder), **files.read_json(spark, f"{folder}/{FEATURE_LIST}"))
+        return cls(Encoder.load(spark, folder), **files.read_json(spark, f"{folder}/features.json"))
 
     @property
     def feature_names(self) -> list[str]:
@@ -202,33 +213,39 @@ class FeatureBuilder:
 
     def feature_columns(self, raw: DataFrame) -> dict[str, Column]:
         """The features by their final names, as columns of ``encoder.with_codes(raw)``."""
-        (indicators, flags), scalars = _regrouped(self.encoder), self.encoder.scalar_columns(raw)
+        scalars = self.encoder.scalar_columns(raw)
 
         def column(name: str) -> Column:
-            if name in flags:
-                return _is_any_of(flags[name]).cast("int")
-            return _is_any_of([indicators[name]]) if name in indicators else scalars[name]
+            if name in self.flags:
+                return _is_any_of(self.flags[name]).cast("int")
+            return _is_any_of([self.indicators[name]]) if name in self.indicators else scalars[name]
 
         return dict(zip(self.feature_names, map(column, self.kept)))
 
+    def label_column(self, raw: DataFrame) -> dict[str, Column]:
+        """The encoded label by its name; nothing for rows that have none."""
+        return {n: column for n, column in self.encoder.scalar_columns(raw).items() if n == self.encoder.recipe.label}
+
     def transform(self, raw: DataFrame) -> DataFrame:
         """The feature table: the key, the features by rank, and the label last."""
-        recipe = self.encoder.recipe
-        label = {recipe.label: self.encoder.scalar_columns(raw)[recipe.label]}
-        return self.encoder.with_codes(raw).select(recipe.key, *aliased(self.feature_columns(raw) | label))
+        columns = self.feature_columns(raw) | self.label_column(raw)
+        return self.encoder.with_codes(raw).select(self.encoder.recipe.key, *aliased(columns))
+
 
+def _is_replaced(recipe: Recipe) -> Column:
+    """Whether a flag takes the place of the row's ``indicator``."""
+    name, fragments = F.col("indicator"), [part for parts in recipe.merges.values() for part in parts]
+    return name.isin(list(recipe.renames)) | any_of(map(name.contains, fragments))
 
-def _regrouped(encoder: Encoder) -> tuple[dict[str, Level], dict[str, list[Level]]]:
-    """The indicators that stay as they are, and the flags that replace those which all say the same thing."""
-    indicators, flags = dict(encoder.indicators), {}
-    for merged, fragments in encoder.recipe.merges.items():
-        parts = [indicators.pop(name) for name in list(indicators) if any(part in name for part in fragments)]
-        if parts:
-            flags[merged] = parts
-    for old, new in encoder.recipe.renames.items():
-        if old in indicators:
-            flags[new] = [indicators.pop(old)]
-    return indicators, flags
+
+def _flags(replaced: dict[str, Level], recipe: Recipe) -> dict[str, list[Level]]:
+    """The levels behind each flag. An indicator goes to the first flag that asks for it."""
+    flags = {
+        merged: [replaced.pop(name) for name in list(replaced) if any(part in name for part in fragments)]
+        for merged, fragments in recipe.merges.items()
+    }
+    flags |= {new: [replaced[old]] for old, new in recipe.renames.items() if old in replaced}
+    return {name: levels for name, levels in flags.items() if levels}
 
 
 def _strong_numbers(rows: DataFrame, numbers: Mapping[str, Column], recipe: Recipe) -> dict[str, float]:
@@ -241,11 +258,11 @@ def _strong_numbers(rows: DataFrame, numbers: Mapping[str, Column], recipe: Reci
     return dict(scores.where(strength > recipe.min_correlation).select("pair", strength).collect())
 
 
-def _strong_levels(rows: DataFrame, indicators: Mapping[str, Level], recipe: Recipe) -> dict[str, float]:
-    if not indicators:
-        return {}
-    names = {level: name for name, level in indicators.items()}
-    categories = {column: named(column).cast("string") for column in dict(indicators.values())}
-    strong = level_strengths(rows, "_target", categories).where(F.col("strength") > recipe.min_correlation)
-    found = {(row.column_name, row.level): row.strength for row in strong.collect()}
-    return {names[level]: strength for level, strength in found.items() if level in names}
+def _strong_levels(rows: DataFrame, encoder: Encoder) -> list[Row]:
+    first, column = encoder.one_hot.first, F.col("column_name")
+    if not first:
+        return []
+    strengths = level_strengths(rows, "_target", {name: named(name).cast("string") for name in first})
+    is_strong = (F.col("strength") > encoder.recipe.min_correlation) & (F.col("level") != translate(column, first))
+    named_levels = strengths.withColumn("indicator", indicator_name(column))
+    return named_levels.where(is_strong & ~_is_replaced(encoder.recipe)).collect()

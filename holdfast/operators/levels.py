@@ -12,7 +12,7 @@ from holdfast.functions.columns import melt, named, names_where
 from holdfast.functions.numbers import sum_if
 from holdfast.operators.ordering import OrderedRows, Span, total
 from holdfast.operators.skew import salted_join
-from holdfast.session import checkpointed
+from holdfast.session import checkpointed, small_frame
 from holdfast.sources import files
 from holdfast.sources.datasets import write_dataset
 
@@ -48,14 +48,6 @@ def first_levels(rows: DataFrame, columns: Mapping[str, Column], how_many: int)
     return levels
 
 
-def all_levels(rows: DataFrame, columns: Mapping[str, Column]) -> dict[str, list[str]]:
-    """Each column's non-null levels in code point order, for when every one of them is to name a column."""
-    levels: dict[str, list[str]] = {name: [] for name in columns}
-    for name, level in sorted(_distinct_levels(rows, columns).collect()) if columns else ():
-        levels[name].append(level)
-    return levels
-
-
 def _distinct_levels(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     return melt(rows, columns, name="column_name", value="level").where(F.col("level").isNotNull()).distinct()
 
@@ -110,6 +102,20 @@ class LevelCodes:
         state = files.read_json(spark, f"{folder}/levels.json")
         return cls(**state, dictionary=spark.read.parquet(f"{folder}/dictionary") if state["joined"] else None)
 
+    def table(self, spark: SparkSession) -> DataFrame:
+        """Every ``column_name`` and ``level`` with its ``code``."""
+        inline = [
+            {"column_name": name, "level": level, "code": code}
+            for name, levels in self.inline.items()
+            for code, level in enumerate(levels)
+        ]
+        listed = small_frame(spark, inline, "column_name string, level string, code bigint")
+        return listed.unionByName(self.dictionary) if self.joined else listed
+
+    def level_counts(self) -> dict[str, int]:
+        counted = self.dictionary.groupBy("column_name").count().collect() if self.joined else ()
+        return {name: len(levels) for name, levels in self.inline.items()} | dict(counted)
+
     def encode(self, rows: DataFrame, suffix: str = "") -> DataFrame:
         """Put each cell's code in its place, or beside it given a suffix. Unseen levels get null."""
         coded = rows.withColumns({name + suffix: level_code(named(name), known) for name, known in self.inline.items()})

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.columns import named, require_columns
 from holdfast.operators.encoding import Encoder, FeatureBuilder, Recipe
+from holdfast.operators.levels import level_code
 from holdfast.operators.sampling import class_quotas, class_sizes, is_drawn
 from holdfast.operators.scaling import Scaler
-from holdfast.operators.training_rows import is_trainable, stack_for_training, synthetic_minority
+from holdfast.operators.training_rows import has_features, is_trainable, stack_for_training, synthetic_minority
 from holdfast.session import run_concurrently, written_out
 from holdfast.sources import files
 from holdfast.sources.billing_export import billing_schema, parse_lines
@@ -45,12 +46,16 @@ def write_encoded(raw: DataFrame, encoder: Encoder, folder: str, file_format: st
 
 @dataclass(frozen=True)
 class FeatureTable:
-    """Rows of keys, features and a label, with the encoders behind them if those are known."""
+    """Rows of keys, features and a label, with the encoders behind them if those are known.
+
+    The label is 0 or 1, or else a place in ``class_names``.
+    """
 
     rows: DataFrame
     label: str = LABEL
     keys: Sequence[str] = (KEY,)
     builder: FeatureBuilder | None = None
+    class_names: Sequence[str] | None = None
 
     def __post_init__(self) -> None:
         require_columns(self.rows, self.label, *self.keys)
@@ -59,21 +64,23 @@ class FeatureTable:
 
     @classmethod
     def build(
-        cls, raw: DataFrame, folder: str, recipe: Recipe = Recipe(), file_format: str = "parquet"
+        cls, raw: DataFrame, folder: str, recipe: Recipe = Recipe(), file_format: str = "parquet", sparse: bool = False
     ) -> FeatureTable:
         """Encode a raw table and select its features, replacing both tables and the fitted state.
 
         A table without the recipe's key gets one. It is stored first, so that every scan sees the same keys.
+        If ``sparse``, the encoded table is Parquet with one vector of indicators, for any number of levels.
         """
         require_columns(raw, recipe.label)
         if recipe.key not in raw.columns:
             raw = written_out(raw.select(F.monotonically_increasing_id().alias(recipe.key), "*"))
         spark, builder = raw.sparkSession, FeatureBuilder.fit(raw, recipe)
+        encode = builder.encoder.transform_to_vectors if sparse else builder.encoder.transform
         rows, _ = run_concurrently(
             spark,
             [
                 lambda: write_dataset(builder.transform(raw), f"{folder}/features", file_format),
-                lambda: write_dataset(builder.encoder.transform(raw), f"{folder}/encoded", file_format),
+                lambda: write_dataset(encode(raw), f"{folder}/encoded", "parquet" if sparse else file_format),
             ],
         )
         builder.save(spark, folder)
@@ -86,13 +93,25 @@ class FeatureTable:
         recipe = builder.encoder.recipe
         return cls(spark.read.parquet(f"{folder}/features"), recipe.label, [recipe.key], builder)
 
+    @classmethod
+    def of_classes(cls, rows: DataFrame, label: str, features: Sequence[str], keys: Sequence[str]) -> FeatureTable:
+        """The rows with a label and finite features. Each distinct label among them is a class, in sorted order."""
+        usable = rows.select(*keys, *map(named, features), label).where(has_features(features)).dropna(subset=label)
+        classes = usable.select(label, F.col(label).cast("string")).distinct().collect()
+        names = [name for _, name in sorted(classes)]
+        return cls(usable.withColumn(label, level_code(F.col(label).cast("string"), names)), label, keys, None, names)
+
+    @property
+    def classes(self) -> int:
+        return max(2, len(self.class_names or ()))
+
     @property
     def features(self) -> list[str]:
         return [name for name in self.rows.columns if name != self.label and name not in self.keys]
 
     def usable(self) -> DataFrame:
-        """The rows with a 0/1 label and nothing but finite features."""
-        usable = self.rows.where(is_trainable(self.features, self.label))
+        """The rows with a valid label and nothing but finite features."""
+        usable = self.rows.where(is_trainable(self.features, self.label, self.classes))
         return usable.withColumn(self.label, F.col(self.label).cast("int"))
 
     def standardised(self) -> DataFrame:
@@ -117,7 +136,7 @@ class FeatureTable:
     def split(self, test_share: float = TEST_SHARE) -> Split:
         """The usable rows are stored once, as the steps that follow read them several times."""
         usable = written_out(self.usable())
-        sizes = class_sizes(usable, self.label)
+        sizes = class_sizes(usable, self.label, self.classes)
         quotas = class_quotas(sizes, test_share)
         is_test = is_drawn(usable, self.label, self.keys, quotas, "split")
         train_sizes = {value: size - quotas[value] for value, size in sizes.items()}

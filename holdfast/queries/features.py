@@ -14,8 +14,9 @@ from holdfast.operators.scaling import Scaler
 from holdfast.operators.training_rows import stack_for_training
 from holdfast.plans.preprocessing import FeatureTable, write_encoded
 from holdfast.session import output_folder
+from holdfast.sources.datasets import write_dataset
 from holdfast.sources.tables import read_log, read_table
-from holdfast.telecom import CATEGORY_COLUMNS, FEATURES, KEY, LABEL
+from holdfast.telecom import CATEGORY_COLUMNS, FEATURES, KEY, LABEL, ONE_HOT_COLUMNS
 
 _FORM_CATEGORIES = ("internet_service", "contract", "payment_method")
 
@@ -30,6 +31,16 @@ def build_encoded_table(
     return encoder.transform_to_lists(raw)
 
 
+def encode_sparse_vectors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write all categories, the customer id among them, as one sparse vector; the result lists its set places."""
+    folder, raw = output_folder(spark, output_dir), read_table(spark, data_dir, "subscribers")
+    encoder = Encoder.fit(raw, Recipe(ignored=(), one_hot=("customer_id", *ONE_HOT_COLUMNS)))
+    encoder.save(spark, folder)
+    write_dataset(encoder.one_hot.dictionary(spark), f"{folder}/indicators")
+    stored = write_dataset(encoder.transform_to_vectors(raw), f"{folder}/encoded")
+    return stored.select(KEY, F.unwrap_udt("indicators").alias("vector")).select(KEY, "vector.size", "vector.indices")
+
+
 def build_feature_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the features that correlate with leaving; the result has a row per subscriber and feature."""
     table = FeatureTable.build(read_table(spark, data_dir, "subscribers"), output_folder(spark, output_dir))

@@ -110,3 +110,18 @@ JOIN (SELECT column_name, count(*) AS total_rows, count(*) - count(level) AS nul
              count(DISTINCT level) AS distinct_levels
       FROM cells GROUP BY ALL) USING (column_name)
 """
+
+_SPARSE_COLUMNS = ", ".join(["customer_id", *ONE_HOT_COLUMNS])
+
+ENCODE_SPARSE_VECTORS = f"""
+WITH cells AS (
+    SELECT row_id, unnest([{_SPARSE_COLUMNS}]) AS level, generate_subscripts([{_SPARSE_COLUMNS}], 1) AS place
+    FROM subscribers),
+indicators AS (
+    SELECT *, (row_number() OVER (ORDER BY place, level) - 1)::INT AS at_index
+    FROM (SELECT place, level FROM cells WHERE level IS NOT NULL GROUP BY place, level
+          QUALIFY level > min(level) OVER (PARTITION BY place)))
+SELECT row_id, (SELECT count(*)::INT FROM indicators) AS size,
+       coalesce(list(at_index ORDER BY at_index) FILTER (at_index IS NOT NULL), []) AS indices
+FROM cells LEFT JOIN indicators USING (place, level) GROUP BY row_id
+"""

@@ -12,17 +12,19 @@ from pyspark.sql import functions as F
 from holdfast.models.candidates import Forest, Logistic
 from holdfast.models.registry import ModelRegistry
 from holdfast.models.routing import routed_model
+from holdfast.models.trained import TrainedModel, raw_table_pipeline
 from holdfast.operators.run_history import PRODUCTION, STAGING, serving_versions
 from holdfast.plans.preprocessing import FeatureTable
 from holdfast.plans.requests import predict_batches
 from holdfast.plans.training import fill_vacant_stages
 from holdfast.session import output_folder
-from holdfast.sources.tables import read_log, read_table, stream_table, table_path
+from holdfast.sources.tables import read_log, read_table, stream_table
 from holdfast.streaming.monitor import ServingMonitor
 from holdfast.streaming.scoring import FormScoring
 from holdfast.telecom import FEATURES, KEY, LABEL
 
-_STARTERS = {PRODUCTION: Logistic(tolerance=1e-4), STAGING: Forest(trees=30)}
+_STARTERS = {PRODUCTION: Logistic(), STAGING: Forest(trees=30)}
+_FROM_RAW = "initial-from-raw"
 
 
 def batch_predict(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -37,7 +39,8 @@ def score_subscribers(spark: SparkSession, data_dir: str, output_dir: str | None
     folder, raw = output_folder(spark, output_dir), read_table(spark, data_dir, "subscribers")
     registry = ModelRegistry(spark, f"{folder}/registry")
     if registry.newest(PRODUCTION) is None:
-        fill_vacant_stages(registry, FeatureTable.build(raw, folder), {PRODUCTION: _STARTERS[PRODUCTION]})
+        registry.save_model(_FROM_RAW, TrainedModel.of(raw_table_pipeline(_STARTERS[PRODUCTION]).fit(raw)))
+        registry.register(_FROM_RAW, PRODUCTION, "Initial model of the raw subscribers")
     version, model = registry.load()
     scored = model.score_raw(raw.drop(LABEL))
     return scored.select(KEY, "customer_id", F.lit(version).alias("version"), "probability", "predicted")
@@ -74,12 +77,10 @@ def survey_scoring_stream(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def serving_monitor_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Stream raw requests through scoring, logging and metrics, and list the four alerts' episodes."""
+    """Stream raw calls through scoring and logging, and keep latency, errors, drift, accuracy and alerts per tick."""
     folder = output_folder(spark, output_dir)
-    registry = _registry_with(spark, data_dir, folder, PRODUCTION)
-    baseline, timings = read_table(spark, data_dir, "feature_baseline"), table_path(data_dir, "payload_timings")
-    job = ServingMonitor(registry, baseline, f"{folder}/monitor", timings)
-    return job.catch_up(stream_table(spark, data_dir, "api_payloads"))
+    job = ServingMonitor(_registry_with(spark, data_dir, folder, PRODUCTION, STAGING), f"{folder}/monitor")
+    return job.catch_up(stream_table(spark, data_dir, "api_payloads"), stream_table(spark, data_dir, "payload_timings"))
 
 
 def _registry_with(spark: SparkSession, data_dir: str, folder: str, *stages: str) -> ModelRegistry:

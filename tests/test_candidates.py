@@ -5,7 +5,7 @@ import random
 from itertools import pairwise
 
 import pytest
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassifier, MultilayerPerceptronClassifier
 from pyspark.sql import functions as F
 
 from holdfast.models.candidates import Boosting, Forest, NeuralNetwork
@@ -19,7 +19,7 @@ from tests.support import assert_same, data_folder, frame
 
 @pytest.mark.parametrize(
     "candidate",
-    [Forest(trees=20), Boosting(max_trees=5), NeuralNetwork(warm_up_rows=300)],
+    [Forest(trees=20), Boosting(max_trees=5), NeuralNetwork()],
     ids=lambda candidate: candidate.name,
 )
 def test_a_ring_is_learned_despite_odd_rows_and_survives_saving(spark, tmp_path, candidate):
@@ -39,6 +39,23 @@ def test_a_ring_is_learned_despite_odd_rows_and_survives_saving(spark, tmp_path,
     assert scored.where("id < 300").agg(F.avg((F.col("predicted") == F.col("outside")).cast("int"))).first()[0] > 0.85
 
 
+@pytest.mark.parametrize("size", [600, 12_000])
+def test_the_network_stops_by_one_absolute_rule_at_every_size(spark, monkeypatch, size):
+    stretches, fit = [], MultilayerPerceptronClassifier._fit
+
+    def recorded(network, examples):
+        model = fit(network, examples)
+        losses = model.summary().objectiveHistory
+        stretches.append((examples.count(), losses[0] - losses[-1]))
+        return model
+
+    monkeypatch.setattr(MultilayerPerceptronClassifier, "_fit", recorded)
+    rows = spark.range(size).selectExpr("id", "id % 10 AS x", "int(id % 10 > id % 7) AS y")
+    fit_models(rows, [NeuralNetwork(hidden_layers=(8, 4))], ["x"], "y", ["id"])
+    sizes, (*gains, last_gain) = zip(*stretches)
+    assert set(sizes) == {size} and last_gain < 20 * 1e-4 <= min(gains)
+
+
 def test_boosting_goes_on_until_the_held_out_loss_stops_falling(spark):
     table = FeatureTable(read_table(spark, data_folder("sf0.01"), "feature_baseline"))
     with cached_examples(table.standardised(), table.label, table.keys, len(table.features), [Boosting()]) as examples:

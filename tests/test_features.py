@@ -1,11 +1,16 @@
 """Encoding, selection and scaling in the cases that the subscriber table does not show."""
 
+from dataclasses import replace
+
 import pytest
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
+from holdfast.models.candidates import Logistic
+from holdfast.models.trained import TrainedModel, fit_models
 from holdfast.operators.correlation import correlations
 from holdfast.operators.encoding import Encoder, FeatureBuilder, Recipe
-from holdfast.operators.levels import LevelCodes
+from holdfast.operators.levels import MOST_INLINE_LEVELS, LevelCodes
 from holdfast.operators.scaling import Scaler
 from holdfast.operators.training_rows import stack_for_training
 from holdfast.plans.preprocessing import FeatureTable
@@ -62,6 +67,38 @@ def test_two_thousand_levels_in_a_one_hot_and_a_flag_column(spark, tmp_path):
     assert_same(listed, [(at, [f"c_{c}"] if at and c else []) for at, c, _, _ in rows])
 
 
+def test_two_hundred_thousand_levels_are_selected_and_scored_without_fetching_them(spark, tmp_path, monkeypatch):
+    is_common = F.col("id") >= 200_000
+    level = F.when(is_common, "x y").otherwise(F.format_string("j%06d", "id")).alias("c")
+    raw = spark.range(250_000).select("id", level, F.when(is_common, "Yes").otherwise("No").alias("y"))
+    fetched, collect = [], type(raw).collect
+    monkeypatch.setattr(type(raw), "collect", lambda rows: fetched.append(collect(rows)) or fetched[-1])
+
+    table = FeatureTable.build(raw, str(tmp_path), RECIPE, sparse=True)
+    (model,) = fit_models(table.rows, [Logistic(max_iterations=3)], table.features, "y", ["id"])
+    replace(model, builder=table.builder).save(spark, str(tmp_path))
+    new = frame(spark, "id bigint, c string", [(1, "x y"), (2, "j000007"), (3, "unseen"), (4, None)])
+    scored = TrainedModel.load(spark, str(tmp_path)).score_raw(new)
+    assert_same(scored.select("id", "predicted"), [(1, 1), (2, 0), (3, 0), (4, 0)])
+    assert table.features == ["c_x_y"] and max(map(len, fetched)) <= MOST_INLINE_LEVELS + 1
+
+    vectors = spark.read.parquet(f"{tmp_path}/encoded").select("id", F.unwrap_udt("indicators").alias("vector"))
+    expected = F.array_remove(F.array(F.least("id", F.lit(200_000)) - 1), -1)
+    assert vectors.where((F.col("vector.indices") == expected) & (F.col("vector.size") == 200_000)).count() == 250_000
+
+
+def test_sparse_vectors_hold_what_the_wide_table_does_and_mllib_learns_from_them(spark):
+    recipe, schema = replace(RECIPE, one_hot=["c", "none", "n"]), "id int, c string, none string, n int, y string"
+    rows = [(at, [None, "a", "b", "c"][at % 4], None, at % 3, "Yes" if at % 4 == 3 else "No") for at in range(24)]
+    encoder = Encoder.fit(frame(spark, schema, rows), recipe)
+    raw = frame(spark, schema, [*rows, (24, "unseen", "too", 7, "No")])
+    vectors, wide = encoder.transform_to_vectors(raw), encoder.transform(raw)
+    assert_same(encoder.one_hot.dictionary(spark).select("index", "indicator"), enumerate(wide.columns[2:]))
+    assert_same(wide, [(at, y, *map(bool, vector.toArray())) for at, y, vector in vectors.collect()])
+    model = LogisticRegression(featuresCol="indicators", labelCol="y", maxIter=5).fit(vectors)
+    assert model.transform(vectors).where("prediction != y").isEmpty()
+
+
 def test_saved_encoders_rebuild_the_stored_feature_table(spark, odd_data, tmp_path):
     raw = read_table(spark, odd_data, "subscribers")
     built = FeatureTable.build(raw, str(tmp_path))
