@@ -21,6 +21,7 @@ from holdfast.operators.run_history import ARCHIVED, PRODUCTION, STAGING
 from holdfast.operators.stability import PSI_THRESHOLD
 from holdfast.plans import lifecycle
 from holdfast.plans.preprocessing import FeatureTable, ingest_export
+from holdfast.plans.promotion import promote_if_better
 from holdfast.plans.reports import Reporter
 from holdfast.plans.requests import predict_batches
 from holdfast.plans.training import (
@@ -29,6 +30,7 @@ from holdfast.plans.training import (
     TrainingJob,
     evaluate_production,
     retraining_table,
+    train_classes,
     train_from_csv,
 )
 from holdfast.session import build_session
@@ -60,6 +62,9 @@ _OPTIONS = {
     "stage": {"choices": [STAGING, PRODUCTION, ARCHIVED], "default": STAGING},
     "candidates": {"nargs": "+", "choices": list(_CANDIDATES), "default": list(_CANDIDATES)},
     "threshold": {"type": float, "default": PSI_THRESHOLD, "help": "the stability index that counts as drift"},
+    "features": {"nargs": "+", "help": "the numeric columns to predict from"},
+    "key": {"default": KEY, "help": "a column that tells the rows apart"},
+    "sparse": {"action": "store_true", "default": False, "help": "store the indicators as one vector"},
     "target": {"default": LABEL, "help": "the label column"},
 }
 
@@ -90,7 +95,7 @@ def ingest(spark: SparkSession, args: Namespace) -> dict:
 
 def features(spark: SparkSession, args: Namespace) -> dict:
     """Write the encoded table and the feature table."""
-    table = FeatureTable.build(read_dataset(spark, args.raw), args.output, file_format=args.format)
+    table = FeatureTable.build(read_dataset(spark, args.raw), args.output, file_format=args.format, sparse=args.sparse)
     return {"features": table.features}
 
 
@@ -102,7 +107,15 @@ def snapshot(spark: SparkSession, args: Namespace) -> dict:
 def train(spark: SparkSession, args: Namespace) -> dict:
     """Compare the classifiers on a raw table and register the best."""
     job = TrainingJob(ModelRegistry(spark, args.registry), args.output, candidates=_chosen(args))
-    return asdict(job.run(FeatureTable.build(read_dataset(spark, args.raw), args.output)).registration)
+    table = FeatureTable.build(read_dataset(spark, args.raw), args.output, sparse=args.sparse)
+    return asdict(job.run(table).registration)
+
+
+def train_label(spark: SparkSession, args: Namespace) -> dict:
+    """Compare the classifiers on a label with any number of classes and register the best. Boosting takes two only."""
+    job = TrainingJob(ModelRegistry(spark, args.registry), args.output, candidates=_chosen(args))
+    summary = train_classes(job, read_dataset(spark, args.dataset), args.target, args.features, args.key)
+    return {"classes": [row.asDict() for row in summary.collect()]}
 
 
 def train_csv(spark: SparkSession, args: Namespace) -> dict:
@@ -144,6 +157,12 @@ def promote(spark: SparkSession, args: Namespace) -> dict:
     return asdict(ModelRegistry(spark, args.registry).promote(args.version))
 
 
+def challenge(spark: SparkSession, args: Namespace) -> dict:
+    """Score a test set with Production and Staging, and promote Staging if it gets more right."""
+    compared = promote_if_better(ModelRegistry(spark, args.registry), read_dataset(spark, args.test), args.target)
+    return {"versions": [row.asDict() for row in compared.collect()]}
+
+
 def predict(spark: SparkSession, args: Namespace) -> dict:
     """Answer batch requests with the Production model."""
     payloads = read_dataset(spark, args.payloads).distinct()
@@ -165,15 +184,17 @@ def quality(spark: SparkSession, args: Namespace) -> dict:
 _COMMANDS = {
     run: "data output",
     ingest: "export output",
-    features: "raw output format",
+    features: "raw output format sparse",
     snapshot: "dataset store name",
-    train: "raw registry output candidates",
+    train: "raw registry output candidates sparse",
+    train_label: "dataset target features key registry output candidates",
     train_csv: "raw output target",
     retrain: "mode raw baseline? production? registry output stage candidates",
     first_model: "store digest registry output candidates",
     weekly: "raw production registry output threshold stage candidates",
     evaluate: "test registry output target",
     promote: "registry version",
+    challenge: "test registry target",
     predict: "payloads registry output",
     monitor: "baseline production output target",
     quality: "dataset output name",
