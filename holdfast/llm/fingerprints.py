@@ -8,9 +8,10 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.llm.adjacent import with_next
 from holdfast.llm.expressions import array_sum, whole_text
 from holdfast.llm.kernels.batches import per_row
 from holdfast.llm.kernels.gear import LENGTH_MASK, chunk_digests
@@ -40,6 +41,16 @@ def containment(part: Column, whole: Column) -> Column:
     return F.coalesce(share, (F.size(whole) == 0).cast("double"))
 
 
+def compared_with_next(docs: DataFrame) -> DataFrame:
+    """Each row's ``doc_id``, ``text`` and ``chunks``, the same of the next row, and ``near_next``, their containment.
+
+    In a crawl or an edit history, that tells how much of a document lives on in its successor.
+    ``with_next`` says what follows ties, null ids and the last row.
+    """
+    texts = docs.select("doc_id", whole_text().alias("text"), fingerprint(F.col("text")).alias("chunks"))
+    return with_next(texts, "text", "chunks").withColumn("near_next", containment(F.col("chunks"), F.col("next_chunks")))
+
+
 def as_text(chunks: Column) -> Column:
     """A fingerprint as hexadecimal numbers with spaces between them."""
     return F.array_join(F.transform(chunks, lambda chunk: F.hex(chunk)), " ")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from holdfast.llm import quality_rules as rules
 from holdfast.llm.byte_pairs import BytePairCodec
 from holdfast.llm.expressions import with_fields
+from holdfast.llm.fingerprints import as_text, compared_with_next
 from holdfast.llm.importance import ImportanceSampler
 from holdfast.llm.jaccard_join import JaccardJoin
 from holdfast.llm.license_signatures import SIGNATURES, Signature
@@ -15,6 +16,7 @@ from holdfast.llm.licenses import find_licenses, summarize_licenses
 from holdfast.llm.near_duplicates import NearDuplicates
 from holdfast.llm.packing import pack_by_retrieval
 from holdfast.llm.quality import Cascade
+from holdfast.llm.quotations import formatted_chats
 from holdfast.llm.sharding import kd_shards
 from holdfast.llm.spelling import SpellingVariants, letter_runs
 from holdfast.llm.tables import read_table, vocabulary_path
@@ -29,6 +31,11 @@ BASE_PHRASES = (
 )
 
 
+def chats_for_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation's messages in reply order, without quotations, and as training text."""
+    return formatted_chats(read_table(spark, data_dir, "conversations"))
+
+
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's licenses, and the number and places of the base phrases in it."""
     matches = find_licenses(read_table(spark, data_dir, "documents"), [*BASE_PHRASES, *SIGNATURES])
@@ -118,6 +125,12 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *[measure.name for measure in report], base_failed.alias("base_failed"), "kept")
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint, and how much of it the next document contains."""
+    compared = compared_with_next(read_table(spark, data_dir, "documents"))
+    return compared.select("doc_id", as_text(F.col("chunks")).alias("fingerprint"), "near_next")
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates by shingles of four words, and whether it is the one to keep."""
     return NearDuplicates(shingle_words=4).groups(read_table(spark, data_dir, "documents"))

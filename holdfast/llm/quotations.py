@@ -71,6 +71,11 @@ def link_quotations(messages: DataFrame, short_conversation: int = SHORT_CONVERS
     )
 
 
+def formatted_chats(messages: DataFrame) -> DataFrame:
+    """The rows of ``link_quotations``, each with its ``markup`` as training text."""
+    return link_quotations(messages).withColumn("markup", chat_markup(F.col("role"), F.col("text")))
+
+
 def chat_markup(role: Column, text: Column) -> Column:
     """One turn as training text. A text cannot forge the markers, and a null role is ``unknown``."""
 

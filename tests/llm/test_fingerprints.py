@@ -1,13 +1,14 @@
 from __future__ import annotations
 
+import random
 import statistics
 
 from pyspark.sql import functions as F
 
-from holdfast.llm.fingerprints import as_text, containment, covered_bytes, fingerprint
+from holdfast.llm.fingerprints import as_text, compared_with_next, containment, covered_bytes, fingerprint
 from holdfast.llm.kernels.gear import chunks, gear_hashes
-from tests.llm.corpus import ODD_TEXTS, documents, prose
-from tests.support import frame, records
+from tests.llm.corpus import ODD_TEXTS, documents, prose, with_decoys
+from tests.support import assert_same, frame, records
 
 
 def test_the_doubled_hash_equals_the_rolling_one():
@@ -45,6 +46,38 @@ def test_containment_survives_shifts_and_is_weighted_by_length(spark):
         assert row.low <= row.share <= row.high
 
 
+def plain_chunks(text: str | None) -> set[bytes]:
+    """Chunks of about 64 bytes, cut byte by byte."""
+    gear = [int(gear_hashes(bytes([byte]))[0]) for byte in range(256)]
+    cut, rolling = [b""], 0
+    for byte in b" ".join((text or "").lower().encode().split()):
+        rolling, cut[-1] = (2 * rolling + gear[byte]) % 2**32, cut[-1] + bytes([byte])
+        size = len(cut[-1])
+        if size == 256 or (size > 16 and rolling < (2**25 if size <= 64 else 2**27)):
+            cut.append(b"")
+    return set(cut) - {b""}
+
+
+def test_likeness_to_the_next_document_equals_a_plain_version(spark):
+    draw, passages = random.Random(0), [prose(size, size) for size in range(5, 90, 12)]
+    texts = [*ODD_TEXTS, *[" ".join(draw.choices(passages, k=draw.randint(1, 5))) for _ in range(40)]]
+    sets, expected = list(map(plain_chunks, texts)), []
+    for at, (own, following) in enumerate(zip(sets, sets[1:] + sets[:1])):
+        likeness = sum(map(len, own & following)) / sum(map(len, own)) if own else float(not following)
+        expected.append((at, len(own), likeness))
+    compared = compared_with_next(with_decoys(documents(spark, texts), "row", "home", "chunks", "next_text"))
+    assert_same(compared.select("doc_id", F.size("chunks"), "near_next"), expected)
+
+
+def test_null_and_repeated_ids_a_single_row_and_no_rows(spark):
+    def pairs(*rows: tuple):
+        return compared_with_next(frame(spark, "doc_id bigint, text string", rows)).select("doc_id", "next_text")
+
+    assert_same(pairs((None, "z"), (2, "b"), (1, None), (2, "b")), [(1, "b"), (2, "b"), (2, "z"), (None, "")])
+    assert_same(pairs((5, "a")), [(5, "a")])
+    assert_same(pairs(), [])
+
+
 def test_odd_texts(spark):
     chunk_set = fingerprint(F.col("text"))
     rows = documents(spark, ODD_TEXTS).withColumns({"hex": as_text(chunk_set), "n": covered_bytes(chunk_set)})

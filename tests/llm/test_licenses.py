@@ -1,7 +1,9 @@
 from __future__ import annotations
 
+import random
 import re
 
+import regex
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
@@ -74,6 +76,33 @@ def test_suppression_by_priority_containment_and_rule_order(spark):
     assert_same(survivors, [("outer", 0, 2), ("overlapping peer", 2, 3), ("strong", 5, 6), ("inner", 8, 9)])
 
 
+def plain_matches(text: str) -> list[tuple]:
+    """Every signature tried on the text, and every match held against every other."""
+    line = " ".join(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.encode().lower().decode()))
+    found = [
+        (rule, signature.priority, line.count(" ", 0, match.start()), line.count(" ", 0, match.end()))
+        for rule, signature in enumerate(SIGNATURES)
+        for match in regex.finditer(f"(?<![^ ])(?:{signature.pattern})(?![^ ])", line)
+    ]
+
+    def beats(rival: tuple, match: tuple) -> bool:
+        (rule, priority, first, last), (own_rule, own_priority, own_first, own_last) = rival, match
+        if priority != own_priority:
+            return priority > own_priority and first <= own_last and own_first <= last
+        return first <= own_first and own_last <= last and ((first, last) != (own_first, own_last) or rule < own_rule)
+
+    return [(match[0], *match[2:], any(beats(rival, match) for rival in found)) for match in found]
+
+
+def test_gated_matches_and_their_suppression_equal_a_search_by_all_signatures(spark):
+    draw, notices = random.Random(0), [notice.split() for notice in NOTICES]
+    cuttings = [" ".join(words[draw.randrange(3) : draw.randint(3, 16)]) for words in notices * 10]
+    texts = [*ODD_TEXTS[:11], *NOTICES, *[" ".join(draw.sample(cuttings, 5)) for _ in range(150)]]
+    matches = find_licenses(documents(spark, texts)).dropna(subset="rule")
+    expected = [(at, *match) for at, text in enumerate(texts) for match in plain_matches(text or "")]
+    assert_same(matches.select("doc_id", "rule", "first_word", "last_word", "suppressed"), expected)
+
+
 def test_base_phrases_equal_a_plain_search(spark, tmp_path):
     awkward = ["cc by nc " * 3_000, "écc by nc", "CC_BY_NC", "under the mit licenses", f"{prose(50_000)} cc by nc"]
     texts = [*ODD_TEXTS, *NOTICES, *awkward, *sample_texts()]

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from holdfast.llm.queries import chats_for_training
 from holdfast.llm.quotations import chat_markup, link_quotations
 from holdfast.llm.quoted_text import own_text, passages
 from tests.llm.corpus import documents, prose, runs_python, with_decoys
-from tests.support import assert_same, frame
+from tests.support import assert_same, data_folder, frame, records
 
 SCHEMA = "conv_id bigint, turn bigint, role string, text string"
 
@@ -64,6 +66,48 @@ def test_a_large_thread_is_laid_out_depth_first(spark, short_conversation):
     assert_same(threads.select("conv_id", "position", "turn", "parent_turn", "reply_depth"), expected)
 
 
+def plain_links(texts: list[str]) -> list[tuple]:
+    """Each message's parent, evidence and levels, for a thread in which every paragraph is one line."""
+    written, claims, levels = {}, [[(0, turn - 1)] * (turn > 0) for turn in range(len(texts))], []
+    for turn, text in enumerate(texts):
+        lines = {(line.count(">"), "".join(filter(str.isalnum, line.lower()))) for line in text.split("\n\n") if line}
+        sources = {}
+        for depth in sorted({depth for depth, _ in lines} - {0}):
+            quoted, votes = [letters for at, letters in lines if at == depth], Counter()
+            for letters in filter(written.__contains__, quoted):
+                votes[written[letters]] += len(letters)
+            most, source = max(((n, source) for source, n in votes.items()), default=(0, None))
+            sources[depth] = source if most >= min(20, sum(map(len, quoted)) / 2) else None
+        linked = {depth: source for depth, source in sources.items() if source is not None}
+        claims[turn] += [(2, source) for source in linked.values()][:1]
+        for depth, source in linked.items():
+            claims[source] += [(1, linked.get(depth + 1))] * (linked.get(depth + 1, source) < source)
+        written |= {letters: turn for depth, letters in lines if depth == 0}
+        levels.append((len(sources), len(linked)))
+    best = [max(claimed, default=(3, None)) for claimed in claims]
+    kinds = ("sequence", "nested quote", "quote", None)
+    return [(turn, parent, kinds[kind], *levels[turn]) for turn, (kind, parent) in enumerate(best)]
+
+
+def test_links_equal_those_of_a_plain_linker(spark):
+    draw, lines = random.Random(0), [prose(1 + seed % 6, seed) for seed in range(25)]
+
+    def message() -> str:
+        styles = draw.choices(["{}", "{}.", "> {}", ">> {}!", "> > > {}"], k=draw.randrange(7))
+        return "\n\n".join(style.format(draw.choice([str.upper, str.title])(draw.choice(lines))) for style in styles)
+
+    threads = [[message() for _ in range(size)] for size in range(1, 30)]
+    rows = [(conv, turn, "user", text) for conv, texts in enumerate(threads) for turn, text in enumerate(texts)]
+    found = link_quotations(frame(spark, SCHEMA, rows))
+    expected = [(conv, *link) for conv, texts in enumerate(threads) for link in plain_links(texts)]
+    assert_same(found.select("conv_id", "turn", "parent_turn", "evidence", "quoted_levels", "linked_levels"), expected)
+
+
+def test_chats_without_quotations_keep_their_order(spark):
+    for row in records(chats_for_training(spark, data_folder("sf0.001"))):
+        assert (row["position"], row["markup"]) == (row["turn"], "<|im_start|>{role}\n{text}<|im_end|>\n".format(**row))
+
+
 def test_repeating_a_message_does_not_make_a_weak_quotation_convincing(spark):
     reply = (1, 2, "cy", "> Many thanks\n>\n> A long line from some other place that nobody here has written\nFine")
     rows = [(1, 0, "ann", "Many thanks"), (1, 1, "bob", "Something else"), reply, reply, reply]
