@@ -64,11 +64,20 @@ class NearDuplicates:
         )
 
     def drop(self, docs: DataFrame) -> DataFrame:
-        """One row of each group, with all its columns. Of rows that repeat its id, that is the lowest text."""
-        kept = self.groups(docs).where("kept").select("doc_id")
-        rows = docs.select("doc_id", F.struct("*").alias("row")).join(kept, "doc_id", "semi")
-        first = rows.withColumn("copy", F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text")))
-        return first.where(F.col("copy") == 1).select("row.*").union(docs.where(F.col("doc_id").isNull()))
+        """One row of each group, with all its columns.
+
+        Of rows that repeat its id, that is the one with the lowest text, null first, and of those the
+        first when written as JSON. Rows without an id all stay.
+        """
+        verdicts = self.groups(docs).groupBy("doc_id", "kept").count()
+        exceptions = written_out(verdicts.where(~F.col("kept") | (F.col("count") > 1)).select("doc_id", "kept"))
+        rows, repeated_ids = docs.select("doc_id", F.struct("*").alias("row")), exceptions.where("kept")
+        kept = rows.join(exceptions, "doc_id", "anti")
+        if not repeated_ids.isEmpty():
+            copy = F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text", F.to_json("row")))
+            numbered = rows.join(repeated_ids, "doc_id", "semi").withColumn("copy", copy)
+            kept = kept.union(numbered.where(F.col("copy") == 1).drop("copy"))
+        return kept.select("row.*")
 
     def _components(self, docs: DataFrame, sketched: DataFrame) -> DataFrame:
         copies = written_out(_beside_first(sketched.select("node", "digest"), "digest").drop("digest"))

@@ -103,5 +103,10 @@ def test_dropping_keeps_one_row_per_group_with_all_its_columns(spark):
     assert_same(NearDuplicates().drop(with_decoys(docs, *decoys)), with_decoys(frame(spark, schema, kept), *decoys))
 
 
+def test_rows_that_differ_only_in_further_columns_keep_the_first_of_these(spark):
+    docs = frame(spark, "doc_id bigint, text string, source string", [(1, "same", source) for source in "cab"])
+    assert_same(NearDuplicates().drop(docs), [(1, "same", "a")])
+
+
 def test_no_rows(spark):
     assert NearDuplicates().groups(documents(spark, [])).collect() == []
