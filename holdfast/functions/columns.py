@@ -89,6 +89,11 @@ def melt(
     return rows.unpivot(list(keep), [column.alias(label) for label, column in columns.items()], name, value)
 
 
+def union_of(tables: Iterable[DataFrame]) -> DataFrame:
+    """The rows of tables with different columns, null where a table lacks one."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), tables)
+
+
 def stack_tables(tables: Mapping[str, DataFrame], name: str) -> DataFrame:
     """The union of like tables, led by a column that says which one each row came from."""
     labelled = [rows.select(F.lit(label).alias(name), "*") for label, rows in tables.items()]

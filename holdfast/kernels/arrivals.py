@@ -32,7 +32,9 @@ class Clock:
 
     def advance(self, key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         wall = state.getCurrentProcessingTimeMs() * 1_000
-        times = [int(time) for part in arrivals if len(part) for time in (part["first"].min(), part["last"].max())]
+        times = [int(time) for part in arrivals for time in (part["first"].min(), part["last"].max()) if pd.notna(time)]
+        if not times and not state.exists:
+            return
         earliest, before, heard_at, now = state.get if state.exists else (min(times), min(times), wall, min(times))
         earliest, latest = min([earliest, *times]), max([before, *times])
         heard_at = wall if latest > before else heard_at

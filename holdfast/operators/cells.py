@@ -46,22 +46,25 @@ class Cells:
                 trees = split_cells(region, min(rows, _SAMPLED_PER_CELL), smallest_leaf)
                 return pa.table({"cell": list(trees), "tree": list(map(json.dumps, trees.values()))})
 
-            return checkpointed(cells.route(sample(rows)).groupBy("cell").applyInArrow(grow, "cell string, tree string"))
+            regions = cells.route(sample(rows)).groupBy("cell")
+            return checkpointed(regions.applyInArrow(grow, "cell string, tree string"))
 
         cells = cls(split_cells(sample(targets[0]).toArrow(), min(targets[0], _SAMPLED_PER_CELL), smallest_leaf))
         for region_rows, rows in zip(targets, targets[1:]):
-            cells = replace(cells, deeper=(*cells.deeper, (deeper_trees(cells, rows), region_rows // _ROUTED_AT_ONCE + 1)))
+            parties = region_rows // _ROUTED_AT_ONCE + 1
+            cells = replace(cells, deeper=(*cells.deeper, (deeper_trees(cells, rows), parties)))
         return cells
 
     def route(self, points: DataFrame) -> DataFrame:
-        """Move each row from its group's ``cell`` to its own, and a copy to all others within its ``radius``, if any."""
+        """Move each row from its group's ``cell`` to its own, and to all others within any ``radius``."""
         top, schema = self.top, points.schema.toNullable()
 
         def through_top(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return (routed(top, batch) for batch in batches if len(batch))
 
         def through_deeper(rows: pa.Table, trees: pa.Table) -> pa.Table:
-            return routed({row["cell"]: json.loads(row["tree"]) for row in trees.to_pylist()}, rows) if len(rows) else rows
+            parsed = {row["cell"]: json.loads(row["tree"]) for row in trees.to_pylist()}
+            return routed(parsed, rows) if len(rows) else rows
 
         placed = points.mapInArrow(through_top, schema)
         for trees, parties in self.deeper:

@@ -5,12 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from holdfast.functions.columns import fields_of
+from holdfast.functions.columns import fields_of, union_of
 from holdfast.functions.numbers import ratio
 from holdfast.functions.times import DAY, TICK, floor_to, shifted
 from holdfast.operators.alerts import (
@@ -97,14 +96,14 @@ class HealthRules:
             for kind in ("peak", "last")
         }
         seen_at = shifted(F.col("ts"), TICK).alias("tick")
+        grid = steps.sparkSession.range(ticks.start, ticks.stop, ticks.step)
         parts = [
-            steps.sparkSession.range(ticks.start, ticks.stop, ticks.step).select(F.timestamp_seconds("id").alias("tick")),
+            grid.select(F.timestamp_seconds("id").alias("tick")),
             steps.select(seen_at, *TALLIES),
             gauges.withColumns(wide).select(seen_at, *wide),
             earlier.select("tick", "carried.*"),
         ]
-        events = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)
-        per_tick = events.where(F.unix_seconds("tick").between(ticks[0], ticks[-1])).groupBy("tick")
+        per_tick = union_of(parts).where(F.unix_seconds("tick").between(ticks[0], ticks[-1])).groupBy("tick")
         return per_tick.agg(*sums(TALLIES), *[F.max(name).alias(name) for name in wide]).fillna(0, list(TALLIES))
 
     def _with_measures(self, ticks: DataFrame) -> DataFrame:

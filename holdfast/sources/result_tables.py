@@ -63,7 +63,7 @@ class ResultTable(ParquetTable, ABC):
 
     @abstractmethod
     def partition(self) -> Column:
-        """The number of the partition that a row belongs to. The data's size does not bound how many there are."""
+        """The number of the partition that a row belongs to. Their number must not grow with the rows'."""
 
     def partitions_of(self, rows: DataFrame) -> list[int]:
         return sorted(number for (number,) in rows.select(self.partition()).distinct().collect())
@@ -95,15 +95,16 @@ class ResultTable(ParquetTable, ABC):
         if batch_id is None:
             self.replace(checkpointed(content()))
             return
-        staged = f"{self.path}/_staged"
-        if not files.exists(self.spark, f"{staged}/rows/_batch-{batch_id}"):
-            content().write.parquet(f"{staged}/rows", mode="overwrite")
-            files.write_bytes(self.spark, f"{staged}/rows/_batch-{batch_id}", b"")
-        self.replace(self.spark.read.schema(self.schema).parquet(f"{staged}/rows"))
+        staged = f"{self.path}/_staged/rows"
+        if not files.exists(self.spark, f"{staged}/_batch-{batch_id}"):
+            content().write.parquet(staged, mode="overwrite")
+            files.write_bytes(self.spark, f"{staged}/_batch-{batch_id}", b"")
+        self.replace(self.spark.read.schema(self.schema).parquet(staged))
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], batch_id: int | None = None) -> None:
         """Replace the stored rows that have the same ``keys``, which decide the partition, and keep the rest."""
-        self.merge(rows, lambda stored: stored.join(rows, list(keys), "anti").unionByName(self._declared(rows)), batch_id)
+        rows = self._declared(rows)
+        self.merge(rows, lambda stored: rows.unionByName(stored.join(rows, list(keys), "anti")), batch_id)
 
     def add(self, increments: DataFrame, keys: Sequence[str], batch_id: int) -> None:
         """Add tallies to the stored ones of the same ``keys``. Tallies that are not given count as 0."""

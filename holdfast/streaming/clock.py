@@ -20,7 +20,8 @@ def heartbeats(stream: DataFrame, horizon: timedelta, speed: float = 1.0) -> Dat
 
     The clock lives in Spark's state store and is woken by a timer, so it goes on after a restart.
     Its ``ts`` is the latest time before this batch: whatever still waits for the clock follows from
-    rows up to then. Each task sends only the first and last time of its rows to the clock.
+    rows up to then. A row without a ``ts`` only has the clock read, once it has started. Each task
+    sends just the first and last time of its rows to the clock.
     """
     time = F.unix_micros("ts")
     times = stream.select(F.lit("log").alias("source"), time.alias("first"), time.alias("last"))

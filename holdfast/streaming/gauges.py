@@ -50,12 +50,13 @@ class GaugeAlerts(StreamJob):
         super().__init__(spark, folder, period)
         self.rules, self.window = rules, max(rule.window or TICK for rule in rules)
         self.samples = self.period_table("samples", f"{_SERIES}, ts timestamp, rank array<bigint>, value double")
-        self.bookmarks = self.period_table("bookmarks", f"{_SERIES}, slot timestamp, ts timestamp, marks {MARKS}", "slot")
+        bookmark = f"ts timestamp, marks {MARKS}"
+        self.bookmarks = self.period_table("bookmarks", f"{_SERIES}, slot timestamp, {bookmark}", "slot")
 
         def by_series(name: str, fields: str) -> BucketTable:
             return BucketTable(spark, f"{folder}/{name}", f"{_SERIES}, {fields}", F.hash("instance_name"))
 
-        self.lives = by_series("lives", f"born timestamp, last_heard timestamp, ts timestamp, marks {MARKS}")
+        self.lives = by_series("lives", f"born timestamp, last_heard timestamp, {bookmark}")
         state = "last_tick timestamp, value double, state string, active_since timestamp, times_fired bigint"
         self.states = by_series("states", f"rule_name string, {state}")
 

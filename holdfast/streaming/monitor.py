@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from holdfast.functions.columns import fields_of
+from holdfast.functions.columns import fields_of, union_of
 from holdfast.functions.times import DAY, TICK, floor_to
 from holdfast.models.registry import ModelRegistry
 from holdfast.operators.baseline_history import posted_value_counts, with_baseline_in_force
@@ -62,15 +62,16 @@ class ServiceWatch(StreamJob):
     def prepare(self, calls: DataFrame, timings: DataFrame) -> DataFrame:
         successes = calls.where(F.col("outcome") == OK).select("payload_id", "ts")
         timed = successes.join(once_each(timings, "payload_id", "latency_s"), "payload_id")
-        beats = heartbeats(calls, self.rules.reach, self.clock_speed)
+        beats = heartbeats(union_of([calls, timings]), self.rules.reach, self.clock_speed)
         events = calls.select("payload_id", "ts", "outcome", *HITS, "numbers", "samples")
-        return events.unionByName(timed, allowMissingColumns=True).unionByName(beats, allowMissingColumns=True)
+        return union_of([events, timed, beats])
 
     def update(self, rows: DataFrame, batch_id: int) -> None:
         clock, events = clock_of(rows), rows.where(F.col("clock").isNull())
         start = self.steps.partitions_of(rows)[0]
         if not events.isEmpty():
-            run_concurrently(self.spark, [partial(keep, events, batch_id) for keep in (self._tally, self._measure_drift)])
+            updates = [partial(self._tally, events, batch_id), partial(self._measure_drift, events, batch_id)]
+            run_concurrently(self.spark, updates)
             self._evaluate(start, clock)
         notices = self.ticks.read_span(start).select(F.col("tick").alias("ts"), F.inline("notices"))
         send_due(notices, F.unix_seconds("ts") >= start, clock.now, self.sent, batch_id)
@@ -119,12 +120,13 @@ class ServiceWatch(StreamJob):
 
     def _distances(self, requests: DataFrame) -> DataFrame:
         """Every numeric field of a request gets a mean, and a distance if the post in force has that field."""
-        first, last = requests.agg(F.min(F.unix_seconds("ts")), F.max(F.unix_seconds("ts"))).first()
-        (in_force_since,) = self.posts.read().where(F.unix_seconds("ts") < first).agg(F.max(F.unix_seconds("ts"))).first()
+        second = F.unix_seconds("ts")
+        first, last = requests.agg(F.min(second), F.max(second)).first()
+        (in_force_since,) = self.posts.read().where(second < first).agg(F.max(second)).first()
         posts = self.posts.read_span(first if in_force_since is None else in_force_since, last)
 
-        call = F.struct("ts", "payload_id").alias("call")
-        records = with_baseline_in_force(requests, posts).select(call, "baseline_id", F.explode("numbers").alias("record"))
+        call, record = F.struct("ts", "payload_id").alias("call"), F.explode("numbers").alias("record")
+        records = with_baseline_in_force(requests, posts).select(call, "baseline_id", record)
         values = records.select("call", "baseline_id", F.explode("record").alias("feature", "value"))
         # An id is wrapped in a struct so that requests before the first post, whose id is null, match too.
         samples, baselines = (

@@ -31,7 +31,8 @@ class OnlineAccuracy(StreamJob):
         super().__init__(spark, folder, period=365 * DAY)
         tallies = "ts timestamp, records bigint, correct bigint"
         self.hours = self.period_table("hours", tallies)
-        self.series = self.period_table("series", f"{tallies}, total_rows bigint, total_correct bigint, accuracy double")
+        totals = "total_rows bigint, total_correct bigint, accuracy double"
+        self.series = self.period_table("series", f"{tallies}, {totals}")
 
     def prepare(self, scored: DataFrame) -> DataFrame:
         records = once_each(scored, "row_id", "request_id", "ts", "prediction", "true_label").select(

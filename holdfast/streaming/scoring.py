@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.functions.columns import union_of
 from holdfast.models.registry import ModelRegistry
 from holdfast.models.routing import model_label, score_routed, with_latency
 from holdfast.operators.forms import ACCEPTED, form_features
@@ -88,8 +89,7 @@ class CallScoring(StreamJob):
         answers = [partial(self._answer_batches, calls), partial(self._answer_singles, calls, batch_id)]
         posts = baseline_posts(calls).withColumn("outcome", F.when(F.isnull("samples"), INVALID).otherwise(POSTED))
         strays = calls.where(~F.col("endpoint").isin(*ENDPOINTS)).withColumn("outcome", F.lit(UNKNOWN_ENDPOINT))
-        parts = [*run_concurrently(self.spark, answers), posts.drop("body"), strays.drop("body")]
-        logged = checkpointed(reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts))
+        logged = checkpointed(union_of([*run_concurrently(self.spark, answers), posts, strays]).drop("body"))
         rejected = logged.where(~F.col("outcome").isin(OK, POSTED)).select("payload_id", "outcome")
         self.quarantine.append(calls.join(rejected, "payload_id"), batch_id)
         self.calls.append(logged, batch_id)

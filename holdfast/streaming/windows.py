@@ -25,7 +25,7 @@ from holdfast.streaming.base import StreamJob, once_each
 
 
 class SlidingWindowJob(StreamJob):
-    """Spark's state holds the ``tallies`` of every step. The series is redone in the periods that changed ones reach."""
+    """Spark's state holds the ``tallies`` of every step. The series is redone wherever changed ones reach."""
 
     output_mode = "update"
     tallies: ClassVar[tuple[str, ...]]

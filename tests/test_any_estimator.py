@@ -83,7 +83,8 @@ def test_rare_and_oddly_spelled_classes_keep_their_names_in_the_saved_model(spar
     assert_same(summary.where("is_winner").select(summary.columns[:7]), [("means", *row) for row in expected])
     scored = ModelRegistry(spark, registry.root).load()[1].score(rows).where("id < 46")
     assert_same(scored.select("id", "predicted_class"), enumerate(labels[:46]))
-    assert_same(registry.runs().select("candidate", F.size("confusion"), "tp"), [("means", 3, None), ("forest", 3, None)])
+    runs = registry.runs().select("candidate", F.size("confusion"), "tp")
+    assert_same(runs, [("means", 3, None), ("forest", 3, None)])
 
 
 def test_the_contract_of_a_subscriber_is_learned_with_and_without_chances(spark, tmp_path):

@@ -39,7 +39,7 @@ def test_batches_are_answered_in_order_or_refused_whole(spark, tmp_path):
 
 def test_raw_subscribers_are_scored_unless_a_feature_is_unusable(spark, odd_data, tmp_path):
     scored = serving.score_subscribers(spark, odd_data, str(tmp_path))
-    features = FeatureTable.load(spark, str(tmp_path))
+    features = FeatureTable.build(read_table(spark, odd_data, "subscribers"), f"{tmp_path}/table")
     expected = ModelRegistry(spark, f"{tmp_path}/registry").load()[1].score(features.rows)
     assert_same(scored.select("row_id", "probability"), expected.select("row_id", "probability"))
     assert 0 < scored.where("predicted IS NULL").count() < 40
