@@ -19,8 +19,8 @@ def with_json_object(rows: DataFrame, text: str, name: str) -> DataFrame:
     therefore parsed as the head of a list that ends in its own checksum: only text that is
     exactly one value leaves the checksum in second place.
 
-    Of repeated keys the last counts. That takes a session setting, which is left switched on
-    because Spark reads it again whenever it rewrites the plan.
+    Of repeated keys the last counts. That takes a setting which ``build_session`` makes. In any other
+    session it is switched on here and left on, because Spark reads it again whenever it rewrites the plan.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     checksum = F.xxhash64(text)

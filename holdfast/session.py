@@ -22,6 +22,7 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.checkpoint.compress": "true",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # With a class loader per session, each stream would compile the same generated code again.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
