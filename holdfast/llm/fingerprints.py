@@ -48,7 +48,8 @@ def compared_with_next(docs: DataFrame) -> DataFrame:
     ``with_next`` says what follows ties, null ids and the last row.
     """
     texts = docs.select("doc_id", whole_text().alias("text"), fingerprint(F.col("text")).alias("chunks"))
-    return with_next(texts, "text", "chunks").withColumn("near_next", containment(F.col("chunks"), F.col("next_chunks")))
+    paired = with_next(texts, "text", "chunks")
+    return paired.withColumn("near_next", containment(F.col("chunks"), F.col("next_chunks")))
 
 
 def as_text(chunks: Column) -> Column:

@@ -1,6 +1,6 @@
 """DuckDB statements that restate corpus jobs by brute force, over a view named ``documents``."""
 
-NEAR_DUPLICATE_GROUPS = r"""
+_COMPONENTS = r"""
 WITH RECURSIVE
 words AS (
     SELECT doc_id, regexp_extract_all(
@@ -18,10 +18,14 @@ shared AS (
     FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL),
 links AS (
     SELECT one, other FROM shared JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
-    WHERE 100 * common >= 80 * (a.size + b.size - common)),
+    WHERE 100 * common >= {percent} * (a.size + b.size - common)),
 reached(doc_id, node) AS (
     SELECT doc_id, doc_id FROM documents
     UNION SELECT doc_id, other FROM reached JOIN links ON node = one)
 SELECT doc_id, size AS n_shingles, min(node) AS component_id, min(node) = doc_id AS kept
 FROM reached JOIN sizes USING (doc_id) GROUP BY doc_id, size
 """
+
+NEAR_DUPLICATE_GROUPS = _COMPONENTS.format(percent=80)
+
+JACCARD_COMPONENTS = f"SELECT doc_id, n_shingles, component_id FROM ({_COMPONENTS.format(percent=85)})"

@@ -2,12 +2,16 @@ from __future__ import annotations
 
 import random
 
+import duckdb
 import pytest
 
 from holdfast.llm.jaccard_join import JaccardJoin
 from holdfast.llm.prefix_groups import PrefixGroups
+from holdfast.llm.queries import jaccard_components
+from holdfast.llm.queries_sql import JACCARD_COMPONENTS
+from holdfast.sources.tables import table_path
 from tests.llm.corpus import ODD_TEXTS, documents, invented_words, prose, sample_texts, with_decoys
-from tests.support import assert_same, frame
+from tests.support import assert_same, data_folder, frame
 
 
 def shingles_of(text: str | None, width: int) -> set[tuple]:
@@ -61,6 +65,13 @@ def test_no_link_is_lost_among_many_borderline_pairs(spark, split_up, monkeypatc
     assert_same(join.components(documents(spark, texts)), plain_components(texts, join))
 
 
+def test_the_ready_made_job_matches_its_sql(spark):
+    folder = data_folder("sf0.01")
+    with duckdb.connect() as connection:
+        connection.read_parquet(table_path(folder, "documents")).create_view("documents")
+        assert_same(jaccard_components(spark, folder), connection.sql(JACCARD_COMPONENTS).to_arrow_table())
+
+
 def test_links_and_their_counts_equal_brute_force(spark):
     texts, join = [*drifting_copies(150, 1), None, "", ""], JaccardJoin(1, 80)
     sets, partners = [shingles_of(text, 1) for text in texts], partners_of(texts, join)

@@ -75,7 +75,8 @@ def plain_score(words: list[str], terms: dict[str, float], innocent: set[str]) -
 def test_scores_equal_a_plain_version(spark):
     draw, terms = random.Random(0), {"zog": 0.4, "zorgle": 0.9, "zorgles": 0.5, "blarghful": 0.6}
     vocabulary = [*terms, "zag", "zorgl", "zirgle", "zorglez", "blargful", "blorgfull", "said", "you", *["and"] * 20]
-    texts = [[draw.choice(["{}", "{}", '"{}"']).format(w) for w in draw.choices(vocabulary, k=n % 30)] for n in range(300)]
+    spellings = [*vocabulary, *vocabulary, *[f'"{word}"' for word in vocabulary]]
+    texts = [draw.choices(spellings, k=at % 30) for at in range(300)]
     scored = Lexicon.of(terms, frozenset({"zirgle"})).score(documents(spark, map(" ".join, texts)))
     assert_same(scored.select("doc_id", "score"), enumerate(plain_score(words, terms, {"zirgle"}) for words in texts))
 
