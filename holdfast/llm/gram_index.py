@@ -77,8 +77,7 @@ class GramIndex:
             .select(*roles.columns, (F.col("first_shard") + F.col("index_piece")).alias("shard"), "query_piece")
         )
         shards = placed.groupBy("length", "side", "shard", "query_piece")
-        pairs = shards.applyInArrow(near_words, "word string, n bigint, other string, other_n bigint")
-        return pairs.where((F.length("word") > F.length("other")) | (F.col("word") < F.col("other"))).distinct()
+        return shards.applyInArrow(near_words, "word string, n bigint, other string, other_n bigint").distinct()
 
     def _layout(self, roles: DataFrame) -> DataFrame:
         """Lay the anchors end to end, so that small ones share a shard and a hot one takes several."""

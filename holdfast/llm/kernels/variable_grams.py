@@ -17,6 +17,7 @@ START, END = "\x02", "\x03"
 _LIST_BITS = 32
 _NO_LIST = np.iinfo(np.int64).max
 _LETTERS_AT_ONCE = 2**20
+_SKETCHED_PLACES, _BITS_PER_PLACE = 16, 4
 
 
 @dataclass(frozen=True)
@@ -69,6 +70,12 @@ class GramTable:
         moved[words, starts + self.lengths[words, starts] - 1] = values[words, starts]
         return moved
 
+    def sketches(self) -> list[np.ndarray]:
+        """A few bits of the gram, or else the letter, at each of a word's first places, and the same from its end."""
+        bits = mixed(np.where(self.lengths, self.grams, self.letters).astype(np.uint64)) >> 64 - _BITS_PER_PLACE
+        ends = bits[:, :_SKETCHED_PLACES], bits[:, ::-1][:, :_SKETCHED_PLACES]
+        return [end @ (1 << _BITS_PER_PLACE * np.arange(end.shape[1], dtype=np.uint64)) for end in ends]
+
     def surviving_grams(self) -> np.ndarray:
         """For each word and letter, the grams that are sure to be left when that letter is replaced or deleted."""
         starts = (self.lengths > 0).astype(np.int32)
@@ -115,28 +122,37 @@ class PostingLists:
 
 
 def near_words(shard: pa.Table) -> pa.Table:
-    """Each query ``word`` of a shard with every indexed word, ``other``, that one edit turns it into.
+    """Each query ``word`` with every shorter or later word of the shard, ``other``, that one edit turns it into.
 
     Only the shortest list that each edit leaves is scanned. Its words are looked up in the query's
-    other lists, and those in as many as the bound on affected grams demands are verified.
+    other lists, by their sketches first, and those in as many as the bound on affected grams demands
+    are verified.
     """
     rows = shard.filter(pc.is_null(shard["shift"]))
     words, found = GramTable.of(rows), []
-    index, is_anchored_at_end = PostingLists(words), shard["side"][0].as_py() == 1
+    index, sketches, is_anchored_at_end = PostingLists(words), words.sketches(), shard["side"][0].as_py() == 1
     for shift in pc.unique(shard["shift"].drop_null()).to_pylist():
         asking = shard.filter(pc.equal(shard["shift"], shift))
         queries = GramTable.of(asking)
-        least_shared = queries.surviving_grams().min(axis=1)
+        least_shared, query_sketches = queries.surviving_grams().min(axis=1), queries.sketches()
+        affected_places = queries.lengths.max(axis=1).astype(int) + 1
+        least_agreeing = np.minimum(queries.grams.shape[1] - affected_places, _SKETCHED_PLACES).astype(np.int8)
         # Edits within the first gram are sought under the last one, and all others under the first.
         is_in_first_gram = np.arange(1, queries.grams.shape[1] - 1) < queries.lengths[:, :1]
         lists = index.shortest_surviving(queries, shift) * (is_in_first_gram == is_anchored_at_end)
         for query, word in index.scan(lists, _LETTERS_AT_ONCE // words.grams.shape[1] + 1):
+            agreeing = sum(_agreeing_places(own[query] ^ other[word]) for own, other in zip(query_sketches, sketches))
+            possible = np.flatnonzero(agreeing >= least_agreeing[query])
+            query, word = query[possible], word[possible]
             likely = _shared_grams(queries.grams.take(query, 0), words.grams.take(word, 0)) >= least_shared[query]
             query, word = query[likely], word[likely]
-            is_near = _is_one_edit(queries.letters[query], words.letters[word])
+            is_near = _is_one_edit(queries.letters.take(query, 0), words.letters.take(word, 0))
             ends = asking.select(["word", "n"]).take(query[is_near]), rows.select(["word", "n"]).take(word[is_near])
             found.append(pa.table([*ends[0].columns, *ends[1].columns], ["word", "n", "other", "other_n"]))
-    return pa.concat_tables(found).combine_chunks()
+    pairs = pa.concat_tables(found)
+    is_longer = pc.greater(pc.utf8_length(pairs["word"]), pc.utf8_length(pairs["other"]))
+    one_way = pairs.filter(pc.or_(is_longer, pc.less(pairs["word"], pairs["other"])))
+    return one_way.group_by(one_way.column_names, use_threads=False).aggregate([])
 
 
 def _on_either_side(combine: np.ufunc, at_ends: np.ndarray, at_starts: np.ndarray, neutral: int) -> list[np.ndarray]:
@@ -146,6 +162,10 @@ def _on_either_side(combine: np.ufunc, at_ends: np.ndarray, at_starts: np.ndarra
     return [combine.accumulate(at_ends, axis=1)[:, :-2], after]
 
 
+def _agreeing_places(differences: np.ndarray) -> np.ndarray:
+    return np.bitwise_count(~differences & differences - 1) // _BITS_PER_PLACE
+
+
 def _shared_grams(queries: np.ndarray, words: np.ndarray) -> np.ndarray:
     width = words.shape[1]
     return np.count_nonzero(((queries[:, :width] == words) | (queries[:, -width:] == words)) & (words != 0), axis=1)
@@ -154,6 +174,7 @@ def _shared_grams(queries: np.ndarray, words: np.ndarray) -> np.ndarray:
 def _is_one_edit(longer: np.ndarray, words: np.ndarray) -> np.ndarray:
     """True if all letters of the longer word but one lie in the common start or the common end."""
     width = words.shape[1]
-    common_start = np.logical_and.accumulate(longer[:, :width] == words, axis=1).sum(axis=1)
-    common_end = np.logical_and.accumulate((longer[:, -width:] == words)[:, ::-1], axis=1).sum(axis=1)
-    return (common_start + common_end >= longer.shape[1] - 1) & (common_start < longer.shape[1])
+    differs = longer[:, :width] != words
+    common_start, common_end = differs.argmax(axis=1), (longer[:, -width:] != words)[:, ::-1].argmax(axis=1)
+    # The marks at both ends make unequal words differ somewhere. Equal ones get 0 for both, and fail.
+    return common_start + common_end >= longer.shape[1] - 1

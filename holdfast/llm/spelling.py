@@ -24,7 +24,9 @@ def letter_runs(docs: DataFrame, least_length: int = 1) -> DataFrame:
     """
     pattern = F.lit(f"{LETTER}{{{least_length},}}+")
     runs = docs.select("doc_id", F.explode(F.regexp_extract_all(whole_text(), pattern, 0)).alias("word"))
-    return runs.withColumn("word", F.translate("word", ascii_uppercase, ascii_lowercase))
+    word = F.col("word")
+    lowered = F.when(word.rlike("[A-Z]"), F.translate(word, ascii_uppercase, ascii_lowercase)).otherwise(word)
+    return runs.withColumn("word", lowered)
 
 
 @dataclass(frozen=True)
