@@ -8,7 +8,7 @@ placeholder phone, is settled by running scans that split it across tasks, and b
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.columns import melt
@@ -39,10 +39,10 @@ def judge_in_order(accounts: DataFrame, changes: DataFrame, events_per_group: in
 
     oversized = _oversized(grouped, events_per_group)
     if oversized.isEmpty():
-        outcomes = _replay(grouped)
+        outcomes = _judge_whole_groups(grouped)
     else:
         small, large = (salted_join(grouped, oversized, ["group"], how) for how in ("left_anti", "left_semi"))
-        outcomes = _replay(small).unionByName(_settle(large.drop("group")))
+        outcomes = _judge_whole_groups(small).unionByName(_settle(large.drop("group")))
     judged = changes.join(outcomes, "change_id", "left")
     return judged.select(*changes.columns, F.coalesce(flaw, "outcome").alias("outcome"))
 
@@ -84,6 +84,26 @@ def _oversized(grouped: DataFrame, most_events: int) -> DataFrame:
     return grouped.groupBy("group").count().where(F.col("count") > most_events).select("group")
 
 
+def _judge_whole_groups(events: DataFrame) -> DataFrame:
+    """Most groups are one change to one account, which takes no replay."""
+    of_group, kind = Window.partitionBy("group"), F.col("change_type")
+    is_one_account = F.min("account_id").over(of_group) == F.max("account_id").over(of_group)
+    marked = events.withColumns(
+        {
+            "is_alone": is_one_account & (F.count_if(kind != EXISTING).over(of_group) <= 1),
+            "held": F.max(F.when(kind == EXISTING, F.struct(*UNIQUE_FIELDS))).over(of_group),
+        }
+    )
+    own_clashes = [F.when(F.col(field) == F.col("held")[field], clash) for field, clash in _CLASHES.items()]
+    outcome = (
+        F.when((kind == "insert") == F.col("held").isNull(), APPLIED)
+        .when(kind == "insert", F.coalesce(*own_clashes, F.lit("id_taken")))
+        .otherwise("not_found")
+    )
+    alone = marked.where(F.col("is_alone") & (kind != EXISTING)).select(*_ORDER, outcome.alias("outcome"))
+    return alone.union(_replay(marked.where(~F.col("is_alone")).select(*events.columns)))
+
+
 def _replay(events: DataFrame) -> DataFrame:
     """Apply each group's events in turn."""
     in_order = events.repartition("group").sortWithinPartitions("group", *_ORDER)
