@@ -3,6 +3,7 @@ from __future__ import annotations
 import pytest
 
 from holdfast.session import session_setting
+from holdfast.streaming.base import StreamJob
 from tests.odd_tables import write_odd_tables
 from tests.support import start_spark
 
@@ -12,6 +13,11 @@ def spark():
     return start_spark()
 
 
+@pytest.fixture(autouse=True)
+def few_state_partitions(monkeypatch):
+    monkeypatch.setattr(StreamJob, "state_partitions", 2)
+
+
 @pytest.fixture
 def split_up(spark):
     """Keep Spark from merging small partitions, so that the code paths of large inputs run."""

@@ -27,6 +27,13 @@ START = datetime(2025, 3, 9, tzinfo=timezone.utc)
 
 # Tests run many short jobs, for which the optimising compiler costs more than it gains.
 _QUICK_START = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+# Without its native library Hadoop starts processes for each file. These settings spare it checksum files and links.
+_PLAIN_FILES = {
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
 
 
 def start_spark() -> SparkSession:
@@ -38,7 +45,7 @@ def start_spark() -> SparkSession:
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": _QUICK_START,
     }
-    spark = build_session("local[*]", settings)
+    spark = build_session("local[*]", settings | _PLAIN_FILES)
     spark.sparkContext.setLogLevel("ERROR")
     return spark
 
