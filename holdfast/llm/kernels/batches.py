@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+PARCELS = "shard bigint, types string, columns array<binary>"
+
 _SLICE_BYTES = 5 * 2**20
 
 
@@ -70,19 +72,29 @@ def per_row(function: Callable[..., Any], returns: str, *arguments: Column, larg
     return per_slice(apply, returns, *arguments, large_results=large_results)
 
 
-def scattered(shards: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
-    """One row per ``shard`` with its entries as arrays, which Spark shuffles far faster than single entries."""
+def scattered(shards: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
+    """``PARCELS``: one row per ``shard`` with all its entries, which Spark shuffles far faster than single ones."""
     order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
     ordered = shards[order].astype(np.int64)
     firsts = np.flatnonzero(np.diff(ordered, prepend=-1))
-    offsets = np.append(firsts, len(order)).astype(np.int32)
-    entries = {name: pa.ListArray.from_arrays(offsets, values[order]) for name, values in columns.items()}
-    return pa.record_batch({"shard": ordered[firsts], **entries})
+    by_column = pa.concat_arrays([as_binary(values[order], np.append(firsts, len(order))) for values in columns])
+    by_shard = by_column.take(np.arange(len(by_column)).reshape(len(columns), len(firsts)).T.ravel())
+    parcels = pa.ListArray.from_arrays(np.arange(len(firsts) + 1, dtype=np.int32) * len(columns), by_shard)
+    types = pa.repeat(" ".join(values.dtype.str for values in columns), len(firsts))
+    return pa.record_batch({"shard": ordered[firsts], "types": types, "columns": parcels})
+
+
+def gathered(parcels: pa.Table) -> list[np.ndarray]:
+    """The columns of all entries in one or more parcels."""
+    types = parcels["types"][0].as_py().split()
+    parts = (pc.list_element(parcels["columns"], place).combine_chunks() for place in range(len(types)))
+    return [bytes_and_offsets(part)[0].view(kind) for part, kind in zip(parts, types)]
 
 
-def gathered(shard: pa.Table | pa.RecordBatch, *names: str) -> list[np.ndarray]:
-    """All entries of some array columns, row after row."""
-    return [pc.list_flatten(shard[name]).to_numpy(zero_copy_only=False) for name in names]
+def as_binary(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The bytes of the values between each two offsets."""
+    buffers = [None, pa.py_buffer(offsets * values.itemsize), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
 
 
 def bytes_and_offsets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

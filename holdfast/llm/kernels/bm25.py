@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from holdfast.llm.kernels.batches import bytes_and_offsets, gathered, mixed, ranges, scattered, slices
+from holdfast.llm.kernels.batches import as_binary, bytes_and_offsets, gathered, mixed, ranges, scattered, slices
 
 TERM_COUNTERS = 2**22
 COUNTERS_PER_SHARD = 2**18
@@ -19,6 +19,7 @@ _LEAST_TERMS = 8
 _INDEXED_ONE_IN = 8
 # Weights are whole thousandths, so that no score depends on the order of a sum.
 WEIGHT_SCALE = 1_000
+_WEIGHT_BITS = 20
 _TEXT_BITS = 27
 # Puts A to Z in lower case, and turns the ASCII bytes that are in no word into zero.
 _FOLDING = bytes(byte if byte >= 0x80 or chr(byte).isalnum() else 0 for byte in range(256)).lower()
@@ -52,6 +53,11 @@ class Words:
         return pairs >> _TEXT_BITS, pairs & 2**_TEXT_BITS - 1, counts
 
 
+def unpacked(postings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The terms and the weights of postings."""
+    return postings >> _WEIGHT_BITS, (postings & 2**_WEIGHT_BITS - 1).astype(np.int32)
+
+
 def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """What one partition's texts add to the ``counters``: holders by term, and then documents and words."""
     amounts = np.zeros(TERM_COUNTERS + 2, np.int64)
@@ -61,12 +67,12 @@ def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         amounts[TERM_COUNTERS:] += len(texts), len(words.hashes)
     used = np.flatnonzero(amounts)
     shards, counters = np.divmod(used.astype(np.int32), COUNTERS_PER_SHARD)
-    yield scattered(shards, counters=counters, amounts=amounts[used])
+    yield scattered(shards, counters, amounts[used])
 
 
 def add_tallies(shard: pa.Table) -> pa.Table:
     """One row with all ``totals`` of a shard of counters, as single-precision floats."""
-    totals = np.bincount(*gathered(shard, "counters", "amounts"), COUNTERS_PER_SHARD)
+    totals = np.bincount(*gathered(shard), COUNTERS_PER_SHARD)
     return pa.table({"shard": shard["shard"][:1], "totals": [totals.astype(np.float32).tobytes()]})
 
 
@@ -82,8 +88,8 @@ class Bm25:
         """The documents with each term. Terms that share a counter add up, at most to all documents."""
         return np.minimum(self.counters[terms & TERM_COUNTERS - 1], self.counters[TERM_COUNTERS])
 
-    def telling_terms(self, words: Words) -> list[pa.ListArray]:
-        """The rarest terms that each text shares with another, the rarest first, and their weights in it."""
+    def telling_postings(self, words: Words) -> pa.Array:
+        """The rarest terms that each text shares with another, the rarest first, each packed with its weight."""
         terms, texts, counts = words.postings()
         holders = self.holders(terms)
         shared = np.flatnonzero(holders > 1)
@@ -93,8 +99,7 @@ class Bm25:
         taken = np.minimum(available, _LEAST_TERMS + available // _INDEXED_ONE_IN)
         chosen = rare_first[ranges(available.cumsum() - available, taken)]
         weights = self._weights(holders[chosen], counts[chosen], words.per_text[texts[chosen]])
-        offsets = np.append(0, taken.cumsum()).astype(np.int32)
-        return [pa.ListArray.from_arrays(offsets, values) for values in (terms[chosen], weights)]
+        return as_binary(terms[chosen] << _WEIGHT_BITS | weights, np.append(0, taken.cumsum()))
 
     def _weights(self, holders: np.ndarray, counts: np.ndarray, text_words: np.ndarray) -> np.ndarray:
         documents, words = self.counters[TERM_COUNTERS : TERM_COUNTERS + 2].astype(float)

@@ -1,24 +1,36 @@
-"""Turning texts into the token ids and the search terms that packing works with."""
+"""Turning texts into the token ids and the postings that packing works with."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
-from holdfast.llm.kernels.bm25 import Bm25, Words
-from holdfast.llm.kernels.byte_tokens import BatchTokenizer
+from holdfast.llm.kernels.batches import PerWorker, as_binary, bytes_and_offsets, slices
+from holdfast.llm.kernels.bm25 import Words, unpacked
 
 ID_BYTES = 4
-ENCODED = "doc_tokens bigint, whole binary, rest binary, terms array<bigint>, weights array<int>"
-
-
-def encode_documents(texts: pa.Array, tokenizer: BatchTokenizer, bm25: Bm25, window: int, end_id: int) -> pa.Array:
-    """Each text's ids, parted into those that fill ``whole`` windows and the ``rest``, and its telling terms."""
-    encoded = tokenizer.encode(texts)
-    offsets = encoded.offsets.to_numpy().astype(np.int64)
-    ids, tokens = np.insert(encoded.values.to_numpy(), offsets[1:], end_id).astype("<u4"), np.diff(offsets) + 1
-    borders = np.append(0, np.column_stack([tokens - tokens % window, tokens % window]).cumsum()) * ID_BYTES
-    buffers = [None, pa.py_buffer(borders), pa.py_buffer(ids)]
-    parts = pa.Array.from_buffers(pa.large_binary(), 2 * len(texts), buffers).cast(pa.binary())
-    fields = [tokens, parts[0::2], parts[1::2], *bm25.telling_terms(Words.of(texts))]
-    return pa.StructArray.from_arrays(fields, ["doc_tokens", "whole", "rest", "terms", "weights"])
+ENCODED = "row bigint, doc_id bigint, doc_tokens bigint, whole binary, rest binary, postings binary, topic bigint"
+
+
+def encode_documents(
+    batches: Iterator[pa.RecordBatch], tokenizer: PerWorker, bm25: PerWorker, window: int, end_id: int
+) -> Iterator[pa.RecordBatch]:
+    """Each text's ids, parted into those that fill ``whole`` windows and the ``rest``, and its ``postings``."""
+    for docs in (part for batch in batches for part in slices(batch)):
+        encoded = tokenizer.get().encode(docs["text"])
+        offsets = encoded.offsets.to_numpy().astype(np.int64)
+        ids, tokens = np.insert(encoded.values.to_numpy(), offsets[1:], end_id).astype("<u4"), np.diff(offsets) + 1
+        parts = as_binary(ids, np.append(0, np.column_stack([tokens - tokens % window, tokens % window]).cumsum()))
+        postings = bm25.get().telling_postings(Words.of(docs["text"]))
+        fields = {"doc_tokens": tokens, "whole": parts[0::2], "rest": parts[1::2], "postings": postings}
+        yield pa.record_batch({"row": docs["row"], "doc_id": docs["doc_id"], **fields, "topic": _topics(postings)})
+
+
+def _topics(postings: pa.Array) -> np.ndarray:
+    """A min-hash of each text's terms: two texts agree in it as often as they share them."""
+    packed, offsets = bytes_and_offsets(postings)
+    lowest = np.full(len(postings), np.iinfo(np.int64).max)
+    np.minimum.at(lowest, np.repeat(np.arange(len(postings)), np.diff(offsets) // 8), packed.view(np.int64))
+    return unpacked(lowest)[0]

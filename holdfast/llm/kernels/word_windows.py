@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from tokenizers import PreTokenizedString, Regex
 from tokenizers.pre_tokenizers import Split
 
-from holdfast.llm.kernels.batches import bytes_and_offsets, gathered
+from holdfast.llm.kernels.batches import bytes_and_offsets
 
 # A word is a run of anything but ASCII controls, punctuation and capitals.
 WORD_PATTERN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -71,7 +71,8 @@ def bucket_totals(histograms: Iterator[pa.RecordBatch], buckets: int) -> Iterato
     """The ``features`` that one partition's histograms hold in each ``bucket``."""
     totals = np.zeros(buckets, np.int64)
     for batch in histograms:
-        totals += np.bincount(*gathered(batch, "buckets", "counts"), buckets).astype(np.int64)
+        used, counts = (batch[name].flatten().to_numpy() for name in ("buckets", "counts"))
+        totals += np.bincount(used, counts, buckets).astype(np.int64)
     yield pa.record_batch({"bucket": np.arange(buckets), "features": totals})
 
 

@@ -8,18 +8,17 @@ scores it highest, and a seed that is left with room searches again, with more t
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 from itertools import count
 from pathlib import Path
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from holdfast.functions.draws import random_bits, random_fraction
+from holdfast.functions.draws import random_fraction
 from holdfast.functions.numbers import sum_if
 from holdfast.llm.expressions import whole_text
-from holdfast.llm.kernels.batches import PerWorker, per_slice
+from holdfast.llm.kernels.batches import PerWorker
 from holdfast.llm.kernels.byte_tokens import LibraryTokenizer
 from holdfast.llm.kernels.windows import ENCODED, ID_BYTES, encode_documents
 from holdfast.llm.retrieval import TermIndex
@@ -53,13 +52,9 @@ def pack_by_retrieval(
     is_small_id = F.col("doc_id").between(0, 2**62 // _MOST_TOKENS * window)
     texts = with_row_number(docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text")), is_small_id)
     index = TermIndex.of(texts, **index_sizes)
-    tokenizer, bm25 = PerWorker(docs.sparkSession, LibraryTokenizer, read_ranks(vocabulary)), index.bm25
-
-    def encode(part: pa.Array) -> pa.Array:
-        return encode_documents(part, tokenizer.get(), bm25.get(), window, end_id)
-
-    encoded = texts.select("row", "doc_id", per_slice(encode, ENCODED, F.col("text"), large_results=True).alias("all"))
-    stored = written_out(encoded.select("row", "doc_id", "all.*"), compression="zstd")
+    tokenizer = PerWorker(docs.sparkSession, LibraryTokenizer, read_ranks(vocabulary))
+    encode = partial(encode_documents, tokenizer=tokenizer, bm25=index.bm25, window=window, end_id=end_id)
+    stored = written_out(texts.mapInArrow(encode, ENCODED), compression="zstd")
     rests = stored.withColumn("tokens", (F.col("doc_tokens") % window).cast("int")).where(F.col("tokens") > 0)
     rest_tokens, longest = stored.agg(F.sum(F.col("doc_tokens") % window), F.max("doc_tokens")).fillna(0).first()
 
@@ -83,12 +78,13 @@ def sequences(pieces: DataFrame) -> DataFrame:
 
 def _claims_of_all_turns(rests: DataFrame, rest_tokens: int, index: TermIndex, window: int) -> DataFrame:
     """The pool holds each unused document with its unplaced ``tokens``, and each open seed with those of its window."""
-    pool, claims = rests.select("row", "tokens", F.lit(False).alias("is_open"), "terms", "weights"), []
+    pool, claims = rests.select("row", "tokens", F.lit(False).alias("is_open"), "postings"), []
     for turn in count():
         sizes = _pool_sizes(pool, window)
-        is_drawn = random_fraction("seed", "row", seed=turn) < _seed_share(sizes)
-        found = index.search(pool.withColumn("is_seed", F.col("is_open") | is_drawn), sizes.postings, turn)
-        claims.append(written_out(_granted(found, window)).withColumn("turn", F.lit(turn)))
+        is_seed = F.col("is_open") | (random_fraction("seed", "row", seed=turn) < _seed_share(sizes))
+        size = F.when(is_seed, window - F.col("tokens")).otherwise(F.col("tokens"))
+        found = index.search(pool.withColumns({"is_seed": is_seed, "size": size}), sizes.postings, turn)
+        claims.append(written_out(_granted(found)).withColumn("turn", F.lit(turn)))
         if claims[-1].agg(F.sum("length")).fillna(0).first()[0] <= _LEAST_PROGRESS * rest_tokens:
             return reduce(DataFrame.union, claims)
         pool = written_out(_after(claims[-1], pool, window))
@@ -100,7 +96,7 @@ def _pool_sizes(pool: DataFrame, window: int) -> Row:
         sum_if(is_open, window - tokens).alias("open_room"),
         sum_if(~is_open, window - tokens).alias("unused_room"),
         sum_if(~is_open, tokens).alias("unused_tokens"),
-        F.sum(F.size("weights")).alias("postings"),
+        F.sum(F.expr("octet_length(postings) div 8")).alias("postings"),
     )
     return sizes.fillna(0).first()
 
@@ -111,17 +107,11 @@ def _seed_share(sizes: Row) -> float:
     return (wanted_room - sizes.open_room) / max(wanted_room + sizes.unused_room, 1)
 
 
-def _granted(found: DataFrame, window: int) -> DataFrame:
+def _granted(found: DataFrame) -> DataFrame:
     """The ``length`` that each seed gets of a document, starting ``left`` tokens before its end."""
-    tokens, wish = F.col("tokens"), F.col("wish")
-
-    def ahead(key: str, amount: Column) -> Column:
-        best_first = Window.partitionBy(key).orderBy(F.desc("score"), random_bits("tie", "seed", "row"))
-        return F.sum(amount).over(best_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - amount
-
-    room = window - F.col("seed_tokens") - ahead("seed", tokens)
-    wishes = found.withColumn("wish", F.least(tokens, room)).where(wish > 0)
-    grants = wishes.withColumn("left", tokens - ahead("row", wish)).where(F.col("left") > 0)
+    wish, best_first = F.least("tokens", "room"), Window.partitionBy("row").orderBy(F.desc("score"), "seed")
+    ahead = F.sum(wish).over(best_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - wish
+    grants = found.withColumn("left", F.col("tokens") - ahead).where(F.col("left") > 0)
     return grants.select("seed", "row", "score", "left", F.least(wish, "left").alias("length"))
 
 
@@ -138,18 +128,18 @@ def _after(claims: DataFrame, pool: DataFrame, window: int) -> DataFrame:
 def _laid_out(rests: DataFrame, claims: DataFrame, window: int) -> DataFrame:
     """Every stretch of a rest with its ``position`` on one line.
 
-    The full windows come first. The others follow by a min-hash of their seeds' terms, so that
+    The full windows come first. The others follow by a min-hash of all their terms, so that
     those which end up in one sequence are still likely to be related.
     """
-    held = rests.select("row", "tokens", F.array_min("terms").alias("topic"))
-    unclaimed = held.union(claims.select("row", -F.col("length"), F.lit(None))).groupBy("row")
-    openings = unclaimed.agg(F.sum("tokens").alias("length"), F.max("topic").alias("topic")).where(F.col("length") > 0)
-    openings = openings.withColumns({"seed": F.col("row"), "left": F.col("length"), "turn": F.lit(-1)})
-    of_seed = Window.partitionBy("seed")
+    of_row, of_seed = Window.partitionBy("row"), Window.partitionBy("seed")
+    # What nobody claims of a document opens a window of its own.
+    openings = rests.select("row", "tokens", "topic", F.col("row").alias("seed"), F.lit(-1).alias("turn"))
+    unclaimed = F.col("tokens") - F.coalesce(F.sum("length").over(of_row), F.lit(0))
     stretches = claims.unionByName(openings, allowMissingColumns=True).withColumns(
-        {"has_room": F.sum("length").over(of_seed) < window, "topic": F.max("topic").over(of_seed)}
+        {"topic": F.max("topic").over(of_row)} | {name: F.coalesce(name, unclaimed) for name in ("left", "length")}
     )
-    ranked = stretches.withColumn("rank", -F.col("score"))
+    of_window = {"has_room": F.sum("length").over(of_seed) < window, "topic": F.min("topic").over(of_seed)}
+    ranked = stretches.where(F.col("length") > 0).withColumns(of_window | {"rank": -F.col("score")})
     ordered = OrderedRows.of(ranked, ["has_room", "topic", "seed", "turn", "rank", "row"])
     return ordered.scan(position=total(F.col("length"), Span.BEFORE)).rows.select("row", "left", "length", "position")
 

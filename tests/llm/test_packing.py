@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from holdfast.llm.kernels.bm25 import WEIGHT_SCALE, Bm25, Words
+from holdfast.llm.kernels.bm25 import WEIGHT_SCALE, Bm25, Words, unpacked
 from holdfast.llm.kernels.byte_tokens import LibraryTokenizer
 from holdfast.llm.packing import pack_by_retrieval, sequences
 from holdfast.llm.queries import packed_pieces
@@ -46,14 +46,14 @@ def test_encoding_distinct_words_equals_encoding_whole_texts(library, batch_toke
 def search(spark, texts: list[str], seeds: range | list[int], **sizes: int) -> tuple[dict, dict]:
     """Each seed's query, and the score of every text that it finds."""
     index = TermIndex.of(documents(spark, texts), **sizes)
-    terms, weights = index.bm25.get().telling_terms(Words.of(pa.array(texts)))
-    rows = np.arange(len(texts))
-    pool = {"row": rows, "tokens": np.ones(len(texts), np.int32), "is_seed": np.isin(rows, seeds)}
-    pool = spark.createDataFrame(pa.table(pool | {"terms": terms, "weights": weights}))
+    postings, is_seed = index.bm25.get().telling_postings(Words.of(pa.array(texts))), np.isin(range(len(texts)), seeds)
+    terms = [unpacked(np.frombuffer(packed, np.int64))[0].tolist() for packed in postings.to_pylist()]
+    pool = {"row": range(len(texts)), "size": np.where(is_seed, len(texts), 1).astype(np.int32), "is_seed": is_seed}
+    pool = spark.createDataFrame(pa.table(pool | {"postings": postings}))
     found = {seed: {} for seed in seeds}
-    for hit in index.search(pool, len(terms.values)).collect():
+    for hit in index.search(pool, sum(map(len, terms))).collect():
         found[hit.seed][hit.row] = hit.score / WEIGHT_SCALE
-    return {seed: terms[seed].as_py()[: math.ceil(len(terms[seed]) * QUERY_SHARE)] for seed in seeds}, found
+    return {seed: terms[seed][: math.ceil(len(terms[seed]) * QUERY_SHARE)] for seed in seeds}, found
 
 
 def plain_scores(texts: list[str], queries: dict[int, list[int]]) -> dict[int, Counter]:
