@@ -14,13 +14,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.draws import random_fraction
 from holdfast.llm.expressions import whole_text
-from holdfast.llm.kernels.batches import per_row
-from holdfast.llm.kernels.lone_shingles import SIGHTINGS, count_lone, sightings, size_and_digest
+from holdfast.llm.kernels.batches import PARCELS, per_row
+from holdfast.llm.kernels.lone_shingles import add_subtotals, count_lone, sightings, size_and_digest
 from holdfast.llm.kernels.sketch import shingle_set
 from holdfast.llm.overlap_search import confirmed_links, with_component
 from holdfast.llm.prefix_groups import PrefixGroups, prefix_length
@@ -29,6 +29,7 @@ from holdfast.operators.skew import lookup_join, salted_join
 from holdfast.session import written_out
 
 _SHINGLES_PER_SHARD = 1_000_000
+_MANY_COPIES = 500
 _WAVE_GROWTH = 32
 
 
@@ -98,14 +99,12 @@ class JaccardJoin:
         sized = written_out(texts.select("node", summary.alias("summary")).select("node", "summary.*"))
         lowest = sized.groupBy("digest").agg(F.min("node").alias("lowest"))
         other = F.when(F.col("node").isNotNull(), F.coalesce("lowest", "node")).alias("other")
-        return written_out(salted_join(sized, lowest, ["digest"], "left").select("node", "size", other))
+        classed = salted_join(sized, lowest, ["digest"], "left", hot_key_rows=_MANY_COPIES)
+        return written_out(classed.select("node", "size", other))
 
     def _linkable_sets(self, texts: DataFrame, classes: DataFrame) -> DataFrame:
         """The ``shingles`` of each ``node`` that stands for a class and has a shared shingle in its prefix."""
-        shards = (classes.agg(F.sum("size")).first()[0] or 0) // _SHINGLES_PER_SHARD + 1
-        sight = partial(sightings, width=self.shingle_words, shards=shards)
-        seen = texts.dropna(subset="node").mapInArrow(sight, SIGHTINGS)
-        lone = seen.groupBy("shard").applyInArrow(count_lone, "node bigint, lone bigint")
+        lone = self._lone_counts(texts.dropna(subset="node"), classes)
         standing = classes.where((F.col("node") == F.col("other")) & (F.col("size") > 0)).select("node", "size")
         counted = standing.unionByName(lone, allowMissingColumns=True).groupBy("node")
         is_linkable = F.coalesce(F.sum("lone"), F.lit(0)) < prefix_length(F.max("size"), self.percent)
@@ -116,6 +115,18 @@ class JaccardJoin:
         column = per_row(shingles, "array<bigint>", F.col("text"), large_results=True)
         return written_out(needed.select("node", column.alias("shingles")))
 
+    def _lone_counts(self, texts: DataFrame, classes: DataFrame) -> DataFrame:
+        """How many ``lone`` shingles each ``node`` has, if any. A node hears from one shard per shingle at most."""
+
+        def shards_for(entries: Column) -> int:
+            return (classes.agg(F.sum(entries)).first()[0] or 0) // _SHINGLES_PER_SHARD + 1
+
+        shards = shards_for(F.col("size"))
+        node_shards = shards_for(F.least("size", F.lit(shards)))
+        seen = texts.mapInArrow(partial(sightings, width=self.shingle_words, shards=shards), PARCELS)
+        subtotals = seen.groupBy("shard").applyInArrow(lambda shard: count_lone(shard, node_shards), PARCELS)
+        return subtotals.groupBy("shard").applyInArrow(add_subtotals, "node bigint, lone bigint")
+
     def _connecting_links(self, sets: DataFrame) -> DataFrame:
         """Enough verified links to connect all that the whole join connects.
 

@@ -15,8 +15,6 @@ from xxhash import xxh3_128_digest
 from holdfast.llm.kernels.batches import gathered, mixed, scattered, slices
 from holdfast.llm.kernels.sketch import shingle_set
 
-SIGHTINGS = "shard bigint, shingles array<int>, nodes array<bigint>, is_lone array<boolean>"
-
 
 def size_and_digest(text: bytes, width: int) -> tuple[int, bytes | None]:
     shingles = shingle_set(text, width)
@@ -35,14 +33,21 @@ def sightings(batches: Iterator[pa.RecordBatch], width: int, shards: int) -> Ite
         sent = np.flatnonzero(holders)
         nodes = np.repeat(part["node"].to_numpy(), list(map(len, sets)))[sent]
         places = (shingles[sent] >> 32) * shards >> 32
-        yield scattered(places, shingles=shingles[sent].astype(np.int32), nodes=nodes, is_lone=holders[sent] == 1)
+        yield scattered(places, shingles[sent].astype(np.int32), nodes, holders[sent] == 1)
 
 
-def count_lone(shard: pa.Table) -> pa.Table:
-    """How many ``lone`` shingles each ``node`` has in this shard."""
-    shingles, nodes, is_lone = gathered(shard, "shingles", "nodes", "is_lone")
+def count_lone(shard: pa.Table, node_shards: int) -> pa.Table:
+    """How many lone shingles each node has in this shard, addressed to the shards of the nodes."""
+    shingles, nodes, is_lone = gathered(shard)
     order = np.argsort(shingles)
     is_border = np.concatenate([[True], shingles[order[1:]] != shingles[order[:-1]], [True]])
     seen_once = order[is_border[:-1] & is_border[1:]]
     owners, counts = np.unique(nodes[seen_once[is_lone[seen_once]]], return_counts=True)
-    return pa.table({"node": owners, "lone": counts})
+    homes = mixed(owners.view(np.uint64)) % node_shards
+    return pa.table(scattered(homes, owners, counts.astype(np.int32)))
+
+
+def add_subtotals(shard: pa.Table) -> pa.Table:
+    subtotals = pa.table(gathered(shard), ["node", "lone"])
+    totals = subtotals.group_by("node", use_threads=False).aggregate([("lone", "sum")])
+    return totals.rename_columns({"lone_sum": "lone"})
