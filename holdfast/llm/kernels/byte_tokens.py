@@ -8,6 +8,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 
 from holdfast.llm.kernels.batches import bytes_and_offsets
@@ -18,6 +19,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _SPACE = ord(" ")
 # The first bytes in UTF-8 of all white space beyond ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
+_REMEMBERED_BYTES = 16 * 2**20
 
 
 class BatchTokenizer(ABC):
@@ -50,9 +52,24 @@ class BatchTokenizer(ABC):
 
 
 class LibraryTokenizer(BatchTokenizer):
+    """Remembers the ids of the first words that it meets, among which are the frequent ones."""
+
     def __init__(self, ranks: Mapping[bytes, int]):
         super().__init__(ranks)
         self._encoding = tiktoken.Encoding("packing", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self._known, self._known_ids = pa.array([], pa.large_binary()), pa.array([], pa.list_(pa.int32()))
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        places = pc.index_in(self._known, words)
+        known = places.drop_null().to_numpy()
+        new = np.flatnonzero(np.bincount(known, minlength=len(words)) == 0)
+        new_ids = super()._encode_words(words.take(new))
+        ids, order = pa.concat_arrays([self._known_ids.filter(places.is_valid()), new_ids]), np.empty(len(words), int)
+        order[np.append(known, new)] = np.arange(len(words))
+        if self._known.nbytes + self._known_ids.nbytes + new_ids.nbytes < _REMEMBERED_BYTES:
+            self._known = pa.concat_arrays([self._known, words.take(new)])
+            self._known_ids = pa.concat_arrays([self._known_ids, new_ids])
+        return ids.take(order)
 
     def _encode_all(self, texts: list[str]) -> np.ndarray:
         ids = [self._encoding.encode_to_numpy(text, disallowed_special=()) for text in texts]

@@ -2,8 +2,8 @@
 
 Every text is tokenised once. A long one fills whole windows by itself, and only its rest needs
 company. In each turn some unused documents become seeds, retrieve their unused neighbours from the
-inverted index, and claim the best until their windows are full. A document goes to the seed that
-scores it highest, and a seed that is left with room searches again, with more terms.
+inverted index, and claim the best until their windows are full. Of rivals for a document, the window
+that is nearest to full is served first. A seed that is left with room searches again, with more terms.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from holdfast.operators.ordering import OrderedRows, Span, total
 from holdfast.session import written_out
 
 # Seeds are drawn until their windows have room for this share of the unused tokens.
-_DEMAND = 0.5
+_DEMAND = 0.4
 # The search ends with the first turn that places no more than this share of the rests.
 _LEAST_PROGRESS = 0.01
 # A document's ids are one binary value, which Spark limits to 2 GiB.
@@ -81,9 +81,11 @@ def _claims_of_all_turns(rests: DataFrame, rest_tokens: int, index: TermIndex, w
     pool, claims = rests.select("row", "tokens", F.lit(False).alias("is_open"), "postings"), []
     for turn in count():
         sizes = _pool_sizes(pool, window)
-        is_seed = F.col("is_open") | (random_fraction("seed", "row", seed=turn) < _seed_share(sizes))
+        share = _seed_share(sizes)
+        is_seed = F.col("is_open") | (random_fraction("seed", "row", seed=turn) < share)
         size = F.when(is_seed, window - F.col("tokens")).otherwise(F.col("tokens"))
-        found = index.search(pool.withColumns({"is_seed": is_seed, "size": size}), sizes.postings, turn)
+        roles = pool.withColumns({"is_seed": is_seed, "size": size})
+        found = index.search(roles, sizes.postings, round(sizes.unused * (1 - share)), turn)
         claims.append(written_out(_granted(found)).withColumn("turn", F.lit(turn)))
         if claims[-1].agg(F.sum("length")).fillna(0).first()[0] <= _LEAST_PROGRESS * rest_tokens:
             return reduce(DataFrame.union, claims)
@@ -93,6 +95,7 @@ def _claims_of_all_turns(rests: DataFrame, rest_tokens: int, index: TermIndex, w
 def _pool_sizes(pool: DataFrame, window: int) -> Row:
     is_open, tokens = F.col("is_open"), F.col("tokens")
     sizes = pool.agg(
+        F.count_if(~is_open).alias("unused"),
         sum_if(is_open, window - tokens).alias("open_room"),
         sum_if(~is_open, window - tokens).alias("unused_room"),
         sum_if(~is_open, tokens).alias("unused_tokens"),
@@ -104,13 +107,13 @@ def _pool_sizes(pool: DataFrame, window: int) -> Row:
 def _seed_share(sizes: Row) -> float:
     """The share of the unused documents that has to turn into seeds for the room to meet the demand."""
     wanted_room = _DEMAND * sizes.unused_tokens
-    return (wanted_room - sizes.open_room) / max(wanted_room + sizes.unused_room, 1)
+    return max(wanted_room - sizes.open_room, 0) / max(wanted_room + sizes.unused_room, 1)
 
 
 def _granted(found: DataFrame) -> DataFrame:
     """The ``length`` that each seed gets of a document, starting ``left`` tokens before its end."""
-    wish, best_first = F.least("tokens", "room"), Window.partitionBy("row").orderBy(F.desc("score"), "seed")
-    ahead = F.sum(wish).over(best_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - wish
+    wish, fullest_first = F.least("tokens", "room"), Window.partitionBy("row").orderBy("room", F.desc("score"), "seed")
+    ahead = F.sum(wish).over(fullest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - wish
     grants = found.withColumn("left", F.col("tokens") - ahead).where(F.col("left") > 0)
     return grants.select("seed", "row", "score", "left", F.least(wish, "left").alias("length"))
 

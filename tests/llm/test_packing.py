@@ -16,7 +16,7 @@ from holdfast.llm.kernels.bm25 import WEIGHT_SCALE, Bm25, Words, unpacked
 from holdfast.llm.kernels.byte_tokens import LibraryTokenizer
 from holdfast.llm.packing import pack_by_retrieval, sequences
 from holdfast.llm.queries import packed_pieces
-from holdfast.llm.retrieval import QUERY_SHARE, TermIndex
+from holdfast.llm.retrieval import HITS_PER_SEED, TermIndex
 from holdfast.llm.tables import read_ranks, read_table, vocabulary_path
 from tests.llm.corpus import ODD_TEXTS, documents, invented_words, prose, sample_texts, with_decoys
 from tests.support import assert_same, data_folder, frame, records
@@ -51,9 +51,14 @@ def search(spark, texts: list[str], seeds: range | list[int], **sizes: int) -> t
     pool = {"row": range(len(texts)), "size": np.where(is_seed, len(texts), 1).astype(np.int32), "is_seed": is_seed}
     pool = spark.createDataFrame(pa.table(pool | {"postings": postings}))
     found = {seed: {} for seed in seeds}
-    for hit in index.search(pool, sum(map(len, terms))).collect():
+    for hit in index.search(pool, sum(map(len, terms)), len(texts)).collect():
         found[hit.seed][hit.row] = hit.score / WEIGHT_SCALE
-    return {seed: terms[seed][: math.ceil(len(terms[seed]) * QUERY_SHARE)] for seed in seeds}, found
+
+    def query(rare_first: list[int]) -> list[int]:
+        others = index.bm25.get().holders(np.array(rare_first, np.int64)) - 1
+        return [term for at, term in enumerate(rare_first) if others[:at].sum() < HITS_PER_SEED]
+
+    return {seed: query(terms[seed]) for seed in seeds}, found
 
 
 def plain_scores(texts: list[str], queries: dict[int, list[int]]) -> dict[int, Counter]:
