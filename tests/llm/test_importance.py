@@ -67,7 +67,8 @@ def test_documents_like_the_target_are_selected_with_their_columns(spark):
     texts = [prose(200, seed) for seed in range(40)]
     docs, target = with_decoys(documents(spark, texts), "rank"), texts[:10] * 200
     drawn = [doc_id for doc_id, *_, rank in plain_draw(list(enumerate(texts)), target) if rank]
-    assert len(drawn) == 10 and sum(doc_id < 10 for doc_id in drawn) >= 9
+    weighed = ImportanceSampler().weigh(docs, documents(spark, target))
+    assert_same(weighed.where("weight > 0").select("doc_id"), zip(range(10)))
     assert_same(ImportanceSampler().select(docs, documents(spark, target)), docs.where(docs.doc_id.isin(drawn)))
 
 
