@@ -89,7 +89,7 @@ def _claims_of_all_turns(rests: DataFrame, rest_tokens: int, index: TermIndex, w
         claims.append(written_out(_granted(found)).withColumn("turn", F.lit(turn)))
         if claims[-1].agg(F.sum("length")).fillna(0).first()[0] <= _LEAST_PROGRESS * rest_tokens:
             return reduce(DataFrame.union, claims)
-        pool = written_out(_after(claims[-1], pool, window))
+        pool = written_out(_after(claims[-1], pool, window), compression="zstd")
 
 
 def _pool_sizes(pool: DataFrame, window: int) -> Row:
@@ -121,8 +121,9 @@ def _granted(found: DataFrame) -> DataFrame:
 def _after(claims: DataFrame, pool: DataFrame, window: int) -> DataFrame:
     """Move the claimed tokens, and leave out full windows and documents that are used up."""
     moves = claims.select("row", (-F.col("length")).alias("gain")).union(claims.select("seed", "length"))
-    gain = F.coalesce("gain", F.lit(0))
-    moved = pool.join(moves.groupBy("row").agg(F.sum("gain").alias("gain")), "row", "left").withColumns(
+    # The gains grow with the corpus, so they are never broadcast, and the wide pool need not be sorted for them.
+    gains, gain = moves.groupBy("row").agg(F.sum("gain").alias("gain")), F.coalesce("gain", F.lit(0))
+    moved = pool.join(gains.hint("shuffle_hash"), "row", "left").withColumns(
         {"tokens": (F.col("tokens") + gain).cast("int"), "is_open": F.col("is_open") | (gain > 0)}
     )
     return moved.where(F.col("tokens").between(1, window - 1)).drop("gain")
