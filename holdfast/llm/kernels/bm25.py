@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import zlib
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -71,9 +72,13 @@ def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def add_tallies(shard: pa.Table) -> pa.Table:
-    """One row with all ``totals`` of a shard of counters, as single-precision floats."""
+    """One row with all ``totals`` of a shard of counters, as compressed single-precision floats."""
     totals = np.bincount(*gathered(shard), COUNTERS_PER_SHARD)
-    return pa.table({"shard": shard["shard"][:1], "totals": [totals.astype(np.float32).tobytes()]})
+    return pa.table({"shard": shard["shard"][:1], "totals": [zlib.compress(totals.astype(np.float32), 1)]})
+
+
+def inflated(totals: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(totals), np.float32)
 
 
 @dataclass(frozen=True)
@@ -84,6 +89,14 @@ class Bm25:
     k1: float = 1.2
     b: float = 0.75
 
+    @classmethod
+    def of(cls, totals: Mapping[int, bytes]) -> Bm25:
+        """From the compressed totals of each shard of counters that has any."""
+        counters = np.zeros((TERM_COUNTERS // COUNTERS_PER_SHARD + 1, COUNTERS_PER_SHARD), np.float32)
+        for shard, compressed in totals.items():
+            counters[shard] = inflated(compressed)
+        return cls(counters.ravel())
+
     def holders(self, terms: np.ndarray) -> np.ndarray:
         """The documents with each term. Terms that share a counter add up, at most to all documents."""
         return np.minimum(self.counters[terms & TERM_COUNTERS - 1], self.counters[TERM_COUNTERS])

@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 import tiktoken
 
 from holdfast.llm.kernels.batches import bytes_and_offsets
+from holdfast.llm.kernels.vocabulary import parse_ranks
 
 # The published pattern that splits a text into the pieces which are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -59,6 +60,10 @@ class LibraryTokenizer(BatchTokenizer):
         self._encoding = tiktoken.Encoding("packing", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self._known, self._known_ids = pa.array([], pa.large_binary()), pa.array([], pa.list_(pa.int32()))
 
+    @classmethod
+    def of_file(cls, name: str, content: bytes) -> LibraryTokenizer:
+        return cls(parse_ranks(name, content))
+
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         places = pc.index_in(self._known, words)
         known = places.drop_null().to_numpy()

@@ -23,7 +23,6 @@ from holdfast.llm.kernels.byte_tokens import LibraryTokenizer
 from holdfast.llm.kernels.windows import ENCODED, ID_BYTES, encode_documents
 from holdfast.llm.retrieval import TermIndex
 from holdfast.llm.row_numbers import with_row_number
-from holdfast.llm.tables import read_ranks
 from holdfast.operators.ordering import OrderedRows, Span, total
 from holdfast.session import written_out
 
@@ -52,7 +51,7 @@ def pack_by_retrieval(
     is_small_id = F.col("doc_id").between(0, 2**62 // _MOST_TOKENS * window)
     texts = with_row_number(docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text")), is_small_id)
     index = TermIndex.of(texts, **index_sizes)
-    tokenizer = PerWorker(docs.sparkSession, LibraryTokenizer, read_ranks(vocabulary))
+    tokenizer = PerWorker(docs.sparkSession, LibraryTokenizer.of_file, str(vocabulary), Path(vocabulary).read_bytes())
     encode = partial(encode_documents, tokenizer=tokenizer, bm25=index.bm25, window=window, end_id=end_id)
     stored = written_out(texts.mapInArrow(encode, ENCODED), compression="zstd")
     rests = stored.withColumn("tokens", (F.col("doc_tokens") % window).cast("int")).where(F.col("tokens") > 0)
