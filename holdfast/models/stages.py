@@ -158,7 +158,7 @@ class PredictionModel(SavedStage):
         scored = with_predictions(self.classifier, rows.select("*", as_vector(stand_in, self.width)))
         results = {name: F.when(is_usable, F.col(name)) for name in ("probability", "predicted")}
         if self.class_names:
-            results["predicted_class"] = F.lit(list(self.class_names))[results["predicted"]]
+            results["predicted_class"] = F.when(is_usable, F.get(F.lit(list(self.class_names)), F.col("predicted")))
         return scored.withColumns(results).drop(ENCODED, SCALED)
 
     def store(self, spark: SparkSession, folder: str) -> None:
