@@ -10,7 +10,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.models.stages import SavedStage
+from holdfast.models.saving import SavedStage
 from holdfast.sources import files
 
 
