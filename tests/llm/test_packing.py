@@ -96,6 +96,28 @@ def test_the_pruned_index_recalls_the_best_neighbours_of_a_full_scan(spark):
     assert len(recalled) > 500 and sum(recalled) >= 0.9 * len(recalled), sum(recalled) / len(recalled)
 
 
+def test_a_text_is_found_by_its_commonest_term(spark):
+    common, *rare = invented_words(101)
+    texts = [common, *[" ".join([*rare, common])] * 2]
+    queries, found = search(spark, texts, [0])
+    assert found[0].keys() == {1, 2}
+    assert found[0] == pytest.approx(dict(plain_scores(texts, queries)[0]), abs=1 / WEIGHT_SCALE)
+
+
+def test_fetching_only_the_lists_that_are_read_changes_no_hit(spark):
+    draw, vocabulary = random.Random(0), invented_words(2_000)
+    texts = [" ".join(draw.choices(vocabulary, k=size)) for size in range(200)]
+    index, is_seed = TermIndex.of(documents(spark, texts)), np.arange(200) % 10 == 0
+    postings = index.bm25.get().telling_postings(Words.of(pa.array(texts)))
+    roles = {"row": range(200), "size": np.where(is_seed, 200, 1).astype(np.int32), "is_seed": is_seed}
+    indexed = spark.createDataFrame(pa.table(roles | {"postings": postings}))
+    pool = indexed.where("row % 7 > 0")
+    fetched = index.with_postings(pool.drop("postings"), indexed, 200, 150)
+    expected = index.search(pool, 0, 150).toArrow()
+    assert_same(index.search(fetched, 0, 150), expected)
+    assert len(expected) > 200 and fetched.toArrow()["postings"].nbytes < postings.nbytes / 4
+
+
 def test_a_crowd_of_equal_seeds_is_dealt_out_over_the_whole_list(spark):
     _, found = search(spark, [prose(12)] * 400, range(0, 400, 4), segment=10)
     assert {len(scores) for scores in found.values()} == {10}
