@@ -31,3 +31,10 @@ def test_both_classes_weigh_the_same(spark):
     rows = spark.range(5_000).selectExpr("id", "int(id % 10 = 0) AS y", "1 AS useless")
     (model,) = fit_models(rows, [Forest()], ["useless"], "y", ["id"])
     assert model.score(rows).first().probability == pytest.approx(0.5, abs=0.01)
+
+
+def test_leaves_that_predict_the_same_class_are_joined(spark):
+    rows = spark.range(3_000).selectExpr("id", "id % 3 AS x", "int(id % 10 < array(0, 8, 10)[id % 3]) AS y")
+    (model,) = fit_models(rows, [Forest(trees=5)], ["x"], "y", ["id"])
+    chances = dict(model.score(rows).select("x", "probability").distinct().collect())
+    assert chances[0] < 0.5 < chances[1] == chances[2] < 1
