@@ -1,7 +1,7 @@
 """Routines that run inside Spark tasks, on one text or on a bounded share of the corpus.
 
 They travel with the task, so executors need the third-party libraries but not this package. To
-keep it so, they import nothing of Holdfast but each other.
+keep it so, they import nothing of Holdfast but other kernels.
 """
 
 import sys

@@ -12,6 +12,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from holdfast.llm import retrieval
+from holdfast.llm.kernels import byte_tokens
 from holdfast.llm.kernels.bm25 import WEIGHT_SCALE, Bm25, Words, unpacked
 from holdfast.llm.kernels.byte_tokens import LibraryTokenizer
 from holdfast.llm.packing import pack_by_retrieval, sequences
@@ -43,6 +45,17 @@ def test_encoding_distinct_words_equals_encoding_whole_texts(library, batch_toke
     assert batch_tokenizer.encode(pa.array(texts)).to_pylist() == expected
 
 
+@pytest.mark.parametrize("slots", [4, 1_024])
+def test_words_that_share_slots_or_overflow_the_memory_keep_their_ids(library, monkeypatch, slots):
+    monkeypatch.setattr(byte_tokens, "_REMEMBERED_WORDS", slots)
+    monkeypatch.setattr(byte_tokens, "_REMEMBERED_IDS", 2_000)
+    tokenizer, draw = LibraryTokenizer(read_ranks(vocabulary_path(VOCABULARY))), random.Random(0)
+    parts = [*"aZ s'\n\r\t\0.1é\u2003", "'ll", " counterrevolut", "ion", "ary", " the", "\n\n"]
+    for _ in range(300):
+        texts = ["".join(draw.choices(parts, k=draw.randrange(30))) for _ in range(4)]
+        assert tokenizer.encode(pa.array(texts)).to_pylist() == [library.encode(text).ids for text in texts]
+
+
 def search(spark, texts: list[str], seeds: range | list[int], **sizes: int) -> tuple[dict, dict]:
     """Each seed's query, and the score of every text that it finds."""
     index = TermIndex.of(documents(spark, texts), **sizes)
@@ -118,6 +131,23 @@ def test_fetching_only_the_lists_that_are_read_changes_no_hit(spark):
     assert len(expected) > 200 and fetched.toArrow()["postings"].nbytes < postings.nbytes / 4
 
 
+def test_late_turns_scan_fewer_documents_and_pack_the_same(spark, monkeypatch):
+    draw, vocabulary, scanned, fetch = random.Random(0), invented_words(600), [], TermIndex.with_postings
+    docs = documents(spark, [" ".join(draw.choices(vocabulary, k=40)) for _ in range(400)])
+
+    def recorded(index, pool, indexed, *rest):
+        scanned.append(indexed.count())
+        return fetch(index, pool, indexed, *rest)
+
+    monkeypatch.setattr(TermIndex, "with_postings", recorded)
+    pieces = packed_pieces(docs).toArrow()
+    assert scanned[0] == 400 and scanned[-1] < 200
+    monkeypatch.setattr(retrieval, "_SHARE_WORTH_A_COPY", 0)
+    monkeypatch.setattr(retrieval, "RAREST_HOLDERS", 0)
+    assert_same(packed_pieces(docs), pieces)
+    assert scanned[-1] == 400
+
+
 def test_a_crowd_of_equal_seeds_is_dealt_out_over_the_whole_list(spark):
     _, found = search(spark, [prose(12)] * 400, range(0, 400, 4), segment=10)
     assert {len(scores) for scores in found.values()} == {10}
