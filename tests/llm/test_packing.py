@@ -10,12 +10,15 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from holdfast.llm import retrieval
 from holdfast.llm.kernels import byte_tokens
-from holdfast.llm.kernels.bm25 import WEIGHT_SCALE, Bm25, Words, unpacked
+from holdfast.llm.kernels import retrieval as search_steps
+from holdfast.llm.kernels.bm25 import WEIGHT_SCALE, Bm25, TermCounts, Words, unpacked
 from holdfast.llm.kernels.byte_tokens import LibraryTokenizer
+from holdfast.llm.kernels.windows import profile_documents
 from holdfast.llm.packing import pack_by_retrieval, sequences
 from holdfast.llm.queries import packed_pieces
 from holdfast.llm.retrieval import HITS_PER_SEED, TermIndex
@@ -131,6 +134,55 @@ def test_fetching_only_the_lists_that_are_read_changes_no_hit(spark):
     assert len(expected) > 200 and fetched.toArrow()["postings"].nbytes < postings.nbytes / 4
 
 
+def test_counted_terms_find_the_same_as_postings_also_in_spread_lists(spark, monkeypatch):
+    monkeypatch.setattr(search_steps, "_HOLDERS_PER_SALT", 8)
+    draw, vocabulary = random.Random(0), invented_words(2_000)
+    texts = [" ".join(draw.choices(vocabulary, k=size) * (size % 17 + 1)) for size in range(200)]
+    index, is_seed, words = TermIndex.of(documents(spark, texts)), np.arange(200) % 10 == 0, Words.of(pa.array(texts))
+    roles = {"row": range(200), "size": np.where(is_seed, 200, 1).astype(np.int32), "is_seed": is_seed}
+    terms = {"postings": index.bm25.get().telling_postings(words), "counted": TermCounts.of(words).column()}
+    pool = spark.createDataFrame(pa.table(roles | terms))
+    fetched = index.with_postings(pool.select(*roles), pool.drop("postings"), 200, 180)
+    expected = index.search(pool, 0, 180).toArrow()
+    assert_same(index.search(fetched, 0, 180), expected)
+    assert len(expected) > 200
+
+
+def test_stored_term_counts_are_exact_however_large():
+    counts = [1, 14, 15, 16, 70_000]
+    texts = ["a " * 20, "", " ".join(f"{word} " * count for word, count in zip(invented_words(5), counts)), "?"]
+    read = TermCounts.of_column(TermCounts.of(Words.of(pa.array(texts))).column()[1:])
+    expected = Words.of(pa.array(texts[1:])).postings()
+    assert sorted(zip(read.terms, read.texts(), read.counts)) == sorted(zip(*expected))
+    assert sorted(read.counts) == counts and read.words.tolist() == [0, sum(counts), 0]
+
+
+def test_a_profile_has_the_start_of_the_postings(spark):
+    draw, vocabulary = random.Random(0), invented_words(2_000)
+    texts = [*(" ".join(draw.choices(vocabulary, k=size)) for size in range(200)), "0123456789", ""]
+    bm25, words = TermIndex.of(documents(spark, texts)).bm25, Words.of(pa.array(texts))
+    docs = pa.record_batch({"row": range(202), "tokens": [1] * 202, "counted": TermCounts.of(words).column()})
+    profiles = pa.Table.from_batches(profile_documents(iter([docs]), bm25)).to_pylist()
+    for profile, postings in zip(profiles, bm25.get().telling_postings(words).to_pylist(), strict=True):
+        terms = unpacked(np.frombuffer(postings, np.int64))[0]
+        others = bm25.get().holders(terms) - 1
+        assert profile["postings"] == postings[: 8 * sum(others.cumsum() - others < retrieval.RAREST_HOLDERS)]
+        assert (profile["terms"], profile["topic"]) == (len(terms), min(terms, default=profiles[-1]["topic"]))
+
+
+def test_packing_reads_every_text_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def noted(text):
+        reads.add(1)
+        return text
+
+    docs = documents(spark, [prose(20, seed) for seed in range(10)]).withColumn("text", noted("text"))
+    assert packed_pieces(docs).where("start = 0").count() == 10
+    assert reads.value == 10
+
+
 def test_late_turns_scan_fewer_documents_and_pack_the_same(spark, monkeypatch):
     draw, vocabulary, scanned, fetch = random.Random(0), invented_words(600), [], TermIndex.with_postings
     docs = documents(spark, [" ".join(draw.choices(vocabulary, k=40)) for _ in range(400)])
